@@ -1,0 +1,29 @@
+"""Workbooks as a cell grid. A workbook cannot be split, so the work is spread file by file."""
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from cartwake.session import materialize
+from cartwake.sources import xlsx
+from cartwake.sources.folders import file_suffix
+
+# The sheet reader travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(xlsx)
+
+
+def read_workbooks(files: DataFrame, sheet: Column | None = None) -> DataFrame:
+    """The non-empty rows of one sheet of each `.xlsx` file: the one named by `sheet`, else the first.
+
+    Gives file_id, file_name, sheet_no, sheet, row_no, cells and error. A file that cannot be read
+    gives a single row with only its error. The grid is stored, so each file is unpacked only once.
+    """
+    wanted = F.lit(None) if sheet is None else sheet
+    workbooks = files.where(F.col("content").isNotNull() & (file_suffix("file_name") == ".xlsx"))
+    tasks = workbooks.select("file_id", "file_name", wanted.cast("string").alias("sheet"), "content")
+    return materialize(tasks.mapInArrow(xlsx.read_files, from_arrow_schema(xlsx.ROWS)), "grid")
+
+
+def unreadable_workbooks(grid: DataFrame) -> DataFrame:
+    return grid.where("error IS NOT NULL").selectExpr("file_id", "file_name", "error AS reason")
