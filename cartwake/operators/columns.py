@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructType
+from pyspark.sql.types import DecimalType, StringType, StructField
 
 from cartwake.errors import MissingColumnsError
 from cartwake.functions.text import blank_to_null, collapse
@@ -44,7 +44,7 @@ def map_columns(df: DataFrame, names: Mapping[str, str], keep_others: bool = Fal
     return df.selectExpr(*(f"{quoted(header)} AS {quoted(name)}" for name, header in sources.items()))
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
+def conform(df: DataFrame, schema: Iterable[StructField]) -> DataFrame:
     """Exactly the columns of `schema`, in its order: missing ones are null, others keep their type."""
     present = set(df.columns)
     return df.selectExpr(

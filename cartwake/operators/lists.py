@@ -1,15 +1,23 @@
 """Aggregates that depend on row order: first values, and distinct values in first-seen order.
 
 They read the order from a `seq` column, never from the order in which rows happen to arrive.
+
+Listing values means collecting a group's rows, which is only safe for a group of bounded size.
+So `split_by_group_size` sets the large groups apart, and `first_sightings` boils them down to their
+distinct values, which is no more than their result will hold. Ordinary groups are spared that work.
 """
 
-from collections.abc import Mapping, Sequence
-from typing import Literal
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.operators.columns import quoted
+from cartwake.operators.skew import skew_join
+from cartwake.session import materialize
+
+# The most rows of one group that are ever collected as they are.
+SMALL_GROUP_ROWS = 1_000
 
 
 def with_row_sequence(df: DataFrame) -> DataFrame:
@@ -17,37 +25,36 @@ def with_row_sequence(df: DataFrame) -> DataFrame:
     return df.withColumn("seq", F.expr(f"CAST(file_id AS decimal(19,0)) * {10**19} + row_no"))
 
 
-def first_values(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per key, with the first non-null value of each column on its own."""
-    firsts = (f"min_by({name}, seq) FILTER (WHERE {name} IS NOT NULL) AS {name}" for name in map(quoted, columns))
-    return df.groupBy(*keys).agg(*map(F.expr, firsts))
-
-
-def distinct_lists(
-    df: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    separator: str = ", ",
-    figures: Mapping[str, Literal["sum", "min", "max"]] | None = None,
-) -> DataFrame:
-    """One row per key, with each text column's distinct non-null values joined in first-seen order.
-
-    A column without values gives null. `figures` are aggregated along the way, and `seq` is that of the
-    group's first row. Repeats are removed cell by cell before a group is brought together, so what one
-    task holds of a group is no more than the group's result. The result is partitioned by the first key.
-    """
-    figures = {"seq": "min", **(figures or {})}
-    # Each row gives one cell per value, and a last, empty cell that carries the row's figures.
-    carrier = len(columns)
-    cells = df.selectExpr(
-        *keys, *figures, f"posexplode(array({', '.join(map(quoted, columns))}, NULL)) AS (_field, _value)"
-    ).where(f"_value IS NOT NULL OR _field = {carrier}")
-    distinct = cells.groupBy(*keys, "_field", "_value").agg(
-        *(F.expr(f"{function}({name}) AS {name}") for name, function in figures.items())
-    )
-    lists = (
-        f"listagg(_value, {separator!r}) WITHIN GROUP (ORDER BY seq) FILTER (WHERE _field = {field}) AS {quoted(name)}"
-        for field, name in enumerate(columns)
+def split_by_group_size(df: DataFrame, key: str, small_rows: int = SMALL_GROUP_ROWS) -> tuple[DataFrame, DataFrame]:
+    """The rows whose non-null `key` has at most `small_rows` rows, and all the others."""
+    large_keys = df.groupBy(key).count().where(f"count > {small_rows}").select(key, F.lit(True).alias("_large"))
+    marked = skew_join(df, materialize(large_keys, "large-groups"), [key], spread_by=["seq"])
+    return marked.where("_large IS NULL").drop("_large"), marked.where("_large").drop("_large")
+
+
+def first_sightings(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per key, text column and distinct value, with the `seq` of its first row and the other columns null."""
+    cells = df.selectExpr(*keys, "seq", f"posexplode(array({', '.join(map(quoted, columns))})) AS (_field, _value)")
+    return (
+        cells.where("_value IS NOT NULL")
+        .groupBy(*keys, "_field", "_value")
+        .agg(F.min("seq").alias("seq"))
+        .selectExpr(*keys, "seq", *(f"IF(_field = {n}, _value, NULL) AS {quoted(name)}" for n, name in enumerate(columns)))
     )
-    totals = (f"{function}({name}) FILTER (WHERE _field = {carrier}) AS {name}" for name, function in figures.items())
-    return distinct.repartition(keys[0]).groupBy(*keys).agg(*map(F.expr, lists), *map(F.expr, totals))
+
+
+def first_value(name: str) -> Column:
+    """An aggregate: the group's first non-null value of a column, under the same name."""
+    return F.expr(f"min_by({quoted(name)}, seq) FILTER (WHERE {quoted(name)} IS NOT NULL) AS {quoted(name)}")
+
+
+def rows_in_order(columns: Sequence[str], where: str = "true") -> Column:
+    """An aggregate: `columns` of the group's rows that meet `where`, as an array of structs sorted by `seq`."""
+    return F.expr(f"sort_array(collect_list(struct(seq, {', '.join(map(quoted, columns))})) FILTER (WHERE {where}))")
+
+
+def joined_distinct(rows: str, columns: Sequence[str], separator: str = ", ") -> dict[str, Column]:
+    """For each of `columns` in the array `rows`, its distinct non-null values joined in order; null if none."""
+    return {
+        name: F.expr(f"nullif(array_join(array_distinct({rows}.{quoted(name)}), {separator!r}), '')") for name in columns
+    }

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.operators.columns import quoted, stack
-from cartwake.session import broadcast_limit, input_bytes, shuffle_partitions
+from cartwake.session import has_small_input, reusable, shuffle_partitions, will_be_broadcast
 
 # A key with fewer rows is never worth splitting, whatever its share.
 _MIN_HOT_ROWS = 500
@@ -37,7 +37,7 @@ class HotKeys:
     def find(cls, df: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Read the key columns of `df` once. Each task sends one sketch, and no rows are shuffled."""
         most = min(2 * shuffle_partitions(df.sparkSession), _MAX_HOT_KEYS)
-        sketch = f"approx_top_k({_key_hash(keys)}, {most}, {4 * most})"
+        sketch = f"approx_top_k({_key_hash(keys)}, {most}, {max(16 * most, 1024)})"
         frequent, row_count = df.selectExpr(sketch, "count(*)").first()
         threshold = max(row_count / most, _MIN_HOT_ROWS)
         return cls(tuple(keys), tuple(item for item, count in frequent if count >= threshold))
@@ -62,10 +62,11 @@ def skew_join(
 
     A hot key's facts are salted by `spread_by`, columns that tell its rows apart, and only its lookup
     rows are repeated. The salt is a hash, so a retried task sends every row where it went before.
+    Finding the hot keys reads the facts' key columns, so facts that are costly to compute should be `reusable`.
     """
     keys = list(keys)
-    limit = broadcast_limit(facts.sparkSession)
-    hot = HotKeys.find(facts, keys) if input_bytes(facts) > limit else None
+    harmless = has_small_input(facts) or (how != "full" and will_be_broadcast(lookup))
+    hot = None if harmless else HotKeys.find(facts, keys)
     if not hot:
         return facts.join(lookup, keys, how)
     if how == "full":
@@ -84,6 +85,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, hot: HotKeys, spread_by: S
 
 def with_group_figures(df: DataFrame, keys: Sequence[str], spread_by: Sequence[str], *figures: Column) -> DataFrame:
     """Add aggregates of each row's group (by non-null `keys`) without bringing a group into one task."""
+    df = reusable(df, "grouped")
     return skew_join(df, df.groupBy(*keys).agg(*figures), keys, spread_by)
 
 
@@ -92,6 +94,7 @@ def rank_by_count(df: DataFrame, group: str, item: str, count: str) -> DataFrame
 
     The window runs over the distinct counts, of which a total of n leaves room for only sqrt(2n).
     """
+    df = reusable(df, "counts")
     everyone = Window.partitionBy(group)
     ahead = everyone.orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
     places = (

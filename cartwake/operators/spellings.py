@@ -21,7 +21,7 @@ from cartwake.functions.lookups import constant
 from cartwake.functions.text import ColumnOrName, column, tidy
 from cartwake.operators.graph import with_components
 from cartwake.operators.skew import skew_join, with_group_figures
-from cartwake.session import materialize
+from cartwake.session import materialize, shuffle_partitions
 
 _MAX_READINGS = 120
 
@@ -33,7 +33,9 @@ def spelling_of(name: ColumnOrName) -> Column:
 def count_spellings(df: DataFrame, name: str) -> DataFrame:
     """Each distinct `spelling` in a column, blanks aside, with its `row_count`."""
     counts = df.groupBy(spelling_of(name).alias("spelling")).agg(F.count("*").alias("row_count"))
-    return materialize(counts, "spellings").where("spelling IS NOT NULL")
+    # Each spelling is few bytes but much work later on, so they are spread over all tasks regardless of size.
+    spread = counts.repartition(shuffle_partitions(df.sparkSession), F.xxhash64("spelling"))
+    return materialize(spread, "spellings").where("spelling IS NOT NULL")
 
 
 def canonical_spellings(counts: DataFrame, similarity: int) -> DataFrame:

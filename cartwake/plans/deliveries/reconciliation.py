@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from cartwake.functions.dates import whole_days
 from cartwake.functions.shipments import delivery_class, full_shipping_cost, ndr_by_service_level
 from cartwake.functions.text import blank_to_null, tidy
-from cartwake.operators.columns import amounts_as_double, conform, filter_since, named, require_columns, stack
+from cartwake.operators.columns import amounts_as_double, conform, filter_since, named, require_columns
 from cartwake.operators.keys import one_per_key
 from cartwake.operators.ordered import sort_and_number
 from cartwake.operators.skew import skew_join
 from cartwake.schemas import DELIVERIES, STORED_ORDERS, STORED_SHIPMENTS, WAREHOUSE_ORDERS
+from cartwake.session import reusable
 from cartwake.settings import DEFAULTS, Settings
 from cartwake.sinks.reports import Report
 from cartwake.sources.catalog import read_table
@@ -28,6 +29,8 @@ _FROM_ORDER = (
 _FROM_DELIVERY = (
     "report_date product quantity return_awb status status_date transit_days problem_reason delivery_class attempts"
 ).split()
+# Columns that people add to a delivery report by hand; they are passed on where they exist.
+_FOLLOW_UPS = ("return_date", "return_days", "shipped_with", "type", "reshipping", "escalation")
 
 
 def reconcile(warehouse: DataFrame, shipments: DataFrame, settings: Settings) -> DataFrame:
@@ -59,7 +62,9 @@ def reconcile(warehouse: DataFrame, shipments: DataFrame, settings: Settings) ->
 
 
 def _pair_by_awb(warehouse: DataFrame, shipments: DataFrame, settings: Settings) -> DataFrame:
-    """The full outer join. Each side enters it with unique, non-null keys, so it cannot be skewed."""
+    """The full outer join, with one shuffle per side. Both enter it with unique keys, so it cannot be skewed."""
+    # Orders without a tracking number match nothing; a second key keeps them apart and spreads them out.
+    identity = "order_id" if "order_id" in warehouse.columns else "to_json(struct(*))"
     warehouse = conform(require_columns(warehouse, ["awb"], "warehouse_orders"), WAREHOUSE_ORDERS)
     shipments = conform(require_columns(shipments, ["awb"], "stored_shipments"), STORED_SHIPMENTS)
     parcels = filter_since(shipments, ["date_shipped"], settings.deliveries_from).drop("product")
@@ -68,13 +73,15 @@ def _pair_by_awb(warehouse: DataFrame, shipments: DataFrame, settings: Settings)
         .withColumn("awb", tidy("awb"))
         .selectExpr(
             "awb",
+            f"IF(awb IS NULL, {identity}, '') AS unlabelled",
             "scheduled_at",
             *(f"{name} AS warehouse_{name}" for name in ("order_id", "status", "payment_type")),
             *_FROM_WAREHOUSE,
         )
     )
-    labelled = one_per_key(orders.where("awb IS NOT NULL"), ["awb"], ["warehouse_order_id"], keep="last")
-    return stack(labelled.join(parcels, "awb", "full"), orders.where("awb IS NULL"))
+    keys = ["awb", "unlabelled"]
+    parcels = parcels.withColumn("unlabelled", F.expr("IF(awb IS NULL, order_id, '')"))
+    return one_per_key(orders, keys, ["warehouse_order_id"], keep="last").join(parcels, keys, "full")
 
 
 def read_deliveries(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -85,17 +92,19 @@ def read_deliveries(spark: SparkSession, data_dir: str, settings: Settings) -> D
 
 def follow_orders(orders: DataFrame, deliveries: DataFrame, settings: Settings) -> DataFrame:
     """One row per delivery beside its storefront order, and one per order without any delivery."""
+    follow_ups = [field for field in deliveries.schema if field.name in _FOLLOW_UPS]
+    delivery_columns = [*_FROM_DELIVERY, *(field.name for field in follow_ups)]
     orders = conform(require_columns(orders, ["order_id"], "stored_orders"), STORED_ORDERS)
-    deliveries = conform(require_columns(deliveries, ["order_id"], "deliveries"), DELIVERIES)
+    deliveries = conform(require_columns(deliveries, ["order_id"], "deliveries"), [*DELIVERIES, *follow_ups])
     joined = skew_join(
-        filter_since(deliveries, ["report_date"], settings.orders_from).selectExpr("order_id", "awb", *_FROM_DELIVERY),
+        filter_since(deliveries, ["report_date"], settings.orders_from).selectExpr("order_id", "awb", *delivery_columns),
         filter_since(orders, ["created_date"], settings.orders_from).selectExpr("order_id", *_FROM_ORDER),
         ["order_id"],
         spread_by=["awb"],
         how="full",
     )
     source = "IF(created_date IS NULL, 'Warehouse', 'Shopify') AS data_source"
-    return joined.selectExpr("order_id", "awb", *_FROM_ORDER, *_FROM_DELIVERY, source)
+    return joined.selectExpr("order_id", "awb", *_FROM_ORDER, *delivery_columns, source)
 
 
 def awb_owners(warehouse: DataFrame, orders: DataFrame) -> DataFrame:
@@ -149,7 +158,8 @@ def publish_delivery_report(spark: SparkSession, data_dir: str, settings: Settin
 def order_to_delivery(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow each storefront order to its deliveries, and publish the joined report."""
     workspace = Workspace.trial(spark, data_dir, settings)
-    return amounts_as_double(publish_order_deliveries(workspace, read_deliveries(spark, data_dir, settings)))
+    deliveries = read_deliveries(spark, data_dir, settings).select("order_id", "awb", *_FROM_DELIVERY)
+    return amounts_as_double(publish_order_deliveries(workspace, reusable(deliveries, "deliveries")))
 
 
 def latest_order_per_awb(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,9 @@ Every stage commits all or nothing and gives the same result when repeated,
 so a run that stopped is simply started again.
 """
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.errors import InputError
@@ -18,6 +17,7 @@ from cartwake.plans.shipping.exports import write_shipment_file
 from cartwake.plans.shipping.loads import merge_shipments
 from cartwake.plans.storefront.loads import load_order_versions
 from cartwake.plans.warehouse.consolidation import load_warehouse_orders
+from cartwake.session import side_by_side
 from cartwake.settings import DEFAULTS, Settings
 from cartwake.workspace import Workspace
 
@@ -61,20 +61,24 @@ def run_shipping_day(workspace: Workspace, stages: Stages = ALL_STAGES) -> DataF
     return deliveries
 
 
-def run_full_refresh(workspace: Workspace) -> DataFrame:
-    """Apply all three feeds, side by side; only if all succeed, rebuild and publish both delivery reports."""
-    loads = (
-        load_order_versions,
-        load_warehouse_orders,
-        lambda site: merge_shipments(site, write_shipment_file(site, site.feed("carrier_rows"))),
+def run_full_refresh(workspace: Workspace, orders_start: datetime | None = None) -> DataFrame:
+    """Apply all three feeds; only if all succeed, rebuild and publish both delivery reports.
+
+    `orders_start` takes the bookmark's place, which the very first run does not have yet.
+    """
+    side_by_side(
+        workspace.spark,
+        lambda: load_order_versions(workspace, orders_start),
+        lambda: load_warehouse_orders(workspace),
+        lambda: merge_shipments(workspace, write_shipment_file(workspace, workspace.feed("carrier_rows"))),
     )
-    in_session = inheritable_thread_target(workspace.spark)
-    with ThreadPoolExecutor(len(loads)) as pool:
-        for load in [pool.submit(in_session(load), workspace) for load in loads]:
-            load.result()
     deliveries = rebuild_deliveries(workspace)
-    publish_deliveries(workspace, deliveries)
-    return publish_order_deliveries(workspace, deliveries)
+    _, order_deliveries = side_by_side(
+        workspace.spark,
+        lambda: publish_deliveries(workspace, deliveries),
+        lambda: publish_order_deliveries(workspace, deliveries),
+    )
+    return order_deliveries
 
 
 def shipping_daily_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

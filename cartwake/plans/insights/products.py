@@ -1,16 +1,19 @@
-"""Which products sell, sell together, and come back."""
+"""Which products sell, sell together, come back, and are missing from the catalogue."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.functions.dates import month_of
-from cartwake.functions.text import blank_to_null, list_members
+from cartwake.functions.lines import bundle_parts
+from cartwake.functions.orders import branch_number
+from cartwake.functions.text import blank_to_null, is_filled, list_members, list_slots
 from cartwake.operators.baskets import frequent_pairs
 from cartwake.operators.columns import named
 from cartwake.operators.keys import one_per_key, top_rows
 from cartwake.plans.insights.facts import outbound, sold_lines, standing_orders
+from cartwake.plans.storefront.orders import read_current_orders
 from cartwake.session import materialize
-from cartwake.sources.catalog import read_table
+from cartwake.sources.catalog import read_rules, read_table
 
 
 def top_products_by_month(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
@@ -64,3 +67,24 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int
     basket_count = baskets.where("size(skus) > 0").count()
     pairs = frequent_pairs(baskets, min_orders).toDF("sku_a", "sku_b", "together", "orders_a", "orders_b")
     return pairs.withColumn("lift", F.expr(f"double(together) * {basket_count} / (double(orders_a) * orders_b)"))
+
+
+def catalogue_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the skus, locations and product nicknames in use that no rule names, with how often each is used."""
+    rules = read_rules(spark, data_dir)
+    orders = read_current_orders(spark, data_dir).select(
+        F.flatten(F.transform(F.array_compact("line_items.sku"), bundle_parts)).alias("skus"),
+        F.array(branch_number("fulfillments")).alias("locations"),
+    )
+    parcels = read_table(spark, data_dir, "carrier_rows").select(F.lit("product_alias"), list_slots(F.lower("product")))
+    uses = (
+        orders.selectExpr("stack(2, 'sku', skus, 'branch', locations) AS (rule_set, terms)")
+        .union(parcels)
+        .select("rule_set", F.explode_outer("terms").alias("term"))
+        .where(is_filled("term"))
+    )
+    # A product that is already called by its catalogue name needs no alias.
+    known = {name: rules.rule_set(name) for name in ("sku", "branch")}
+    known["product_alias"] = rules.rule_set("product_alias").keeping_labels(known["sku"]).with_terms(str.lower)
+    labels = (F.when(F.col("rule_set") == name, rule_set.label("term")) for name, rule_set in known.items())
+    return uses.where(F.coalesce(*labels).isNull()).groupBy("rule_set", "term").agg(*named(uses="count(*)"))

@@ -253,3 +253,21 @@ SELECT cohort, date_diff('month', cohort, month) AS months_since, count(DISTINCT
     coalesce(sum(final_price), 0)::DOUBLE AS revenue, customers / min(founders) AS retention
 FROM bought JOIN sizes USING (cohort) GROUP BY 1, 2
 """
+
+CATALOGUE_GAPS = f"""
+WITH used AS (
+    SELECT 'sku' AS rule_set, {tidied("piece")} AS term
+    FROM {CURRENT_ORDERS}, unnest(line_items) items(item), unnest(string_split(item.sku, '+')) pieces(piece)
+    UNION ALL
+    SELECT 'branch', string_split([entry.location_id FOR entry IN fulfillments IF {filled("entry.location_id")}][-1], '/')[-1]
+    FROM {CURRENT_ORDERS}
+    UNION ALL
+    SELECT 'product_alias', lower({tidied("piece")}) FROM carrier_rows, unnest(string_split(product, ',')) pieces(piece)
+),
+known AS (
+    SELECT rule_set, IF(rule_set = 'product_alias', lower(term), term) AS term FROM lookup_rules
+    UNION ALL
+    SELECT 'product_alias', lower(label) FROM lookup_rules WHERE rule_set IN ('sku', 'product_alias')
+)
+SELECT *, count(*) AS uses FROM used ANTI JOIN known USING (rule_set, term) WHERE {filled("term")} GROUP BY ALL
+"""

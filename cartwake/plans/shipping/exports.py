@@ -22,7 +22,7 @@ from cartwake.operators.spellings import count_spellings, unify_spellings
 from cartwake.plans.shipping.cells import uncovered_statuses, with_dates
 from cartwake.rules import RuleBook
 from cartwake.schemas import CARRIER_CELLS, CARRIER_ROWS, MONEY, ROW_ORDER, STORED_SHIPMENTS
-from cartwake.session import materialize
+from cartwake.session import materialize, side_by_side
 from cartwake.settings import DEFAULTS, Settings
 from cartwake.sources.catalog import read_rules, read_table
 from cartwake.workspace import Workspace
@@ -31,40 +31,45 @@ from cartwake.workspace import Workspace
 EXPORT_COLUMNS = [name for name in STORED_SHIPMENTS.names if name not in ("reshipping", "flyers_cost", "shipping_cost")]
 
 
-def clean_exports(
-    rows: DataFrame, rules: RuleBook, settings: Settings, carriers: Sequence[Carrier] = CARRIERS
-) -> DataFrame:
-    """One typed shipment row for each export row of `carriers`, repeats included."""
-    cells = _tidy_cells(of_carriers(conform(rows, CARRIER_ROWS), carriers), carriers)
-    status = per_carrier(lambda carrier: known_status("status", carrier.name, rules), carriers)
-    requested = per_carrier(lambda carrier: lookup("order_type", carrier.shipment_types), carriers)
-    return (
-        with_dates(mark_return_legs(cells, carriers), carriers)
-        .withColumns({"status": F.coalesce(status, F.lit(IN_PROGRESS)), "phone": local_phone("phone")})
-        .withColumns(
-            {
-                "status_date": aged_status_date("status", "status_date", settings.today),
-                "problem_reason": problem_category("problem_reason", rules),
-                "payment_type": payment_type("cod_value"),
-                "ndr": ndr_by_attempts("status", "attempts"),
-                "shipment_type": F.coalesce(F.when(F.col("is_return_leg"), "Return Request"), requested, F.lit("Outbound")),
-            }
-        )
-        .selectExpr(*ROW_ORDER, *EXPORT_COLUMNS)
-    )
-
-
-def _tidy_cells(rows: DataFrame, carriers: Sequence[Carrier]) -> DataFrame:
+def tidy_cells(rows: DataFrame, carriers: Sequence[Carrier] = CARRIERS) -> DataFrame:
+    """The export rows of `carriers`, their texts stripped of padding and noise, blanks null and numbers typed."""
     order_id = per_carrier(lambda carrier: without("order_ref", *carrier.order_id_noise), carriers)
     return_awb = per_carrier(lambda carrier: without("return_awb", *carrier.return_awb_noise), carriers)
     numbers = {"attempts": number_or_zero("attempts").cast("bigint"), "cod_value": number_or_zero("cod_value")}
     return (
-        rows.withColumns({"order_ref": order_id, "return_awb": return_awb})
+        of_carriers(conform(rows, CARRIER_ROWS), carriers)
+        .withColumns({"order_ref": order_id, "return_awb": return_awb})
         .withColumns({name: tidy(name) for name in CARRIER_CELLS if name not in numbers} | numbers)
         .withColumnRenamed("order_ref", "order_id")
     )
 
 
+def with_common_status(rows: DataFrame, rules: RuleBook, carriers: Sequence[Carrier] = CARRIERS) -> DataFrame:
+    """Replace each carrier's stripped status wording by the common status; what no rule covers is in progress."""
+    status = per_carrier(lambda carrier: known_status("status", carrier.name, rules), carriers)
+    return rows.withColumn("status", F.coalesce(status, F.lit(IN_PROGRESS)))
+
+
+def clean_exports(
+    rows: DataFrame, rules: RuleBook, settings: Settings, carriers: Sequence[Carrier] = CARRIERS
+) -> DataFrame:
+    """One typed shipment row for each export row of `carriers`, repeats included."""
+    cells = mark_return_legs(tidy_cells(rows, carriers), carriers)
+    typed = with_common_status(with_dates(cells, carriers), rules, carriers)
+    by_link = F.when(F.col("is_return_leg"), "Return Request")
+    by_order_type = per_carrier(lambda carrier: lookup("order_type", carrier.shipment_types), carriers)
+    return typed.withColumns(
+        {
+            "phone": local_phone("phone"),
+            "status_date": aged_status_date("status", "status_date", settings.today),
+            "problem_reason": problem_category("problem_reason", rules),
+            "payment_type": payment_type("cod_value"),
+            "ndr": ndr_by_attempts("status", "attempts"),
+            "shipment_type": F.coalesce(by_link, by_order_type, F.lit("Outbound")),
+        }
+    ).selectExpr(*ROW_ORDER, *EXPORT_COLUMNS)
+
+
 def mark_return_legs(rows: DataFrame, carriers: Sequence[Carrier] = CARRIERS) -> DataFrame:
     """Add `is_return_leg`: true where a row of the same export names this row's awb as its return_awb."""
     linking = [carrier.name for carrier in carriers if carrier.links_return_legs]
@@ -90,17 +95,26 @@ def warn_of_unknown_statuses(rows: DataFrame, rules: RuleBook, carriers: Sequenc
     warn_about(uncovered_statuses(rows, rules, carriers), f"statuses without a rule are read as {IN_PROGRESS}")
 
 
-def write_shipment_file(workspace: Workspace, rows: DataFrame) -> DataFrame:
-    """Unify export `rows` and publish them as the report `shipments`, unless no carrier has any."""
+def inspect_exports(rows: DataFrame, rules: RuleBook) -> dict[str, int]:
+    """Log and return the number of rows per carrier, and warn of unmatched files and unknown statuses."""
     routed = rows.withColumn("carrier", carrier_of_file("file_name"))
     row_counts = dict(routed.groupBy("carrier").count().collect())
     if row_counts.pop(None, 0):
         warn_about(routed.where("carrier IS NULL").select("file_id", "file_name").distinct(), "files match no carrier")
     log.info("export rows per carrier: %s", row_counts)
-    shipments = unify_exports(rows, workspace.rules, workspace.settings)
+    warn_of_unknown_statuses(rows, rules)
+    return row_counts
+
+
+def write_shipment_file(workspace: Workspace, rows: DataFrame) -> DataFrame:
+    """Unify export `rows` and publish them as the report `shipments`, unless no carrier has any."""
+    rules = workspace.rules
+    row_counts, shipments = side_by_side(
+        workspace.spark,
+        lambda: inspect_exports(rows, rules),
+        lambda: materialize(unify_exports(rows, rules, workspace.settings), "shipments"),
+    )
     if row_counts:
-        warn_of_unknown_statuses(rows, workspace.rules)
-        shipments = materialize(shipments, "shipments")
         workspace.report("shipments").publish(shipments)
     return shipments
 

@@ -118,8 +118,8 @@ def check_headers(
     return checked
 
 
-def load_workbook_folder(workspace: Workspace, folder: str) -> DataFrame:
-    """Read a folder of raw carrier workbooks and publish the unified shipment file.
+def read_workbook_folder(workspace: Workspace, folder: str) -> DataFrame:
+    """The export rows in a folder of raw carrier workbooks, shaped like the feed `carrier_rows`.
 
     Workbooks that are unreadable or match no carrier are listed in the table `skipped_workbooks`.
     """
@@ -128,8 +128,12 @@ def load_workbook_folder(workspace: Workspace, folder: str) -> DataFrame:
     unread = files.where("outcome != 'ignored'").where(F.isnull("carrier") | (file_suffix("file_name") != ".xlsx"))
     reasons = unread.selectExpr("file_id", "file_name", "IF(carrier IS NULL, 'no carrier', 'not .xlsx') AS reason")
     workspace.set_aside("skipped_workbooks", stack(unreadable_workbooks(grid), reasons), "workbooks were skipped")
-    rows = promote_headers(grid.where("error IS NULL"), workspace.rules)
-    return write_shipment_file(workspace, materialize(rows, "export-rows"))
+    return materialize(promote_headers(grid.where("error IS NULL"), workspace.rules), "export-rows")
+
+
+def load_workbook_folder(workspace: Workspace, folder: str) -> DataFrame:
+    """Read a folder of raw carrier workbooks and publish the unified shipment file."""
+    return write_shipment_file(workspace, read_workbook_folder(workspace, folder))
 
 
 def land_workbooks(spark: SparkSession, data_dir: str) -> str:

@@ -279,3 +279,41 @@ typed AS (
 )
 SELECT * FROM typed WHERE date_shipped >= DATE '2025-12-01' OR status_date >= DATE '2025-12-01'
 """
+
+RESTORED_AWBS = rf"""
+WITH exported AS ({UNIFIED_SHIPMENTS}),
+shortened AS (
+    SELECT file_id, row_no, carrier, order_id, awb AS raw_awb, awb::DECIMAL(38, 1) AS shown,
+        split_part(lower(awb), 'e+', 2)::INT + 1 AS width,
+        10 ** (width - length(replace(split_part(lower(awb), 'e+', 1), '.', ''))) AS unit
+    FROM exported WHERE regexp_full_match(awb, '[1-9]\.?\d*[eE]\+\d\d?')
+),
+intact AS (
+    SELECT *, try_cast(awb AS BIGINT) AS value FROM (
+        SELECT carrier, order_id, {stored_key("awb")} AS awb FROM exported
+        UNION
+        SELECT carrier, order_id, awb FROM stored_shipments
+    ) WHERE regexp_full_match(awb, '[1-9]\d{{0,17}}')
+)
+SELECT file_id, row_no, shortened.carrier, shortened.order_id, raw_awb,
+    IF(count(awb) = 1, min(awb), NULL) AS awb, count(intact.awb) AS candidates
+FROM shortened LEFT JOIN intact ON shortened.carrier = intact.carrier AND shortened.order_id = intact.order_id
+    AND length(awb) = width AND unit >= 1 AND 2 * (value - shown) >= -unit AND 2 * (value - shown) < unit
+GROUP BY ALL
+"""
+
+REOPENED_SHIPMENTS = f"""
+WITH sightings AS (
+    SELECT {stored_key("awb")} AS awb, list_position(['Mylerz', 'Aramex', 'Bosta'], carrier) AS turn,
+        file_id, row_no, carrier, status
+    FROM ({_CLEAN_ROWS})
+    UNION ALL BY NAME
+    SELECT awb, 0 AS turn, status FROM stored_shipments
+),
+marked AS (SELECT *, status IN ('Delivered', 'Returned', 'Exchanged', 'Lost') AS closed FROM sightings),
+winners AS (SELECT DISTINCT ON (awb) * FROM marked ORDER BY turn DESC, file_id DESC, row_no DESC),
+closings AS (SELECT DISTINCT ON (awb) * FROM marked WHERE closed ORDER BY turn DESC, file_id DESC, row_no DESC)
+SELECT awb, winners.carrier, winners.file_id, winners.status,
+    closings.status AS closed_status, closings.file_id AS closed_in_file_id
+FROM winners JOIN closings USING (awb) WHERE NOT winners.closed
+"""

@@ -24,7 +24,7 @@ from cartwake.plans.storefront.orders import (
 )
 from cartwake.rules import RuleBook
 from cartwake.schemas import STORED_ORDERS
-from cartwake.session import materialize
+from cartwake.session import materialize, side_by_side
 from cartwake.settings import DEFAULTS, Settings
 from cartwake.workspace import Workspace
 
@@ -88,10 +88,12 @@ def export_flat_lines(
         raise ValueError(f"the start applies to created_at or updated_at, not {applies_to!r}")
     orders = current_versions(filter_since(workspace.feed("order_versions"), [applies_to], start))
     lines = materialize(flat_lines(orders, workspace.rules), "flat-orders")
-    workspace.report("flat_orders").publish(lines)
-    counted = lines.withColumn("line_count", F.lit(1))
-    report_figures(value_distributions(counted), "lines by status and channel")
-    report_figures(discount_figures(counted, {"line": "line_count"}), "discounts")
+    side_by_side(
+        workspace.spark,
+        lambda: workspace.report("flat_orders").publish(lines),
+        lambda: report_figures(value_distributions(lines.withColumn("line_count", F.lit(1))), "lines by value"),
+        lambda: report_figures(discount_figures(lines, {"line": "1"}), "discounts"),
+    )
     return lines
 
 

@@ -60,7 +60,7 @@ def _from_steps(select: str, orders: str = CURRENT_ORDERS) -> str:
     charges AS (
         SELECT order_id, coalesce({number("shipping_price")}, 0) AS shipping_cost,
             ({number("subtotal_price")} - {number("total_price")} + shipping_cost) * 100 AS cents,
-            IF(cents % 2 = 0.5, floor(cents), round(cents)) * 0.01 AS implied,
+            (IF(cents % 2 = 0.5, floor(cents), round(cents)) * 0.01)::DECIMAL(24, 10) AS implied,
             coalesce({number("current_discounts")}, {number("total_discounts")}, IF(cents > 0, implied, 0)) AS discount_amount
         FROM current_orders
     ),

@@ -6,11 +6,18 @@ from pyspark.sql import functions as F
 from cartwake.functions.dates import erp_time
 from cartwake.functions.identifiers import warehouse_order_id
 from cartwake.functions.numbers import number_or_zero, plain_number
-from cartwake.functions.text import tidy
+from cartwake.functions.text import empty_to_null, tidy
 from cartwake.notices import report_figures
-from cartwake.operators.columns import amounts_as_double, named
+from cartwake.operators.columns import amounts_as_double, named, stack
 from cartwake.operators.keys import keyed_batch
-from cartwake.operators.lists import distinct_lists, with_row_sequence
+from cartwake.operators.lists import (
+    SMALL_GROUP_ROWS,
+    first_sightings,
+    joined_distinct,
+    rows_in_order,
+    split_by_group_size,
+    with_row_sequence,
+)
 from cartwake.plans.warehouse.exports import (
     accept_export,
     attach_continuation_lines,
@@ -19,6 +26,7 @@ from cartwake.plans.warehouse.exports import (
     transfer_profile,
 )
 from cartwake.schemas import ROW_ORDER, TRANSFER_CELLS, WAREHOUSE_ORDERS
+from cartwake.session import materialize, side_by_side
 from cartwake.settings import DEFAULTS, Settings
 from cartwake.sinks.database import upsert_database
 from cartwake.sources.catalog import read_table
@@ -41,59 +49,73 @@ _OPTIONAL_CELLS = (
 REQUIRED_CELLS = [name for name in TRANSFER_CELLS if name not in _OPTIONAL_CELLS]
 
 
-def consolidate(lines: DataFrame) -> DataFrame:
+def consolidate(lines: DataFrame, small_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
     """One row per order, every text column listing its distinct values in first-seen order.
 
     Line cells are first gathered per product, and the order then lists the products' distinct texts.
     Equal quantities therefore show once; `product_totals` keeps products and quantities aligned.
     An order with two different times gets none. Lines without an order id form one row.
     """
-    # An empty text stands in for the missing id, so that both halves join without another shuffle.
-    order_id = F.coalesce(warehouse_order_id("source_document"), F.lit(""))
-    cells = with_row_sequence(lines.withColumnRenamed("reference", "awb")).withColumns(
-        {name: tidy(name) for name in ("product", *_LINE_TEXTS, *_ORDER_TEXTS)}
-        | {"order_id": order_id, "quantity": number_or_zero("quantity"), "earliest": erp_time("scheduled_date")}
+    cells = with_row_sequence(lines.withColumnRenamed("reference", "awb")).select(
+        "seq",
+        # An empty text stands in for the missing id, which may well be the largest group.
+        F.coalesce(warehouse_order_id("source_document"), F.lit("")).alias("order_id"),
+        number_or_zero("quantity").alias("quantity"),
+        erp_time("scheduled_date").alias("earliest"),
+        *(tidy(name).alias(name) for name in ("product", *_LINE_TEXTS, *_ORDER_TEXTS)),
     )
-    products = distinct_lists(
-        cells.withColumn("latest", F.col("earliest")),
-        ["order_id", "product"],
-        _LINE_TEXTS,
-        figures={"quantity": "sum", "earliest": "min", "latest": "max"},
+    small, large = split_by_group_size(cells.withColumn("latest", F.col("earliest")), "order_id", small_rows)
+    # Only real lines have a quantity; a row of `first_sightings` brings its one text and nothing else.
+    product_figures = named(
+        seq="min(seq) FILTER (WHERE quantity IS NOT NULL)",
+        quantity="sum(quantity)",
+        earliest="min(earliest)",
+        latest="max(latest)",
     )
-    product_lists = (
-        products.withColumn("quantity", plain_number("quantity"))
-        .groupBy("order_id")
-        .agg(
-            *named(
-                products=f"sort_array(collect_list(struct(seq, {', '.join(_PRODUCT_TEXTS)})))",
-                scheduled_at="IF(min(earliest) = max(latest), min(earliest), NULL)",
-            )
-        )
-        .selectExpr(
-            "order_id",
-            "scheduled_at",
-            *(f"nullif(array_join(array_distinct(products.{name}), ', '), '') AS {name}" for name in _PRODUCT_TEXTS),
-        )
+    bounded = stack(
+        small,
+        large.groupBy("order_id", "product").agg(*product_figures),
+        first_sightings(large, ["order_id", "product"], _LINE_TEXTS),
+        first_sightings(large, ["order_id"], _ORDER_TEXTS),
     )
-    orders = distinct_lists(cells, ["order_id"], _ORDER_TEXTS).join(product_lists.hint("merge"), "order_id")
-    return orders.withColumn("order_id", F.expr("nullif(order_id, '')")).selectExpr(*WAREHOUSE_ORDERS.names)
+    # Both levels share one shuffle.
+    products = (
+        bounded.repartition("order_id")
+        .groupBy("order_id", "product")
+        .agg(rows_in_order(_LINE_TEXTS).alias("lines"), rows_in_order(_ORDER_TEXTS).alias("headers"), *product_figures)
+        .withColumns(joined_distinct("lines", _LINE_TEXTS) | {"quantity": plain_number("quantity")})
+    )
+    orders = products.groupBy("order_id").agg(
+        rows_in_order(_PRODUCT_TEXTS, where="quantity IS NOT NULL").alias("products"),
+        *named(
+            headers="sort_array(flatten(collect_list(headers)))",
+            scheduled_at="IF(min(earliest) = max(latest), min(earliest), NULL)",
+        ),
+    )
+    texts = joined_distinct("products", _PRODUCT_TEXTS) | joined_distinct("headers", _ORDER_TEXTS)
+    return orders.withColumns(texts | {"order_id": empty_to_null("order_id")}).selectExpr(*WAREHOUSE_ORDERS.names)
 
 
 def product_totals(lines: DataFrame, settings: Settings) -> DataFrame:
     """Each order's quantity per product, with continuation lines attached, in order of the products' first lines."""
-    cells = with_row_sequence(attach_continuation_lines(lines, settings)).withColumns(
-        {
-            "order_id": warehouse_order_id("source_document"),
-            "product": tidy("product"),
-            "price_incl_tax": tidy("price_incl_tax"),
-            "quantity": number_or_zero("quantity"),
-            "line_count": F.lit(1),
-        }
+    prices = (
+        with_row_sequence(attach_continuation_lines(lines, settings))
+        .groupBy(
+            warehouse_order_id("source_document").alias("order_id"),
+            *(tidy(name).alias(name) for name in ("product", "price_incl_tax")),
+        )
+        .agg(F.sum(number_or_zero("quantity")).alias("quantity"), *named(seq="min(seq)", line_count="count(*)"))
     )
-    totals = distinct_lists(
-        cells, ["order_id", "product"], ["price_incl_tax"], figures={"quantity": "sum", "line_count": "sum"}
+    # An order now has one row per product and price, however many lines it had.
+    totals = (
+        prices.repartition("order_id")
+        .groupBy("order_id", "product")
+        .agg(
+            rows_in_order(["price_incl_tax"]).alias("prices"),
+            *named(seq="min(seq)", quantity="sum(quantity)", line_count="sum(line_count)"),
+        )
+        .withColumns(joined_distinct("prices", ["price_incl_tax"]))
     )
-    # The window sees one row per product, so the catalogue bounds it however many lines an order has.
     position = F.row_number().over(Window.partitionBy("order_id").orderBy("seq")).cast("bigint")
     return totals.select("order_id", "product", position.alias("position"), "quantity", "line_count", "price_incl_tax")
 
@@ -102,8 +124,13 @@ def consolidate_exports(workspace: Workspace, required_feeds: tuple[str, ...] =
     """Consolidate the newest transfer exports into the table `warehouse_batch`, oldest order first."""
     lines = accept_export(workspace.as_found("transfer_lines"), "transfer_lines", REQUIRED_CELLS)
     lines = rows_of_exports(lines, newest_exports(workspace.feed("export_files"), required_feeds))
-    report_figures(transfer_profile(lines, workspace.settings), "transfer lines")
-    return workspace.table("warehouse_batch").replace(consolidate(lines).orderBy("scheduled_at", "order_id"))
+    # Sorting samples its input first, so the orders are stored instead of being consolidated twice.
+    _, orders = side_by_side(
+        workspace.spark,
+        lambda: report_figures(transfer_profile(lines, workspace.settings), "transfer lines"),
+        lambda: materialize(consolidate(lines), "consolidated"),
+    )
+    return workspace.table("warehouse_batch").replace(orders.orderBy("scheduled_at", "order_id"))
 
 
 def load_warehouse_orders(workspace: Workspace) -> DataFrame:
@@ -139,3 +166,19 @@ def sync_warehouse_orders(spark: SparkSession, data_dir: str, settings: Settings
 def order_product_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Total each order's quantity per product, so that products and quantities stay aligned."""
     return amounts_as_double(product_totals(read_newest_transfers(spark, data_dir), settings))
+
+
+def warehouse_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the orders whose lines disagree on tracking number or time, which keeps them from meeting their parcel."""
+    cells = read_newest_transfers(spark, data_dir).select(
+        warehouse_order_id("source_document").alias("order_id"),
+        tidy("reference").alias("awb"),
+        erp_time("scheduled_date").cast("string").alias("scheduled_at"),
+    )
+    return (
+        cells.unpivot("order_id", ["awb", "scheduled_at"], "field", "value")
+        .dropna()
+        .groupBy("order_id", "field")
+        .agg(*named(distinct_values="count(DISTINCT value)", lowest="min(value)", highest="max(value)"))
+        .where("distinct_values > 1")
+    )

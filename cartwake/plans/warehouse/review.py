@@ -3,11 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.functions.identifiers import phone_validation, sales_key
-from cartwake.functions.text import tidy_collapsed
+from cartwake.functions.text import empty_to_null, tidy_collapsed
 from cartwake.notices import log
-from cartwake.operators.columns import exclude_rows, named
+from cartwake.operators.columns import named, stack
 from cartwake.operators.keys import require_unique
-from cartwake.operators.lists import distinct_lists, first_values, with_row_sequence
+from cartwake.operators.lists import (
+    SMALL_GROUP_ROWS,
+    first_sightings,
+    first_value,
+    joined_distinct,
+    rows_in_order,
+    split_by_group_size,
+    with_row_sequence,
+)
 from cartwake.plans.warehouse.exports import (
     FEED_PREFIXES,
     accept_export,
@@ -36,14 +44,29 @@ _SHOWN_CELLS = (
 )
 
 
-def summarize_documents(lines: DataFrame, settings: Settings) -> DataFrame:
-    """One row per source document: its first header cells, and its distinct line cells one below the other."""
+def review_cells(lines: DataFrame, settings: Settings) -> DataFrame:
+    """The collapsed cells that the review shows, with continuation lines attached to their document."""
     cells = with_row_sequence(attach_continuation_lines(lines, settings))
-    # An empty text stands in for the missing document, so that both halves join without another shuffle.
-    cells = cells.withColumns({name: tidy_collapsed(name) for name in (_DOCUMENT, *_SHOWN_CELLS)}).fillna("", [_DOCUMENT])
-    headers = first_values(cells, [_DOCUMENT], [name for name in _SHOWN_CELLS if name not in _LINE_CELLS])
-    lists = distinct_lists(cells, [_DOCUMENT], _LINE_CELLS, separator="\n")
-    return headers.join(lists.hint("merge"), _DOCUMENT).selectExpr(f"nullif({_DOCUMENT}, '') AS {_DOCUMENT}", *_SHOWN_CELLS)
+    cells = cells.select("seq", *(tidy_collapsed(name).alias(name) for name in (_DOCUMENT, *_SHOWN_CELLS)))
+    # An empty text stands in for the missing document, which may well be the largest group.
+    return cells.fillna("", [_DOCUMENT])
+
+
+def summarize_documents(cells: DataFrame, small_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
+    """One row per document of `review_cells`: its first header cells, and its distinct line cells, one per line."""
+    headers = [first_value(name) for name in _SHOWN_CELLS if name not in _LINE_CELLS]
+    small, large = split_by_group_size(cells, _DOCUMENT, small_rows)
+    bounded = stack(
+        small,
+        large.groupBy(_DOCUMENT).agg(*headers, *named(seq="min(seq)")),
+        first_sightings(large, [_DOCUMENT], _LINE_CELLS),
+    )
+    return (
+        bounded.groupBy(_DOCUMENT)
+        .agg(*headers, rows_in_order(_LINE_CELLS).alias("lines"))
+        .withColumns(joined_distinct("lines", _LINE_CELLS, separator="\n"))
+        .select(empty_to_null(_DOCUMENT).alias(_DOCUMENT), *_SHOWN_CELLS)
+    )
 
 
 def with_sales_phone(documents: DataFrame, sales: DataFrame) -> DataFrame:
@@ -52,9 +75,7 @@ def with_sales_phone(documents: DataFrame, sales: DataFrame) -> DataFrame:
     Sales are reduced to one row per order before the join, so repeats never add rows.
     """
     keyed = with_row_sequence(sales).withColumns({"order_key": sales_key("order_reference"), "phone": tidy_collapsed("phone")})
-    phones = keyed.groupBy("order_key").agg(
-        *named(phone="min_by(phone, seq) FILTER (WHERE phone IS NOT NULL)", first_phone="min_by(phone, seq)")
-    )
+    phones = keyed.groupBy("order_key").agg(first_value("phone"), *named(first_phone="min_by(phone, seq)"))
     joined = documents.withColumn("order_key", sales_key(_DOCUMENT)).join(phones, "order_key", "left")
     return joined.withColumn("phone_validation", phone_validation("first_phone")).drop("order_key", "first_phone")
 
@@ -64,22 +85,21 @@ def with_earlier_marks(documents: DataFrame, notes: DataFrame) -> DataFrame:
     marks = notes.where("sheet = 'review'").withColumns(
         {_DOCUMENT: tidy_collapsed("entry"), "revision_completed": tidy_collapsed("note"), "seq": notes["note_id"]}
     )
-    return documents.join(first_values(marks, [_DOCUMENT], ["revision_completed"]), _DOCUMENT, "left")
+    return documents.join(marks.groupBy(_DOCUMENT).agg(first_value("revision_completed")), _DOCUMENT, "left")
 
 
 def publish_review(workspace: Workspace) -> DataFrame:
     """Build the review from the newest exports and publish it as the report `review`."""
-    settings = workspace.settings
     exports = newest_exports(workspace.feed("export_files"), required_feeds=list(FEED_PREFIXES))
     lines, sales = (
         rows_of_exports(accept_export(workspace.as_found(name), name, [key]), exports)
         for name, key in (("transfer_lines", _DOCUMENT), ("erp_orders", "order_reference"))
     )
-    documents = with_sales_phone(summarize_documents(lines, settings), sales)
+    cells = materialize(review_cells(lines, workspace.settings), "review-cells")
+    documents = with_sales_phone(summarize_documents(cells), sales)
     review = materialize(with_earlier_marks(documents, workspace.feed("report_notes")), "review")
     workspace.report("review").publish(require_unique(review, [_DOCUMENT], "the review"))
-    line_count = exclude_rows(lines, "priority", settings.group_headers).count()
-    log.info("review: %d lines grouped into %d documents", line_count, review.count())
+    log.info("review: %d lines grouped into %d documents", cells.count(), review.count())
     return review
 
 

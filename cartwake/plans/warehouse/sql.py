@@ -166,3 +166,13 @@ SELECT order_id, sku, coalesce(asked.units, 0)::DOUBLE AS ordered, coalesce(take
 FROM asked FULL JOIN taken USING (order_id, sku)
 WHERE ordered != picked AND order_id IN (SELECT order_id FROM asked INTERSECT SELECT order_id FROM taken)
 """
+
+ORDER_CONFLICTS = f"""
+SELECT order_id, field, count(DISTINCT value) AS distinct_values, min(value) AS lowest, max(value) AS highest
+FROM (
+    SELECT {_ORDER_ID} AS order_id, {tidied("reference")} AS awb,
+        coalesce({_FULL_TIME}, {report_day("scheduled_date")})::VARCHAR AS scheduled_at
+    FROM transfer_lines WHERE {_IS_PICKED} AND order_id IS NOT NULL
+) UNPIVOT (value FOR field IN (awb, scheduled_at))
+GROUP BY order_id, field HAVING distinct_values > 1
+"""

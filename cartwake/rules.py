@@ -50,9 +50,9 @@ class RuleSet:
         """The distinct terms, sorted; only those that give `label` if one is named."""
         return sorted({rule.term for rule in self.rules if label in (None, rule.label)})
 
-    def keeping_labels(self) -> "RuleSet":
-        """These rules, and after them one per label that leaves it as it is."""
-        labels = dict.fromkeys(rule.label for rule in self.rules)
+    def keeping_labels(self, *others: "RuleSet") -> "RuleSet":
+        """These rules, and after them one for each of their labels and those of `others` that leaves it as it is."""
+        labels = dict.fromkeys(rule.label for rule_set in (self, *others) for rule in rule_set.rules)
         return RuleSet([*self.rules, *(Rule(label, label) for label in labels)])
 
     def with_terms(self, change: Callable[[str], str]) -> "RuleSet":

@@ -164,6 +164,7 @@ STORED_TABLES = {
     "stored_shipments": STORED_SHIPMENTS,
     "warehouse_orders": WAREHOUSE_ORDERS,
 }
+TABLE_KEYS = {"stored_orders": "order_id", "stored_shipments": "awb", "warehouse_orders": "order_id"}
 TABLES = FEEDS | STORED_TABLES
 
 # The order of rows that come from files: later files after earlier ones, then top to bottom.

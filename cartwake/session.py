@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -33,6 +35,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps as concurrent Spark jobs and return their results; if any fails, raise once all ended."""
+    in_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(in_session(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the folder that all executors share, named by `spark.checkpoint.dir`.
 
@@ -65,12 +75,26 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def reusable(df: DataFrame, purpose: str) -> DataFrame:
+    """`df` for a plan that reads it more than once: materialized, unless it is so small that repeating it is cheaper."""
+    return df if has_small_input(df) else materialize(df, purpose)
+
+
 def input_bytes(df: DataFrame) -> int:
     """The size of everything that `df` reads, as far as the planner knows it. No job is run."""
     sources = df._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """How many bytes the session trusts a single task to hold whole; -1 if it never does."""
+def has_small_input(df: DataFrame) -> bool:
+    """Whether all that `df` reads is within the size that the session trusts one task to hold whole."""
+    return input_bytes(df) <= _broadcast_limit(df.sparkSession)
+
+
+def will_be_broadcast(df: DataFrame) -> bool:
+    """Whether the planner's own size check will let it broadcast `df` in a join."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_limit(df.sparkSession)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

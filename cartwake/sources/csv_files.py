@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.text import ColumnOrName, empty_to_null
+from cartwake.session import shuffle_partitions
 from cartwake.sources.folders import file_suffix
 
 # Possessive quantifiers keep the matching linear, and off the stack, for fields of any length.
@@ -18,6 +19,8 @@ _FIELDS = rf"{_FIELD}(?:,{_FIELD})*+"
 _WELL_FORMED = rf"\A{_FIELDS}(?:\r?\n{_FIELDS})*+\z"
 _RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELDS})"
 
+_RECORDS_PER_RUN = 1_000
+
 
 def _fields(record: ColumnOrName) -> Column:
     """The fields of a record, unquoted."""
@@ -66,6 +69,9 @@ def explode_records(split: DataFrame) -> DataFrame:
     """One row per record of `split_files`, with its `record_no` from 1 and its `cells`; empty cells are null."""
     # The outer form keeps the optimizer from cutting each file up a second time just to test for records.
     records = split.select("*", F.posexplode_outer("records").alias("index", "record")).where("record IS NOT NULL")
+    # Cutting a file into records is quick; cutting up the records is not, so a large file's are shared out.
+    run = F.expr(f"index DIV {_RECORDS_PER_RUN}")
+    records = records.repartition(shuffle_partitions(split.sparkSession), "file_id", run)
     return records.withColumns(
         {"record_no": F.expr("index + 1L"), "cells": F.transform(_fields("record"), empty_to_null)}
     ).drop("records", "reason", "index", "record")

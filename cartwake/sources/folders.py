@@ -1,6 +1,7 @@
 """Folders of raw export files: landing them, and reading them as one row per file."""
 
 import posixpath
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,9 +30,11 @@ def land_files(files: DataFrame, folder: str) -> str:
     """
     spark = files.sparkSession
     folder = Storage(spark, folder).absolute(folder)
+    # Arrow spells two of Hadoop's schemes differently.
+    address = re.sub(r"\As3a:", "s3:", folder.removeprefix("file:"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = pyarrow.fs.FileSystem.from_uri(folder.removeprefix("file:"))
+        system, root = pyarrow.fs.FileSystem.from_uri(address)
         system.create_dir(root)
         for batch in batches:
             for name, content in zip(batch["stored_name"].to_pylist(), batch["content"], strict=True):

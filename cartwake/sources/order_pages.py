@@ -1,11 +1,12 @@
 """Landed responses of the storefront's order API."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from cartwake.functions.dates import utc_time
 from cartwake.schemas import ADDRESS, FLAG, LONG, TEXT, TEXTS, TRACKING, record, texts
+from cartwake.sources.folders import file_suffix, read_folder
 
 _MONEY = record(shopMoney=record(amount=TEXT))
 _LINE_ITEM = record(
@@ -37,12 +38,30 @@ ORDER_NAME_ONLY = record(name=TEXT)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
 
+def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved response bodies of one poll, a `.json` file each, shaped like the feed `order_pages`."""
+    files = read_folder(spark, folder).where(file_suffix("file_name") == ".json")
+    return files.selectExpr(
+        "file_id AS page_id",
+        "1L AS poll_id",
+        "int(file_id) AS page_no",
+        "modified_at AS fetched_at",
+        "200 AS http_status",
+        "string(content) AS body",
+    )
+
+
 def _parse(page: StructType) -> Column:
     """The body, parsed inside an envelope. On its own, the parser would ignore whatever follows a first value."""
     envelope = F.concat(F.lit('{"pages":['), "body", F.lit('],"closed":true}'))
     return F.from_json(envelope, record(pages=ArrayType(page), closed=FLAG, damaged=TEXT), _STRICT_JSON)
 
 
+def _is_one_object(envelope: Column) -> Column:
+    values = envelope["pages"]
+    return envelope["damaged"].isNull() & envelope["closed"] & (F.size(values) == 1) & F.get(values, 0).isNotNull()
+
+
 def parse_pages(pages: DataFrame, order: StructType = ORDER) -> DataFrame:
     """Add to each page its `failure`, or if it has none its `edges` and whether it `has_next_page`.
 
@@ -50,27 +69,23 @@ def parse_pages(pages: DataFrame, order: StructType = ORDER) -> DataFrame:
     Data that a failed page holds is not used, since it may be partial.
     """
     orders = record(pageInfo=record(hasNextPage=FLAG, endCursor=TEXT), edges=ArrayType(record(node=order)))
-    # A member of an unexpected type also marks a parse as damaged. Only then is the syntax checked apart.
-    outline = F.when(F.isnotnull("parsed.damaged"), _parse(record(errors=TEXT))).otherwise(
-        F.expr("struct(transform(parsed.pages, page -> IF(page IS NULL, NULL, struct(page.errors))) AS pages, "
-               "parsed.closed, parsed.damaged)")
-    )
+    # A member of an unexpected type also marks a parse as damaged. Only then is the syntax checked on its own.
+    is_whole = _is_one_object(F.col("parsed")) | _is_one_object(_parse(record(errors=TEXT)))
     failure = """
         CASE
             WHEN http_status IS NULL THEN 'no response'
             WHEN http_status != 200 THEN 'HTTP status ' || http_status
-            WHEN (outline.damaged IS NULL AND outline.closed AND size(outline.pages) = 1
-                  AND get(outline.pages, 0) IS NOT NULL) IS NOT TRUE THEN 'not one complete JSON object'
-            ELSE 'errors: ' || get(outline.pages, 0).errors
+            WHEN is_whole IS NOT TRUE THEN 'not one complete JSON object'
+            ELSE 'errors: ' || get(parsed.pages, 0).errors
         END AS failure
     """
-    good = "IF(failure IS NULL, get(parsed.pages, 0).data.orders, NULL)"
     return (
         # Exploding a one-entry array keeps later filters from being rewritten into further parses.
         pages.withColumn("parsed", F.explode(F.array(_parse(record(errors=TEXT, data=record(orders=orders))))))
-        .withColumn("outline", outline)
+        .withColumn("is_whole", is_whole)
         .selectExpr("*", failure)
-        .selectExpr(*pages.columns, "failure", f"{good}.edges AS edges", f"{good}.pageInfo.hasNextPage AS has_next_page")
+        .withColumn("orders", F.expr("IF(failure IS NULL, get(parsed.pages, 0).data.orders, NULL)"))
+        .selectExpr(*pages.columns, "failure", "orders.edges", "orders.pageInfo.hasNextPage AS has_next_page")
     )
 
 

@@ -98,6 +98,8 @@ def _cells(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
         value = cell.findtext(space + "v") if inline is None else _text(inline)
         if value and cell.get("t") == "s":
             value = shared[int(value)]
+        elif value and cell.get("t") == "b":
+            value = str(value == "1")
         if value:
             values[number] = value
     return [values.get(number) for number in range(1, max(values, default=0) + 1)]

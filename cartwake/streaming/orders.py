@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.operators.columns import amounts_as_double, named
+from cartwake.operators.skew import skew_join
 from cartwake.plans.storefront.orders import current_versions, with_order_id
 from cartwake.plans.storefront.pages import PAGE_ORDER, parse_once
 from cartwake.plans.storefront.snapshot import order_rows
-from cartwake.session import materialize
+from cartwake.session import materialize, reusable
 from cartwake.settings import DEFAULTS, Settings
 from cartwake.sources.order_pages import failed_pages, page_orders
 from cartwake.streaming.runner import CATCH_UP, Pace, feed_stream, run_stream
@@ -60,10 +61,9 @@ def follow_hourly_activity(workspace: Workspace, pace: Pace = CATCH_UP) -> DataF
         new = materialize(new.withColumn("hour_start", hour_start), "updates")
         # An update that any copy shows as cancelled stays cancelled.
         updates = workspace.table("order_updates").upsert(new, update, newer_by=["cancelled"], match_nulls=True)
-        # There is one row per hour of the calendar at most, however large the batch.
-        hours = F.broadcast(new.select("hour_start").distinct())
+        hours = reusable(new.select("hour_start").distinct(), "touched-hours")
         counts = (
-            updates.join(hours, "hour_start", "left_semi")
+            skew_join(updates, hours, ["hour_start"], spread_by=update, how="inner")
             .groupBy("hour_start", "source_name", "order_id")
             .agg(*named(updates="count(*)", cancelled="bool_or(cancelled)"))
             .groupBy("hour_start", "source_name")

@@ -7,14 +7,13 @@ A batch then writes whole totals and not increments, and writing it twice does n
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.carriers import of_carriers, per_carrier
-from cartwake.functions.classifiers import known_status
+from cartwake.carriers import of_carriers
 from cartwake.functions.identifiers import table_key
 from cartwake.functions.orders import tracking_numbers
-from cartwake.functions.shipments import IN_PROGRESS
 from cartwake.functions.text import blank_to_null, strip
 from cartwake.operators.columns import named, stack
 from cartwake.operators.skew import skew_join
+from cartwake.plans.shipping.exports import with_common_status
 from cartwake.plans.storefront.orders import with_order_id
 from cartwake.session import materialize
 from cartwake.streaming.runner import CATCH_UP, Pace, feed_stream, run_stream
@@ -23,7 +22,6 @@ from cartwake.workspace import Workspace
 
 def follow_shipment_status(workspace: Workspace, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep the table `status_board`: each parcel's status in the last export that shows it."""
-    status = per_carrier(lambda carrier: known_status(strip("last.status"), carrier.name, workspace.rules))
     board = (
         of_carriers(feed_stream(workspace, "carrier_rows", pace))
         .withColumns({"awb": table_key("awb"), "problem_reason": blank_to_null("problem_reason")})
@@ -36,8 +34,8 @@ def follow_shipment_status(workspace: Workspace, pace: Pace = CATCH_UP) -> DataF
                 had_problem="count(problem_reason) > 0",
             )
         )
-        .withColumn("carrier", F.col("last.carrier"))
-        .withColumn("status", F.coalesce(status, F.lit(IN_PROGRESS)))
+        .withColumns({"carrier": F.col("last.carrier"), "status": strip("last.status")})
+        .transform(with_common_status, workspace.rules)
         .selectExpr("awb", "carrier", "last.file_id", "status", "sightings", "had_problem")
     )
     table = workspace.table("status_board")

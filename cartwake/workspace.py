@@ -1,19 +1,20 @@
 """The locations and settings that a job runs with."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.notices import warn_about
+from cartwake.operators.columns import conform
 from cartwake.rules import RuleBook
-from cartwake.schemas import STORED_TABLES
+from cartwake.schemas import FEEDS, STORED_TABLES
 from cartwake.session import scratch_path
 from cartwake.settings import DEFAULTS, Settings
 from cartwake.sinks.reports import Report
 from cartwake.sinks.tables import Table
-from cartwake.sources.catalog import read_as_found, read_rules, read_table, stored_table
+from cartwake.sources.catalog import read_as_found, read_table, stored_table
 
 
 @dataclass(frozen=True)
@@ -28,21 +29,31 @@ class Workspace:
     data_dir: str
     output_dir: str
     settings: Settings = DEFAULTS
+    given_feeds: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def trial(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> "Workspace":
         """A workspace that writes to a new scratch folder: jobs run in full and change nothing in `data_dir`."""
         return cls(spark, data_dir, scratch_path(spark, "trial"), settings)
 
+    def with_feeds(self, **feeds: DataFrame) -> "Workspace":
+        """This workspace, reading the named feeds from elsewhere, such as a folder of raw files."""
+        return replace(self, given_feeds={**self.given_feeds, **feeds})
+
     @cached_property
     def rules(self) -> RuleBook:
-        return read_rules(self.spark, self.data_dir)
+        return RuleBook.from_table(self.feed("lookup_rules"))
 
     def feed(self, name: str) -> DataFrame:
+        """A feed under its declared schema."""
+        if name in self.given_feeds:
+            return conform(self.given_feeds[name], FEEDS[name])
         return read_table(self.spark, self.data_dir, name)
 
     def as_found(self, name: str) -> DataFrame:
         """A feed or stored table with the columns it really has, so that missing ones can be refused."""
+        if name in self.given_feeds:
+            return self.given_feeds[name]
         if name in STORED_TABLES and (table := self.table(name)).current().number:
             return table.read()
         return read_as_found(self.spark, self.data_dir, name)
