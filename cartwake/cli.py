@@ -14,8 +14,8 @@ from pyspark.sql import SparkSession
 
 from cartwake.errors import InputError
 from cartwake.notices import log
-from cartwake.operators.columns import conform, require_columns
 from cartwake.plans.catalog import REPORTS
+from cartwake.plans.database import pull_table, push_table
 from cartwake.plans.deliveries.reconciliation import publish_order_deliveries, rebuild_deliveries
 from cartwake.plans.deliveries.runs import Stages, run_full_refresh, run_shipping_day
 from cartwake.plans.shipping.loads import backfill_from_folder
@@ -26,11 +26,10 @@ from cartwake.plans.warehouse.consolidation import load_warehouse_orders
 from cartwake.plans.warehouse.picking import refresh_pick_sheet
 from cartwake.plans.warehouse.review import publish_review
 from cartwake.plans.warehouse.workbooks import read_erp_folder
-from cartwake.schemas import STORED_TABLES, TABLE_KEYS
+from cartwake.schemas import TABLE_KEYS
 from cartwake.session import build_session
 from cartwake.settings import DEFAULTS, Settings
-from cartwake.sinks.database import upsert_database
-from cartwake.sources.database import Database, read_since
+from cartwake.sources.database import Database
 from cartwake.sources.order_pages import read_page_folder
 from cartwake.streaming.orders import follow_hourly_activity, follow_order_pages, follow_order_versions
 from cartwake.streaming.runner import Pace
@@ -143,25 +142,20 @@ def _stream(workspace: Workspace, args: argparse.Namespace) -> None:
 def _report(workspace: Workspace, args: argparse.Namespace) -> None:
     """Publish one of the read-only queries as a CSV report."""
     query = REPORTS[args.name]
-    accepted = inspect.signature(query).parameters
-    options = {name: value for name, value in (("settings", workspace.settings), ("strict", args.strict)) if name in accepted}
+    offered = {"settings": workspace.settings, "strict": args.strict}
+    options = {name: offered[name] for name in inspect.signature(query).parameters if name in offered}
     report = workspace.report(args.name).publish(query(workspace.spark, workspace.data_dir, **options))
     log.info("published %s", report.folder())
 
 
 def _push_table(workspace: Workspace, args: argparse.Namespace) -> None:
     """Upsert a stored table into a relational table, in one commit."""
-    key = TABLE_KEYS[args.name]
-    merged = upsert_database(workspace.table(args.name).read(), _database(args), args.table, key, order=[key])
-    log.info("merged %d rows into %s", merged, args.table)
+    push_table(workspace, args.name, _database(args), args.table)
 
 
 def _pull_table(workspace: Workspace, args: argparse.Namespace) -> None:
     """Upsert the rows of a relational table from --deliveries-from on into a stored table."""
-    key = TABLE_KEYS[args.name]
-    rows = read_since(workspace.spark, _database(args), args.table, args.date_columns, workspace.settings.deliveries_from)
-    known = [field for field in STORED_TABLES[args.name] if field.name in require_columns(rows, [key], args.table).columns]
-    workspace.table(args.name).upsert(conform(rows, known), [key])
+    pull_table(workspace, args.name, _database(args), args.table, args.date_columns)
 
 
 def _database(args: argparse.Namespace) -> Database:

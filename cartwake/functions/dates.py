@@ -102,8 +102,8 @@ def clock_time(time: ColumnOrName) -> Column:
 
 def week_name(day: ColumnOrName) -> Column:
     """`Week 1` for days 1 to 7 of a month, and so on; `Week 4` runs to the month's end."""
-    number = F.dayofmonth(day)
-    return F.when(number > 21, "Week 4").when(number > 14, "Week 3").when(number > 7, "Week 2").when(number > 0, "Week 1")
+    week = F.ceil(F.dayofmonth(day) / 7)
+    return F.concat(F.lit("Week "), F.when(week > 4, 4).otherwise(week))
 
 
 def month_of(day: ColumnOrName) -> Column:

@@ -23,8 +23,10 @@ MONTH_NAMES = (
 )
 _MONTHS = {name: number for number, names in enumerate(MONTH_NAMES, 1) for name in names.split()}
 
-_TIME_OF_DAY = r"t?\d{1,2}:\d\d(?::\d\d(?:\.\d+)?)?\s*(?:[ap]\.?m\b\.?|[صم]\b)?\s*(?:z\b|utc|gmt|ees?t)?(?:[+-]\d\d:?\d\d\z)?"
-_WEEKDAY = r"\b(?:(?:mon|tues?|wed(?:nes)?|thu(?:rs)?|fri|sat(?:ur)?|sun)(?:day)?|السبت|الاحد|الاثنين|الثلاثاء|الاربعاء|الخميس|الجمعة)\b"
+_ZONE = r"(?:z\b|utc|gmt|ees?t)?(?:[+-]\d\d:?\d\d\z)?"
+_TIME_OF_DAY = r"t?\d\d?:\d\d(?::\d\d(?:\.\d+)?)?\s*(?:[ap]\.?m\b\.?|[صم]\b)?\s*" + _ZONE
+_ARABIC_WEEKDAYS = "السبت|الاحد|الاثنين|الثلاثاء|الاربعاء|الخميس|الجمعة"
+_WEEKDAY = rf"\b(?:(?:mon|tues?|wed(?:nes)?|thu(?:rs)?|fri|sat(?:ur)?|sun)(?:day)?|{_ARABIC_WEEKDAYS})\b"
 _FILLER = r"(?<=\d)(?:st|nd|rd|th)\b|\b(?:of|on|at|the)\b"
 
 

@@ -57,7 +57,8 @@ def phone(text: str) -> str:
 
 
 def parsed_time(text: str, pattern: str, form: str) -> str:
-    return f"(CASE WHEN regexp_full_match({trimmed(text)}, '{pattern}') THEN try_strptime({trimmed(text)}, '{form}') END)"
+    text = trimmed(text)
+    return f"(CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_strptime({text}, '{form}') END)"
 
 
 def report_day(text: str) -> str:

@@ -15,8 +15,8 @@ def describe_rows(rows: DataFrame) -> str | None:
     found = rows.take(EXAMPLES + 1)
     if not found:
         return None
-    named = "; ".join(", ".join(f"{name}={value!r}" for name, value in row.asDict().items()) for row in found[:EXAMPLES])
-    return named + ("; and more" if len(found) > EXAMPLES else "")
+    named = (", ".join(f"{name}={value!r}" for name, value in row.asDict().items()) for row in found[:EXAMPLES])
+    return "; ".join(named) + ("; and more" if len(found) > EXAMPLES else "")
 
 
 def warn_about(rows: DataFrame, problem: str) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwake.operators.columns import named
 from cartwake.operators.skew import skew_join
 from cartwake.session import materialize
 
@@ -48,6 +49,8 @@ def _tiles(large: DataFrame, frequent: DataFrame, tile_items: int) -> DataFrame:
     return (
         bands.selectExpr("basket", "band", "items", "explode(sequence(0, bands - 1)) AS other_band")
         .groupBy("basket", F.least("band", "other_band").alias("low"), F.greatest("band", "other_band").alias("high"))
-        .agg(F.min_by("items", "band").alias("rows"), F.max_by("items", "band").alias("columns"))
+        .agg(*named(rows="min_by(items, band)", columns="max_by(items, band)", sides="count(*)"))
+        # A band can be empty, which leaves its tiles with a single side.
+        .where("low = high OR sides = 2")
         .selectExpr("rows", "columns", "low = high AS diagonal")
     )

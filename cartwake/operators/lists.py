@@ -35,11 +35,12 @@ def split_by_group_size(df: DataFrame, key: str, small_rows: int = SMALL_GROUP_R
 def first_sightings(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per key, text column and distinct value, with the `seq` of its first row and the other columns null."""
     cells = df.selectExpr(*keys, "seq", f"posexplode(array({', '.join(map(quoted, columns))})) AS (_field, _value)")
+    values = (f"IF(_field = {field}, _value, NULL) AS {quoted(name)}" for field, name in enumerate(columns))
     return (
         cells.where("_value IS NOT NULL")
         .groupBy(*keys, "_field", "_value")
         .agg(F.min("seq").alias("seq"))
-        .selectExpr(*keys, "seq", *(f"IF(_field = {n}, _value, NULL) AS {quoted(name)}" for n, name in enumerate(columns)))
+        .selectExpr(*keys, "seq", *values)
     )
 
 
@@ -55,6 +56,5 @@ def rows_in_order(columns: Sequence[str], where: str = "true") -> Column:
 
 def joined_distinct(rows: str, columns: Sequence[str], separator: str = ", ") -> dict[str, Column]:
     """For each of `columns` in the array `rows`, its distinct non-null values joined in order; null if none."""
-    return {
-        name: F.expr(f"nullif(array_join(array_distinct({rows}.{quoted(name)}), {separator!r}), '')") for name in columns
-    }
+    joined = {name: f"array_join(array_distinct({rows}.{quoted(name)}), {separator!r})" for name in columns}
+    return {name: F.expr(f"nullif({text}, '')") for name, text in joined.items()}

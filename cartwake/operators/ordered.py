@@ -7,10 +7,11 @@ own window from a seed row that stands for everything before it.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartwake.functions.lookups import constant
@@ -21,6 +22,7 @@ from cartwake.session import checkpoint, materialize, shuffle_partitions
 
 # "last" is the last value that is not null.
 Fold = Literal["sum", "max", "last"]
+_FOLDS = {"sum": F.sum, "max": F.max, "last": partial(F.last, ignorenulls=True)}
 
 _SLICE = "_slice"
 _WHOLE_GROUP = -1
@@ -65,15 +67,14 @@ class OrderedGroups:
 
     def _summary(self, name: str, fold: Fold) -> Column:
         if fold != "last":
-            return F.expr(f"{fold}({quoted(name)})")
+            return _FOLDS[fold](quoted(name))
         position = f"struct({', '.join(map(quoted, self.order))})"
         return F.expr(f"max_by({quoted(name)}, {position}) FILTER (WHERE {quoted(name)} IS NOT NULL)")
 
 
-def _fold_over(df: DataFrame, folds: Mapping[str, Fold], window: Window, end: int) -> DataFrame:
+def _fold_over(df: DataFrame, folds: Mapping[str, Fold], window: WindowSpec, end: int) -> DataFrame:
     frame = window.rowsBetween(Window.unboundedPreceding, end)
-    calls = {name: f"{fold}({quoted(name)})" + (" IGNORE NULLS" if fold == "last" else "") for name, fold in folds.items()}
-    return df.withColumns({name: F.expr(call).over(frame) for name, call in calls.items()})
+    return df.withColumns({name: _FOLDS[fold](quoted(name)).over(frame) for name, fold in folds.items()})
 
 
 def fill_down(

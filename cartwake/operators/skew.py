@@ -17,6 +17,8 @@ from cartwake.session import has_small_input, reusable, shuffle_partitions, will
 # A key with fewer rows is never worth splitting, whatever its share.
 _MIN_HOT_ROWS = 500
 _MAX_HOT_KEYS = 5_000
+# Salts are hashed to tasks; with only one each, some tasks would get several and others none.
+_SALTS_PER_TASK = 8
 
 
 def _key_hash(keys: Sequence[str]) -> str:
@@ -76,7 +78,7 @@ def skew_join(
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, hot: HotKeys, spread_by: Sequence[str], how: str) -> DataFrame:
-    parts = shuffle_partitions(facts.sparkSession)
+    parts = _SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
     own_salt = F.when(hot.rows, F.expr(f"int(pmod({_key_hash(spread_by)}, {parts}))")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot.rows, parts - 1).otherwise(0)))
     salted = facts.withColumn("_salt", own_salt)

@@ -9,6 +9,9 @@ Grouping by remnant therefore settles them with no pairs and no comparison at al
 Longer keys have too many remnants. For them the alphabet is dealt into d + k classes, where d is the
 number of insertions and deletions allowed. Each edit touches one class, so two similar keys read the
 same once all but some k classes are struck out. Only keys that share such a reading are compared.
+
+A key with more allowed edits than there are useful classes is cut into more than d fragments instead,
+one of which must stand unchanged in any similar key.
 """
 
 from itertools import combinations
@@ -99,13 +102,13 @@ def _neighbours(counts: DataFrame, similarity: int) -> DataFrame:
     Not every similar pair is listed, but each spelling's best neighbour is, and so are enough others
     to connect every cluster.
     """
-    if not 0 < similarity < 100:
-        raise ValueError(f"similarity must lie between 0 and 100, not {similarity}")
+    if not 60 <= similarity < 100:
+        raise ValueError(f"similarity must lie between 60 and 99, not {similarity}")
     keyed = counts.withColumn("key", F.array_join(F.sort_array(F.split("spelling", r"(?U)\s+")), " "))
     keyed = keyed.selectExpr("struct(row_count, spelling) AS entry", "key", "length(key) AS size")
     # The longest key that never has more than two characters to spare for a similar key.
     short = (3 * (200 - similarity) - 1) // (200 - 2 * similarity)
-    links = _links_by_remnant(keyed, similarity, short).union(_links_by_reading(keyed, similarity, short))
+    links = _links_by_remnant(keyed, similarity, short).union(_links_by_comparison(keyed, similarity, short))
     return links.select("entry.spelling", "entry.row_count", "neighbour")
 
 
@@ -129,38 +132,47 @@ def _links_by_remnant(keyed: DataFrame, similarity: int, short: int) -> DataFram
     )
 
 
-def _links_by_reading(keyed: DataFrame, similarity: int, short: int) -> DataFrame:
-    """Link, in both directions, all similar keys of which the longer is not short."""
+def _links_by_comparison(keyed: DataFrame, similarity: int, short: int) -> DataFrame:
+    """Link, in both directions, all similar keys of which the longer is not short. It sets the allowed edits."""
 
     def edits_for(size: str) -> str:
         return f"int({size} * {200 - 2 * similarity} DIV 100)"
 
+    choices = _class_choices()
+    # All numbers of edits beyond the choices are treated alike: by fragments that are short enough for each.
+    beyond = len(choices)
+    fragment = 100 * beyond // ((200 - 2 * similarity) * (beyond + 1))
     longest_partner = f"(size * {200 - similarity} DIV {similarity})"
-    partner_edits = f"sequence({edits_for(f'greatest(size, {short + 1})')}, {edits_for(longest_partner)})"
-    longer = _readings(keyed.where(f"size > {short}").selectExpr("*", f"{edits_for('size')} AS edits"))
-    shorter = _readings(keyed.where(f"{longest_partner} > {short}").selectExpr("*", f"explode({partner_edits}) AS edits"))
-    longer = _never_broadcast(longer.toDF("other", "other_key", "reading"))
-    return (
-        skew_join(shorter, longer, ["reading"], spread_by=["entry"], how="inner")
-        .where((F.length("key") <= F.length("other_key")) & is_similar("key", "other_key", similarity))
-        .selectExpr("stack(2, entry, other, other, entry) AS (entry, neighbour)")
+    own, most = (f"least({edits_for(size)}, {beyond})" for size in (f"greatest(size, {short + 1})", longest_partner))
+
+    longer = keyed.where(f"size > {short}").withColumn("edits", F.expr(own))
+    longer = _signatures(longer, choices, f"(.{{{fragment}}})").toDF("other", "other_key", "signature")
+    shorter = keyed.where(f"{longest_partner} > {short}").selectExpr("*", f"explode(sequence({own}, {most})) AS edits")
+    shorter = _signatures(shorter, choices, f"(?=(.{{{fragment}}}))")
+    candidates = (
+        skew_join(shorter, _never_broadcast(longer), ["signature"], spread_by=["entry"], how="inner")
+        .where("length(key) <= length(other_key)")
+        .groupBy("entry", "other", "key", "other_key")
+        .agg(is_similar("key", "other_key", similarity).alias("similar"))
     )
-
-
-def _readings(keyed: DataFrame) -> DataFrame:
-    """One row per choice of classes, with a hash of the key's letters in those classes."""
-    choices = F.coalesce(F.get(constant(_class_choices(), "array<array<int>>"), "edits"), F.array(F.lit(0)))
-    kept = "filter(split(key, ''), letter -> shiftright(choice, ascii(letter) % (edits + bit_count(choice))) & 1 = 1)"
-    return keyed.withColumn("choice", F.explode(choices)).selectExpr(
-        "entry", "key", f"xxhash64(edits, choice, {kept}) AS reading"
+    # A filter would be moved before the grouping, and compare a pair once for every signature it shares.
+    both_ways = "array(struct(entry, other AS neighbour), struct(other AS entry, entry AS neighbour))"
+    return candidates.selectExpr(f"inline(IF(similar, {both_ways}, NULL))")
+
+
+def _signatures(keyed: DataFrame, choices: list[list[int]], fragment_pattern: str) -> DataFrame:
+    """One row per reading of a key under its number of `edits`, or per fragment if there are no choices for it."""
+    letter_class = "ascii(letter) % (edits + bit_count(choice))"
+    reading = f"filter(split(key, ''), letter -> bit_get(choice, {letter_class}) = 1)"
+    readings = F.expr(f"transform(choices, choice -> xxhash64(edits, choice, {reading}))")
+    fragments = F.transform(F.regexp_extract_all("key", F.lit(fragment_pattern), 1), lambda text: F.xxhash64(text))
+    return keyed.withColumn("choices", F.get(constant(choices, "array<array<int>>"), "edits")).select(
+        "entry", "key", F.explode(F.coalesce(readings, F.array_distinct(fragments))).alias("signature")
     )
 
 
 def _class_choices() -> list[list[int]]:
-    """For each number of edits, the bit masks of all ways to keep three classes, or two if three are too many.
-
-    Keys far longer than any town name lie beyond this list; they meet by their length alone.
-    """
+    """For each number of edits, the bit masks of all ways to keep three classes, or two if three are too many."""
     choices: list[list[int]] = []
     while kept := next((k for k in (3, 2) if comb(len(choices) + k, k) <= _MAX_READINGS), 0):
         classes = range(len(choices) + kept)

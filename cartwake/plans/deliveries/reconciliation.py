@@ -96,9 +96,10 @@ def follow_orders(orders: DataFrame, deliveries: DataFrame, settings: Settings)
     delivery_columns = [*_FROM_DELIVERY, *(field.name for field in follow_ups)]
     orders = conform(require_columns(orders, ["order_id"], "stored_orders"), STORED_ORDERS)
     deliveries = conform(require_columns(deliveries, ["order_id"], "deliveries"), [*DELIVERIES, *follow_ups])
+    start = settings.orders_from
     joined = skew_join(
-        filter_since(deliveries, ["report_date"], settings.orders_from).selectExpr("order_id", "awb", *delivery_columns),
-        filter_since(orders, ["created_date"], settings.orders_from).selectExpr("order_id", *_FROM_ORDER),
+        filter_since(deliveries, ["report_date"], start).selectExpr("order_id", "awb", *delivery_columns),
+        filter_since(orders, ["created_date"], start).selectExpr("order_id", *_FROM_ORDER),
         ["order_id"],
         spread_by=["awb"],
         how="full",
@@ -112,19 +113,20 @@ def awb_owners(warehouse: DataFrame, orders: DataFrame) -> DataFrame:
     dated = warehouse.select("order_id", "scheduled_at", tidy("awb").alias("awb")).join(
         orders.select("order_id", "created_date"), "order_id", "left"
     )
-    precedence = """struct(
+    owner = """min_by(struct(order_id, scheduled_at, created_date), struct(
         scheduled_at IS NULL, -unix_date(date(scheduled_at)), created_date IS NULL, -unix_date(created_date), order_id
-    )"""
+    ))"""
     return (
         dated.groupBy("awb", F.expr("IF(awb IS NULL, order_id, NULL) AS unlabelled"))
-        .agg(*named(owner=f"min_by(struct(order_id, scheduled_at, created_date), {precedence})", order_count="count(*)"))
+        .agg(*named(owner=owner, order_count="count(*)"))
         .selectExpr("owner.order_id", "awb", "owner.scheduled_at", "owner.created_date", "order_count")
     )
 
 
 def rebuild_deliveries(workspace: Workspace) -> DataFrame:
     """Reconcile the tables as they are stored into the table `deliveries`, oldest first."""
-    deliveries = reconcile(workspace.as_found("warehouse_orders"), workspace.as_found("stored_shipments"), workspace.settings)
+    warehouse, shipments = (workspace.table(name).read_as_found() for name in ("warehouse_orders", "stored_shipments"))
+    deliveries = reconcile(warehouse, shipments, workspace.settings)
     # The key breaks ties, which also lets one busy day spread over several partitions.
     order = [F.asc_nulls_last(name) for name in ("report_date", "status_date", "awb", "order_id")]
     return workspace.table("deliveries").replace(deliveries.orderBy(*order))

@@ -9,7 +9,8 @@ from cartwake.plans.warehouse.sql import MERGED_WAREHOUSE_ORDERS
 def _reconciled(warehouse: str, shipments: str) -> str:
     return f"""
     WITH picked AS (
-        SELECT * FROM (SELECT * REPLACE ({tidied("awb")} AS awb) FROM {warehouse} WHERE scheduled_at >= DATE '2026-01-01')
+        SELECT * FROM (SELECT * REPLACE ({tidied("awb")} AS awb) FROM {warehouse}
+            WHERE scheduled_at >= DATE '2026-01-01')
         QUALIFY awb IS NULL OR order_id = max(order_id) OVER (PARTITION BY awb)
     ),
     shipped AS (SELECT * FROM {shipments} WHERE date_shipped >= DATE '2026-01-01'),
@@ -30,7 +31,8 @@ def _reconciled(warehouse: str, shipments: str) -> str:
     SELECT *,
         CASE WHEN status = 'Lost' THEN 'Lost'
             WHEN transit_days IS NULL THEN NULL
-            WHEN status IN ('In Progress', 'OFR', 'Delivered', 'Returned') THEN IF(transit_days <= 3, 'On Time', 'Delayed')
+            WHEN status IN ('In Progress', 'OFR', 'Delivered', 'Returned')
+                THEN IF(transit_days <= 3, 'On Time', 'Delayed')
             WHEN status = 'Exchanged' THEN IF(transit_days <= 5, 'On Time', 'Delayed')
         END AS delivery_class,
         CASE WHEN status IN ('Delivered', 'Returned', 'Exchanged', 'Lost') THEN NULL

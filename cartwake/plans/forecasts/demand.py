@@ -68,5 +68,5 @@ def forecast_product_demand(spark: SparkSession, data_dir: str, settings: Settin
     """Forecast each product's units for the next four weeks, to plan stock and picking."""
     forecasts = weekly_forecasts(read_table(spark, data_dir, "stored_orders"), settings.forecast_from)
     errors = (f"sum(abs({guess} - actual_units))" for guess in ("forecast_units", "last_week_units"))
-    log.info("demand: absolute error %s, against %s for repeating the last week", *forecasts.selectExpr(*errors).first())
+    log.info("demand: absolute error %s, against %s for the last week again", *forecasts.selectExpr(*errors).first())
     return forecasts.drop("last_week_units")

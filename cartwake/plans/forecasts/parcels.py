@@ -70,8 +70,8 @@ def return_risks(shipments: DataFrame, orders: DataFrame, settings: Settings) ->
     parcels = (
         outbound(shipments, "Delivered", "Returned")
         .where("date_shipped IS NOT NULL")
-        .withColumn("phone", blank_to_null("phone"))
-        .selectExpr("*", "double(status = 'Returned') AS label", f"date_shipped < DATE '{settings.scoring_from}' AS is_past")
+        .withColumns({"phone": blank_to_null("phone"), "label": F.expr("double(status = 'Returned')")})
+        .withColumn("is_past", F.col("date_shipped") < F.lit(settings.scoring_from))
     )
     past = parcels.where("is_past")
     example_count, returns = past.agg(*named(examples="count(*)", returns="zeroifnull(sum(label))")).first()
@@ -81,9 +81,9 @@ def return_risks(shipments: DataFrame, orders: DataFrame, settings: Settings) ->
 
     records = past.groupBy("phone").agg(*named(phone_parcels="count(*)", phone_returns="sum(label)"))
     # A past parcel is left out of its own phone's record, or the model would learn from the answer.
-    others = "zeroifnull(phone_parcels - int(is_past))"
-    other_returns = "zeroifnull(phone_returns - IF(is_past, label, 0))"
-    phone_rate = F.expr(f"({other_returns} + {_PHONE_PRIOR_PARCELS * base_rate}D) / ({others} + {_PHONE_PRIOR_PARCELS})")
+    others = F.expr("zeroifnull(phone_parcels - int(is_past))")
+    other_returns = F.expr("zeroifnull(phone_returns - IF(is_past, label, 0))")
+    phone_rate = (other_returns + _PHONE_PRIOR_PARCELS * base_rate) / (others + _PHONE_PRIOR_PARCELS)
     numbers = {
         "phone_odds": F.log(phone_rate / (1 - phone_rate)) - math.log(base_rate / (1 - base_rate)),
         "cash": F.expr("IF(cod_value > 0, ln(cod_value / 1000), 0)"),

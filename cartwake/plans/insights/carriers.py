@@ -61,8 +61,9 @@ def hub_delivery_performance(spark: SparkSession, data_dir: str, settings: Setti
             )
         )
     )
+    spellings = count_spellings(shipments, "hub")
     return (
-        unify_spellings(per_spelling, "hub", count_spellings(shipments, "hub"), settings.spelling_similarity, ["carrier"])
+        unify_spellings(per_spelling, "hub", spellings, settings.spelling_similarity, ["carrier"])
         .groupBy("hub", "carrier")
         .agg(*named(parcels="sum(parcels)", delivered="sum(delivered)", on_time="sum(on_time)"))
         .withColumn("delivery_rate", F.expr("delivered / parcels"))

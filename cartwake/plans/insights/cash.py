@@ -47,6 +47,5 @@ def cod_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
         CASE WHEN expected = 0 THEN 'nothing_due' WHEN collected = 0 THEN 'not_collected'
              WHEN collected > expected THEN 'over' ELSE 'under' END AS kind
     """
-    return amounts_as_double(
-        mismatches.selectExpr("order_id", "parcels", "expected", "collected", "collected - expected AS difference", kind)
-    )
+    amounts = ("expected", "collected", "collected - expected AS difference")
+    return amounts_as_double(mismatches.selectExpr("order_id", "parcels", *amounts, kind))

@@ -71,7 +71,8 @@ def delivery_records(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     )
     # Within a day orders come before outcomes, so an order sees nothing from its own day.
     timeline = OrderedGroups(["phone"], ["day", "is_outcome", "id"])
-    known = timeline.fold(timeline.slice_hot(events), {"delivered": "sum", "returned": "sum", "last_return_date": "max"})
+    so_far = {"delivered": "sum", "returned": "sum", "last_return_date": "max"}
+    known = timeline.fold(timeline.slice_hot(events), so_far)
     return known.where("NOT is_outcome").selectExpr(
         "id AS order_id",
         "zeroifnull(delivered) AS prior_delivered",
@@ -88,7 +89,8 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_return_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each order its customer's delivery record as known on the order date, for the confirmation call."""
-    return delivery_records(read_table(spark, data_dir, "stored_orders"), read_table(spark, data_dir, "stored_shipments"))
+    orders, shipments = (read_table(spark, data_dir, name) for name in ("stored_orders", "stored_shipments"))
+    return delivery_records(orders, shipments)
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

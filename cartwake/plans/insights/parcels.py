@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwake.functions.dates import days_between
 from cartwake.functions.identifiers import table_key
+from cartwake.functions.numbers import total
 from cartwake.functions.shipments import allowed_days, is_closed
 from cartwake.functions.text import tidy
 from cartwake.operators.columns import amounts_as_double, named
@@ -50,24 +51,26 @@ def backlog_by_day(shipments: DataFrame, first_day: date, last_day: date, overdu
         .agg(*named(parcels="count(*)", cash="zeroifnull(sum(cod_value))"))
         .selectExpr("*", f"opened + {overdue_after + 1} AS late")
     )
+    figures = ("open_parcels", "overdue", "open_cod")
+    # The first change is none at all; it starts every carrier's calendar on the first day.
     changes = spans.selectExpr(
         "carrier",
         f"""stack(5,
-            true,            {first}, 0L,       0L,       cash - cash,
-            opened < closed, opened,  parcels,  0L,       cash + 0,
-            opened < closed, closed,  -parcels, 0L,       0 - cash,
-            late < closed,   late,    0L,       parcels,  cash - cash,
-            late < closed,   closed,  0L,       -parcels, cash - cash
-        ) AS (applies, day, open_parcels, overdue, open_cod)""",
+            true,            {first}, 0L,       0L,       NULL,
+            opened < closed, opened,  parcels,  0L,       cash,
+            opened < closed, closed,  -parcels, 0L,       -cash,
+            late < closed,   late,    0L,       parcels,  NULL,
+            late < closed,   closed,  0L,       -parcels, NULL
+        ) AS (applies, day, {", ".join(figures)})""",
     ).where(f"applies AND day < {horizon}")
-    figures = ("open_parcels", "overdue", "open_cod")
     calendar = Window.partitionBy("carrier").orderBy("day")
-    levels = (
+    return (
         changes.groupBy("carrier", F.expr(f"greatest(day, {first}) AS day"))
-        .agg(*(F.sum(name).alias(name) for name in figures))
-        .withColumns({name: F.sum(name).over(calendar) for name in figures} | {"next_change": F.lead("day").over(calendar)})
+        .agg(*(total(name).alias(name) for name in figures))
+        .withColumns({name: F.sum(name).over(calendar) for name in figures})
+        .withColumn("next_change", F.lead("day").over(calendar))
+        .selectExpr("carrier", f"explode(sequence(day, coalesce(next_change, {horizon}) - 1)) AS day", *figures)
     )
-    return levels.selectExpr("carrier", f"explode(sequence(day, coalesce(next_change, {horizon}) - 1)) AS day", *figures)
 
 
 def status_runs(rows: DataFrame, files: DataFrame) -> DataFrame:

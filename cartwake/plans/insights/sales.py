@@ -17,9 +17,9 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     # Subtotals are made from the finest cells, so the orders are not multiplied by the number of levels.
     cells = (
         dated_sales(read_table(spark, data_dir, "stored_orders"))
-        .withColumn("month", month_of("created_date"))
+        .withColumns({"month": month_of("created_date"), "discount": F.col("discount_amount")})
         .groupBy(*levels)
-        .agg(*named(orders="count(*)", priced="count(final_price)", paid="sum(final_price)", off="sum(discount_amount)"))
+        .agg(*named(orders="count(*)", priced="count(final_price)", paid="sum(final_price)", off="sum(discount)"))
     )
     figures = {
         "order_count": "zeroifnull(sum(orders))",

@@ -6,7 +6,10 @@ from cartwake.plans.shipping.sql import PROBLEM_REASONS, ROUTED_ROWS, canonical_
 from cartwake.plans.storefront.sql import CURRENT_ORDERS
 
 _STANDING = "fulfillment_status IS DISTINCT FROM 'cancelled'"
-_SALES = f"(SELECT *, date_trunc('month', created_date)::DATE AS month FROM stored_orders WHERE month IS NOT NULL AND {_STANDING})"
+_SALES = f"""(
+    SELECT *, date_trunc('month', created_date)::DATE AS month FROM stored_orders
+    WHERE month IS NOT NULL AND {_STANDING}
+)"""
 _CLOSED = "coalesce(status IN ('Delivered', 'Returned', 'Exchanged', 'Lost'), false)"
 _OUTBOUND = "(SELECT * FROM stored_shipments WHERE shipment_type = 'Outbound')"
 
@@ -21,7 +24,8 @@ FROM ({DELIVERIES}) GROUP BY 1, 2
 """
 
 HUB_PERFORMANCE = f"""
-SELECT *, delivered / parcels AS delivery_rate, rank() OVER (PARTITION BY hub ORDER BY delivered / parcels DESC) AS place
+SELECT *, delivered / parcels AS delivery_rate,
+    rank() OVER (PARTITION BY hub ORDER BY delivered / parcels DESC) AS place
 FROM (
     SELECT canonical AS hub, carrier, count(*) AS parcels, count(*) FILTER (status = 'Delivered') AS delivered,
         count(*) FILTER (status = 'Delivered' AND status_date - date_shipped <= 3) AS on_time
@@ -42,7 +46,8 @@ FROM last_reports JOIN ({PROBLEM_REASONS}) USING (reason) GROUP BY carrier, cate
 """
 
 CHASE_LIST = f"""
-SELECT *, row_number() OVER (PARTITION BY carrier ORDER BY days_over DESC, cod_value DESC NULLS LAST, awb) AS queue_position
+SELECT *, row_number() OVER (PARTITION BY carrier ORDER BY days_over DESC, cod_value DESC NULLS LAST, awb)
+    AS queue_position
 FROM (
     SELECT awb, carrier, order_id, status, problem_reason, phone, cod_value::DOUBLE AS cod_value,
         DATE '2026-08-03' - date_shipped AS age_days,
@@ -54,7 +59,8 @@ FROM (
 DAILY_BACKLOG = f"""
 WITH days AS (
     SELECT DISTINCT carrier, DATE '2026-01-01' + step::INT AS day
-    FROM stored_shipments, generate_series(0, DATE '2026-08-03' - DATE '2026-01-01') steps(step) WHERE carrier IS NOT NULL
+    FROM stored_shipments, generate_series(0, DATE '2026-08-03' - DATE '2026-01-01') steps(step)
+    WHERE carrier IS NOT NULL
 ),
 spans AS (SELECT *, IF({_CLOSED}, status_date, DATE '9999-01-01') AS closed_on FROM stored_shipments)
 SELECT days.carrier, day, count(awb) AS open_parcels, count(*) FILTER (day - date_shipped > 3) AS overdue,
@@ -69,10 +75,12 @@ WITH sightings AS (
     FROM carrier_rows JOIN export_files USING (file_id)
 ),
 marked AS (
-    SELECT *, status IS DISTINCT FROM lag(status) OVER (PARTITION BY awb ORDER BY modified_at, file_id, row_no) AS starts
+    SELECT *, status IS DISTINCT FROM lag(status) OVER (PARTITION BY awb ORDER BY modified_at, file_id, row_no)
+        AS starts
     FROM sightings WHERE awb IS NOT NULL AND status IS NOT NULL
 ),
-stepped AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY awb ORDER BY modified_at, file_id, row_no) AS step FROM marked)
+stepped AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY awb ORDER BY modified_at, file_id, row_no) AS step
+    FROM marked)
 SELECT awb, step, status, min(modified_at) AS valid_from,
     lead(min(modified_at)) OVER (PARTITION BY awb ORDER BY step) AS valid_to, count(*) AS sightings
 FROM stepped GROUP BY awb, step, status
@@ -89,7 +97,8 @@ ends AS (
     SELECT origin, min(awb) FILTER (leg IS NULL) AS final_awb, count(*) - 1 AS steps
     FROM reached LEFT JOIN links USING (awb) GROUP BY origin
 )
-SELECT origin AS awb, final_awb, status AS final_status, IF(final_awb IS NULL, NULL, steps) AS hops, final_awb IS NULL AS loops
+SELECT origin AS awb, final_awb, status AS final_status, IF(final_awb IS NULL, NULL, steps) AS hops,
+    final_awb IS NULL AS loops
 FROM ends LEFT JOIN stored_shipments ON final_awb = stored_shipments.awb
 """
 
@@ -113,7 +122,8 @@ SELECT order_id, parcels, expected::DOUBLE AS expected, collected::DOUBLE AS col
 FROM (
     SELECT order_id, IF(coalesce(payment, 'COD') = 'COD', final_price, 0) AS expected, count(*) AS parcels,
         sum(coalesce(cod_value, 0)) AS collected
-    FROM stored_orders JOIN {_OUTBOUND} USING (order_id) WHERE status = 'Delivered' AND final_price IS NOT NULL GROUP BY ALL
+    FROM stored_orders JOIN {_OUTBOUND} USING (order_id) WHERE status = 'Delivered' AND final_price IS NOT NULL
+    GROUP BY ALL
 )
 WHERE expected != collected
 """
@@ -122,7 +132,8 @@ ORDER_MATCHES = f"""
 SELECT order_id, sale.order_id IS NOT NULL AS in_storefront, pick.order_id IS NOT NULL AS in_warehouse,
     coalesce(len(statuses), 0) AS parcels,
     CASE WHEN NOT in_storefront THEN 'not_in_storefront'
-        WHEN fulfillment_status = 'cancelled' THEN IF(list_contains(statuses, 'Delivered'), 'cancelled_but_delivered', 'cancelled')
+        WHEN fulfillment_status = 'cancelled'
+            THEN IF(list_contains(statuses, 'Delivered'), 'cancelled_but_delivered', 'cancelled')
         WHEN NOT in_warehouse THEN 'not_in_warehouse'
         WHEN parcels = 0 AND coalesce(source_name, '') NOT IN ('pos', 'shopify_pos') THEN 'not_shipped'
         ELSE 'matched' END AS finding
@@ -151,7 +162,8 @@ QUALIFY gap_days <= 1
 """
 
 REVENUE_ROLLUP = f"""
-SELECT (3 - bit_count(grouping(month, city, source_name)))::INT AS depth, month, city, source_name, count(*) AS order_count,
+SELECT (3 - bit_count(grouping(month, city, source_name)))::INT AS depth, month, city, source_name,
+    count(*) AS order_count,
     coalesce(sum(final_price), 0)::DOUBLE AS revenue, coalesce(sum(discount_amount), 0)::DOUBLE AS discounts,
     avg(final_price)::DOUBLE AS mean_order_value
 FROM {_SALES} GROUP BY ROLLUP (month, city, source_name)
@@ -178,12 +190,14 @@ days AS (
     FROM done GROUP BY ALL
 )
 SELECT days.*, count(*) AS week_orders, avg(fulfillment_days) AS week_mean_days
-FROM days JOIN done ON days.branch IS NOT DISTINCT FROM done.branch AND days.fulfilled_date - done.fulfilled_date BETWEEN 0 AND 6
+FROM days JOIN done
+    ON days.branch IS NOT DISTINCT FROM done.branch AND days.fulfilled_date - done.fulfilled_date BETWEEN 0 AND 6
 GROUP BY ALL
 """
 
 SOLD_LINES = f"""
-SELECT month, created_date, {tidied("piece")} AS sku, coalesce({number("string_split(quantity, ',')[slot]")}, 0) AS units,
+SELECT month, created_date, {tidied("piece")} AS sku,
+    coalesce({number("string_split(quantity, ',')[slot]")}, 0) AS units,
     coalesce({number("string_split(item_total, ',')[slot]")}, 0) AS revenue
 FROM {_SALES}, unnest(string_split(sku, ',')) WITH ORDINALITY AS slots(piece, slot) WHERE {filled("piece")}
 """
@@ -197,15 +211,19 @@ FROM ({SOLD_LINES}) GROUP BY month, sku QUALIFY place <= 10
 
 RETURN_RATES = f"""
 WITH outcomes AS (
-    SELECT DISTINCT ON (order_id) order_id, status, problem_reason FROM {_OUTBOUND} WHERE status IN ('Delivered', 'Returned')
+    SELECT DISTINCT ON (order_id) order_id, status, problem_reason FROM {_OUTBOUND}
+    WHERE status IN ('Delivered', 'Returned')
     ORDER BY date_shipped DESC NULLS LAST, awb DESC
 ),
-sold AS (SELECT unnest({members("sku")}) AS sku, status, problem_reason FROM stored_orders JOIN outcomes USING (order_id)),
+sold AS (SELECT unnest({members("sku")}) AS sku, status, problem_reason
+    FROM stored_orders JOIN outcomes USING (order_id)),
 reasons AS (
-    SELECT DISTINCT ON (sku) sku, problem_reason AS top_reason FROM sold WHERE status = 'Returned' AND {filled("problem_reason")}
+    SELECT DISTINCT ON (sku) sku, problem_reason AS top_reason FROM sold
+    WHERE status = 'Returned' AND {filled("problem_reason")}
     GROUP BY sku, problem_reason ORDER BY count(*) DESC, problem_reason
 )
-SELECT sku, count(*) AS order_count, count(*) FILTER (status = 'Returned') AS returned, returned / order_count AS return_rate,
+SELECT sku, count(*) AS order_count, count(*) FILTER (status = 'Returned') AS returned,
+    returned / order_count AS return_rate,
     top_reason
 FROM sold LEFT JOIN reasons USING (sku) GROUP BY sku, top_reason
 """
@@ -228,9 +246,11 @@ WITH RECURSIVE contacts AS (
 links AS (
     SELECT a.phone AS one, b.phone AS other FROM contacts a JOIN contacts b USING (order_id)
     UNION
-    SELECT a.phone, b.phone FROM (SELECT DISTINCT phone, street, town FROM contacts) a JOIN contacts b USING (street, town)
+    SELECT a.phone, b.phone
+    FROM (SELECT DISTINCT phone, street, town FROM contacts) a JOIN contacts b USING (street, town)
 ),
-linked(one, other) AS (FROM links UNION SELECT linked.one, links.other FROM linked JOIN links ON linked.other = links.one),
+linked(one, other)
+    AS (FROM links UNION SELECT linked.one, links.other FROM linked JOIN links ON linked.other = links.one),
 homes AS (SELECT one AS phone, min(other) AS household FROM linked GROUP BY one)
 SELECT * FROM homes JOIN (
     SELECT household, count(DISTINCT phone) AS phones, count(DISTINCT order_id) AS order_count
@@ -240,16 +260,19 @@ SELECT * FROM homes JOIN (
 
 RETURN_HISTORY = f"""
 SELECT sale.order_id, count(*) FILTER (status = 'Delivered') AS prior_delivered,
-    count(*) FILTER (status = 'Returned') AS prior_returned, max(status_date) FILTER (status = 'Returned') AS last_return_date,
+    count(*) FILTER (status = 'Returned') AS prior_returned,
+    max(status_date) FILTER (status = 'Returned') AS last_return_date,
     prior_returned / nullif(prior_delivered + prior_returned, 0) AS return_share
-FROM stored_orders sale LEFT JOIN {_OUTBOUND} parcel ON {unless_blank("sale.phone")} = parcel.phone AND status_date < created_date
+FROM stored_orders sale LEFT JOIN {_OUTBOUND} parcel
+    ON {unless_blank("sale.phone")} = parcel.phone AND status_date < created_date
 GROUP BY sale.order_id
 """
 
 COHORTS = f"""
 WITH bought AS (SELECT *, min(month) OVER (PARTITION BY phone) AS cohort FROM {_SALES} WHERE {filled("phone")}),
 sizes AS (SELECT cohort, count(DISTINCT phone) AS founders FROM bought GROUP BY cohort)
-SELECT cohort, date_diff('month', cohort, month) AS months_since, count(DISTINCT phone) AS customers, count(*) AS order_count,
+SELECT cohort, date_diff('month', cohort, month) AS months_since, count(DISTINCT phone) AS customers,
+    count(*) AS order_count,
     coalesce(sum(final_price), 0)::DOUBLE AS revenue, customers / min(founders) AS retention
 FROM bought JOIN sizes USING (cohort) GROUP BY 1, 2
 """
@@ -259,7 +282,8 @@ WITH used AS (
     SELECT 'sku' AS rule_set, {tidied("piece")} AS term
     FROM {CURRENT_ORDERS}, unnest(line_items) items(item), unnest(string_split(item.sku, '+')) pieces(piece)
     UNION ALL
-    SELECT 'branch', string_split([entry.location_id FOR entry IN fulfillments IF {filled("entry.location_id")}][-1], '/')[-1]
+    SELECT 'branch',
+        string_split([entry.location_id FOR entry IN fulfillments IF {filled("entry.location_id")}][-1], '/')[-1]
     FROM {CURRENT_ORDERS}
     UNION ALL
     SELECT 'product_alias', lower({tidied("piece")}) FROM carrier_rows, unnest(string_split(product, ',')) pieces(piece)

@@ -34,13 +34,14 @@ def restore_awbs(rows: DataFrame, shipments: DataFrame) -> DataFrame:
         (F.regexp_extract("awb", _SCIENTIFIC, 3).try_cast("int") + 1).alias("width"),
     )
     shortened = reusable(shortened, "shortened-awbs")
-    intact = stack(cells.select(*parcel, table_key("awb").alias("awb")), shipments.select(*parcel, "awb"))
+    intact = stack(cells.select(*parcel, *ROW_ORDER, table_key("awb").alias("awb")), shipments.select(*parcel, "awb"))
+    intact = intact.where(F.col("awb").rlike(_LONG_NUMBER))
+    # Each intact number is shortened in every possible way, so that the match is a lookup and not a comparison.
+    nearest = "try_cast(left(awb, kept) AS bigint) + int(substr(awb, kept + 1) >= '5')"
     forms = (
-        intact.where(F.col("awb").rlike(_LONG_NUMBER))
-        .transform(skew_join, shortened.select(*parcel).distinct(), parcel, ["awb"], "inner")
+        skew_join(intact, shortened.select(*parcel).distinct(), parcel, spread_by=["awb", *ROW_ORDER], how="inner")
         .selectExpr("*", "length(awb) AS width", "explode(sequence(1, length(awb))) AS kept")
-        .withColumn("leading_digits", F.expr("string(try_cast(left(awb, kept) AS bigint) + int(substr(awb, kept + 1) >= '5'))"))
-        .groupBy(*parcel, "width", "leading_digits")
+        .groupBy(*parcel, "width", F.expr(f"string({nearest}) AS leading_digits"))
         .agg(*named(found="count(DISTINCT awb)", first_found="min(awb)"))
     )
     return skew_join(shortened, forms, [*parcel, "width", "leading_digits"], ROW_ORDER).selectExpr(

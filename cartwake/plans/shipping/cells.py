@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.carriers import CARRIERS, Carrier, is_day_first, of_carriers, per_carrier
-from cartwake.functions.classifiers import known_status, problem_by_code, problem_by_word, product_by_alias, product_list
+from cartwake.functions.classifiers import (
+    known_status,
+    problem_by_code,
+    problem_by_word,
+    product_by_alias,
+    product_list,
+)
 from cartwake.functions.dates import carrier_date
 from cartwake.functions.free_dates import date_from_tokens, date_tokens
 from cartwake.functions.identifiers import local_phone, phone_validation, repair_awb
@@ -24,8 +30,8 @@ DATE_COLUMNS = ("date_shipped", "status_date")
 
 def with_dates(rows: DataFrame, carriers: Sequence[Carrier] = CARRIERS) -> DataFrame:
     """Replace the stripped date texts of rows that have a `carrier` by dates."""
-    cells = {name: F.col(name) for name in DATE_COLUMNS}
-    return rows.withColumns({name: carrier_date(cell, is_day_first(name, cell, carriers)) for name, cell in cells.items()})
+    dates = {name: carrier_date(name, is_day_first(name, F.col(name), carriers)) for name in DATE_COLUMNS}
+    return rows.withColumns(dates)
 
 
 def recover_dates(rows: DataFrame) -> DataFrame:
@@ -62,7 +68,8 @@ def categorize_reasons(rows: DataFrame, rules: RuleBook) -> DataFrame:
         "reason",
         "count AS row_count",
         "coalesce(by_code, by_word, reason) AS category",
-        "CASE WHEN by_code IS NOT NULL THEN 'code' WHEN by_word IS NOT NULL THEN 'word' ELSE 'unmatched' END AS matched_by",
+        """CASE WHEN by_code IS NOT NULL THEN 'code' WHEN by_word IS NOT NULL THEN 'word' ELSE 'unmatched'
+           END AS matched_by""",
     )
 
 

@@ -79,7 +79,9 @@ def mark_return_legs(rows: DataFrame, carriers: Sequence[Carrier] = CARRIERS) ->
     return skew_join(rows, named_legs.withColumn("is_return_leg", F.lit(True)), ["file_id", "awb"], ["row_no"])
 
 
-def unify_exports(rows: DataFrame, rules: RuleBook, settings: Settings, carriers: Sequence[Carrier] = CARRIERS) -> DataFrame:
+def unify_exports(
+    rows: DataFrame, rules: RuleBook, settings: Settings, carriers: Sequence[Carrier] = CARRIERS
+) -> DataFrame:
     """`clean_exports` with the original order's id on resent parcels, flyer costs and common hub spellings."""
     shipments = clean_exports(rows, rules, settings, carriers).withColumns(
         {

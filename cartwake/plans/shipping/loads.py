@@ -1,6 +1,6 @@
-"""The ways into the shipment table, and the ways of reading it back from elsewhere."""
+"""The ways into the shipment table, and reading its published reports back."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,6 @@ from cartwake.session import materialize, scratch_path
 from cartwake.settings import DEFAULTS, Settings
 from cartwake.sources.catalog import read_table
 from cartwake.sources.csv_files import explode_records, files_without_records, read_records, split_files
-from cartwake.sources.database import Database, read_since
 from cartwake.sources.folders import file_suffix, land_files, read_folder
 from cartwake.workspace import Workspace
 
@@ -91,14 +90,6 @@ def read_published_shipments(grid: DataFrame, start: date) -> DataFrame:
     return filter_since(typed, DATE_COLUMNS, start, months_back=1)
 
 
-def read_database_shipments(
-    spark: SparkSession, database: Database, table: str, start: date, date_columns: Sequence[str] = ("date_shipped",)
-) -> DataFrame:
-    """The recent rows of a relational shipment or warehouse table, with tracking numbers and phones tidied."""
-    rows = read_since(spark, database, table, date_columns, start)
-    return rows.withColumns({name: tidy(name) for name in ("awb", "return_awb", "phone") if name in rows.columns})
-
-
 def land_csv_files(spark: SparkSession, data_dir: str) -> str:
     """Put the CSV files of the file listing into a new folder, and return it."""
     files = read_table(spark, data_dir, "export_files")
@@ -115,7 +106,8 @@ def sync_shipments(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def scan_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landed CSV exports as text records in file order, whatever their columns."""
     split = split_files(read_folder(spark, land_csv_files(spark, data_dir)))
-    Workspace.trial(spark, data_dir).set_aside("skipped_csv_files", files_without_records(split), "CSV files give no rows")
+    workspace = Workspace.trial(spark, data_dir)
+    workspace.set_aside("skipped_csv_files", files_without_records(split), "CSV files give no rows")
     return read_records(split)
 
 

@@ -151,7 +151,8 @@ def route_carrier_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landed workbooks into a cell grid, surviving bad styles and broken files."""
     grid = read_data_sheets(read_folder(spark, land_workbooks(spark, data_dir)))
-    Workspace.trial(spark, data_dir).set_aside("skipped_workbooks", unreadable_workbooks(grid), "workbooks are unreadable")
+    workspace = Workspace.trial(spark, data_dir)
+    workspace.set_aside("skipped_workbooks", unreadable_workbooks(grid), "workbooks are unreadable")
     return grid.selectExpr("file_id", "row_no", "error IS NULL AS readable", "cells")
 
 

@@ -33,17 +33,20 @@ def _similar_pairs(table: str) -> str:
     """Tables `spellings` and `alike`; the latter by walking every way of aligning two keys within the allowed edits."""
     return f"""
     spellings AS (
-        SELECT lower({tidied("hub")}) AS spelling, count(*) AS row_count FROM {table} WHERE spelling IS NOT NULL GROUP BY 1
+        SELECT lower({tidied("hub")}) AS spelling, count(*) AS row_count FROM {table} WHERE spelling IS NOT NULL
+        GROUP BY 1
     ),
     keyed AS (
-        SELECT spelling, array_to_string(list_sort(string_split({collapsed("spelling")}, ' ')), ' ') AS key FROM spellings
+        SELECT spelling, array_to_string(list_sort(string_split({collapsed("spelling")}, ' ')), ' ') AS key
+        FROM spellings
     ),
     alignments(one, other, left_over, right_over, edits_left) AS (
         SELECT a.spelling, b.spelling, a.key, b.key, (length(a.key) + length(b.key)) // 10 AS edits
         FROM keyed a, keyed b
         WHERE abs(length(a.key) - length(b.key)) <= edits
         UNION
-        SELECT one, other, left_over[1 + skip_left:], right_over[1 + skip_right:], edits_left - abs(skip_left - skip_right)
+        SELECT one, other, left_over[1 + skip_left:], right_over[1 + skip_right:],
+            edits_left - abs(skip_left - skip_right)
         FROM alignments, (VALUES (1, 1), (1, 0), (0, 1)) steps(skip_left, skip_right)
         WHERE IF(skip_left = skip_right, left_over[1] = right_over[1], edits_left > 0)
     ),
@@ -64,7 +67,8 @@ CANONICAL_CITIES = canonical_hubs("carrier_rows")
 
 CITY_CLUSTERS = f"""
 WITH RECURSIVE {_similar_pairs("carrier_rows")},
-linked(one, other) AS (FROM alike UNION SELECT linked.one, alike.other FROM linked JOIN alike ON linked.other = alike.one)
+linked(one, other) AS (FROM alike UNION SELECT linked.one, alike.other
+    FROM linked JOIN alike ON linked.other = alike.one)
 SELECT one AS spelling, first(other ORDER BY row_count DESC, other DESC) AS canonical,
     count(*) AS cluster_spellings, sum(row_count)::BIGINT AS cluster_rows
 FROM linked JOIN spellings ON other = spelling
@@ -82,7 +86,8 @@ GROUP BY phone
 
 def _repaired(text: str) -> str:
     expanded = rf"""coalesce(
-        floor(try_cast(nullif(regexp_extract({trimmed(text)}, '^\d+(\.\d+)?[eE]\+\d+$'), '') AS DECIMAL(38, 20)))::VARCHAR,
+        floor(try_cast(nullif(regexp_extract({trimmed(text)}, '^\d+(\.\d+)?[eE]\+\d+$'), '') AS DECIMAL(38,
+            20)))::VARCHAR,
         {trimmed(text)}
     )"""
     return unless_blank(f"upper({squeezed(rf"regexp_replace({expanded}, '\.0$', '')", '')})")
@@ -96,7 +101,8 @@ FROM (SELECT file_id, row_no, awb AS raw_awb, {_repaired("awb")} AS awb FROM car
 
 def _carrier_date(cell: str, day_first: str) -> str:
     day = rf"regexp_replace({trimmed(cell)}, '( |, |T)([01]?\d|2[0-3]):[0-5]?\d(:[0-5]?\d)?$', '')"
-    as_day_first, as_month_first = (f"try_strptime(replace({day}, '-', '/'), '{form}')" for form in ("%d/%m/%Y", "%m/%d/%Y"))
+    as_day_first = f"try_strptime(replace({day}, '-', '/'), '%d/%m/%Y')"
+    as_month_first = f"try_strptime(replace({day}, '-', '/'), '%m/%d/%Y')"
     return rf"""CASE
         WHEN {number(cell)} >= 0 AND {number(cell)} < 100000 THEN DATE '1899-12-30' + floor({number(cell)})::INT
         WHEN regexp_full_match({day}, '\d{{4}}-\d\d?-\d\d?') THEN try_strptime({day}, '%Y-%m-%d')::DATE
@@ -123,7 +129,8 @@ GROUP BY ALL
 
 PROBLEM_REASONS = rf"""
 WITH reasons AS (
-    SELECT {tidied("problem_reason")} AS reason, count(*) AS row_count FROM carrier_rows WHERE reason IS NOT NULL GROUP BY 1
+    SELECT {tidied("problem_reason")} AS reason, count(*) AS row_count FROM carrier_rows WHERE reason IS NOT NULL
+    GROUP BY 1
 ),
 coded AS (SELECT *, regexp_extract(reason, '(^|[^\pL\pN_])([AU]\p{{Nd}}{{2}})($|[^\pL\pN_])', 2) AS code FROM reasons),
 matched AS (
@@ -143,11 +150,13 @@ pieces AS (
     FROM described, unnest(string_split(product, ',')) WITH ORDINALITY AS split(raw, place)
 ),
 lists AS (
-    SELECT file_id, row_no, list(coalesce({label("product_alias", "term = lower(piece)")}, piece) ORDER BY place) AS names
+    SELECT file_id, row_no,
+        list(coalesce({label("product_alias", "term = lower(piece)")}, piece) ORDER BY place) AS names
     FROM pieces WHERE piece != '' GROUP BY file_id, row_no
 )
 SELECT file_id, row_no,
-    coalesce({label("product_alias", f"lower({collapsed('term')}) = lower({collapsed('product')})")}, product) AS whole_name,
+    coalesce({label("product_alias", f"lower({collapsed('term')}) = lower({collapsed('product')})")},
+        product) AS whole_name,
     array_to_string({first_seen("names")}, ' , ') AS product_list
 FROM described LEFT JOIN lists USING (file_id, row_no)
 """
@@ -168,9 +177,11 @@ WITH cells AS (
 SELECT file_id, row_no, awb, return_awb, order_id, customer_name, phone, date_shipped, status,
     IF(status = 'In Progress', DATE '2026-11-15', status_date) AS status_date,
     product, attempts, category AS problem_reason, IF(cod_value = 0, 'Paid', 'COD') AS payment_type, cod_value, hub,
-    IF(status = 'Not Found' OR status IN ('In Progress', 'Order Created') AND attempts > 0, 'Failed Attempt', NULL) AS ndr,
+    IF(status = 'Not Found' OR status IN ('In Progress', 'Order Created') AND attempts > 0, 'Failed Attempt',
+        NULL) AS ndr,
     CASE
-        WHEN carrier = 'Aramex' AND EXISTS (FROM cells leg WHERE leg.file_id = cells.file_id AND leg.return_awb = cells.awb)
+        WHEN carrier = 'Aramex'
+            AND EXISTS (FROM cells leg WHERE leg.file_id = cells.file_id AND leg.return_awb = cells.awb)
             THEN 'Return Request'
         WHEN carrier = 'Bosta' AND order_type = 'CUSTOMER_RETURN_PICKUP' THEN 'Return Request'
         WHEN carrier = 'Bosta' AND order_type = 'EXCHANGE_return' THEN 'Exchange Request'
@@ -205,7 +216,8 @@ FILE_ROUTES = rf"""
 SELECT file_id, file_name, carrier,
     CASE WHEN NOT is_workbook THEN 'ignored' WHEN carrier IS NULL THEN 'unmatched' ELSE 'routed' END AS outcome
 FROM (
-    SELECT *, regexp_matches(lower(file_name), '\.xlsx?$') AS is_workbook, IF(is_workbook, {FILE_CARRIER}, NULL) AS carrier
+    SELECT *, regexp_matches(lower(file_name), '\.xlsx?$') AS is_workbook,
+        IF(is_workbook, {FILE_CARRIER}, NULL) AS carrier
     FROM export_files
 )
 WHERE starts_with(folder, 'shipping/') OR starts_with(folder, 'inbox/')
@@ -230,7 +242,8 @@ headers AS (
 """
 
 _CELL_UNDER = """cells[(
-    SELECT min(list_position(header, term)) FROM lookup_rules WHERE rule_set = 'header' AND feed = carrier AND label = '{0}'
+    SELECT min(list_position(header, term)) FROM lookup_rules
+    WHERE rule_set = 'header' AND feed = carrier AND label = '{0}'
 )] AS {0}"""
 
 PROMOTED_SHEETS = f"""

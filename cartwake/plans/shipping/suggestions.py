@@ -1,8 +1,9 @@
 """Proposals for the failure reasons that no rule covers, to help whoever keeps the rule table.
 
-A reason is searched, over its whole length, for a near copy of a phrase. The phrases are the keywords
-and category names of the rules, and the most common uncovered reasons themselves. A near copy of the
-former suggests a known category; of the latter, a new group under that phrase.
+A known failure code suggests its category however it is written: in lower case, stuck to a word, or
+after another code. Other reasons are searched, over their whole length, for a near copy of a phrase.
+The phrases are the rules' keywords and category names, and the most common uncovered reasons themselves.
+A near copy of the former suggests a known category; of the latter, a new group under that phrase.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,17 +14,15 @@ from cartwake.functions.text import collapse
 from cartwake.operators.columns import named
 from cartwake.operators.keys import one_per_key
 from cartwake.plans.shipping.cells import categorize_reasons
-from cartwake.rules import RuleBook
+from cartwake.rules import RuleBook, RuleSet
 from cartwake.session import materialize
 from cartwake.sources.catalog import read_rules, read_table
 
-# A near copy has this share of the phrase's letter pairs in line. One slip in seven letters leaves 0.75.
-MIN_SIMILARITY = 0.7
+# A near copy needs at most one edit for every five characters of the phrase.
+MIN_SIMILARITY = 0.8
 # An uncovered wording can name a group if it is short enough for a name and has one in so many uncovered rows.
 MAX_NAME_LENGTH = 80
 GROUP_ONE_IN = 200
-# How far slips may shift a letter pair and still leave it in line with the rest.
-_DRIFT = 2
 
 
 def _wording(text: str) -> Column:
@@ -31,42 +30,57 @@ def _wording(text: str) -> Column:
     return F.regexp_replace(F.concat(F.lit(" "), F.lower(text), F.lit(" ")), r"[^\p{L}\p{M}\p{N}]+", " ")
 
 
-def _letter_pairs(texts: DataFrame, *keep: str) -> DataFrame:
-    return texts.select(*keep, F.posexplode(F.regexp_extract_all("wording", F.lit("(?=(..))"), 1)).alias("place", "pair"))
+def _loose_code(reason: str, codes: RuleSet) -> Column:
+    """The first known code anywhere in the reason, or null."""
+    written = F.regexp_extract_all(F.upper(reason), F.lit(r"[AU]\d\d(?!\d)"), 0)
+    return F.get(F.filter(written, lambda code: codes.label(code).isNotNull()), 0)
 
 
-def _phrases(uncovered: DataFrame, rules: RuleBook) -> DataFrame:
-    """The phrases to look for: at most one per rule and category, and `GROUP_ONE_IN` more."""
-    keywords = rules.rule_set("problem_word").rules
-    labels = {rule.label: rule.label for rule in (*rules.rule_set("problem_code").rules, *keywords)}
-    categories = labels | {rule.term: rule.label for rule in reversed(keywords)}
-    known = uncovered.sparkSession.range(1).select(
-        F.explode(constant(categories, "map<string,string>")).alias("phrase", "suggestion")
+def _known_phrases(rules: RuleBook) -> dict[str, str]:
+    """The keywords and the names of the categories, each with its category."""
+    keywords = rules.rule_set("problem_word").keeping_labels(rules.rule_set("problem_code"))
+    return {rule.term: rule.label for rule in reversed(keywords.rules)}
+
+
+def _phrases(uncovered: DataFrame, known_phrases: dict[str, str]) -> DataFrame:
+    """The phrases to look for: the known ones, and at most `GROUP_ONE_IN` more."""
+    known = (
+        uncovered.sparkSession.range(1)
+        .select(F.explode(constant(known_phrases, "map<string,string>")).alias("phrase", "suggestion"))
+        .select("*", _wording("phrase").alias("wording"), *named(known="true", rows="0L"))
     )
     row_count = uncovered.agg(F.sum("row_count")).first()[0] or 0
+    usual_spelling = F.max_by(collapse("reason"), F.struct("row_count", "reason"))
     common = (
         uncovered.where(F.length("wording") <= MAX_NAME_LENGTH)
         .groupBy("wording")
-        .agg(F.max_by(collapse("reason"), F.struct("row_count", "reason")).alias("phrase"), *named(rows="sum(row_count)"))
+        .agg(usual_spelling.alias("phrase"), *named(rows="sum(row_count)"))
         .where(f"rows * {GROUP_ONE_IN} >= {row_count}")
     )
-    return known.select("phrase", "suggestion", _wording("phrase").alias("wording"), *named(known="true", rows="0L")).unionByName(
-        common.selectExpr("phrase", "phrase AS suggestion", "wording", "false AS known", "rows")
+    return known.unionByName(common.selectExpr("*", "phrase AS suggestion", "false AS known"))
+
+
+def _near_copies(uncovered: DataFrame, known_phrases: dict[str, str]) -> DataFrame:
+    """Rows of a reason_id and a phrase of which it holds a near copy, with their `similarity`.
+
+    A passage starts at every word. It is compared with a phrase only if one of the phrase's first two
+    runs of three characters stands near its start, which a single slip cannot prevent.
+    """
+    reach = max([MAX_NAME_LENGTH, *map(len, known_phrases)]) + 3
+    passages = uncovered.select(
+        "reason_id", F.explode(F.regexp_extract_all("wording", F.lit(f"(?=( .{{1,{reach}}}))"), 1)).alias("passage")
     )
 
+    def anchored(texts: DataFrame, text: str, *starts: int) -> DataFrame:
+        return texts.withColumn("anchor", F.explode(F.array(*(F.substring(text, start, 3) for start in starts))))
 
-def _near_copies(uncovered: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Rows of a reason_id and a phrase of which it holds a near copy, with their `similarity`."""
-    about = ["phrase", "suggestion", "known", "rows", "pairs"]
-    wanted = _letter_pairs(phrases.withColumn("pairs", F.length("wording") - 1), *about)
-    hits = _letter_pairs(uncovered, "reason_id").join(F.broadcast(wanted.withColumnRenamed("place", "wanted_place")), "pair")
-    # Letter pairs of one copy have about the same offset. Bands of offsets overlap, so no copy falls between two.
-    band = f"floor((place - wanted_place) / {_DRIFT})"
+    phrases = anchored(_phrases(uncovered, known_phrases), "wording", 1, 4)
+    edits = ", ".join(f"levenshtein(left(passage, length(wording) + {slack}), wording)" for slack in (-1, 0, 1))
     return (
-        hits.withColumn("band", F.expr(f"explode(array({band}, {band} + 1))"))
-        .groupBy("reason_id", *about, "band")
-        .agg(F.expr("count(DISTINCT wanted_place) / pairs AS similarity"))
-        .where(f"similarity >= {MIN_SIMILARITY}")
+        anchored(passages, "passage", 1, 3, 4, 5)
+        .join(F.broadcast(phrases), "anchor")
+        .withColumn("similarity", F.expr(f"(length(wording) - least({edits})) / length(wording)"))
+        .where(f"similarity >= {MIN_SIMILARITY} AND trim(wording) != ''")
     )
 
 
@@ -75,20 +89,21 @@ def suggest_categories(rows: DataFrame, rules: RuleBook) -> DataFrame:
 
     A reason that is like no phrase forms a new group of its own, without phrase and similarity.
     """
-    reasons = categorize_reasons(rows, rules).where("matched_by = 'unmatched'")
-    uncovered = materialize(
-        reasons.select("reason", "row_count", F.sha1("reason").alias("reason_id"), _wording("reason").alias("wording")),
-        "uncovered-reasons",
-    )
-    copies = _near_copies(uncovered, _phrases(uncovered, rules))
-    best = one_per_key(copies, ["reason_id"], ["known", "rows", "similarity", "pairs", "phrase"], keep="last")
+    codes = rules.rule_set("problem_code")
+    reasons = categorize_reasons(rows, rules).where("matched_by = 'unmatched'").select("reason", "row_count")
+    readings = {"reason_id": F.sha1("reason"), "wording": _wording("reason"), "code": _loose_code("reason", codes)}
+    uncovered = materialize(reasons.withColumns(readings), "uncovered-reasons")
+    copies = _near_copies(uncovered.where("code IS NULL"), _known_phrases(rules))
+    best = one_per_key(copies, ["reason_id"], ["known", "rows", "similarity", "phrase"], keep="last")
     return uncovered.join(best, "reason_id", "left").select(
         "reason",
         "row_count",
-        F.coalesce("suggestion", collapse("reason")).alias("suggestion"),
-        F.expr("IF(known, 'known_category', 'new_group') AS kind"),
-        "phrase",
-        "similarity",
+        F.coalesce(codes.label("code"), "suggestion", collapse("reason")).alias("suggestion"),
+        *named(
+            kind="IF(known OR code IS NOT NULL, 'known_category', 'new_group')",
+            phrase="coalesce(code, phrase)",
+            similarity="IF(code IS NULL, similarity, 1)",
+        ),
     )
 
 

@@ -71,7 +71,8 @@ def cleaned_lines(orders: DataFrame, rules: RuleBook, settings: Settings) -> Dat
     """One row per plain line or bundle part of current `orders`, beside the order's cleaned columns."""
     order_columns = [name for name in STORED_ORDERS.names if name not in ("order_id", *_LINE_COLUMNS)]
     item_fulfillment = F.expr("IF(fulfillment_status = 'fulfilled', 'fulfilled', 'unfulfilled')")
-    return _one_row_per_line(_clean(orders, rules, settings), order_columns).withColumn("item_fulfillment", item_fulfillment)
+    lines = _one_row_per_line(_clean(orders, rules, settings), order_columns)
+    return lines.withColumn("item_fulfillment", item_fulfillment)
 
 
 def order_rows(orders: DataFrame, rules: RuleBook, settings: Settings, *extra_columns: str) -> DataFrame:

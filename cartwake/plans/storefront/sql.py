@@ -17,6 +17,9 @@ def _street(address: str) -> str:
     return trimmed(f"concat({address}.address1, ' ', {address}.address2)")
 
 
+_STREET = unless_blank(f"coalesce(nullif({_street('shipping_address')}, ''), {_street('billing_address')})")
+
+
 def _cairo(time: str) -> str:
     return f"(({time}) AT TIME ZONE 'UTC') AT TIME ZONE 'Africa/Cairo'"
 
@@ -35,7 +38,7 @@ def _from_steps(select: str, orders: str = CURRENT_ORDERS) -> str:
                 WHEN financial = 'pending' OR financial IS NULL THEN 'unpaid' ELSE financial END AS payment_status,
             {tidied("gateways[1]")} AS gateway, {unless_blank("discount_codes[1]")} AS discount_code,
             {_contact("name")} AS customer_name, {_contact("phone")} AS phone, {_contact("province")} AS city,
-            {unless_blank(f"coalesce(nullif({_street('shipping_address')}, ''), {_street('billing_address')})")} AS street,
+            {_STREET} AS street,
             {unless_blank("source_name")} AS source_name
         FROM (SELECT *, lower({tidied("financial_status")}) AS financial FROM current_orders)
     ),
@@ -61,17 +64,20 @@ def _from_steps(select: str, orders: str = CURRENT_ORDERS) -> str:
         SELECT order_id, coalesce({number("shipping_price")}, 0) AS shipping_cost,
             ({number("subtotal_price")} - {number("total_price")} + shipping_cost) * 100 AS cents,
             (IF(cents % 2 = 0.5, floor(cents), round(cents)) * 0.01)::DECIMAL(24, 10) AS implied,
-            coalesce({number("current_discounts")}, {number("total_discounts")}, IF(cents > 0, implied, 0)) AS discount_amount
+            coalesce({number("current_discounts")}, {number("total_discounts")}, IF(cents > 0, implied, 0))
+                AS discount_amount
         FROM current_orders
     ),
     pricing AS (
         SELECT order_id, gross::DOUBLE AS gross, shipping_cost::DOUBLE AS shipping_cost,
             discount_amount::DOUBLE AS discount_amount,
             greatest(gross + shipping_cost - discount_amount, 0)::DOUBLE AS final_price
-        FROM charges JOIN (SELECT order_id, sum(unit_price * coalesce(quantity, 0)) AS gross FROM lines GROUP BY 1) USING (order_id)
+        FROM charges JOIN (SELECT order_id, sum(unit_price * coalesce(quantity, 0)) AS gross FROM lines
+            GROUP BY 1) USING (order_id)
     ),
     dispatches AS (
-        SELECT order_id, place, dispatch.* FROM current_orders, unnest(fulfillments) WITH ORDINALITY AS entries(dispatch, place)
+        SELECT order_id, place, dispatch.*
+        FROM current_orders, unnest(fulfillments) WITH ORDINALITY AS entries(dispatch, place)
     ),
     tracked AS (
         SELECT order_id,
@@ -90,7 +96,8 @@ def _from_steps(select: str, orders: str = CURRENT_ORDERS) -> str:
         FROM dispatches GROUP BY order_id
     ),
     fulfilled AS (
-        SELECT order_id, awb, fulfilled_at, carrier, coalesce({label("branch", fits("site"))}, {unless_blank("site")}) AS branch
+        SELECT order_id, awb, fulfilled_at, carrier,
+            coalesce({label("branch", fits("site"))}, {unless_blank("site")}) AS branch
         FROM current_orders LEFT JOIN tracked USING (order_id) LEFT JOIN located USING (order_id)
     ),
     calendar AS (
@@ -108,11 +115,13 @@ def _from_steps(select: str, orders: str = CURRENT_ORDERS) -> str:
     ),
     payments AS (
         SELECT order_id, gateway,
-            IF(gateway IS NULL, 'COD', coalesce({label("payment", fits("lower(gateway)"))}, 'Paid - ' || gateway)) AS payment
+            IF(gateway IS NULL, 'COD', coalesce({label("payment", fits("lower(gateway)"))}, 'Paid - ' || gateway))
+                AS payment
         FROM headers
     ),
     tag_lists AS (
-        SELECT order_id, [lower({trimmed("tag")}) FOR tag IN coalesce(tags, []) IF tag != ''] AS tags FROM current_orders
+        SELECT order_id, [lower({trimmed("tag")}) FOR tag IN coalesce(tags, []) IF tag != ''] AS tags
+        FROM current_orders
     ),
     tag_labels AS (
         SELECT order_id, arg_min(label, rule_id) FILTER (rule_set = 'confirmation') AS confirmation,
@@ -122,11 +131,13 @@ def _from_steps(select: str, orders: str = CURRENT_ORDERS) -> str:
         GROUP BY order_id
     ),
     tagged AS (
-        SELECT order_id, tags, coalesce(confirmation, tags[1], 'No Tag') AS confirmation, coalesce(courier, 'Unknown') AS courier
+        SELECT order_id, tags, coalesce(confirmation, tags[1], 'No Tag') AS confirmation,
+            coalesce(courier, 'Unknown') AS courier
         FROM tag_lists LEFT JOIN tag_labels USING (order_id)
     ),
     named_lines AS (
-        SELECT * REPLACE (coalesce({label("sku", f"term = {trimmed('sku')}")}, product) AS product, coalesce(quantity, 0) AS quantity),
+        SELECT * REPLACE (coalesce({label("sku", f"term = {trimmed('sku')}")}, product) AS product,
+            coalesce(quantity, 0) AS quantity),
             coalesce(contains(sku, '+'), false) AS is_bundle
         FROM lines
     ),
@@ -135,16 +146,19 @@ def _from_steps(select: str, orders: str = CURRENT_ORDERS) -> str:
             (quantity * unit_price)::DOUBLE AS item_total, is_bundle
         FROM named_lines WHERE NOT is_bundle
         UNION ALL
-        SELECT order_id, place, slot, {tidied("piece")}, coalesce({label("sku", f"term = {trimmed('piece')}")}, product),
+        SELECT order_id, place, slot, {tidied("piece")},
+            coalesce({label("sku", f"term = {trimmed('piece')}")}, product),
             product_type, 1, abs(quantity * unit_price)::DOUBLE / len(string_split(sku, '+')), true
         FROM named_lines, unnest(string_split(sku, '+')) WITH ORDINALITY AS pieces(piece, slot) WHERE is_bundle
     ),
     clean_lines AS (
-        SELECT * EXCLUDE (place, slot), row_number() OVER (PARTITION BY order_id ORDER BY is_bundle, place, slot) AS position
+        SELECT * EXCLUDE (place, slot),
+            row_number() OVER (PARTITION BY order_id ORDER BY is_bundle, place, slot) AS position
         FROM split_lines
     ),
     line_lists AS (
-        SELECT order_id, first(is_bundle ORDER BY position) AS is_bundle, any_value(product_type ORDER BY position) AS product_type,
+        SELECT order_id, first(is_bundle ORDER BY position) AS is_bundle,
+            any_value(product_type ORDER BY position) AS product_type,
             nullif(string_agg(coalesce(sku, ''), ', ' ORDER BY position), '') AS sku,
             nullif(string_agg(coalesce(product, ''), ', ' ORDER BY position), '') AS product,
             string_agg(quantity, ', ' ORDER BY position) AS quantity,
@@ -227,7 +241,8 @@ def _merged_orders(batch: str) -> str:
         FROM ({batch}) batch LEFT JOIN stored_orders stored ON batch.order_id = stored.order_id
         WHERE NOT coalesce(stored.updated_at > batch.updated_at, false)
     )
-    SELECT * FROM accepted UNION ALL BY NAME SELECT *, 'kept' AS action FROM stored_orders ANTI JOIN accepted USING (order_id)
+    SELECT * FROM accepted UNION ALL BY NAME SELECT *, 'kept' AS action
+    FROM stored_orders ANTI JOIN accepted USING (order_id)
     """
 
 
@@ -239,7 +254,8 @@ SELECT *, {_BOOKMARK} AS bookmark FROM ({_merged_orders(f"SELECT * FROM ({SNAPSH
 
 _PAGES = """(
     SELECT *, IF(http_status = 200 AND json_valid(body), body, NULL)::JSON AS document,
-        coalesce(json_type(document) = 'OBJECT' AND coalesce(json_type(document, '$.errors'), 'NULL') = 'NULL', false) AS good,
+        coalesce(json_type(document) = 'OBJECT' AND coalesce(json_type(document, '$.errors'), 'NULL') = 'NULL', false)
+            AS good,
         IF(good, json_extract(document, '$.data.orders.edges[*]'), NULL) AS edges,
         IF(good, json_extract_string(document, '$.data.orders.pageInfo.hasNextPage'), NULL) AS has_next_page
     FROM order_pages
@@ -250,7 +266,8 @@ SELECT poll_id, min(fetched_at) AS started_at, count(*) AS page_count, count(*)
     coalesce(sum(len(edges)), 0)::BIGINT AS order_count,
     bool_and(coalesce(page_no = place AND has_next_page = IF(place = pages, 'false', 'true'), false)) AS complete
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY poll_id ORDER BY page_no) AS place, count(*) OVER (PARTITION BY poll_id) AS pages
+    SELECT *, row_number() OVER (PARTITION BY poll_id ORDER BY page_no) AS place,
+        count(*) OVER (PARTITION BY poll_id) AS pages
     FROM {_PAGES}
 )
 GROUP BY poll_id
@@ -274,10 +291,12 @@ _ADDRESS = dict.fromkeys(("name", "phone", "province", "address1", "address2"),
 PAGE_VERSIONS = f"""(
     SELECT page_id, position, {_text("name")} AS order_name, {ORDER_ID} AS order_id,
         {_time("createdAt")} AS created_at, {_time("updatedAt")} AS updated_at, {_time("cancelledAt")} AS cancelled_at,
-        {_text("displayFulfillmentStatus")} AS fulfillment_status, {_text("displayFinancialStatus")} AS financial_status,
+        {_text("displayFulfillmentStatus")} AS fulfillment_status,
+        {_text("displayFinancialStatus")} AS financial_status,
         {_text("sourceName")} AS source_name, {_shaped("paymentGatewayNames", ["VARCHAR"])} AS gateways,
         {_shaped("discountCodes", ["VARCHAR"])} AS discount_codes, {_shaped("tags", ["VARCHAR"])} AS tags,
-        {_shaped("shippingAddress", _ADDRESS)} AS shipping_address, {_shaped("billingAddress", _ADDRESS)} AS billing_address,
+        {_shaped("shippingAddress", _ADDRESS)} AS shipping_address,
+        {_shaped("billingAddress", _ADDRESS)} AS billing_address,
         {_text("subtotalPriceSet.shopMoney.amount")} AS subtotal_price,
         {_text("totalPriceSet.shopMoney.amount")} AS total_price,
         {_text("totalShippingPriceSet.shopMoney.amount")} AS shipping_price,
@@ -293,7 +312,8 @@ PAGE_VERSIONS = f"""(
             created_at: {_time("createdAt", "dispatch")}, location_id: {_text("location.id", "dispatch")},
             tracking: {_shaped("trackingInfo", [{"number": "VARCHAR", "company": "VARCHAR"}], "dispatch")}
         }} FOR dispatch IN json_extract(node, '$.fulfillments[*]')] AS fulfillments
-    FROM (SELECT page_id, json_extract(unnest(edges), '$.node') AS node, generate_subscripts(edges, 1) AS position FROM {_PAGES})
+    FROM (SELECT page_id, json_extract(unnest(edges), '$.node') AS node, generate_subscripts(edges, 1) AS position
+        FROM {_PAGES})
 )"""
 
 CURRENT_PAGE_ORDERS = f"""(

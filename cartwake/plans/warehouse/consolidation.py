@@ -25,12 +25,10 @@ from cartwake.plans.warehouse.exports import (
     rows_of_exports,
     transfer_profile,
 )
-from cartwake.schemas import ROW_ORDER, TRANSFER_CELLS, WAREHOUSE_ORDERS
+from cartwake.schemas import TRANSFER_CELLS, WAREHOUSE_ORDERS
 from cartwake.session import materialize, side_by_side
 from cartwake.settings import DEFAULTS, Settings
-from cartwake.sinks.database import upsert_database
 from cartwake.sources.catalog import read_table
-from cartwake.sources.database import Database
 from cartwake.workspace import Workspace
 
 _LINE_TEXTS = ("pricelist_item", "order_status", "price_excl_tax", "price_incl_tax")
@@ -122,7 +120,7 @@ def product_totals(lines: DataFrame, settings: Settings) -> DataFrame:
 
 def consolidate_exports(workspace: Workspace, required_feeds: tuple[str, ...] = ()) -> DataFrame:
     """Consolidate the newest transfer exports into the table `warehouse_batch`, oldest order first."""
-    lines = accept_export(workspace.as_found("transfer_lines"), "transfer_lines", REQUIRED_CELLS)
+    lines = accept_export(workspace.feed_as_found("transfer_lines"), "transfer_lines", REQUIRED_CELLS)
     lines = rows_of_exports(lines, newest_exports(workspace.feed("export_files"), required_feeds))
     # Sorting samples its input first, so the orders are stored instead of being consolidated twice.
     _, orders = side_by_side(
@@ -140,14 +138,6 @@ def load_warehouse_orders(workspace: Workspace) -> DataFrame:
     return workspace.table("warehouse_orders").upsert(batch, ["order_id"])
 
 
-def upsert_sales_totals(sales: DataFrame, database: Database, table: str) -> int:
-    """Bring each sales order's customer and total into a relational order table; an order's first row wins."""
-    batch = sales.withColumns({"order_id": warehouse_order_id("order_reference"), "net_price": F.col("total")})
-    return upsert_database(
-        batch, database, table, "order_id", ROW_ORDER, keep="first", columns=["order_id", "customer", "net_price"]
-    )
-
-
 def read_newest_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = newest_exports(read_table(spark, data_dir, "export_files"))
     return rows_of_exports(read_table(spark, data_dir, "transfer_lines"), exports)

@@ -74,7 +74,9 @@ def with_sales_phone(documents: DataFrame, sales: DataFrame) -> DataFrame:
 
     Sales are reduced to one row per order before the join, so repeats never add rows.
     """
-    keyed = with_row_sequence(sales).withColumns({"order_key": sales_key("order_reference"), "phone": tidy_collapsed("phone")})
+    keyed = with_row_sequence(sales).withColumns(
+        {"order_key": sales_key("order_reference"), "phone": tidy_collapsed("phone")}
+    )
     phones = keyed.groupBy("order_key").agg(first_value("phone"), *named(first_phone="min_by(phone, seq)"))
     joined = documents.withColumn("order_key", sales_key(_DOCUMENT)).join(phones, "order_key", "left")
     return joined.withColumn("phone_validation", phone_validation("first_phone")).drop("order_key", "first_phone")
@@ -92,7 +94,7 @@ def publish_review(workspace: Workspace) -> DataFrame:
     """Build the review from the newest exports and publish it as the report `review`."""
     exports = newest_exports(workspace.feed("export_files"), required_feeds=list(FEED_PREFIXES))
     lines, sales = (
-        rows_of_exports(accept_export(workspace.as_found(name), name, [key]), exports)
+        rows_of_exports(accept_export(workspace.feed_as_found(name), name, [key]), exports)
         for name, key in (("transfer_lines", _DOCUMENT), ("erp_orders", "order_reference"))
     )
     cells = materialize(review_cells(lines, workspace.settings), "review-cells")

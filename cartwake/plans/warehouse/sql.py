@@ -28,7 +28,8 @@ def _sales_key(document: str) -> str:
 NEWEST_EXPORTS = """
 SELECT DISTINCT ON (folder, feed) folder, feed, file_id, file_name, modified_at,
     count(*) OVER (PARTITION BY folder, feed) AS candidates
-FROM export_files JOIN (VALUES ('transfer', 'Transfer (stock.picking)'), ('sale', 'Sales Order (sale.order)')) feeds(feed, prefix)
+FROM export_files JOIN (VALUES ('transfer', 'Transfer (stock.picking)'),
+    ('sale', 'Sales Order (sale.order)')) feeds(feed, prefix)
     ON starts_with(file_name, prefix) AND ends_with(file_name, '.xlsx')
 ORDER BY modified_at DESC, file_name DESC, file_id DESC
 """
@@ -90,7 +91,8 @@ FROM order_half JOIN line_half ON order_half.order_id IS NOT DISTINCT FROM line_
 MERGED_WAREHOUSE_ORDERS = f"""
 WITH keyed AS (SELECT *, {stored_key("order_id")} AS table_key FROM ({CONSOLIDATED_ORDERS})),
 winners AS (
-    SELECT DISTINCT ON (table_key) * FROM keyed WHERE table_key IS NOT NULL ORDER BY scheduled_at DESC NULLS LAST, order_id DESC
+    SELECT DISTINCT ON (table_key) * FROM keyed WHERE table_key IS NOT NULL
+    ORDER BY scheduled_at DESC NULLS LAST, order_id DESC
 ),
 batch AS (SELECT * EXCLUDE (table_key) REPLACE (table_key AS order_id) FROM winners)
 SELECT * FROM batch UNION ALL BY NAME SELECT * FROM warehouse_orders ANTI JOIN batch USING (order_id)
@@ -128,7 +130,8 @@ sales AS (
     FROM erp_orders WHERE {_IS_PICKED} GROUP BY 1
 ),
 marks AS (
-    SELECT {collapsed("entry")} AS source_document, any_value({collapsed("note")} ORDER BY note_id) AS revision_completed
+    SELECT {collapsed("entry")} AS source_document,
+        any_value({collapsed("note")} ORDER BY note_id) AS revision_completed
     FROM report_notes WHERE sheet = 'review' GROUP BY 1
 )
 SELECT documents.*, list_any_value(phones) AS phone,

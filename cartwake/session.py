@@ -1,5 +1,7 @@
 """The Spark session and the shared scratch folder."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -20,6 +22,10 @@ _SESSION_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One refresh compiles several hundred classes; the default cache holds a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Stream state grows with the parcels, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -46,17 +52,21 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the folder that all executors share, named by `spark.checkpoint.dir`.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Only a local session may leave that setting out; it then gets a temporary folder that lasts as long as the process.
     """
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="cartwake-")
-        spark.sparkContext.setCheckpointDir(root)
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir() or _local_scratch(spark)
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _local_scratch(spark: SparkSession) -> str:
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    folder = tempfile.mkdtemp(prefix="cartwake-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute `df` once into the shared scratch folder and continue from there.
 
@@ -76,7 +86,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def reusable(df: DataFrame, purpose: str) -> DataFrame:
-    """`df` for a plan that reads it more than once: materialized, unless it is so small that repeating it is cheaper."""
+    """`df` for a plan that reads it more than once: materialized, unless repeating it is cheaper."""
     return df if has_small_input(df) else materialize(df, purpose)
 
 

@@ -34,6 +34,12 @@ class Table:
         """The current rows. The result stays valid when the table is written again."""
         return self._rows(self.current())
 
+    def read_as_found(self) -> DataFrame:
+        """Like `read`, but a seed shows the columns that its files really have instead of the declared ones."""
+        version = self.current()
+        is_seed = version.number == 0 and version.paths
+        return self._spark.read.parquet(*version.paths) if is_seed else self._rows(version)
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return it as read back."""
         return self._write(self.current(), rows, untouched=())

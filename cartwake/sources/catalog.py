@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.errors import MissingExportError
 from cartwake.rules import RuleBook
-from cartwake.schemas import STORED_TABLES, TABLES
+from cartwake.schemas import FEEDS, STORED_TABLES
 from cartwake.sinks.tables import Table
 from cartwake.sinks.versions import Version
 from cartwake.storage import Storage
@@ -20,8 +20,10 @@ def feed_path(data_dir: str, name: str) -> str:
 
 def stored_table(spark: SparkSession, data_dir: str, name: str) -> Table:
     """One of the stored tables; empty if it has neither been loaded nor been given a starting file."""
-    seed = feed_path(data_dir, name)
-    paths = [seed] if Storage(spark, seed).exists(seed) else []
+    storage, seed = Storage(spark, data_dir), feed_path(data_dir, name)
+    paths = [storage.absolute(seed)] if storage.exists(seed) else []
+    if not paths and not storage.exists(data_dir):
+        raise MissingExportError(f"there is no folder {data_dir}")
     return Table(spark, f"{data_dir}/{name}", Version(paths=paths, schema=STORED_TABLES[name]))
 
 
@@ -29,14 +31,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A feed or stored table under its declared schema."""
     if name in STORED_TABLES:
         return stored_table(spark, data_dir, name).read()
-    return spark.read.schema(TABLES[name]).parquet(feed_path(data_dir, name))
+    return spark.read.schema(FEEDS[name]).parquet(feed_path(data_dir, name))
 
 
-def read_as_found(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A feed or stored table with the columns it really has, for jobs that refuse an incomplete one."""
+def read_feed_as_found(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A feed with the columns it really has, for jobs that refuse an incomplete one."""
     path = feed_path(data_dir, name)
-    if name in STORED_TABLES and (table := stored_table(spark, data_dir, name)).current().number:
-        return table.read()
     if not Storage(spark, path).exists(path):
         raise MissingExportError(f"{name} is missing from {data_dir}")
     return spark.read.parquet(path)

@@ -2,6 +2,7 @@
 
 import posixpath
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,7 +27,7 @@ def land_files(files: DataFrame, folder: str) -> str:
     """Write each non-null `content` of a file listing into the new `folder`, from the executors.
 
     Files are stored under their ids, since names may repeat or be unsafe; a listing beside them keeps
-    the names and is written last. A retried task writes the same bytes again.
+    the names and is written last. Each file appears whole, so a lost or repeated task does no harm.
     """
     spark = files.sparkSession
     folder = Storage(spark, folder).absolute(folder)
@@ -38,8 +39,10 @@ def land_files(files: DataFrame, folder: str) -> str:
         system.create_dir(root)
         for batch in batches:
             for name, content in zip(batch["stored_name"].to_pylist(), batch["content"], strict=True):
-                with system.open_output_stream(posixpath.join(root, name), compression=None) as stream:
+                draft = posixpath.join(root, f".{uuid.uuid4().hex}")
+                with system.open_output_stream(draft) as stream:
                     stream.write(content.as_buffer())
+                system.move(draft, posixpath.join(root, name))
             yield batch.drop_columns("content")
 
     files.where("content IS NOT NULL").select(

@@ -70,7 +70,7 @@ def parse_pages(pages: DataFrame, order: StructType = ORDER) -> DataFrame:
     """
     orders = record(pageInfo=record(hasNextPage=FLAG, endCursor=TEXT), edges=ArrayType(record(node=order)))
     # A member of an unexpected type also marks a parse as damaged. Only then is the syntax checked on its own.
-    is_whole = _is_one_object(F.col("parsed")) | _is_one_object(_parse(record(errors=TEXT)))
+    is_whole = _is_one_object(F.col("parsed")) | F.exists(F.array(_parse(record(errors=TEXT))), _is_one_object)
     failure = """
         CASE
             WHEN http_status IS NULL THEN 'no response'
@@ -106,7 +106,8 @@ def page_orders(parsed: DataFrame) -> DataFrame:
         ),
     )
     times = {"created_at": "node.createdAt", "updated_at": "node.updatedAt", "cancelled_at": "node.cancelledAt"}
-    return nodes.withColumns({name: utc_time(text) for name, text in times.items()} | {"fulfillments": fulfillments}).selectExpr(
+    typed = nodes.withColumns({name: utc_time(text) for name, text in times.items()} | {"fulfillments": fulfillments})
+    return typed.selectExpr(
         "page_id",
         "index + 1L AS position",
         "fetched_at AS landed_at",

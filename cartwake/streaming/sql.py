@@ -14,7 +14,8 @@ FROM {CURRENT_PAGE_ORDERS}
 
 HOURLY_ORDERS = f"""
 SELECT date_trunc('hour', updated_at) AS hour_start, source_name, count(DISTINCT (order_id, updated_at)) AS updates,
-    count(DISTINCT order_id) AS order_count, count(DISTINCT order_id) FILTER (cancelled_at IS NOT NULL) AS cancelled_orders
+    count(DISTINCT order_id) AS order_count,
+    count(DISTINCT order_id) FILTER (cancelled_at IS NOT NULL) AS cancelled_orders
 FROM {VERSIONS} GROUP BY ALL
 """
 
@@ -26,7 +27,8 @@ WITH last_rows AS (
     WINDOW same_parcel AS (PARTITION BY parcel)
     ORDER BY file_id DESC, row_no DESC
 )
-SELECT parcel AS awb, carrier, file_id, {common_status(trimmed("status"))} AS status, sightings, had_problem FROM last_rows
+SELECT parcel AS awb, carrier, file_id, {common_status(trimmed("status"))} AS status, sightings, had_problem
+FROM last_rows
 """
 
 TRACKING_MATCHES = f"""

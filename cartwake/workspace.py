@@ -14,7 +14,7 @@ from cartwake.session import scratch_path
 from cartwake.settings import DEFAULTS, Settings
 from cartwake.sinks.reports import Report
 from cartwake.sinks.tables import Table
-from cartwake.sources.catalog import read_as_found, read_table, stored_table
+from cartwake.sources.catalog import read_feed_as_found, read_table, stored_table
 
 
 @dataclass(frozen=True)
@@ -50,13 +50,11 @@ class Workspace:
             return conform(self.given_feeds[name], FEEDS[name])
         return read_table(self.spark, self.data_dir, name)
 
-    def as_found(self, name: str) -> DataFrame:
-        """A feed or stored table with the columns it really has, so that missing ones can be refused."""
+    def feed_as_found(self, name: str) -> DataFrame:
+        """A feed with the columns it really has, so that missing ones can be refused."""
         if name in self.given_feeds:
             return self.given_feeds[name]
-        if name in STORED_TABLES and (table := self.table(name)).current().number:
-            return table.read()
-        return read_as_found(self.spark, self.data_dir, name)
+        return read_feed_as_found(self.spark, self.data_dir, name)
 
     def table(self, name: str) -> Table:
         seed = stored_table(self.spark, self.data_dir, name).current() if name in STORED_TABLES else None

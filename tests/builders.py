@@ -39,8 +39,10 @@ _BACKFILL_HEADERS = {
 _RULES_BY_PRIORITY = [
     *_rules("status", "Mylerz", "equals", {"Delivered": "Delivered", "Undelivered": "OFR"}),
     *_rules("status", "Aramex", "equals", {"Paid": "Delivered", "Data Received": "Order Created", "Lost": "Lost"}),
-    *_rules("status", "Bosta", "equals", {"Delivered": "Delivered", "Not Found": "Not Found", "On hold": "In Progress"}),
-    *_rules("header", "Mylerz", "equals", {"Tracking Number": "awb", "Reference Number": "order_ref", "Status": "status"}),
+    *_rules("status", "Bosta", "equals", {"Delivered": "Delivered", "Not Found": "Not Found"}),
+    *_rules("status", "Bosta", "equals", {"On hold": "In Progress"}),
+    *_rules("header", "Mylerz", "equals", {"Tracking Number": "awb", "Reference Number": "order_ref"}),
+    *_rules("header", "Mylerz", "equals", {"Status": "status"}),
     *_rules("header", "Aramex", "equals", {"AWB": "awb", "Status": "status", "Destination City": "hub"}),
     *_rules("header", "Bosta", "equals", {"Tracking Number": "awb", "Delivery State": "status", "Type": "order_type"}),
     *_rules("header", "Backfill", "equals", _BACKFILL_HEADERS),
@@ -80,7 +82,8 @@ def frame(spark: SparkSession, table: str, *rows: dict) -> DataFrame:
 def tuples(spark: SparkSession, columns: str, rows: Sequence[tuple]) -> DataFrame:
     """Rows under a schema written as DDL."""
     schema = StructType.fromDDL(columns)
-    return spark.createDataFrame(arrow_table(schema, [dict(zip(schema.names, row, strict=True)) for row in rows]), schema)
+    named_rows = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(arrow_table(schema, named_rows), schema)
 
 
 def numbered(*rows: dict, file_id: int = 1, **common) -> list[dict]:
@@ -125,7 +128,8 @@ def page_body(*nodes: dict, has_next_page: bool | None = False, **members) -> st
 
 
 def page(page_id: int, body: str | None, **fields) -> dict:
-    return {"page_id": page_id, "poll_id": page_id, "page_no": 1, "fetched_at": NOON, "http_status": 200, "body": body, **fields}
+    fetch = {"poll_id": page_id, "page_no": 1, "fetched_at": NOON, "http_status": 200}
+    return {"page_id": page_id, "body": body, **fetch, **fields}
 
 
 def order_node(order: dict) -> dict:
@@ -138,9 +142,12 @@ def order_node(order: dict) -> dict:
         return None if amount is None else {"shopMoney": {"amount": amount}}
 
     def item(line: dict) -> dict:
-        kept = {name: line.get(name) for name in ("name", "title", "sku", "quantity")}
-        priced = {"currentQuantity": line.get("current_quantity"), "originalUnitPriceSet": money(line.get("unit_price"))}
-        return {"node": kept | priced | {"product": {"productType": line.get("product_type")}}}
+        renamed = {
+            "currentQuantity": line.get("current_quantity"),
+            "originalUnitPriceSet": money(line.get("unit_price")),
+            "product": {"productType": line.get("product_type")},
+        }
+        return {"node": {name: line.get(name) for name in ("name", "title", "sku", "quantity")} | renamed}
 
     def fulfillment(entry: dict) -> dict:
         place = {"id": entry.get("location_id")}

@@ -41,7 +41,8 @@ def _equal(actual, expected) -> bool:
 def assert_same_rows(result: DataFrame, expected: duckdb.DuckDBPyRelation | DataFrame) -> None:
     assert sorted(result.columns) == sorted(expected.columns)
     actual_rows = _ordered(result.columns, result.collect())
-    expected_rows = _ordered(expected.columns, expected.collect() if isinstance(expected, DataFrame) else expected.fetchall())
+    fetch = expected.collect if isinstance(expected, DataFrame) else expected.fetchall
+    expected_rows = _ordered(expected.columns, fetch())
     for actual, wanted in zip(actual_rows, expected_rows, strict=False):
         differences = {name: (actual[name], wanted[name]) for name in wanted if not _equal(actual[name], wanted[name])}
         assert not differences, f"(actual, expected) {differences} in {wanted}"

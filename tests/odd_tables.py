@@ -22,7 +22,8 @@ from tests.builders import (
 
 BLANKS = [None, None, "", " ", "\xa0", "nan", "None", " NULL\n"]
 WORDS = ["a", "b", "A", "a  b", "a b", "x, y", 'say "hi"', "two\nlines", "cr\r\nlf", "نص", "007", "back\\slash", "😀"]
-NUMBERS = ["1", "2", "2.0", "2.5", "-3", "0", "0.125", "10.005", "1e2", "+.5", "7.", "1,250", "2 pcs", "12d", "1e14", "٣"]
+NUMBERS = ["1", "2", "2.0", "2.5", "-3", "0", "0.125", "10.005", "1e2", "+.5", "7."]
+NUMBERS += ["1,250", "2 pcs", "12d", "1e14", "٣"]
 ORDER_IDS = [str(number) for number in range(1, 41)]
 AWBS = [f"77{number}" for number in range(40)]
 ODD_AWBS = ["771.0", "772.0.0", "773 .0", "7.74e+2", "7.759E+2", "ab 12", "1e+18", "0077", ".0", "nan.0", "n an"]
@@ -30,23 +31,31 @@ PHONES = ["01000000001", "+201000000001", "1000000002", "000000003", "+20 100 00
 HUBS = ["Alexandria", "alexandrya", "alexandryaa", "nasr city", "City Nasr", "nasr  city", "giza", "gize", "مدينة نصر"]
 LONG_HUBS = ["sixth of october city", "sixth of octobar city", "city of sixth octobre", "sixth october city"]
 REASONS = ["A04 refused", "A99 refused", "A99 A04", "a04", "(U13)", "xA04", "A04_", "نA04", "NO ANSWER", "gate locked"]
-DATE_TEXTS = [
-    *("46023", "46023.9", "-1", "100000", "20260101", "03/04/2026", "3/4/2026 1:2", "13-04-2026", "04-13-2026, 23:59:59"),
-    *("2026-3-4", "2026-03-04T10:00", "31/02/2026", "03/04/2026 24:00", "03/04/26", "3/4-2026", "8 Aug 2026", "2026/03/04"),
-]
-ERP_TIMES = ["2026-03-08 02:30:00", "2026-03-08", "3/8/2026", "2026-02-30", "13/1/2026", "2026-3-8", "2026-03-08 25:00:00"]
+DATE_TEXTS = ["46023", "46023.9", "03/04/2026", "3/4/2026 1:2", "13-04-2026", "04-13-2026, 23:59:59", "2026-3-4"]
+DATE_TEXTS += ["2026-03-04T10:00", "-1", "100000", "20260101", "31/02/2026", "03/04/2026 24:00", "03/04/26"]
+DATE_TEXTS += ["3/4-2026", "8 Aug 2026", "2026/03/04"]
+ERP_TIMES = ["2026-03-08 02:30:00", "2026-03-08", "3/8/2026"]
+ERP_TIMES += ["2026-02-30", "13/1/2026", "2026-3-8", "2026-03-08 25:00:00"]
 STATUSES = ["Delivered", "Delivered", "Returned", "Returned", "Exchanged", "Lost", "In Progress", "OFR", "Not Found"]
 WORDINGS = ["Delivered", "delivered", "Undelivered", "OFR", "Paid", "Data Received", "Lost", "Not Found", "On hold"]
 SKUS = ["K1", "L2", "k1", "X9", "K1+X9", "K1 + L2", "+", "L2++nan"]
 PRODUCTS = ["[K1] Kettle", "[K1]  Kettle", "[ l2 ] Lamp", "[X9 no end", "[] x", "[BWA] Bosta Delivery", "Total"]
-TAGS = ["Order Confirmed", "no answer", "deposit", "pickup", "arcade", "Pickup arcade", "TEST", "contest", "aramex bosta"]
+TAGS = ["Order Confirmed", "no answer", "deposit", "pickup", "arcade", "Pickup arcade", "TEST", "contest"]
+TAGS += ["aramex bosta", "Aramex"]
 FILE_NAMES = [MYLERZ_FILE, ARAMEX_FILE, BOSTA_FILE, ARAMEX_FILE.upper(), "download.xlsx"]
 # Around Cairo's changes of daylight saving, the start of the loads, and today's cut-off.
 TIMES = [
-    *(datetime(2026, 4, 23, 21, 30), datetime(2026, 4, 24, 20, 45), datetime(2026, 3, 8, 0, 30), datetime(2026, 8, 1)),
-    *(datetime(2026, 7, 31, 23, 59, 59), datetime(2026, 10, 29, 21, 30), datetime(2026, 11, 15, 11, 59), datetime(2026, 11, 15, 12)),
+    datetime(2026, 4, 23, 21, 30),
+    datetime(2026, 4, 24, 20, 45),
+    datetime(2026, 3, 8, 0, 30),
+    datetime(2026, 8, 1),
+    datetime(2026, 7, 31, 23, 59, 59),
+    datetime(2026, 10, 29, 21, 30),
+    datetime(2026, 11, 15, 11, 59),
+    datetime(2026, 11, 15, 12),
 ]
-DAYS = [date(2025, 2, 28), date(2025, 12, 31), *(date(2026, 1, day) for day in (1, 2, 4, 5, 7)), date(2026, 7, 30), date(2026, 8, 3)]
+DAYS = [date(2025, 2, 28), date(2025, 12, 31), date(2026, 7, 30), date(2026, 8, 3)]
+DAYS += [date(2026, 1, day) for day in (1, 2, 4, 5, 7)]
 AMOUNTS = [Decimal(text) for text in ("0.00", "10.00", "10.10", "20.00", "-5.00")]
 
 
@@ -73,6 +82,8 @@ class _Draw(random.Random):
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     draw = _Draw(seed)
     versions = [_version(draw, number) for number in range(120)]
+    sold = [*ORDER_IDS[5:], *map(str, range(100, 200)), "nan", ""]
+    picked = [*ORDER_IDS, *map(str, range(180, 230)), " 7"]
     return {
         "lookup_rules": RULES,
         "order_versions": versions + versions[:15],
@@ -83,9 +94,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "transfer_lines": [_transfer(draw, file_id, 5000 * step) for file_id in range(14) for step in range(1, 25)],
         "erp_orders": [_sale(draw, file_id, row_no) for file_id in range(14) for row_no in range(1, 15)],
         "report_notes": [_note(draw, note_id) for note_id in range(80)],
-        "stored_orders": [_stored_order(draw, order_id) for order_id in [*ORDER_IDS[5:], *map(str, range(100, 200)), "nan", ""]],
-        "stored_shipments": [_stored_shipment(draw, awb) for awb in [*AWBS, *map(str, range(150)), " 771", ""]],
-        "warehouse_orders": [_warehouse_order(draw, order_id) for order_id in [*ORDER_IDS, *map(str, range(180, 230)), " 7"]],
+        "stored_orders": [_stored_order(draw, order_id) for order_id in sold],
+        "stored_shipments": [_stored_shipment(draw, awb) for awb in [*AWBS, *map(str, range(700)), " 771", ""]],
+        "warehouse_orders": [_warehouse_order(draw, order_id) for order_id in picked],
     }
 
 
@@ -139,7 +150,8 @@ def _pages(draw: _Draw) -> list[dict]:
         page_no = draw.choice([page_id % 2 + 1] * 8 + [1, 3])
         members = draw.choice([{}] * 10 + [{"errors": None}, {"errors": []}, {"errors": "busy"}])
         body = page_body(*nodes, has_next_page=draw.choice([page_no == 1] * 8 + [True, None]), **members)
-        body = draw.choice([body] * 30 + [f" {body}\n", body[:-1], body + "}", body + body, f"[{body}]", "null", "{}", "", None])
+        odd_bodies = [f" {body}\n", body[:-1], body + "}", body + body, f"[{body}]", "null", "{}", "", None]
+        body = draw.choice([body] * 30 + odd_bodies)
         status = draw.choice([200] * 15 + [502, None])
         pages.append(page(page_id, body, poll_id=page_id // 2, page_no=page_no, http_status=status))
     return pages
@@ -147,7 +159,8 @@ def _pages(draw: _Draw) -> list[dict]:
 
 def _files(draw: _Draw) -> list[dict]:
     names = [TRANSFER_FILE, TRANSFER_FILE.replace(").", ") (2)."), SALES_FILE] * 4
-    names += ["~$" + TRANSFER_FILE, TRANSFER_FILE.upper(), *FILE_NAMES, "mylerz.pdf", "Orders_Export.XLS", "mylerz.xlsx "]
+    names += ["~$" + TRANSFER_FILE, TRANSFER_FILE.upper(), *FILE_NAMES]
+    names += ["mylerz.pdf", "Orders_Export.XLS", "mylerz.xlsx "]
     folders = ["erp/a", "erp/b", "erp/c", "shipping/a", "inbox/a"]
     return [
         {"file_id": file_id, "folder": draw.choice(folders), "file_name": name, "modified_at": draw.choice(TIMES[:2])}
@@ -156,7 +169,8 @@ def _files(draw: _Draw) -> list[dict]:
 
 
 def _sheet(draw: _Draw, file_id: int, sheet_no: int) -> list[dict]:
-    headers = ["Tracking Number", "Tracking\xa0Number", "Reference Number", "AWB", "Status", "status", "Date Shipped", "Status Date"]
+    headers = ["Tracking Number", "Tracking\xa0Number", "Reference Number", "AWB", "Status", "status"]
+    headers += ["Date Shipped", "Status Date"]
     cells = [*ODD_AWBS, "2026-01-05", "12/1/2025", "2025-11-30", "2026-1-5"] * 3 + ["my REFERENCE number"]
     place = {"file_id": file_id, "sheet_no": sheet_no, "file_name": draw.choice(FILE_NAMES + [MYLERZ_FILE] * 3)}
     place["sheet"] = draw.choice(["Detailed Data", "Shipping Companies"])
