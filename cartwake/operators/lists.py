@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.operators.columns import quoted
-from cartwake.operators.skew import skew_join
-from cartwake.session import materialize
+from cartwake.operators.skew import mark_members
 
 # The most rows of one group that are ever collected as they are.
 SMALL_GROUP_ROWS = 1_000
@@ -26,10 +25,14 @@ def with_row_sequence(df: DataFrame) -> DataFrame:
 
 
 def split_by_group_size(df: DataFrame, key: str, small_rows: int = SMALL_GROUP_ROWS) -> tuple[DataFrame, DataFrame]:
-    """The rows whose non-null `key` has at most `small_rows` rows, and all the others."""
-    large_keys = df.groupBy(key).count().where(f"count > {small_rows}").select(key, F.lit(True).alias("_large"))
-    marked = skew_join(df, materialize(large_keys, "large-groups"), [key], spread_by=["seq"])
-    return marked.where("_large IS NULL").drop("_large"), marked.where("_large").drop("_large")
+    """The rows whose `key` has at most `small_rows` rows, and all the others. Null is a key too.
+
+    Groups are counted by hash. A collision can only make a small group count as large, which does no harm.
+    """
+    hashed = df.withColumn("_group", F.xxhash64(key))
+    large_groups = hashed.groupBy("_group").count().where(f"count > {small_rows}").select("_group")
+    marked = mark_members(hashed, large_groups, "_large", spread_by=["seq"])
+    return marked.where("NOT _large").drop("_group", "_large"), marked.where("_large").drop("_group", "_large")
 
 
 def first_sightings(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

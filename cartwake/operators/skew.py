@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.operators.columns import quoted, stack
-from cartwake.session import has_small_input, reusable, shuffle_partitions, will_be_broadcast
+from cartwake.session import has_small_input, materialize, reusable, shuffle_partitions, will_be_broadcast
 
 # A key with fewer rows is never worth splitting, whatever its share.
 _MIN_HOT_ROWS = 500
 _MAX_HOT_KEYS = 5_000
 # Salts are hashed to tasks; with only one each, some tasks would get several and others none.
 _SALTS_PER_TASK = 8
+_MAX_LISTED_MEMBERS = 5_000
 
 
 def _key_hash(keys: Sequence[str]) -> str:
@@ -85,6 +86,23 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, hot: HotKeys, spread_by: S
     return salted.join(lookup.withColumn("_salt", every_salt), [*hot.keys, "_salt"], how).drop("_salt")
 
 
+def mark_members(
+    df: DataFrame, members: DataFrame, name: str, spread_by: Sequence[str], listed_at_most: int = _MAX_LISTED_MEMBERS
+) -> DataFrame:
+    """Add `name`: whether a row's value is in `members`, a table of one integer column without repeats or nulls.
+
+    A short list becomes part of the plan, where it costs no join and can reach the scan. A long one is joined.
+    """
+    (column,) = members.columns
+    listed = members.take(listed_at_most + 1)
+    if len(listed) <= listed_at_most:
+        values = ", ".join(f"{value}L" for (value,) in listed)
+        return df.withColumn(name, F.expr(f"{quoted(column)} IN ({values})" if listed else "false"))
+    # Once stored, the members have a known size, so that the planner can still broadcast them if they fit.
+    marks = materialize(members, "members").withColumn(name, F.lit(True))
+    return skew_join(df, marks, [column], spread_by).withColumn(name, F.isnotnull(name)).select(*df.columns, name)
+
+
 def with_group_figures(df: DataFrame, keys: Sequence[str], spread_by: Sequence[str], *figures: Column) -> DataFrame:
     """Add aggregates of each row's group (by non-null `keys`) without bringing a group into one task."""
     df = reusable(df, "grouped")

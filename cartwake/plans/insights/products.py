@@ -12,7 +12,7 @@ from cartwake.operators.columns import named
 from cartwake.operators.keys import one_per_key, top_rows
 from cartwake.plans.insights.facts import outbound, sold_lines, standing_orders
 from cartwake.plans.storefront.orders import read_current_orders
-from cartwake.session import materialize
+from cartwake.session import materialize, reusable
 from cartwake.sources.catalog import read_rules, read_table
 
 
@@ -23,6 +23,7 @@ def top_products_by_month(spark: SparkSession, data_dir: str, places: int = 10)
         .groupBy(month_of("created_date").alias("month"), "sku")
         .agg(*named(units="sum(quantity)", revenue="sum(item_total)"))
     )
+    skus = reusable(skus, "monthly-skus")
     months = skus.groupBy("month").agg(*named(month_revenue="sum(revenue)"))
     best = top_rows(skus, ["month"], [F.desc("revenue"), "sku"], places, "place")
     return best.join(months, "month").selectExpr(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartwake.functions.dates import erp_time
 from cartwake.functions.identifiers import warehouse_order_id
 from cartwake.functions.numbers import number_or_zero, plain_number
-from cartwake.functions.text import empty_to_null, tidy
+from cartwake.functions.text import tidy
 from cartwake.notices import report_figures
 from cartwake.operators.columns import amounts_as_double, named, stack
 from cartwake.operators.keys import keyed_batch
@@ -56,8 +56,7 @@ def consolidate(lines: DataFrame, small_rows: int = SMALL_GROUP_ROWS) -> DataFra
     """
     cells = with_row_sequence(lines.withColumnRenamed("reference", "awb")).select(
         "seq",
-        # An empty text stands in for the missing id, which may well be the largest group.
-        F.coalesce(warehouse_order_id("source_document"), F.lit("")).alias("order_id"),
+        warehouse_order_id("source_document").alias("order_id"),
         number_or_zero("quantity").alias("quantity"),
         erp_time("scheduled_date").alias("earliest"),
         *(tidy(name).alias(name) for name in ("product", *_LINE_TEXTS, *_ORDER_TEXTS)),
@@ -91,7 +90,7 @@ def consolidate(lines: DataFrame, small_rows: int = SMALL_GROUP_ROWS) -> DataFra
         ),
     )
     texts = joined_distinct("products", _PRODUCT_TEXTS) | joined_distinct("headers", _ORDER_TEXTS)
-    return orders.withColumns(texts | {"order_id": empty_to_null("order_id")}).selectExpr(*WAREHOUSE_ORDERS.names)
+    return orders.withColumns(texts).selectExpr(*WAREHOUSE_ORDERS.names)
 
 
 def product_totals(lines: DataFrame, settings: Settings) -> DataFrame:

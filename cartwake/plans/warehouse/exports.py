@@ -12,9 +12,8 @@ from cartwake.notices import describe_rows
 from cartwake.operators.columns import conform, exclude_rows, named, require_columns
 from cartwake.operators.keys import duplicate_keys
 from cartwake.operators.ordered import fill_down
-from cartwake.operators.skew import skew_join
+from cartwake.operators.skew import mark_members
 from cartwake.schemas import FEEDS
-from cartwake.session import reusable
 from cartwake.settings import DEFAULTS, Settings
 from cartwake.sources.catalog import read_table
 
@@ -57,9 +56,7 @@ def newest_exports(files: DataFrame, required_feeds: Sequence[str] = ()) -> Data
 
 def rows_of_exports(rows: DataFrame, exports: DataFrame) -> DataFrame:
     """The `rows` that come from one of `exports`; rows of superseded files are dropped."""
-    # Once stored, the ids have a known size, and `rows` are not shuffled if there are few enough to broadcast.
-    file_ids = reusable(exports.select("file_id"), "picked-files")
-    return skew_join(rows, file_ids, ["file_id"], spread_by=["row_no"], how="inner")
+    return mark_members(rows, exports.select("file_id"), "picked", spread_by=["row_no"]).where("picked").drop("picked")
 
 
 def accept_export(rows: DataFrame, feed_table: str, required: Sequence[str]) -> DataFrame:

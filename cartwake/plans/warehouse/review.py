@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.functions.identifiers import phone_validation, sales_key
-from cartwake.functions.text import empty_to_null, tidy_collapsed
+from cartwake.functions.text import tidy_collapsed
 from cartwake.notices import log
 from cartwake.operators.columns import named, stack
 from cartwake.operators.keys import require_unique
@@ -47,9 +47,7 @@ _SHOWN_CELLS = (
 def review_cells(lines: DataFrame, settings: Settings) -> DataFrame:
     """The collapsed cells that the review shows, with continuation lines attached to their document."""
     cells = with_row_sequence(attach_continuation_lines(lines, settings))
-    cells = cells.select("seq", *(tidy_collapsed(name).alias(name) for name in (_DOCUMENT, *_SHOWN_CELLS)))
-    # An empty text stands in for the missing document, which may well be the largest group.
-    return cells.fillna("", [_DOCUMENT])
+    return cells.select("seq", *(tidy_collapsed(name).alias(name) for name in (_DOCUMENT, *_SHOWN_CELLS)))
 
 
 def summarize_documents(cells: DataFrame, small_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
@@ -65,7 +63,7 @@ def summarize_documents(cells: DataFrame, small_rows: int = SMALL_GROUP_ROWS) ->
         bounded.groupBy(_DOCUMENT)
         .agg(*headers, rows_in_order(_LINE_CELLS).alias("lines"))
         .withColumns(joined_distinct("lines", _LINE_CELLS, separator="\n"))
-        .select(empty_to_null(_DOCUMENT).alias(_DOCUMENT), *_SHOWN_CELLS)
+        .select(_DOCUMENT, *_SHOWN_CELLS)
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cartwake.operators.ordered import OrderedGroups, fill_down, sort_and_number
-from cartwake.operators.skew import HotKeys, rank_by_count, skew_join
+from cartwake.operators.skew import HotKeys, mark_members, rank_by_count, skew_join
 from cartwake.plans.deliveries.reconciliation import order_to_delivery
 from cartwake.plans.insights.customers import customer_return_history
 from cartwake.plans.insights.orders import suspected_duplicate_orders
@@ -54,6 +54,14 @@ def test_a_salted_join_gives_no_task_a_whole_hot_key(spark, facts, as_if_large,
     assert max(task_rows.values()) < HOT_ROWS / 2
 
 
+@pytest.mark.parametrize("members", [[], [3], [3, 5, 99]])
+def test_members_are_marked_alike_by_list_and_by_join(spark, facts, as_if_large, members):
+    rows = facts.selectExpr("id", "bigint(coalesce(value, 3)) AS value")
+    table = tuples(spark, "value bigint", [(member,) for member in members])
+    marked = mark_members(rows, table, "member", spread_by=["id"], listed_at_most=1)
+    assert rows_of(marked) == [(number, value, value in members) for number, value in rows_of(rows)]
+
+
 @pytest.mark.parametrize("include_own", [False, True])
 def test_folding_slices_equals_one_window(facts, include_own):
     rows = facts.selectExpr("key", "id", "value AS total", "value AS peak", "value AS latest")
