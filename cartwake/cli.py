@@ -115,7 +115,7 @@ def _line_table(workspace: Workspace, args: argparse.Namespace) -> None:
 
 def _load_warehouse(workspace: Workspace, args: argparse.Namespace) -> None:
     """Consolidate the newest transfer exports and upsert them into the warehouse table."""
-    load_warehouse_orders(workspace)
+    load_warehouse_orders(workspace, args.fill_down)
 
 
 def _review(workspace: Workspace, args: argparse.Namespace) -> None:
@@ -203,7 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     export = add_start(add(_export_lines), required=True)
     export.add_argument("--applies-to", choices=("created_at", "updated_at"), default="updated_at")
     add(_line_table)
-    add(_load_warehouse, "erp")
+    add(_load_warehouse, "erp").add_argument("--fill-down", action="store_true", help="attach continuation lines")
     add(_review, "erp")
     add(_order_deliveries)
     add_start(add(_refresh, "carrier", "erp"), required=False)

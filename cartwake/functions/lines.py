@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwake.functions.classifiers import catalogue_name
 from cartwake.functions.numbers import NUMBER, number_or_zero, or_zero, plain_number
-from cartwake.functions.text import ColumnOrName, blank_to_null, column, empty_to_null, tidy
+from cartwake.functions.text import ColumnOrName, blank_to_null, column, empty_to_null, strip, tidy
 from cartwake.rules import RuleBook
 
 # Wide enough for any price times any quantity.
@@ -77,6 +77,23 @@ def bundle_parts(sku: ColumnOrName) -> Column:
     return F.transform(F.split(sku, f"[{_BUNDLE_SIGN}]"), tidy)
 
 
+def bundle_shares(total: ColumnOrName, part_count: Column) -> Column:
+    """The parts' amounts for a bundle whose total was typed by hand, of which only digits and points are read.
+
+    `100+50` gives the parts their amounts by position, and further parts 0. A single amount is shared equally.
+    """
+    total = F.coalesce(total, F.lit(""))
+    pieces = F.filter(F.split(total, f"[{_BUNDLE_SIGN}]"), lambda piece: strip(piece) != "")
+
+    def share(place: Column) -> Column:
+        is_itemised = total.contains(_BUNDLE_SIGN)
+        written = F.when(is_itemised, F.get(pieces, place)).otherwise(total)
+        amount = number_or_zero(F.regexp_replace(written, r"[^\d.]", ""))
+        return amount.cast("double") / F.when(is_itemised, 1).otherwise(part_count)
+
+    return F.transform(F.sequence(F.lit(0), part_count - 1), share)
+
+
 def priced_lines(lines: ColumnOrName, rules: RuleBook) -> Column:
     """`order_lines` as (sku, product, product_type, quantity, item_total, is_bundle), named from the catalogue."""
     return F.transform(

@@ -24,8 +24,8 @@ from cartwake.session import checkpoint, materialize, shuffle_partitions
 Fold = Literal["sum", "max", "last"]
 _FOLDS = {"sum": F.sum, "max": F.max, "last": partial(F.last, ignorenulls=True)}
 
+# A slice's number rises with the order. It is null for a group that is left whole.
 _SLICE = "_slice"
-_WHOLE_GROUP = -1
 
 FILL_BLOCK_ROWS = 8192
 
@@ -48,7 +48,7 @@ class OrderedGroups:
         ranges = df.where(hot.rows).repartitionByRange(shuffle_partitions(df.sparkSession), *self.keys, *self.order)
         # Range bounds come from a sample, so they are fixed by writing the slices down.
         sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
-        return stack(df.where(~hot.rows).withColumn(_SLICE, F.lit(_WHOLE_GROUP)), sliced)
+        return stack(df.where(~hot.rows), sliced)
 
     def fold(self, df: DataFrame, folds: Mapping[str, Fold], include_own: bool = False) -> DataFrame:
         """Replace each column in `folds` by its fold over the group's earlier rows; null if there are none."""
@@ -56,7 +56,7 @@ class OrderedGroups:
         if _SLICE not in df.columns:
             return _fold_over(df, folds, Window.partitionBy(*self.keys).orderBy(*self.order), end)
         summaries = (
-            df.where(f"{_SLICE} != {_WHOLE_GROUP}")
+            df.where(f"{_SLICE} IS NOT NULL")
             .groupBy(*self.keys, _SLICE)
             .agg(*(self._summary(name, fold).alias(name) for name, fold in folds.items()))
         )
@@ -82,7 +82,7 @@ def fill_down(
 ) -> DataFrame:
     """Give each blank cell the nearest non-blank cell above it in the same file, at any distance.
 
-    Row numbers are unique and not negative, so blocks of them are ready-made slices of a bounded size.
+    Row numbers are unique within a file, so blocks of them are ready-made slices of a bounded size.
     """
     blocks = df.withColumns(
         {name: blank_to_null(name) for name in columns} | {_SLICE: F.expr(f"{quoted(row_no)} DIV {block_rows}")}

@@ -4,21 +4,26 @@ One reseller, one town, one standing ERP document or one catch-up file can each
 Such keys are found with a fixed-size sketch, and only their rows are spread over several tasks.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwake.functions.lookups import lookup
 from cartwake.operators.columns import quoted, stack
-from cartwake.session import has_small_input, materialize, reusable, shuffle_partitions, will_be_broadcast
+from cartwake.session import materialize, shuffle_partitions
+from cartwake.sizing import has_small_input, input_bytes, reusable, will_be_broadcast
 
 # A key with fewer rows is never worth splitting, whatever its share.
 _MIN_HOT_ROWS = 500
 _MAX_HOT_KEYS = 5_000
-# Salts are hashed to tasks; with only one each, some tasks would get several and others none.
-_SALTS_PER_TASK = 8
+# Shares are estimated from the rows in about this much input, which keeps the sketches of a huge table small.
+_ESTIMATE_FROM_BYTES = 2**30
+# Salts are hashed to tasks, so it takes many per task to even out: with a hundred, loads differ by about a tenth.
+_SALTS_PER_TASK = 100
 _MAX_LISTED_MEMBERS = 5_000
 
 
@@ -28,62 +33,69 @@ def _key_hash(keys: Sequence[str]) -> str:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys, by hash, that would fill more than half of a task on their own. Null can be one of them.
+    """The keys that would fill more than half of a task on their own. Null can be one of them.
 
     They only decide how work is divided: a key that is missed or listed needlessly changes no result.
     """
 
-    keys: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
+    keys: Sequence[str]
+    # Each hot key's estimated share of the rows, by its hash.
+    shares: Mapping[int, float]
 
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Read the key columns of `df` once. Each task sends one sketch, and no rows are shuffled."""
         most = min(2 * shuffle_partitions(df.sparkSession), _MAX_HOT_KEYS)
+        if _ESTIMATE_FROM_BYTES < (size := input_bytes(df)) < math.inf:
+            df = df.sample(_ESTIMATE_FROM_BYTES / size, seed=0)
         sketch = f"approx_top_k({_key_hash(keys)}, {most}, {max(16 * most, 1024)})"
         frequent, row_count = df.selectExpr(sketch, "count(*)").first()
         threshold = max(row_count / most, _MIN_HOT_ROWS)
-        return cls(tuple(keys), tuple(item for item, count in frequent if count >= threshold))
+        return cls(keys, {item: count / row_count for item, count in frequent if count >= threshold})
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.shares)
 
     @property
     def rows(self) -> Column:
         """True for the rows of a hot key."""
-        return F.expr(f"{_key_hash(self.keys)} IN ({', '.join(f'{value}L' for value in self.hashes)})")
+        return F.expr(f"{_key_hash(self.keys)} IN ({', '.join(f'{value}L' for value in self.shares)})")
+
+    def parts(self, in_all: int) -> Column:
+        """Into how many parts to cut the row's key: its share of `in_all` if it is hot, else one."""
+        counts = {str(value): math.ceil(share * in_all) for value, share in self.shares.items()}
+        return F.when(self.rows, lookup(F.expr(f"string({_key_hash(self.keys)})"), counts, "int")).otherwise(1)
 
 
 def skew_join(
     facts: DataFrame,
-    lookup: DataFrame,
+    details: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: Literal["inner", "left", "full"] = "left",
 ) -> DataFrame:
-    """`facts.join(lookup, keys, how)` for facts in which a key may be hot and a lookup of any size.
+    """`facts.join(details, keys, how)` for facts in which a key may be hot, and details of any size.
 
-    A hot key's facts are salted by `spread_by`, columns that tell its rows apart, and only its lookup
-    rows are repeated. The salt is a hash, so a retried task sends every row where it went before.
+    A hot key's facts are salted by `spread_by`, columns that tell its rows apart, and only its details
+    are repeated. The salt is a hash, so a retried task sends every row where it went before.
     Finding the hot keys reads the facts' key columns, so facts that are costly to compute should be `reusable`.
     """
     keys = list(keys)
-    harmless = has_small_input(facts) or (how != "full" and will_be_broadcast(lookup))
+    harmless = has_small_input(facts) or (how != "full" and will_be_broadcast(details))
     hot = None if harmless else HotKeys.find(facts, keys)
     if not hot:
-        return facts.join(lookup, keys, how)
+        return facts.join(details, keys, how)
     if how == "full":
-        unmatched = lookup.join(facts.select(*keys).distinct(), keys, "left_anti")
-        return stack(_salted_join(facts, lookup, hot, spread_by, "left"), unmatched)
-    return _salted_join(facts, lookup, hot, spread_by, how)
+        unmatched = details.join(facts.select(*keys).distinct(), keys, "left_anti")
+        return stack(_salted_join(facts, details, hot, spread_by, "left"), unmatched)
+    return _salted_join(facts, details, hot, spread_by, how)
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, hot: HotKeys, spread_by: Sequence[str], how: str) -> DataFrame:
-    parts = _SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
-    own_salt = F.when(hot.rows, F.expr(f"int(pmod({_key_hash(spread_by)}, {parts}))")).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot.rows, parts - 1).otherwise(0)))
-    salted = facts.withColumn("_salt", own_salt)
-    return salted.join(lookup.withColumn("_salt", every_salt), [*hot.keys, "_salt"], how).drop("_salt")
+def _salted_join(facts: DataFrame, details: DataFrame, hot: HotKeys, spread_by: Sequence[str], how: str) -> DataFrame:
+    parts = hot.parts(_SALTS_PER_TASK * shuffle_partitions(facts.sparkSession))
+    salted = facts.withColumn("_salt", F.pmod(F.expr(_key_hash(spread_by)), parts).cast("int"))
+    repeated = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(repeated, [*hot.keys, "_salt"], how).drop("_salt")
 
 
 def mark_members(

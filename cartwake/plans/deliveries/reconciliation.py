@@ -11,9 +11,9 @@ from cartwake.operators.keys import one_per_key
 from cartwake.operators.ordered import sort_and_number
 from cartwake.operators.skew import skew_join
 from cartwake.schemas import DELIVERIES, STORED_ORDERS, STORED_SHIPMENTS, WAREHOUSE_ORDERS
-from cartwake.session import reusable
 from cartwake.settings import DEFAULTS, Settings
 from cartwake.sinks.reports import Report
+from cartwake.sizing import reusable
 from cartwake.sources.catalog import read_table
 from cartwake.workspace import Workspace
 

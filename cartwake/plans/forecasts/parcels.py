@@ -5,7 +5,9 @@ so the cost is a handful of scans of the examples whatever their number.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -114,14 +116,17 @@ def transit_estimates(shipments: DataFrame, orders: DataFrame, settings: Setting
         _with_order(parcels, orders, "city").select("awb", "actual_days", "is_past", traits.alias("traits")), "examples"
     )
     past, scored = examples.where("is_past"), examples.where("NOT is_past")
-    example_count, mean_days, usual_days = past.selectExpr(
-        "count(*)", "zeroifnull(avg(actual_days))", f"percentile_approx(actual_days, {_USUAL_SHARE})"
-    ).first()
+    # One row per number of days.
+    histogram = sorted(past.groupBy("actual_days").count().collect())
+    example_count = sum(count for _, count in histogram)
+    mean_days = sum(days * count for days, count in histogram) / max(example_count, 1)
     if example_count < 2 * _MIN_TRAIT_EXAMPLES:
         predicted = F.lit(mean_days)
     else:
+        arrived = list(accumulate(count for _, count in histogram))
+        usual_days, _ = histogram[bisect_left(arrived, _USUAL_SHARE * example_count)]
+        accident_days = sum(max(days - usual_days, 0) * count for days, count in histogram) / example_count
         learning = past.withColumn("label", F.expr(f"double(least(actual_days, {usual_days}))"))
-        accident_days = mean_days - learning.agg(F.avg("label")).first()[0]
         scored = _fit_and_score(learning, scored, example_count, "gaussian")
         predicted = F.greatest(F.col("prediction") + accident_days, F.lit(0.0))
     return scored.select("awb", "actual_days", predicted.alias("predicted_days"), F.lit(mean_days).alias("mean_days"))

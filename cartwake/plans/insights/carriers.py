@@ -18,9 +18,6 @@ from cartwake.schemas import ROW_ORDER
 from cartwake.settings import DEFAULTS, Settings
 from cartwake.sources.catalog import read_rules, read_table
 
-# The quantile sketch misplaces a value by at most one in this many parcels.
-_QUANTILE_ACCURACY = 2_000
-
 
 def carrier_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare the carriers month by month on outcomes, punctuality, failed attempts and cost."""
@@ -89,12 +86,18 @@ def failure_reason_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_transit_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail delivery times per carrier and shipping month, with a mergeable sketch."""
-    quantiles = F.percentile_approx(days_between("date_shipped", "status_date"), [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
-    return (
+    """Give the median and tail delivery times per carrier and shipping month.
+
+    Transit times are whole days, so their histogram is a smaller summary than any quantile sketch, and is exact.
+    """
+    histogram = (
         read_table(spark, data_dir, "stored_shipments")
         .where("status = 'Delivered' AND status_date >= date_shipped")
-        .groupBy("carrier", month_of("date_shipped").alias("month"))
-        .agg(F.count("*").alias("parcels"), quantiles.alias("days"))
-        .selectExpr("carrier", "month", "parcels", "days[0] AS p50", "days[1] AS p90", "days[2] AS p99")
+        .withColumns({"month": month_of("date_shipped"), "days": days_between("date_shipped", "status_date")})
+        .groupBy("carrier", "month", "days")
+        .count()
     )
+    group = Window.partitionBy("carrier", "month")
+    counts = {"arrived": F.sum("count").over(group.orderBy("days")), "sent": F.sum("count").over(group)}
+    percentiles = {f"p{rank}": f"min(days) FILTER (WHERE 100 * arrived >= {rank} * sent)" for rank in (50, 90, 99)}
+    return histogram.withColumns(counts).groupBy("carrier", "month").agg(*named(parcels="sum(count)", **percentiles))

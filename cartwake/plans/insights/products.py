@@ -12,7 +12,8 @@ from cartwake.operators.columns import named
 from cartwake.operators.keys import one_per_key, top_rows
 from cartwake.plans.insights.facts import outbound, sold_lines, standing_orders
 from cartwake.plans.storefront.orders import read_current_orders
-from cartwake.session import materialize, reusable
+from cartwake.session import materialize
+from cartwake.sizing import reusable
 from cartwake.sources.catalog import read_rules, read_table
 
 

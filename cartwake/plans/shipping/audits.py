@@ -11,7 +11,7 @@ from cartwake.operators.skew import skew_join
 from cartwake.plans.shipping.exports import tidy_cells, with_common_status
 from cartwake.rules import RuleBook
 from cartwake.schemas import ROW_ORDER
-from cartwake.session import reusable
+from cartwake.sizing import reusable
 from cartwake.sources.catalog import read_rules, read_table
 
 _SCIENTIFIC = r"\A([1-9])\.?([0-9]*)[eE]\+([0-9]{1,2})\z"

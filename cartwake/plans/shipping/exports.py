@@ -75,8 +75,8 @@ def mark_return_legs(rows: DataFrame, carriers: Sequence[Carrier] = CARRIERS) ->
     linking = [carrier.name for carrier in carriers if carrier.links_return_legs]
     if not linking:
         return rows.withColumn("is_return_leg", F.lit(False))
-    named_legs = rows.where(F.col("carrier").isin(linking)).selectExpr("file_id", "return_awb AS awb").distinct()
-    return skew_join(rows, named_legs.withColumn("is_return_leg", F.lit(True)), ["file_id", "awb"], ["row_no"])
+    legs = rows.where(F.col("carrier").isin(linking)).selectExpr("carrier", "file_id", "return_awb AS awb").distinct()
+    return skew_join(rows, legs.withColumn("is_return_leg", F.lit(True)), legs.columns, spread_by=["row_no"])
 
 
 def unify_exports(

@@ -1,5 +1,7 @@
 """From transfer lines to one row per order, and into the warehouse table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from cartwake.plans.warehouse.exports import (
 from cartwake.schemas import TRANSFER_CELLS, WAREHOUSE_ORDERS
 from cartwake.session import materialize, side_by_side
 from cartwake.settings import DEFAULTS, Settings
+from cartwake.sizing import reusable
 from cartwake.sources.catalog import read_table
 from cartwake.workspace import Workspace
 
@@ -117,10 +120,15 @@ def product_totals(lines: DataFrame, settings: Settings) -> DataFrame:
     return totals.select("order_id", "product", position.alias("position"), "quantity", "line_count", "price_incl_tax")
 
 
-def consolidate_exports(workspace: Workspace, required_feeds: tuple[str, ...] = ()) -> DataFrame:
-    """Consolidate the newest transfer exports into the table `warehouse_batch`, oldest order first."""
+def consolidate_exports(workspace: Workspace, required_feeds: Sequence[str] = (), fill: bool = False) -> DataFrame:
+    """Consolidate the newest transfer exports into the table `warehouse_batch`, oldest order first.
+
+    With `fill`, continuation lines count for the order above them instead of for the row without an id.
+    """
     lines = accept_export(workspace.feed_as_found("transfer_lines"), "transfer_lines", REQUIRED_CELLS)
     lines = rows_of_exports(lines, newest_exports(workspace.feed("export_files"), required_feeds))
+    if fill:
+        lines = reusable(attach_continuation_lines(lines, workspace.settings), "filled-lines")
     # Sorting samples its input first, so the orders are stored instead of being consolidated twice.
     _, orders = side_by_side(
         workspace.spark,
@@ -130,9 +138,9 @@ def consolidate_exports(workspace: Workspace, required_feeds: tuple[str, ...] =
     return workspace.table("warehouse_batch").replace(orders.orderBy("scheduled_at", "order_id"))
 
 
-def load_warehouse_orders(workspace: Workspace) -> DataFrame:
+def load_warehouse_orders(workspace: Workspace, fill: bool = False) -> DataFrame:
     """Consolidate the newest transfer exports and upsert them into the warehouse table, which is returned."""
-    orders = consolidate_exports(workspace, required_feeds=("transfer",))
+    orders = consolidate_exports(workspace, required_feeds=["transfer"], fill=fill)
     batch = keyed_batch(orders, "order_id", ["scheduled_at", "order_id"])
     return workspace.table("warehouse_orders").upsert(batch, ["order_id"])
 

@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 _SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -34,11 +35,18 @@ def build_session(
 ) -> SparkSession:
     """A session with the recommended options. The library gives the same results in any other session."""
     builder = SparkSession.builder.appName(app_name).config(map={**_SESSION_OPTIONS, **(options or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark) and spark.conf.get(_PARTITIONS_SETTING, None) is None:
+        spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS_SETTING))
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
@@ -59,7 +67,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def _local_scratch(spark: SparkSession) -> str:
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="cartwake-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -83,28 +91,3 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(scratch_path(df.sparkSession, "checkpoints"))
     return df.checkpoint()
-
-
-def reusable(df: DataFrame, purpose: str) -> DataFrame:
-    """`df` for a plan that reads it more than once: materialized, unless repeating it is cheaper."""
-    return df if has_small_input(df) else materialize(df, purpose)
-
-
-def input_bytes(df: DataFrame) -> int:
-    """The size of everything that `df` reads, as far as the planner knows it. No job is run."""
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-
-
-def has_small_input(df: DataFrame) -> bool:
-    """Whether all that `df` reads is within the size that the session trusts one task to hold whole."""
-    return input_bytes(df) <= _broadcast_limit(df.sparkSession)
-
-
-def will_be_broadcast(df: DataFrame) -> bool:
-    """Whether the planner's own size check will let it broadcast `df` in a join."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_limit(df.sparkSession)
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

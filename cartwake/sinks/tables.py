@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from cartwake.errors import InputError
 from cartwake.operators.columns import conform, require_columns
 from cartwake.operators.keys import merge_rows, same_keys
-from cartwake.session import input_bytes, materialize
+from cartwake.session import materialize
 from cartwake.sinks.versions import Version, VersionLog
+from cartwake.sizing import input_bytes
 
 # A table below this size is rewritten whole, which is quicker than finding out which files a batch touches.
 REWRITE_BELOW_BYTES = 128 * 2**20

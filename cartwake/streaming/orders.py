@@ -8,8 +8,9 @@ from cartwake.operators.skew import skew_join
 from cartwake.plans.storefront.orders import current_versions, with_order_id
 from cartwake.plans.storefront.pages import PAGE_ORDER, parse_once
 from cartwake.plans.storefront.snapshot import order_rows
-from cartwake.session import materialize, reusable
+from cartwake.session import materialize
 from cartwake.settings import DEFAULTS, Settings
+from cartwake.sizing import reusable
 from cartwake.sources.order_pages import failed_pages, page_orders
 from cartwake.streaming.runner import CATCH_UP, Pace, feed_stream, run_stream
 from cartwake.workspace import Workspace

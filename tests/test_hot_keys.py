@@ -41,6 +41,12 @@ def test_only_the_hot_keys_are_found(facts):
     assert not HotKeys.find(facts, ["id"])
 
 
+def test_shares_can_be_estimated_from_part_of_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr("cartwake.operators.skew._ESTIMATE_FROM_BYTES", 100_000)
+    hot = HotKeys.find(spark.range(1_000_000).selectExpr("IF(id % 3 = 0, 0, id) AS key"), ["key"])
+    assert list(hot.shares.values()) == [pytest.approx(1 / 3, abs=0.02)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "full"])
 def test_a_salted_join_equals_the_plain_one(spark, facts, as_if_large, how):
     lookup = tuples(spark, "key string, label int", [("hot", 1), ("k1", 2), ("unused", 3), (None, 4)])

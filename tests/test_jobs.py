@@ -13,7 +13,7 @@ from cartwake.plans.insights.orders import three_way_order_match
 from cartwake.plans.shipping.exports import write_shipment_file
 from cartwake.plans.storefront.loads import load_order_versions, load_pages
 from cartwake.plans.storefront.snapshot import export_flat_lines, rebuild_line_table
-from cartwake.plans.warehouse.consolidation import consolidate
+from cartwake.plans.warehouse.consolidation import consolidate, load_warehouse_orders
 from cartwake.plans.warehouse.exports import newest_exports, repeated_sales
 from cartwake.plans.warehouse.picking import pick_totals, refresh_figures
 from cartwake.settings import DEFAULTS
@@ -179,6 +179,12 @@ class TestWarehouse:
             ("2", "B, A", "2", "c"),
         ]
 
+    @pytest.mark.parametrize(("fill", "products"), [(False, "Kettle"), (True, "Kettle, Lamp")])
+    def test_continuation_lines_reach_the_table_only_when_filled(self, workspace_with, fill, products):
+        lines = numbered({"source_document": "#1.0", "product": "Kettle"}, {"product": "Lamp"})
+        workspace = workspace_with(transfer_lines=lines, export_files=TRANSFER_EXPORT)
+        assert rows_of(load_warehouse_orders(workspace, fill), "order_id", "product") == [("1", products)]
+
     def test_a_feed_without_any_file_is_named(self, spark):
         with pytest.raises(MissingExportError, match="feed: sale$"):
             newest_exports(frame(spark, "export_files", *TRANSFER_EXPORT), ["transfer", "sale"])
