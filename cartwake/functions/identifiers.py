@@ -3,12 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartwake.functions.text import ColumnOrName, blank_to_null, collapse, strip, tidy, without
+from cartwake.functions.text import ColumnOrName, blank_to_null, collapse, is_filled, strip, tidy, without
 
 
 def storefront_order_id(name: ColumnOrName) -> Column:
     """A storefront order's id: its stripped name without any `#` or `.0`; null if blank."""
-    return blank_to_null(without(strip(name), "#", ".0"))
+    noise = ("#", ".0")
+    return F.when(is_filled(without(name, *noise)), without(strip(name), *noise))
 
 
 def warehouse_order_id(document: ColumnOrName) -> Column:

@@ -17,30 +17,31 @@ _AMOUNT = "decimal(38,6)"
 _BUNDLE_SIGN = "+"
 
 
-def item_quantity(item: Column) -> Column:
+def _quantity(item: Column) -> Column:
     """The quantity after edits, else as first ordered."""
     return F.coalesce(item["current_quantity"], item["quantity"])
 
 
-def kept_items(line_items: ColumnOrName) -> Column:
-    """The line items that were not edited down to 0; never null."""
-    return F.filter(F.coalesce(line_items, F.array()), lambda item: ~item_quantity(item).eqNullSafe(0))
+def item_quantities(line_items: ColumnOrName) -> Column:
+    """Every item's quantity. Taken field by field, so that the scan can leave out the items' other fields."""
+    items = column(line_items)
+    return F.zip_with(items["current_quantity"], items["quantity"], lambda edited, first: F.coalesce(edited, first))
 
 
 def exported_line_count(line_items: ColumnOrName) -> Column:
     """How many rows the order has in a line export, where an order without lines has one."""
-    return F.greatest(F.size(kept_items(line_items)), F.lit(1))
+    return F.greatest(F.size(F.array_remove(item_quantities(line_items), 0)), F.lit(1))
 
 
 def order_lines(line_items: ColumnOrName) -> Column:
-    """The kept items as (sku, product, product_type, quantity, unit_price)."""
+    """The items that were not edited down to 0, as (sku, product, product_type, quantity, unit_price)."""
     return F.transform(
-        kept_items(line_items),
+        F.filter(line_items, lambda item: ~_quantity(item).eqNullSafe(0)),
         lambda item: F.struct(
             blank_to_null(item["sku"]).alias("sku"),
             blank_to_null(F.coalesce(empty_to_null(item["name"]), item["title"])).alias("product"),
             blank_to_null(item["product_type"]).alias("product_type"),
-            item_quantity(item).alias("quantity"),
+            _quantity(item).alias("quantity"),
             number_or_zero(item["unit_price"]).alias("unit_price"),
         ),
     )
@@ -59,13 +60,18 @@ def or_placeholder(lines: ColumnOrName, refunded: Column, cancelled: Column) ->
     return F.when(F.size(lines) > 0, column(lines)).otherwise(F.array(placeholder))
 
 
-def _line_total(line: Column) -> Column:
-    return (line["unit_price"] * or_zero(line["quantity"])).cast(_AMOUNT)
+def _line_total(unit_price: Column, quantity: Column) -> Column:
+    return (unit_price * or_zero(quantity)).cast(_AMOUNT)
 
 
-def gross_value(lines: ColumnOrName) -> Column:
-    """Price times quantity, summed over `order_lines`."""
-    return F.aggregate(lines, F.lit(0).cast(_AMOUNT), lambda gross, line: gross + _line_total(line))
+def gross_value(line_items: ColumnOrName) -> Column:
+    """Price times quantity, summed over the items; 0 without any."""
+    totals = F.zip_with(
+        column(line_items)["unit_price"],
+        item_quantities(line_items),
+        lambda price, quantity: _line_total(number_or_zero(price), quantity),
+    )
+    return or_zero(F.aggregate(totals, F.lit(0).cast(_AMOUNT), lambda gross, total: gross + total))
 
 
 def final_price(gross: ColumnOrName, shipping_cost: ColumnOrName, discount: ColumnOrName) -> Column:
@@ -103,7 +109,7 @@ def priced_lines(lines: ColumnOrName, rules: RuleBook) -> Column:
             product=catalogue_name(line["sku"], line["product"], rules),
             product_type=line["product_type"],
             quantity=or_zero(line["quantity"]),
-            item_total=_line_total(line).cast("double"),
+            item_total=_line_total(line["unit_price"], line["quantity"]).cast("double"),
             is_bundle=line["sku"].contains(_BUNDLE_SIGN).eqNullSafe(True),
         ),
     )

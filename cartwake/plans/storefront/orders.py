@@ -12,7 +12,7 @@ from cartwake.functions import orders as order
 from cartwake.functions.classifiers import clean_tags, confirmation_status, payment_class, tagged_courier
 from cartwake.functions.dates import clock_time, local_time, pickup_date, week_name, whole_days
 from cartwake.functions.identifiers import storefront_order_id
-from cartwake.functions.lines import final_price, gross_value, order_lines
+from cartwake.functions.lines import final_price, gross_value
 from cartwake.functions.numbers import number_or_zero
 from cartwake.functions.text import blank_to_null, tidy
 from cartwake.operators.columns import amounts_as_double
@@ -75,13 +75,10 @@ def with_charges(orders: DataFrame) -> DataFrame:
 
 
 def with_pricing(orders: DataFrame) -> DataFrame:
-    """Add the kept `lines`, their `gross` value, the charges and the final_price."""
-    return (
-        with_charges(orders)
-        .withColumn("lines", order_lines("line_items"))
-        .withColumn("gross", gross_value("lines"))
-        .withColumn("final_price", final_price("gross", "shipping_cost", "discount_amount"))
-    )
+    """Add the lines' `gross` value, the charges and the final_price."""
+    # The lines are read first: only from the first projection do unused nested fields get pruned at the scan.
+    priced = with_charges(orders.withColumn("gross", gross_value("line_items")))
+    return priced.withColumn("final_price", final_price("gross", "shipping_cost", "discount_amount"))
 
 
 def with_fulfillments(orders: DataFrame, rules: RuleBook) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartwake.functions.classifiers import payment_class
 from cartwake.functions.identifiers import local_phone
-from cartwake.functions.lines import line_lists, or_placeholder, priced_lines, split_bundles
+from cartwake.functions.lines import line_lists, or_placeholder, order_lines, priced_lines, split_bundles
 from cartwake.functions.lookups import replace_values
 from cartwake.functions.orders import is_refunded
 from cartwake.notices import report_figures
@@ -38,7 +38,8 @@ _LINE_COLUMNS = ("sku", "product", "product_type", "quantity", "item_total", "is
 def _resolve(orders: DataFrame, rules: RuleBook) -> DataFrame:
     """Orders with what the storefront itself says about them, and at least one entry in `lines`."""
     lines = or_placeholder("lines", is_refunded("financial_status"), F.col("fulfillment_status") == "cancelled")
-    return with_fulfillments(with_pricing(with_headers(orders)), rules).withColumn("lines", lines)
+    resolved = with_fulfillments(with_pricing(with_headers(orders)), rules)
+    return resolved.withColumn("lines", order_lines("line_items")).withColumn("lines", lines)
 
 
 def _clean(orders: DataFrame, rules: RuleBook, settings: Settings) -> DataFrame:

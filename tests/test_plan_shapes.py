@@ -8,7 +8,8 @@ from cartwake.plans.deliveries.reconciliation import read_deliveries
 from cartwake.plans.insights.carriers import carrier_scorecard
 from cartwake.plans.insights.orders import three_way_order_match
 from cartwake.plans.shipping.exports import clean_bosta_export, unify_exports
-from cartwake.plans.storefront.orders import read_current_orders
+from cartwake.plans.storefront.checks import discount_stats
+from cartwake.plans.storefront.orders import order_headers, order_pricing, read_current_orders
 from cartwake.plans.storefront.pages import audit_order_polls
 from cartwake.plans.storefront.snapshot import order_rows
 from cartwake.plans.warehouse.consolidation import consolidate
@@ -46,6 +47,12 @@ def test_a_report_on_deliveries_reads_only_the_columns_it_needs(spark, odd_data,
     assert not any(unused in plan for unused in ("product", "phone", "net_price"))
 
 
+@pytest.mark.parametrize("query", [order_pricing, discount_stats, order_headers])
+def test_unused_fields_inside_an_order_are_not_read(spark, odd_data, plan_of, query):
+    plan = plan_of(query(spark, odd_data))
+    assert not any(f"{unused}:string" in plan for unused in ("title", "product_type", "zip", "company"))
+
+
 def test_the_order_table_takes_one_shuffle_and_drops_old_versions_before_it(spark, odd_data, rules, plan_of):
     plan = plan_of(order_rows(read_current_orders(spark, odd_data), rules, DEFAULTS))
     assert shuffles(plan) == 1 and "Generate" not in plan
