@@ -8,7 +8,9 @@ from cartwake.functions.text import ColumnOrName, column, strip
 # Fourteen digits before the point: anything larger in a money or quantity cell is a misplaced identifier.
 NUMBER = "decimal(32,18)"
 
-_NUMERAL = r"(?U)\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,3})?\s*+\z"
+# No three-digit exponent brings more digits than these into range, and converting them would take quadratic time.
+_DIGITS = r"(?=\.?[0-9])0*+[0-9]{0,1013}+(?:\.[0-9]*+)?"
+_NUMERAL = rf"(?U)\A\s*+[+-]?{_DIGITS}(?:[eE][+-]?0*[0-9]{{1,3}})?\s*+\z"
 
 
 def to_number(text: ColumnOrName) -> Column:

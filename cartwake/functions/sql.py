@@ -1,8 +1,14 @@
 """The shared text rules as DuckDB expressions, for the plain SQL statements that the tests compare with."""
 
+from pyspark.sql.types import StructType
+
 _SPACE = r"[\s\v\x{85}\p{Z}]"
 
 
+def columns(schema: StructType) -> str:
+    return ", ".join(schema.names)
+
+
 def trimmed(text: str) -> str:
     return f"regexp_replace({text}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
 

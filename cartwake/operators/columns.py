@@ -23,6 +23,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]
 
 
+def computed_once(value: Column) -> Column:
+    """`value` for `withColumn`, if it is costly. The optimizer would otherwise copy it into each later filter."""
+    return F.explode(F.array(value))
+
+
 def require_columns(df: DataFrame, required: Iterable[str], table: str) -> DataFrame:
     """`df` itself, or an error that names every missing column of this `table`."""
     present = set(df.columns)

@@ -17,11 +17,13 @@ one of which must stand unchanged in any similar key.
 from itertools import combinations
 from math import comb
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.lookups import constant
-from cartwake.functions.text import ColumnOrName, column, tidy
+from cartwake.functions.text import ColumnOrName, tidy
+from cartwake.operators.columns import computed_once
 from cartwake.operators.graph import with_components
 from cartwake.operators.skew import skew_join, with_group_figures
 from cartwake.session import materialize, shuffle_partitions
@@ -70,30 +72,26 @@ def spelling_clusters(counts: DataFrame, similarity: int) -> DataFrame:
 
 
 def common_length(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """The length of the longest common subsequence of two texts."""
+    """The length of the longest common subsequence of two texts, which Spark has no function for.
 
-    # Entry k of `ends` is the earliest place in `right` where a common subsequence of length k can end.
-    def extend(ends: Column, letter: Column) -> Column:
-        def earliest(end: Column, shorter_end: Column) -> Column:
-            found = F.position(letter, column(right), shorter_end + 1)
-            return F.least(end, F.when(found > 0, found))
+    It follows Hyyrö, "Bit-Parallel LCS-length Computation Revisited" (2004), and is quick on texts of any length.
+    """
 
-        shifted = F.concat(F.expr("array(int(NULL))"), ends)
-        return F.filter(F.zip_with(ends, shifted, earliest), F.isnotnull)
+    def of_pair(one: str, other: str) -> int:
+        places: dict[str, int] = {}
+        for place, letter in enumerate(one):
+            places[letter] = places.get(letter, 0) | 1 << place
+        unmatched = every_place = (1 << len(one)) - 1
+        for letter in other:
+            hits = unmatched & places.get(letter, 0)
+            unmatched = ((unmatched + hits) | (unmatched - hits)) & every_place
+        return len(one) - unmatched.bit_count()
 
-    return F.size(F.aggregate(F.array_remove(F.split(left, ""), ""), F.array(F.lit(0)), extend)) - 1
+    @F.arrow_udf("int")
+    def of_batch(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(list(map(of_pair, ones.to_pylist(), others.to_pylist())), pa.int32())
 
-
-def is_similar(left: ColumnOrName, right: ColumnOrName, similarity: int) -> Column:
-    """Whether two keys reach `similarity`. The edit distance settles most pairs, as it bounds the answer."""
-    left_size, right_size = F.length(left), F.length(right)
-    allowed = (left_size + right_size) * (100 - similarity)
-    edits = F.levenshtein(left, right)
-    return (
-        F.when(100 * edits > allowed, False)
-        .when(100 * (2 * edits - F.abs(left_size - right_size)) <= allowed, True)
-        .otherwise(200 * common_length(left, right) >= similarity * (left_size + right_size))
-    )
+    return of_batch(left, right)
 
 
 def _neighbours(counts: DataFrame, similarity: int) -> DataFrame:
@@ -149,15 +147,15 @@ def _links_by_comparison(keyed: DataFrame, similarity: int, short: int) -> DataF
     longer = _signatures(longer, choices, f"(.{{{fragment}}})").toDF("other", "other_key", "signature")
     shorter = keyed.where(f"{longest_partner} > {short}").selectExpr("*", f"explode(sequence({own}, {most})) AS edits")
     shorter = _signatures(shorter, choices, f"(?=(.{{{fragment}}}))")
-    candidates = (
+    return (
         skew_join(shorter, _never_broadcast(longer), ["signature"], spread_by=["entry"], how="inner")
         .where("length(key) <= length(other_key)")
-        .groupBy("entry", "other", "key", "other_key")
-        .agg(is_similar("key", "other_key", similarity).alias("similar"))
+        .drop("signature")
+        .distinct()
+        .withColumn("shared", computed_once(common_length("key", "other_key")))
+        .where(f"200L * shared >= {similarity}L * (length(key) + length(other_key))")
+        .selectExpr("stack(2, entry, other, other, entry) AS (entry, neighbour)")
     )
-    # A filter would be moved before the grouping, and compare a pair once for every signature it shares.
-    both_ways = "array(struct(entry, other AS neighbour), struct(other AS entry, entry AS neighbour))"
-    return candidates.selectExpr(f"inline(IF(similar, {both_ways}, NULL))")
 
 
 def _signatures(keyed: DataFrame, choices: list[list[int]], fragment_pattern: str) -> DataFrame:

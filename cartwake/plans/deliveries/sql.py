@@ -1,6 +1,7 @@
 """The delivery reports under the default settings, in plain DuckDB SQL. Written to be obvious, not fast."""
 
-from cartwake.functions.sql import filled, plain, tidied, unless_blank
+from cartwake import schemas
+from cartwake.functions.sql import columns, filled, plain, tidied, unless_blank
 from cartwake.plans.shipping.sql import MERGED_SHIPMENTS
 from cartwake.plans.storefront.sql import INCREMENTAL_ORDERS
 from cartwake.plans.warehouse.sql import MERGED_WAREHOUSE_ORDERS
@@ -28,7 +29,7 @@ def _reconciled(warehouse: str, shipments: str) -> str:
             order_status, order_count, invoiced, online_payment, price_excl_tax, price_incl_tax, net_price, city
         FROM picked FULL JOIN shipped USING (awb)
     )
-    SELECT *,
+    SELECT {columns(schemas.DELIVERIES)} FROM paired, LATERAL (SELECT
         CASE WHEN status = 'Lost' THEN 'Lost'
             WHEN transit_days IS NULL THEN NULL
             WHEN status IN ('In Progress', 'OFR', 'Delivered', 'Returned')
@@ -41,7 +42,7 @@ def _reconciled(warehouse: str, shipments: str) -> str:
             WHEN status IN ('In Progress', 'Not Found') AND transit_days > IF(shipment_type = 'Outbound', 3, 4)
                 THEN 'Failed Attempt'
         END AS ndr
-    FROM paired
+    )
     """
 
 

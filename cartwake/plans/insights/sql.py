@@ -103,12 +103,14 @@ FROM ends LEFT JOIN stored_shipments ON final_awb = stored_shipments.awb
 """
 
 COD_POSITION = f"""
-SELECT *, sum(collected) OVER so_far AS running_collected, sum(outstanding) OVER so_far AS running_outstanding
+SELECT * REPLACE (collected::DOUBLE AS collected, outstanding::DOUBLE AS outstanding),
+    (sum(collected) OVER so_far)::DOUBLE AS running_collected,
+    (sum(outstanding) OVER so_far)::DOUBLE AS running_outstanding
 FROM (
     SELECT carrier, date_shipped, count(*) AS parcels,
-        sum(IF(status IN ('Delivered', 'Exchanged'), cod_value, 0))::DOUBLE AS collected,
+        sum(IF(status IN ('Delivered', 'Exchanged'), cod_value, 0)) AS collected,
         sum(IF(status IN ('Returned', 'Lost'), cod_value, 0))::DOUBLE AS forfeited,
-        sum(IF({_CLOSED}, 0, cod_value))::DOUBLE AS outstanding
+        sum(IF({_CLOSED}, 0, cod_value)) AS outstanding
     FROM stored_shipments WHERE cod_value > 0 AND date_shipped IS NOT NULL GROUP BY ALL
 )
 WINDOW so_far AS (PARTITION BY carrier ORDER BY date_shipped)
@@ -165,7 +167,7 @@ REVENUE_ROLLUP = f"""
 SELECT (3 - bit_count(grouping(month, city, source_name)))::INT AS depth, month, city, source_name,
     count(*) AS order_count,
     coalesce(sum(final_price), 0)::DOUBLE AS revenue, coalesce(sum(discount_amount), 0)::DOUBLE AS discounts,
-    avg(final_price)::DOUBLE AS mean_order_value
+    sum(final_price)::DOUBLE / count(final_price) AS mean_order_value
 FROM {_SALES} GROUP BY ROLLUP (month, city, source_name)
 """
 

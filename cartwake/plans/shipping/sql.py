@@ -207,9 +207,9 @@ batch AS (
     SELECT DISTINCT ON (awb) * EXCLUDE (file_id, row_no) FROM keyed WHERE awb IS NOT NULL
     ORDER BY list_position(['Mylerz', 'Aramex', 'Bosta'], carrier) DESC, file_id DESC, row_no DESC
 )
-SELECT batch.*, reshipping, shipping_cost::DOUBLE AS shipping_cost FROM batch LEFT JOIN stored_shipments USING (awb)
-UNION ALL BY NAME
 SELECT * FROM stored_shipments ANTI JOIN batch USING (awb)
+UNION ALL BY NAME
+SELECT batch.*, reshipping, shipping_cost::DOUBLE AS shipping_cost FROM batch LEFT JOIN stored_shipments USING (awb)
 """
 
 FILE_ROUTES = rf"""

@@ -2,7 +2,8 @@
 
 import json
 
-from cartwake.functions.sql import filled, fits, label, number, phone, plain, tidied, trimmed, unless_blank
+from cartwake.functions.sql import columns, filled, fits, label, number, phone, plain, tidied, trimmed, unless_blank
+from cartwake.schemas import STORED_ORDERS
 
 ORDER_ID = unless_blank(f"replace(replace({trimmed('order_name')}, '#', ''), '.0', '')")
 VERSIONS = f"(SELECT *, {ORDER_ID} AS order_id FROM order_versions WHERE order_id IS NOT NULL)"
@@ -184,13 +185,16 @@ FULFILLMENTS = _from_steps("SELECT * FROM fulfilled")
 CALENDAR = _from_steps("SELECT * FROM calendar")
 PAYMENTS = _from_steps("SELECT * FROM payments")
 TAGS = _from_steps("SELECT * FROM tagged")
-CLEAN_LINES = _from_steps("SELECT * FROM clean_lines")
-SNAPSHOT = _from_steps("SELECT * FROM flat_orders")
+CLEAN_LINES = _from_steps(
+    "SELECT order_id, position, sku, product, product_type, quantity, item_total, is_bundle FROM clean_lines"
+)
+SNAPSHOT = _from_steps(f"SELECT {columns(STORED_ORDERS)} FROM flat_orders")
 
 FLAT_LINES = _from_steps("""
-SELECT headers.*, row_number() OVER (PARTITION BY order_id ORDER BY place) AS position,
-    created_at, updated_at, cancelled_at, tags, discount_amount, shipping_cost, fulfilled_at, awb, branch, carrier,
-    sku, product, product_type, quantity, unit_price::DOUBLE AS unit_price
+SELECT order_id, row_number() OVER (PARTITION BY order_id ORDER BY place) AS position,
+    created_at, updated_at, cancelled_at, fulfilled_at, headers.fulfillment_status, payment_status, gateway,
+    discount_code, discount_amount, shipping_cost, headers.source_name, customer_name, phone, street, city, tags,
+    awb, branch, carrier, sku, product, product_type, quantity, unit_price::DOUBLE AS unit_price
 FROM current_orders JOIN headers USING (order_id) JOIN pricing USING (order_id) JOIN fulfilled USING (order_id)
     JOIN lines USING (order_id)
 WHERE updated_at >= TIMESTAMP '2026-08-01'
@@ -204,12 +208,12 @@ GROUP BY field, value
 """)
 
 DISCOUNT_FIGURES = _from_steps("""
-SELECT grain, count(amount) AS row_count, count(*) FILTER (amount > 0) AS discounted, coalesce(sum(amount), 0) AS total,
-    avg(amount) AS mean, max(amount) AS maximum
+SELECT grain, count(amount) AS row_count, count(*) FILTER (amount > 0) AS discounted,
+    coalesce(sum(amount), 0)::DOUBLE AS total, sum(amount)::DOUBLE / row_count AS mean, max(amount)::DOUBLE AS maximum
 FROM (VALUES ('order'), ('line')) grains(grain) LEFT JOIN (
-    SELECT 'order' AS grain, discount_amount AS amount FROM pricing
+    SELECT 'order' AS grain, discount_amount AS amount FROM charges
     UNION ALL
-    SELECT 'line', discount_amount FROM pricing JOIN lines USING (order_id)
+    SELECT 'line', discount_amount FROM charges JOIN lines USING (order_id)
 ) USING (grain)
 GROUP BY grain
 """)
@@ -241,8 +245,9 @@ def _merged_orders(batch: str) -> str:
         FROM ({batch}) batch LEFT JOIN stored_orders stored ON batch.order_id = stored.order_id
         WHERE NOT coalesce(stored.updated_at > batch.updated_at, false)
     )
-    SELECT * FROM accepted UNION ALL BY NAME SELECT *, 'kept' AS action
-    FROM stored_orders ANTI JOIN accepted USING (order_id)
+    SELECT *, 'kept' AS action FROM stored_orders ANTI JOIN accepted USING (order_id)
+    UNION ALL BY NAME
+    SELECT * FROM accepted
     """
 
 

@@ -2,6 +2,7 @@
 
 from cartwake.functions.sql import (
     collapsed,
+    columns,
     joined_distinct,
     number,
     parsed_time,
@@ -12,6 +13,7 @@ from cartwake.functions.sql import (
     unless_blank,
 )
 from cartwake.plans.storefront.sql import CURRENT_ORDERS
+from cartwake.schemas import WAREHOUSE_ORDERS
 
 _ORDER_ID = tidied("replace(source_document, '#', '')")
 _NO_GROUP_HEADER = f"{collapsed('priority')} IS DISTINCT FROM 'Undefined (71)'"
@@ -84,8 +86,8 @@ order_half AS (
         {_each(_joined, f"awb {_ORDER_TEXTS}")}
     FROM cells GROUP BY order_id
 )
-SELECT order_half.*, line_half.* EXCLUDE (order_id)
-FROM order_half JOIN line_half ON order_half.order_id IS NOT DISTINCT FROM line_half.order_id
+SELECT {columns(WAREHOUSE_ORDERS)}
+FROM order_half JOIN line_half AS lines(line_order_id) ON order_id IS NOT DISTINCT FROM line_order_id
 """
 
 MERGED_WAREHOUSE_ORDERS = f"""
@@ -95,7 +97,7 @@ winners AS (
     ORDER BY scheduled_at DESC NULLS LAST, order_id DESC
 ),
 batch AS (SELECT * EXCLUDE (table_key) REPLACE (table_key AS order_id) FROM winners)
-SELECT * FROM batch UNION ALL BY NAME SELECT * FROM warehouse_orders ANTI JOIN batch USING (order_id)
+SELECT * FROM warehouse_orders ANTI JOIN batch USING (order_id) UNION ALL BY NAME SELECT * FROM batch
 """
 
 PRODUCT_TOTALS = f"""
@@ -134,7 +136,9 @@ marks AS (
         any_value({collapsed("note")} ORDER BY note_id) AS revision_completed
     FROM report_notes WHERE sheet = 'review' GROUP BY 1
 )
-SELECT documents.*, list_any_value(phones) AS phone,
+SELECT source_document, priority, reference, address, source_location, destination_location, scheduled_date,
+    online_payment, customer, product, quantity, price_excl_tax, price_incl_tax, net_price, order_count,
+    customer_street, list_any_value(phones) AS phone,
     IF(regexp_full_match(replace(phones[1], '+', ''), '20\p{{Nd}}{{10}}'), 'Valid', 'Invalid') AS phone_validation,
     revision_completed
 FROM documents LEFT JOIN marks USING (source_document) LEFT JOIN sales ON order_key = {_sales_key("source_document")}

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.text import ColumnOrName, empty_to_null
+from cartwake.operators.columns import computed_once
 from cartwake.session import shuffle_partitions
 from cartwake.sources.folders import file_suffix
 
@@ -61,8 +62,7 @@ def split_files(files: DataFrame) -> DataFrame:
 
 
 def files_without_records(split: DataFrame) -> DataFrame:
-    # Exploding, unlike filtering, keeps the optimizer from cutting each file up once per condition.
-    return split.select("file_id", "file_name", F.explode(F.array_compact(F.array("reason"))).alias("reason"))
+    return split.select("file_id", "file_name", computed_once(F.col("reason")).alias("reason")).dropna()
 
 
 def explode_records(split: DataFrame) -> DataFrame:
@@ -72,9 +72,11 @@ def explode_records(split: DataFrame) -> DataFrame:
     # Cutting a file into records is quick; cutting up the records is not, so a large file's are shared out.
     run = F.expr(f"index DIV {_RECORDS_PER_RUN}")
     records = records.repartition(shuffle_partitions(split.sparkSession), "file_id", run)
-    return records.withColumns(
-        {"record_no": F.expr("index + 1L"), "cells": F.transform(_fields("record"), empty_to_null)}
-    ).drop("records", "reason", "index", "record")
+    return (
+        records.withColumn("cells", computed_once(F.transform(_fields("record"), empty_to_null)))
+        .withColumn("record_no", F.expr("index + 1L"))
+        .drop("records", "reason", "index", "record")
+    )
 
 
 def read_records(split: DataFrame) -> DataFrame:

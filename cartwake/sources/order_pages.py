@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from cartwake.functions.dates import utc_time
+from cartwake.operators.columns import computed_once
 from cartwake.schemas import ADDRESS, FLAG, LONG, TEXT, TEXTS, TRACKING, record, texts
 from cartwake.sources.folders import file_suffix, read_folder
 
@@ -80,8 +81,7 @@ def parse_pages(pages: DataFrame, order: StructType = ORDER) -> DataFrame:
         END AS failure
     """
     return (
-        # Exploding a one-entry array keeps later filters from being rewritten into further parses.
-        pages.withColumn("parsed", F.explode(F.array(_parse(record(errors=TEXT, data=record(orders=orders))))))
+        pages.withColumn("parsed", computed_once(_parse(record(errors=TEXT, data=record(orders=orders)))))
         .withColumn("is_whole", is_whole)
         .selectExpr("*", failure)
         .withColumn("orders", F.expr("IF(failure IS NULL, get(parsed.pages, 0).data.orders, NULL)"))

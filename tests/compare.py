@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB statement, whatever the order of rows and columns."""
+"""Comparing a Spark result with a DuckDB statement, whatever the order of their rows."""
 
 import math
 from decimal import Decimal
@@ -39,7 +39,7 @@ def _equal(actual, expected) -> bool:
 
 
 def assert_same_rows(result: DataFrame, expected: duckdb.DuckDBPyRelation | DataFrame) -> None:
-    assert sorted(result.columns) == sorted(expected.columns)
+    assert result.columns == expected.columns
     actual_rows = _ordered(result.columns, result.collect())
     fetch = expected.collect if isinstance(expected, DataFrame) else expected.fetchall
     expected_rows = _ordered(expected.columns, fetch())
