@@ -15,6 +15,7 @@ from cartwake.rules import RuleBook
 # Wide enough for any price times any quantity.
 _AMOUNT = "decimal(38,6)"
 _BUNDLE_SIGN = "+"
+_BUNDLE_PATTERN = r"\+"
 
 
 def _quantity(item: Column) -> Column:
@@ -80,7 +81,7 @@ def final_price(gross: ColumnOrName, shipping_cost: ColumnOrName, discount: Colu
 
 def bundle_parts(sku: ColumnOrName) -> Column:
     """The skus in `A + B`, stripped; a blank part is null."""
-    return F.transform(F.split(sku, f"[{_BUNDLE_SIGN}]"), tidy)
+    return F.transform(F.split(sku, _BUNDLE_PATTERN), tidy)
 
 
 def bundle_shares(total: ColumnOrName, part_count: Column) -> Column:
@@ -89,7 +90,7 @@ def bundle_shares(total: ColumnOrName, part_count: Column) -> Column:
     `100+50` gives the parts their amounts by position, and further parts 0. A single amount is shared equally.
     """
     total = F.coalesce(total, F.lit(""))
-    pieces = F.filter(F.split(total, f"[{_BUNDLE_SIGN}]"), lambda piece: strip(piece) != "")
+    pieces = F.filter(F.split(total, _BUNDLE_PATTERN), lambda piece: strip(piece) != "")
 
     def share(place: Column) -> Column:
         is_itemised = total.contains(_BUNDLE_SIGN)
@@ -123,7 +124,7 @@ def split_bundles(lines: ColumnOrName, rules: RuleBook) -> Column:
 
     def parts(bundle: Column) -> Column:
         skus = bundle_parts(bundle["sku"])
-        part_count = F.regexp_count(bundle["sku"], F.lit(f"[{_BUNDLE_SIGN}]")) + 1
+        part_count = F.regexp_count(bundle["sku"], F.lit(_BUNDLE_PATTERN)) + 1
         return F.transform(
             skus,
             lambda sku: _priced_line(

@@ -139,4 +139,4 @@ def rank_by_count(df: DataFrame, group: str, item: str, count: str) -> DataFrame
             F.sum(F.col(count) * F.col("_items")).over(everyone).alias("group_total"),
         )
     )
-    return skew_join(df, places, [group, count], spread_by=[item])
+    return skew_join(df, places, [group, count], spread_by=[item]).select(*df.columns, "place", "group_total")

@@ -51,11 +51,11 @@ def canonical_spellings(counts: DataFrame, similarity: int) -> DataFrame:
 
 def unify_spellings(df: DataFrame, name: str, counts: DataFrame, similarity: int, spread_by: list[str]) -> DataFrame:
     """Replace the column `name` by its canonical spelling according to `counts`; blank gives null."""
-    canonical = canonical_spellings(counts, similarity).select(F.col("spelling").alias(name), "canonical")
-    # Written down so that the planner knows its size, and leaves `df` unshuffled if it is small.
-    canonical = materialize(canonical, "canonical-spellings")
-    joined = skew_join(df.withColumn(name, spelling_of(name)), canonical, [name], spread_by)
-    return joined.withColumn(name, F.col("canonical")).select(*df.columns)
+    changes = canonical_spellings(counts, similarity).where("spelling != canonical").select("spelling", "canonical")
+    # Written down so that the planner knows their size, and leaves `df` unshuffled if it is small.
+    changes = materialize(changes.toDF(name, "canonical"), "spelling-changes")
+    joined = skew_join(df.withColumn(name, spelling_of(name)), changes, [name], spread_by)
+    return joined.withColumn(name, F.coalesce("canonical", name)).select(*df.columns)
 
 
 def spelling_clusters(counts: DataFrame, similarity: int) -> DataFrame:

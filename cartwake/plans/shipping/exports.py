@@ -24,6 +24,7 @@ from cartwake.rules import RuleBook
 from cartwake.schemas import CARRIER_CELLS, CARRIER_ROWS, MONEY, ROW_ORDER, STORED_SHIPMENTS
 from cartwake.session import materialize, side_by_side
 from cartwake.settings import DEFAULTS, Settings
+from cartwake.sizing import reusable
 from cartwake.sources.catalog import read_rules, read_table
 from cartwake.workspace import Workspace
 
@@ -76,7 +77,9 @@ def mark_return_legs(rows: DataFrame, carriers: Sequence[Carrier] = CARRIERS) ->
     if not linking:
         return rows.withColumn("is_return_leg", F.lit(False))
     legs = rows.where(F.col("carrier").isin(linking)).selectExpr("carrier", "file_id", "return_awb AS awb").distinct()
-    return skew_join(rows, legs.withColumn("is_return_leg", F.lit(True)), legs.columns, spread_by=["row_no"])
+    # Few rows name a leg, but the planner only learns that once they are stored.
+    marks = reusable(legs.dropna(), "return-legs").withColumn("is_return_leg", F.lit(True))
+    return skew_join(rows, marks, legs.columns, spread_by=["row_no"])
 
 
 def unify_exports(

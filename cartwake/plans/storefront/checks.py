@@ -23,7 +23,7 @@ def value_distributions(rows: DataFrame) -> DataFrame:
     """The `line_count` of each status and channel, ranked within its field."""
     values = rows.unpivot("line_count", _COUNTED_FIELDS, "field", "value").where("value IS NOT NULL")
     counts = values.groupBy("field", "value").agg(*named(line_count="sum(line_count)"))
-    return rank_by_count(counts, "field", "value", "line_count").select("field", "value", "line_count", "place")
+    return rank_by_count(counts, "field", "value", "line_count").drop("group_total")
 
 
 def discount_figures(rows: DataFrame, weights: Mapping[str, str]) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.errors import MissingExportError
+from cartwake.errors import InputError, MissingExportError
 from cartwake.functions.text import ColumnOrName
 from cartwake.storage import Storage
 
@@ -29,8 +29,10 @@ def land_files(files: DataFrame, folder: str) -> str:
     Files are stored under their ids, since names may repeat or be unsafe; a listing beside them keeps
     the names and is written last. Each file appears whole, so a lost or repeated task does no harm.
     """
-    spark = files.sparkSession
-    folder = Storage(spark, folder).absolute(folder)
+    storage = Storage(files.sparkSession, folder)
+    if storage.exists(folder):
+        raise InputError(f"files are landed in a new folder, but {folder} exists")
+    folder = storage.absolute(folder)
     # Arrow spells two of Hadoop's schemes differently.
     address = re.sub(r"\As3a:", "s3:", folder.removeprefix("file:"))
 

@@ -17,7 +17,7 @@ from cartwake.plans.shipping.sheets import check_headers, load_carrier_workbooks
 from cartwake.plans.warehouse.consolidation import load_warehouse_orders
 from cartwake.plans.warehouse.review import publish_review
 from cartwake.plans.warehouse.workbooks import read_erp_folder
-from cartwake.sources.folders import read_folder
+from cartwake.sources.folders import land_files, read_folder
 from cartwake.sources.order_pages import page_orders, parse_pages
 from tests.builders import (
     ARAMEX_FILE,
@@ -61,6 +61,11 @@ def test_a_missing_folder_is_refused(spark, tmp_path):
         read_folder(spark, str(tmp_path / "nowhere"))
 
 
+def test_landing_never_writes_into_an_existing_folder(spark, tmp_path):
+    with pytest.raises(InputError, match="exists"):
+        land_files(frame(spark, "export_files"), str(tmp_path))
+
+
 def test_workbooks_round_trip_and_broken_ones_give_one_row(spark, workspace_with, caplog):
     sheet = [[" a ", None, 46023.5, "", "<&>"], [], [None, "نص\nآخر", None, ""]]
     runs = '<row><c t="inlineStr"><is><r><t>ab</t></r><r><t>c</t></r><rPh><t>x</t></rPh></is></c></row>'
