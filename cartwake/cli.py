@@ -16,6 +16,7 @@ from cartwake.errors import InputError
 from cartwake.notices import log
 from cartwake.plans.catalog import REPORTS
 from cartwake.plans.database import pull_table, push_table
+from cartwake.plans.deliveries.published import follow_published_orders
 from cartwake.plans.deliveries.reconciliation import publish_order_deliveries, rebuild_deliveries
 from cartwake.plans.deliveries.runs import Stages, run_full_refresh, run_shipping_day
 from cartwake.plans.shipping.loads import backfill_from_folder
@@ -125,8 +126,12 @@ def _review(workspace: Workspace, args: argparse.Namespace) -> None:
 
 
 def _order_deliveries(workspace: Workspace, args: argparse.Namespace) -> None:
-    """Publish the order-to-delivery report from the tables as they are."""
-    publish_order_deliveries(workspace, rebuild_deliveries(workspace))
+    """Publish the order-to-delivery report from the tables as they are, or from the shared sheets."""
+    if args.from_sheets:
+        rows = follow_published_orders(workspace.feed("sheet_rows"), workspace.settings)
+        workspace.report("order_deliveries").publish(rows)
+    else:
+        publish_order_deliveries(workspace, rebuild_deliveries(workspace))
 
 
 def _refresh(workspace: Workspace, args: argparse.Namespace) -> None:
@@ -205,7 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_line_table)
     add(_load_warehouse, "erp").add_argument("--fill-down", action="store_true", help="attach continuation lines")
     add(_review, "erp")
-    add(_order_deliveries)
+    add(_order_deliveries).add_argument("--from-sheets", action="store_true", help="keep what people added to them")
     add_start(add(_refresh, "carrier", "erp"), required=False)
     stream = add(_stream)
     stream.add_argument("name", choices=_STREAMS)

@@ -18,7 +18,7 @@ from itertools import combinations
 from math import comb
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.functions.lookups import constant
@@ -120,10 +120,11 @@ def _links_by_remnant(keyed: DataFrame, similarity: int, short: int) -> DataFram
         .selectExpr("*", "IF(cut = 0, key, overlay(key, '', cut, 1)) AS rest")
         .selectExpr("entry", "size", "IF(second_cut = 0, rest, overlay(rest, '', second_cut, 1)) AS remnant")
     )
-    best_by_cuts = ", ".join(f"max(entry) FILTER (WHERE size = length(remnant) + {cuts})" for cuts in range(3))
-    best = remnants.groupBy("remnant").agg(F.expr(f"array({best_by_cuts}) AS best"))
+    # The window sees only the distinct spellings within two characters of a remnant, however many rows use them.
+    same_remnant = Window.partitionBy("remnant")
+    best = (F.expr(f"max(IF(size = length(remnant) + {cuts}, entry, NULL))").over(same_remnant) for cuts in range(3))
     return (
-        remnants.join(_never_broadcast(best), "remnant")
+        remnants.withColumn("best", F.array(*best))
         .selectExpr("entry", "size", "length(remnant) AS shared", "posexplode(best) AS (cuts, neighbour)")
         .where(f"neighbour IS NOT NULL AND 200 * shared >= {similarity} * (size + shared + cuts)")
         .select("entry", "neighbour")
@@ -147,8 +148,9 @@ def _links_by_comparison(keyed: DataFrame, similarity: int, short: int) -> DataF
     longer = _signatures(longer, choices, f"(.{{{fragment}}})").toDF("other", "other_key", "signature")
     shorter = keyed.where(f"{longest_partner} > {short}").selectExpr("*", f"explode(sequence({own}, {most})) AS edits")
     shorter = _signatures(shorter, choices, f"(?=(.{{{fragment}}}))")
+    # The planner does not see how much `explode` multiplies its input, and would broadcast what it takes for small.
     return (
-        skew_join(shorter, _never_broadcast(longer), ["signature"], spread_by=["entry"], how="inner")
+        skew_join(shorter, longer.hint("merge"), ["signature"], spread_by=["entry"], how="inner")
         .where("length(key) <= length(other_key)")
         .drop("signature")
         .distinct()
@@ -176,8 +178,3 @@ def _class_choices() -> list[list[int]]:
         classes = range(len(choices) + kept)
         choices.append([sum(1 << index for index in chosen) for chosen in combinations(classes, kept)])
     return choices
-
-
-def _never_broadcast(df: DataFrame) -> DataFrame:
-    """The planner does not see how much an `explode` multiplies its input, and would take it for small."""
-    return df.hint("merge")

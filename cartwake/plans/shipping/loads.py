@@ -1,6 +1,5 @@
 """The ways into the shipment table, and reading its published reports back."""
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwake.carriers import CARRIERS, per_carrier
 from cartwake.functions.dates import iso_date, report_date
 from cartwake.functions.identifiers import repair_awb
-from cartwake.functions.lookups import lookup
 from cartwake.functions.numbers import to_number
-from cartwake.functions.text import tidy
 from cartwake.notices import log
 from cartwake.operators.columns import amounts_as_double, blanks_to_null, filter_since
-from cartwake.operators.grids import SHEET, pick_cells, rows_under_headers, top_row_headers, with_positions
+from cartwake.operators.grids import pick_cells, with_positions
 from cartwake.operators.keys import keyed_batch
 from cartwake.plans.shipping.cells import DATE_COLUMNS
 from cartwake.plans.shipping.exports import EXPORT_COLUMNS, unify_exports
@@ -24,6 +21,7 @@ from cartwake.settings import DEFAULTS, Settings
 from cartwake.sources.catalog import read_table
 from cartwake.sources.csv_files import explode_records, files_without_records, read_records, split_files
 from cartwake.sources.folders import file_suffix, land_files, read_folder
+from cartwake.sources.published_sheets import read_published_sheets
 from cartwake.workspace import Workspace
 
 # The sheet of a published shipment report, and its headers with the columns they stand for.
@@ -71,14 +69,6 @@ def backfill_from_folder(workspace: Workspace, folder: str) -> DataFrame:
     return table
 
 
-def read_published_sheets(grid: DataFrame, sheet: str, headers: Mapping[str, str]) -> DataFrame:
-    """The rows of all-text report sheets, under the names that `headers` gives their columns; blanks are null."""
-    rows = grid.where(grid["sheet"] == sheet)
-    columns = list(headers.values())
-    cells = rows_under_headers(rows, top_row_headers(rows), columns, lambda cell: lookup(cell, headers))
-    return cells.select(*SHEET, "row_no", *(tidy(name).alias(name) for name in columns))
-
-
 def read_published_shipments(grid: DataFrame, start: date) -> DataFrame:
     """Published shipment reports as a typed table, from a month before `start` on.
 

@@ -8,7 +8,18 @@ from cartwake.cli import main
 from cartwake.sinks.database import create_table
 from cartwake.sources.database import Database
 from cartwake.workspace import Workspace
-from tests.builders import BOSTA_FILE, RULES, frame, order_node, page_body, rows_of, version, workbook, write_tables
+from tests.builders import (
+    BOSTA_FILE,
+    RULES,
+    frame,
+    numbered,
+    order_node,
+    page_body,
+    rows_of,
+    version,
+    workbook,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -33,6 +44,58 @@ def test_saved_pages_are_loaded_from_a_start_with_an_offset(new_shop, tmp_path):
     assert rows_of(new_shop.table("stored_orders").read(), "order_id", "created_hour") == [("1", "15:00")]
 
 
+def test_the_order_report_can_be_built_from_edited_sheets(workspace_with):
+    sheets = {
+        "Shopify Data": [
+            ["Created Date", "OrderID", "Final Order Price"],
+            ["2026-05-01", "1", "9"],
+            ["2026-05-01", " 1", "10.50"],
+            ["5/2/2026", "2", "x"],
+            ["2026-05-03", "3"],
+            ["2026-05-03", "4"],
+            ["2020-01-01", "too old"],
+        ],
+        "Warehouse Shipping": [
+            ["OrderID", "Date", "AWB", "Escalation - OPS", "Transit Days"],
+            ["1", "2026-05-09", "77", "call", "2.0"],
+            ["2", "2026-05-04", "77", "older"],
+            ["9", "2026-05-04", "78", "no order"],
+            ["2", "2026-05-04", "78"],
+        ],
+    }
+    grid = [
+        row
+        for file_id, (sheet, lines) in enumerate(sheets.items())
+        for row in numbered(*({"cells": cells} for cells in lines), file_id=file_id, sheet_no=1, sheet=sheet)
+    ]
+    workspace = workspace_with(sheet_rows=grid)
+    assert main(["order-deliveries", workspace.data_dir, "--output", workspace.output_dir, "--from-sheets"]) == 0
+    report = workspace.report("order_deliveries").read()
+    assert rows_of(report, "order_id", "awb", "final_price", "transit_days", "escalation") == [
+        ("1", "77", "10.5", "2", "call"),
+        ("2", "78", "", "", ""),
+        ("3", "", "", "", ""),
+        ("4", "", "", "", ""),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "result"),
+    [
+        ("load-orders", "reports/orders"),
+        ("export-lines --start 2026-08-01", "reports/flat_orders"),
+        ("load-warehouse --fill-down", "warehouse_orders"),
+        ("review", "reports/pick_sheet"),
+        ("stream shipment-status --files-per-batch 1", "status_board"),
+        ("report daily_open_backlog --loaded-on 2026-02-01", "reports/daily_open_backlog"),
+    ],
+)
+def test_a_job_commits_its_result_to_the_output_folder(spark, odd_data, tmp_path, job, result):
+    name, *options = job.split()
+    assert main([name, odd_data, *options, "--output", str(tmp_path)]) == 0
+    assert (tmp_path / result / "_versions" / "00000001.json").exists()
+
+
 def test_a_refusal_is_one_line_and_a_failing_status(new_shop, caplog):
     assert main(["load-warehouse", new_shop.data_dir]) == 1
     assert "transfer_lines is missing" in caplog.text
