@@ -12,7 +12,7 @@ from cartwake.functions.numbers import NUMBER, number_or_zero, or_zero, plain_nu
 from cartwake.functions.text import ColumnOrName, blank_to_null, column, empty_to_null, strip, tidy
 from cartwake.rules import RuleBook
 
-# Wide enough for any price times any quantity.
+# The type of a price times a quantity: exact to six places.
 _AMOUNT = "decimal(38,6)"
 _BUNDLE_SIGN = "+"
 _BUNDLE_PATTERN = r"\+"

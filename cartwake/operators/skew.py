@@ -81,14 +81,17 @@ def skew_join(
     Finding the hot keys reads the facts' key columns, so facts that are costly to compute should be `reusable`.
     """
     keys = list(keys)
-    harmless = has_small_input(facts) or (how != "full" and will_be_broadcast(details))
-    hot = None if harmless else HotKeys.find(facts, keys)
+    if has_small_input(facts):
+        return facts.join(details, keys, how)
+    broadcast = will_be_broadcast(details)
+    # A full join can never broadcast, so it needs care even when the details are few.
+    hot = None if broadcast and how != "full" else HotKeys.find(facts, keys)
     if not hot:
         return facts.join(details, keys, how)
-    if how == "full":
-        unmatched = details.join(facts.select(*keys).distinct(), keys, "left_anti")
-        return stack(_salted_join(facts, details, hot, spread_by, "left"), unmatched)
-    return _salted_join(facts, details, hot, spread_by, how)
+    if how != "full":
+        return _salted_join(facts, details, hot, spread_by, how)
+    all_facts = facts.join(details, keys, "left") if broadcast else _salted_join(facts, details, hot, spread_by, "left")
+    return stack(all_facts, details.join(facts.select(*keys).distinct(), keys, "left_anti"))
 
 
 def _salted_join(facts: DataFrame, details: DataFrame, hot: HotKeys, spread_by: Sequence[str], how: str) -> DataFrame:

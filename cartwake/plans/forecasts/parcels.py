@@ -1,7 +1,7 @@
 """Predicting a new parcel's risk of coming back, and its days in transit.
 
-Both are ridge-penalised additive models. Each fitting pass sends one small matrix per task,
-so the cost is a handful of scans of the examples whatever their number.
+Both are ridge-penalised additive models. Examples that look alike are counted and fitted as one weighted
+row, so all of them are learnt from, yet the repeated passes of the fit run over far fewer rows.
 """
 
 import math
@@ -28,7 +28,8 @@ from cartwake.sources.catalog import read_table
 
 # The most frequent traits get a weight of their own; rarer and unseen ones count as average.
 _MAX_TRAITS = 1_000
-_MIN_TRAIT_EXAMPLES = 3
+# With fewer examples of an outcome there is nothing to learn, and every parcel gets the past average.
+_MIN_EXAMPLES = 3
 # The ridge penalty: as if each trait had this many further examples that showed no effect.
 _PRIOR_WEIGHT = 5.0
 # A phone's own record counts as much as the shop's average once it has this many parcels.
@@ -42,6 +43,11 @@ def _traits(values: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), value) for name, value in values.items())))
 
 
+def _in_steps(logarithm: Column) -> Column:
+    """To the nearest quarter: as fine as the models can use, and coarse enough for examples to look alike."""
+    return F.rint(logarithm * 4) / 4
+
+
 def _words(*names: str) -> dict[str, Column]:
     return {name: fold(blank_to_null(name)) for name in names}
 
@@ -59,12 +65,13 @@ def _fit_and_score(
     learning: DataFrame, scored: DataFrame, example_count: int, family: str, numbers: Sequence[str] = ()
 ) -> DataFrame:
     """Learn `label` from `traits` and `numbers`, and add the `prediction` to `scored`."""
+    kinds = learning.groupBy("traits", *numbers).agg(*named(label="avg(label)", count="count(*)"))
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=_MAX_TRAITS, minDF=_MIN_TRAIT_EXAMPLES),
+        CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=_MAX_TRAITS),
         VectorAssembler(inputCols=["flags", *numbers], outputCol="features"),
-        GeneralizedLinearRegression(family=family, regParam=_PRIOR_WEIGHT / example_count, tol=1e-2),
+        GeneralizedLinearRegression(family=family, weightCol="count", regParam=_PRIOR_WEIGHT / example_count, tol=1e-2),
     ]
-    return Pipeline(stages=stages).fit(learning).transform(scored)
+    return Pipeline(stages=stages).fit(materialize(kinds, "kinds-of-example")).transform(scored)
 
 
 def return_risks(shipments: DataFrame, orders: DataFrame, settings: Settings) -> DataFrame:
@@ -78,7 +85,7 @@ def return_risks(shipments: DataFrame, orders: DataFrame, settings: Settings) ->
     past = parcels.where("is_past")
     example_count, returns = past.agg(*named(examples="count(*)", returns="zeroifnull(sum(label))")).first()
     base_rate = (returns + 1) / (example_count + 2)
-    if min(returns, example_count - returns) < _MIN_TRAIT_EXAMPLES:
+    if min(returns, example_count - returns) < _MIN_EXAMPLES:
         return parcels.where("NOT is_past").selectExpr("awb", "label = 1 AS returned", f"{base_rate}D AS risk")
 
     records = past.groupBy("phone").agg(*named(phone_parcels="count(*)", phone_returns="sum(label)"))
@@ -87,8 +94,8 @@ def return_risks(shipments: DataFrame, orders: DataFrame, settings: Settings) ->
     other_returns = F.expr("zeroifnull(phone_returns - IF(is_past, label, 0))")
     phone_rate = (other_returns + _PHONE_PRIOR_PARCELS * base_rate) / (others + _PHONE_PRIOR_PARCELS)
     numbers = {
-        "phone_odds": F.log(phone_rate / (1 - phone_rate)) - math.log(base_rate / (1 - base_rate)),
-        "cash": F.expr("IF(cod_value > 0, ln(cod_value / 1000), 0)"),
+        "phone_odds": _in_steps(F.log(phone_rate / (1 - phone_rate)) - math.log(base_rate / (1 - base_rate))),
+        "cash": _in_steps(F.expr("IF(cod_value > 0, ln(cod_value / 1000D), 0)")),
     }
     pays_at_door = F.expr("string(coalesce(cod_value > 0, payment_type = 'COD'))")
     traits = _traits(_words("carrier", "confirmation", "source_name") | _destination() | {"cod": pays_at_door})
@@ -120,7 +127,7 @@ def transit_estimates(shipments: DataFrame, orders: DataFrame, settings: Setting
     histogram = sorted(past.groupBy("actual_days").count().collect())
     example_count = sum(count for _, count in histogram)
     mean_days = sum(days * count for days, count in histogram) / max(example_count, 1)
-    if example_count < 2 * _MIN_TRAIT_EXAMPLES:
+    if example_count < _MIN_EXAMPLES:
         predicted = F.lit(mean_days)
     else:
         arrived = list(accumulate(count for _, count in histogram))
@@ -135,7 +142,7 @@ def transit_estimates(shipments: DataFrame, orders: DataFrame, settings: Setting
 def predict_return_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn from closed parcels how likely a new parcel is to come back undelivered."""
     shipments, orders = (read_table(spark, data_dir, name) for name in ("stored_shipments", "stored_orders"))
-    risks = return_risks(shipments, orders, settings)
+    risks = materialize(return_risks(shipments, orders, settings), "risks")
     labelled = risks.withColumn("label", F.col("returned").cast("double"))
     parcels, share, mean_risk = labelled.selectExpr("count(*)", "avg(label)", "avg(risk)").first()
     if parcels:
@@ -147,7 +154,7 @@ def predict_return_risk(spark: SparkSession, data_dir: str, settings: Settings =
 def predict_transit_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn how many days a parcel will take from its carrier, destination and shipping day."""
     shipments, orders = (read_table(spark, data_dir, name) for name in ("stored_shipments", "stored_orders"))
-    estimates = transit_estimates(shipments, orders, settings)
+    estimates = materialize(transit_estimates(shipments, orders, settings), "estimates")
     errors = (f"sqrt(avg(pow({guess} - actual_days, 2)))" for guess in ("predicted_days", "mean_days"))
     log.info("transit days: RMSE %s, against %s for the past mean", *estimates.selectExpr(*errors).first())
     return estimates.drop("mean_days")

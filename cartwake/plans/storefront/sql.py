@@ -137,9 +137,9 @@ def _from_steps(select: str, orders: str = CURRENT_ORDERS) -> str:
         FROM tag_lists LEFT JOIN tag_labels USING (order_id)
     ),
     named_lines AS (
-        SELECT * REPLACE (coalesce({label("sku", f"term = {trimmed('sku')}")}, product) AS product,
-            coalesce(quantity, 0) AS quantity),
-            coalesce(contains(sku, '+'), false) AS is_bundle
+        SELECT * REPLACE (
+            coalesce({label("sku", f"term = {trimmed('sku')}")}, product) AS product, coalesce(quantity, 0) AS quantity
+        ), coalesce(contains(sku, '+'), false) AS is_bundle
         FROM lines
     ),
     split_lines AS (

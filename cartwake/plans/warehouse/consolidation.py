@@ -96,15 +96,22 @@ def consolidate(lines: DataFrame, small_rows: int = SMALL_GROUP_ROWS) -> DataFra
     return orders.withColumns(texts).selectExpr(*WAREHOUSE_ORDERS.names)
 
 
+def product_lines(lines: DataFrame, settings: Settings) -> DataFrame:
+    """The lines, continuation lines attached, as seq, order_id, product, price_incl_tax and a numeric quantity."""
+    return with_row_sequence(attach_continuation_lines(lines, settings)).select(
+        "seq",
+        warehouse_order_id("source_document").alias("order_id"),
+        *(tidy(name).alias(name) for name in ("product", "price_incl_tax")),
+        number_or_zero("quantity").alias("quantity"),
+    )
+
+
 def product_totals(lines: DataFrame, settings: Settings) -> DataFrame:
-    """Each order's quantity per product, with continuation lines attached, in order of the products' first lines."""
+    """Each order's quantity per product, with the products' `position` in the order of their first lines."""
     prices = (
-        with_row_sequence(attach_continuation_lines(lines, settings))
-        .groupBy(
-            warehouse_order_id("source_document").alias("order_id"),
-            *(tidy(name).alias(name) for name in ("product", "price_incl_tax")),
-        )
-        .agg(F.sum(number_or_zero("quantity")).alias("quantity"), *named(seq="min(seq)", line_count="count(*)"))
+        product_lines(lines, settings)
+        .groupBy("order_id", "product", "price_incl_tax")
+        .agg(*named(seq="min(seq)", quantity="sum(quantity)", line_count="count(*)"))
     )
     # An order now has one row per product and price, however many lines it had.
     totals = (

@@ -53,6 +53,12 @@ def test_a_salted_join_equals_the_plain_one(spark, facts, as_if_large, how):
     assert_same_rows(skew_join(facts, lookup, ["key"], ["id"], how), facts.join(lookup, "key", how))
 
 
+def test_a_full_join_with_few_details_broadcasts_them_and_stays_whole(spark, facts, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", 1_000)
+    details = tuples(spark, "key string, label int", [("hot", 1), ("unused", 3), (None, 4)])
+    assert_same_rows(skew_join(facts, details, ["key"], ["id"], "full"), facts.join(details, "key", "full"))
+
+
 def test_a_salted_join_gives_no_task_a_whole_hot_key(spark, facts, as_if_large, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     joined = skew_join(facts, tuples(spark, "key string, label int", [("hot", 1)]), ["key"], ["id"])
