@@ -25,6 +25,7 @@ from cartwake.plans.warehouse.exports import (
 )
 from cartwake.session import materialize
 from cartwake.settings import DEFAULTS, Settings
+from cartwake.sizing import reusable
 from cartwake.workspace import Workspace
 
 _DOCUMENT = "source_document"
@@ -90,7 +91,7 @@ def with_earlier_marks(documents: DataFrame, notes: DataFrame) -> DataFrame:
 
 def publish_review(workspace: Workspace) -> DataFrame:
     """Build the review from the newest exports and publish it as the report `review`."""
-    exports = newest_exports(workspace.feed("export_files"), required_feeds=list(FEED_PREFIXES))
+    exports = reusable(newest_exports(workspace.feed("export_files"), required_feeds=list(FEED_PREFIXES)), "exports")
     lines, sales = (
         rows_of_exports(accept_export(workspace.feed_as_found(name), name, [key]), exports)
         for name, key in (("transfer_lines", _DOCUMENT), ("erp_orders", "order_reference"))
