@@ -1,7 +1,6 @@
 """Folders of raw export files: landing them, and reading them as one row per file."""
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 
@@ -32,9 +31,7 @@ def land_files(files: DataFrame, folder: str) -> str:
     storage = Storage(files.sparkSession, folder)
     if storage.exists(folder):
         raise InputError(f"files are landed in a new folder, but {folder} exists")
-    folder = storage.absolute(folder)
-    # Arrow spells two of Hadoop's schemes differently.
-    address = re.sub(r"\As3a:", "s3:", folder.removeprefix("file:"))
+    folder, address = storage.absolute(folder), storage.arrow_address(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = pyarrow.fs.FileSystem.from_uri(address)

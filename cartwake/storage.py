@@ -3,6 +3,7 @@
 Nothing here deletes or overwrites.
 """
 
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -27,6 +28,10 @@ class Storage:
     def absolute(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
 
+    def arrow_address(self, path: str) -> str:
+        """`path` as tasks can open it with Arrow, which spells two of Hadoop's schemes differently."""
+        return re.sub(r"\As3a:", "s3:", self.absolute(path).removeprefix("file:"))
+
     def files(self, folder: str) -> list[FileEntry]:
         """The files directly in `folder`."""
         return [
