@@ -10,4 +10,5 @@ import sys
 from pyspark import cloudpickle
 
 # The code that runs in tasks travels with them, so executors need not have this package installed.
+# It must therefore use nothing from the rest of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

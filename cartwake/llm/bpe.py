@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from cartwake.errors import InputError
 from cartwake.llm.arrays import binaries, bounds_of, byte_sizes, bytes_of, list_lengths, lists, numbered, slices
 from cartwake.llm.kernels import column, share, text_of, with_results
 
@@ -40,7 +39,7 @@ class BytePairCodec:
 
     def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise InputError("a byte-level vocabulary needs a token for each of the 256 bytes")
+            raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         vocabulary = {token.decode("latin-1").translate(_BYTE_TO_CHARACTER): rank for token, rank in ranks.items()}
         merges = [
             (token[:cut], token[cut:])

@@ -1,4 +1,6 @@
 import random
+import subprocess
+import sys
 from collections import Counter
 from itertools import pairwise
 from pathlib import Path
@@ -8,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from cartwake.errors import InputError
 from cartwake.llm import bpe
@@ -36,6 +39,11 @@ def test_forgetting_words_changes_no_ids(codec, other_tokenizer, monkeypatch):
         assert codec.encode(pa.array([text])).to_pylist() == [other_tokenizer.encode_ordinary(text)]
 
 
+def test_the_codec_loads_where_this_package_is_not_installed(codec):
+    load = "import pickle, sys; sys.modules['cartwake'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(codec), check=True)
+
+
 def test_a_table_is_encoded_and_decoded_without_loss(spark, codec, other_tokenizer):
     rows = by_id(decode_ids(encode_texts(documents(spark, ODD_TEXTS), codec), codec))
     for key, text in enumerate(ODD_TEXTS):
