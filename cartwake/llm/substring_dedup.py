@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.llm.arrays import bounds_of, list_lengths, lists, matches, numbered, owners_of, ranges, runs, structs
@@ -34,9 +34,11 @@ CROWDED_DOCUMENTS = 1_000
 _SLICE_BYTES = 2 << 20
 # A slice sends no more than this many rows for one anchor or passage to the same place; more are salted.
 _UNSALTED = 8
+# Anchors only route, so 48 bits are enough, and the zeros shifted in cost nothing to shuffle.
+_UNUSED_BITS = 16
 
-_ANCHORS = "anchor long, salt int, weight int, id long"
-_PASSAGES = "route long, first_id long, passage binary, holders array<struct<id: long, version: int, start: int>>"
+_ANCHORS = "salt int, weight int, anchor long, id long"
+_PASSAGES = "route long, passage binary, holders array<struct<id: long, version: int, start: int>>"
 _INTERVALS = "id long, version int, first_word int, end_word int"
 _REMOVALS = f"n_words long, n_removed long, removed_spans array<{SPAN}>, clean_text string"
 
@@ -78,27 +80,31 @@ def remove_repeated_passages(
         )
     )
 
-    candidates = own.join(shared, "id").sortWithinPartitions("id", "text")
-    inputs += F.hash("text"), F.col("shared"), F.col("crowded")
+    candidates = own.join(shared, "id").withColumn("version", _version("id", "text")).sortWithinPartitions("id", "text")
+    inputs += F.col("version"), F.col("shared"), F.col("crowded")
     intervals = (
         rows_from(candidates, partial(_passage_rows, window), _PASSAGES, *inputs, slice_bytes=_SLICE_BYTES)
         .repartition("route")
-        .sortWithinPartitions("route", "first_id")
+        .sortWithinPartitions("route", F.expr("holders[0].id"))
         .mapInArrow(lambda batches: (_search(window, shard) for shard in _shards(batches, shard_bytes)), _INTERVALS)
     )
 
-    found, result = unused_name(docs, "found"), unused_name(docs, "result")
+    found, version, result = (unused_name(docs, name) for name in ("found", "version", "result"))
     by_document = intervals.groupBy(F.col("id").cast(id_type).alias(key))
     spans = by_document.agg(F.collect_list(F.struct("version", "first_word", "end_word")).alias(found))
-    marked = stack(docs.where(column(key).isNull()), keyed.join(spans, key, "left"))
-    # The version tells apart different texts under one key.
-    marked = marked.withColumn(result, F.explode(F.array(F.hash(column(text)))))
-    own_spans = F.filter(found, lambda span: span["version"] == F.col(result))
-    marked = with_struct(marked, result, _remove, _REMOVALS, text_of(text), own_spans).drop(found)
+    marked = keyed.join(spans, key, "left").withColumn(version, _version(key, text))
+    marked = stack(docs.where(column(key).isNull()), marked)
+    own_spans = F.filter(found, lambda span: span["version"] == F.col(version))
+    marked = with_struct(marked, result, _remove, _REMOVALS, text_of(text), own_spans).drop(found, version)
     clean_text = F.coalesce(F.col(result)["clean_text"], column(text))
     return unpack(marked.withColumn(result, F.col(result).withField("clean_text", clean_text)), result)
 
 
+def _version(key: str, text: str) -> Column:
+    """Tells apart different texts under one key."""
+    return F.dense_rank().over(Window.partitionBy(column(key)).orderBy(column(text)))
+
+
 def _anchored_runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The runs of consecutive windows with one anchor: their first words, numbers of windows, and anchors."""
     length = (window + 1) // 2
@@ -108,7 +114,7 @@ def _anchored_runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, n
         np.minimum(anchors[:-shift], hashes[shift:], out=anchors[:-shift])
     firsts = np.flatnonzero(words.room >= window)
     starts, counts = runs(anchors[firsts], words.owners[firsts])
-    return firsts[starts], counts, anchors[firsts[starts]]
+    return firsts[starts], counts, anchors[firsts[starts]] << _UNUSED_BITS
 
 
 def _anchor_rows(window: int, crowded_documents: int, texts: pa.Array, ids: pa.Array) -> dict:
@@ -164,14 +170,13 @@ def _passage_rows(
     side_routes = mixed((routes[popular] + first_ids[popular]).view(np.uint64)).view(np.int64)
     return dict(
         route=np.concatenate([routes, side_routes]),
-        first_id=first_ids[rows],
         passage=passages.take(rows),
         holders=lists(holders.take(ranges(starts, sent)), sent),
     )
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut rows sorted by route and first id into shards.
+    """Cut rows sorted by route and earliest holder into shards.
 
     A route may go on in the next shard, which therefore starts with the earliest row of each of its passages.
     """
