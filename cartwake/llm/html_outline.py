@@ -153,7 +153,8 @@ def _role(tag: str, attributes: str) -> tuple[bool, bool]:
     is_furniture, is_main = tag in _FURNITURE_TAGS, tag == "main"
     for name, *quotings in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(quotings)
-        if name in ("class", "role") or name == "id" and tag == "div":
+        # Other ids are often made from a heading, such as `related-work`.
+        if name in ("class", "role") or name == "id" and (tag == "div" or value.lower() in _FURNITURE_WORDS):
             is_furniture = is_furniture or any(map(_names_furniture, value.split()))
             is_main = is_main or name == "role" and value.lower() == "main"
         elif name == "hidden" or name == "style" and "display:none" in value.lower().replace(" ", ""):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwake.llm.byte_cnn import ByteCNN, NetworkSettings
 from cartwake.llm.kernels import column, share, text_of, with_results
+from cartwake.session import materialize
 
 MAX_EXAMPLES = 10_000
 MAX_EXAMPLE_BYTES = 48 << 20
@@ -39,7 +40,11 @@ def fit_quality_model(
     targets = targets.where("target IN (0, 1)").groupBy("id").agg(F.avg("target").alias("target"))
 
     candidates = texts.drop("text").where(F.col("size") <= max_example_bytes).join(targets, "id").distinct()
-    drawn = candidates.orderBy("draw", "id").limit(max_examples).toArrow()
+    candidates = materialize(candidates, "labelled-documents")
+    # Draws are uniform, so the lowest lie well within this share. Tasks then need not each send their own lowest.
+    share_drawn = min((2 * max_examples + 100) / max(candidates.count(), 1), 1)
+    lowest = candidates.where(F.col("draw") / 2.0**64 <= share_drawn - 0.5)
+    drawn = lowest.orderBy("draw", "id").limit(max_examples).toArrow()
     drawn = drawn.filter(_fitting(drawn["size"].to_pylist(), max_example_bytes))
     # The texts are fetched by a second scan, so that those outside the sample are never shuffled.
     chosen = F.broadcast(docs.sparkSession.createDataFrame(drawn, candidates.schema))

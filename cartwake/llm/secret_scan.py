@@ -17,6 +17,7 @@ from cartwake.llm.arrays import binaries
 from cartwake.llm.guess_cost import MAX_WORD_LENGTH, Guesser
 from cartwake.llm.kernels import column, rows_from, share, text_of, unpack, unused_name, with_struct
 from cartwake.llm.words import LOWER_ALPHANUMERIC, Words
+from cartwake.session import materialize
 
 KINDS = ("assign", "access", "hex", "credential")
 # About a thousand million guesses.
@@ -24,6 +25,9 @@ MIN_BITS = 30.0
 DICTIONARY_WORDS = 30_000
 MASK = "[SECRET]"
 
+# A rarer word is no ordinary word. At most ten million can pass, which bounds the final ranking.
+_RAREST_SHARE = 1e-7
+
 # In each pattern the secret is group 1. Each kind has the least length of that group beside it.
 _FIXED_SHAPES = {
     "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 12),
@@ -55,8 +59,10 @@ def frequent_words(docs: DataFrame, size: int = DICTIONARY_WORDS, text: str = "t
     All documents are counted but those that may hold a credential, so that a much copied secret never becomes a word.
     """
     tallies = rows_from(docs, _tally_words, "word string, n long", text_of(text), slice_bytes=8 << 20)
-    counts = tallies.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
-    return counts.orderBy(F.desc("n"), "word").limit(size).toArrow()["word"].to_pylist()
+    counts = materialize(tallies.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), "word-counts")
+    (total,) = counts.agg(F.zeroifnull(F.sum("n"))).first()
+    common = counts.where(F.col("n") >= total * _RAREST_SHARE)
+    return common.orderBy(F.desc("n"), "word").limit(size).toArrow()["word"].to_pylist()
 
 
 def _tally_words(texts: pa.Array) -> dict:
