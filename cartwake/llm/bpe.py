@@ -94,10 +94,12 @@ class BytePairCodec:
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        sequence = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        (encoding,) = self.tokenizer.encode_batch_fast([sequence], is_pretokenized=True, add_special_tokens=False)
+        data, bounds = bytes_of(words)
+        # The library is quicker on few long texts, so words stay joined wherever the pattern parts them anyway.
+        parts = binaries(data, np.setdiff1d(bounds, _word_cuts(data, bounds[:0]))).cast(pa.large_string()).to_pylist()
+        (encoding,) = self.tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, np.int32)
-        return lists(ids, np.diff(np.searchsorted(bounds_of(self._sizes[ids]), bounds_of(byte_sizes(words)))))
+        return lists(ids, np.diff(np.searchsorted(bounds_of(self._sizes[ids]), bounds)))
 
     def offsets(self, ids: pa.ListArray) -> tuple[pa.ListArray, pa.ListArray]:
         """The code points at which each token starts and ends. Tokens that split a character each span all of it."""
