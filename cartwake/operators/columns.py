@@ -23,6 +23,14 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {existing.lower() for existing in df.columns}
+    while (name := f"_{name}") in taken:
+        continue
+    return name
+
+
 def computed_once(value: Column) -> Column:
     """`value` for `withColumn`, if it is costly. The optimizer would otherwise copy it into each later filter."""
     return F.explode(F.array(value))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.functions.lookups import lookup
-from cartwake.operators.columns import quoted, stack
+from cartwake.operators.columns import quoted, stack, unused_name
 from cartwake.session import materialize, shuffle_partitions
 from cartwake.sizing import has_small_input, input_bytes, reusable, will_be_broadcast
 
@@ -96,9 +96,10 @@ def skew_join(
 
 def _salted_join(facts: DataFrame, details: DataFrame, hot: HotKeys, spread_by: Sequence[str], how: str) -> DataFrame:
     parts = hot.parts(_SALTS_PER_TASK * shuffle_partitions(facts.sparkSession))
-    salted = facts.withColumn("_salt", F.pmod(F.expr(_key_hash(spread_by)), parts).cast("int"))
-    repeated = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.join(repeated, [*hot.keys, "_salt"], how).drop("_salt")
+    salt = unused_name(facts, "salt")
+    salted = facts.withColumn(salt, F.pmod(F.expr(_key_hash(spread_by)), parts).cast("int"))
+    repeated = details.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(repeated, [*hot.keys, salt], how).drop(salt)
 
 
 def mark_members(
@@ -124,6 +125,13 @@ def with_group_figures(df: DataFrame, keys: Sequence[str], spread_by: Sequence[s
     return skew_join(df, df.groupBy(*keys).agg(*figures), keys, spread_by)
 
 
+def with_group_sums(df: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **terms: Column) -> DataFrame:
+    """`with_group_figures` for sums. A small table takes a window, so that many such steps stay one plain plan."""
+    if has_small_input(df):
+        return df.withColumns({name: F.sum(term).over(Window.partitionBy(*keys)) for name, term in terms.items()})
+    return with_group_figures(df, keys, spread_by, *(F.sum(term).alias(name) for name, term in terms.items()))
+
+
 def rank_by_count(df: DataFrame, group: str, item: str, count: str) -> DataFrame:
     """Add each item's `place` in its group by descending `count` (ties share one) and the `group_total`.
 

@@ -1,14 +1,17 @@
 """Forecasting each product's weekly units.
 
-Most products sell too little for a trend of their own. So the shop's total is projected along its
-recent trend, and shared out by each product's part in past weeks, the recent ones weighing most.
+Most products sell too little for a trend of their own. So the shop's total is projected along its trend, and
+shared out by each product's part in it. Both are taken from all past weeks, the recent ones weighing most.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwake.functions.lookups import constant
 from cartwake.notices import log
 from cartwake.operators.columns import named
 from cartwake.plans.insights.facts import sold_lines
@@ -16,11 +19,22 @@ from cartwake.session import materialize
 from cartwake.settings import DEFAULTS, Settings
 from cartwake.sources.catalog import read_table
 
-TREND_WEEKS = 26
-# A week's say in a product's share halves with every so many weeks of age.
+# A week's say in the shop's trend, and in a product's share, halves with every so many weeks of age.
+TREND_HALF_LIFE_WEEKS = 13
 SHARE_HALF_LIFE_WEEKS = 26
 
 
+def _projected_totals(past: Mapping[int, float], weeks: int) -> list[float]:
+    """The shop's units in the weeks from 0 on. Weeks since its first sale that `past` lacks sold nothing."""
+    calendar = np.arange(min(past, default=-1), 0)
+    units, weights = np.array([past.get(week, 0.0) for week in calendar]), 2 ** (calendar / TREND_HALF_LIFE_WEEKS)
+    middle, mean = np.average(calendar, weights=weights), np.average(units, weights=weights)
+    spread = np.average((calendar - middle) ** 2, weights=weights)
+    slope = np.average((calendar - middle) * (units - mean), weights=weights) / spread if len(calendar) > 1 else 0
+    # A falling line would reach zero while the shop may still sell, so it levels out at half the weighted mean.
+    return np.maximum(mean + slope * (np.arange(weeks) - middle), mean / 2).tolist()
+
+
 def weekly_forecasts(orders: DataFrame, start: date, weeks: int = 4) -> DataFrame:
     """One row per sku sold before `start` and week from it on: actual, forecast and last known week's units.
 
@@ -30,18 +44,9 @@ def weekly_forecasts(orders: DataFrame, start: date, weeks: int = 4) -> DataFram
     weekly = sold_lines(orders).groupBy("sku", week).agg(*named(units="double(sum(quantity))"))
     weekly = materialize(weekly.where(f"week < {weeks}"), "weekly-units")
     weighted = f"sum(units * pow(2, week / {SHARE_HALF_LIFE_WEEKS})) FILTER (WHERE week < 0)"
-    recent = f"FILTER (WHERE week >= -{TREND_WEEKS})"
-    level, slope, all_weight = (
-        weekly.where("week < 0")
-        .groupBy("week")
-        .agg(*named(units="sum(units)"))
-        .selectExpr(
-            f"coalesce(regr_intercept(units, week) {recent}, avg(units) {recent}, 0)",
-            f"zeroifnull(regr_slope(units, week) {recent})",
-            f"zeroifnull({weighted})",
-        )
-        .first()
-    )
+    # One row per week of the calendar.
+    past = dict(weekly.where("week < 0").groupBy("week").sum("units").collect())
+    all_weight = sum(units * 2 ** (week / SHARE_HALF_LIFE_WEEKS) for week, units in sorted(past.items()))
     actual = ", ".join(f"zeroifnull(sum(units) FILTER (WHERE week = {ahead}))" for ahead in range(weeks))
     return (
         weekly.groupBy("sku")
@@ -54,11 +59,12 @@ def weekly_forecasts(orders: DataFrame, start: date, weeks: int = 4) -> DataFram
         )
         .where("weight IS NOT NULL")
         .selectExpr("*", "posexplode(actual) AS (ahead, actual_units)")
+        .withColumn("shop_units", F.get(constant(_projected_totals(past, weeks), "array<double>"), "ahead"))
         .selectExpr(
             "sku",
             f"DATE '{start}' + 7 * ahead AS week_start",
             "actual_units",
-            f"greatest(try_divide(weight, {all_weight}D) * ({level}D + {slope}D * ahead), 0) AS forecast_units",
+            f"greatest(try_divide(weight, {all_weight}D) * shop_units, 0) AS forecast_units",
             "last_week_units",
         )
     )

@@ -1,18 +1,15 @@
 """Predicting a new parcel's risk of coming back, and its days in transit.
 
-Both are ridge-penalised additive models. Examples that look alike are counted and fitted as one weighted
-row, so all of them are learnt from, yet the repeated passes of the fit run over far fewer rows.
+Both are additive models: every value of every trait, however rare, has an effect of its own, shrunk towards none.
+They are fitted by backfitting, one grouping per trait and sweep, so the effects stay in a table and their number has
+no limit. Parcels that look alike are counted first and fitted as one weighted row.
 """
 
 import math
-from bisect import bisect_left
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,32 +17,30 @@ from cartwake.functions.dates import days_between
 from cartwake.functions.text import blank_to_null, fold
 from cartwake.notices import log
 from cartwake.operators.columns import named
-from cartwake.operators.skew import skew_join
+from cartwake.operators.skew import skew_join, with_group_sums
 from cartwake.plans.insights.facts import outbound
 from cartwake.session import materialize
 from cartwake.settings import DEFAULTS, Settings
 from cartwake.sources.catalog import read_table
 
-# The most frequent traits get a weight of their own; rarer and unseen ones count as average.
-_MAX_TRAITS = 1_000
-# With fewer examples of an outcome there is nothing to learn, and every parcel gets the past average.
-_MIN_EXAMPLES = 3
-# The ridge penalty: as if each trait had this many further examples that showed no effect.
-_PRIOR_WEIGHT = 5.0
+_SWEEPS = 3
 # A phone's own record counts as much as the shop's average once it has this many parcels.
 _PHONE_PRIOR_PARCELS = 8
-# Parcels slower than this share of all are accidents; they raise the average but teach nothing about a route.
-_USUAL_SHARE = 0.99
 
 
-def _traits(values: Mapping[str, Column]) -> Column:
-    """The known `values` of a parcel as texts like `carrier=bosta`."""
-    return F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), value) for name, value in values.items())))
+@dataclass(frozen=True)
+class _Family:
+    """How a sum of effects becomes a prediction, and back."""
 
+    mean_of: Callable[[Column], Column]
+    score_of: Callable[[Column], Column]
+    # Each value of a trait is fitted as if it had this many further examples that showed no effect.
+    prior_examples: int
 
-def _in_steps(logarithm: Column) -> Column:
-    """To the nearest quarter: as fine as the models can use, and coarse enough for examples to look alike."""
-    return F.rint(logarithm * 4) / 4
+
+_DAYS = _Family(lambda score: score, lambda mean: mean, prior_examples=3)
+# The margin keeps a chance from rounding to exactly 0 or 1.
+_CHANCE = _Family(lambda score: 0.5 + (0.5 - 1e-6) * F.tanh(score / 2), lambda mean: 2 * F.atanh(2 * mean - 1), 30)
 
 
 def _words(*names: str) -> dict[str, Column]:
@@ -61,17 +56,28 @@ def _with_order(parcels: DataFrame, orders: DataFrame, *columns: str) -> DataFra
     return skew_join(parcels, orders.select("order_id", *columns), ["order_id"], spread_by=["awb"])
 
 
-def _fit_and_score(
-    learning: DataFrame, scored: DataFrame, example_count: int, family: str, numbers: Sequence[str] = ()
-) -> DataFrame:
-    """Learn `label` from `traits` and `numbers`, and add the `prediction` to `scored`."""
-    kinds = learning.groupBy("traits", *numbers).agg(*named(label="avg(label)", count="count(*)"))
-    stages = [
-        CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=_MAX_TRAITS),
-        VectorAssembler(inputCols=["flags", *numbers], outputCol="features"),
-        GeneralizedLinearRegression(family=family, weightCol="count", regParam=_PRIOR_WEIGHT / example_count, tol=1e-2),
-    ]
-    return Pipeline(stages=stages).fit(materialize(kinds, "kinds-of-example")).transform(scored)
+def _predict(parcels: DataFrame, traits: Mapping[str, Column], start: Column, family: _Family) -> DataFrame:
+    """Learn `label` from the rows that are `is_past`, and give the others as awb, label and `prediction`.
+
+    `start` is a parcel's score before any effect. A missing trait is a value like any other.
+    """
+    values = (F.coalesce(value.cast("string"), F.lit("")).alias(name) for name, value in traits.items())
+    examples = materialize(parcels.select("awb", "label", "is_past", start.alias("start"), *values), "examples")
+    kind, effects = ["start", *traits], {name: f"{name}_effect" for name in traits}
+    kinds = examples.groupBy(*kind).agg(*named(count="count_if(is_past)", total="sum(IF(is_past, label, 0))"))
+    kinds = materialize(kinds, "kinds-of-example").withColumns(dict.fromkeys(effects.values(), F.lit(0.0)))
+
+    def prediction(without: str | None = None) -> Column:
+        return family.mean_of(sum((F.col(effects[name]) for name in traits if name != without), F.col("start")))
+
+    for name in list(traits) * _SWEEPS:
+        sums = {"seen": F.col("count"), "observed": F.col("total"), "expected": F.col("count") * prediction(name)}
+        expected = F.try_divide("expected", "seen")
+        shrunk = (F.col("observed") + family.prior_examples * expected) / (F.col("seen") + family.prior_examples)
+        effect = F.zeroifnull(family.score_of(shrunk) - family.score_of(expected))
+        kinds = with_group_sums(kinds, [name], kind, **sums).withColumn(effects[name], effect).drop(*sums)
+    predictions = materialize(kinds.select(*kind, prediction().alias("prediction")), "predictions")
+    return skew_join(examples.where("NOT is_past"), predictions, kind, ["awb"]).select("awb", "label", "prediction")
 
 
 def return_risks(shipments: DataFrame, orders: DataFrame, settings: Settings) -> DataFrame:
@@ -85,28 +91,21 @@ def return_risks(shipments: DataFrame, orders: DataFrame, settings: Settings) ->
     past = parcels.where("is_past")
     example_count, returns = past.agg(*named(examples="count(*)", returns="zeroifnull(sum(label))")).first()
     base_rate = (returns + 1) / (example_count + 2)
-    if min(returns, example_count - returns) < _MIN_EXAMPLES:
-        return parcels.where("NOT is_past").selectExpr("awb", "label = 1 AS returned", f"{base_rate}D AS risk")
+    base_odds = math.log(base_rate / (1 - base_rate))
 
     records = past.groupBy("phone").agg(*named(phone_parcels="count(*)", phone_returns="sum(label)"))
     # A past parcel is left out of its own phone's record, or the model would learn from the answer.
     others = F.expr("zeroifnull(phone_parcels - int(is_past))")
     other_returns = F.expr("zeroifnull(phone_returns - IF(is_past, label, 0))")
     phone_rate = (other_returns + _PHONE_PRIOR_PARCELS * base_rate) / (others + _PHONE_PRIOR_PARCELS)
-    numbers = {
-        "phone_odds": _in_steps(F.log(phone_rate / (1 - phone_rate)) - math.log(base_rate / (1 - base_rate))),
-        "cash": _in_steps(F.expr("IF(cod_value > 0, ln(cod_value / 1000D), 0)")),
-    }
-    pays_at_door = F.expr("string(coalesce(cod_value > 0, payment_type = 'COD'))")
-    traits = _traits(_words("carrier", "confirmation", "source_name") | _destination() | {"cod": pays_at_door})
-    known = skew_join(_with_order(parcels, orders, "confirmation", "city", "source_name"), records, ["phone"], ["awb"])
-    examples = materialize(
-        known.withColumns(numbers).select("awb", "label", "is_past", traits.alias("traits"), *numbers), "examples"
-    )
-    scored = _fit_and_score(
-        examples.where("is_past"), examples.where("NOT is_past"), example_count, "binomial", list(numbers)
+    # Steps of a quarter are as fine as the model can use, and coarse enough for parcels to look alike.
+    phone_odds = base_odds + F.rint(4 * (_CHANCE.score_of(phone_rate) - base_odds)) / 4
+    traits = _words("carrier", "confirmation", "source_name") | _destination()
+    traits["cash"] = F.expr(
+        "IF(cod_value > 0, string(rint(log2(cod_value))), string(cod_value IS NULL AND payment_type <=> 'COD'))"
     )
-    return scored.selectExpr("awb", "label = 1 AS returned", "prediction AS risk")
+    known = skew_join(_with_order(parcels, orders, "confirmation", "city", "source_name"), records, ["phone"], ["awb"])
+    return _predict(known, traits, phone_odds, _CHANCE).selectExpr("awb", "label = 1 AS returned", "prediction AS risk")
 
 
 def transit_estimates(shipments: DataFrame, orders: DataFrame, settings: Settings) -> DataFrame:
@@ -114,29 +113,14 @@ def transit_estimates(shipments: DataFrame, orders: DataFrame, settings: Setting
     parcels = (
         outbound(shipments, "Delivered")
         .where("status_date >= date_shipped")
-        .withColumn("actual_days", days_between("date_shipped", "status_date"))
+        .withColumn("label", days_between("date_shipped", "status_date"))
         .withColumn("is_past", F.col("date_shipped") < F.lit(settings.scoring_from))
     )
-    weekday = {"weekday": F.dayname("date_shipped")}
-    traits = _traits(_words("carrier") | _destination() | weekday)
-    examples = materialize(
-        _with_order(parcels, orders, "city").select("awb", "actual_days", "is_past", traits.alias("traits")), "examples"
+    mean_days = F.lit(parcels.where("is_past").agg(F.zeroifnull(F.avg("label"))).first()[0])
+    traits = _destination() | _words("carrier") | {"weekday": F.dayname("date_shipped")}
+    return _predict(_with_order(parcels, orders, "city"), traits, mean_days, _DAYS).select(
+        "awb", *named(actual_days="label", predicted_days="greatest(prediction, 0D)"), mean_days.alias("mean_days")
     )
-    past, scored = examples.where("is_past"), examples.where("NOT is_past")
-    # One row per number of days.
-    histogram = sorted(past.groupBy("actual_days").count().collect())
-    example_count = sum(count for _, count in histogram)
-    mean_days = sum(days * count for days, count in histogram) / max(example_count, 1)
-    if example_count < _MIN_EXAMPLES:
-        predicted = F.lit(mean_days)
-    else:
-        arrived = list(accumulate(count for _, count in histogram))
-        usual_days, _ = histogram[bisect_left(arrived, _USUAL_SHARE * example_count)]
-        accident_days = sum(max(days - usual_days, 0) * count for days, count in histogram) / example_count
-        learning = past.withColumn("label", F.expr(f"double(least(actual_days, {usual_days}))"))
-        scored = _fit_and_score(learning, scored, example_count, "gaussian")
-        predicted = F.greatest(F.col("prediction") + accident_days, F.lit(0.0))
-    return scored.select("awb", "actual_days", predicted.alias("predicted_days"), F.lit(mean_days).alias("mean_days"))
 
 
 def predict_return_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
