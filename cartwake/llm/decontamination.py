@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwake.llm.arrays import lists, matches, numbered
-from cartwake.llm.kernels import column, share, text_of, unpack, unused_name, with_struct
+from cartwake.llm.kernels import column, share, text_of, unpack, with_struct
 from cartwake.llm.words import LOWER_ALPHANUMERIC, SPAN, Words, pieces
-from cartwake.operators.columns import quoted
+from cartwake.operators.columns import quoted, unused_name
 from cartwake.session import materialize
 
 WINDOW_WORDS = 10

@@ -11,8 +11,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwake.llm.kernels import column, unused_name
-from cartwake.operators.columns import stack
+from cartwake.llm.kernels import column
+from cartwake.operators.columns import stack, unused_name
 from cartwake.operators.skew import HotKeys
 from cartwake.session import shuffle_partitions
 

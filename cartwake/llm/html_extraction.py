@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.llm.html_outline import Element, Outline
-from cartwake.llm.kernels import column, text_of, unused_name, with_results
+from cartwake.llm.kernels import column, text_of, with_results
+from cartwake.operators.columns import unused_name
 from cartwake.operators.skew import skew_join
 from cartwake.session import materialize
 

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartwake.llm.arrays import byte_sizes, list_lengths, slices
-from cartwake.operators.columns import computed_once, quoted
+from cartwake.operators.columns import computed_once, quoted, unused_name
 
 # Takes one array per input column, the non-null texts or the token lists first, and gives one array per result column.
 Kernel = Callable[..., Mapping[str, pa.Array | np.ndarray | list]]
@@ -30,14 +30,6 @@ def text_of(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
 
 
-def unused_name(df: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {existing.lower() for existing in df.columns}
-    while (name := f"_{name}") in taken:
-        continue
-    return name
-
-
 def with_struct(
     df: DataFrame, name: str, kernel: Kernel, schema: str, *inputs: Column, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from cartwake.llm.arrays import binaries
 from cartwake.llm.guess_cost import MAX_WORD_LENGTH, Guesser
-from cartwake.llm.kernels import column, rows_from, share, text_of, unpack, unused_name, with_struct
+from cartwake.llm.kernels import column, rows_from, share, text_of, unpack, with_struct
 from cartwake.llm.words import LOWER_ALPHANUMERIC, Words
+from cartwake.operators.columns import unused_name
 from cartwake.session import materialize
 
 KINDS = ("assign", "access", "hex", "credential")

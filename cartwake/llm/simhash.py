@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from cartwake.llm.arrays import runs
 from cartwake.llm.bk_trees import BKForest
-from cartwake.llm.kernels import column, text_of, unused_name, with_results
+from cartwake.llm.kernels import column, text_of, with_results
 from cartwake.llm.words import LOWER_BETWEEN_SPACES, Words
-from cartwake.operators.columns import stack
+from cartwake.operators.columns import stack, unused_name
 from cartwake.operators.graph import with_components
 from cartwake.operators.skew import skew_join
 from cartwake.session import materialize

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from cartwake.llm.arrays import bounds_of, list_lengths, lists, matches, numbered, owners_of, ranges, runs, structs
 from cartwake.llm.fm_index import FMIndex
-from cartwake.llm.kernels import column, rows_from, text_of, unpack, unused_name, with_struct
+from cartwake.llm.kernels import column, rows_from, text_of, unpack, with_struct
 from cartwake.llm.words import BETWEEN_SPACES, SPAN, Words, mixed
-from cartwake.operators.columns import stack
+from cartwake.operators.columns import stack, unused_name
 
 WINDOW_WORDS = 13
 SHARD_BYTES = 4 << 20

@@ -18,8 +18,8 @@ from cartwake.llm.bpe import decode_ids, encode_texts
 from cartwake.llm.packing import best_fit_decreasing, read_packed, write_packed
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
-PARTS = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\x85", "\u2003", "\u3000", "\u1680", "\u205f", "\x1c", "'s", "'", "the"]
-PARTS += ["é", "ß", "漢", "😀", "12", ".", "aaa", "<|endoftext|>"]
+PARTS = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\x85", "\u2003", "\u3000", "\u1680", "\u205f", "\x1c"]
+PARTS += ["'s", "'", "the", "é", "ß", "漢", "😀", "12", ".", "aaa", "<|endoftext|>"]
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=300)
