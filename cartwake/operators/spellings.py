@@ -1,4 +1,4 @@
-"""Finding similar spellings exactly, without comparing all pairs.
+"""Finding similar spellings exactly, comparing as few pairs as can be done without missing one.
 
 A spelling's key is its words in sorted order. Keys of a and b characters with a longest common
 subsequence of L have the similarity 200 * L / (a + b).
@@ -12,6 +12,11 @@ same once all but some k classes are struck out. Only keys that share such a rea
 
 A key with more allowed edits than there are useful classes is cut into more than d fragments instead,
 one of which must stand unchanged in any similar key.
+
+Keys with a common stem share many readings. Those that meet in overfull buckets form a family, and within it they
+meet on what differs instead: their rarest letters, of which each pair of lengths allows only so many to be lost.
+Where the allowed edits cover nearly all that differs, no signature can tell keys apart. Such a family is compared
+pair by pair, spread over all tasks. Two cheap bounds in the JVM come before every exact comparison.
 """
 
 from itertools import combinations
@@ -23,21 +28,29 @@ from pyspark.sql import functions as F
 
 from cartwake.functions.lookups import constant
 from cartwake.functions.text import ColumnOrName, tidy
-from cartwake.operators.columns import computed_once
+from cartwake.operators.columns import computed_once, named
 from cartwake.operators.graph import with_components
 from cartwake.operators.skew import skew_join, with_group_figures
 from cartwake.session import materialize, shuffle_partitions
+from cartwake.sizing import reusable
 
 _MAX_READINGS = 120
+# While buckets give no more pairs than this for each of their rows, finding families would cost more than it saves.
+_MEETINGS_PER_SIGNATURE = 4
+# A bucket with more keys is overfull.
+_BUCKET_KEYS = 16
+_TILE_KEYS = 500
+# Beyond this length the exact comparison is quicker than the edit distance that would spare it.
+_QUICK_DISTANCE_LENGTH = 1_000
 
 
 def spelling_of(name: ColumnOrName) -> Column:
     return F.lower(tidy(name))
 
 
-def count_spellings(df: DataFrame, name: str) -> DataFrame:
-    """Each distinct `spelling` in a column, blanks aside, with its `row_count`."""
-    counts = df.groupBy(spelling_of(name).alias("spelling")).agg(F.count("*").alias("row_count"))
+def count_spellings(df: DataFrame, name: str, weight: str = "1") -> DataFrame:
+    """Each distinct `spelling` in a column, blanks aside, with its `row_count`; a row counts `weight` times."""
+    counts = df.groupBy(spelling_of(name).alias("spelling")).agg(F.expr(f"sum({weight}) AS row_count"))
     # Each spelling is few bytes but much work later on, so they are spread over all tasks regardless of size.
     spread = counts.repartition(shuffle_partitions(df.sparkSession), F.xxhash64("spelling"))
     return materialize(spread, "spellings").where("spelling IS NOT NULL")
@@ -102,14 +115,28 @@ def _neighbours(counts: DataFrame, similarity: int) -> DataFrame:
     """
     if not 60 <= similarity < 100:
         raise ValueError(f"similarity must lie between 60 and 99, not {similarity}")
-    keyed = counts.withColumn("key", F.array_join(F.sort_array(F.split("spelling", r"(?U)\s+")), " "))
-    keyed = keyed.selectExpr("struct(row_count, spelling) AS entry", "key", "length(key) AS size")
-    # The longest key that never has more than two characters to spare for a similar key.
-    short = (3 * (200 - similarity) - 1) // (200 - 2 * similarity)
-    links = _links_by_remnant(keyed, similarity, short).union(_links_by_comparison(keyed, similarity, short))
+    keyed, short = _keyed(counts), _longest_short_key(similarity)
+    compared = (
+        pairs_to_compare(counts, similarity)
+        .withColumn("shared", computed_once(common_length("key", "other_key")))
+        .where(f"200L * shared >= {similarity}L * (length(key) + length(other_key))")
+        .selectExpr("stack(2, entry, other, other, entry)")
+    )
+    own = keyed.where(f"size > {short}").select("entry", "entry")
+    links = _links_by_remnant(keyed, similarity, short).union(compared).union(own)
     return links.select("entry.spelling", "entry.row_count", "neighbour")
 
 
+def _keyed(counts: DataFrame) -> DataFrame:
+    keyed = counts.withColumn("key", F.array_join(F.sort_array(F.split("spelling", r"(?U)\s+")), " "))
+    return keyed.selectExpr("struct(row_count, spelling) AS entry", "key", "length(key) AS size")
+
+
+def _longest_short_key(similarity: int) -> int:
+    """The longest key that never has more than two characters to spare for a similar key."""
+    return (3 * (200 - similarity) - 1) // (200 - 2 * similarity)
+
+
 def _links_by_remnant(keyed: DataFrame, similarity: int, short: int) -> DataFrame:
     """Link each short key to the best key of each length with which it shares a long enough remnant."""
     spare = f"size * {200 - 2 * similarity} DIV {200 - similarity}"
@@ -131,43 +158,127 @@ def _links_by_remnant(keyed: DataFrame, similarity: int, short: int) -> DataFram
     )
 
 
-def _links_by_comparison(keyed: DataFrame, similarity: int, short: int) -> DataFrame:
-    """Link, in both directions, all similar keys of which the longer is not short. It sets the allowed edits."""
+def pairs_to_compare(counts: DataFrame, similarity: int) -> DataFrame:
+    """`entry`, `key`, `other` and `other_key` of the pairs that may be similar and whose longer key is not short."""
+    keyed = _keyed(counts).withColumn("id", F.expr("unhex(md5(entry.spelling))"))
+    others = keyed.selectExpr("id AS other_id", "entry AS other", "key AS other_key", "size AS other_size")
+    pairs = _candidate_ids(keyed, similarity)
+    pairs = skew_join(skew_join(pairs, keyed, ["id"], ["other_id"]), others, ["other_id"], ["id"])
+    needed = _needed(similarity, "other_size")
+    few_edits = f"size > {_QUICK_DISTANCE_LENGTH} OR levenshtein(key, other_key, size + other_size - 2 * {needed}) >= 0"
+    enough_letters = F.size(F.array_intersect(_letters("key"), _letters("other_key"))) >= F.expr(needed)
+    is_possible = F.expr(f"least(size, other_size) >= {needed} AND ({few_edits})") & enough_letters
+    return pairs.where(is_possible).select("entry", "key", "other", "other_key")
+
+
+def _needed(similarity: int, other_size: str) -> str:
+    """How many characters a key must have in common with one of `other_size`."""
+    return f"int(({similarity}L * (size + {other_size}) + 199) DIV 200)"
+
+
+def _letters(key: str) -> Column:
+    """A key's characters as distinct numbers: its first `a`, its second `a`, and so on."""
+    runs = F.regexp_extract_all(F.array_join(F.sort_array(F.split(key, "")), ""), F.lit(r"(?s)(.)\1*+"), 0)
+
+    def numbered(run: Column) -> Column:
+        return F.sequence(F.ascii(run) * 2**32 + 1, F.ascii(run) * 2**32 + F.length(run))
+
+    return F.flatten(F.transform(runs, numbered))
+
+
+def _candidate_ids(keyed: DataFrame, similarity: int) -> DataFrame:
+    """The distinct pairs of `id` and `other_id` that share a signature."""
+    signed = materialize(_signed(keyed, similarity), "signatures")
+    buckets = signed.groupBy("signature").agg(*named(shorter="count_if(NOT is_longer)", longer="count_if(is_longer)"))
+    too_many = f"sum(shorter * longer) > {_MEETINGS_PER_SIGNATURE} * sum(shorter) OR max(shorter) > {_TILE_KEYS}"
+    if not buckets.selectExpr(too_many).first()[0]:
+        return reusable(_meetings(signed).distinct(), "spelling-pairs")
+
+    overfull = buckets.where(f"shorter > {_BUCKET_KEYS}")
+    crowded = skew_join(signed, overfull, ["signature"], ["id"], "inner").select(F.xxhash64("id"), "signature")
+    families = with_components(keyed.withColumn("node", F.xxhash64("id")), "node", crowded, "family")
+    figures = named(relatives="count(*) - 1", sizes="collect_set(size)")
+    families = materialize(with_group_figures(families, ["family"], ["id"], *figures), "spelling-families")
+    # A bucket within one family, as every overfull one is, has nothing to add to the family's own meetings.
+    signed = signed.join(families.select("id", "family"), "id")
+    is_mixed = F.expr("min(family) != max(family) AS is_mixed")
+    mixed = with_group_figures(materialize(signed, "signatures"), ["signature"], ["id"], is_mixed).where("is_mixed")
+    inside = materialize(_signed_by_rare_letters(families.where("relatives > 0"), similarity), "signatures")
+    return materialize(_meetings(mixed).union(_meetings(_in_tiles(inside))).distinct(), "spelling-pairs")
+
+
+def _meetings(signed: DataFrame) -> DataFrame:
+    """Pair the keys that have a signature as the shorter side with those that have it as the longer side."""
+    # A bucket's pairs outnumber its rows, so the buckets are spread over all tasks however few bytes they have.
+    signed = signed.repartition(shuffle_partitions(signed.sparkSession), "signature")
+    longer = signed.where("is_longer").selectExpr("signature", "id AS other_id")
+    met = signed.where("NOT is_longer").join(longer.hint("merge"), "signature").where("id != other_id")
+    return met.selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id")
+
+
+def _in_tiles(signed: DataFrame) -> DataFrame:
+    """Cut each large bucket into tiles, in which a part of its shorter side meets a part of its longer side."""
+    sized = with_group_figures(signed, ["signature"], ["id"], *named(parts=f"int(ceil(count(*) / {_TILE_KEYS}))"))
+    tiles = sized.selectExpr("*", "pmod(hash(id), parts) AS own", "explode(sequence(0, parts - 1)) AS other")
+    tile = F.expr("IF(is_longer, array(own, other), array(other, own))")
+    return tiles.withColumn("signature", F.xxhash64("signature", tile))
+
+
+def _signed(keyed: DataFrame, similarity: int) -> DataFrame:
+    """Each key's signatures as the longer key of a pair, which sets the allowed edits, and as the shorter one."""
 
     def edits_for(size: str) -> str:
         return f"int({size} * {200 - 2 * similarity} DIV 100)"
 
-    choices = _class_choices()
+    choices, short = _class_choices(), _longest_short_key(similarity)
     # All numbers of edits beyond the choices are treated alike: by fragments that are short enough for each.
     beyond = len(choices)
     fragment = 100 * beyond // ((200 - 2 * similarity) * (beyond + 1))
     longest_partner = f"(size * {200 - similarity} DIV {similarity})"
     own, most = (f"least({edits_for(size)}, {beyond})" for size in (f"greatest(size, {short + 1})", longest_partner))
 
-    longer = keyed.where(f"size > {short}").withColumn("edits", F.expr(own))
-    longer = _signatures(longer, choices, f"(.{{{fragment}}})").toDF("other", "other_key", "signature")
-    shorter = keyed.where(f"{longest_partner} > {short}").selectExpr("*", f"explode(sequence({own}, {most})) AS edits")
-    shorter = _signatures(shorter, choices, f"(?=(.{{{fragment}}}))")
-    # The planner does not see how much `explode` multiplies its input, and would broadcast what it takes for small.
-    return (
-        skew_join(shorter, longer.hint("merge"), ["signature"], spread_by=["entry"], how="inner")
-        .where("length(key) <= length(other_key)")
-        .drop("signature")
-        .distinct()
-        .withColumn("shared", computed_once(common_length("key", "other_key")))
-        .where(f"200L * shared >= {similarity}L * (length(key) + length(other_key))")
-        .selectExpr("stack(2, entry, other, other, entry) AS (entry, neighbour)")
-    )
-
-
-def _signatures(keyed: DataFrame, choices: list[list[int]], fragment_pattern: str) -> DataFrame:
-    """One row per reading of a key under its number of `edits`, or per fragment if there are no choices for it."""
+    longer = keyed.where(f"size > {short}").selectExpr("id", "key", "true AS is_longer", f"{own} AS edits")
+    shorter = keyed.where(f"{longest_partner} > {short}")
+    sides = longer.union(shorter.selectExpr("id", "key", "false", f"explode(sequence({own}, {most}))"))
     letter_class = "ascii(letter) % (edits + bit_count(choice))"
     reading = f"filter(split(key, ''), letter -> bit_get(choice, {letter_class}) = 1)"
     readings = F.expr(f"transform(choices, choice -> xxhash64(edits, choice, {reading}))")
-    fragments = F.transform(F.regexp_extract_all("key", F.lit(fragment_pattern), 1), lambda text: F.xxhash64(text))
-    return keyed.withColumn("choices", F.get(constant(choices, "array<array<int>>"), "edits")).select(
-        "entry", "key", F.explode(F.coalesce(readings, F.array_distinct(fragments))).alias("signature")
+    pattern = F.when(F.col("is_longer"), f"(.{{{fragment}}})").otherwise(f"(?=(.{{{fragment}}}))")
+    fragments = F.transform(F.regexp_extract_all("key", pattern, 1), lambda text: F.xxhash64(text))
+    return sides.withColumn("choices", F.get(constant(choices, "array<array<int>>"), "edits")).select(
+        "id", "is_longer", F.explode(F.coalesce(readings, F.array_distinct(fragments))).alias("signature")
+    )
+
+
+def _signed_by_rare_letters(members: DataFrame, similarity: int) -> DataFrame:
+    """Signatures for each pair of lengths in a family.
+
+    Line a key's letters up from the rarest in its family. If it may lose d of them, then the first k that it shares
+    with a similar key are among its first d + k, so each choice of k from those is a signature.
+    """
+    letters = materialize(members.select("family", "id", F.explode(_letters("key")).alias("letter")), "letters")
+    letters = with_group_figures(letters, ["family", "letter"], ["id"], *named(holders="count(*)"))
+    rarest = letters.groupBy("id").agg(*named(rarest="sort_array(collect_list(struct(holders, letter))).letter"))
+    # For k of four and of three, the choices for each d that does not make them too many.
+    choices = [
+        [list(combinations(range(lost + k), k)) for lost in range(_MAX_READINGS) if comb(lost + k, k) <= _MAX_READINGS]
+        for k in (4, 3)
+    ]
+    usable = "get(filter(choices, by_lost -> size(by_lost) > greatest(size, partner) - needed), 0)"
+    picked = "transform(places, place -> get(rarest, place))"
+    return (
+        members.join(rarest, "id")
+        .selectExpr("family", "id", "size", "rarest", "explode(sizes) AS partner")
+        .withColumn("needed", F.expr(_needed(similarity, "partner")))
+        .where(f"least(size, partner) >= needed AND greatest(size, partner) > {_longest_short_key(similarity)}")
+        .withColumn("choices", constant(choices, "array<array<array<array<int>>>>"))
+        .withColumn("places", F.explode_outer(F.expr(f"IF(needed >= 4, get({usable}, size - needed), NULL)")))
+        .selectExpr(
+            "family",
+            "id",
+            f"xxhash64(family, least(size, partner), greatest(size, partner), {picked}) AS signature",
+            "explode(array_distinct(array(size > partner, size >= partner))) AS is_longer",
+        )
     )
 
 

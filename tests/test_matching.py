@@ -1,14 +1,22 @@
 """The spelling, graph and basket operators against brute force."""
 
 import random
+import string
 from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartwake.operators.baskets import frequent_pairs
 from cartwake.operators.graph import follow_chains, with_components
-from cartwake.operators.spellings import canonical_spellings, common_length, count_spellings, spelling_clusters
+from cartwake.operators.spellings import (
+    canonical_spellings,
+    common_length,
+    count_spellings,
+    pairs_to_compare,
+    spelling_clusters,
+)
 from tests.builders import assert_gives, rows_of, tuples
 
 
@@ -86,6 +94,28 @@ def test_no_similar_spelling_is_missed(spark, misspellings, similarity):
     )
 
 
+@pytest.mark.parametrize(
+    ("stem", "own_letters"),
+    [("new cairo district", [6]), ("north gate", range(2, 9)), ("a" + "bcdefghijklmnop" * 7, [35])],
+    ids=["short stem", "mixed lengths", "long stem"],
+)
+def test_names_with_a_common_stem_are_all_found_without_comparing_all_pairs(spark, monkeypatch, stem, own_letters):
+    # So few names would not be worth gathering into families otherwise.
+    monkeypatch.setattr("cartwake.operators.spellings._MEETINGS_PER_SIGNATURE", 0)
+    draw = random.Random(6)
+    endings = ["".join(draw.choices(string.ascii_lowercase, k=draw.choice(own_letters))) for _ in range(480)]
+    names = {f"{stem} {ending}" for ending in endings + [ending[:-2] + "zz" for ending in endings[:20]]}
+    keys = [(name, " ".join(sorted(name.split()))) for name in sorted(names)]
+    all_pairs = tuples(spark, "a string, key string, b string, other string", [x + y for x, y in combinations(keys, 2)])
+    is_similar = 20 * common_length("key", "other") >= 9 * (F.length("key") + F.length("other"))
+    similar = set(rows_of(all_pairs.where("greatest(length(key), length(other)) > 16").where(is_similar), "a", "b"))
+
+    counts = tuples(spark, "spelling string, row_count bigint", [(name, 1) for name in names])
+    compared = rows_of(pairs_to_compare(counts, 90), "entry.spelling", "other.spelling")
+    assert similar and similar <= {tuple(sorted(pair)) for pair in compared}
+    assert len(compared) <= 2 * (len(names) + len(similar))
+
+
 def test_components_of_a_long_path_a_star_and_a_tangle(spark):
     draw = random.Random(1)
     nodes = draw.sample(range(900), 900)
