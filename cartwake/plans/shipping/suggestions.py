@@ -1,31 +1,38 @@
 """Proposals for the failure reasons that no rule covers, to help whoever keeps the rule table.
 
-A known failure code suggests its category however it is written: in lower case, stuck to a word, or
-after another code. Other reasons are searched, over their whole length, for a near copy of a phrase.
-The phrases are the rules' keywords and category names, and the most common uncovered reasons themselves.
-A near copy of the former suggests a known category; of the latter, a new group under that phrase.
+A known failure code suggests its category however it is written: in lower case, stuck to a word, or after another
+code. So does a near copy of a keyword or category name, anywhere in the reason.
+
+The other reasons form new groups. Two wordings are the same if they have the same words once case, punctuation and
+misspellings are evened out. A reason joins the most frequent wording that it has, as a whole or as one of its clauses.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.functions.lookups import constant
-from cartwake.functions.text import collapse
+from cartwake.functions.text import ColumnOrName, collapse
 from cartwake.operators.columns import named
 from cartwake.operators.keys import one_per_key
+from cartwake.operators.skew import skew_join
+from cartwake.operators.spellings import count_spellings, unify_spellings
 from cartwake.plans.shipping.cells import categorize_reasons
 from cartwake.rules import RuleBook, RuleSet
 from cartwake.session import materialize
 from cartwake.sources.catalog import read_rules, read_table
 
-# A near copy needs at most one edit for every five characters of the phrase.
-MIN_SIMILARITY = 0.8
-# An uncovered wording can name a group if it is short enough for a name and has one in so many uncovered rows.
-MAX_NAME_LENGTH = 80
-GROUP_ONE_IN = 200
+# A near copy needs at most one edit for every so many characters of the phrase.
+CHARACTERS_PER_EDIT = 5
+# From this similarity (0 to 100) on, a word counts as a misspelling of a more frequent one.
+WORD_SIMILARITY = 80
+
+_CLAUSE_END = r"[:;!?()\n؛؟]|\.\s|\s[-–—]\s"
+_PHRASES = "array<struct<phrase: string, suggestion: string, text: string, edits: int, pieces: array<string>>>"
 
 
-def _wording(text: str) -> Column:
+def _wording(text: ColumnOrName) -> Column:
     """Lower-case words between single spaces, without punctuation."""
     return F.regexp_replace(F.concat(F.lit(" "), F.lower(text), F.lit(" ")), r"[^\p{L}\p{M}\p{N}]+", " ")
 
@@ -36,74 +43,92 @@ def _loose_code(reason: str, codes: RuleSet) -> Column:
     return F.get(F.filter(written, lambda code: codes.label(code).isNotNull()), 0)
 
 
-def _known_phrases(rules: RuleBook) -> dict[str, str]:
-    """The keywords and the names of the categories, each with its category."""
+def _known_phrases(spark: SparkSession, rules: RuleBook) -> list[dict]:
+    """The keywords and the names of the categories. Each is cut into one piece more than it allows edits."""
     keywords = rules.rule_set("problem_word").keeping_labels(rules.rule_set("problem_code"))
-    return {rule.term: rule.label for rule in reversed(keywords.rules)}
+    labels = {rule.term: rule.label for rule in reversed(keywords.rules)}
+    (texts,) = spark.range(1).select(F.transform(constant(list(labels), "array<string>"), _wording)).first()
+    phrases = []
+    for (term, label), text in zip(labels.items(), texts, strict=True):
+        edits = len(text) // CHARACTERS_PER_EDIT
+        cuts = [len(text) * piece // (edits + 1) for piece in range(edits + 2)]
+        pieces = [text[start:end] for start, end in pairwise(cuts)]
+        phrases.append({"phrase": term, "suggestion": label, "text": text, "edits": edits, "pieces": pieces})
+    return [phrase for phrase in phrases if phrase["text"].strip()]
 
 
-def _phrases(uncovered: DataFrame, known_phrases: dict[str, str]) -> DataFrame:
-    """The phrases to look for: the known ones, and at most `GROUP_ONE_IN` more."""
-    known = (
-        uncovered.sparkSession.range(1)
-        .select(F.explode(constant(known_phrases, "map<string,string>")).alias("phrase", "suggestion"))
-        .select("*", _wording("phrase").alias("wording"), *named(known="true", rows="0L"))
-    )
-    row_count = uncovered.agg(F.sum("row_count")).first()[0] or 0
-    usual_spelling = F.max_by(collapse("reason"), F.struct("row_count", "reason"))
-    common = (
-        uncovered.where(F.length("wording") <= MAX_NAME_LENGTH)
-        .groupBy("wording")
-        .agg(usual_spelling.alias("phrase"), *named(rows="sum(row_count)"))
-        .where(f"rows * {GROUP_ONE_IN} >= {row_count}")
-    )
-    return known.unionByName(common.selectExpr("*", "phrase AS suggestion", "false AS known"))
-
+def _near_copies(uncovered: DataFrame, phrases: list[dict]) -> DataFrame:
+    """For each reason_id that has any, its closest near copy of a phrase: `phrase`, `suggestion` and `similarity`.
 
-def _near_copies(uncovered: DataFrame, known_phrases: dict[str, str]) -> DataFrame:
-    """Rows of a reason_id and a phrase of which it holds a near copy, with their `similarity`.
-
-    A passage starts at every word. It is compared with a phrase only if one of the phrase's first two
-    runs of three characters stands near its start, which a single slip cannot prevent.
+    A passage starts at every word. A near copy leaves one of the phrase's pieces whole, so only such are compared.
     """
-    reach = max([MAX_NAME_LENGTH, *map(len, known_phrases)]) + 3
-    passages = uncovered.select(
-        "reason_id", F.explode(F.regexp_extract_all("wording", F.lit(f"(?=( .{{1,{reach}}}))"), 1)).alias("passage")
+    reach = max((len(phrase["text"]) + phrase["edits"] for phrase in phrases), default=1)
+    candidates = "inline(filter(phrases, it -> exists(it.pieces, piece -> contains(wording, piece))))"
+    distances = "transform(sequence(-edits, edits), slack -> levenshtein(left(passage, length(text) + slack), text))"
+    copies = (
+        uncovered.withColumn("phrases", constant(phrases, _PHRASES))
+        .selectExpr("reason_id", "wording", candidates)
+        .withColumn("passage", F.explode(F.regexp_extract_all("wording", F.lit(f"(?=( .{{1,{reach}}}))"), 1)))
+        .where("exists(pieces, piece -> contains(left(passage, length(text) + edits), piece))")
+        .withColumn("distance", F.expr(f"array_min({distances})"))
+        .where("distance <= edits")
+        .selectExpr("reason_id", "phrase", "suggestion", "1 - distance / length(text) AS similarity")
     )
+    return one_per_key(copies, ["reason_id"], ["similarity", "phrase"], keep="last")
 
-    def anchored(texts: DataFrame, text: str, *starts: int) -> DataFrame:
-        return texts.withColumn("anchor", F.explode(F.array(*(F.substring(text, start, 3) for start in starts))))
 
-    phrases = anchored(_phrases(uncovered, known_phrases), "wording", 1, 4)
-    edits = ", ".join(f"levenshtein(left(passage, length(wording) + {slack}), wording)" for slack in (-1, 0, 1))
-    return (
-        anchored(passages, "passage", 1, 3, 4, 5)
-        .join(F.broadcast(phrases), "anchor")
-        .withColumn("similarity", F.expr(f"(length(wording) - least({edits})) / length(wording)"))
-        .where(f"similarity >= {MIN_SIMILARITY} AND trim(wording) != ''")
+def _new_groups(uncovered: DataFrame) -> DataFrame:
+    """For each reason_id that has words, the name of its `group`: the usual spelling of the group's wording."""
+    clauses = F.transform(F.split("reason", _CLAUSE_END), _wording)
+    parts = F.posexplode(F.array_union(F.array("wording"), clauses)).alias("part", "text")
+    words = uncovered.select("reason_id", "row_count", parts).selectExpr(
+        "reason_id", "row_count", "part", "posexplode(regexp_extract_all(text, '[^ ]+', 0)) AS (place, word)"
+    )
+    words = materialize(words, "reason-words")
+    counts = count_spellings(words.where("part = 0"), "word", weight="row_count")
+    wordings = (
+        unify_spellings(words, "word", counts, WORD_SIMILARITY, ["reason_id", "place"])
+        .groupBy("reason_id", "part")
+        .agg(*named(evened="bit_xor(xxhash64(place, word))"))
     )
+    wordings = materialize(wordings, "wordings")
+    usual_spelling = F.max_by(collapse("reason"), F.struct("row_count", "reason")).alias("group")
+    groups = (
+        wordings.where("part = 0")
+        .join(uncovered, "reason_id")
+        .groupBy("evened")
+        .agg(usual_spelling, *named(rows="sum(row_count)"))
+    )
+    choices = skew_join(wordings, groups, ["evened"], spread_by=["reason_id"], how="inner")
+    best = one_per_key(choices, ["reason_id"], [F.desc("rows"), F.length("group"), "group"])
+    return best.select("reason_id", "group")
 
 
 def suggest_categories(rows: DataFrame, rules: RuleBook) -> DataFrame:
-    """One row per uncovered reason: its `suggestion`, its `kind`, and the `phrase` and `similarity` behind it.
+    """One row per uncovered reason: its `suggestion` and its `kind`, a known category or a new group.
 
-    A reason that is like no phrase forms a new group of its own, without phrase and similarity.
+    A known category comes with the code or `phrase` that suggests it, and the `similarity` to that.
     """
     codes = rules.rule_set("problem_code")
     reasons = categorize_reasons(rows, rules).where("matched_by = 'unmatched'").select("reason", "row_count")
     readings = {"reason_id": F.sha1("reason"), "wording": _wording("reason"), "code": _loose_code("reason", codes)}
     uncovered = materialize(reasons.withColumns(readings), "uncovered-reasons")
-    copies = _near_copies(uncovered.where("code IS NULL"), _known_phrases(rules))
-    best = one_per_key(copies, ["reason_id"], ["known", "rows", "similarity", "phrase"], keep="last")
-    return uncovered.join(best, "reason_id", "left").select(
-        "reason",
-        "row_count",
-        F.coalesce(codes.label("code"), "suggestion", collapse("reason")).alias("suggestion"),
-        *named(
-            kind="IF(known OR code IS NOT NULL, 'known_category', 'new_group')",
-            phrase="coalesce(code, phrase)",
-            similarity="IF(code IS NULL, similarity, 1)",
-        ),
+    uncoded = uncovered.where("code IS NULL")
+    copies = materialize(_near_copies(uncoded, _known_phrases(rows.sparkSession, rules)), "near-copies")
+    groups = _new_groups(uncoded.join(copies, "reason_id", "left_anti"))
+    return (
+        uncovered.join(copies, "reason_id", "left")
+        .join(groups, "reason_id", "left")
+        .select(
+            "reason",
+            "row_count",
+            F.coalesce(codes.label("code"), "suggestion", "group", collapse("reason")).alias("suggestion"),
+            *named(
+                kind="IF(coalesce(code, phrase) IS NULL, 'new_group', 'known_category')",
+                phrase="coalesce(code, phrase)",
+                similarity="IF(code IS NULL, similarity, 1)",
+            ),
+        )
     )
 
 
