@@ -13,6 +13,7 @@ from cartwake.notices import describe_rows
 from cartwake.operators.columns import quoted, require_columns
 
 Keep = Literal["first", "last"]
+KEPT = "kept"
 
 
 def top_rows(
@@ -66,12 +67,18 @@ def same_keys(keys: Sequence[str], left: str, right: str, match_nulls: bool = Fa
 
 
 def merge_rows(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], newer_by: Sequence[str] = (), match_nulls: bool = False
+    stored: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    newer_by: Sequence[str] = (),
+    match_nulls: bool = False,
+    action: str | None = None,
 ) -> DataFrame:
     """`stored` with `batch` upserted. Both hold each key at most once, so the join cannot be skewed.
 
     A match overwrites every column that the batch has, nulls included, and keeps the other columns.
     With `newer_by`, a stored row that is strictly later in those columns stays as it is.
+    `action` names a further column that tells whether a row was inserted, updated or kept.
     """
     require_columns(batch, keys, "the batch")
     require_columns(stored, batch.columns, "the table")
@@ -80,13 +87,15 @@ def merge_rows(
         old, new = (", ".join(f"{side}.{quoted(name)}" for name in newer_by) for side in ("old", "new"))
         batch_wins += f" AND struct({new}) >= struct({old})"
     overwritten = set(batch.columns)
-    marked = batch.withColumn("_present", F.lit(True))
-    joined = stored.alias("old").join(marked.alias("new"), same_keys(keys, "old", "new", match_nulls), "full")
+    old_rows, new_rows = (rows.withColumn("_present", F.lit(True)) for rows in (stored, batch))
+    joined = old_rows.alias("old").join(new_rows.alias("new"), same_keys(keys, "old", "new", match_nulls), "full")
+    outcome = f"CASE WHEN old._present IS NULL THEN 'inserted' WHEN {batch_wins} THEN 'updated' ELSE '{KEPT}' END"
     return joined.selectExpr(
         *(
             f"IF({batch_wins}, new.{quoted(name)}, old.{quoted(name)}) AS {quoted(name)}"
             if name in overwritten
             else f"old.{quoted(name)}"
             for name in stored.columns
-        )
+        ),
+        *([f"{outcome} AS {quoted(action)}"] if action else []),
     )

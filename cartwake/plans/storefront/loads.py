@@ -18,22 +18,14 @@ from cartwake.workspace import Workspace
 
 @dataclass(frozen=True)
 class OrderLoad:
-    """What one load read from `start` on, and the order table before and after it."""
+    """The order table after a load from `start` on, with each row's `action`: inserted, updated or kept."""
 
     start: datetime
-    batch: DataFrame
-    before: DataFrame
-    after: DataFrame
+    with_actions: DataFrame
 
-    def with_actions(self) -> DataFrame:
-        """The table after the load, with each row's `action`: inserted, updated or kept."""
-        stored = self.before.selectExpr("order_id", "updated_at AS stored_at", "true AS was_stored")
-        actions = self.batch.join(stored, "order_id", "left").selectExpr(
-            "order_id",
-            """CASE WHEN was_stored IS NULL THEN 'inserted' WHEN stored_at > updated_at THEN 'kept' ELSE 'updated'
-               END AS action""",
-        )
-        return self.after.join(actions, "order_id", "left").fillna("kept", ["action"])
+    @property
+    def after(self) -> DataFrame:
+        return self.with_actions.drop("action")
 
 
 def bookmark(orders: DataFrame, overlap: timedelta) -> datetime:
@@ -48,10 +40,8 @@ def bookmark(orders: DataFrame, overlap: timedelta) -> datetime:
 
 
 def _merge_orders(workspace: Workspace, orders: DataFrame, start: datetime) -> OrderLoad:
-    table = workspace.table("stored_orders")
-    before = table.read()
-    batch = publish_order_rows(workspace, orders)
-    return OrderLoad(start, batch, before, table.upsert(batch, ["order_id"], newer_by=["updated_at"]))
+    table, batch = workspace.table("stored_orders"), publish_order_rows(workspace, orders)
+    return OrderLoad(start, table.upsert(batch, ["order_id"], newer_by=["updated_at"], action="action"))
 
 
 def load_order_versions(workspace: Workspace, start: datetime | None = None) -> OrderLoad:
@@ -69,7 +59,7 @@ def load_pages(workspace: Workspace, start: datetime) -> OrderLoad:
 def incremental_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Take the orders updated since the stored bookmark and replace their rows in the order table."""
     load = load_order_versions(Workspace.trial(spark, data_dir, settings))
-    return amounts_as_double(load.with_actions().withColumn("bookmark", moment(load.start)))
+    return amounts_as_double(load.with_actions.withColumn("bookmark", moment(load.start)))
 
 
 def load_order_pages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

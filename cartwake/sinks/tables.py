@@ -1,32 +1,38 @@
-"""Keyed Parquet tables that are upserted all or nothing."""
+"""Keyed Parquet tables that are upserted all or nothing.
 
-from collections.abc import Sequence
+A large table is kept in the text order of its first key column, and its manifest notes each file's range of that
+column. An upsert opens only the files whose range holds one of the batch's keys.
+"""
+
+from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.errors import InputError
-from cartwake.operators.columns import conform, require_columns
-from cartwake.operators.keys import merge_rows, same_keys
+from cartwake.operators.columns import conform, quoted, require_columns, stack
+from cartwake.operators.keys import KEPT, merge_rows, same_keys
 from cartwake.session import materialize
-from cartwake.sinks.versions import Version, VersionLog
+from cartwake.sinks.versions import Ranges, Version, VersionLog
 from cartwake.sizing import input_bytes
 
 # A table below this size is rewritten whole, which is quicker than finding out which files a batch touches.
 REWRITE_BELOW_BYTES = 128 * 2**20
+# Rewritten files are split when they outgrow this size.
+_FILE_BYTES = 256 * 2**20
 
 
 class Table:
     """A table at `path`. Until its first write it reads as `seed`, whose files it never changes."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, seed: Version | None = None, rewrite_below: int = REWRITE_BELOW_BYTES
-    ):
+    def __init__(self, spark: SparkSession, path: str, seed: Version | None = None, rewrite_below: int | None = None):
         self._spark = spark
         self._log = VersionLog(spark, path)
-        self._seed = Version(0, seed.paths, seed.schema) if seed else Version()
-        self._rewrite_below = rewrite_below
+        self._seed = Version(0, seed.paths, seed.schema, seed.ranges) if seed else Version()
+        self._rewrite_below = REWRITE_BELOW_BYTES if rewrite_below is None else rewrite_below
 
     def current(self) -> Version:
         return self._log.latest() or self._seed
@@ -43,31 +49,62 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return it as read back."""
-        return self._write(self.current(), rows, untouched=())
+        return self._write_whole(self.current(), rows)
+
+    def read_near(self, batch: DataFrame, key: str) -> DataFrame:
+        """The rows of the files that may hold a value of the batch's `key`: all rows that have one, and some more."""
+        version = self.current()
+        paths = _files_in_range(version.ranges[key], batch, key) if key in version.ranges else version.paths
+        return self._rows(Version(paths=paths, schema=version.schema))
 
     def upsert(
-        self, batch: DataFrame, keys: Sequence[str], newer_by: Sequence[str] = (), match_nulls: bool = False
+        self,
+        batch: DataFrame,
+        keys: Sequence[str],
+        newer_by: Sequence[str] = (),
+        match_nulls: bool = False,
+        action: str | None = None,
     ) -> DataFrame:
         """Merge a batch with unique keys by the rules of `merge_rows`, and return the table as read back.
 
-        Only the files that hold one of the batch's keys are rewritten. Updates are mostly about recent
-        orders and parcels, so the cost follows the batch and not the table's history.
+        Only the files that hold one of the batch's keys are rewritten, and they are written in key order. Keys that
+        were issued together lie together, so a batch of recent ones touches few files. A table that came in another
+        order pays for one full rewrite first. The `action` column is in the result but not in the table.
         """
         require_columns(batch, keys, "the batch")
-        base = self.current()
-        if base.schema is None:
-            return self._write(base, batch, untouched=())
-        stored, untouched = self._rows(base), []
-        if base.paths and input_bytes(stored) >= self._rewrite_below:
-            batch = materialize(batch, "batch")
-            touched, untouched = _split_files(stored, batch, keys, match_nulls)
-            stored = self._rows(Version(paths=touched, schema=base.schema))
-        return self._write(base, merge_rows(stored, batch, keys, newer_by, match_nulls), untouched)
-
-    def _write(self, base: Version, rows: DataFrame, untouched: Sequence[str]) -> DataFrame:
+        base, key = self.current(), keys[0]
+        schema = base.schema or batch.schema
+
+        def rows_in(paths: Sequence[str]) -> DataFrame:
+            return self._rows(Version(paths=paths, schema=schema))
+
+        if key not in base.ranges and (not base.paths or input_bytes(rows_in(base.paths)) < self._rewrite_below):
+            merged = merge_rows(rows_in(base.paths), batch, keys, newer_by, match_nulls, action)
+            return self._write_whole(base, merged, action)
+
+        batch = materialize(batch, "batch")
+        ranges = base.ranges[key] if key in base.ranges else _key_ranges(rows_in(base.paths), key)
+        in_range = _files_in_range(ranges, batch, key)
+        touched = _files_with_keys(rows_in(in_range), batch, keys, match_nulls) if in_range else set()
+        stored = rows_in(sorted(touched))
+        merged = merge_rows(stored, batch, keys, newer_by, match_nulls, action)
+        file_count = max(len(touched), (input_bytes(stored) + input_bytes(batch)) // _FILE_BYTES + 1)
+        order, folder = [_key_text(key), *map(quoted, keys[1:])], self._log.new_folder(base)
+        merged.repartitionByRange(file_count, *order).sortWithinPartitions(*order).write.parquet(folder)
+
+        written = self._rows(Version(paths=[folder], schema=merged.schema))
+        untouched = {file: bounds for file, bounds in ranges.items() if file not in touched}
+        ranges = untouched | _key_ranges(written, key)
+        version = self._log.commit(base, list(ranges), merged.select(*map(quoted, schema.names)).schema, {key: ranges})
+        if action:
+            return stack(written, rows_in(list(untouched)).withColumn(action, F.lit(KEPT)))
+        return self._rows(version)
+
+    def _write_whole(self, base: Version, rows: DataFrame, action: str | None = None) -> DataFrame:
         folder = self._log.new_folder(base)
         rows.write.parquet(folder)
-        return self._rows(self._log.commit(base, [*untouched, folder], rows.schema))
+        self._log.commit(base, [folder], (rows.drop(action) if action else rows).schema)
+        return self._rows(Version(paths=[folder], schema=rows.schema))
 
     def _rows(self, version: Version) -> DataFrame:
         if version.schema is None:
@@ -77,12 +114,32 @@ class Table:
         return self._spark.read.schema(version.schema).parquet(*version.paths)
 
 
-def _split_files(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], match_nulls: bool
-) -> tuple[list[str], list[str]]:
-    """The files of `stored` that hold a key of `batch`, and those that do not. Only key columns are read."""
+def _key_text(key: str) -> Column:
+    return F.expr(f"coalesce(string({quoted(key)}), '')")
+
+
+def _key_ranges(stored: DataFrame, key: str) -> Ranges:
+    """The least and greatest key in each file of `stored`."""
+    files = stored.groupBy("_metadata.file_path").agg(F.min(_key_text(key)), F.max(_key_text(key)))
+    return {unquote(file): [least, greatest] for file, least, greatest in files.collect()}
+
+
+def _files_in_range(ranges: Ranges, batch: DataFrame, key: str) -> list[str]:
+    """The files whose range holds a key of `batch`. None of them is opened."""
+    files, (least, greatest) = list(ranges), np.array(list(ranges.values()), object).reshape(-1, 2).T
+
+    def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_hit = np.zeros(len(least), bool)
+        for texts in (rows.column(0).sort().to_numpy(zero_copy_only=False) for rows in batches):
+            is_hit |= np.searchsorted(texts, least) < np.searchsorted(texts, greatest, "right")
+        yield pa.record_batch({"file": np.flatnonzero(is_hit)})
+
+    found = batch.select(_key_text(key).alias("text")).mapInArrow(hits, "file long").distinct()
+    return [files[number] for (number,) in found.collect()]
+
+
+def _files_with_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str], match_nulls: bool) -> set[str]:
+    """The files of `stored` that hold a key of `batch`. Only key columns are read."""
     old = stored.select(*keys, F.col("_metadata.file_path").alias("_file")).alias("old")
-    new = batch.select(*keys, F.lit(True).alias("_present")).alias("new")
-    matches = old.join(new, same_keys(keys, "old", "new", match_nulls), "left")
-    files = matches.groupBy("_file").agg(F.count("_present")).collect()
-    return [unquote(file) for file, hits in files if hits], [unquote(file) for file, hits in files if not hits]
+    matches = old.join(batch.select(*keys).alias("new"), same_keys(keys, "old", "new", match_nulls), "left_semi")
+    return {unquote(file) for (file,) in matches.select("_file").distinct().collect()}

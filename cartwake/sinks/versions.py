@@ -2,13 +2,14 @@
 
 Spark writes each version into a folder of its own. The version becomes current when a small numbered
 manifest that names its files appears in `_versions/`. A job that stops earlier leaves the previous
-version current, and readers never see a mixture. Old versions are left for a retention policy to clear.
+version current, and readers never see a mixture. Old versions are left for a retention policy to clear,
+oldest first.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from cartwake.errors import ConcurrentWriteError
 from cartwake.storage import Storage
 
+Ranges = Mapping[str, Sequence[str]]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -23,6 +26,8 @@ class Version:
     # The folders and files that hold the rows.
     paths: Sequence[str] = ()
     schema: StructType | None = None
+    # By column and then by file, the least and the greatest text in it, as far as they are known.
+    ranges: Mapping[str, Ranges] = field(default_factory=dict)
 
 
 class VersionLog:
@@ -31,19 +36,34 @@ class VersionLog:
         self.path = self._storage.absolute(path)
 
     def latest(self) -> Version | None:
-        manifest = self._storage.last_match(f"{self.path}/_versions/*.json")
+        manifest = self._newest_manifest()
         if manifest is None:
             return None
         content = json.loads(self._storage.read_text(manifest))
-        return Version(content["number"], content["paths"], StructType.fromJson(content["schema"]))
+        return Version(**content | {"schema": StructType.fromJson(content["schema"])})
+
+    def _manifest(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:08d}.json"
+
+    def _newest_manifest(self) -> str | None:
+        """Versions count up from 1, so a few probes find the last. Only a log without its start is listed."""
+        if not self._storage.exists(self._manifest(1)):
+            return self._storage.last_match(f"{self.path}/_versions/*.json")
+        number, step = 1, 1
+        while step:
+            found = self._storage.exists(self._manifest(number + step))
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        return self._manifest(number)
 
     def new_folder(self, after: Version) -> str:
         return f"{self.path}/v{after.number + 1:08d}-{uuid.uuid4().hex[:8]}"
 
-    def commit(self, after: Version, paths: Sequence[str], schema: StructType) -> Version:
+    def commit(
+        self, after: Version, paths: Sequence[str], schema: StructType, ranges: Mapping[str, Ranges] | None = None
+    ) -> Version:
         """Make `paths` the version that follows `after`, unless another writer got there first."""
-        version = Version(after.number + 1, list(paths), schema)
-        content = json.dumps({"number": version.number, "paths": version.paths, "schema": schema.jsonValue()})
-        if not self._storage.write_new(f"{self.path}/_versions/{version.number:08d}.json", content):
+        version = Version(after.number + 1, list(paths), schema, ranges or {})
+        content = json.dumps(vars(version) | {"schema": schema.jsonValue()})
+        if not self._storage.write_new(self._manifest(version.number), content):
             raise ConcurrentWriteError(f"version {version.number} of {self.path} was written by another job")
         return version

@@ -52,19 +52,20 @@ def follow_hourly_activity(workspace: Workspace, pace: Pace = CATCH_UP) -> DataF
     """Keep the table `hourly_orders`: distinct updates and orders per UTC hour and channel.
 
     Distinct counts cannot be added up, so the distinct updates are kept in `order_updates`,
-    and the hours that a batch touches are counted again from there.
+    and the hours that a batch touches are counted again from there. That table is kept in the order of
+    its hours, so only the files with those hours are read.
     """
-    update = ["order_id", "updated_at", "source_name"]
+    update, history = ["order_id", "updated_at", "source_name"], workspace.table("order_updates")
     hour_start = F.expr("CAST(date(updated_at) AS timestamp_ntz) + make_dt_interval(0, hour(updated_at))")
 
     def apply_batch(versions: DataFrame) -> None:
         new = with_order_id(versions).groupBy(*update).agg(*named(cancelled="count(cancelled_at) > 0"))
         new = materialize(new.withColumn("hour_start", hour_start), "updates")
         # An update that any copy shows as cancelled stays cancelled.
-        updates = workspace.table("order_updates").upsert(new, update, newer_by=["cancelled"], match_nulls=True)
+        history.upsert(new, ["hour_start", *update], newer_by=["cancelled"], match_nulls=True)
         hours = reusable(new.select("hour_start").distinct(), "touched-hours")
         counts = (
-            skew_join(updates, hours, ["hour_start"], spread_by=update, how="inner")
+            skew_join(history.read_near(hours, "hour_start"), hours, ["hour_start"], spread_by=update, how="inner")
             .groupBy("hour_start", "source_name", "order_id")
             .agg(*named(updates="count(*)", cancelled="bool_or(cancelled)"))
             .groupBy("hour_start", "source_name")

@@ -62,7 +62,9 @@ def follow_tracking_matches(workspace: Workspace, pace: Pace = CATCH_UP) -> Data
 
     def apply_batch(changed: DataFrame) -> None:
         changed = materialize(changed, "tracking-facts")
-        facts = workspace.table("tracking_facts").upsert(changed, ["awb", "order_id"], match_nulls=True)
+        history = workspace.table("tracking_facts")
+        history.upsert(changed, ["awb", "order_id"], match_nulls=True)
+        facts = history.read_near(changed, "awb")
         announcements = facts.where("order_id IS NOT NULL").select("awb", "order_id", "announced_at")
         reports = facts.where("order_id IS NULL").select("awb", "carrier_reports", "first_file_id")
         touched = changed.select("awb").distinct().join(reports, "awb", "left")

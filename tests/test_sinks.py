@@ -4,6 +4,7 @@ from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from cartwake.errors import ConcurrentWriteError, InputError, MissingColumnsError
 from cartwake.plans.database import read_recent_rows
 from cartwake.session import scratch_path
-from cartwake.sinks.database import create_table, upsert_database
+from cartwake.sinks.database import create_table, insert_on_conflict, upsert_database
 from cartwake.sinks.reports import Report
 from cartwake.sinks.tables import Table
 from cartwake.sinks.versions import Version, VersionLog
@@ -40,6 +41,31 @@ class TestTable:
         assert rows_of(table.upsert(batch.limit(0), ["id"])) == list(expected.items())
         assert before.count() == 40
 
+    def test_after_any_merges_a_batch_of_recent_keys_opens_and_rewrites_few_files(self, spark, tmp_path):
+        def parcels(numbers, status):
+            """Two carriers, each with its own range of tracking numbers."""
+            keys = spark.range(numbers.start, numbers.stop, numbers.step)
+            return keys.selectExpr("concat(IF(id % 2 = 0, '3', '7'), 1000000 + id) AS awb", f"'{status}' AS status")
+
+        table = Table(spark, str(tmp_path), rewrite_below=0)
+        table.replace(parcels(range(100_000), "old").repartition(32, "awb"))
+        for numbers in (range(0, 100_000, 50), range(99_000, 100_400), range(100_000, 100_800)):
+            before = set(table.upsert(parcels(numbers, "merged"), ["awb"]).inputFiles())
+        recent = parcels(range(100_650, 100_850), "new")
+        assert len(before) >= 32 and len(table.read_near(recent, "awb").inputFiles()) <= 3
+        after = table.upsert(recent, ["awb"], action="action")
+        assert len(before - set(after.inputFiles())) <= 3
+        assert dict(rows_of(after.groupBy("action").count())) == {"inserted": 50, "updated": 150, "kept": 100_650}
+        assert rows_of(table.read().where("status = 'new'")) == rows_of(recent)
+
+    def test_the_newest_version_is_found_with_and_without_the_oldest(self, spark, tmp_path):
+        log, version = VersionLog(spark, str(tmp_path)), Version()
+        for _ in range(12):
+            version = log.commit(version, [], tuples(spark, PAIR, []).schema)
+            assert log.latest() == version
+        (tmp_path / "_versions" / "00000001.json").unlink()
+        assert log.latest() == version
+
     def test_a_failed_write_leaves_the_previous_table(self, spark, tmp_path):
         table = Table(spark, str(tmp_path))
         table.replace(tuples(spark, PAIR, [("a", "old")]))
@@ -126,6 +152,15 @@ class TestDatabase:
             upsert_database(failing(batch), database, "parcels", "key", ["key"])
         assert rows_of(database.read(spark, "parcels")) == before
 
+    @pytest.mark.parametrize(("columns", "value"), [(["key", "value"], None), (["key"], "old")])
+    def test_the_statement_for_postgresql_upserts_in_a_database_with_its_syntax(self, columns, value):
+        connection = duckdb.connect()
+        connection.sql("CREATE TABLE parcels (key TEXT PRIMARY KEY, value TEXT, phone TEXT)")
+        connection.sql("INSERT INTO parcels VALUES ('1', 'old', 'kept')")
+        connection.sql("CREATE TABLE stage AS SELECT unnest(['1', '2']) AS key, NULL::TEXT AS value")
+        connection.sql(insert_on_conflict("parcels", "stage", "key", columns))
+        assert connection.sql("FROM parcels ORDER BY key").fetchall() == [("1", value, "kept"), ("2", None, None)]
+
     def test_a_missing_address_or_key_is_refused(self, spark, database):
         with pytest.raises(InputError, match="address"):
             Database(" ")

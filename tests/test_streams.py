@@ -32,6 +32,9 @@ def test_a_stream_resumes_after_a_crash_between_its_write_and_its_checkpoint(spa
     feeds = {name: draw.sample(tables[name], len(tables[name])) for name in streamed}
     workspace = Workspace(spark, write_tables(tmp_path / "data", lookup_rules=RULES), str(tmp_path / "output"))
     upsert = Table.upsert
+    if follow in (follow_hourly_activity, follow_tracking_matches):
+        # These two read their history back, so they take the path on which only some of its files are opened.
+        monkeypatch.setattr("cartwake.sinks.tables.REWRITE_BELOW_BYTES", 0)
 
     def land(part: int) -> None:
         write_tables(workspace.data_dir, **{name: rows[part::3] for name, rows in feeds.items()})
