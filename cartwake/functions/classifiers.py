@@ -42,11 +42,6 @@ def clean_tags(tags: ColumnOrName) -> Column:
     return F.transform(present, lambda tag: F.lower(strip(tag)))
 
 
-def split_tags(text: ColumnOrName) -> Column:
-    """`clean_tags` for tags that come as one comma-separated text."""
-    return clean_tags(list_slots(text))
-
-
 def confirmation_status(tags: ColumnOrName, rules: RuleBook) -> Column:
     """The result of the call to the buyer: the first rule that fits any clean tag, else the first tag."""
     return F.coalesce(rules.rule_set("confirmation").label_of_any(tags), F.get(tags, 0), F.lit("No Tag"))

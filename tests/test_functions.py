@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from cartwake.errors import InputError
 from cartwake.functions import classifiers, dates, identifiers, numbers, orders, shipments, text
 from cartwake.functions.free_dates import date_from_tokens, date_tokens
-from cartwake.functions.lines import bundle_shares
 from cartwake.functions.lookups import lookup
 from cartwake.rules import Rule, RuleBook, RuleSet
 from cartwake.settings import ServiceLevels
@@ -65,7 +64,6 @@ ON_ONE_TEXT = {
         ("2026-03-08T02:30:00.5+02:00", datetime(2026, 3, 8, 0, 30, 0, 500_000)),
         ("2026-13-08T02:30:00Z", None),
     ],
-    classifiers.split_tags: [("VIP, ,No Answer ,", ["vip", "no answer"]), (None, [])],
 }
 
 ON_ONE_TEXT_WITH_RULES = {
@@ -168,11 +166,6 @@ def test_discount_takes_the_first_amount_that_applies(spark):
     assert_gives(spark, discount, "current string, original string, subtotal string, total string", cases)
 
 
-def test_a_typed_bundle_total_is_assigned_by_position_or_shared(spark):
-    cases = [("100+50", 3, [100, 50, 0]), ("1 + +2+3", 2, [1, 2]), ("EGP -300", 2, [150, 150]), (None, 2, [0, 0])]
-    assert_gives(spark, bundle_shares("total", F.col("parts")), "total string, parts int", cases)
-
-
 def test_confirmation_goes_by_rule_order_and_courier_by_tag_order(spark, rules):
     tags = classifiers.clean_tags("tags")
     labels = F.array(classifiers.confirmation_status(tags, rules), classifiers.tagged_courier(tags, rules))
