@@ -1,13 +1,18 @@
 """How each carrier's exports differ. Headers and status wordings are in the rule table."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.text import ColumnOrName
 
+# What Bosta writes before the order ids of a shop.
+SHOP_PREFIX = "myshop:"
+
 _EVERY_DATE = ""
 _SLASHES_WITHOUT_TIME = r"\A\d+/\d+/\d+\z"
 
@@ -53,7 +58,7 @@ ARAMEX = Carrier(
 BOSTA = Carrier(
     name="Bosta",
     file_prefix="orders_export",
-    order_id_noise=("#", "myshop:"),
+    order_id_noise=("#", SHOP_PREFIX),
     shipment_types={"CUSTOMER_RETURN_PICKUP": "Return Request", "EXCHANGE_return": "Exchange Request"},
     flyer_cost=7,
 )
@@ -62,6 +67,11 @@ BOSTA = Carrier(
 CARRIERS = (MYLERZ, ARAMEX, BOSTA)
 
 
+def carriers_of_shop(prefix: str) -> tuple[Carrier, ...]:
+    """The carriers' profiles for a shop whose order ids come with another `prefix`."""
+    return MYLERZ, ARAMEX, replace(BOSTA, order_id_noise=("#", prefix))
+
+
 def carrier_of_file(file_name: ColumnOrName, carriers: Sequence[Carrier] = CARRIERS) -> Column:
     """The name of the carrier that a file's name tells, or null."""
     lowered = F.lower(file_name)
@@ -74,6 +84,9 @@ def carrier_of_file(file_name: ColumnOrName, carriers: Sequence[Carrier] = CARRI
 
 def of_carriers(rows: DataFrame, carriers: Sequence[Carrier] = CARRIERS) -> DataFrame:
     """The rows whose `file_name` tells one of `carriers`, with its name as `carrier`."""
+    # A scan cannot ignore case, but it can skip row groups by the first letter of their file names.
+    initials = {case(carrier.file_prefix[:1]) for carrier in carriers for case in (str.lower, str.upper)}
+    rows = rows.where(reduce(or_, map(F.col("file_name").startswith, sorted(initials))))
     return rows.withColumn("carrier", carrier_of_file("file_name", carriers)).where("carrier IS NOT NULL")
 
 

@@ -12,11 +12,12 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
 
+from cartwake.carriers import SHOP_PREFIX, carriers_of_shop
 from cartwake.errors import InputError
 from cartwake.notices import log
 from cartwake.plans.catalog import REPORTS
 from cartwake.plans.database import pull_table, push_table
-from cartwake.plans.deliveries.published import follow_published_orders
+from cartwake.plans.deliveries.published import publish_followed_sheets
 from cartwake.plans.deliveries.reconciliation import publish_order_deliveries, rebuild_deliveries
 from cartwake.plans.deliveries.runs import Stages, run_full_refresh, run_shipping_day
 from cartwake.plans.shipping.loads import backfill_from_folder
@@ -24,10 +25,9 @@ from cartwake.plans.shipping.sheets import load_workbook_folder, read_workbook_f
 from cartwake.plans.storefront.loads import load_order_versions, load_pages
 from cartwake.plans.storefront.snapshot import export_flat_lines, rebuild_line_table
 from cartwake.plans.warehouse.consolidation import load_warehouse_orders
-from cartwake.plans.warehouse.picking import refresh_pick_sheet
-from cartwake.plans.warehouse.review import publish_review
-from cartwake.plans.warehouse.workbooks import read_erp_folder
-from cartwake.schemas import TABLE_KEYS
+from cartwake.plans.warehouse.desk import republish_sheets, run_erp_day
+from cartwake.plans.warehouse.workbooks import load_erp_folder, read_erp_folder
+from cartwake.schemas import SHEET_ROWS, TABLE_KEYS
 from cartwake.session import build_session
 from cartwake.settings import DEFAULTS, Settings
 from cartwake.sources.database import Database
@@ -66,16 +66,19 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _settings(args: argparse.Namespace) -> Settings:
     today = args.today or datetime.now(ZoneInfo(DEFAULTS.time_zone)).date()
     given = {name: getattr(args, name) for name in _DATE_SETTINGS if getattr(args, name)}
-    return replace(DEFAULTS, **{"today": today, "loaded_on": today, **given})
+    dates = {"today": today, "loaded_on": today, **given}
+    return replace(DEFAULTS, carriers=carriers_of_shop(args.shop_prefix), **dates)
 
 
 def _with_raw_folders(workspace: Workspace, args: argparse.Namespace) -> Workspace:
     if args.carrier_folder:
         workspace = workspace.with_feeds(carrier_rows=read_workbook_folder(workspace, args.carrier_folder))
     if args.erp_folder:
-        workspace = workspace.with_feeds(**read_erp_folder(workspace.spark, args.erp_folder))
+        workspace = workspace.with_feeds(**read_erp_folder(workspace, args.erp_folder))
     if args.page_folder:
         workspace = workspace.with_feeds(order_pages=read_page_folder(workspace.spark, args.page_folder))
+    if args.sheets:
+        workspace = workspace.with_feeds(published_sheets=workspace.spark.read.schema(SHEET_ROWS).parquet(*args.sheets))
     return workspace
 
 
@@ -90,7 +93,7 @@ def _unify_workbooks(workspace: Workspace, args: argparse.Namespace) -> None:
 
 
 def _backfill(workspace: Workspace, args: argparse.Namespace) -> None:
-    """Load a folder of already clean shipment CSV files into the shipment table."""
+    """Load a folder of already clean shipment workbooks and CSV files into the shipment table."""
     backfill_from_folder(workspace, args.folder)
 
 
@@ -120,16 +123,24 @@ def _load_warehouse(workspace: Workspace, args: argparse.Namespace) -> None:
 
 
 def _review(workspace: Workspace, args: argparse.Namespace) -> None:
-    """Publish the order review sheet and refresh the pick sheet."""
-    publish_review(workspace)
-    workspace.report("pick_sheet").publish(refresh_pick_sheet(workspace))
+    """Republish the review and pick sheets from the ERP feeds, keeping what people typed into them."""
+    republish_sheets(workspace, workspace.feed("report_notes"))
+
+
+def _erp_day(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Republish the review and pick sheets from a folder of raw ERP workbooks, keeping what people typed into them."""
+    run_erp_day(workspace, args.folder)
+
+
+def _load_erp(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Turn a folder of raw ERP workbooks into tables of transfer lines and sales orders."""
+    load_erp_folder(workspace, args.folder)
 
 
 def _order_deliveries(workspace: Workspace, args: argparse.Namespace) -> None:
     """Publish the order-to-delivery report from the tables as they are, or from the shared sheets."""
     if args.from_sheets:
-        rows = follow_published_orders(workspace.feed("sheet_rows"), workspace.settings)
-        workspace.report("order_deliveries").publish(rows)
+        publish_followed_sheets(workspace)
     else:
         publish_order_deliveries(workspace, rebuild_deliveries(workspace))
 
@@ -175,7 +186,7 @@ def _utc(text: str) -> datetime:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cartwake", description="Order-to-delivery jobs on Apache Spark.")
-    parser.set_defaults(carrier_folder=None, erp_folder=None, page_folder=None)
+    parser.set_defaults(carrier_folder=None, erp_folder=None, page_folder=None, sheets=None)
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
 
     def add(run: Callable[[Workspace, argparse.Namespace], None], *raw_kinds: str) -> argparse.ArgumentParser:
@@ -183,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
         job.set_defaults(run=run)
         job.add_argument("data_dir", help="the folder with the feeds and the stored tables")
         job.add_argument("--output", help="write here, and leave data_dir as it is")
+        job.add_argument("--shop-prefix", default=SHOP_PREFIX, help="what a carrier writes before the shop's order ids")
         for name in _DATE_SETTINGS:
             job.add_argument(f"--{name.replace('_', '-')}", type=date.fromisoformat, metavar="DATE")
         for kind in raw_kinds:
@@ -193,6 +205,10 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--start", type=_utc, required=required, help="take orders from this time (UTC) on")
         return job
 
+    def add_sheets(job: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        job.add_argument("--sheets", nargs="+", help="Parquet cell grids to read in place of published_sheets")
+        return job
+
     def add_database(job: argparse.ArgumentParser) -> argparse.ArgumentParser:
         job.add_argument("name", choices=TABLE_KEYS)
         job.add_argument("table", help="the table in the database, which has the same key")
@@ -210,7 +226,10 @@ def _parser() -> argparse.ArgumentParser:
     add(_line_table)
     add(_load_warehouse, "erp").add_argument("--fill-down", action="store_true", help="attach continuation lines")
     add(_review, "erp")
-    add(_order_deliveries).add_argument("--from-sheets", action="store_true", help="keep what people added to them")
+    add_sheets(add(_erp_day)).add_argument("folder")
+    add(_load_erp).add_argument("folder")
+    followed = add_sheets(add(_order_deliveries))
+    followed.add_argument("--from-sheets", action="store_true", help="keep what people added to them")
     add_start(add(_refresh, "carrier", "erp"), required=False)
     stream = add(_stream)
     stream.add_argument("name", choices=_STREAMS)

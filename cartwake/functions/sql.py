@@ -1,5 +1,7 @@
 """The shared text rules as DuckDB expressions, for the plain SQL statements that the tests compare with."""
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import StructType
 
 _SPACE = r"[\s\v\x{85}\p{Z}]"
@@ -94,3 +96,19 @@ def first_seen(values: str) -> str:
 def joined_distinct(value: str, order: str, separator: str = "', '") -> str:
     """An aggregate: a group's distinct non-null values in first-seen order, joined; null if there are none."""
     return f"nullif(array_to_string({first_seen(f'list({value} ORDER BY {order})')}, {separator}), '')"
+
+
+def under_headers(sheet: str, names: Sequence[str]) -> str:
+    """The rows below row 1 of the published sheets of one name, with the columns that the header rules name."""
+    header = trimmed("replace(cell, chr(160), ' ')")
+    picks = ", ".join(f"cells[places['{name}']] AS {name}" for name in names)
+    return f"""(
+        WITH lines AS (SELECT * FROM published_sheets WHERE sheet = '{sheet}'),
+        labels AS (SELECT term, arg_min(label, rule_id) AS label FROM header_rules WHERE feed = '{sheet}' GROUP BY 1),
+        top AS (SELECT *, unnest(cells) AS cell, generate_subscripts(cells, 1) AS place FROM lines WHERE row_no = 1),
+        found AS (
+            SELECT file_id, sheet_no, label, min(place) AS place FROM top JOIN labels ON term = {header} GROUP BY ALL
+        ),
+        layouts AS (SELECT file_id, sheet_no, map_from_entries(list((label, place))) AS places FROM found GROUP BY ALL)
+        SELECT lines.*, {picks} FROM lines LEFT JOIN layouts USING (file_id, sheet_no) WHERE row_no > 1
+    )"""

@@ -4,27 +4,36 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from cartwake.session import scratch_path
+
 log = logging.getLogger("cartwake")
 
-# How many offending rows a log line or an error message spells out.
-EXAMPLES = 20
+# How many rows a log line or an error message spells out.
+EXAMPLES = 50
+
 
+def describe_rows(rows: DataFrame, stored_at: str | None = None) -> str | None:
+    """One line about `rows`, or None if there are none.
 
-def describe_rows(rows: DataFrame) -> str | None:
-    """One line that names the first of `rows`, or None if there are none."""
+    Rows that do not all fit into the line are counted, and the line says where the whole list is: at `stored_at`, or
+    else in a Parquet folder that is written for it.
+    """
     found = rows.take(EXAMPLES + 1)
-    if not found:
-        return None
-    named = (", ".join(f"{name}={value!r}" for name, value in row.asDict().items()) for row in found[:EXAMPLES])
-    return "; ".join(named) + ("; and more" if len(found) > EXAMPLES else "")
+    named = [", ".join(f"{name}={value!r}" for name, value in row.asDict().items()) for row in found[:EXAMPLES]]
+    if len(found) > EXAMPLES:
+        if stored_at is None:
+            rows.write.parquet(stored_at := scratch_path(rows.sparkSession, "notice"))
+            rows = rows.sparkSession.read.parquet(stored_at)
+        named.append(f"all {rows.count()} are in {stored_at}")
+    return "; ".join(named) or None
 
 
-def warn_about(rows: DataFrame, problem: str) -> None:
+def warn_about(rows: DataFrame, problem: str, stored_at: str | None = None) -> None:
     """Log a warning if there are any `rows`."""
-    if found := describe_rows(rows):
+    if found := describe_rows(rows, stored_at):
         log.warning("%s: %s", problem, found)
 
 
-def report_figures(figures: DataFrame, subject: str) -> None:
-    """Log a small table of figures."""
-    log.info("%s: %s", subject, describe_rows(figures))
+def report_figures(figures: DataFrame, subject: str, stored_at: str | None = None) -> None:
+    """Log a table of figures."""
+    log.info("%s: %s", subject, describe_rows(figures, stored_at))

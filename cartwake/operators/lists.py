@@ -7,12 +7,12 @@ So `split_by_group_size` sets the large groups apart, and `first_sightings` boil
 distinct values, which is no more than their result will hold. Ordinary groups are spared that work.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.operators.columns import quoted
+from cartwake.operators.columns import named, quoted
 from cartwake.operators.skew import mark_members
 
 # The most rows of one group that are ever collected as they are.
@@ -24,26 +24,44 @@ def with_row_sequence(df: DataFrame) -> DataFrame:
     return df.withColumn("seq", F.expr(f"CAST(file_id AS decimal(19,0)) * {10**19} + row_no"))
 
 
-def split_by_group_size(df: DataFrame, key: str, small_rows: int = SMALL_GROUP_ROWS) -> tuple[DataFrame, DataFrame]:
+def split_by_group_size(
+    df: DataFrame, key: str, small_rows: int = SMALL_GROUP_ROWS, sizes: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows whose `key` has at most `small_rows` rows, and all the others. Null is a key too.
 
-    Groups are counted by hash. A collision can only make a small group count as large, which does no harm.
+    `sizes` spares a pass if each key's `row_count` is already known. Groups are told apart by hash; a collision can
+    only make a small group count as large, which does no harm.
     """
-    hashed = df.withColumn("_group", F.xxhash64(key))
-    large_groups = hashed.groupBy("_group").count().where(f"count > {small_rows}").select("_group")
-    marked = mark_members(hashed, large_groups, "_large", spread_by=["seq"])
+    group = F.xxhash64(key).alias("_group")
+    if sizes is None:
+        large_groups = df.groupBy(group).count().where(f"count > {small_rows}").select("_group")
+    else:
+        large_groups = sizes.where(f"row_count > {small_rows}").select(group).distinct()
+    marked = mark_members(df.select("*", group), large_groups, "_large", spread_by=["seq"])
     return marked.where("NOT _large").drop("_group", "_large"), marked.where("_large").drop("_group", "_large")
 
 
-def first_sightings(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per key, text column and distinct value, with the `seq` of its first row and the other columns null."""
-    cells = df.selectExpr(*keys, "seq", f"posexplode(array({', '.join(map(quoted, columns))})) AS (_field, _value)")
-    values = (f"IF(_field = {field}, _value, NULL) AS {quoted(name)}" for field, name in enumerate(columns))
+def first_sightings(df: DataFrame, scopes: Mapping[str, Sequence[str]], **figures: str) -> DataFrame:
+    """One row per text column and distinct value, with the `seq` of its first row and the other columns null.
+
+    `scopes` names for each column the keys within which its values are told apart. `figures` are aggregates by all
+    those keys, and come in rows of their own. It all takes one pass.
+    """
+    fields = {name: number for number, name in enumerate(scopes, 1)}
+    values = ", ".join(["''" if figures else "NULL", *map(quoted, fields)])
+    cells = df.selectExpr("*", f"posexplode(array({values})) AS (_field, _value)").where("_value IS NOT NULL")
+    keys = list(dict.fromkeys(key for scope in scopes.values() for key in scope))
+
+    def where_in_scope(key: str) -> str:
+        numbers = [0, *(number for name, number in fields.items() if key in scopes[name])]
+        return f"IF(_field IN ({', '.join(map(str, numbers))}), {quoted(key)}, NULL)"
+
+    totals = {name: f"{figure} FILTER (WHERE _field = 0)" for name, figure in figures.items()}
+    texts = {name: f"IF(_field = {number}, _value, NULL)" for name, number in fields.items()}
     return (
-        cells.where("_value IS NOT NULL")
-        .groupBy(*keys, "_field", "_value")
-        .agg(F.min("seq").alias("seq"))
-        .selectExpr(*keys, "seq", *values)
+        cells.groupBy(*named(**{key: where_in_scope(key) for key in keys}), "_field", "_value")
+        .agg(*named(seq="min(seq)", **totals))
+        .select(*keys, "seq", *figures, *named(**texts))
     )
 
 

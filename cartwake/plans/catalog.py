@@ -1,6 +1,6 @@
 """The read-only queries that can be published by name from the command line."""
 
-from cartwake.plans.deliveries import reconciliation
+from cartwake.plans.deliveries import changes, reconciliation
 from cartwake.plans.forecasts import demand
 from cartwake.plans.forecasts import parcels as parcel_models
 from cartwake.plans.insights import carriers, cash, customers, parcels, products, sales
@@ -47,6 +47,7 @@ _QUERIES = (
     picking.approx_frequent_products,
     picking.ordered_versus_picked,
     reconciliation.latest_order_per_awb,
+    changes.delivery_report_changes,
     carriers.carrier_scorecard,
     carriers.hub_delivery_performance,
     carriers.failure_reason_ranking,
@@ -55,6 +56,7 @@ _QUERIES = (
     parcels.daily_open_backlog,
     parcels.shipment_status_history,
     parcels.shipment_chains,
+    parcels.reshipment_outcomes,
     cash.cod_position,
     cash.cod_mismatches,
     order_insights.three_way_order_match,

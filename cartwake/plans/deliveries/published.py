@@ -1,79 +1,89 @@
 """The order-to-delivery report built from the two shared sheets, with what people have since added to them."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartwake.functions.dates import report_date
+from cartwake.functions.dates import erp_time
 from cartwake.functions.numbers import to_number
-from cartwake.operators.columns import stack
-from cartwake.operators.grids import SHEET
+from cartwake.functions.text import tidy
+from cartwake.operators.columns import amounts_as_double, filter_since, stack
+from cartwake.operators.grids import SHEET, rows_under_top_row
 from cartwake.operators.keys import one_per_key
-from cartwake.plans.deliveries.reconciliation import follow_orders
-from cartwake.schemas import DATE, DELIVERIES, LONG, MONEY, STORED_ORDERS
-from cartwake.settings import Settings
-from cartwake.sizing import reusable
-from cartwake.sources.published_sheets import read_published_sheets
+from cartwake.operators.skew import skew_join
+from cartwake.rules import RuleBook
+from cartwake.schemas import DATE, LONG, MONEY, TEXT, record, texts
+from cartwake.session import materialize
+from cartwake.settings import DEFAULTS, Settings
+from cartwake.workspace import Workspace
 
-# The two sheets, and their headers with the columns they stand for.
-ORDER_SHEET = "Shopify Data"
-ORDER_HEADERS = {
-    "OrderID": "order_id",
-    "Created Date": "created_date",
-    "Final Order Price": "final_price",
-    "Payment": "payment",
-    "Discount Code": "discount_code",
-    "Phone": "phone",
-    "Discount Amount": "discount_amount",
-    "Created Day": "created_day",
-    "Created Hour": "created_hour",
-    "Confirmation Status": "confirmation",
-    "City": "city",
-}
-DELIVERY_SHEET = "Warehouse Shipping"
-DELIVERY_HEADERS = {
-    "OrderID": "order_id",
-    "Date": "report_date",
-    "Product": "product",
-    "Quantity": "quantity",
-    "AWB": "awb",
-    "Return AWB": "return_awb",
-    "Status": "status",
-    "Status Date": "status_date",
-    "Transit Days": "transit_days",
-    "Return Date": "return_date",
-    "Return Days": "return_days",
-    "Problem Reason": "problem_reason",
-    "Shipped With": "shipped_with",
-    "Type": "type",
-    "Reshipping - New": "reshipping",
-    "Escalation - OPS": "escalation",
-    "Delivery Classification": "delivery_class",
-    "Number Of attempts": "attempts",
-}
+ORDER_SHEET, DELIVERY_SHEET = "Shopify Data", "Warehouse Shipping"
+# What each sheet has besides its order id and, for a delivery, its tracking number.
+ORDER_CELLS = record(
+    created_date=DATE,
+    final_price=MONEY,
+    **texts("payment discount_code phone"),
+    discount_amount=MONEY,
+    **texts("created_day created_hour confirmation city"),
+)
+DELIVERY_CELLS = record(
+    report_date=DATE,
+    **texts("product quantity return_awb status"),
+    status_date=DATE,
+    transit_days=LONG,
+    **texts("problem_reason delivery_class"),
+    attempts=LONG,
+    return_date=DATE,
+    return_days=LONG,
+    **texts("shipped_with shipment_type reshipping escalation"),
+)
 
-_PLACE = [*SHEET, "row_no"]
-_PARSERS = {DATE: report_date, MONEY: to_number, LONG: lambda cell: to_number(cell).cast(LONG)}
+_PARSERS = {
+    TEXT: tidy,
+    DATE: lambda cell: erp_time(cell).cast(DATE),
+    MONEY: to_number,
+    LONG: lambda cell: to_number(cell).cast(LONG),
+}
 
 
-def _typed_sheet(grid: DataFrame, sheet: str, headers: Mapping[str, str], schema: StructType) -> DataFrame:
-    typed = [field for field in schema if field.name in headers.values() and field.dataType in _PARSERS]
-    cells = read_published_sheets(grid, sheet, headers)
-    return cells.withColumns({field.name: _PARSERS[field.dataType](field.name) for field in typed})
+def _typed_sheet(grid: DataFrame, rules: RuleBook, sheet: str, keys: str, cells: StructType, place: str) -> DataFrame:
+    """The rows of all sheets of one name, typed, with their order as the column `place`."""
+    fields, headers = [*record(**texts(keys)), *cells], rules.rule_set("header", sheet)
+    rows = rows_under_top_row(grid.where(F.col("sheet") == sheet), [field.name for field in fields], headers)
+    typed = (_PARSERS[field.dataType](field.name).alias(field.name) for field in fields)
+    return rows.select(F.struct(*SHEET, "row_no").alias(place), *typed)
 
 
-def follow_published_orders(grid: DataFrame, settings: Settings) -> DataFrame:
-    """`follow_orders` over the sheets in `grid`, which unlike the tables may repeat a key.
+def follow_sheets(grid: DataFrame, rules: RuleBook, settings: Settings) -> DataFrame:
+    """Every pairing of an order row with a delivery row of the same id, and the rows of either sheet that have none.
 
-    Of an order's rows the last counts. A tracking number stays with its newest delivery, then its newest order;
-    rows without one all stay.
+    A tracking number stays with its newest delivery, then its newest order, then the first rows. Rows without one all
+    stay. Only those are paired in every combination; a delivery with a number meets just the order row that would win.
     """
-    orders = _typed_sheet(grid, ORDER_SHEET, ORDER_HEADERS, STORED_ORDERS)
-    unnamed = F.when(F.isnull("order_id"), F.struct(*_PLACE))
-    orders = one_per_key(orders, ["order_id", unnamed], _PLACE, keep="last")
-    deliveries = reusable(_typed_sheet(grid, DELIVERY_SHEET, DELIVERY_HEADERS, DELIVERIES), "delivery-sheet")
-    rows = reusable(follow_orders(orders, deliveries, settings), "followed-orders")
-    newest_first = [F.desc("report_date"), F.desc("created_date"), *rows.columns]
-    return stack(one_per_key(rows.where("awb IS NOT NULL"), ["awb"], newest_first), rows.where("awb IS NULL"))
+    orders = _typed_sheet(grid, rules, ORDER_SHEET, "order_id", ORDER_CELLS, "order_row")
+    deliveries = _typed_sheet(grid, rules, DELIVERY_SHEET, "order_id awb", DELIVERY_CELLS, "delivery_row")
+    orders = materialize(filter_since(orders, ["created_date"], settings.orders_from), "order-sheets")
+    deliveries = materialize(filter_since(deliveries, ["report_date"], settings.orders_from), "delivery-sheets")
+
+    newest_orders = one_per_key(orders, ["order_id"], [F.desc("created_date"), "order_row"])
+    labelled = skew_join(deliveries.where("awb IS NOT NULL"), newest_orders, ["order_id"], ["delivery_row"])
+    labelled = one_per_key(labelled, ["awb"], [F.desc("report_date"), F.desc("created_date"), "delivery_row"])
+    unlabelled = skew_join(deliveries.where("awb IS NULL"), orders, ["order_id"], ["delivery_row"])
+    delivered = deliveries.selectExpr("order_id", "true AS is_paired").distinct()
+    unpaired = skew_join(orders, delivered, ["order_id"], ["order_row"]).where("is_paired IS NULL")
+    source = "IF(order_row IS NULL, 'Warehouse', 'Shopify') AS data_source"
+    rows = stack(labelled, unlabelled, unpaired)
+    return rows.selectExpr("order_id", "awb", *ORDER_CELLS.names, *DELIVERY_CELLS.names, source)
+
+
+def publish_followed_sheets(workspace: Workspace) -> DataFrame:
+    """Replace the report `order_deliveries` from the feed `published_sheets`, and return the typed rows."""
+    rows = follow_sheets(workspace.feed("published_sheets"), workspace.header_rules, workspace.settings)
+    rows = materialize(rows, "followed-orders")
+    workspace.report("order_deliveries").publish(rows)
+    return rows
+
+
+def follow_published_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Join the storefront and delivery sheets as people left them, with returns and escalations, and publish that."""
+    return amounts_as_double(publish_followed_sheets(Workspace.trial(spark, data_dir, settings)))

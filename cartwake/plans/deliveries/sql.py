@@ -1,7 +1,20 @@
 """The delivery reports under the default settings, in plain DuckDB SQL. Written to be obvious, not fast."""
 
+from pyspark.sql.types import StructType
+
 from cartwake import schemas
-from cartwake.functions.sql import columns, filled, plain, tidied, unless_blank
+from cartwake.functions.sql import (
+    columns,
+    filled,
+    number,
+    parsed_time,
+    plain,
+    report_day,
+    tidied,
+    under_headers,
+    unless_blank,
+)
+from cartwake.plans.deliveries.published import DELIVERY_CELLS, ORDER_CELLS
 from cartwake.plans.shipping.sql import MERGED_SHIPMENTS
 from cartwake.plans.storefront.sql import INCREMENTAL_ORDERS
 from cartwake.plans.warehouse.sql import MERGED_WAREHOUSE_ORDERS
@@ -80,3 +93,44 @@ QUALIFY awb IS NULL OR 1 = row_number() OVER (
     PARTITION BY awb ORDER BY scheduled_at::DATE DESC NULLS LAST, created_date DESC NULLS LAST, order_id
 )
 """
+
+_WATCHED = ("status", "delivery_class", "ndr", "data_source")
+_SHOWN = ("order_id", "carrier", "phone", "problem_reason")
+REPORT_CHANGES = f"""
+SELECT awb,
+    CASE WHEN earlier.awb IS NULL THEN 'added' WHEN later.awb IS NULL THEN 'removed' ELSE 'changed' END AS change,
+    {", ".join(f"IF(later.awb IS NULL, earlier.{name}, later.{name}) AS {name}" for name in _SHOWN)},
+    {", ".join(f"earlier.{name} AS old_{name}, later.{name} AS new_{name}" for name in _WATCHED)}
+FROM ({DELIVERIES}) earlier FULL JOIN ({DELIVERIES_AFTER_EXPORTS}) later USING (awb)
+WHERE awb IS NOT NULL AND ({" OR ".join(f"earlier.{name} IS DISTINCT FROM later.{name}" for name in _WATCHED)})
+"""
+
+
+def _typed_sheet(sheet: str, keys: list[str], cells: StructType) -> str:
+    def day(text: str) -> str:
+        with_time = parsed_time(text, r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", "%Y-%m-%d %H:%M:%S")
+        return f"coalesce({report_day(text)}, {with_time})::DATE"
+
+    readers = {
+        schemas.TEXT: tidied,
+        schemas.DATE: day,
+        schemas.MONEY: lambda text: f"{number(text)}::DOUBLE",
+        schemas.LONG: lambda text: f"trunc({number(text)})::BIGINT",
+    }
+    typed = {key: tidied(key) for key in keys} | {cell.name: readers[cell.dataType](cell.name) for cell in cells}
+    values = ", ".join(f"{value} AS {name}" for name, value in typed.items())
+    return f"(SELECT [file_id, sheet_no, row_no] AS place, {values} FROM {under_headers(sheet, list(typed))})"
+
+
+FOLLOWED_SHEETS = f"""
+WITH sales AS (FROM {_typed_sheet("Shopify Data", ["order_id"], ORDER_CELLS)} WHERE created_date >= '2025-03-01'),
+deliveries AS (
+    FROM {_typed_sheet("Warehouse Shipping", ["order_id", "awb"], DELIVERY_CELLS)} WHERE report_date >= '2025-03-01'
+)
+SELECT order_id, awb, {columns(ORDER_CELLS)}, {columns(DELIVERY_CELLS)},
+    IF(sales.place IS NULL, 'Warehouse', 'Shopify') AS data_source
+FROM sales FULL JOIN deliveries USING (order_id)
+QUALIFY awb IS NULL OR 1 = row_number() OVER (
+    PARTITION BY awb ORDER BY report_date DESC, created_date DESC NULLS LAST, deliveries.place, sales.place
+)
+"""

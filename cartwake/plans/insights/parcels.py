@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from cartwake.functions.dates import days_between
 from cartwake.functions.identifiers import table_key
 from cartwake.functions.numbers import total
-from cartwake.functions.shipments import allowed_days, is_closed
-from cartwake.functions.text import tidy
-from cartwake.operators.columns import amounts_as_double, named
+from cartwake.functions.shipments import allowed_days, full_shipping_cost, is_closed
+from cartwake.functions.text import is_filled, tidy
+from cartwake.operators.columns import amounts_as_double, named, stack
 from cartwake.operators.graph import follow_chains
 from cartwake.operators.ordered import OrderedGroups
 from cartwake.operators.skew import HotKeys, skew_join
+from cartwake.plans.insights.facts import outbound
 from cartwake.schemas import ROW_ORDER
 from cartwake.settings import DEFAULTS, Settings
 from cartwake.sources.catalog import read_table
@@ -110,6 +111,48 @@ def final_legs(shipments: DataFrame) -> DataFrame:
     )
 
 
+def resending_results(shipments: DataFrame) -> DataFrame:
+    """Per carrier and reason of returned parcels: how often they were sent again, and what came of that.
+
+    A reshipment follows its order's last return that was shipped on an earlier day; of several, the greatest awb.
+    """
+    parcels = outbound(shipments).where(is_filled("order_id") & F.isnotnull("date_shipped"))
+    place = ["order_id", "date_shipped", "awb"]
+    failure = F.struct("awb", "carrier", tidy("problem_reason").alias("reason")).alias("failure")
+    failures = parcels.where("status = 'Returned'").select(*place, F.lit(True).alias("is_failure"), failure)
+    reshipments = parcels.where("reshipping = 'Reshipped'").select(
+        *place,
+        "cod_value",
+        full_shipping_cost("shipping_cost", "flyers_cost").alias("cost"),
+        *named(is_failure="false", arrived="status = 'Delivered'"),
+    )
+    # A day's reshipments come before its failures, so each is handed the last failure of an earlier day.
+    history = OrderedGroups(["order_id"], ["date_shipped", "is_failure", "awb"])
+    events = history.fold(history.slice_hot(stack(failures, reshipments)), {"failure": "last"}, include_own=True)
+    per_failure = named(
+        resent="count_if(NOT is_failure)",
+        arrived="count_if(arrived)",
+        cost="sum(cost)",
+        cash="sum(cod_value) FILTER (WHERE arrived)",
+    )
+    figures = named(
+        failures="count(*)",
+        failures_resent="count_if(resent > 0)",
+        reshipments="sum(resent)",
+        delivered="sum(arrived)",
+        success_rate="try_divide(sum(arrived), sum(resent))",
+        reshipping_cost="zeroifnull(sum(cost))",
+        cod_collected="zeroifnull(sum(cash))",
+    )
+    followed = events.where("failure IS NOT NULL").groupBy("failure.awb", "failure.carrier", "failure.reason")
+    return followed.agg(*per_failure).groupBy("carrier", "reason").agg(*figures)
+
+
+def reshipment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by carrier and failure reason whether sending a returned order again pays: arrivals, costs and cash."""
+    return amounts_as_double(resending_results(read_table(spark, data_dir, "stored_shipments")))
+
+
 def open_shipment_aging(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build each carrier's chase list of parcels still open beyond their allowed days, oldest first."""
     return amounts_as_double(chase_list(read_table(spark, data_dir, "stored_shipments"), settings))

@@ -297,3 +297,22 @@ known AS (
 )
 SELECT *, count(*) AS uses FROM used ANTI JOIN known USING (rule_set, term) WHERE {filled("term")} GROUP BY ALL
 """
+
+RESENDING_RESULTS = f"""
+WITH parcels AS (
+    FROM stored_shipments WHERE shipment_type = 'Outbound' AND {filled("order_id")} AND date_shipped IS NOT NULL
+),
+failures AS (FROM parcels WHERE status = 'Returned'),
+resent AS (
+    SELECT DISTINCT ON (again.awb) again.*, failures.awb AS follows
+    FROM parcels again
+        JOIN failures ON failures.order_id = again.order_id AND failures.date_shipped < again.date_shipped
+    WHERE again.reshipping = 'Reshipped' ORDER BY failures.date_shipped DESC, failures.awb DESC
+)
+SELECT failures.carrier, {tidied("failures.problem_reason")} AS reason, count(DISTINCT failures.awb) AS failures,
+    count(DISTINCT follows) AS failures_resent, count(follows) AS reshipments,
+    count(*) FILTER (resent.status = 'Delivered') AS delivered, delivered / nullif(reshipments, 0) AS success_rate,
+    sum(coalesce(resent.shipping_cost, 0) + coalesce(resent.flyers_cost, 0))::DOUBLE AS reshipping_cost,
+    coalesce(sum(resent.cod_value) FILTER (resent.status = 'Delivered'), 0)::DOUBLE AS cod_collected
+FROM failures LEFT JOIN resent ON follows = failures.awb GROUP BY 1, 2
+"""

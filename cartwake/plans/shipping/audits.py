@@ -1,9 +1,11 @@
 """What a load of the carriers' exports would get wrong, found before it reaches the shipment table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.carriers import CARRIERS, per_carrier
+from cartwake.carriers import CARRIERS, Carrier, per_carrier
 from cartwake.functions.identifiers import original_order_id, table_key
 from cartwake.functions.shipments import is_closed
 from cartwake.operators.columns import named, stack
@@ -11,51 +13,62 @@ from cartwake.operators.skew import skew_join
 from cartwake.plans.shipping.exports import tidy_cells, with_common_status
 from cartwake.rules import RuleBook
 from cartwake.schemas import ROW_ORDER
+from cartwake.settings import DEFAULTS, Settings
 from cartwake.sizing import reusable
 from cartwake.sources.catalog import read_rules, read_table
 
-_SCIENTIFIC = r"\A([1-9])\.?([0-9]*)[eE]\+([0-9]{1,2})\z"
-_LONG_NUMBER = r"\A[1-9][0-9]{0,17}\z"
+_SCIENTIFIC = r"\A([1-9])\.?([0-9]*)[eE]\+([0-9]+)\z"
+_LONG_NUMBER = r"\A[1-9][0-9]*\z"
 
 
-def restore_awbs(rows: DataFrame, shipments: DataFrame) -> DataFrame:
+def restore_awbs(rows: DataFrame, shipments: DataFrame, carriers: Sequence[Carrier] = CARRIERS) -> DataFrame:
     """The export rows whose tracking number a spreadsheet shortened to the likes of `9.7E+10`.
 
     Their `candidates` are the intact numbers of the same order and carrier, exported or stored,
     that shorten to the same text. `awb` is the candidate if there is exactly one.
     """
     parcel = ["carrier", "order_id"]
-    cells = tidy_cells(rows).withColumn("order_id", original_order_id("order_id"))
+    cells = tidy_cells(rows, carriers).withColumn("order_id", original_order_id("order_id"))
     shortened = cells.where(F.col("awb").rlike(_SCIENTIFIC)).select(
         *ROW_ORDER,
         *parcel,
         F.col("awb").alias("raw_awb"),
         F.regexp_replace("awb", _SCIENTIFIC, "$1$2").alias("leading_digits"),
-        (F.regexp_extract("awb", _SCIENTIFIC, 3).try_cast("int") + 1).alias("width"),
+        F.regexp_extract("awb", _SCIENTIFIC, 3).try_cast("int").alias("exponent"),
     )
     shortened = reusable(shortened, "shortened-awbs")
     intact = stack(cells.select(*parcel, *ROW_ORDER, table_key("awb").alias("awb")), shipments.select(*parcel, "awb"))
     intact = intact.where(F.col("awb").rlike(_LONG_NUMBER))
-    # Each intact number is shortened in every possible way, so that the match is a lookup and not a comparison.
-    nearest = "try_cast(left(awb, kept) AS bigint) + int(substr(awb, kept + 1) >= '5')"
+    # An intact number is shortened as far as any of its order was, so that the match is a lookup.
+    lengths = shortened.select(*parcel, F.length("leading_digits").alias("kept")).distinct()
+    # It is rounded as text, which has no size limit: trailing nines become zeros and raise the digit before them.
+    raised = "IF(stem = '', '1', left(stem, length(stem) - 1) || chr(ascii(right(stem, 1)) + 1))"
+    rounded = named(
+        leading_digits=f"IF(rounds_up, rpad({raised}, kept, '0'), left(awb, kept))",
+        exponent="length(awb) - IF(rounds_up AND stem = '', 0, 1)",
+    )
     forms = (
-        skew_join(intact, shortened.select(*parcel).distinct(), parcel, spread_by=["awb", *ROW_ORDER], how="inner")
-        .selectExpr("*", "length(awb) AS width", "explode(sequence(1, length(awb))) AS kept")
-        .groupBy(*parcel, "width", F.expr(f"string({nearest}) AS leading_digits"))
+        skew_join(intact, lengths, parcel, spread_by=["awb", *ROW_ORDER], how="inner")
+        .where("kept <= length(awb)")
+        .selectExpr("*", "substr(awb, kept + 1) >= '5' AS rounds_up", "trim(TRAILING '9' FROM left(awb, kept)) AS stem")
+        .groupBy(*parcel, *rounded)
         .agg(*named(found="count(DISTINCT awb)", first_found="min(awb)"))
     )
-    return skew_join(shortened, forms, [*parcel, "width", "leading_digits"], ROW_ORDER).selectExpr(
+    return skew_join(shortened, forms, [*parcel, "exponent", "leading_digits"], ROW_ORDER).selectExpr(
         *ROW_ORDER, *parcel, "raw_awb", "IF(found = 1, first_found, NULL) AS awb", "zeroifnull(found) AS candidates"
     )
 
 
-def reopenings(rows: DataFrame, shipments: DataFrame, rules: RuleBook) -> DataFrame:
+def reopenings(
+    rows: DataFrame, shipments: DataFrame, rules: RuleBook, carriers: Sequence[Carrier] = CARRIERS
+) -> DataFrame:
     """The parcels whose winning export row is open, although the table or another export row shows them closed.
 
     The merge lets the last row win whatever the dates say, so an old export that lands late undoes a delivery.
     """
-    exported = with_common_status(tidy_cells(rows), rules).select(
-        table_key("awb").alias("awb"), per_carrier(CARRIERS.index).alias("rank"), *ROW_ORDER, "carrier", "status"
+    rank = per_carrier(carriers.index, carriers)
+    exported = with_common_status(tidy_cells(rows, carriers), rules, carriers).select(
+        table_key("awb").alias("awb"), rank.alias("rank"), *ROW_ORDER, "carrier", "status"
     )
     # The stored row has no rank, which puts it before every export row.
     sightings = stack(exported, shipments.where(is_closed("status")).select("awb", "status"))
@@ -76,12 +89,13 @@ def reopenings(rows: DataFrame, shipments: DataFrame, rules: RuleBook) -> DataFr
     )
 
 
-def restore_shortened_awbs(spark: SparkSession, data_dir: str) -> DataFrame:
+def restore_shortened_awbs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the true tracking number behind one whose last digits a spreadsheet dropped, through the parcel's order."""
-    return restore_awbs(read_table(spark, data_dir, "carrier_rows"), read_table(spark, data_dir, "stored_shipments"))
+    rows, shipments = (read_table(spark, data_dir, name) for name in ("carrier_rows", "stored_shipments"))
+    return restore_awbs(rows, shipments, settings.carriers)
 
 
-def reopened_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+def reopened_shipments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the closed parcels that merging the exports would show as under way again."""
     rows, shipments = (read_table(spark, data_dir, name) for name in ("carrier_rows", "stored_shipments"))
-    return reopenings(rows, shipments, read_rules(spark, data_dir))
+    return reopenings(rows, shipments, read_rules(spark, data_dir), settings.carriers)

@@ -48,14 +48,16 @@ def recover_dates(rows: DataFrame) -> DataFrame:
     )
 
 
-def uncovered_statuses(rows: DataFrame, rules: RuleBook, carriers: Sequence[Carrier] = CARRIERS) -> DataFrame:
-    """Each carrier's status wordings that none of its rules covers, with their rows and files."""
+def uncovered_statuses(
+    rows: DataFrame, rules: RuleBook, carriers: Sequence[Carrier] = CARRIERS, weight: str = "1"
+) -> DataFrame:
+    """Each carrier's status wordings that none of its rules covers, with their files and their rows by `weight`."""
     wordings = of_carriers(rows, carriers).where(is_filled("status")).withColumn("status", strip("status"))
     known = per_carrier(lambda carrier: known_status("status", carrier.name, rules), carriers)
     return (
         wordings.where(known.isNull())
         .groupBy("carrier", "status")
-        .agg(*named(row_count="count(*)", file_count="count(DISTINCT file_id)"))
+        .agg(*named(row_count=f"sum({weight})", file_count="count(DISTINCT file_id)"))
     )
 
 

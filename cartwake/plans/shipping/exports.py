@@ -4,6 +4,7 @@ All carriers are cleaned in the same scan; what differs between them comes from
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ from cartwake.workspace import Workspace
 # The columns of the shipment table that an export fills.
 EXPORT_COLUMNS = [name for name in STORED_SHIPMENTS.names if name not in ("reshipping", "flyers_cost", "shipping_cost")]
 
+_UNKNOWN_STATUSES = f"statuses without a rule are read as {IN_PROGRESS}"
+
 
 def tidy_cells(rows: DataFrame, carriers: Sequence[Carrier] = CARRIERS) -> DataFrame:
     """The export rows of `carriers`, their texts stripped of padding and noise, blanks null and numbers typed."""
@@ -51,10 +54,9 @@ def with_common_status(rows: DataFrame, rules: RuleBook, carriers: Sequence[Carr
     return rows.withColumn("status", F.coalesce(status, F.lit(IN_PROGRESS)))
 
 
-def clean_exports(
-    rows: DataFrame, rules: RuleBook, settings: Settings, carriers: Sequence[Carrier] = CARRIERS
-) -> DataFrame:
-    """One typed shipment row for each export row of `carriers`, repeats included."""
+def clean_exports(rows: DataFrame, rules: RuleBook, settings: Settings) -> DataFrame:
+    """One typed shipment row for each export row of the carriers in `settings`, repeats included."""
+    carriers = settings.carriers
     cells = mark_return_legs(tidy_cells(rows, carriers), carriers)
     typed = with_common_status(with_dates(cells, carriers), rules, carriers)
     by_link = F.when(F.col("is_return_leg"), "Return Request")
@@ -82,32 +84,33 @@ def mark_return_legs(rows: DataFrame, carriers: Sequence[Carrier] = CARRIERS) ->
     return skew_join(rows, marks, legs.columns, spread_by=["row_no"])
 
 
-def unify_exports(
-    rows: DataFrame, rules: RuleBook, settings: Settings, carriers: Sequence[Carrier] = CARRIERS
-) -> DataFrame:
+def with_original_orders(shipments: DataFrame) -> DataFrame:
+    return shipments.withColumn("order_id", original_order_id("order_id"))
+
+
+def unify_exports(rows: DataFrame, rules: RuleBook, settings: Settings) -> DataFrame:
     """`clean_exports` with the original order's id on resent parcels, flyer costs and common hub spellings."""
-    shipments = clean_exports(rows, rules, settings, carriers).withColumns(
-        {
-            "order_id": original_order_id("order_id"),
-            "flyers_cost": per_carrier(lambda carrier: carrier.flyer_cost, carriers).cast(MONEY),
-        }
-    )
+    carriers = settings.carriers
+    flyers_cost = per_carrier(lambda carrier: carrier.flyer_cost, carriers).cast(MONEY)
+    shipments = with_original_orders(clean_exports(rows, rules, settings)).withColumn("flyers_cost", flyers_cost)
     spellings = count_spellings(of_carriers(conform(rows, CARRIER_ROWS), carriers), "hub")
     return unify_spellings(shipments, "hub", spellings, settings.spelling_similarity, list(ROW_ORDER))
 
 
-def warn_of_unknown_statuses(rows: DataFrame, rules: RuleBook, carriers: Sequence[Carrier] = CARRIERS) -> None:
-    warn_about(uncovered_statuses(rows, rules, carriers), f"statuses without a rule are read as {IN_PROGRESS}")
-
+def inspect_exports(workspace: Workspace, rows: DataFrame) -> dict[str, int]:
+    """Log and return the number of rows per carrier, from one pass over `rows`.
 
-def inspect_exports(rows: DataFrame, rules: RuleBook) -> dict[str, int]:
-    """Log and return the number of rows per carrier, and warn of unmatched files and unknown statuses."""
-    routed = rows.withColumn("carrier", carrier_of_file("file_name"))
-    row_counts = dict(routed.groupBy("carrier").count().collect())
-    if row_counts.pop(None, 0):
-        warn_about(routed.where("carrier IS NULL").select("file_id", "file_name").distinct(), "files match no carrier")
+    The same pass gives the tables `unmatched_exports` and `unknown_statuses`, each with a warning if it has rows.
+    """
+    carriers = workspace.settings.carriers
+    tally = materialize(rows.groupBy("file_id", "file_name", "status").count(), "export-tally")
+    routed = tally.withColumn("carrier", carrier_of_file("file_name", carriers))
+    row_counts = dict(routed.where("carrier IS NOT NULL").groupBy("carrier").sum("count").collect())
     log.info("export rows per carrier: %s", row_counts)
-    warn_of_unknown_statuses(rows, rules)
+    unmatched = routed.where("carrier IS NULL").select("file_id", "file_name").distinct()
+    workspace.set_aside("unmatched_exports", unmatched, "files match no carrier")
+    unknown = uncovered_statuses(tally, workspace.rules, carriers, weight="count")
+    workspace.set_aside("unknown_statuses", unknown, _UNKNOWN_STATUSES)
     return row_counts
 
 
@@ -116,7 +119,7 @@ def write_shipment_file(workspace: Workspace, rows: DataFrame) -> DataFrame:
     rules = workspace.rules
     row_counts, shipments = side_by_side(
         workspace.spark,
-        lambda: inspect_exports(rows, rules),
+        lambda: inspect_exports(workspace, rows),
         lambda: materialize(unify_exports(rows, rules, workspace.settings), "shipments"),
     )
     if row_counts:
@@ -126,8 +129,9 @@ def write_shipment_file(workspace: Workspace, rows: DataFrame) -> DataFrame:
 
 def _clean_one(spark: SparkSession, data_dir: str, settings: Settings, carrier: Carrier) -> DataFrame:
     rows, rules = read_table(spark, data_dir, "carrier_rows"), read_rules(spark, data_dir)
-    warn_of_unknown_statuses(rows, rules, [carrier])
-    return amounts_as_double(clean_exports(rows, rules, settings, [carrier]))
+    profile = next((own for own in settings.carriers if own.name == carrier.name), carrier)
+    warn_about(uncovered_statuses(rows, rules, [profile]), _UNKNOWN_STATUSES)
+    return amounts_as_double(clean_exports(rows, rules, replace(settings, carriers=(profile,))))
 
 
 def clean_mylerz_export(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,25 +1,28 @@
 """The ways into the shipment table, and reading its published reports back."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartwake.carriers import CARRIERS, per_carrier
-from cartwake.functions.dates import iso_date, report_date
+from cartwake.carriers import per_carrier
+from cartwake.functions.dates import iso_date, report_date, serial_date
 from cartwake.functions.identifiers import repair_awb
 from cartwake.functions.numbers import to_number
 from cartwake.notices import log
-from cartwake.operators.columns import amounts_as_double, blanks_to_null, filter_since
-from cartwake.operators.grids import pick_cells, with_positions
+from cartwake.operators.columns import amounts_as_double, blanks_to_null, filter_since, stack
+from cartwake.operators.grids import rows_under_headers, top_row_headers
 from cartwake.operators.keys import keyed_batch
 from cartwake.plans.shipping.cells import DATE_COLUMNS
 from cartwake.plans.shipping.exports import EXPORT_COLUMNS, unify_exports
 from cartwake.rules import RuleBook
 from cartwake.schemas import ROW_ORDER
-from cartwake.session import materialize, scratch_path
+from cartwake.session import materialize, scratch_path, side_by_side
 from cartwake.settings import DEFAULTS, Settings
 from cartwake.sources.catalog import read_table
-from cartwake.sources.csv_files import explode_records, files_without_records, read_records, split_files
+from cartwake.sources.csv_files import read_records
+from cartwake.sources.file_cells import CSV, XLSX, read_cells
 from cartwake.sources.folders import file_suffix, land_files, read_folder
 from cartwake.sources.published_sheets import read_published_sheets
 from cartwake.workspace import Workspace
@@ -37,33 +40,49 @@ PUBLISHED_HEADERS = {
     "Shipping Company": "carrier",
 }
 
+_BACKFILL_FOLDERS = "backfill/"
+
+
+def shipment_batch(shipments: DataFrame, settings: Settings) -> DataFrame:
+    """Of unified `shipments` the last row per awb, carrier by carrier."""
+    rank = per_carrier(settings.carriers.index, settings.carriers)
+    return keyed_batch(shipments, "awb", [rank, *ROW_ORDER]).drop(*ROW_ORDER)
+
 
 def merge_shipments(workspace: Workspace, shipments: DataFrame) -> DataFrame:
-    """Upsert unified `shipments` into the shipment table; per awb the last row wins, carrier by carrier."""
-    batch = keyed_batch(shipments, "awb", [per_carrier(CARRIERS.index), *ROW_ORDER])
-    return workspace.table("stored_shipments").upsert(batch.drop(*ROW_ORDER), ["awb"])
+    """Upsert unified `shipments` into the shipment table."""
+    return workspace.table("stored_shipments").upsert(shipment_batch(shipments, workspace.settings), ["awb"])
 
 
-def backfill_batch(split: DataFrame, rules: RuleBook) -> DataFrame:
-    """The records of already clean shipment files (see `split_files`), typed, the last one per awb."""
-    columns = [*EXPORT_COLUMNS, "reshipping"]
-    layouts = with_positions(split, columns, rules.rule_set("header", "Backfill").label)
-    records = blanks_to_null(pick_cells(explode_records(layouts), columns).drop("file_name"))
+def backfill_batch(grid: DataFrame, rules: RuleBook) -> DataFrame:
+    """The records in the cell grid of already clean shipment files, typed, the last one per awb.
+
+    A workbook may hold its dates as serials; in a CSV file a number is no date.
+    """
+    columns, name_of = [*EXPORT_COLUMNS, "reshipping"], rules.rule_set("header", "Backfill").label
+    records = blanks_to_null(rows_under_headers(grid, top_row_headers(grid), columns, name_of))
+    is_workbook = file_suffix("file_name") == XLSX
     typed = records.withColumns(
-        {name: iso_date(name) for name in DATE_COLUMNS}
+        {name: F.coalesce(iso_date(name), F.when(is_workbook, serial_date(name))) for name in DATE_COLUMNS}
         | {"attempts": to_number("attempts").cast("bigint"), "cod_value": to_number("cod_value")}
     )
-    return keyed_batch(typed, "awb", ["file_id", "record_no"]).selectExpr(*columns)
+    return keyed_batch(typed, "awb", ROW_ORDER).selectExpr(*columns)
 
 
-def backfill_from_folder(workspace: Workspace, folder: str) -> DataFrame:
-    """Load a folder of clean shipment CSV files into the shipment table, and return the table.
+def backfill_from_folder(workspace: Workspace, folder: str, suffixes: Sequence[str] = (CSV, XLSX)) -> DataFrame:
+    """Load a folder of clean shipment files with one of `suffixes` into the shipment table, and return the table.
 
     Files that give no records are listed in the table `skipped_backfills`.
     """
-    split = split_files(read_folder(workspace.spark, folder))
-    workspace.set_aside("skipped_backfills", files_without_records(split), "backfill files give no rows")
-    batch = materialize(backfill_batch(split, workspace.rules), "backfill")
+    files, is_supported = read_folder(workspace.spark, folder), file_suffix("file_name").isin(*suffixes)
+    cells = read_cells(files.where(is_supported))
+    reason = F.when(~is_supported, "unsupported suffix").when(F.isnull("stored_name"), "no content").alias("reason")
+    skipped = stack(cells.without_records(), files.select("file_id", "file_name", reason).where("reason IS NOT NULL"))
+    _, batch = side_by_side(
+        workspace.spark,
+        lambda: workspace.set_aside("skipped_backfills", skipped, "backfill files give no rows"),
+        lambda: materialize(backfill_batch(cells.rows, workspace.rules), "backfill"),
+    )
     table = workspace.table("stored_shipments").upsert(batch, ["awb"])
     log.info("backfill loaded %d shipments", batch.count())
     return table
@@ -80,12 +99,6 @@ def read_published_shipments(grid: DataFrame, start: date) -> DataFrame:
     return filter_since(typed, DATE_COLUMNS, start, months_back=1)
 
 
-def land_csv_files(spark: SparkSession, data_dir: str) -> str:
-    """Put the CSV files of the file listing into a new folder, and return it."""
-    files = read_table(spark, data_dir, "export_files")
-    return land_files(files.where(file_suffix("file_name") == ".csv"), scratch_path(spark, "csv-exports"))
-
-
 def sync_shipments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Upsert the unified carrier rows into the shipment table by tracking number, last row winning."""
     workspace = Workspace.trial(spark, data_dir, settings)
@@ -95,15 +108,26 @@ def sync_shipments(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def scan_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landed CSV exports as text records in file order, whatever their columns."""
-    split = split_files(read_folder(spark, land_csv_files(spark, data_dir)))
     workspace = Workspace.trial(spark, data_dir)
-    workspace.set_aside("skipped_csv_files", files_without_records(split), "CSV files give no rows")
-    return read_records(split)
+    files = workspace.feed("export_files").where(file_suffix("file_name") == CSV)
+    cells = read_cells(read_folder(spark, land_files(files, scratch_path(spark, "csv-exports"))))
+    workspace.set_aside("skipped_csv_files", cells.without_records(), "CSV files give no rows")
+    return read_records(cells.rows)
 
 
 def backfill_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load already clean shipment CSV files into the shipment table, overwriting matching parcels."""
-    return amounts_as_double(backfill_from_folder(Workspace.trial(spark, data_dir), land_csv_files(spark, data_dir)))
+    """Load already clean shipment CSV files into the shipment table, and report what else the backfill folders hold."""
+    workspace = Workspace.trial(spark, data_dir)
+    is_wanted = (file_suffix("file_name") == CSV) | F.col("folder").startswith(_BACKFILL_FOLDERS)
+    folder = land_files(workspace.feed("export_files").where(is_wanted), scratch_path(spark, "backfills"))
+    return amounts_as_double(backfill_from_folder(workspace, folder, [CSV]))
+
+
+def backfill_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the office's backfill folders of clean workbooks, and any CSV files among them, into the shipment table."""
+    workspace = Workspace.trial(spark, data_dir)
+    files = workspace.feed("office_files").where(F.col("folder").startswith(_BACKFILL_FOLDERS))
+    return amounts_as_double(backfill_from_folder(workspace, land_files(files, scratch_path(spark, "backfills"))))
 
 
 def load_published_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

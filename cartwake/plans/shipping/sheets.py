@@ -19,25 +19,26 @@ from cartwake.schemas import CARRIER_CELLS
 from cartwake.session import materialize, scratch_path
 from cartwake.settings import DEFAULTS, Settings
 from cartwake.sources.catalog import read_rules, read_table
+from cartwake.sources.file_cells import XLSX, FileCells, read_cells
 from cartwake.sources.folders import file_suffix, land_files, read_folder
-from cartwake.sources.workbooks import read_workbooks, unreadable_workbooks
 from cartwake.workspace import Workspace
 
 _DROP_FOLDERS = r"\A(?:shipping|inbox)/"
-_WORKBOOK_SUFFIXES = (".xlsx", ".xls")
+_WORKBOOK_SUFFIXES = (XLSX, ".xls")
 _REQUIRED_COLUMN = "awb"
 
 
-def route_files(files: DataFrame) -> DataFrame:
+def route_files(files: DataFrame, carriers: Sequence[Carrier] = CARRIERS) -> DataFrame:
     """Add each file's `carrier` and `outcome`: routed, unmatched, or ignored if it is no workbook."""
     is_workbook = file_suffix("file_name").isin(*_WORKBOOK_SUFFIXES)
     outcome = F.when(F.isnotnull("carrier"), "routed").when(is_workbook, "unmatched").otherwise("ignored")
-    return files.withColumn("carrier", F.when(is_workbook, carrier_of_file("file_name"))).withColumn("outcome", outcome)
+    carrier = F.when(is_workbook, carrier_of_file("file_name", carriers))
+    return files.withColumn("carrier", carrier).withColumn("outcome", outcome)
 
 
-def read_data_sheets(files: DataFrame) -> DataFrame:
-    """`read_workbooks` for the sheet on which each file's carrier lists its parcels."""
-    return read_workbooks(route_files(files), sheet=per_carrier(lambda carrier: carrier.data_sheet))
+def read_data_sheets(workbooks: DataFrame, carriers: Sequence[Carrier] = CARRIERS) -> FileCells:
+    """`read_cells` for the sheet on which each workbook's carrier lists its parcels."""
+    return read_cells(route_files(workbooks, carriers), per_carrier(lambda carrier: carrier.data_sheet, carriers))
 
 
 def _data_sheet_rows(grid: DataFrame, carriers: Sequence[Carrier]) -> DataFrame:
@@ -123,12 +124,13 @@ def read_workbook_folder(workspace: Workspace, folder: str) -> DataFrame:
 
     Workbooks that are unreadable or match no carrier are listed in the table `skipped_workbooks`.
     """
-    files = route_files(read_folder(workspace.spark, folder))
-    grid = read_data_sheets(files.where("outcome = 'routed'"))
-    unread = files.where("outcome != 'ignored'").where(F.isnull("carrier") | (file_suffix("file_name") != ".xlsx"))
+    carriers = workspace.settings.carriers
+    files = route_files(read_folder(workspace.spark, folder), carriers)
+    cells = read_data_sheets(files.where("outcome = 'routed'"), carriers)
+    unread = files.where("outcome != 'ignored'").where(F.isnull("carrier") | (file_suffix("file_name") != XLSX))
     reasons = unread.selectExpr("file_id", "file_name", "IF(carrier IS NULL, 'no carrier', 'not .xlsx') AS reason")
-    workspace.set_aside("skipped_workbooks", stack(unreadable_workbooks(grid), reasons), "workbooks were skipped")
-    return materialize(promote_headers(grid.where("error IS NULL"), workspace.rules), "export-rows")
+    workspace.set_aside("skipped_workbooks", stack(cells.unreadable(), reasons), "workbooks were skipped")
+    return materialize(promote_headers(cells.rows, workspace.rules, carriers), "export-rows")
 
 
 def load_workbook_folder(workspace: Workspace, folder: str) -> DataFrame:
@@ -138,7 +140,7 @@ def load_workbook_folder(workspace: Workspace, folder: str) -> DataFrame:
 
 def land_workbooks(spark: SparkSession, data_dir: str) -> str:
     """Put the workbooks of the file listing into a new folder, and return it."""
-    files = read_table(spark, data_dir, "export_files")
+    files = read_table(spark, data_dir, "export_files").where("content IS NOT NULL")
     return land_files(files.where(file_suffix("file_name").isin(*_WORKBOOK_SUFFIXES)), scratch_path(spark, "workbooks"))
 
 
@@ -150,10 +152,10 @@ def route_carrier_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landed workbooks into a cell grid, surviving bad styles and broken files."""
-    grid = read_data_sheets(read_folder(spark, land_workbooks(spark, data_dir)))
+    cells = read_data_sheets(read_folder(spark, land_workbooks(spark, data_dir)))
     workspace = Workspace.trial(spark, data_dir)
-    workspace.set_aside("skipped_workbooks", unreadable_workbooks(grid), "workbooks are unreadable")
-    return grid.selectExpr("file_id", "row_no", "error IS NULL AS readable", "cells")
+    workspace.set_aside("skipped_workbooks", cells.unreadable(), "workbooks are unreadable")
+    return stack(cells.rows, cells.unreadable()).selectExpr("file_id", "row_no", "reason IS NULL AS readable", "cells")
 
 
 def promote_sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -296,23 +296,26 @@ SELECT * FROM typed WHERE date_shipped >= DATE '2025-12-01' OR status_date >= DA
 RESTORED_AWBS = rf"""
 WITH exported AS ({UNIFIED_SHIPMENTS}),
 shortened AS (
-    SELECT file_id, row_no, carrier, order_id, awb AS raw_awb, awb::DECIMAL(38, 1) AS shown,
-        split_part(lower(awb), 'e+', 2)::INT + 1 AS width,
-        10 ** (width - length(replace(split_part(lower(awb), 'e+', 1), '.', ''))) AS unit
-    FROM exported WHERE regexp_full_match(awb, '[1-9]\.?\d*[eE]\+\d\d?')
+    SELECT file_id, row_no, carrier, order_id, awb AS raw_awb, split_part(lower(awb), 'e+', 2)::INT + 1 AS width,
+        replace(split_part(lower(awb), 'e+', 1), '.', '') AS digits
+    FROM exported WHERE regexp_full_match(awb, '[1-9]\.?\d*[eE]\+\d+')
 ),
 intact AS (
-    SELECT *, try_cast(awb AS BIGINT) AS value FROM (
+    SELECT * FROM (
         SELECT carrier, order_id, {stored_key("awb")} AS awb FROM exported
         UNION
         SELECT carrier, order_id, awb FROM stored_shipments
-    ) WHERE regexp_full_match(awb, '[1-9]\d{{0,17}}')
+    ) WHERE regexp_full_match(awb, '[1-9]\d*')
+),
+tried AS (
+    SELECT *, ('1' || repeat('0', length(awb) - length(digits)))::HUGEINT AS unit,
+        length(digits) <= least(length(awb), width)
+            AND (try_cast(awb AS HUGEINT) + unit // 2) // unit * unit = rpad(digits, width, '0')::HUGEINT AS fits
+    FROM shortened LEFT JOIN intact USING (carrier, order_id)
 )
-SELECT file_id, row_no, shortened.carrier, shortened.order_id, raw_awb,
-    IF(count(awb) = 1, min(awb), NULL) AS awb, count(intact.awb) AS candidates
-FROM shortened LEFT JOIN intact ON shortened.carrier = intact.carrier AND shortened.order_id = intact.order_id
-    AND length(awb) = width AND unit >= 1 AND 2 * (value - shown) >= -unit AND 2 * (value - shown) < unit
-GROUP BY ALL
+SELECT file_id, row_no, carrier, order_id, raw_awb,
+    IF(count(*) FILTER (fits) = 1, min(awb) FILTER (fits), NULL) AS awb, count(*) FILTER (fits) AS candidates
+FROM tried GROUP BY ALL
 """
 
 REOPENED_SHIPMENTS = f"""

@@ -1,6 +1,7 @@
 """The flat forms of nested orders: the raw line export, the cleaned line table, and one row per order."""
 
 from datetime import datetime
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,10 +91,11 @@ def export_flat_lines(
         raise ValueError(f"the start applies to created_at or updated_at, not {applies_to!r}")
     orders = current_versions(filter_since(workspace.feed("order_versions"), [applies_to], start))
     lines = materialize(flat_lines(orders, workspace.rules), "flat-orders")
+    distributions = partial(value_distributions, lines.withColumn("line_count", F.lit(1)))
     side_by_side(
         workspace.spark,
         lambda: workspace.report("flat_orders").publish(lines),
-        lambda: report_figures(value_distributions(lines.withColumn("line_count", F.lit(1))), "lines by value"),
+        lambda: workspace.keep_figures("line_distributions", distributions(), "lines by value"),
         lambda: report_figures(discount_figures(lines, {"line": "1"}), "discounts"),
     )
     return lines

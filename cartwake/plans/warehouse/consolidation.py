@@ -24,8 +24,9 @@ from cartwake.plans.warehouse.exports import (
     accept_export,
     attach_continuation_lines,
     newest_exports,
+    order_profiles,
     rows_of_exports,
-    transfer_profile,
+    total_profile,
 )
 from cartwake.schemas import TRANSFER_CELLS, WAREHOUSE_ORDERS
 from cartwake.session import materialize, side_by_side
@@ -50,12 +51,13 @@ _OPTIONAL_CELLS = (
 REQUIRED_CELLS = [name for name in TRANSFER_CELLS if name not in _OPTIONAL_CELLS]
 
 
-def consolidate(lines: DataFrame, small_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
+def consolidate(lines: DataFrame, small_rows: int = SMALL_GROUP_ROWS, sizes: DataFrame | None = None) -> DataFrame:
     """One row per order, every text column listing its distinct values in first-seen order.
 
     Line cells are first gathered per product, and the order then lists the products' distinct texts.
     Equal quantities therefore show once; `product_totals` keeps products and quantities aligned.
     An order with two different times gets none. Lines without an order id form one row.
+    `sizes` may bring each order's `row_count`, which spares one of the three passes over the lines.
     """
     cells = with_row_sequence(lines.withColumnRenamed("reference", "awb")).select(
         "seq",
@@ -64,20 +66,12 @@ def consolidate(lines: DataFrame, small_rows: int = SMALL_GROUP_ROWS) -> DataFra
         erp_time("scheduled_date").alias("earliest"),
         *(tidy(name).alias(name) for name in ("product", *_LINE_TEXTS, *_ORDER_TEXTS)),
     )
-    small, large = split_by_group_size(cells.withColumn("latest", F.col("earliest")), "order_id", small_rows)
-    # Only real lines have a quantity; a row of `first_sightings` brings its one text and nothing else.
-    product_figures = named(
-        seq="min(seq) FILTER (WHERE quantity IS NOT NULL)",
-        quantity="sum(quantity)",
-        earliest="min(earliest)",
-        latest="max(latest)",
-    )
-    bounded = stack(
-        small,
-        large.groupBy("order_id", "product").agg(*product_figures),
-        first_sightings(large, ["order_id", "product"], _LINE_TEXTS),
-        first_sightings(large, ["order_id"], _ORDER_TEXTS),
-    )
+    small, large = split_by_group_size(cells.withColumn("latest", F.col("earliest")), "order_id", small_rows, sizes)
+    # A row that only brings a text has no quantity.
+    figures = {"quantity": "sum(quantity)", "earliest": "min(earliest)", "latest": "max(latest)"}
+    product_figures = named(seq="min(seq) FILTER (WHERE quantity IS NOT NULL)", **figures)
+    scopes = dict.fromkeys(_LINE_TEXTS, ("order_id", "product")) | dict.fromkeys(_ORDER_TEXTS, ("order_id",))
+    bounded = stack(small, first_sightings(large, scopes, **figures))
     # Both levels share one shuffle.
     products = (
         bounded.repartition("order_id")
@@ -136,11 +130,12 @@ def consolidate_exports(workspace: Workspace, required_feeds: Sequence[str] = ()
     lines = rows_of_exports(lines, newest_exports(workspace.feed("export_files"), required_feeds))
     if fill:
         lines = reusable(attach_continuation_lines(lines, workspace.settings), "filled-lines")
+    profiles = materialize(order_profiles(lines, workspace.settings), "order-profiles")
     # Sorting samples its input first, so the orders are stored instead of being consolidated twice.
     _, orders = side_by_side(
         workspace.spark,
-        lambda: report_figures(transfer_profile(lines, workspace.settings), "transfer lines"),
-        lambda: materialize(consolidate(lines), "consolidated"),
+        lambda: report_figures(total_profile(profiles), "transfer lines"),
+        lambda: materialize(consolidate(lines, sizes=profiles), "consolidated"),
     )
     return workspace.table("warehouse_batch").replace(orders.orderBy("scheduled_at", "order_id"))
 

@@ -69,17 +69,22 @@ def attach_continuation_lines(lines: DataFrame, settings: Settings) -> DataFrame
     return fill_down(exclude_rows(lines, "priority", settings.group_headers), HEADER_CELLS, "file_id", "row_no")
 
 
-def transfer_profile(lines: DataFrame, settings: Settings, *keys: str) -> DataFrame:
-    """Counts of rows, blanks, fee lines and orders, per `keys`. All blank order ids together count as one order."""
-    return lines.groupBy(*keys).agg(
+def order_profiles(lines: DataFrame, settings: Settings, *keys: str) -> DataFrame:
+    """Counts of rows, blank products and fee lines per `keys` and order. All blank order ids are one order."""
+    return lines.groupBy(*keys, warehouse_order_id("source_document").alias("order_id")).agg(
         F.count("*").alias("row_count"),
         F.count_if(blank_to_null("source_document").isNull()).alias("blank_orders"),
         F.count_if(blank_to_null("product").isNull()).alias("blank_products"),
         F.count_if(strip("product") == settings.fee_product).alias("fee_lines"),
-        F.count_distinct(F.coalesce(warehouse_order_id("source_document"), F.lit(""))).alias("distinct_orders"),
     )
 
 
+def total_profile(profiles: DataFrame, *keys: str) -> DataFrame:
+    """The sums of `order_profiles` per `keys`, and the number of orders."""
+    counts = {name: f"zeroifnull(sum({name}))" for name in profiles.drop("order_id", *keys).columns}
+    return profiles.groupBy(*keys).agg(*named(**counts, distinct_orders="count(*)"))
+
+
 def repeated_sales(sales: DataFrame, strict: bool = False) -> DataFrame:
     """The order keys that one sales export holds more than once. In `strict` mode any of them is an error."""
     keyed = sales.withColumn("order_key", sales_key("order_reference")).where("order_key IS NOT NULL")
@@ -106,7 +111,7 @@ def fill_down_transfers(spark: SparkSession, data_dir: str, settings: Settings =
 
 def profile_transfers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count blanks, fee lines and orders in each transfer export before it is loaded."""
-    return transfer_profile(read_table(spark, data_dir, "transfer_lines"), settings, "file_id")
+    return total_profile(order_profiles(read_table(spark, data_dir, "transfer_lines"), settings, "file_id"), "file_id")
 
 
 def duplicate_sales_keys(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -1,6 +1,6 @@
 """The sheet on which people check each order before it is packed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from cartwake.functions.identifiers import phone_validation, sales_key
 from cartwake.functions.text import tidy_collapsed
@@ -55,14 +55,11 @@ def summarize_documents(cells: DataFrame, small_rows: int = SMALL_GROUP_ROWS) ->
     """One row per document of `review_cells`: its first header cells, and its distinct line cells, one per line."""
     headers = [first_value(name) for name in _SHOWN_CELLS if name not in _LINE_CELLS]
     small, large = split_by_group_size(cells, _DOCUMENT, small_rows)
-    bounded = stack(
-        small,
-        large.groupBy(_DOCUMENT).agg(*headers, *named(seq="min(seq)")),
-        first_sightings(large, [_DOCUMENT], _LINE_CELLS),
-    )
+    bounded = stack(small, first_sightings(large, dict.fromkeys(_SHOWN_CELLS, (_DOCUMENT,))))
+    lines = rows_in_order(_LINE_CELLS, where=f"coalesce({', '.join(_LINE_CELLS)}) IS NOT NULL")
     return (
         bounded.groupBy(_DOCUMENT)
-        .agg(*headers, rows_in_order(_LINE_CELLS).alias("lines"))
+        .agg(*headers, lines.alias("lines"))
         .withColumns(joined_distinct("lines", _LINE_CELLS, separator="\n"))
         .select(_DOCUMENT, *_SHOWN_CELLS)
     )
@@ -96,11 +93,12 @@ def publish_review(workspace: Workspace) -> DataFrame:
         rows_of_exports(accept_export(workspace.feed_as_found(name), name, [key]), exports)
         for name, key in (("transfer_lines", _DOCUMENT), ("erp_orders", "order_reference"))
     )
-    cells = materialize(review_cells(lines, workspace.settings), "review-cells")
-    documents = with_sales_phone(summarize_documents(cells), sales)
-    review = materialize(with_earlier_marks(documents, workspace.feed("report_notes")), "review")
+    before, after, rows = Observation(), Observation(), named(rows="count(*)")
+    cells = materialize(review_cells(lines, workspace.settings).observe(before, *rows), "review-cells")
+    documents = with_earlier_marks(with_sales_phone(summarize_documents(cells), sales), workspace.feed("report_notes"))
+    review = materialize(documents.observe(after, *rows), "review")
     workspace.report("review").publish(require_unique(review, [_DOCUMENT], "the review"))
-    log.info("review: %d lines grouped into %d documents", cells.count(), review.count())
+    log.info("review: %d lines grouped into %d documents", before.get["rows"], after.get["rows"])
     return review
 
 

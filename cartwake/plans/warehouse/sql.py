@@ -10,6 +10,7 @@ from cartwake.functions.sql import (
     report_day,
     stored_key,
     tidied,
+    under_headers,
     unless_blank,
 )
 from cartwake.plans.storefront.sql import CURRENT_ORDERS
@@ -183,3 +184,17 @@ FROM (
 ) UNPIVOT (value FOR field IN (awb, scheduled_at))
 GROUP BY order_id, field HAVING distinct_values > 1
 """
+
+SHEET_NOTES = f"""
+WITH notes AS (
+    FROM {under_headers("review", ["entry", "note"])}
+    UNION ALL BY NAME
+    SELECT *, cells[1] AS entry, cells[2] AS quantity, cells[3] AS note,
+        cells[4:list_max([IF(cell != '', place, 0) FOR cell, place IN cells])] AS further
+    FROM published_sheets WHERE sheet = 'pick' AND row_no > 1
+)
+SELECT file_id, sheet_no, row_no, row_number() OVER (ORDER BY file_id, sheet_no, row_no) AS note_id, sheet,
+    {_each(lambda name: f"nullif({name}, '')", "entry quantity note")},
+    IF(len(further) > 0, [nullif(cell, '') FOR cell IN further], NULL) AS more_notes
+FROM notes WHERE array_to_string(cells, '') != ''
+"""

@@ -1,83 +1,111 @@
-"""From a drop folder of the ERP's raw workbooks to the feeds that the warehouse jobs read."""
+"""From a folder of the ERP's raw workbooks to transfer lines and sales orders."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.errors import InputError
 from cartwake.functions.dates import serial_time
-from cartwake.functions.lookups import lookup
+from cartwake.functions.lookups import constant
 from cartwake.functions.text import header_text
 from cartwake.notices import describe_rows
-from cartwake.operators.grids import rows_under_headers, top_row_headers
+from cartwake.operators.columns import stack
+from cartwake.operators.grids import rows_under_top_row, top_row_headers
+from cartwake.operators.skew import mark_members
 from cartwake.plans.warehouse.exports import feed_files, newest_exports
-from cartwake.schemas import ROW_ORDER
-from cartwake.sources.folders import read_folder
-from cartwake.sources.workbooks import read_workbooks, unreadable_workbooks
-
-# The headers of the ERP's two exports, and the columns they stand for.
-TRANSFER_HEADERS = {
-    "Source Document": "source_document",
-    "Reference": "reference",
-    "Scheduled Date": "scheduled_date",
-    "Priority": "priority",
-    "Contact": "customer",
-    "Address": "address",
-    "Source Location": "source_location",
-    "Destination Location": "destination_location",
-    "Contact/State": "city",
-    "Sales Order/Customer/Street": "customer_street",
-    "Status": "status",
-    "Batch Transfer": "batch_transfer",
-    "Sales Order/Invoices/Preferred Payment Method Line": "payment_type",
-    "Sales Order/Customer/Sale Order Count": "order_count",
-    "Sales Order/Already invoiced": "invoiced",
-    "Sales Order/Online payment": "online_payment",
-    "Sales Order/Net Price": "net_price",
-    "Sales Order/Order Lines/Product": "product",
-    "Sales Order/Order Lines/Product Qty": "quantity",
-    "Sales Order/Order Lines/Pricelist Item": "pricelist_item",
-    "Sales Order/Order Lines/Order Status": "order_status",
-    "Sales Order/Order Lines/Price Reduce Tax excl": "price_excl_tax",
-    "Sales Order/Order Lines/Price Reduce Tax incl": "price_incl_tax",
-}
-SALES_HEADERS = {
-    "Order Reference": "order_reference",
-    "Order Date": "order_date",
-    "Customer": "customer",
-    "Phone": "phone",
-    "Customer/Complete Address": "complete_address",
-    "Total": "total",
-}
+from cartwake.rules import RuleSet
+from cartwake.schemas import ROW_ORDER, SALES_CELLS, TRANSFER_CELLS
+from cartwake.session import materialize, scratch_path
+from cartwake.sources.file_cells import FileCells, read_cells
+from cartwake.sources.folders import land_files, read_folder
+from cartwake.workspace import Workspace
+
+# By feed: the table that its rows make, its columns, and those without which a workbook is refused.
+_TABLES = {"transfer": "transfer_lines", "sale": "erp_orders"}
+_COLUMNS = {"transfer": list(TRANSFER_CELLS), "sale": list(SALES_CELLS)}
+_REQUIRED = {"transfer": ["source_document", "product", "quantity"], "sale": ["order_reference"]}
 _TIME_COLUMNS = ("scheduled_date", "order_date")
 
 
-def read_erp_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The feeds export_files, transfer_lines and erp_orders, from the newest workbook of each kind in `folder`.
+def newest_workbooks(files: DataFrame, required_feeds: Sequence[str] = ()) -> DataFrame:
+    """Of a folder's listing, the files that `newest_exports` picks."""
+    return files.join(newest_exports(files, required_feeds).select("file_id"), "file_id")
+
+
+def read_erp_workbooks(workspace: Workspace, files: DataFrame) -> dict[str, DataFrame]:
+    """The feeds transfer_lines and erp_orders from the ERP exports in a folder's listing.
+
+    Cells stay as they are, but for date serials, which are written out. A workbook that is unreadable or lacks a
+    required column gives no rows, and is listed with its reason in the table `refused_erp_workbooks`.
+    """
+    exports = feed_files(files)
+    cells = read_cells(exports)
+    headers = {feed: workspace.header_rules.rule_set("header", feed) for feed in _TABLES}
+    unlanded = exports.where("stored_name IS NULL").selectExpr("file_id", "file_name", "'no content' AS reason")
+    incomplete = (_incomplete(cells, feed, headers[feed]) for feed in _TABLES)
+    refused = materialize(stack(unlanded, cells.unreadable(), *incomplete), "refused-workbooks")
+    workspace.set_aside("refused_erp_workbooks", refused, "ERP workbooks were refused")
+    rows = mark_members(cells.rows, refused.select("file_id"), "is_refused", ["row_no"]).where("NOT is_refused")
+    return {name: _named_rows(_of_feed(rows, feed), _COLUMNS[feed], headers[feed]) for feed, name in _TABLES.items()}
+
+
+def read_erp_folder(workspace: Workspace, folder: str) -> dict[str, DataFrame]:
+    """The feeds export_files, transfer_lines and erp_orders, from the newest workbook of each kind in one drop folder.
 
-    A feed has only the columns that its workbook has, so that each job can refuse what it cannot do without.
-    An unreadable export is an error, since falling back on an older one would bring back stale orders.
+    This is the strict reading for jobs that change a stored table. A feed has only the columns that its workbook has,
+    so that each job can refuse what it cannot do without, and an unreadable export is an error.
     """
-    files = read_folder(spark, folder)
-    grid = feed_files(read_workbooks(files.join(newest_exports(files).select("file_id"), "file_id")))
-    if broken := describe_rows(unreadable_workbooks(grid)):
+    files = read_folder(workspace.spark, folder)
+    cells, feeds = read_cells(newest_workbooks(files)), {"export_files": files}
+    if broken := describe_rows(cells.unreadable()):
         raise InputError(f"ERP exports cannot be read: {broken}")
-    return {
-        "export_files": files.drop("content"),
-        "transfer_lines": _named_rows(grid.where("feed = 'transfer'"), TRANSFER_HEADERS),
-        "erp_orders": _named_rows(grid.where("feed = 'sale'"), SALES_HEADERS),
-    }
+    for feed, name in _TABLES.items():
+        rows, headers = _of_feed(cells.rows, feed), workspace.header_rules.rule_set("header", feed)
+        names = top_row_headers(rows).select(F.explode(_column_names(headers))).distinct()
+        found = {column for (column,) in names.collect()}
+        feeds[name] = _named_rows(rows, [column for column in _COLUMNS[feed] if column in found], headers)
+    return feeds
+
+
+def _of_feed(rows: DataFrame, feed: str) -> DataFrame:
+    return feed_files(rows).where(F.col("feed") == feed)
+
+
+def _column_names(headers: RuleSet) -> Column:
+    return F.transform(F.coalesce("header", F.array()), lambda cell: headers.label(header_text(cell)))
+
+
+def _incomplete(cells: FileCells, feed: str, headers: RuleSet) -> DataFrame:
+    """The readable workbooks of a feed that lack a required column, with a `reason` that names them."""
+    readable = _of_feed(cells.files.where("error IS NULL"), feed).join(top_row_headers(cells.rows), "file_id", "left")
+    missing = F.array_join(F.array_except(constant(_REQUIRED[feed], "array<string>"), _column_names(headers)), ", ")
+    lacking = readable.withColumn("missing", missing).where("missing != ''")
+    return lacking.selectExpr("file_id", "file_name", "'lacks required columns: ' || missing AS reason")
+
+
+def _named_rows(grid: DataFrame, columns: Sequence[str], headers: RuleSet) -> DataFrame:
+    times = {name: F.coalesce(serial_time(name).cast("string"), name) for name in _TIME_COLUMNS if name in columns}
+    return rows_under_top_row(grid, columns, headers).withColumns(times).select(*ROW_ORDER, *columns)
+
+
+def load_erp_folder(workspace: Workspace, folder: str) -> DataFrame:
+    """Write all ERP workbooks in `folder`, superseded ones too, as the tables transfer_lines and erp_orders.
+
+    Returns the rows of both with their `feed`.
+    """
+    feeds = read_erp_workbooks(workspace, read_folder(workspace.spark, folder))
+    tables = {feed: workspace.table(name).replace(feeds[name]) for feed, name in _TABLES.items()}
+    both = stack(*(rows.withColumn("feed", F.lit(feed)) for feed, rows in tables.items()))
+    return both.select(*ROW_ORDER, "feed", *(TRANSFER_CELLS | SALES_CELLS))
 
 
-def _named_rows(sheet: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """The rows of a single sheet under the known headers in its first row, with date serials written out."""
+def land_erp_workbooks(workspace: Workspace) -> str:
+    """Put the ERP exports among the office's files into a new folder, and return it."""
+    return land_files(feed_files(workspace.feed("office_files")), scratch_path(workspace.spark, "erp-workbooks"))
 
-    def name_of(cell: Column) -> Column:
-        return lookup(header_text(cell), headers)
 
-    top = top_row_headers(sheet)
-    found = {name for (names,) in top.select(F.transform("header", name_of)).take(1) for name in names}
-    columns = [name for name in headers.values() if name in found]
-    times = {name: F.coalesce(serial_time(name).cast("string"), name) for name in _TIME_COLUMNS if name in found}
-    return rows_under_headers(sheet, top, columns, name_of).withColumns(times).select(*ROW_ORDER, *columns)
+def load_erp_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from a folder of raw ERP workbooks to transfer lines and sales orders."""
+    workspace = Workspace.trial(spark, data_dir)
+    return load_erp_folder(workspace, land_erp_workbooks(workspace))

@@ -90,6 +90,8 @@ REPORT_NOTES = record(note_id=LONG, **texts("sheet entry quantity note"))
 
 LOOKUP_RULES = record(rule_id=LONG, **texts("rule_set feed match_kind term and_term not_term label"))
 
+HEADER_RULES = record(rule_id=LONG, **texts("feed term label"))
+
 STORED_ORDERS = record(
     order_id=TEXT,
     created_date=DATE,
@@ -158,6 +160,9 @@ FEEDS = {
     "erp_orders": ERP_ORDERS,
     "report_notes": REPORT_NOTES,
     "lookup_rules": LOOKUP_RULES,
+    "office_files": EXPORT_FILES,
+    "published_sheets": SHEET_ROWS,
+    "header_rules": HEADER_RULES,
 }
 STORED_TABLES = {
     "stored_orders": STORED_ORDERS,

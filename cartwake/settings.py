@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 
+from cartwake.carriers import CARRIERS, Carrier
+
 
 @dataclass(frozen=True)
 class ServiceLevels:
@@ -49,6 +51,8 @@ class Settings:
     fee_product: str = "[BWA] Bosta Delivery"
     group_headers: tuple[str, ...] = ("Undefined (71)",)
 
+    # How each carrier's exports are read. Where two report the same tracking number, the later one wins.
+    carriers: tuple[Carrier, ...] = CARRIERS
     # Two town spellings are the same town from this similarity (0 to 100) on.
     spelling_similarity: int = 90
     service_levels: ServiceLevels = field(default_factory=ServiceLevels)

@@ -1,85 +1,17 @@
-"""Headed CSV files as numbered text records.
+"""Headed CSV files as numbered text records."""
 
-Spark's CSV reader applies one header to all files and does not tell a record's place in its file,
-which decides who wins a key. So the files are cut up here, with regular expressions inside the JVM.
-"""
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from cartwake.operators.grids import SHEET, top_row_headers
+from cartwake.operators.skew import skew_join
 
-from cartwake.functions.text import ColumnOrName, empty_to_null
-from cartwake.operators.columns import computed_once
-from cartwake.session import shuffle_partitions
-from cartwake.sources.folders import file_suffix
 
-# Possessive quantifiers keep the matching linear, and off the stack, for fields of any length.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = rf'(?>{_QUOTED}|(?!")){_PLAIN}'
-_FIELDS = rf"{_FIELD}(?:,{_FIELD})*+"
-_WELL_FORMED = rf"\A{_FIELDS}(?:\r?\n{_FIELDS})*+\z"
-_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELDS})"
-
-_RECORDS_PER_RUN = 1_000
-
-
-def _fields(record: ColumnOrName) -> Column:
-    """The fields of a record, unquoted."""
-
-    def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"', "$1")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1), unquote)
-
-
-def split_files(files: DataFrame) -> DataFrame:
-    """One row per file with content: file_id, file_name, its `header` and its raw `records`.
-
-    A file that gives no records has a `reason` instead.
-    """
-    text = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), "\\A\ufeff", "")
-    flaw = (
-        F.when(file_suffix("file_name") != ".csv", "unsupported suffix")
-        .when(F.isnull("text"), "not valid UTF-8")
-        .when(~F.col("text").rlike(_WELL_FORMED), "ends inside quotes")
-    )
-    lines = F.when(F.isnull("flaw"), F.regexp_extract_all("text", F.lit(_RECORD), 1))
-    shortage = F.when(F.size("lines") == 0, "empty").when(F.size("lines") == 1, "only a header")
-    return (
-        files.where("content IS NOT NULL")
-        .withColumn("text", text)
-        .withColumn("flaw", flaw)
-        .withColumn("lines", lines)
-        .select(
-            "file_id",
-            "file_name",
-            _fields(F.get("lines", 0)).alias("header"),
-            F.expr("slice(lines, 2, size(lines)) AS records"),
-            F.coalesce("flaw", shortage).alias("reason"),
-        )
-    )
-
-
-def files_without_records(split: DataFrame) -> DataFrame:
-    return split.select("file_id", "file_name", computed_once(F.col("reason")).alias("reason")).dropna()
-
-
-def explode_records(split: DataFrame) -> DataFrame:
-    """One row per record of `split_files`, with its `record_no` from 1 and its `cells`; empty cells are null."""
-    # The outer form keeps the optimizer from cutting each file up a second time just to test for records.
-    records = split.select("*", F.posexplode_outer("records").alias("index", "record")).where("record IS NOT NULL")
-    # Cutting a file into records is quick; cutting up the records is not, so a large file's are shared out.
-    run = F.expr(f"index DIV {_RECORDS_PER_RUN}")
-    records = records.repartition(shuffle_partitions(split.sparkSession), "file_id", run)
-    return (
-        records.withColumn("cells", computed_once(F.transform(_fields("record"), empty_to_null)))
-        .withColumn("record_no", F.expr("index + 1L"))
-        .drop("records", "reason", "index", "record")
-    )
-
-
-def read_records(split: DataFrame) -> DataFrame:
+def read_records(grid: DataFrame) -> DataFrame:
     """file_id, record_no, header and cells, the cells cut or padded with nulls to the header's length."""
-    fitted = F.expr("transform(header, (name, place) -> get(cells, place)) AS cells")
-    return explode_records(split).select("file_id", "record_no", "header", fitted)
+    records = skew_join(grid.where("row_no > 1"), top_row_headers(grid), SHEET, spread_by=["row_no"], how="inner")
+    return records.selectExpr(
+        "file_id",
+        "row_no - 1 AS record_no",
+        "transform(header, name -> coalesce(name, '')) AS header",
+        "transform(header, (name, place) -> get(cells, place)) AS cells",
+    )

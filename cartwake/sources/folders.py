@@ -1,8 +1,13 @@
-"""Folders of raw export files: landing them, and reading them as one row per file."""
+"""Folders of raw export files: landing them, and listing them as one row per file.
+
+A listing says where each file lies and never holds its bytes. Those are read by the task that parses the file, so
+filtering, joining or spreading a listing moves no content.
+"""
 
 import posixpath
 import uuid
 from collections.abc import Iterator
+from typing import Literal
 
 import pyarrow as pa
 import pyarrow.fs
@@ -14,7 +19,7 @@ from cartwake.functions.text import ColumnOrName
 from cartwake.storage import Storage
 
 _LISTING_NAME = "_listing"
-_LISTING = "stored_name string, file_id bigint, file_name string, modified_at timestamp_ntz, size bigint"
+_LISTING = "file_id bigint, folder string, file_name string, modified_at timestamp_ntz, stored_name string"
 
 
 def file_suffix(file_name: ColumnOrName) -> Column:
@@ -26,7 +31,8 @@ def land_files(files: DataFrame, folder: str) -> str:
     """Write each non-null `content` of a file listing into the new `folder`, from the executors.
 
     Files are stored under their ids, since names may repeat or be unsafe; a listing beside them keeps
-    the names and is written last. Each file appears whole, so a lost or repeated task does no harm.
+    the names, also of files without content, and is written last. Each file appears whole, so a lost or
+    repeated task does no harm.
     """
     storage = Storage(files.sparkSession, folder)
     if storage.exists(folder):
@@ -37,53 +43,49 @@ def land_files(files: DataFrame, folder: str) -> str:
         system, root = pyarrow.fs.FileSystem.from_uri(address)
         system.create_dir(root)
         for batch in batches:
-            for name, content in zip(batch["stored_name"].to_pylist(), batch["content"], strict=True):
+            filled = batch.filter(batch["content"].is_valid())
+            for name, content in zip(filled["stored_name"].to_pylist(), filled["content"], strict=True):
                 draft = posixpath.join(root, f".{uuid.uuid4().hex}")
                 with system.open_output_stream(draft) as stream:
                     stream.write(content.as_buffer())
                 system.move(draft, posixpath.join(root, name))
             yield batch.drop_columns("content")
 
-    files.where("content IS NOT NULL").select(
-        F.concat("file_id", file_suffix("file_name")).alias("stored_name"),
-        "file_id",
-        "file_name",
-        "modified_at",
-        F.length("content").cast("bigint").alias("size"),
-        "content",
-    ).mapInArrow(write, _LISTING).write.parquet(f"{folder}/{_LISTING_NAME}/files")
+    stored_name = F.when(F.isnotnull("content"), F.concat("file_id", file_suffix("file_name"))).alias("stored_name")
+    named = files.select("file_id", "folder", "file_name", "modified_at", stored_name, "content")
+    named.mapInArrow(write, _LISTING).write.parquet(f"{folder}/{_LISTING_NAME}/files")
     return folder
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file in `folder`, empty files included: file_id, folder, file_name, modified_at, content.
+def read_folder(spark: SparkSession, folder: str, numbered_by: Literal["age", "name"] = "age") -> DataFrame:
+    """One row per file in `folder`: file_id, folder, file_name, modified_at, and its `stored_name` at a `location`.
 
-    Files that `land_files` wrote keep their ids. In any other folder they are numbered from the oldest on.
+    Files that `land_files` wrote keep their ids and folders; one that had no content has no stored name. In any other
+    folder the files are numbered from the oldest on, or in the order of their names.
     """
     storage = Storage(spark, folder)
     if not storage.exists(folder):
         raise MissingExportError(f"there is no folder {folder}")
+    address = storage.arrow_address(folder)
     if storage.exists(f"{folder}/{_LISTING_NAME}"):
         listing = spark.read.schema(_LISTING).parquet(f"{folder}/{_LISTING_NAME}/files")
     else:
-        listing = _list_files(spark, storage, folder)
-    scan = spark.read.format("binaryFile").load(folder)
-    contents = scan.select(F.substring_index("path", "/", -1).alias("stored_name"), "content")
-    # Spark's scan skips files without bytes.
-    empty = listing.where("size = 0").withColumn("content", F.lit(b""))
-    files = contents.join(listing, "stored_name").unionByName(empty)
-    return files.select("file_id", F.lit(folder).alias("folder"), "file_name", "modified_at", "content")
-
-
-def _list_files(spark: SparkSession, storage: Storage, folder: str) -> DataFrame:
-    visible = (entry for entry in storage.files(folder) if not entry.name.startswith(("_", ".")))
-    entries = sorted(visible, key=lambda entry: (entry.modified_millis, entry.name))
-    names = pa.array([entry.name for entry in entries], pa.string())
-    listing = {
-        "stored_name": names,
-        "file_id": pa.array(range(1, len(entries) + 1), pa.int64()),
-        "file_name": names,
-        "modified_at": pa.array([entry.modified_millis * 1000 for entry in entries], pa.timestamp("us")),
-        "size": pa.array([entry.size for entry in entries], pa.int64()),
-    }
-    return spark.createDataFrame(pa.table(listing), _LISTING)
+        listing = spark.createDataFrame(_list_files(folder, address, numbered_by), _LISTING)
+    return listing.withColumn("location", F.lit(address))
+
+
+def _list_files(folder: str, address: str, numbered_by: str) -> pa.Table:
+    system, root = pyarrow.fs.FileSystem.from_uri(address)
+    entries = system.get_file_info(pyarrow.fs.FileSelector(root))
+    files = [entry for entry in entries if entry.is_file and not entry.base_name.startswith(("_", "."))]
+    files.sort(key=lambda file: (file.mtime_ns if numbered_by == "age" else 0, file.base_name))
+    names = pa.array([file.base_name for file in files], pa.string())
+    return pa.table(
+        {
+            "file_id": pa.array(range(1, len(files) + 1), pa.int64()),
+            "folder": pa.repeat(folder, len(files)),
+            "file_name": names,
+            "modified_at": pa.array([file.mtime_ns // 1000 for file in files], pa.timestamp("us")),
+            "stored_name": names,
+        }
+    )

@@ -3,49 +3,16 @@
 The styles part is never opened. Corrupt styles therefore do no harm, and dates arrive as serials.
 """
 
-import io
 import posixpath
 import zipfile
 from collections.abc import Iterator
+from typing import BinaryIO
 from xml.etree import ElementTree
 
-import pyarrow as pa
 
-ROWS = pa.schema(
-    [
-        ("file_id", pa.int64()),
-        ("file_name", pa.string()),
-        ("sheet_no", pa.int32()),
-        ("sheet", pa.string()),
-        ("row_no", pa.int64()),
-        ("cells", pa.list_(pa.string())),
-        ("error", pa.string()),
-    ]
-)
-_ROWS_PER_BATCH = 10_000
-
-
-def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn (file_id, file_name, wanted sheet, content) into `ROWS`; a broken file gives one row with its error.
-
-    A sheet is held until it has been read to its end, which the format bounds at about a million rows.
-    """
-    for batch in batches:
-        for file_id, file_name, wanted, content in zip(*batch.columns, strict=True):
-            file = {"file_id": file_id.as_py(), "file_name": file_name.as_py()}
-            try:
-                rows = [file | row for row in _sheet_rows(content.as_py(), wanted.as_py())]
-            except MemoryError:
-                raise
-            except Exception as error:
-                # Damaged archives fail in too many ways to list, and none of them may fail the job.
-                rows = [file | {"error": f"{type(error).__name__}: {error}"}]
-            for start in range(0, len(rows), _ROWS_PER_BATCH):
-                yield pa.RecordBatch.from_pylist(rows[start : start + _ROWS_PER_BATCH], ROWS)
-
-
-def _sheet_rows(content: bytes, wanted: str | None) -> Iterator[dict]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+def sheet_rows(content: BinaryIO, wanted: str | None) -> Iterator[dict]:
+    """The sheet_no, sheet, row_no and cells of each non-empty row of the `wanted` sheet, or of the first."""
+    with zipfile.ZipFile(content) as archive:
         links = list(ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")))
         parts = {link.get("Id"): _part_name(link) for link in links}
         sheets = ElementTree.fromstring(archive.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet")

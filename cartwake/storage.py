@@ -5,18 +5,10 @@ Nothing here deletes or overwrites.
 
 import re
 import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
-class FileEntry:
-    name: str
-    size: int
-    modified_millis: int
-
-
 class Storage:
     def __init__(self, spark: SparkSession, path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -32,14 +24,6 @@ class Storage:
         """`path` as tasks can open it with Arrow, which spells two of Hadoop's schemes differently."""
         return re.sub(r"\As3a:", "s3:", self.absolute(path).removeprefix("file:"))
 
-    def files(self, folder: str) -> list[FileEntry]:
-        """The files directly in `folder`."""
-        return [
-            FileEntry(status.getPath().getName(), status.getLen(), status.getModificationTime())
-            for status in self._system.listStatus(self._path(folder))
-            if status.isFile()
-        ]
-
     def last_match(self, pattern: str) -> str | None:
         """The greatest path that matches a glob pattern."""
         matches = self._system.globStatus(self._path(pattern))

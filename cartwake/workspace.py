@@ -6,10 +6,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwake.notices import warn_about
+from cartwake.notices import report_figures, warn_about
 from cartwake.operators.columns import conform
 from cartwake.rules import RuleBook
-from cartwake.schemas import FEEDS, STORED_TABLES
+from cartwake.schemas import FEEDS, LOOKUP_RULES, STORED_TABLES
 from cartwake.session import scratch_path
 from cartwake.settings import DEFAULTS, Settings
 from cartwake.sinks.reports import Report
@@ -44,6 +44,12 @@ class Workspace:
     def rules(self) -> RuleBook:
         return RuleBook.from_table(self.feed("lookup_rules"))
 
+    @cached_property
+    def header_rules(self) -> RuleBook:
+        """The headers of the ERP's workbooks and of the shared sheets, as the rule set `header` of each feed."""
+        rules = self.feed("header_rules").selectExpr("*", "'header' AS rule_set", "'equals' AS match_kind")
+        return RuleBook.from_table(conform(rules, LOOKUP_RULES))
+
     def feed(self, name: str) -> DataFrame:
         """A feed under its declared schema."""
         if name in self.given_feeds:
@@ -65,4 +71,8 @@ class Workspace:
 
     def set_aside(self, name: str, rows: DataFrame, problem: str, logged: Sequence[str] = ("*",)) -> None:
         """Keep all the inputs that a job could not use as the table `name`, and warn with its `logged` columns."""
-        warn_about(self.table(name).replace(rows).select(*logged), problem)
+        warn_about(self.table(name).replace(rows).select(*logged), problem, f"{self.output_dir}/{name}")
+
+    def keep_figures(self, name: str, figures: DataFrame, subject: str) -> None:
+        """Keep all of a job's `figures` as the table `name`, and log them."""
+        report_figures(self.table(name).replace(figures), subject, f"{self.output_dir}/{name}")

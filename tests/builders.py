@@ -66,6 +66,22 @@ _RULES_BY_PRIORITY = [
 # Stored against their priority, which only the ids tell.
 RULES = [{"rule_id": number, **rule} for number, rule in enumerate(_RULES_BY_PRIORITY, 1)][::-1]
 
+SHEET_HEADERS = {
+    "transfer": {"Source Document": "source_document", "Scheduled Date": "scheduled_date"}
+    | {"Product": "product", "Qty": "quantity", "Paid": "online_payment"},
+    "sale": {"Order Reference": "order_reference", "Order Date": "order_date", "Phone": "phone"},
+    "Shopify Data": {"OrderID": "order_id", "Created Date": "created_date", "Final Order Price": "final_price"},
+    "Warehouse Shipping": {"OrderID": "order_id", "Date": "report_date", "AWB": "awb"}
+    | {"Transit Days": "transit_days", "Escalation - OPS": "escalation"},
+    "review": {"Source Document": "entry", "Revision Completed": "note"},
+}
+HEADER_RULES = [
+    {"rule_id": number, "feed": feed, "term": term, "label": label}
+    for number, (feed, term, label) in enumerate(
+        (feed, *header) for feed, headers in SHEET_HEADERS.items() for header in headers.items()
+    )
+]
+
 
 def arrow_table(schema: str | StructType, rows: Sequence[dict]) -> pa.Table:
     schema = TABLES[schema] if isinstance(schema, str) else schema
@@ -91,6 +107,16 @@ def numbered(*rows: dict, file_id: int = 1, **common) -> list[dict]:
     return [{"file_id": file_id, "row_no": number, **common, **row} for number, row in enumerate(rows, 1)]
 
 
+def sheet_grid(*sheets: tuple[str, Sequence[list | None]]) -> list[dict]:
+    """The cell grid of sheets that are each given as a name and rows, one file per sheet."""
+    return [
+        {"file_id": file_id, "sheet_no": 1, "row_no": row_no, "sheet": name, "cells": cells}
+        for file_id, (name, rows) in enumerate(sheets, 1)
+        for row_no, cells in enumerate(rows, 1)
+        if cells is not None
+    ]
+
+
 def version(version_id: int, order_name: str, **fields) -> dict:
     times = {"landed_at": NOON, "created_at": NOON, "updated_at": NOON}
     return {"version_id": version_id, "order_name": order_name, **times, **fields}

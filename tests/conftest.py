@@ -8,7 +8,7 @@ from cartwake.rules import RuleBook
 from cartwake.schemas import TABLES
 from cartwake.session import build_session
 from cartwake.workspace import Workspace
-from tests.builders import RULES, frame, write_tables
+from tests.builders import HEADER_RULES, RULES, frame, write_tables
 from tests.odd_tables import odd_tables
 
 pytest.register_assert_rewrite("tests.compare")
@@ -73,7 +73,8 @@ def workspace_with(spark, tmp_path) -> Callable[..., Workspace]:
     """Make a workspace over the given rows per table; all other tables but the rules are empty."""
 
     def make(**tables: list[dict]) -> Workspace:
-        data_dir = write_tables(tmp_path / "data", **(dict.fromkeys(TABLES, []) | {"lookup_rules": RULES} | tables))
+        defaults = dict.fromkeys(TABLES, []) | {"lookup_rules": RULES, "header_rules": HEADER_RULES}
+        data_dir = write_tables(tmp_path / "data", **(defaults | tables))
         return Workspace(spark, data_dir, str(tmp_path / "output"))
 
     return make

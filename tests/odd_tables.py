@@ -11,13 +11,16 @@ from cartwake.schemas import TABLES
 from tests.builders import (
     ARAMEX_FILE,
     BOSTA_FILE,
+    HEADER_RULES,
     MYLERZ_FILE,
     RULES,
     SALES_FILE,
+    SHEET_HEADERS,
     TRANSFER_FILE,
     order_node,
     page,
     page_body,
+    sheet_grid,
 )
 
 BLANKS = [None, None, "", " ", "\xa0", "nan", "None", " NULL\n"]
@@ -97,6 +100,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "stored_orders": [_stored_order(draw, order_id) for order_id in sold],
         "stored_shipments": [_stored_shipment(draw, awb) for awb in [*AWBS, *map(str, range(700)), " 771", ""]],
         "warehouse_orders": [_warehouse_order(draw, order_id) for order_id in picked],
+        "header_rules": HEADER_RULES,
+        "published_sheets": sheet_grid(*(_published_sheet(draw) for _ in range(60))),
     }
 
 
@@ -181,6 +186,22 @@ def _sheet(draw: _Draw, file_id: int, sheet_no: int) -> list[dict]:
     ]
 
 
+def _published_sheet(draw: _Draw) -> tuple[str, list]:
+    name = draw.choice(["Shopify Data", "Warehouse Shipping"] * 2 + ["review", "pick", "Pick"])
+    days = [*ERP_TIMES, "2026-03-09", "2025-03-01", "2025-02-28"]
+    values = {"OrderID": ORDER_IDS[:12], "AWB": AWBS[:15], "Created Date": days, "Date": days}
+    values |= {"Final Order Price": NUMBERS, "Transit Days": NUMBERS}
+    known = [*SHEET_HEADERS.get(name, "ABCDEF"), "Other"]
+    headers = draw.sample(known, len(known) - draw.choice([0, 0, 1])) + [draw.choice(known)]
+
+    def row() -> list:
+        cells = [draw.text(values.get(header, WORDS)) for header in headers]
+        return draw.choice([cells] * 8 + [cells[:2], [], ["", None]])
+
+    top = draw.maybe([[draw.choice([header, f" {header}", header.replace(" ", "\xa0")]) for header in headers]])
+    return name, [top, *(row() for _ in range(draw.randint(0, 14)))]
+
+
 def _carrier_row(draw: _Draw, file_id: int, row_no: int) -> dict:
     return {
         "file_id": file_id,
@@ -250,6 +271,7 @@ def _stored_order(draw: _Draw, order_id: str) -> dict:
 def _stored_shipment(draw: _Draw, awb: str) -> dict:
     return draw.texts("stored_shipments") | {
         "awb": awb,
+        "reshipping": ["Reshipped", None, "Reshipped", "reshipped"][sum(awb.encode()) % 4],
         "return_awb": draw.text([*AWBS, awb, "gone"]),
         "order_id": draw.text(ORDER_IDS),
         "phone": draw.text(PHONES[:2]),

@@ -16,6 +16,7 @@ from tests.builders import (
     order_node,
     page_body,
     rows_of,
+    sheet_grid,
     version,
     workbook,
     write_tables,
@@ -37,6 +38,14 @@ def test_a_new_shop_goes_from_raw_workbooks_to_a_report(new_shop, tmp_path):
     assert rows_of(new_shop.report("shipment_chains").read()) == [("77", "77", "In Progress", "0", "false")]
 
 
+def test_another_shops_prefix_is_taken_off_its_order_ids(new_shop):
+    rows = numbered({"awb": "1", "order_ref": "corner-shop:#7"}, {"awb": "2", "order_ref": "myshop:8"})
+    write_tables(new_shop.data_dir, carrier_rows=[row | {"file_name": BOSTA_FILE} for row in rows])
+    options = ["--shop-prefix", "corner-shop:", "--skip", "reconcile", "publish"]
+    assert main(["shipping-day", new_shop.data_dir, *options]) == 0
+    assert rows_of(new_shop.table("stored_shipments").read(), "awb", "order_id") == [("1", "7"), ("2", "myshop:8")]
+
+
 def test_saved_pages_are_loaded_from_a_start_with_an_offset(new_shop, tmp_path):
     (tmp_path / "page-1.json").write_text(page_body(order_node(version(1, "#1"))))
     options = ["--page-folder", str(tmp_path), "--start", "2026-09-01T15:00+03:00"]
@@ -48,7 +57,7 @@ def test_the_order_report_can_be_built_from_edited_sheets(workspace_with):
     sheets = {
         "Shopify Data": [
             ["Created Date", "OrderID", "Final Order Price"],
-            ["2026-05-01", "1", "9"],
+            ["2026-04-30", "1", "9"],
             ["2026-05-01", " 1", "10.50"],
             ["5/2/2026", "2", "x"],
             ["2026-05-03", "3"],
@@ -63,12 +72,7 @@ def test_the_order_report_can_be_built_from_edited_sheets(workspace_with):
             ["2", "2026-05-04", "78"],
         ],
     }
-    grid = [
-        row
-        for file_id, (sheet, lines) in enumerate(sheets.items())
-        for row in numbered(*({"cells": cells} for cells in lines), file_id=file_id, sheet_no=1, sheet=sheet)
-    ]
-    workspace = workspace_with(sheet_rows=grid)
+    workspace = workspace_with(published_sheets=sheet_grid(*sheets.items()))
     assert main(["order-deliveries", workspace.data_dir, "--output", workspace.output_dir, "--from-sheets"]) == 0
     report = workspace.report("order_deliveries").read()
     assert rows_of(report, "order_id", "awb", "final_price", "transit_days", "escalation") == [

@@ -12,11 +12,17 @@ import pytest
 
 from cartwake.errors import InputError, MissingColumnsError, MissingExportError
 from cartwake.plans.shipping import sql
-from cartwake.plans.shipping.loads import backfill_from_folder, backfill_shipments, scan_csv_exports
+from cartwake.plans.shipping.loads import (
+    backfill_from_folder,
+    backfill_from_workbooks,
+    backfill_shipments,
+    scan_csv_exports,
+)
 from cartwake.plans.shipping.sheets import check_headers, load_carrier_workbooks, load_workbook_folder, scan_workbooks
 from cartwake.plans.warehouse.consolidation import load_warehouse_orders
 from cartwake.plans.warehouse.review import publish_review
 from cartwake.plans.warehouse.workbooks import read_erp_folder
+from cartwake.sources.file_cells import read_cells
 from cartwake.sources.folders import land_files, read_folder
 from cartwake.sources.order_pages import page_orders, parse_pages
 from tests.builders import (
@@ -53,7 +59,9 @@ def drop(tmp_path):
 
 def test_raw_files_are_numbered_by_age_and_empty_ones_are_seen(spark, drop):
     files = read_folder(spark, drop({"z 100%.csv": b"z", "a (1).csv": b"", ".hidden": b"x"}))
-    assert rows_of(files, "file_id", "file_name", "content") == [(1, "z 100%.csv", b"z"), (2, "a (1).csv", b"")]
+    cells = read_cells(files)
+    assert rows_of(cells.files, "file_id", "file_name", "row_count") == [(1, "z 100%.csv", 1), (2, "a (1).csv", 0)]
+    assert rows_of(cells.rows, "file_id", "cells") == [(1, ["z"])]
 
 
 def test_a_missing_folder_is_refused(spark, tmp_path):
@@ -167,6 +175,38 @@ def test_awkward_csv_files(spark, workspace_with, caplog):
     assert all(reason in caplog.text for reason in ("empty", "only a header", "not valid UTF-8", "ends inside quotes"))
 
 
+def test_only_a_line_feed_ends_a_record_and_late_damage_voids_a_whole_file(spark, workspace_with):
+    contents = [b'a,b\nx\ry,"q"r\r\n', b"a\n" + b"fine\n" * 20_000 + b"\xff"]
+    files = [listed(file_id, "some.csv", content=content) for file_id, content in enumerate(contents)]
+    assert rows_of(scan_csv_exports(spark, workspace_with(export_files=files).data_dir), "cells") == [(["x\ry", "qr"],)]
+
+
+def test_the_csv_backfill_reports_the_other_files_in_its_folders(spark, workspace_with, caplog):
+    contents = {"a.csv": b"AWB\n1\n", "b.txt": b"AWB\n2\n", "c.xlsx": workbook({"S": [["AWB"], ["3"]]}), "d.csv": None}
+    files = [listed(n, name, folder="backfill/a", content=contents[name]) for n, name in enumerate(contents)]
+    files.append(listed(9, "elsewhere.txt", content=b"x"))
+    assert rows_of(backfill_shipments(spark, workspace_with(export_files=files).data_dir), "awb") == [("1",)]
+    for name, reason in {"b.txt": "unsupported suffix", "c.xlsx": "unsupported suffix", "d.csv": "no content"}.items():
+        assert f"file_name='{name}', reason='{reason}'" in caplog.text
+    assert "elsewhere" not in caplog.text
+
+
+def test_a_backfill_of_workbooks_reads_serials_and_lets_the_last_record_win(spark, workspace_with, caplog):
+    header = ["AWB", "Status", "Date Shipped"]
+    first = [header, [1, "first", 46023.9], [2, "first", " 2026-01-05"], [], ["3.0", "first", 46024]]
+    contents = {
+        "a.XLSX": workbook({"Data": first, "More": [header, [9]]}),
+        "b.csv": b"AWB,Status,Date Shipped\n3,second,46024\n",
+        "no key.xlsx": workbook({"Data": [["Status"], ["x"]]}, inline=True),
+        "cut.xlsx": workbook({"Data": first})[:200],
+    }
+    files = [listed(n, name, folder="backfill/a", content=contents[name]) for n, name in enumerate(contents)]
+    files.append(listed(8, "elsewhere.csv", content=b"AWB\n8\n"))
+    table = backfill_from_workbooks(spark, workspace_with(office_files=files).data_dir)
+    expected = [("1", "first", date(2026, 1, 1)), ("2", "first", date(2026, 1, 5)), ("3", "second", None)]
+    assert rows_of(table, "awb", "status", "date_shipped") == expected and "cut.xlsx" in caplog.text
+
+
 def test_backfill_overwrites_all_but_the_costs(spark, workspace_with):
     stored = [{"awb": "1", "status": "Lost", "hub": "giza", "shipping_cost": Decimal(5)}]
     stored.append({"awb": "2", "status": "Lost"})
@@ -192,8 +232,8 @@ def test_backfill_reports_what_it_skips_and_can_be_repeated(workspace_with, drop
     assert "loaded 1 shipments" in caplog.text
 
 
-def test_erp_jobs_run_on_the_newest_raw_workbooks(spark, workspace_with, drop):
-    header = ["Source\xa0Document ", "Scheduled Date", "Sales Order/Order Lines/Product", "Unknown"]
+def test_erp_jobs_run_on_the_newest_raw_workbooks(workspace_with, drop):
+    header = ["Source\xa0Document ", "Scheduled Date", "Product", "Unknown"]
     folder = drop(
         {
             TRANSFER_FILE.replace(").", ") (9)."): workbook({"S": [header, ["#stale"]]}),
@@ -202,16 +242,17 @@ def test_erp_jobs_run_on_the_newest_raw_workbooks(spark, workspace_with, drop):
             f"~${TRANSFER_FILE}": b"lock",
         }
     )
-    workspace = workspace_with().with_feeds(**read_erp_folder(spark, folder))
+    workspace = workspace_with()
+    workspace = workspace.with_feeds(**read_erp_folder(workspace, folder))
     review = rows_of(publish_review(workspace), "source_document", "scheduled_date", "product", "phone_validation")
     assert review == [("#1", "2026-01-01 12:00:00", "Kettle\nLamp", "Valid")]
     with pytest.raises(MissingColumnsError, match="reference, customer, city"):
         load_warehouse_orders(workspace)
 
 
-def test_an_unreadable_erp_export_is_refused(spark, drop):
+def test_an_unreadable_erp_export_is_refused(workspace_with, drop):
     with pytest.raises(InputError, match="BadZipFile"):
-        read_erp_folder(spark, drop({TRANSFER_FILE: b"cut off"}))
+        read_erp_folder(workspace_with(), drop({TRANSFER_FILE: b"cut off"}))
 
 
 def test_a_page_fails_on_bad_syntax_but_not_on_an_odd_member(spark):

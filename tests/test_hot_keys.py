@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -10,14 +11,6 @@ from pyspark.sql import functions as F
 
 from cartwake.operators.ordered import OrderedGroups, fill_down, sort_and_number
 from cartwake.operators.skew import HotKeys, mark_members, rank_by_count, skew_join
-from cartwake.plans.deliveries.reconciliation import order_to_delivery
-from cartwake.plans.insights.customers import customer_return_history
-from cartwake.plans.insights.orders import suspected_duplicate_orders
-from cartwake.plans.insights.parcels import open_shipment_aging, shipment_status_history
-from cartwake.plans.shipping.exports import clean_aramex_export
-from cartwake.plans.storefront.checks import order_change_log
-from cartwake.plans.warehouse.consolidation import consolidate_warehouse
-from cartwake.plans.warehouse.review import erp_review
 from tests.builders import ARAMEX_FILE, NOON, TRANSFER_FILE, listed, rows_of, tuples, write_tables
 from tests.compare import assert_same_rows, connect
 from tests.odd_tables import odd_tables
@@ -132,19 +125,21 @@ def skewed_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("skewed"), **tables)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        order_change_log,
-        clean_aramex_export,
-        shipment_status_history,
-        consolidate_warehouse,
-        erp_review,
-        suspected_duplicate_orders,
-        customer_return_history,
-        open_shipment_aging,
-        order_to_delivery,
-    ],
-)
-def test_results_stay_whole_on_skewed_tables(spark, skewed_data, as_if_large, query):
-    assert_same_rows(query(spark, skewed_data), connect(skewed_data).sql(STATEMENTS[query]))
+@pytest.fixture(scope="module")
+def on_large_paths(request, spark, skewed_data):
+    """The selected comparisons, side by side, with no broadcast and no table small enough to be rewritten whole."""
+
+    def compare(query):
+        assert_same_rows(query(session, skewed_data), connect(skewed_data).sql(STATEMENTS[query]))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    cases = [item.callspec.params for item in request.session.items if "on_large_paths" in item.fixturenames]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr("cartwake.sinks.tables.REWRITE_BELOW_BYTES", 0)
+        return {case["query"]: pool.submit(compare, case["query"]) for case in cases}
+
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_results_stay_whole_on_skewed_tables(on_large_paths, query):
+    on_large_paths[query].result()

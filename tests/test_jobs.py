@@ -1,5 +1,6 @@
 """The jobs from end to end on a few hand-made rows: what they write, refuse and report, and repeating them."""
 
+import re
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -10,7 +11,7 @@ from cartwake.errors import DuplicateKeysError, InputError, MissingColumnsError,
 from cartwake.plans.deliveries.reconciliation import follow_orders, reconcile
 from cartwake.plans.deliveries.runs import Stages, run_full_refresh, run_shipping_day
 from cartwake.plans.insights.orders import three_way_order_match
-from cartwake.plans.shipping.exports import write_shipment_file
+from cartwake.plans.shipping.exports import clean_bosta_export, inspect_exports, write_shipment_file
 from cartwake.plans.storefront.loads import load_order_versions, load_pages
 from cartwake.plans.storefront.snapshot import export_flat_lines, rebuild_line_table
 from cartwake.plans.warehouse.consolidation import consolidate, load_warehouse_orders
@@ -89,6 +90,15 @@ class TestRuns:
             with pytest.raises(InputError):
                 Stages(**{switched_off: False})
 
+    def test_every_unknown_status_is_reported_however_many_there_are(self, spark, workspace_with, caplog):
+        rows = numbered(*({"status": f"new {number}"} for number in range(70)), file_name=BOSTA_FILE)
+        workspace = workspace_with(carrier_rows=rows)
+        inspect_exports(workspace, workspace.feed("carrier_rows"))
+        assert workspace.table("unknown_statuses").read().count() == 70
+        clean_bosta_export(spark, workspace.data_dir)
+        in_table, in_scratch = re.findall("all 70 are in (.*)", caplog.text)
+        assert in_table.endswith("unknown_statuses") and spark.read.parquet(in_scratch).count() == 70
+
     def test_no_shipment_file_is_written_without_carrier_rows(self, workspace_with):
         workspace = workspace_with(carrier_rows=FEEDS["carrier_rows"][2:])
         assert write_shipment_file(workspace, workspace.feed("carrier_rows")).isEmpty()
@@ -152,7 +162,7 @@ class TestStorefront:
         write_tables(workspace.data_dir, order_versions=[*late, version(9, "#1")])
         load = load_order_versions(workspace)
         assert load.start == NOON - timedelta(minutes=5)
-        actions = rows_of(load.with_actions(), "order_id", "source_name", "action")
+        actions = rows_of(load.with_actions, "order_id", "source_name", "action")
         assert actions == [("1", None, "updated"), ("5", None, "inserted")]
         assert rows_of(three_way_order_match(spark, workspace.data_dir), "order_id") == [("1",), ("5",)]
 

@@ -8,15 +8,19 @@ from cartwake.plans.deliveries.reconciliation import read_deliveries
 from cartwake.plans.insights.carriers import carrier_scorecard
 from cartwake.plans.insights.orders import three_way_order_match
 from cartwake.plans.shipping.exports import clean_bosta_export, unify_exports
+from cartwake.plans.shipping.loads import backfill_from_workbooks, scan_csv_exports
+from cartwake.plans.shipping.sheets import scan_workbooks
 from cartwake.plans.storefront.checks import discount_stats
 from cartwake.plans.storefront.orders import order_headers, order_pricing, read_current_orders
 from cartwake.plans.storefront.pages import audit_order_polls
 from cartwake.plans.storefront.snapshot import order_rows
-from cartwake.plans.warehouse.consolidation import consolidate
+from cartwake.plans.warehouse.consolidation import consolidate, consolidate_warehouse
 from cartwake.plans.warehouse.exports import fill_down_transfers
+from cartwake.plans.warehouse.review import erp_review
 from cartwake.settings import DEFAULTS
 from cartwake.sources.catalog import read_table
-from cartwake.sources.csv_files import read_records, split_files
+from cartwake.sources.csv_files import read_records
+from tests.builders import SALES_FILE, TRANSFER_FILE, listed, numbered
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -32,6 +36,24 @@ def plan_of(capsys, configure):
     return explain
 
 
+@pytest.fixture
+def plans_run(spark, monkeypatch, plan_of) -> list[str]:
+    """The plan of every table that is written, collected or counted during the test."""
+    plans, frames = [], type(spark.range(0))
+
+    def recorded(action):
+        def run(df):
+            plans.append(plan_of(df))
+            return action(df)
+
+        return run
+
+    monkeypatch.setattr(frames, "write", property(recorded(frames.write.fget)))
+    for name in ("collect", "count"):
+        monkeypatch.setattr(frames, name, recorded(getattr(frames, name)))
+    return plans
+
+
 def shuffles(plan: str) -> int:
     return len(re.findall(r"- Exchange ", plan))
 
@@ -64,6 +86,28 @@ def test_cleaning_an_export_takes_no_shuffle_and_matching_three_tables_one(spark
     assert shuffles(plan_of(three_way_order_match(spark, odd_data))) == 1
 
 
+def test_a_carriers_file_names_reach_the_scan(spark, odd_data, plan_of):
+    assert "StringStartsWith(file_name,o)" in plan_of(clean_bosta_export(spark, odd_data))
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [(consolidate_warehouse, {"transfer_lines": 3}), (erp_review, {"transfer_lines": 2, "review-cells": 3})],
+)
+def test_the_warehouse_jobs_read_their_lines_at_most_three_times(spark, workspace_with, plans_run, query, scans):
+    lines = numbered(*[{"source_document": "RESTOCK"}] * 1_001, {"source_document": "#1"})
+    exports = [listed(1, TRANSFER_FILE), listed(2, SALES_FILE)]
+    query(spark, workspace_with(transfer_lines=lines, export_files=exports).data_dir)
+    assert {name: len(re.findall(f"FileScan .*/{name}", "".join(plans_run))) for name in scans} == scans
+
+
+@pytest.mark.parametrize("query", [scan_csv_exports, scan_workbooks, backfill_from_workbooks])
+def test_files_are_parsed_once_and_their_bytes_are_never_shuffled(spark, shop_data, plans_run, query):
+    query(spark, shop_data).count()
+    (landing,) = (plan for plan in plans_run if "content#" in plan)
+    assert "Exchange" not in landing and "".join(plans_run).count("MapInArrow read_files") == 1
+
+
 def test_filling_down_shuffles_the_lines_by_block(spark, odd_data, plan_of):
     first_shuffle = re.search(r"Exchange .*", plan_of(fill_down_transfers(spark, odd_data))).group()
     assert re.search(r"hashpartitioning\(file_id\S+, _slice", first_shuffle)
@@ -78,7 +122,7 @@ def test_the_main_flows_stay_in_the_jvm_and_never_gather_or_multiply_rows(spark,
         unify_exports(read_table(spark, odd_data, "carrier_rows"), rules, DEFAULTS),
         order_rows(read_current_orders(spark, odd_data), rules, DEFAULTS),
         consolidate(read_table(spark, odd_data, "transfer_lines")),
-        read_records(split_files(read_table(spark, odd_data, "export_files"))),
+        read_records(read_table(spark, odd_data, "sheet_rows")),
     )
     for flow in flows:
         assert not re.search("EvalPython|MapInArrow|Cartesian|NestedLoop|SinglePartition", plan_of(flow))
