@@ -56,7 +56,7 @@ class BKForest:
         """For each node, the first node of its tree that it reaches in steps of at most `radius`.
 
         A link between two groups is found from either end, so one group per tree need never search. Searches are
-        made in growing rounds and spare the largest group, which makes a tree full of near copies cheap.
+        made in growing batches and spare the largest group, which makes a tree full of near copies cheap.
         """
         leaders, searched, per_tree = np.arange(len(self._prints)), np.zeros(len(self._prints), bool), 32
         while len(pending := np.flatnonzero(~searched & (leaders != self._largest(leaders)))):

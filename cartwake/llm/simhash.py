@@ -2,7 +2,7 @@
 
 Distinct fingerprints are sharded so that any two within the radius meet in some shard (Manku et al., "Detecting
 Near-Duplicates for Web Crawling", 2007). Each shard becomes a BK-tree in the task that holds it, and sends on one
-link per grouped fingerprint instead of all pairs. No fingerprint or link passes through the Spark driver.
+link per grouped fingerprint instead of all pairs. No fingerprint or link is ever collected.
 """
 
 from collections.abc import Iterator
