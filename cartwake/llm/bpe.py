@@ -15,7 +15,6 @@ from cartwake.llm.arrays import binaries, bounds_of, byte_sizes, bytes_of, list_
 from cartwake.llm.kernels import column, share, text_of, with_results
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
-SLICE_BYTES = 4 << 20
 
 # A worker remembers the ids of the words it has met, in about this much memory.
 _MEMO_BYTES = 32 << 20
@@ -149,7 +148,7 @@ def encode_texts(
     schema = "token_ids array<int>"
     schema += ", token_starts array<int>, token_ends array<int>" if offsets else ""
     schema += ", id_bytes binary, decoded_bytes binary" if round_trip else ""
-    return with_results(docs, encode, schema, text_of(text), slice_bytes=SLICE_BYTES)
+    return with_results(docs, encode, schema, text_of(text))
 
 
 def decode_ids(docs: DataFrame, codec: BytePairCodec, ids: str = "token_ids") -> DataFrame:

@@ -79,6 +79,8 @@ def _sliced(kernel: Kernel, fields: StructType, slice_bytes: int) -> Callable[[l
         sizes = list_lengths(inputs[0]) if pa.types.is_list(inputs[0].type) else byte_sizes(inputs[0])
         for rows in slices(sizes, slice_bytes):
             yield pa.RecordBatch.from_pydict(kernel(*(values[rows] for values in inputs)), schema)
+        # A worker outlives its task, and Arrow's allocator would keep the memory of its largest batch.
+        pa.default_memory_pool().release_unused()
 
     return run
 

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cartwake.errors import InputError
 from cartwake.llm.arrays import bounds_of, byte_sizes, list_lengths, lists, owners_of, ranges, slices
-from cartwake.llm.bpe import SLICE_BYTES, BytePairCodec
+from cartwake.llm.bpe import BytePairCodec
 from cartwake.llm.kernels import column, share, text_of
 from cartwake.session import shuffle_partitions
 from cartwake.storage import Storage
@@ -34,6 +34,7 @@ from cartwake.storage import Storage
 SEQUENCE_LENGTH = 2048
 SHARD_TOKENS = 4 << 20
 
+_SLICE_BYTES = 4 << 20
 # The offset that marks a segment as padding, and the document of a segment that has none.
 _PADDING, _NO_DOCUMENT = -1, np.iinfo(np.int64).min
 _MANIFEST = pa.schema([("shard", pa.string()), *((name, pa.int64()) for name in ("documents", "sequences", "tokens"))])
@@ -216,7 +217,7 @@ def _tokenized(
     doc_ids, token_ids, size = [], [], 0
     for batch in batches:
         # A text has no more tokens than bytes.
-        for rows in slices(byte_sizes(batch["text"]) + 1, min(SLICE_BYTES, shard_tokens)):
+        for rows in slices(byte_sizes(batch["text"]) + 1, min(_SLICE_BYTES, shard_tokens)):
             doc_ids.append(batch["id"][rows])
             token_ids.append(codec.encode(batch["text"][rows]))
             size += len(token_ids[-1].values) + len(doc_ids[-1])
