@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cartwake.errors import InputError, MissingExportError
 from cartwake.functions.text import ColumnOrName
+from cartwake.session import shuffle_partitions
 from cartwake.storage import Storage
 
 _LISTING_NAME = "_listing"
@@ -74,6 +75,19 @@ def read_folder(spark: SparkSession, folder: str, numbered_by: Literal["age", "n
     return listing.withColumn("location", F.lit(address))
 
 
+def with_contents(files: DataFrame) -> DataFrame:
+    """Add to a folder's listing each file's bytes as `content`, for files that are small enough to be a cell."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            system, root = pyarrow.fs.FileSystem.from_uri(file["location"][0].as_py())
+            with system.open_input_file(posixpath.join(root, file["stored_name"][0].as_py())) as stream:
+                yield file.append_column("content", pa.array([stream.read()], pa.binary()))
+
+    spread = files.where("stored_name IS NOT NULL").repartition(shuffle_partitions(files.sparkSession))
+    return spread.mapInArrow(read, spread.withColumn("content", F.lit(None).cast("binary")).schema)
+
+
 def _list_files(folder: str, address: str, numbered_by: str) -> pa.Table:
     system, root = pyarrow.fs.FileSystem.from_uri(address)
     entries = system.get_file_info(pyarrow.fs.FileSelector(root))

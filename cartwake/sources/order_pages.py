@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType, StructType
 from cartwake.functions.dates import utc_time
 from cartwake.operators.columns import computed_once
 from cartwake.schemas import ADDRESS, FLAG, LONG, TEXT, TEXTS, TRACKING, record, texts
-from cartwake.sources.folders import file_suffix, read_folder
+from cartwake.sources.folders import file_suffix, read_folder, with_contents
 
 _MONEY = record(shopMoney=record(amount=TEXT))
 _LINE_ITEM = record(
@@ -42,7 +42,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The saved response bodies of one poll, a `.json` file each, shaped like the feed `order_pages`."""
     files = read_folder(spark, folder).where(file_suffix("file_name") == ".json")
-    return files.selectExpr(
+    return with_contents(files).selectExpr(
         "file_id AS page_id",
         "1L AS poll_id",
         "int(file_id) AS page_no",

@@ -127,3 +127,9 @@ def test_the_daily_run_equals_the_review_and_the_pick_sheet_of_its_inputs(spark,
     assert_same_rows(sheets.where("sheet = 'review'").select(*review.columns), review)
     picks = sheets.where("sheet = 'pick'").selectExpr("note_id", "product", "pick_quantity AS quantity", "note")
     assert_same_rows(picks, connection.sql(sql.PICK_SHEET))
+
+
+def test_a_refused_newest_workbook_is_not_replaced_by_an_older_one(spark, workspace_with):
+    files = [listed(1, TRANSFER_FILE, content=TRANSFERS), listed(2, TRANSFER_FILE), listed(3, SALES_FILE, content=b"")]
+    sheets = erp_daily_run(spark, workspace_with(office_files=files).data_dir)
+    assert rows_of(sheets, "sheet", "product", "pick_quantity") == [("pick", "Total", 0)]

@@ -96,7 +96,7 @@ class TestRuns:
         inspect_exports(workspace, workspace.feed("carrier_rows"))
         assert workspace.table("unknown_statuses").read().count() == 70
         clean_bosta_export(spark, workspace.data_dir)
-        in_table, in_scratch = re.findall("all 70 are in (.*)", caplog.text)
+        in_table, in_scratch = re.findall("all 70 are in (.*)", "\n".join(caplog.messages))
         assert in_table.endswith("unknown_statuses") and spark.read.parquet(in_scratch).count() == 70
 
     def test_no_shipment_file_is_written_without_carrier_rows(self, workspace_with):

@@ -26,12 +26,11 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 @pytest.fixture
-def plan_of(capsys, configure):
+def plan_of(configure):
     configure("spark.sql.maxMetadataStringLength", 10_000)
 
     def explain(df) -> str:
-        df.explain()
-        return capsys.readouterr().out
+        return df._jdf.queryExecution().simpleString()
 
     return explain
 
@@ -98,7 +97,7 @@ def test_the_warehouse_jobs_read_their_lines_at_most_three_times(spark, workspac
     lines = numbered(*[{"source_document": "RESTOCK"}] * 1_001, {"source_document": "#1"})
     exports = [listed(1, TRANSFER_FILE), listed(2, SALES_FILE)]
     query(spark, workspace_with(transfer_lines=lines, export_files=exports).data_dir)
-    assert {name: len(re.findall(f"FileScan .*/{name}", "".join(plans_run))) for name in scans} == scans
+    assert {name: len(re.findall(rf"Location: [^\]]*/{name}", "".join(plans_run))) for name in scans} == scans
 
 
 @pytest.mark.parametrize("query", [scan_csv_exports, scan_workbooks, backfill_from_workbooks])
