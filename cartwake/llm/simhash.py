@@ -148,10 +148,14 @@ def _whole_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def drop_near_copies(
     docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = RADIUS, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Of each group of near copies the row with the smallest `key`, unchanged and only once. Keyless rows stay."""
+    """Of each group of near copies the row with the smallest `key`, unchanged and only once. Keyless rows stay.
+
+    Of rows that share that key, the one with the least text stays.
+    """
     groups = group_near_copies(docs, shingle, radius, key, text)
     leaders = groups.where("doc_id = component_id").select(F.col("doc_id").alias(key)).distinct()
-    place = unused_name(docs, "place")
-    kept = docs.join(leaders, key, "left_semi")
-    kept = kept.withColumn(place, F.row_number().over(Window.partitionBy(column(key)).orderBy(column(text))))
-    return stack(docs.where(column(key).isNull()), kept.where(F.col(place) == 1).drop(place))
+    place, by_text = unused_name(docs, "place"), Window.partitionBy(column(key)).orderBy(column(text))
+    # Ranking comes before the join, so that each task sends on one row per key however often the key is repeated.
+    ranked = docs.where(column(key).isNotNull()).withColumn(place, F.row_number().over(by_text))
+    kept = ranked.where(F.col(place) == 1).drop(place).join(leaders, key, "left_semi")
+    return stack(docs.where(column(key).isNull()), kept)

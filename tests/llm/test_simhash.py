@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import takewhile
 
 import numpy as np
 import pytest
@@ -79,3 +80,13 @@ def test_one_document_of_each_group_stays(spark):
     rows = [(5, text), (3, text + " more"), (3, text + " more"), (9, text.upper()), (None, text)]
     rows += [(6, prose(2, 3_000)), (7, None), (8, " ")]
     assert Counter(row.doc_id for row in drop_near_copies(documents(spark, rows)).collect()) == Counter([3, None, 6, 7])
+
+
+def test_a_much_repeated_id_is_reduced_before_its_rows_are_shuffled(spark, as_if_large):
+    ids = spark.range(300, numPartitions=3)
+    kept = drop_near_copies(ids.selectExpr("IF(id % 3 = 0, 1000, id) AS doc_id", "sha1(string(id)) AS text"))
+    steps = kept._jdf.queryExecution().executedPlan().toString().splitlines()
+    (limit,) = (number for number, step in enumerate(steps) if "WindowGroupLimit" in step and "Partial" in step)
+    before = takewhile(lambda step: "Range" not in step, steps[limit:])
+    assert not [step for step in before if "Exchange" in step]
+    assert sorted(row.doc_id for row in kept.collect()) == [*(number for number in range(300) if number % 3), 1000]
