@@ -34,7 +34,9 @@ from cartwake.storage import Storage
 SEQUENCE_LENGTH = 2048
 SHARD_TOKENS = 4 << 20
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
+# How many ids go to the JVM at once, which holds them outside its heap.
+_BATCH_TOKENS = 1 << 18
 # The offset that marks a segment as padding, and the document of a segment that has none.
 _PADDING, _NO_DOCUMENT = -1, np.iinfo(np.int64).min
 _MANIFEST = pa.schema([("shard", pa.string()), *((name, pa.int64()) for name in ("documents", "sequences", "tokens"))])
@@ -224,6 +226,7 @@ def _tokenized(
             if size >= shard_tokens:
                 yield pa.concat_arrays(doc_ids), pa.concat_arrays(token_ids)
                 doc_ids, token_ids, size = [], [], 0
+        pa.default_memory_pool().release_unused()
     if size:
         yield pa.concat_arrays(doc_ids), pa.concat_arrays(token_ids)
 
@@ -243,7 +246,9 @@ def read_packed(spark: SparkSession, folder: str, with_positions: bool = True) -
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in (name for batch in batches for name in batch["shard"].to_pylist()):
             columns = Shard.read(address, name).sequences(with_positions)
-            yield pa.record_batch({"shard": [name] * len(columns["sequence"])} | columns, schema=_SEQUENCES)
+            rows = pa.record_batch({"shard": [name] * len(columns["sequence"])} | columns, schema=_SEQUENCES)
+            yield from (rows[part] for part in slices(list_lengths(rows["input_ids"]), _BATCH_TOKENS))
+            pa.default_memory_pool().release_unused()
 
     names = _manifest(spark, folder).select("shard").repartition(shuffle_partitions(spark))
     sequences = names.mapInArrow(read, from_arrow_schema(_SEQUENCES))
