@@ -70,7 +70,8 @@ def test_the_segment_tree_fills_bins_like_a_plain_best_fit(case):
     assert sorted(np.bincount(best_fit_decreasing(np.array(sizes, np.int64), capacity), sizes)) == sorted(loads)
 
 
-def test_packing_loses_no_token_and_cuts_only_overlong_documents(spark, codec, other_tokenizer, tmp_path):
+def test_packing_loses_no_token_and_cuts_only_overlong_documents(spark, codec, other_tokenizer, tmp_path, monkeypatch):
+    monkeypatch.setattr("cartwake.llm.packing._BATCH_TOKENS", 1_000)
     choose, folder, length = random.Random(2), str(tmp_path / "packed"), 64
     texts = ODD_TEXTS + [" a" * count for count in (62, 63, 64, 127)]
     texts += [prose(n, choose.randint(1, 50)) for n in range(400)]
