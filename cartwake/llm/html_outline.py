@@ -35,6 +35,9 @@ _FURNITURE_WORDS = frozenset(
     modal nav navbar navigation newsletter notice pagination popup promo related reply replies search share sharing
     sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# On these elements the word `header` means that of a section or a table, not that of the page.
+_HEADING_TAGS = frozenset("h2 h3 h4 h5 h6 th thead tr".split())
+_FURNITURE_HEADING_WORDS = _FURNITURE_WORDS - {"header"}
 # A class that starts with one of these describes the article or the layout, whatever follows: `has-sidebar`.
 _MODIFIERS = frozenset("category has is no tag with without".split())
 
@@ -108,10 +111,12 @@ class Outline:
                 self._open_tags[tag] += 1
         elif tag == "br":
             self._text.append(" ")
-        elif tag not in _VOID_TAGS and tag not in ("html", "body") and not attributes.endswith(('"/', "'/", " /")):
+        elif tag not in _VOID_TAGS and tag not in ("html", "body") and not _closes_itself(attributes):
+            # In a code listing, classes such as `comment` only colour the syntax.
+            is_syntax = tag == "span" and self._open_tags["pre"]
             if self._muted_depth:
                 self._muted_depth += tag == self._muted_tag
-            elif _role(tag, attributes)[0]:
+            elif not is_syntax and _role(tag, attributes)[0]:
                 self._muted_tag, self._muted_depth, self._muted_level = tag, 1, len(self._open)
             self._in_link = self._in_link or tag == "a" and "href" in attributes.lower()
 
@@ -148,20 +153,26 @@ class Outline:
         return element.tag
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a start tag ends in a slash that is no part of an unquoted value."""
+    return attributes == "/" or attributes.endswith(('"/', "'/", " /"))
+
+
 def _role(tag: str, attributes: str) -> tuple[bool, bool]:
     """Whether the markup declares an element to be furniture or hidden, and whether to be the main content."""
     is_furniture, is_main = tag in _FURNITURE_TAGS, tag == "main"
+    telling_words = _FURNITURE_HEADING_WORDS if tag in _HEADING_TAGS else _FURNITURE_WORDS
     for name, *quotings in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(quotings)
         # Other ids are often made from a heading, such as `related-work`.
         if name in ("class", "role") or name == "id" and (tag == "div" or value.lower() in _FURNITURE_WORDS):
-            is_furniture = is_furniture or any(map(_names_furniture, value.split()))
+            is_furniture = is_furniture or any(_is_named_after(part, telling_words) for part in value.split())
             is_main = is_main or name == "role" and value.lower() == "main"
         elif name == "hidden" or name == "style" and "display:none" in value.lower().replace(" ", ""):
             is_furniture = True
     return is_furniture, is_main
 
 
-def _names_furniture(name: str) -> bool:
+def _is_named_after(name: str, telling_words: frozenset[str]) -> bool:
     words = [word.lower() for word in _NAME_WORD.findall(name)]
-    return bool(words) and words[0] not in _MODIFIERS and not _FURNITURE_WORDS.isdisjoint(words)
+    return bool(words) and words[0] not in _MODIFIERS and not telling_words.isdisjoint(words)
