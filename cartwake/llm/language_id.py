@@ -25,6 +25,8 @@ ORDER = 3
 # Context trees of this many nodes take under 100 MB.
 MAX_NODES = 2_000_000
 MIN_SCORE = 0.5
+# A text that costs more is compressed by no language at all.
+MAX_BITS_PER_BYTE = 8.0
 
 _SLICE_BYTES = 2 << 20
 # Code lengths are added as whole multiples of this, so that a sum does not depend on the texts beside it.
@@ -119,13 +121,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, text: str = "text"
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = MIN_SCORE,
+    text: str = "text",
+    max_bits_per_byte: float = MAX_BITS_PER_BYTE,
 ) -> DataFrame:
     """The rows of `docs`, unchanged, that have a letter and whose language has a probability of `min_score` or more.
 
+    That probability only compares the learnt languages, so a text in a script that none of them has can still score
+    1. Such a text is known by costing more than `max_bits_per_byte` even in its best language, and is rejected too.
+
     A model that knows no language has no ground to doubt a text, and rejects only those without a letter.
     """
     if not model.trees:
         return docs.where(column(text).rlike(r"\p{L}"))
     judged = identify_languages(docs.select(F.struct("*").alias("row"), column(text).alias("text")), model)
-    return judged.where(F.isnotnull("bits_per_byte") & (F.col("score") >= min_score)).select("row.*")
+    return judged.where((F.col("bits_per_byte") <= max_bits_per_byte) & (F.col("score") >= min_score)).select("row.*")

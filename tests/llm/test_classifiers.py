@@ -78,6 +78,12 @@ def test_texts_without_a_letter_are_undetermined_and_rejected(spark, languages):
     assert sorted(by_id(keep_identified(docs, languages))) == [3, 4, 5, 6]
 
 
+def test_a_script_that_was_never_learnt_is_rejected_however_sure_the_score(spark, languages):
+    docs = documents(spark, ["これは日本語の文章です" * 5, "the brown dog is called ポチ " + "the brown dog " * 5])
+    assert by_id(identify_languages(docs, languages))[0]["score"] > 0.5
+    assert sorted(by_id(keep_identified(docs, languages))) == [1]
+
+
 def test_without_labels_no_language_is_named_and_only_letterless_texts_go(spark, labelled):
     model, docs = fit_language_model(labelled.limit(0)), documents(spark, ["words", "123", None])
     assert {row.lang_pred for row in identify_languages(docs, model).collect()} == {"und"}
