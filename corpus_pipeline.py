@@ -23,7 +23,7 @@ from cartwake.sinks.tables import Table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or whose language is in doubt. It is learnt from their `lang` column."""
+    """Drop the documents without a letter, or whose language is in doubt or unlike all that `lang` names."""
     return keep_identified(docs, fit_language_model(docs.where(~is_held_out())))
 
 
