@@ -52,13 +52,15 @@ class BKForest:
             for start in range(0, len(nodes), _FRONTIER):
                 stack.append((queries[start : start + _FRONTIER], nodes[start : start + _FRONTIER]))
 
-    def groups(self, radius: int) -> np.ndarray:
+    def groups(self, radius: int, known: np.ndarray | None = None) -> np.ndarray:
         """For each node, the first node of its tree that it reaches in steps of at most `radius`.
 
         A link between two groups is found from either end, so one group per tree need never search. Searches are
         made in growing batches and spare the largest group, which makes a tree full of near copies cheap.
+        `known` gives, in the form of the result, groups that were found elsewhere.
         """
-        leaders, searched, per_tree = np.arange(len(self._prints)), np.zeros(len(self._prints), bool), 32
+        leaders = np.arange(len(self._prints)) if known is None else known.copy()
+        searched, per_tree = np.zeros(len(self._prints), bool), 32
         while len(pending := np.flatnonzero(~searched & (leaders != self._largest(leaders)))):
             queries = pending[ranges(0, runs(self._trees[pending])[1]) < per_tree]
             for pair in self.within(queries, radius):

@@ -3,6 +3,9 @@
 Distinct fingerprints are sharded so that any two within the radius meet in some shard (Manku et al., "Detecting
 Near-Duplicates for Web Crawling", 2007). Each shard becomes a BK-tree in the task that holds it, and sends on one
 link per grouped fingerprint instead of all pairs. No fingerprint or link is ever collected.
+
+A crowd of near copies overfills its buckets, which are then cut into several shards. Searching each alone already
+unites most of the crowd, so only the fingerprints left outside it are sent to the other shards.
 """
 
 from collections.abc import Iterator
@@ -16,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwake.llm.arrays import runs
+from cartwake.llm.arrays import numbered, runs
 from cartwake.llm.bk_trees import BKForest
 from cartwake.llm.kernels import column, text_of, with_results
 from cartwake.llm.words import LOWER_BETWEEN_SPACES, Words
@@ -24,6 +27,7 @@ from cartwake.operators.columns import stack, unused_name
 from cartwake.operators.graph import with_components
 from cartwake.operators.skew import skew_join
 from cartwake.session import materialize
+from cartwake.sizing import reusable
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -84,14 +88,22 @@ def group_fingerprints(prints: DataFrame, radius: int = RADIUS, shard_size: int
         raise ValueError("the radius must be from 0 to 63 bits")
     known = prints.where("doc_id IS NOT NULL")
     distinct = materialize(known.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    links = (
-        _tree_members(distinct, radius, shard_size)
-        .repartition("tree")
-        .sortWithinPartitions("tree", "node")
-        .mapInArrow(partial(_links, radius), distinct.selectExpr("node", "node AS leader").schema)
-    )
-    components = with_components(distinct, "node", links, "component_id").drop("node")
-    labelled = skew_join(prints, components, ["fingerprint"], spread_by=["doc_id"])
+    masks = block_masks(radius, distinct.count())
+    members = _in_buckets(distinct, masks)
+    shard_counts = members.groupBy("bucket").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
+    overfull = materialize(shard_counts.where("shards > 1"), "overfull-buckets")
+    own_shard = F.expr("xxhash64(bucket, pmod(hash(bucket, fingerprint), shards))")
+    shards = skew_join(members, overfull, ["bucket"], spread_by=["fingerprint"]).withColumn("tree", own_shard)
+    components = with_components(distinct, "node", _tree_links(shards, radius), "component_id")
+
+    if not overfull.isEmpty():
+        groups = materialize(components.selectExpr("fingerprint", "component_id AS node"), "groups-within-shards")
+        crowded = skew_join(_in_buckets(groups, masks), overfull, ["bucket"], ["fingerprint"], "inner")
+        links = _tree_links(pair_shards(reusable(crowded, "crowded-buckets"), shard_size), radius)
+        united = with_components(groups.select("node").distinct(), "node", links, "component_id")
+        components = skew_join(groups, united, ["node"], spread_by=["fingerprint"])
+
+    labelled = skew_join(prints, components.drop("node"), ["fingerprint"], spread_by=["doc_id"])
     return labelled.selectExpr("doc_id", "fingerprint", "IF(doc_id IS NULL, NULL, component_id) AS component_id")
 
 
@@ -109,27 +121,56 @@ def block_masks(radius: int, count: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _tree_members(distinct: DataFrame, radius: int, shard_size: int) -> DataFrame:
-    """The `tree`s that each fingerprint is in. An overfull bucket sends each of its shards to each other shard."""
-    masks = block_masks(radius, distinct.count())
+def _in_buckets(prints: DataFrame, masks: list[int]) -> DataFrame:
+    """Each row once per mask, with the `bucket` of the fingerprints that agree with it under that mask."""
     buckets = ", ".join(f"xxhash64({number}, fingerprint & {mask}L)" for number, mask in enumerate(masks))
-    members = distinct.selectExpr("*", f"explode(array({buckets})) AS bucket")
-    shard_counts = members.groupBy("bucket").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
-    overfull = materialize(shard_counts.where("shards > 1"), "overfull-buckets")
+    return prints.selectExpr("*", f"explode(array({buckets})) AS bucket")
+
+
+def pair_shards(members: DataFrame, shard_size: int) -> DataFrame:
+    """Deal each `bucket` into `tree`s of two shards, so that any two fingerprints of different groups (`node`) meet.
+
+    The bucket's largest group has shards of its own, which never meet each other. A bucket of one group gives no tree.
+    """
+    cuts = (
+        members.groupBy("bucket", "node")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.max_by("node", F.struct("count", "node")).alias("largest"),
+            F.ceil(F.max("count") / shard_size).alias("inner_shards"),
+            F.ceil((F.sum("count") - F.max("count")) / shard_size).alias("outer_shards"),
+        )
+    )
+    cuts = materialize(cuts.where("outer_shards > 0"), "bucket-cuts")
+    inner, outer = "outer_shards + pmod(hash(fingerprint), inner_shards)", "pmod(hash(fingerprint), outer_shards)"
+    partners = "sequence(0, outer_shards + IF(node = largest, 0, inner_shards) - 1)"
     return (
-        skew_join(members, overfull, ["bucket"], spread_by=["fingerprint"])
-        .selectExpr("*", "pmod(hash(fingerprint), shards) AS own", "explode_outer(sequence(0, shards - 1)) AS other")
-        .where("shards IS NULL OR own != other")
+        skew_join(members, cuts, ["bucket"], ["fingerprint"], "inner")
+        .selectExpr("*", f"IF(node = largest, {inner}, {outer}) AS own", f"explode({partners}) AS other")
+        .where("own != other")
         .selectExpr("xxhash64(bucket, least(own, other), greatest(own, other)) AS tree", "fingerprint", "node")
     )
 
 
+def _tree_links(members: DataFrame, radius: int) -> DataFrame:
+    """The `node`s that the search of each `tree` joins to a `leader`."""
+    return (
+        members.select("tree", "fingerprint", "node")
+        .repartition("tree")
+        .sortWithinPartitions("tree", "node")
+        .mapInArrow(partial(_links, radius), members.selectExpr("node", "node AS leader").schema)
+    )
+
+
 def _links(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each grouped member of a tree to its group's leader."""
+    """Link each grouped node of a tree to its group's leader. Members with one node are a group from the start."""
     for members in _whole_trees(batches):
-        _, sizes = runs(members["tree"].to_numpy())
-        leaders = BKForest(members["fingerprint"].to_numpy(), sizes).groups(radius)
-        led = np.flatnonzero(leaders != np.arange(len(leaders)))
+        trees = members["tree"].to_numpy()
+        firsts, counts = runs(trees, numbered(members["node"])[1])
+        forest = BKForest(members["fingerprint"].to_numpy(), runs(trees)[1])
+        leaders = forest.groups(radius, np.repeat(firsts, counts))
+        led = firsts[leaders[firsts] != firsts]
         yield pa.record_batch({"node": members["node"].take(led), "leader": members["node"].take(leaders[led])})
 
 

@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import takewhile
 
 import numpy as np
@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from cartwake.llm.bk_trees import BKForest
-from cartwake.llm.simhash import block_masks, drop_near_copies, group_fingerprints, with_fingerprints
+from cartwake.llm.simhash import block_masks, drop_near_copies, group_fingerprints, pair_shards, with_fingerprints
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 
@@ -75,6 +75,16 @@ def test_components_equal_those_of_all_pairs_however_buckets_are_cut(spark, shar
     assert [found[key]["component_id"] for key in range(len(prints))] == components(prints, 4)
 
 
+def test_a_crowd_meets_every_outsider_but_never_itself(spark):
+    # Bucket 0 holds ten outsiders and a crowd of 1,990. Bucket 1 holds nothing but the crowd.
+    members = spark.range(3_000).selectExpr("id DIV 2000 AS bucket", "id AS fingerprint", "least(id, 10) AS node")
+    rows, trees_of = pair_shards(members, shard_size=20).collect(), defaultdict(set)
+    for row in rows:
+        trees_of[row.fingerprint].add(row.tree)
+    assert all(trees_of[outsider] & trees_of[other] for outsider in range(10) for other in range(2_000))
+    assert len(rows) == 1_990 + 10 * 100
+
+
 def test_one_document_of_each_group_stays(spark):
     text = prose(1, 3_000)
     rows = [(5, text), (3, text + " more"), (3, text + " more"), (9, text.upper()), (None, text)]
