@@ -1,29 +1,30 @@
 """Telling a document's language by which language's PPM model would compress it best.
 
 The counts come from all labelled documents: tasks tally their own grams and Spark adds the tallies up. The frozen
-context trees have a bounded size and are broadcast, so scoring shuffles nothing.
+context trees keep every node and are broadcast in parts, so scoring shuffles nothing.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.llm.arrays import numbered
+from cartwake.llm.arrays import lists, numbered, slices
 from cartwake.llm.kernels import column, rows_from, share, text_of, with_results
 from cartwake.llm.ppm import MAX_ORDER, ContextTree, grams_of
-from cartwake.operators.skew import skew_join
+from cartwake.operators.columns import unused_name
 from cartwake.session import materialize
 
 UNDETERMINED = "und"
 ORDER = 3
 # Context trees of this many nodes take under 100 MB.
-MAX_NODES = 2_000_000
+PART_NODES = 2_000_000
 MIN_SCORE = 0.5
 # A text that costs more is compressed by no language at all.
 MAX_BITS_PER_BYTE = 8.0
@@ -35,41 +36,100 @@ _TALLIES = "lang string, gram long, n long"
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    trees: Mapping[str, ContextTree]
+class ModelPart:
+    """Some branches of the context trees. A branch is all contexts of one language that end in the same byte.
+
+    `trees` gives for a language the last bytes of its branches here, and a tree of them and the empty context. That is
+    all that the cost of a byte after those depends on, so each byte of a text is priced by exactly one part.
+    """
+
+    trees: Mapping[str, tuple[range, ContextTree]]
+    bytes_seen: Mapping[str, int]
     order: int
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bits that each text costs in each language, and how many bytes of it are coded."""
-        units, sizes = np.zeros((len(texts), len(self.trees)), np.int64), np.zeros(len(texts), np.int64)
+        """The bits that each text costs in each language's branches here, and how many bytes all parts code of it."""
+        units, sizes = self._units(texts)
+        return units * _BIT_FRACTION, sizes
+
+    def _units(self, texts: pa.Array, earlier: pa.ListArray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        units, sizes = np.zeros((len(texts), len(self.bytes_seen)), np.int64), np.zeros(len(texts), np.int64)
+        if earlier is not None:
+            units += earlier.flatten().to_numpy().reshape(units.shape)
+        trees = [(number, *self.trees[name]) for number, name in enumerate(self.bytes_seen) if name in self.trees]
         for grams, bounds in grams_of(texts, self.order):
             (distinct, gram_of), present = numbered(pa.array(grams)), np.diff(bounds) > 0
-            for language, tree in enumerate(self.trees.values()):
-                costs = np.rint(tree.code_lengths(distinct.to_numpy()) / _BIT_FRACTION).astype(np.int64)
+            distinct = distinct.to_numpy()
+            branch = distinct >> 8 & 255
+            for language, branches, tree in trees:
+                own, costs = (branches.start <= branch) & (branch < branches.stop), np.zeros(len(distinct), np.int64)
+                costs[own] = np.rint(tree.code_lengths(distinct[own]) / _BIT_FRACTION)
                 units[present, language] += np.add.reduceat(costs.take(gram_of), bounds[:-1][present])
             sizes += np.diff(bounds)
-        return units * _BIT_FRACTION, sizes
-
-    def identify(self, texts: pa.Array) -> dict:
-        best, scores, rates = np.full(len(texts), len(self.trees)), np.zeros(len(texts)), np.full(len(texts), np.nan)
-        if self.trees:
+        return units, sizes
+
+    def add_costs(self, texts: pa.Array, earlier: pa.ListArray | None = None) -> pa.ListArray:
+        """What each text costs in each language in this part and the `earlier` ones, to be handed to the next."""
+        units, _ = self._units(texts, earlier)
+        return lists(units.ravel(), np.full(len(texts), len(self.bytes_seen)))
+
+    def identify(self, texts: pa.Array, earlier: pa.ListArray | None = None) -> dict:
+        """Each text's language, given the `earlier` costs from all other parts."""
+        best = np.full(len(texts), len(self.bytes_seen))
+        scores, rates = np.zeros(len(texts)), np.full(len(texts), np.nan)
+        if self.bytes_seen:
             lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-            bits, sizes = self.code_lengths(texts.filter(lettered))
-            evidence = np.log2([tree.bytes_seen for tree in self.trees.values()]) - bits
+            units, sizes = self._units(texts.filter(lettered), None if earlier is None else earlier.filter(lettered))
+            bits = units * _BIT_FRACTION
+            evidence = np.log2(list(self.bytes_seen.values())) - bits
             best[lettered] = evidence.argmax(axis=1)
             scores[lettered] = 1 / np.exp2(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
             rates[lettered] = bits[np.arange(len(bits)), best[lettered]] / sizes
-        languages = pa.array([*self.trees, UNDETERMINED]).take(best)
+        languages = pa.array([*self.bytes_seen, UNDETERMINED]).take(best)
         return {"lang_pred": languages, "score": scores, "bits_per_byte": pa.array(rates, mask=np.isnan(rates))}
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """The stored counts of all `nodes`, and each part's `spans` of branches, numbered 256 to a language."""
+
+    nodes: DataFrame
+    spans: list[slice]
+    bytes_seen: Mapping[str, int]
+    order: int
+
+    def parts(self) -> Iterator[ModelPart]:
+        """Load one part after the other. There is always at least one."""
+        return map(self._part, self.spans)
+
+    def _part(self, span: slice) -> ModelPart:
+        branches = {
+            language: own
+            for number, language in enumerate(self.bytes_seen)
+            if (own := range(max(span.start - 256 * number, 0), min(span.stop - 256 * number, 256)))
+        }
+        nodes = self.nodes.where(F.col("lang").isin(list(branches)))
+        for language, own in branches.items():
+            if len(own) < 256:
+                needed = F.col("branch").isNull() | F.col("branch").between(own[0], own[-1])
+                nodes = nodes.where((F.col("lang") != language) | needed)
+        table = nodes.drop("branch").toArrow()
+
+        def tree(language: str) -> ContextTree:
+            own = table.filter(pc.equal(table["lang"], language))
+            return ContextTree(own["node"].to_numpy(), own["n"].to_numpy(), self.order)
+
+        return ModelPart({name: (own, tree(name)) for name, own in branches.items()}, self.bytes_seen, self.order)
+
+
 def fit_language_model(
-    docs: DataFrame, order: int = ORDER, max_nodes: int = MAX_NODES, lang: str = "lang", text: str = "text"
+    docs: DataFrame, order: int = ORDER, part_nodes: int = PART_NODES, lang: str = "lang", text: str = "text"
 ) -> LanguageModel:
     """Count the byte contexts of up to `order` bytes in every text that has a `lang`. Repeated rows count each time.
 
-    If the trees would have more than `max_nodes` nodes, each language keeps its most frequent within an equal share;
-    what it gives up is then coded in a shorter context. No document is left out of the counts.
+    Every count is kept. Trees of more than `part_nodes` nodes are divided into parts, which changes no result. A part
+    has at most that many nodes, or a single larger branch, plus one empty context. Up to order 3, UTF-8 leaves room
+    for less than a million nodes in a branch.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
@@ -78,13 +138,15 @@ def fit_language_model(
     endings = ", ".join(f"gram & {256**length - 1}L | {256**length}L" for length in range(1, order + 2))
     nodes = tallies.selectExpr("lang", f"explode(array({endings})) AS node", "n")
     nodes = materialize(nodes.groupBy("lang", "node").agg(F.sum("n").alias("n")), "context-counts")
-    table = (_most_frequent(nodes, max_nodes) if nodes.count() > max_nodes else nodes).toArrow()
-
-    def tree(language: str) -> ContextTree:
-        own = table.filter(pc.equal(table["lang"], language))
-        return ContextTree(own["node"].to_numpy(), own["n"].to_numpy(), order)
-
-    return LanguageModel({language: tree(language) for language in sorted(table["lang"].unique().to_pylist())}, order)
+    # The empty context lies in no branch.
+    nodes = nodes.withColumn("branch", F.expr("IF(node < 512, NULL, shiftright(node, 8) & 255)"))
+    branches = nodes.groupBy("lang", "branch").agg(F.count("*"), F.sum("n")).collect()
+    bytes_seen = dict(sorted((language, seen) for language, branch, _, seen in branches if branch is None))
+    sizes = {language: np.zeros(256, np.int64) for language in bytes_seen}
+    for language, branch, size, _ in branches:
+        sizes[language][branch or 0] += size
+    spans = list(slices(np.concatenate(list(sizes.values())), part_nodes)) if sizes else [slice(0, 0)]
+    return LanguageModel(nodes, spans, bytes_seen, order)
 
 
 def _tally(order: int, texts: pa.Array, languages: pa.Array) -> dict:
@@ -98,26 +160,29 @@ def _tally(order: int, texts: pa.Array, languages: pa.Array) -> dict:
     return {"lang": names.take(language), "gram": gram, "n": count}
 
 
-def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
-    """Each language's nodes from some count on. No node is more frequent than its endings, so those stay with it."""
-    each = max_nodes // nodes.select("lang").distinct().count()
-    # The window runs over a language's distinct counts, of which a total of n leaves room for only sqrt(2n).
-    at_least = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
-    levels = nodes.groupBy("lang", "n").count().withColumn("nodes", at_least).where(F.col("nodes") <= each)
-    floors = materialize(levels.groupBy("lang").agg(F.min("n").alias("floor")), "context-floors")
-    return skew_join(nodes, floors, ["lang"], spread_by=["node"], how="inner").where("n >= floor")
-
-
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add `lang_pred`, its posterior probability as `score`, and the `bits_per_byte` that the text costs in it.
 
     The prior is each language's share of the training bytes, and of tied languages the first by name wins. A text that
     is null or has no letter is `und`, with score 0 and null bits; so is every text if the model knows no language.
+
+    Each part of the model takes one pass over the documents, which are stored with their costs between passes.
     """
-    shared, schema = share(docs.sparkSession, model), "lang_pred string, score double, bits_per_byte double"
+    costs, inputs = unused_name(docs, "costs"), [text_of(text)]
+    for number, part in enumerate(model.parts(), 1):
+        shared = share(docs.sparkSession, part)
+        if number < len(model.spans):
+            add, schema = partial(_add_costs, shared, costs), f"{costs} array<long>"
+            docs = materialize(with_results(docs, add, schema, *inputs, slice_bytes=_SLICE_BYTES), "language-costs")
+            inputs = [text_of(text), F.col(costs)]
+    schema = "lang_pred string, score double, bits_per_byte double"
     return with_results(
-        docs, lambda texts: shared.value.identify(texts), schema, text_of(text), slice_bytes=_SLICE_BYTES
-    )
+        docs, lambda *arrays: shared.value.identify(*arrays), schema, *inputs, slice_bytes=_SLICE_BYTES
+    ).drop(costs)
+
+
+def _add_costs(part: Broadcast, name: str, *arrays: pa.Array) -> dict:
+    return {name: part.value.add_costs(*arrays)}
 
 
 def keep_identified(
@@ -134,7 +199,7 @@ def keep_identified(
 
     A model that knows no language has no ground to doubt a text, and rejects only those without a letter.
     """
-    if not model.trees:
+    if not model.bytes_seen:
         return docs.where(column(text).rlike(r"\p{L}"))
     judged = identify_languages(docs.select(F.struct("*").alias("row"), column(text).alias("text")), model)
     return judged.where((F.col("bits_per_byte") <= max_bits_per_byte) & (F.col("score") >= min_score)).select("row.*")

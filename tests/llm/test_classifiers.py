@@ -58,17 +58,33 @@ def test_code_lengths_equal_plain_ppm(languages, monkeypatch, step):
     monkeypatch.setattr(ppm, "_GRAMS_PER_STEP", step)
     texts = ["the lazy fox", "a", "b", "über den hund", "漢字 σκύλο zzz"]
     expected = [[plain_code_length(training, text) for training in SENTENCES.values()] for text in texts]
-    np.testing.assert_allclose(languages.code_lengths(pa.array(texts))[0], expected, atol=1e-5)
+    (whole,) = languages.parts()
+    np.testing.assert_allclose(whole.code_lengths(pa.array(texts))[0], expected, atol=1e-5)
 
 
-@pytest.mark.parametrize("max_nodes", [10**6, 200])
-def test_every_context_shares_out_a_probability_of_one_even_when_pruned(labelled, max_nodes):
-    for tree in fit_language_model(labelled, max_nodes=max_nodes).trees.values():
+@pytest.mark.parametrize("part_nodes", [10**6, 200])
+def test_every_context_shares_out_a_probability_of_one_in_exactly_one_part(labelled, part_nodes):
+    parts = list(fit_language_model(labelled, part_nodes=part_nodes).parts())
+    for language in SENTENCES:
+        trees = [part.trees[language] for part in parts if language in part.trees]
         for context in (b"the", b" de", b"   ", b"qqq", b"xxe"):
+            (tree,) = (tree for branches, tree in trees if context[-1] in branches)
             grams = int.from_bytes(context) << 8 | np.arange(256)
             assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize(("order", "part_nodes"), [(3, 120), (0, 40)])
+def test_a_model_in_tiny_parts_gives_the_results_of_the_whole(spark, labelled, order, part_nodes):
+    docs = documents(spark, [*SENTENCES.values(), "the hund σκύλο", *ODD_TEXTS]).selectExpr("*", "7 AS costs")
+    model = fit_language_model(labelled, order, part_nodes)
+    found = by_id(identify_languages(docs, model))
+    assert found == by_id(identify_languages(docs, fit_language_model(labelled, order)))
+    for key, text in enumerate(SENTENCES.values()):
+        bits = found[key]["bits_per_byte"] * (len(text.encode()) + 1)
+        assert bits == pytest.approx(plain_code_length(text, text, order))
+    assert len(model.spans) > 2
+
+
 def test_texts_without_a_letter_are_undetermined_and_rejected(spark, languages):
     texts = [None, "", "12 … 😀 ?", "THE BROWN DOG!!", "Der Hund läuft", "ΣΚΎΛΟ", "the dog " * 30_000]
     docs = documents(spark, texts)
