@@ -31,12 +31,14 @@ class TemplateRules:
     """When a subtree is template: on so many distinct pages of its host, and on that share of them.
 
     A box outside the article need only be `recurring`. Running text, and all inside an article, must be `sitewide`.
+    On `section_pages` pages a box is recurring whatever their share, since a large host has many sections.
     """
 
     recurring_pages: int = 3
     recurring_share: float = 0.01
     sitewide_pages: int = 5
     sitewide_share: float = 0.8
+    section_pages: int = 100
 
 
 def host_of(url: Column) -> Column:
@@ -48,10 +50,10 @@ def host_of(url: Column) -> Column:
 def find_templates(
     pages: DataFrame, rules: TemplateRules = TemplateRules(), url: str = "url", html: str = "html"
 ) -> DataFrame:
-    """One row per `host` that has a template: the hashes of its `recurring` and its `sitewide` subtrees.
+    """One row per `host` and hash of a `subtree` in its template, which is `recurring`, `sitewide` or both.
 
-    Pages with the same text count once, so copies of an article never make it template. The least share bounds a
-    host's lists by a multiple of its mean number of subtrees per page, however many pages it has.
+    Pages with the same text count once, so copies of an article never make it template. A subtree is `common` if it
+    reaches one of the shares. Those are bounded by a multiple of the host's mean number of subtrees per page.
     """
     hosted = pages.select(host_of(column(url)).alias("host"), column(html).alias("html")).where("host IS NOT NULL")
     hashed = with_results(hosted, _hash_subtrees, "page long, subtrees array<long>", text_of("html"))
@@ -64,14 +66,9 @@ def find_templates(
     on_pages, share = F.col("pages"), F.col("pages") / F.col("all_pages")
     recurring = (on_pages >= rules.recurring_pages) & (share >= rules.recurring_share)
     sitewide = (on_pages >= rules.sitewide_pages) & (share >= rules.sitewide_share)
-    templates = (
-        subtrees.where(recurring | sitewide)
-        .groupBy("host")
-        .agg(
-            F.collect_list(F.when(recurring, F.col("subtree"))).alias("recurring"),
-            F.collect_list(F.when(sitewide, F.col("subtree"))).alias("sitewide"),
-        )
-    )
+    in_section = on_pages >= max(rules.section_pages, rules.recurring_pages)
+    kinds = {"recurring": recurring | in_section, "sitewide": sitewide, "common": recurring | sitewide}
+    templates = subtrees.withColumns(kinds).where("recurring OR sitewide").select("host", "subtree", *kinds)
     return materialize(templates, "templates")
 
 
@@ -82,11 +79,34 @@ def extract_main_text(pages: DataFrame, templates: DataFrame, url: str = "url",
     page marks its article or main part, only that is kept; elsewhere, blocks that are only links go too. A null page,
     or one with nothing left, gives an empty text. A page without a host has no template. Repeated rows stay repeated.
     """
-    host, recurring, sitewide = (unused_name(pages, name) for name in ("host", "recurring", "sitewide"))
-    lookup = templates.select("host", "recurring", "sitewide").toDF(host, recurring, sitewide)
-    joined = skew_join(pages.withColumn(host, host_of(column(url))), lookup, [host], spread_by=[url, html])
-    inputs = text_of(html), F.col(host), F.col(recurring), F.col(sitewide)
-    return with_results(joined, _extract, "text string, n_template_blocks int", *inputs).drop(host, recurring, sitewide)
+    added = [unused_name(pages, name) for name in ("host", "recurring", "sitewide", "markup", "boxes")]
+    host, recurring, sitewide, markup, boxes = added
+    hashes = (F.collect_list(F.when(F.col(kind), F.col("subtree"))) for kind in ("recurring", "sitewide"))
+    lookup = templates.where("common").groupBy("host").agg(*hashes).toDF(host, recurring, sitewide)
+    hosted = pages.withColumn(host, host_of(column(url)))
+    inputs = [text_of(html), F.col(host), F.col(recurring), F.col(sitewide)]
+    # A host may have any number of section boxes, so a page is given only those that it holds.
+    if not (sections := templates.where("NOT common")).isEmpty():
+        held = _held_boxes(hosted.select(host, text_of(html)).toDF("host", "html"), sections).toDF(host, markup, boxes)
+        hosted = skew_join(hosted.withColumn(markup, F.xxhash64(text_of(html))), held, [host, markup], spread_by=[url])
+        inputs.append(F.col(boxes))
+    joined = skew_join(hosted, materialize(lookup, "host-templates"), [host], spread_by=[url, html])
+    return with_results(joined, _extract, "text string, n_template_blocks int", *inputs).drop(*added)
+
+
+def _held_boxes(pages: DataFrame, sections: DataFrame) -> DataFrame:
+    """By `host` and hash of the `markup`, the boxes of `sections` that a page holds."""
+    pages = skew_join(pages, materialize(sections.select("host").distinct(), "hosts"), ["host"], ["html"], "inner")
+    hashed = with_results(pages, _hash_boxes, "boxes array<long>", F.col("html"))
+    boxes = materialize(hashed.select("host", F.xxhash64("html").alias("markup"), "boxes"), "boxes")
+    boxes = boxes.select("host", "markup", F.explode("boxes").alias("subtree"))
+    held = skew_join(boxes, sections.select("host", "subtree"), ["host", "subtree"], ["markup"], "inner")
+    return materialize(held.groupBy("host", "markup").agg(F.collect_set("subtree").alias("boxes")), "held-boxes")
+
+
+def _hash_boxes(pages: pa.Array) -> dict:
+    outlines = map(Outline, pages.to_pylist())
+    return {"boxes": [[*{box.digest for box in page.elements if box.tag not in _PROSE_TAGS}] for page in outlines]}
 
 
 def _hash_subtrees(pages: pa.Array) -> dict:
@@ -98,34 +118,39 @@ def _hash_subtrees(pages: pa.Array) -> dict:
     return {"page": digests, "subtrees": subtrees}
 
 
-def _extract(pages: pa.Array, hosts: pa.Array, recurring: pa.ListArray, sitewide: pa.ListArray) -> dict:
+def _extract(
+    pages: pa.Array, hosts: pa.Array, recurring: pa.ListArray, sitewide: pa.ListArray, boxes: pa.ListArray | None = None
+) -> dict:
     templates, texts, deleted = {}, [], []
     for row, (outline, host) in enumerate(zip(map(Outline, pages.to_pylist()), hosts.to_pylist(), strict=True)):
         if host not in templates:
             own = (hashes[row : row + 1].flatten().to_numpy() for hashes in (recurring, sitewide))
             templates[host] = [set(hashes.tolist()) for hashes in own]
-        content, is_marked = _content(outline)
-        in_template = _covered(outline, _template(outline, content, is_marked, *templates[host]))
+        content, is_article = _content(outline)
+        held = set() if boxes is None else set(boxes[row].as_py() or ())
+        in_template = _covered(outline, _template(outline, content, is_article, *templates[host], held))
         texts.append("\n\n".join(compress(outline.blocks, _without(content, in_template))))
         deleted.append(sum(in_template))
     return {"text": texts, "n_template_blocks": deleted}
 
 
 def _template(
-    outline: Outline, content: list[bool], is_marked: bool, recurring: Set[int], sitewide: Set[int]
+    outline: Outline, content: list[bool], is_article: bool, recurring: Set[int], sitewide: Set[int], held: Set[int]
 ) -> list[Element]:
     """The subtrees of a page that belong to its host's template."""
     everywhere = [element for element in outline.elements if element.digest in sitewide]
     own = _without(content, _covered(outline, everywhere))
     sizes = [0, *accumulate(len(block) * is_own for block, is_own in zip(outline.blocks, own, strict=True))]
-    # A box with most of an unmarked page's own text is its article, published under several addresses.
-    most = 0 if is_marked else sizes[-1] / 2
-    boxes = (element for element in outline.elements if element.digest in recurring and element.tag not in _PROSE_TAGS)
-    return everywhere + [box for box in boxes if sizes[box.end] - sizes[box.first] <= most]
+    # Where no article is marked, a box with most of the page's own text is one, published under several addresses.
+    most = 0 if is_article else sizes[-1] / 2
+    boxes = (element for element in outline.elements if element.digest in recurring or element.digest in held)
+    return everywhere + [
+        box for box in boxes if box.tag not in _PROSE_TAGS and sizes[box.end] - sizes[box.first] <= most
+    ]
 
 
 def _content(outline: Outline) -> tuple[list[bool], bool]:
-    """Which blocks the markup allows to be main text, and whether the page marks its article or main part."""
+    """Which blocks the markup allows to be main text, and whether the page marks them as an article."""
     elements = outline.elements
     sizes = [0, *accumulate(map(len, outline.blocks))]
     is_title = _covered(outline, (element for element in elements if element.tag == "h1"))
@@ -147,7 +172,8 @@ def _content(outline: Outline) -> tuple[list[bool], bool]:
             # An article's title stays even if it stands in the article's own header.
             counts = [0, *accumulate(content)]
             real = _covered(outline, (root for root in roots if counts[root.end] > counts[root.first]))
-            return [kept or title and within for kept, title, within in zip(content, is_title, real, strict=True)], True
+            content = [kept or title and within for kept, title, within in zip(content, is_title, real, strict=True)]
+            return content, roots is articles
     return [not (furniture or link) for furniture, link in zip(is_furniture, outline.is_link, strict=True)], False
 
 
