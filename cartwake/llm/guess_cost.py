@@ -5,6 +5,8 @@ logarithm of the guesses, so that the costs of segments add up.
 """
 
 import re
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from math import comb, inf, log2
 from typing import NamedTuple
@@ -59,9 +61,10 @@ class Guesser:
     """An attacker who knows `COMMON_WORDS` and then the given `words`, the likeliest first."""
 
     def __init__(self, words: Iterable[str] = ()):
-        ranked = dict.fromkeys(word.lower() for word in (*COMMON_WORDS, *words))
-        self._word_bits = {word: log2(rank) for rank, word in enumerate(ranked, 2)}
-        self._prefixes = {word[:end] for word in ranked for end in range(1, len(word) + 1)}
+        ranked = list(dict.fromkeys(word.lower() for word in (*COMMON_WORDS, *words)))
+        # Sorted words can be searched by prefix, which takes far less memory than a set of all prefixes.
+        self._ranks = array("I", sorted(range(len(ranked)), key=ranked.__getitem__))
+        self._sorted = [ranked[rank] for rank in self._ranks]
 
     def cheapest(self, value: str) -> tuple[float, list[Segment]]:
         """The least cost of `value`, and the segments that reach it. An empty value costs nothing."""
@@ -94,12 +97,18 @@ class Guesser:
         for end in range(start + 1, min(start + MAX_WORD_LENGTH, len(value)) + 1):
             written = value[start:end]
             lower = written.lower()
-            word = lower if lower in self._prefixes else lower.translate(_LOOKALIKES)
-            if word not in self._prefixes:
-                return
-            if word in self._word_bits:
+            word = lower
+            if (place := self._first_with(word)) is None:
+                word = lower.translate(_LOOKALIKES)
+                if (place := self._first_with(word)) is None:
+                    return
+            if self._sorted[place] == word:
                 lookalikes = sum(letter != sign for letter, sign in zip(word, lower, strict=True))
-                yield Segment("word", start, end, self._word_bits[word] + _capital_bits(written) + lookalikes)
+                yield Segment("word", start, end, log2(self._ranks[place] + 2) + _capital_bits(written) + lookalikes)
+
+    def _first_with(self, prefix: str) -> int | None:
+        place = bisect_left(self._sorted, prefix)
+        return place if place < len(self._sorted) and self._sorted[place].startswith(prefix) else None
 
     def _repeats(self, value: str, start: int) -> Iterator[Segment]:
         for found in filter(None, (_REPEAT.match(value, start), _LONGEST_REPEAT.match(value, start))):

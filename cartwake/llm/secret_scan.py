@@ -23,10 +23,9 @@ from cartwake.session import materialize
 KINDS = ("assign", "access", "hex", "credential")
 # About a thousand million guesses.
 MIN_BITS = 30.0
-DICTIONARY_WORDS = 30_000
 MASK = "[SECRET]"
 
-# A rarer word is no ordinary word. At most ten million can pass, which bounds the final ranking.
+# A rarer word is no ordinary word. At most ten million can pass, which bounds the dictionary.
 _RAREST_SHARE = 1e-7
 
 # In each pattern the secret is group 1. Each kind has the least length of that group beside it.
@@ -54,26 +53,40 @@ _FINDINGS = (
 )
 
 
-def frequent_words(docs: DataFrame, size: int = DICTIONARY_WORDS, text: str = "text") -> list[str]:
-    """The `size` most frequent words of three or more letters, as a dictionary for the guesser. Ties go by spelling.
+def frequent_words(docs: DataFrame, text: str = "text") -> list[str]:
+    """All ordinary words of three or more letters, the most frequent first, for the guesser. Ties go by spelling.
 
-    All documents are counted but those that may hold a credential, so that a much copied secret never becomes a word.
+    A word is ordinary if it recurs and is at least one in ten million. All documents are counted, each without the
+    words of its own possible credentials, so that a much copied secret never becomes a word.
     """
     tallies = rows_from(docs, _tally_words, "word string, n long", text_of(text), slice_bytes=8 << 20)
     counts = materialize(tallies.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), "word-counts")
     (total,) = counts.agg(F.zeroifnull(F.sum("n"))).first()
     common = counts.where(F.col("n") >= total * _RAREST_SHARE)
-    return common.orderBy(F.desc("n"), "word").limit(size).toArrow()["word"].to_pylist()
+    return common.toArrow().sort_by([("n", "descending"), ("word", "ascending")])["word"].to_pylist()
 
 
 def _tally_words(texts: pa.Array) -> dict:
-    words = Words(texts.filter(pc.invert(pc.match_substring_regex(texts, _SUSPECT))), LOWER_ALPHANUMERIC)
+    suspect = pc.match_substring_regex(texts, _SUSPECT)
+    cleared = pa.array(map(_without_credentials, texts.filter(suspect).to_pylist()), texts.type)
+    words = Words(pa.concat_arrays([texts.filter(pc.invert(suspect)), cleared]), LOWER_ALPHANUMERIC)
     distinct, counts = binaries(*words.joined).value_counts().flatten()
     distinct = pc.ascii_rtrim(distinct.cast(pa.string()), " ")
     wanted = pc.match_substring_regex(distinct, rf"^[^0-9]{{3,{MAX_WORD_LENGTH}}}$")
     return {"word": distinct.filter(wanted), "n": counts.filter(wanted)}
 
 
+def _without_credentials(text: str) -> str:
+    """`text` without the words of any value that may be a credential, also where it repeats them elsewhere."""
+
+    def words_of(part: str) -> list[bytes]:
+        return part.encode().translate(LOWER_ALPHANUMERIC).split()
+
+    spans = _credential_places(text) | {(start, end) for _, start, end in _fixed_shapes(text)}
+    secret = {word for start, end in spans for word in words_of(text[start:end])}
+    return b" ".join(word for word in words_of(text) if word not in secret).decode() if secret else text
+
+
 def find_secrets(
     docs: DataFrame, guesser: Guesser | None = None, min_bits: float = MIN_BITS, text: str = "text"
 ) -> DataFrame:
@@ -108,16 +121,24 @@ def _values(pattern: str, text: str) -> Iterator[tuple[int, int]]:
     return (found.span(found.lastindex) for found in re.finditer(pattern, text))
 
 
-def _secrets(text: str, guesser: Guesser, min_bits: float) -> list[tuple]:
-    found = [
+def _fixed_shapes(text: str) -> list[tuple[str, int, int]]:
+    return [
         (kind, start, end)
         for kind, (pattern, shortest) in _FIXED_SHAPES.items()
         for start, end in _values(pattern, text)
         if end - start >= shortest
     ]
+
+
+def _credential_places(text: str) -> set[tuple[int, int]]:
+    return {span for context in _CONTEXTS for span in _values(context, text)}
+
+
+def _secrets(text: str, guesser: Guesser, min_bits: float) -> list[tuple]:
+    found = _fixed_shapes(text)
     reported = {(start, end) for _, start, end in found}
     costs = {}
-    for start, end in {span for context in _CONTEXTS for span in _values(context, text)}:
+    for start, end in _credential_places(text):
         bits, segments = guesser.cheapest(text[start:end])
         costs[start, end] = bits, [segment.pattern for segment in segments]
         if bits >= min_bits and (start, end) not in reported:
