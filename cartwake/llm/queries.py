@@ -71,7 +71,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as training sequences of 2,048 token ids, written to the scratch folder and read back."""
     folder = scratch_path(spark, "sequences")
     write_packed(read_corpus_table(spark, data_dir, "documents"), BytePairCodec.from_file(), folder)
-    return read_packed(spark, folder, with_positions=False)
+    return read_packed(spark, folder)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

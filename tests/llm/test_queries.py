@@ -47,6 +47,13 @@ def test_token_digests_and_packed_tokens_equal_another_tokenizers(spark, corpus_
     assert sum(packed) == sum(row["n_tokens"] + 1 for row in found.values()) > 2_020 * len(packed)
 
 
+def test_packed_sequences_have_positions_that_start_again_with_each_segment(spark, corpus_data):
+    rows = queries.packed_sequences(spark, corpus_data).select("position_ids", "cu_seqlens").collect()
+    assert rows
+    for positions, bounds in rows:
+        assert positions == [position for size in np.diff([*bounds, 2_048]) for position in range(size)]
+
+
 def test_near_duplicates_are_the_components_of_all_pairs(spark, corpus_data):
     rows = sorted(queries.near_duplicates(spark, corpus_data).collect())
     assert all(re.fullmatch("[0-9a-f]{16}", row.fingerprint) for row in rows)
