@@ -1,4 +1,4 @@
-"""Finding similar spellings exactly, comparing as few pairs as can be done without missing one.
+"""Finding similar spellings exactly, forming as few pairs as can be done without missing one.
 
 A spelling's key is its words in sorted order. Keys of a and b characters with a longest common
 subsequence of L have the similarity 200 * L / (a + b).
@@ -6,42 +6,63 @@ subsequence of L have the similarity 200 * L / (a + b).
 Short keys can be similar only if deleting at most two characters from each leaves the same remnant.
 Grouping by remnant therefore settles them with no pairs and no comparison at all.
 
-Longer keys have too many remnants. For them the alphabet is dealt into d + k classes, where d is the
-number of insertions and deletions allowed. Each edit touches one class, so two similar keys read the
-same once all but some k classes are struck out. Only keys that share such a reading are compared.
+Longer keys have too many remnants. They start in one bucket for each pair of lengths, which is cut into ever smaller
+ones: the stem that a bucket's keys share is struck out, and the rest is indexed by segments at their places
+(`alignments.cut`). Spark does that pass by pass for the buckets that are too large for a task, and each task goes on
+with the buckets that it holds. Pairs are formed only in what is left, and compared where they are formed. No pair is
+shuffled: a bucket sends on fewer links than it has keys.
 
-A key with more allowed edits than there are useful classes is cut into more than d fragments instead,
-one of which must stand unchanged in any similar key.
-
-Keys with a common stem share many readings. Those that meet in overfull buckets form a family, and within it they
-meet on what differs instead: their rarest letters, of which each pair of lengths allows only so many to be lost.
-Where the allowed edits cover nearly all that differs, no signature can tell keys apart. Such a family is compared
-pair by pair, spread over all tasks. Two cheap bounds in the JVM come before every exact comparison.
+Where the allowed losses cover nearly all that differs, no cut tells keys apart. Such a bucket is compared pair by pair,
+in tiles that are spread over all tasks.
 """
 
-from itertools import combinations
-from math import comb
+import math
+import sys
+from bisect import bisect_left
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched, chain, groupby
+from operator import itemgetter
+from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from cartwake.functions.lookups import constant
 from cartwake.functions.text import ColumnOrName, tidy
-from cartwake.operators.columns import computed_once, named
+from cartwake.operators import alignments
+from cartwake.operators.alignments import Piece, code_points, common_lengths, cut, possible_pairs
+from cartwake.operators.columns import named, stack
 from cartwake.operators.graph import with_components
 from cartwake.operators.skew import skew_join, with_group_figures
 from cartwake.session import materialize, shuffle_partitions
-from cartwake.sizing import reusable
+from cartwake.sizing import has_small_input, reusable
+
+# A task takes about this many keys of each side of a bucket at once.
+TILE_KEYS = 2_048
+
+_ENTRY = pa.struct([("row_count", pa.int64()), ("spelling", pa.string())])
+_PIECE = pa.struct([("starts", pa.list_(pa.int32())), ("losses", pa.list_(pa.int32())), ("needed", pa.int32())])
+# A key in a bucket. `copies` is into how many buckets the cuts so far may have sent it.
+_MEMBERS = pa.schema(
+    [
+        ("bucket", pa.string()),
+        ("side", pa.int32()),
+        ("entry", _ENTRY),
+        ("key", pa.string()),
+        ("pieces", pa.list_(_PIECE)),
+        ("copies", pa.float64()),
+    ]
+)
+_TILES = pa.schema([("pairs_formed", pa.int64()), ("links", pa.list_(pa.struct([("one", _ENTRY), ("other", _ENTRY)])))])
+_ROWS_PER_BATCH = 2_000
 
-_MAX_READINGS = 120
-# While buckets give no more pairs than this for each of their rows, finding families would cost more than it saves.
-_MEETINGS_PER_SIGNATURE = 4
-# A bucket with more keys is overfull.
-_BUCKET_KEYS = 16
-_TILE_KEYS = 500
-# Beyond this length the exact comparison is quicker than the edit distance that would spare it.
-_QUICK_DISTANCE_LENGTH = 1_000
+# The code that runs in tasks travels with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(alignments)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def spelling_of(name: ColumnOrName) -> Column:
@@ -84,29 +105,6 @@ def spelling_clusters(counts: DataFrame, similarity: int) -> DataFrame:
     ).select("spelling", "canonical", "cluster_spellings", "cluster_rows")
 
 
-def common_length(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """The length of the longest common subsequence of two texts, which Spark has no function for.
-
-    It follows Hyyrö, "Bit-Parallel LCS-length Computation Revisited" (2004), and is quick on texts of any length.
-    """
-
-    def of_pair(one: str, other: str) -> int:
-        places: dict[str, int] = {}
-        for place, letter in enumerate(one):
-            places[letter] = places.get(letter, 0) | 1 << place
-        unmatched = every_place = (1 << len(one)) - 1
-        for letter in other:
-            hits = unmatched & places.get(letter, 0)
-            unmatched = ((unmatched + hits) | (unmatched - hits)) & every_place
-        return len(one) - unmatched.bit_count()
-
-    @F.arrow_udf("int")
-    def of_batch(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(list(map(of_pair, ones.to_pylist(), others.to_pylist())), pa.int32())
-
-    return of_batch(left, right)
-
-
 def _neighbours(counts: DataFrame, similarity: int) -> DataFrame:
     """Rows of `spelling`, `row_count` and a similar `neighbour` (row_count, spelling).
 
@@ -116,14 +114,9 @@ def _neighbours(counts: DataFrame, similarity: int) -> DataFrame:
     if not 60 <= similarity < 100:
         raise ValueError(f"similarity must lie between 60 and 99, not {similarity}")
     keyed, short = _keyed(counts), _longest_short_key(similarity)
-    compared = (
-        pairs_to_compare(counts, similarity)
-        .withColumn("shared", computed_once(common_length("key", "other_key")))
-        .where(f"200L * shared >= {similarity}L * (length(key) + length(other_key))")
-        .selectExpr("stack(2, entry, other, other, entry)")
-    )
+    found = link_long_keys(counts, similarity).select(F.inline("links")).selectExpr("stack(2, one, other, other, one)")
     own = keyed.where(f"size > {short}").select("entry", "entry")
-    links = _links_by_remnant(keyed, similarity, short).union(compared).union(own)
+    links = _links_by_remnant(keyed, similarity, short).union(found).union(own)
     return links.select("entry.spelling", "entry.row_count", "neighbour")
 
 
@@ -158,134 +151,122 @@ def _links_by_remnant(keyed: DataFrame, similarity: int, short: int) -> DataFram
     )
 
 
-def pairs_to_compare(counts: DataFrame, similarity: int) -> DataFrame:
-    """`entry`, `key`, `other` and `other_key` of the pairs that may be similar and whose longer key is not short."""
-    keyed = _keyed(counts).withColumn("id", F.expr("unhex(md5(entry.spelling))"))
-    others = keyed.selectExpr("id AS other_id", "entry AS other", "key AS other_key", "size AS other_size")
-    pairs = _candidate_ids(keyed, similarity)
-    pairs = skew_join(skew_join(pairs, keyed, ["id"], ["other_id"]), others, ["other_id"], ["id"])
-    needed = _needed(similarity, "other_size")
-    few_edits = f"size > {_QUICK_DISTANCE_LENGTH} OR levenshtein(key, other_key, size + other_size - 2 * {needed}) >= 0"
-    enough_letters = F.size(F.array_intersect(_letters("key"), _letters("other_key"))) >= F.expr(needed)
-    is_possible = F.expr(f"least(size, other_size) >= {needed} AND ({few_edits})") & enough_letters
-    return pairs.where(is_possible).select("entry", "key", "other", "other_key")
-
-
-def _needed(similarity: int, other_size: str) -> str:
-    """How many characters a key must have in common with one of `other_size`."""
-    return f"int(({similarity}L * (size + {other_size}) + 199) DIV 200)"
-
-
-def _letters(key: str) -> Column:
-    """A key's characters as distinct numbers: its first `a`, its second `a`, and so on."""
-    runs = F.regexp_extract_all(F.array_join(F.sort_array(F.split(key, "")), ""), F.lit(r"(?s)(.)\1*+"), 0)
-
-    def numbered(run: Column) -> Column:
-        return F.sequence(F.ascii(run) * 2**32 + 1, F.ascii(run) * 2**32 + F.length(run))
-
-    return F.flatten(F.transform(runs, numbered))
-
-
-def _candidate_ids(keyed: DataFrame, similarity: int) -> DataFrame:
-    """The distinct pairs of `id` and `other_id` that share a signature."""
-    signed = materialize(_signed(keyed, similarity), "signatures")
-    buckets = signed.groupBy("signature").agg(*named(shorter="count_if(NOT is_longer)", longer="count_if(is_longer)"))
-    too_many = f"sum(shorter * longer) > {_MEETINGS_PER_SIGNATURE} * sum(shorter) OR max(shorter) > {_TILE_KEYS}"
-    if not buckets.selectExpr(too_many).first()[0]:
-        return reusable(_meetings(signed).distinct(), "spelling-pairs")
-
-    overfull = buckets.where(f"shorter > {_BUCKET_KEYS}")
-    crowded = skew_join(signed, overfull, ["signature"], ["id"], "inner").select(F.xxhash64("id"), "signature")
-    families = with_components(keyed.withColumn("node", F.xxhash64("id")), "node", crowded, "family")
-    figures = named(relatives="count(*) - 1", sizes="collect_set(size)")
-    families = materialize(with_group_figures(families, ["family"], ["id"], *figures), "spelling-families")
-    # A bucket within one family, as every overfull one is, has nothing to add to the family's own meetings.
-    signed = signed.join(families.select("id", "family"), "id")
-    is_mixed = F.expr("min(family) != max(family) AS is_mixed")
-    mixed = with_group_figures(materialize(signed, "signatures"), ["signature"], ["id"], is_mixed).where("is_mixed")
-    inside = materialize(_signed_by_rare_letters(families.where("relatives > 0"), similarity), "signatures")
-    return materialize(_meetings(mixed).union(_meetings(_in_tiles(inside))).distinct(), "spelling-pairs")
-
-
-def _meetings(signed: DataFrame) -> DataFrame:
-    """Pair the keys that have a signature as the shorter side with those that have it as the longer side."""
-    # A bucket's pairs outnumber its rows, so the buckets are spread over all tasks however few bytes they have.
-    signed = signed.repartition(shuffle_partitions(signed.sparkSession), "signature")
-    longer = signed.where("is_longer").selectExpr("signature", "id AS other_id")
-    met = signed.where("NOT is_longer").join(longer.hint("merge"), "signature").where("id != other_id")
-    return met.selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id")
-
-
-def _in_tiles(signed: DataFrame) -> DataFrame:
-    """Cut each large bucket into tiles, in which a part of its shorter side meets a part of its longer side."""
-    sized = with_group_figures(signed, ["signature"], ["id"], *named(parts=f"int(ceil(count(*) / {_TILE_KEYS}))"))
-    tiles = sized.selectExpr("*", "pmod(hash(id), parts) AS own", "explode(sequence(0, parts - 1)) AS other")
-    tile = F.expr("IF(is_longer, array(own, other), array(other, own))")
-    return tiles.withColumn("signature", F.xxhash64("signature", tile))
-
-
-def _signed(keyed: DataFrame, similarity: int) -> DataFrame:
-    """Each key's signatures as the longer key of a pair, which sets the allowed edits, and as the shorter one."""
-
-    def edits_for(size: str) -> str:
-        return f"int({size} * {200 - 2 * similarity} DIV 100)"
-
-    choices, short = _class_choices(), _longest_short_key(similarity)
-    # All numbers of edits beyond the choices are treated alike: by fragments that are short enough for each.
-    beyond = len(choices)
-    fragment = 100 * beyond // ((200 - 2 * similarity) * (beyond + 1))
-    longest_partner = f"(size * {200 - similarity} DIV {similarity})"
-    own, most = (f"least({edits_for(size)}, {beyond})" for size in (f"greatest(size, {short + 1})", longest_partner))
-
-    longer = keyed.where(f"size > {short}").selectExpr("id", "key", "true AS is_longer", f"{own} AS edits")
-    shorter = keyed.where(f"{longest_partner} > {short}")
-    sides = longer.union(shorter.selectExpr("id", "key", "false", f"explode(sequence({own}, {most}))"))
-    letter_class = "ascii(letter) % (edits + bit_count(choice))"
-    reading = f"filter(split(key, ''), letter -> bit_get(choice, {letter_class}) = 1)"
-    readings = F.expr(f"transform(choices, choice -> xxhash64(edits, choice, {reading}))")
-    pattern = F.when(F.col("is_longer"), f"(.{{{fragment}}})").otherwise(f"(?=(.{{{fragment}}}))")
-    fragments = F.transform(F.regexp_extract_all("key", pattern, 1), lambda text: F.xxhash64(text))
-    return sides.withColumn("choices", F.get(constant(choices, "array<array<int>>"), "edits")).select(
-        "id", "is_longer", F.explode(F.coalesce(readings, F.array_distinct(fragments))).alias("signature")
+def link_long_keys(counts: DataFrame, similarity: int, tile_keys: int = TILE_KEYS) -> DataFrame:
+    """Link the similar spellings whose longer key is not short. `tile_keys` only divides the work.
+
+    Gives one row per tile: its `links` from `one` entry to an `other`, and how many pairs it formed to find them.
+    """
+    members, ready = _by_lengths(_keyed(counts), similarity), []
+    parts = [f"int(ceil({side} / {tile_keys}))" for side in ("longer", "shorter")]
+    tile_copies = F.expr(f"(longer * {parts[1]} + shorter * {parts[0]}) / (longer + shorter)")
+    is_crowded = (F.size("pieces") > 0) & (tile_copies > F.col("copies"))
+    while not has_small_input(counts) and not members.where(is_crowded).isEmpty():
+        ready.append(members.where(~is_crowded))
+        members = _cut_buckets(members.where(is_crowded).withColumn("tile_copies", tile_copies))
+
+    tiles = (
+        stack(members, *ready)
+        .selectExpr(*_MEMBERS.names, f"array({', '.join(parts)}) AS parts")
+        .selectExpr("*", "pmod(hash(entry), parts[side]) AS own", "explode(sequence(0, parts[1 - side] - 1)) AS other")
+        .selectExpr("concat_ws('/', bucket, IF(side = 0, own, other), IF(side = 0, other, own)) AS tile", "*")
+        .select("tile", "side", "entry", "key", "pieces")
+        # A tile is few bytes but much work, so the tiles are spread over all tasks regardless of size.
+        .repartition(shuffle_partitions(counts.sparkSession), "tile")
+        .sortWithinPartitions("tile", "entry")
+    )
+    return tiles.mapInArrow(partial(_link_tiles, similarity), from_arrow_schema(_TILES))
+
+
+def _by_lengths(keyed: DataFrame, similarity: int) -> DataFrame:
+    """Put each key into a bucket with every length in use that it can be similar to. The sides have their sizes."""
+    sizes = reusable(keyed.groupBy("size").count(), "key-sizes")
+    shortest_partner = f"int(({similarity}L * size + {199 - similarity}) DIV {200 - similarity})"
+    sides = (
+        sizes.where(f"size > {_longest_short_key(similarity)}")
+        .selectExpr("size", "count AS longer", f"explode(sequence({shortest_partner}, size)) AS partner")
+        .join(sizes.toDF("partner", "shorter"), "partner")
+        .withColumn("needed", F.expr(f"int(({similarity}L * (size + partner) + 199) DIV 200)"))
+        .selectExpr(
+            "concat_ws(',', size, partner) AS bucket",
+            "array(struct(array(0, 0) AS starts, array(size - needed, partner - needed) AS losses, needed)) AS pieces",
+            "1D AS copies",
+            "longer",
+            "shorter",
+            "posexplode(array(size, partner)) AS (side, size)",
+        )
     )
+    return skew_join(keyed, reusable(sides, "length-buckets"), ["size"], spread_by=["entry"], how="inner").drop("size")
 
 
-def _signed_by_rare_letters(members: DataFrame, similarity: int) -> DataFrame:
-    """Signatures for each pair of lengths in a family.
+def _cut_buckets(members: DataFrame) -> DataFrame:
+    """Cut each bucket once without gathering it. What its least and greatest texts share, all of them share."""
+    text = "substring(key, pieces[0].starts[side] + 1, pieces[0].needed + pieces[0].losses[side])"
+    ends = named(heads=f"array(min({text}), max({text}))", tails=f"array(min(reverse({text})), max(reverse({text})))")
+    stemmed = with_group_figures(members, ["bucket"], ["entry"], *ends)
+    spread = stemmed.repartition(shuffle_partitions(members.sparkSession), "entry").sortWithinPartitions("bucket")
+    moved = materialize(spread.mapInArrow(_cut_members, from_arrow_schema(_MEMBERS)), "cut-keys")
+    sizes = named(longer="count_if(side = 0)", shorter="count_if(side = 1)", is_mixed="min(entry) != max(entry)")
+    sized = with_group_figures(moved, ["bucket"], ["entry"], *sizes)
+    return materialize(sized.where("longer > 0 AND shorter > 0 AND is_mixed").drop("is_mixed"), "buckets")
 
-    Line a key's letters up from the rarest in its family. If it may lose d of them, then the first k that it shares
-    with a similar key are among its first d + k, so each choice of k from those is a signature.
-    """
-    letters = materialize(members.select("family", "id", F.explode(_letters("key")).alias("letter")), "letters")
-    letters = with_group_figures(letters, ["family", "letter"], ["id"], *named(holders="count(*)"))
-    rarest = letters.groupBy("id").agg(*named(rarest="sort_array(collect_list(struct(holders, letter))).letter"))
-    # For k of four and of three, the choices for each d that does not make them too many.
-    choices = [
-        [list(combinations(range(lost + k), k)) for lost in range(_MAX_READINGS) if comb(lost + k, k) <= _MAX_READINGS]
-        for k in (4, 3)
-    ]
-    usable = "get(filter(choices, by_lost -> size(by_lost) > greatest(size, partner) - needed), 0)"
-    picked = "transform(places, place -> get(rarest, place))"
+
+def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[Iterator[dict]]:
+    return (rows for _, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(key)))
+
+
+def _cut_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    moved = chain.from_iterable(map(_moves, _runs(batches, "bucket")))
+    return (pa.RecordBatch.from_pylist(list(rows), _MEMBERS) for rows in batched(moved, _ROWS_PER_BATCH))
+
+
+def _moves(members: Iterator[dict]) -> Iterator[dict]:
+    """Some members of one bucket, in each of the buckets that they go on to."""
+    first = next(members)
+    piece, *later = (Piece(**fields) for fields in first["pieces"])
+    piece = piece.without_stem(len(commonprefix(first["heads"])), len(commonprefix(first["tails"])))
+    members, copies = chain([first], members), first["copies"] * max(piece.fan_out(), 1)
+    if copies > first["tile_copies"]:
+        # Tiles copy a key less often than this cut would, so the bucket stays as it is for good.
+        return (member | {"copies": math.inf} for member in members)
+    branches = [(readings, [part._asdict() for part in pieces]) for readings, pieces in cut(piece, later)]
     return (
-        members.join(rarest, "id")
-        .selectExpr("family", "id", "size", "rarest", "explode(sizes) AS partner")
-        .withColumn("needed", F.expr(_needed(similarity, "partner")))
-        .where(f"least(size, partner) >= needed AND greatest(size, partner) > {_longest_short_key(similarity)}")
-        .withColumn("choices", constant(choices, "array<array<array<array<int>>>>"))
-        .withColumn("places", F.explode_outer(F.expr(f"IF(needed >= 4, get({usable}, size - needed), NULL)")))
-        .selectExpr(
-            "family",
-            "id",
-            f"xxhash64(family, least(size, partner), greatest(size, partner), {picked}) AS signature",
-            "explode(array_distinct(array(size > partner, size >= partner))) AS is_longer",
-        )
+        member | {"bucket": f"{member['bucket']}/{way}:{letters}", "pieces": pieces, "copies": copies}
+        for member in members
+        for way, (readings, pieces) in enumerate(branches)
+        for letters in {"".join([member["key"][place] for place in at]) for at in readings[member["side"]]}
     )
 
 
-def _class_choices() -> list[list[int]]:
-    """For each number of edits, the bit masks of all ways to keep three classes, or two if three are too many."""
-    choices: list[list[int]] = []
-    while kept := next((k for k in (3, 2) if comb(len(choices) + k, k) <= _MAX_READINGS), 0):
-        classes = range(len(choices) + kept)
-        choices.append([sum(1 << index for index in chosen) for chosen in combinations(classes, kept)])
-    return choices
+def _link_tiles(similarity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    done, size = [], 0
+    for members in map(list, _runs(batches, "tile")):
+        if all(sides := [[member for member in members if member["side"] == side] for side in (0, 1)]):
+            done.append(_link_tile(similarity, *sides))
+            size += 1 + len(done[-1]["links"])
+        if size >= _ROWS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(done, _TILES)
+            done, size = [], 0
+    yield pa.RecordBatch.from_pylist(done, _TILES)
+
+
+def _link_tile(similarity: int, longer: list[dict], shorter: list[dict]) -> dict:
+    """Link the two sides of a tile, each in the order of its entries.
+
+    From the greatest entry down, a key is linked to the greatest similar key of each group that earlier links have
+    made. So every key gets its best neighbour, and no link is spent on keys that are connected already.
+    """
+    texts, others = (code_points([member["key"] for member in side]) for side in (longer, shorter))
+    entries, other_entries = ([(*member["entry"].values(),) for member in side] for side in (longer, shorter))
+    together = possible_pairs([texts, others], [Piece(**fields) for fields in longer[0]["pieces"]])
+    groups, links, formed = np.arange(len(others)), [], 0
+    for entry, text, partners in zip(entries[::-1], texts[::-1], together[::-1], strict=True):
+        # Keys of one length stand on both sides, and each pair of them is wanted once.
+        end = bisect_left(other_entries, entry) if len(text) == others.shape[1] else None
+        if len(met := np.flatnonzero(partners[:end])[::-1]):
+            similar = met[200 * common_lengths(text, others[met]) >= similarity * (len(text) + others.shape[1])]
+            joined, firsts = np.unique(groups[similar], return_index=True)
+            links += [(entry, other_entries[number]) for number in similar[firsts]]
+            formed += len(met)
+            if len(joined) > 1:
+                groups[np.isin(groups, joined)] = joined[0]
+    return {"pairs_formed": formed, "links": links}

@@ -3,21 +3,16 @@
 import random
 import string
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
+from cartwake.operators.alignments import Piece, code_points, common_lengths, possible_pairs
 from cartwake.operators.baskets import frequent_pairs
 from cartwake.operators.graph import follow_chains, with_components
-from cartwake.operators.spellings import (
-    canonical_spellings,
-    common_length,
-    count_spellings,
-    pairs_to_compare,
-    spelling_clusters,
-)
-from tests.builders import assert_gives, rows_of, tuples
+from cartwake.operators.spellings import canonical_spellings, count_spellings, link_long_keys, spelling_clusters
+from tests.builders import rows_of, tuples
 
 
 def longest_common_subsequence(left: str, right: str) -> int:
@@ -72,10 +67,32 @@ def test_worked_examples_of_town_names(spark):
     }
 
 
-def test_common_length(spark, misspellings):
-    pairs = [*pairwise(misspellings), ("", "a"), ("a", "")]
-    cases = [(left, right, longest_common_subsequence(left, right)) for left, right in pairs]
-    assert_gives(spark, common_length("left", "right"), "left string, right string", cases)
+def test_common_lengths(misspellings):
+    for left, right in [*pairwise(misspellings), ("", "a"), ("a", "")]:
+        others = [right, *(other for other in misspellings if len(other) == len(right))]
+        for chosen in (others[:1], others):
+            found = common_lengths(code_points([left])[0], code_points(chosen))
+            assert found.tolist() == [longest_common_subsequence(left, other) for other in chosen]
+
+
+@pytest.mark.parametrize("letters", ["ab", "abcdefgh", string.ascii_lowercase])
+def test_no_cut_parts_a_pair_that_has_enough_in_common(letters):
+    draw, found = random.Random(letters), 0
+    for _ in range(60):
+        needed, losses = draw.randint(1, 70), sorted(draw.choices(range(6), k=2), reverse=True)
+        stem = draw.choices(letters, k=needed)
+
+        def key(lost: int, stem=stem) -> str:
+            text = [draw.choice(letters) if draw.random() < 1 / len(stem) else letter for letter in stem]
+            for _ in range(lost):
+                text.insert(draw.randint(0, len(text)), draw.choice(letters))
+            return "".join(text)
+
+        sides = [code_points([key(lost) for _ in range(25)]) for lost in losses]
+        similar = np.array([common_lengths(text, sides[1]) >= needed for text in sides[0]])
+        assert possible_pairs(sides, [Piece((0, 0), losses, needed)])[similar].all()
+        found += similar.sum()
+    assert found > 1_000
 
 
 @pytest.mark.parametrize("similarity", [75, 90])
@@ -94,26 +111,80 @@ def test_no_similar_spelling_is_missed(spark, misspellings, similarity):
     )
 
 
+def family(stem: str, own_letters, size: int, misspelt: float = 0) -> dict[str, int]:
+    """Made-up names that differ in one word, some also by a slip in their stem, each with a row count."""
+    draw = random.Random(6)
+    endings = ["".join(draw.choices(string.ascii_lowercase, k=draw.choice(own_letters))) for _ in range(size - 20)]
+
+    def name(ending: str) -> str:
+        slip = draw.randrange(len(stem)) if draw.random() < misspelt else len(stem)
+        return f"{stem[:slip]}{stem[slip + 1 :]} {ending}"
+
+    return {name(ending): draw.randint(1, 3) for ending in endings + [ending[:-2] + "zz" for ending in endings[:20]]}
+
+
+def similar_long_pairs(names) -> set[tuple[str, str]]:
+    """By comparing every name with every other: the pairs of similarity 90 whose longer key has over 16 letters."""
+    keys, pairs = {name: " ".join(sorted(name.split())) for name in names}, set()
+    for size in set(map(len, keys.values())):
+        others = [name for name, key in keys.items() if len(key) == size]
+        matrix = code_points([keys[name] for name in others])
+        for name, key in keys.items():
+            if len(key) >= max(size, 17):
+                hits = np.flatnonzero(20 * common_lengths(code_points([key])[0], matrix) >= 9 * (len(key) + size))
+                pairs |= {(min(name, others[hit]), max(name, others[hit])) for hit in hits if others[hit] != name}
+    return pairs
+
+
+def assert_links_stand_for(tiles: list, similar: set, counts: dict[str, int]) -> None:
+    """Every link is true, and together they give each name the best neighbour and the cluster that all pairs give."""
+
+    def best_neighbours(pairs) -> dict:
+        both_ways = [pair for one, other in pairs for pair in ((one, other), (other, one))]
+        return dict(sorted(both_ways, key=lambda pair: (counts[pair[1]], pair[1])))
+
+    links = {tuple(sorted(entry.spelling for entry in link)) for tile in tiles for link in tile.links}
+    assert similar and links <= similar and best_neighbours(links) == best_neighbours(similar)
+    clusters = components(counts, links)
+    assert all(clusters[one] is clusters[other] for one, other in similar)
+
+
 @pytest.mark.parametrize(
-    ("stem", "own_letters"),
-    [("new cairo district", [6]), ("north gate", range(2, 9)), ("a" + "bcdefghijklmnop" * 7, [35])],
-    ids=["short stem", "mixed lengths", "long stem"],
+    ("names", "pairs_per_name_or_link"),
+    [
+        (family("new cairo district", [6], 500), 1),
+        (family("new cairo district", [6], 1_000), 1),
+        (family("new cairo district", [6], 3_000), 1),
+        (family("north gate", range(2, 9), 1_000), 1),
+        (family("new cairo district", [6], 1_000, misspelt=0.2), 10),
+        # These may lose 14 of the 35 letters that differ, so no index can spare their comparison.
+        (family("a" + "bcdefghijklmnop" * 7, [35], 500), 250),
+    ],
+    ids=["500", "1000", "3000", "mixed lengths", "misspelt stems", "long stem"],
 )
-def test_names_with_a_common_stem_are_all_found_without_comparing_all_pairs(spark, monkeypatch, stem, own_letters):
-    # So few names would not be worth gathering into families otherwise.
-    monkeypatch.setattr("cartwake.operators.spellings._MEETINGS_PER_SIGNATURE", 0)
-    draw = random.Random(6)
-    endings = ["".join(draw.choices(string.ascii_lowercase, k=draw.choice(own_letters))) for _ in range(480)]
-    names = {f"{stem} {ending}" for ending in endings + [ending[:-2] + "zz" for ending in endings[:20]]}
-    keys = [(name, " ".join(sorted(name.split()))) for name in sorted(names)]
-    all_pairs = tuples(spark, "a string, key string, b string, other string", [x + y for x, y in combinations(keys, 2)])
-    is_similar = 20 * common_length("key", "other") >= 9 * (F.length("key") + F.length("other"))
-    similar = set(rows_of(all_pairs.where("greatest(length(key), length(other)) > 16").where(is_similar), "a", "b"))
-
-    counts = tuples(spark, "spelling string, row_count bigint", [(name, 1) for name in names])
-    compared = rows_of(pairs_to_compare(counts, 90), "entry.spelling", "other.spelling")
-    assert similar and similar <= {tuple(sorted(pair)) for pair in compared}
-    assert len(compared) <= 2 * (len(names) + len(similar))
+def test_names_with_a_common_stem_are_all_found_from_few_pairs(spark, names, pairs_per_name_or_link):
+    counts = count_spellings(tuples(spark, "hub string, n bigint", list(names.items())), "hub", "n")
+    tiles, similar = link_long_keys(counts, 90).collect(), similar_long_pairs(names)
+    assert_links_stand_for(tiles, similar, names)
+    assert sum(tile.pairs_formed for tile in tiles) <= pairs_per_name_or_link * (len(names) + len(similar))
+
+
+def test_buckets_too_large_for_a_task_are_cut_by_spark_and_lose_no_link(spark, as_if_large):
+    names = family("new cairo district", [6], 1_500, misspelt=0.01) | family("a" + "bcdefghijklmnop" * 7, [35], 40)
+    counts = count_spellings(tuples(spark, "hub string, n bigint", list(names.items())), "hub", "n")
+    tiles = link_long_keys(counts, 90, tile_keys=30)
+    assert any("/buckets-" in file for file in tiles.inputFiles())
+    assert_links_stand_for(tiles.collect(), similar_long_pairs(names), names)
+
+
+def test_a_crowd_of_mutually_similar_names_sends_on_few_links(spark):
+    town = "madinet el asher men ramadan"
+    slips = product((*range(2, 7), *range(22, 28)), string.ascii_lowercase)
+    names = {f"{town[:place]}{letter}{town[place + 1 :]}": place % 4 for place, letter in slips}
+    counts = count_spellings(tuples(spark, "hub string, n bigint", list(names.items())), "hub", "n")
+    tiles, similar = link_long_keys(counts, 90).collect(), similar_long_pairs(names)
+    assert_links_stand_for(tiles, similar, names)
+    assert sum(len(tile.links) for tile in tiles) < 2 * len(names) < len(similar) / 50
 
 
 def test_components_of_a_long_path_a_star_and_a_tangle(spark):
