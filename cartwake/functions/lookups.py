@@ -2,7 +2,7 @@
 
 import json
 import zlib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,3 +34,12 @@ def lookup(key: ColumnOrName, mapping: Mapping[str, object], value_type: str = "
 def replace_values(text: ColumnOrName, replacements: Mapping[str, str]) -> Column:
     """The replacement of `text` if it has one, compared exactly; otherwise `text`."""
     return F.coalesce(lookup(text, replacements), text)
+
+
+def rank_among(text: ColumnOrName, ordered: Sequence[str]) -> Column:
+    """How many of the `ordered` texts are at most `text`, by binary search."""
+    text, texts = column(text), constant(list(ordered), "array<string>")
+    steps = constant([1 << power for power in reversed(range(len(ordered).bit_length()))], "array<int>")
+    return F.aggregate(
+        steps, F.lit(0), lambda rank, step: F.when(F.get(texts, rank + step - 1) <= text, rank + step).otherwise(rank)
+    )

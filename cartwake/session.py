@@ -4,14 +4,19 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwake.storage import OwnFiles
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_SCOPED_SCRATCH: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 
 _SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -53,7 +58,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps as concurrent Spark jobs and return their results; if any fails, raise once all ended."""
     in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(in_session(step)) for step in steps]
+        running = [pool.submit(copy_context().run, in_session(step)) for step in steps]
     return [step.result() for step in running]
 
 
@@ -62,8 +67,30 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
     Only a local session may leave that setting out; it then gets a temporary folder that lasts as long as the process.
     """
+    return f"{_SCOPED_SCRATCH.get() or _scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block of work a scratch folder of its own, which is removed when the block ends, well or not.
+
+    It holds what this thread and its `side_by_side` steps put into scratch. Whatever is to last must be written
+    elsewhere before the block ends.
+    """
+    root = _scratch_root(spark)
+    files = OwnFiles(spark, root)
+    folder = files.new_folder(f"{root}/scope")
+    outer = _SCOPED_SCRATCH.set(folder)
+    try:
+        yield
+    finally:
+        _SCOPED_SCRATCH.reset(outer)
+        files.remove(folder)
+
+
+def _scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir() or _local_scratch(spark)
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return root.rstrip("/")
 
 
 def _local_scratch(spark: SparkSession) -> str:

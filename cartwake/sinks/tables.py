@@ -1,44 +1,55 @@
 """Keyed Parquet tables that are upserted all or nothing.
 
 A large table is kept in the text order of its first key column, and its manifest notes each file's range of that
-column. An upsert opens only the files whose range holds one of the batch's keys.
+column. An upsert opens only the files whose range holds one of the batch's keys, and the small files next to those.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from itertools import repeat
 from urllib.parse import unquote
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from cartwake.errors import InputError
 from cartwake.operators.columns import conform, quoted, require_columns, stack
 from cartwake.operators.keys import KEPT, merge_rows, same_keys
 from cartwake.session import materialize
-from cartwake.sinks.versions import Ranges, Version, VersionLog
+from cartwake.sinks.layout import FILE_BYTES, Landing, StoredFile, describe_files
+from cartwake.sinks.versions import Version, VersionLog
 from cartwake.sizing import input_bytes
 
 # A table below this size is rewritten whole, which is quicker than finding out which files a batch touches.
 REWRITE_BELOW_BYTES = 128 * 2**20
-# Rewritten files are split when they outgrow this size.
-_FILE_BYTES = 256 * 2**20
 
 
 class Table:
-    """A table at `path`. Until its first write it reads as `seed`, whose files it never changes."""
+    """A table at `path`. Until its first write it reads as `seed`, whose files it never changes.
 
-    def __init__(self, spark: SparkSession, path: str, seed: Version | None = None, rewrite_below: int | None = None):
+    With `versions_kept`, this object removes what it wrote itself once so many of its later versions do without it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        seed: Version | None = None,
+        rewrite_below: int | None = None,
+        file_bytes: int = FILE_BYTES,
+        versions_kept: int | None = None,
+    ):
         self._spark = spark
-        self._log = VersionLog(spark, path)
-        self._seed = Version(0, seed.paths, seed.schema, seed.ranges) if seed else Version()
+        self._log = VersionLog(spark, path, versions_kept)
+        self._seed = Version(0, seed.paths, seed.schema, seed.ranges, seed.sizes) if seed else Version()
         self._rewrite_below = REWRITE_BELOW_BYTES if rewrite_below is None else rewrite_below
+        self._file_bytes = file_bytes
 
     def current(self) -> Version:
         return self._log.latest() or self._seed
 
     def read(self) -> DataFrame:
-        """The current rows. The result stays valid when the table is written again."""
+        """The current rows. The result stays valid when the table is written again, as long as its version is kept."""
         return self._rows(self.current())
 
     def read_as_found(self) -> DataFrame:
@@ -47,15 +58,16 @@ class Table:
         is_seed = version.number == 0 and version.paths
         return self._spark.read.parquet(*version.paths) if is_seed else self._rows(version)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return it as read back."""
-        return self._write_whole(self.current(), rows)
+    def replace(self, rows: DataFrame, origin: str | None = None) -> DataFrame:
+        """Make `rows` the whole table, and return it as read back. `origin` is stored with this version."""
+        return self._write_whole(self.current(), rows, origin=origin)
 
     def read_near(self, batch: DataFrame, key: str) -> DataFrame:
         """The rows of the files that may hold a value of the batch's `key`: all rows that have one, and some more."""
         version = self.current()
-        paths = _files_in_range(version.ranges[key], batch, key) if key in version.ranges else version.paths
-        return self._rows(Version(paths=paths, schema=version.schema))
+        if key not in version.ranges:
+            return self._rows(version)
+        return self._rows_in(Landing(self._files(version, key), batch, [key]).files_in_range(), version.schema)
 
     def upsert(
         self,
@@ -64,46 +76,57 @@ class Table:
         newer_by: Sequence[str] = (),
         match_nulls: bool = False,
         action: str | None = None,
+        new_columns: Collection[str] = (),
     ) -> DataFrame:
         """Merge a batch with unique keys by the rules of `merge_rows`, and return the table as read back.
 
-        Only the files that hold one of the batch's keys are rewritten, and they are written in key order. Keys that
-        were issued together lie together, so a batch of recent ones touches few files. A table that came in another
-        order pays for one full rewrite first. The `action` column is in the result but not in the table.
+        Only the files that hold one of the batch's keys are rewritten, together with small files next to its keys, and
+        they are written in key order. Keys that were issued together lie together, so a batch of recent ones touches
+        few files, and the number of files grows only with the table's size. A table that came in another order pays for
+        one full rewrite first.
+
+        The `action` column is in the result but not in the table. Those of the batch's `new_columns` that the table
+        lacks are added to it, and are null in its other rows.
         """
         require_columns(batch, keys, "the batch")
         base, key = self.current(), keys[0]
         schema = base.schema or batch.schema
-
-        def rows_in(paths: Sequence[str]) -> DataFrame:
-            return self._rows(Version(paths=paths, schema=schema))
-
-        if key not in base.ranges and (not base.paths or input_bytes(rows_in(base.paths)) < self._rewrite_below):
-            merged = merge_rows(rows_in(base.paths), batch, keys, newer_by, match_nulls, action)
-            return self._write_whole(base, merged, action)
-
-        batch = materialize(batch, "batch")
-        ranges = base.ranges[key] if key in base.ranges else _key_ranges(rows_in(base.paths), key)
-        in_range = _files_in_range(ranges, batch, key)
-        touched = _files_with_keys(rows_in(in_range), batch, keys, match_nulls) if in_range else set()
-        stored = rows_in(sorted(touched))
-        merged = merge_rows(stored, batch, keys, newer_by, match_nulls, action)
-        file_count = max(len(touched), (input_bytes(stored) + input_bytes(batch)) // _FILE_BYTES + 1)
-        order, folder = [_key_text(key), *map(quoted, keys[1:])], self._log.new_folder(base)
-        merged.repartitionByRange(file_count, *order).sortWithinPartitions(*order).write.parquet(folder)
-
-        written = self._rows(Version(paths=[folder], schema=merged.schema))
-        untouched = {file: bounds for file, bounds in ranges.items() if file not in touched}
-        ranges = untouched | _key_ranges(written, key)
-        version = self._log.commit(base, list(ranges), merged.select(*map(quoted, schema.names)).schema, {key: ranges})
+        added = (StructField(name, batch.schema[name].dataType) for name in new_columns if name not in schema.names)
+        schema = StructType([*schema, *added])
+        if key not in base.ranges:
+            stored = self._rows(Version(paths=base.paths, schema=schema))
+            if not base.paths or input_bytes(stored) < self._rewrite_below:
+                return self._write_whole(base, merge_rows(stored, batch, keys, newer_by, match_nulls, action), action)
+
+        batch, files = materialize(batch, "batch"), self._files(base, key)
+        landing = Landing(files, batch, keys, self._file_bytes)
+        touched = self._files_with_keys(landing.files_in_range(), schema, batch, keys, match_nulls)
+        replaced = touched | landing.small_neighbours(touched)
+        merged = merge_rows(self._rows_in(replaced, schema), batch, keys, newer_by, match_nulls, action)
+        untouched, written = [file for file in files if file not in replaced], []
+        if landing:
+            landing.write(merged, folder := self._log.new_folder(base), replaced, touched, input_bytes(batch))
+            written = describe_files(self._spark.read.schema(merged.schema).parquet(folder), key)
+
+        files = sorted(untouched + written)
+        version = self._log.commit(
+            base,
+            [file.path for file in files],
+            merged.select(*map(quoted, schema.names)).schema,
+            ranges={key: {file.path: [file.least, file.greatest] for file in files}},
+            sizes=[file.size for file in files],
+        )
         if action:
-            return stack(written, rows_in(list(untouched)).withColumn(action, F.lit(KEPT)))
+            kept = self._rows_in(untouched, schema).withColumn(action, F.lit(KEPT))
+            return stack(self._rows_in(written, merged.schema), kept)
         return self._rows(version)
 
-    def _write_whole(self, base: Version, rows: DataFrame, action: str | None = None) -> DataFrame:
+    def _write_whole(
+        self, base: Version, rows: DataFrame, action: str | None = None, origin: str | None = None
+    ) -> DataFrame:
         folder = self._log.new_folder(base)
         rows.write.parquet(folder)
-        self._log.commit(base, [folder], (rows.drop(action) if action else rows).schema)
+        self._log.commit(base, [folder], (rows.drop(action) if action else rows).schema, origin=origin)
         return self._rows(Version(paths=[folder], schema=rows.schema))
 
     def _rows(self, version: Version) -> DataFrame:
@@ -113,33 +136,23 @@ class Table:
             return conform(self._spark.range(0).drop("id").limit(0), version.schema)
         return self._spark.read.schema(version.schema).parquet(*version.paths)
 
-
-def _key_text(key: str) -> Column:
-    return F.expr(f"coalesce(string({quoted(key)}), '')")
-
-
-def _key_ranges(stored: DataFrame, key: str) -> Ranges:
-    """The least and greatest key in each file of `stored`."""
-    files = stored.groupBy("_metadata.file_path").agg(F.min(_key_text(key)), F.max(_key_text(key)))
-    return {unquote(file): [least, greatest] for file, least, greatest in files.collect()}
-
-
-def _files_in_range(ranges: Ranges, batch: DataFrame, key: str) -> list[str]:
-    """The files whose range holds a key of `batch`. None of them is opened."""
-    files, (least, greatest) = list(ranges), np.array(list(ranges.values()), object).reshape(-1, 2).T
-
-    def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_hit = np.zeros(len(least), bool)
-        for texts in (rows.column(0).sort().to_numpy(zero_copy_only=False) for rows in batches):
-            is_hit |= np.searchsorted(texts, least) < np.searchsorted(texts, greatest, "right")
-        yield pa.record_batch({"file": np.flatnonzero(is_hit)})
-
-    found = batch.select(_key_text(key).alias("text")).mapInArrow(hits, "file long").distinct()
-    return [files[number] for (number,) in found.collect()]
-
-
-def _files_with_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str], match_nulls: bool) -> set[str]:
-    """The files of `stored` that hold a key of `batch`. Only key columns are read."""
-    old = stored.select(*keys, F.col("_metadata.file_path").alias("_file")).alias("old")
-    matches = old.join(batch.select(*keys).alias("new"), same_keys(keys, "old", "new", match_nulls), "left_semi")
-    return {unquote(file) for (file,) in matches.select("_file").distinct().collect()}
+    def _rows_in(self, files: Iterable[StoredFile], schema: StructType) -> DataFrame:
+        return self._rows(Version(paths=sorted(file.path for file in files), schema=schema))
+
+    def _files(self, version: Version, key: str) -> list[StoredFile]:
+        """From the manifest if it has ranges of `key`, else by reading that column. A file of unknown size is full."""
+        if key not in version.ranges:
+            return describe_files(self._rows(version), key)
+        sizes = version.sizes or repeat(self._file_bytes)
+        return [StoredFile(*version.ranges[key][path], size, path) for path, size in zip(version.paths, sizes)]
+
+    def _files_with_keys(
+        self, files: Sequence[StoredFile], schema: StructType, batch: DataFrame, keys: Sequence[str], match_nulls: bool
+    ) -> set[StoredFile]:
+        """Those of `files` that hold a key of `batch`. Only key columns are read."""
+        if not files:
+            return set()
+        old = self._rows_in(files, schema).select(*keys, F.col("_metadata.file_path").alias("_file")).alias("old")
+        matches = old.join(batch.select(*keys).alias("new"), same_keys(keys, "old", "new", match_nulls), "left_semi")
+        paths = {unquote(path) for (path,) in matches.select("_file").distinct().collect()}
+        return {file for file in files if file.path in paths}

@@ -2,12 +2,12 @@
 
 Spark writes each version into a folder of its own. The version becomes current when a small numbered
 manifest that names its files appears in `_versions/`. A job that stops earlier leaves the previous
-version current, and readers never see a mixture. Old versions are left for a retention policy to clear,
-oldest first.
+version current, and readers never see a mixture. A writer that runs for long, such as a stream, can retire
+its own old versions as it goes. All others are left for a retention policy to clear, oldest first.
 """
 
 import json
-import uuid
+from collections import deque
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from cartwake.errors import ConcurrentWriteError
-from cartwake.storage import Storage
+from cartwake.storage import OwnFiles
 
 Ranges = Mapping[str, Sequence[str]]
 
@@ -28,12 +28,23 @@ class Version:
     schema: StructType | None = None
     # By column and then by file, the least and the greatest text in it, as far as they are known.
     ranges: Mapping[str, Ranges] = field(default_factory=dict)
+    # The bytes of each of `paths`, if they are known.
+    sizes: Sequence[int] = field(default_factory=list)
+    # What the rows were made from, in the writer's own terms.
+    origin: str | None = None
 
 
 class VersionLog:
-    def __init__(self, spark: SparkSession, path: str):
-        self._storage = Storage(spark, path)
+    """The versions at `path`. Of those that this object commits it keeps the last `versions_kept`, by default all."""
+
+    def __init__(self, spark: SparkSession, path: str, versions_kept: int | None = None):
+        if versions_kept is not None and versions_kept < 1:
+            raise ValueError("at least the current version must be kept")
+        self._storage = OwnFiles(spark, path)
         self.path = self._storage.absolute(path)
+        self._versions_kept, self._own_versions = versions_kept, deque()
+        # This file says that manifests may be missing between others.
+        self._gap_sign = f"{self.path}/_versions/has-gaps"
 
     def latest(self) -> Version | None:
         manifest = self._newest_manifest()
@@ -46,8 +57,8 @@ class VersionLog:
         return f"{self.path}/_versions/{number:08d}.json"
 
     def _newest_manifest(self) -> str | None:
-        """Versions count up from 1, so a few probes find the last. Only a log without its start is listed."""
-        if not self._storage.exists(self._manifest(1)):
+        """Versions count up from 1, so a few probes find the last. Only a log that has been thinned out is listed."""
+        if not self._storage.exists(self._manifest(1)) or self._storage.exists(self._gap_sign):
             return self._storage.last_match(f"{self.path}/_versions/*.json")
         number, step = 1, 1
         while step:
@@ -56,14 +67,31 @@ class VersionLog:
         return self._manifest(number)
 
     def new_folder(self, after: Version) -> str:
-        return f"{self.path}/v{after.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        return self._storage.new_folder(f"{self.path}/v{after.number + 1:08d}")
+
+    def commit(self, after: Version, paths: Sequence[str], schema: StructType, **details) -> Version:
+        """Make `paths` the version that follows `after`, unless another writer got there first.
 
-    def commit(
-        self, after: Version, paths: Sequence[str], schema: StructType, ranges: Mapping[str, Ranges] | None = None
-    ) -> Version:
-        """Make `paths` the version that follows `after`, unless another writer got there first."""
-        version = Version(after.number + 1, list(paths), schema, ranges or {})
+        `details` are the further fields of the `Version`.
+        """
+        version, manifest = Version(after.number + 1, list(paths), schema, **details), self._manifest(after.number + 1)
         content = json.dumps(vars(version) | {"schema": schema.jsonValue()})
-        if not self._storage.write_new(self._manifest(version.number), content):
+        is_retired = self._storage.exists(self._gap_sign) and self._newest_manifest() > manifest
+        if is_retired or not self._storage.write_new(manifest, content):
             raise ConcurrentWriteError(f"version {version.number} of {self.path} was written by another job")
+        if self._versions_kept:
+            self._own_versions.append(version)
+            if len(self._own_versions) > self._versions_kept:
+                self._retire(self._own_versions.popleft(), self._own_versions[0])
         return version
+
+    def _retire(self, old: Version, oldest_kept: Version) -> None:
+        """Remove an own version's manifest, and then the own files that no kept version has."""
+        if not self._storage.exists(self._gap_sign):
+            self._storage.write_new(self._gap_sign, "")
+        self._storage.remove(self._manifest(old.number))
+        # One version may name a folder, and the next one some of its files.
+        in_use = set(map(self._storage.made_as, oldest_kept.paths))
+        for path in set(old.paths).difference(oldest_kept.paths):
+            if (folder := self._storage.made_as(path)) and path not in in_use:
+                self._storage.remove(path if folder in in_use else folder)

@@ -1,8 +1,9 @@
 """The few file-system calls that Spark's readers and writers do not offer, for any Hadoop path.
 
-Nothing here deletes or overwrites.
+Nothing here overwrites, and nothing can be removed but by the object through which it was made.
 """
 
+import posixpath
 import re
 import uuid
 
@@ -17,6 +18,9 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
     def absolute(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
 
@@ -45,3 +49,38 @@ class Storage:
         finally:
             stream.close()
         return not self.exists(path) and self._system.rename(draft, self._path(path))
+
+
+class OwnFiles(Storage):
+    """A storage that remembers the folders and files made through it. It can remove those, and nothing else."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._made: set[str] = set()
+
+    def new_folder(self, prefix: str) -> str:
+        """A path under a new random name that starts with `prefix`, for the caller to fill."""
+        while self.exists(folder := self.absolute(f"{prefix}-{uuid.uuid4().hex[:16]}")):
+            continue
+        self._made.add(folder)
+        return folder
+
+    def write_new(self, path: str, text: str) -> bool:
+        if is_written := super().write_new(path, text):
+            self._made.add(path)
+        return is_written
+
+    def made_as(self, path: str) -> str | None:
+        """The own folder or file that `path` is or lies in; None for anybody else's."""
+        if ".." in path.split("/"):
+            return None
+        while path not in self._made:
+            if path == (path := posixpath.dirname(path)):
+                return None
+        return path
+
+    def remove(self, path: str) -> None:
+        if not self.made_as(path):
+            raise ValueError(f"{path} was not made by this run and may not be removed")
+        self._system.delete(self._path(path), True)
+        self._made.discard(path)

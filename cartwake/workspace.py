@@ -23,6 +23,7 @@ class Workspace:
 
     With both set to the same folder, loads advance the stored tables that the read-only queries see.
     With another `output_dir`, a stored table starts as a copy of the one in `data_dir`, which stays as it is.
+    With `versions_kept`, each table drops the older ones among the versions that this very workspace wrote.
     """
 
     spark: SparkSession
@@ -30,6 +31,8 @@ class Workspace:
     output_dir: str
     settings: Settings = DEFAULTS
     given_feeds: Mapping[str, DataFrame] = field(default_factory=dict)
+    versions_kept: int | None = None
+    _open_tables: dict[str, Table] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def trial(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> "Workspace":
@@ -63,8 +66,12 @@ class Workspace:
         return read_feed_as_found(self.spark, self.data_dir, name)
 
     def table(self, name: str) -> Table:
+        if name in self._open_tables:
+            return self._open_tables[name]
         seed = stored_table(self.spark, self.data_dir, name).current() if name in STORED_TABLES else None
-        return Table(self.spark, f"{self.output_dir}/{name}", seed)
+        table = Table(self.spark, f"{self.output_dir}/{name}", seed, versions_kept=self.versions_kept)
+        # Only the object that wrote a version may remove it.
+        return self._open_tables.setdefault(name, table) if self.versions_kept else table
 
     def report(self, name: str) -> Report:
         return Report(self.spark, f"{self.output_dir}/reports/{name}")

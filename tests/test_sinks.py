@@ -1,6 +1,8 @@
+import random
 import uuid
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,12 +14,13 @@ from pyspark.sql import functions as F
 
 from cartwake.errors import ConcurrentWriteError, InputError, MissingColumnsError
 from cartwake.plans.database import read_recent_rows
-from cartwake.session import scratch_path
+from cartwake.session import materialize, scratch_path, scratch_scope, side_by_side
 from cartwake.sinks.database import create_table, insert_on_conflict, upsert_database
 from cartwake.sinks.reports import Report
 from cartwake.sinks.tables import Table
 from cartwake.sinks.versions import Version, VersionLog
 from cartwake.sources.database import Database, read_in_ranges
+from cartwake.storage import OwnFiles
 from tests.builders import rows_of, tuples
 from tests.odd_tables import WORDS
 
@@ -29,6 +32,14 @@ def failing(rows):
     return rows.repartition(2).withColumn("value", F.expr("IF(key = 'b', raise_error('lost executor'), value)"))
 
 
+def ranges_of(table: Table, key: str) -> list[list[str]]:
+    return sorted(table.current().ranges[key].values())
+
+
+def files_under(folder) -> list[Path]:
+    return [path for path in Path(folder).rglob("*") if path.is_file()]
+
+
 class TestTable:
     def test_an_upsert_rewrites_only_the_files_it_touches(self, spark, tmp_path):
         table = Table(spark, str(tmp_path / "a table"), rewrite_below=0)
@@ -58,6 +69,63 @@ class TestTable:
         assert dict(rows_of(after.groupBy("action").count())) == {"inserted": 50, "updated": 150, "kept": 100_650}
         assert rows_of(table.read().where("status = 'new'")) == rows_of(recent)
 
+    def test_a_hundred_one_row_inserts_fill_files_up_and_keep_their_ranges_apart(self, spark, tmp_path):
+        def parcels(first: int, end: int):
+            return spark.range(first, end, 1, 1).selectExpr("string(id) AS awb", "sha2(string(id), 256) AS note")
+
+        # Two carriers' numbers, in two full files each. A file is small up to about 50 rows.
+        table = Table(spark, str(tmp_path), rewrite_below=0, file_bytes=20_000, versions_kept=2)
+        for first in (3_000_000, 3_000_200, 7_000_000, 7_000_200):
+            full = set(table.upsert(parcels(first, first + 200), ["awb"]).inputFiles())
+        numbers = [carrier + number for number in range(400, 450) for carrier in (3_000_000, 7_000_000)]
+        for number in numbers:
+            rows = table.upsert(parcels(number, number + 1), ["awb"])
+        assert len(full) == 4 and full < set(rows.inputFiles()) and len(rows.inputFiles()) <= 8
+        assert all(earlier[1] < later[0] for earlier, later in pairwise(ranges_of(table, "awb")))
+        assert rows.count() == 900 and len(list(tmp_path.rglob("*.parquet"))) <= 9
+
+        both_carriers = parcels(3_000_450, 3_000_451).union(parcels(7_000_450, 7_000_451))
+        table.upsert(both_carriers, ["awb"])
+        assert all(earlier[1] < later[0] for earlier, later in pairwise(ranges_of(table, "awb")))
+        assert len(table.read_near(both_carriers, "awb").inputFiles()) == 2
+
+    def test_scattered_upserts_keep_every_row_and_a_number_of_files_that_fits_the_size(self, spark, tmp_path):
+        draw, expected = random.Random(2), {}
+        table = Table(spark, str(tmp_path), rewrite_below=0, file_bytes=16_000, versions_kept=1)
+        for size in (900, 300, 1, 5, 40, 1, 400, 3, 12, 1, 25, 2):
+            keys = draw.sample([None, "", "\0", "😀", "\uffff", *map(str, range(2_000))], size)
+            batch = {key: f"{draw.getrandbits(256):x}" for key in keys}
+            rows = table.upsert(tuples(spark, PAIR, list(batch.items())).coalesce(1), ["key"], match_nulls=True)
+            expected |= batch
+            assert len(found := rows_of(rows)) == len(expected) and dict(found) == expected
+        sizes = table.current().sizes
+        assert len(list(tmp_path.rglob("*.parquet"))) == len(sizes) <= 4 * sum(sizes) / 16_000 + 1
+
+    @pytest.mark.parametrize("rewrite_below", [0, None])
+    def test_only_the_writers_own_old_versions_are_removed(self, spark, tmp_path, rewrite_below):
+        Table(spark, str(tmp_path)).replace(tuples(spark, PAIR, [("a", "from an earlier run")]))
+        earlier, counts = files_under(tmp_path), []
+        table = Table(spark, str(tmp_path), rewrite_below=rewrite_below, versions_kept=2)
+        overtaken = table.current()
+        for number in range(6):
+            before = table.read()
+            table.upsert(tuples(spark, PAIR, [("b", str(number))]), ["key"])
+            counts.append(len(files_under(tmp_path)))
+        assert len(set(counts[2:])) == 1 and all(file.exists() for file in earlier)
+        assert rows_of(before)[1] == ("b", "4") and rows_of(Table(spark, str(tmp_path)).read())[1] == ("b", "5")
+        with pytest.raises(ConcurrentWriteError):
+            VersionLog(spark, str(tmp_path)).commit(overtaken, [], overtaken.schema)
+
+    @pytest.mark.parametrize("rewrite_below", [0, None])
+    def test_a_column_is_added_only_when_it_is_declared_new(self, spark, tmp_path, rewrite_below):
+        table = Table(spark, str(tmp_path), rewrite_below=rewrite_below, file_bytes=1_000)
+        table.replace(tuples(spark, PAIR, [("a", "old")]))
+        batch = tuples(spark, f"{PAIR}, page int", [("b", "new", 7)])
+        with pytest.raises(MissingColumnsError, match="page"):
+            table.upsert(batch, ["key"])
+        table.upsert(batch, ["key"], new_columns=["page"])
+        assert rows_of(table.read()) == [("a", "old", None), ("b", "new", 7)]
+
     def test_the_newest_version_is_found_with_and_without_the_oldest(self, spark, tmp_path):
         log, version = VersionLog(spark, str(tmp_path)), Version()
         for _ in range(12):
@@ -173,3 +241,20 @@ def test_scratch_data_goes_to_the_shared_folder_and_a_cluster_must_name_one(spar
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster, "x")
+
+
+def test_a_scratch_scope_removes_what_was_made_in_it_and_nothing_else(spark, tmp_path):
+    def stored() -> Path:
+        return Path(materialize(spark.range(1), "numbers").inputFiles()[0].removeprefix("file://"))
+
+    outside = stored()
+    with pytest.raises(ZeroDivisionError), scratch_scope(spark):
+        inside = [stored(), *side_by_side(spark, stored, stored)]
+        assert all(file.exists() for file in inside)
+        raise ZeroDivisionError
+    assert outside.exists() and stored().exists() and not any(file.parents[1].exists() for file in inside)
+
+    files = OwnFiles(spark, str(tmp_path))
+    for path in (files.absolute(str(tmp_path)), f"{files.new_folder(f'{tmp_path}/own')}/.."):
+        with pytest.raises(ValueError, match="not made by this run"):
+            files.remove(path)
