@@ -1,26 +1,37 @@
 """Folders of raw export files: landing them, and listing them as one row per file.
 
 A listing says where each file lies and never holds its bytes. Those are read by the task that parses the file, so
-filtering, joining or spreading a listing moves no content.
+filtering, joining or spreading a listing moves no content. Tasks also make the listing, and Spark numbers it.
 """
 
+import os
 import posixpath
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
+from itertools import batched
 from typing import Literal
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cartwake.errors import InputError, MissingExportError
 from cartwake.functions.text import ColumnOrName
-from cartwake.session import shuffle_partitions
+from cartwake.operators.columns import stack
+from cartwake.operators.ordered import sort_and_number
+from cartwake.session import materialize, shuffle_partitions
 from cartwake.storage import Storage
 
 _LISTING_NAME = "_listing"
 _LISTING = "file_id bigint, folder string, file_name string, modified_at timestamp_ntz, stored_name string"
+# What a folder holds. A subfolder has no time and no size.
+_ENTRIES = pa.schema(
+    {"below": pa.string(), "file_name": pa.string(), "modified_at": pa.timestamp("us"), "size": pa.int64()}
+)
+_ENTRIES_PER_BATCH = 10_000
 
 
 def file_suffix(file_name: ColumnOrName) -> Column:
@@ -38,11 +49,21 @@ def land_files(files: DataFrame, folder: str) -> str:
     storage = Storage(files.sparkSession, folder)
     if storage.exists(folder):
         raise InputError(f"files are landed in a new folder, but {folder} exists")
-    folder, address = storage.absolute(folder), storage.arrow_address(folder)
+    folder = storage.absolute(folder)
+    stored_name = F.when(F.isnotnull("content"), F.concat("file_id", file_suffix("file_name"))).alias("stored_name")
+    named = files.select("file_id", "folder", "file_name", "modified_at", stored_name, "content")
+    write_contents(named, folder).write.parquet(f"{folder}/{_LISTING_NAME}/files")
+    return folder
+
+
+def write_contents(files: DataFrame, folder: str) -> DataFrame:
+    """`files` without their `content`. Computing the result saves each one in `folder`, whole, as its `stored_name`."""
+    storage = Storage(files.sparkSession, folder)
+    storage.make_folder(folder)
+    address = storage.arrow_address(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = pyarrow.fs.FileSystem.from_uri(address)
-        system.create_dir(root)
         for batch in batches:
             filled = batch.filter(batch["content"].is_valid())
             for name, content in zip(filled["stored_name"].to_pylist(), filled["content"], strict=True):
@@ -52,27 +73,84 @@ def land_files(files: DataFrame, folder: str) -> str:
                 system.move(draft, posixpath.join(root, name))
             yield batch.drop_columns("content")
 
-    stored_name = F.when(F.isnotnull("content"), F.concat("file_id", file_suffix("file_name"))).alias("stored_name")
-    named = files.select("file_id", "folder", "file_name", "modified_at", stored_name, "content")
-    named.mapInArrow(write, _LISTING).write.parquet(f"{folder}/{_LISTING_NAME}/files")
-    return folder
+    return files.mapInArrow(write, files.drop("content").schema)
+
+
+def require_folder(spark: SparkSession, folder: str) -> Storage:
+    storage = Storage(spark, folder)
+    if not storage.exists(folder):
+        raise MissingExportError(f"there is no folder {folder}")
+    return storage
 
 
-def read_folder(spark: SparkSession, folder: str, numbered_by: Literal["age", "name"] = "age") -> DataFrame:
+def read_folder(
+    spark: SparkSession, folder: str, numbered_by: Literal["age", "name"] = "age", subfolders: bool = False
+) -> DataFrame:
     """One row per file in `folder`: file_id, folder, file_name, modified_at, and its `stored_name` at a `location`.
 
     Files that `land_files` wrote keep their ids and folders; one that had no content has no stored name. In any other
-    folder the files are numbered from the oldest on, or in the order of their names.
+    folder the files are numbered from the oldest on, or in the order of their names. The listing is stored, so files
+    that land later do not change it.
     """
-    storage = Storage(spark, folder)
-    if not storage.exists(folder):
-        raise MissingExportError(f"there is no folder {folder}")
-    address = storage.arrow_address(folder)
+    storage = require_folder(spark, folder)
     if storage.exists(f"{folder}/{_LISTING_NAME}"):
         listing = spark.read.schema(_LISTING).parquet(f"{folder}/{_LISTING_NAME}/files")
     else:
-        listing = spark.createDataFrame(_list_files(folder, address, numbered_by), _LISTING)
-    return listing.withColumn("location", F.lit(address))
+        files = materialize(list_files(spark, folder, subfolders).drop("size"), "listing")
+        order = ["modified_at", "stored_name"] if numbered_by == "age" else ["stored_name"]
+        listing = sort_and_number(files, order, "file_id")
+    return listing.withColumn("location", F.lit(storage.arrow_address(folder)))
+
+
+def list_files(spark: SparkSession, folder: str, subfolders: bool = False) -> DataFrame:
+    """The folder, file_name, modified_at, stored_name and size of each file whose name starts with no `.` or `_`.
+
+    A file system hands out a folder's entries one after another, so each folder is read by one task. `subfolders` are
+    found level by level, and the folders of a level are spread over all tasks.
+    """
+    address = require_folder(spark, folder).arrow_address(folder)
+    level, levels = _entries(spark.range(0, 1, 1, 1).selectExpr("'' AS below"), address), []
+    while subfolders and not (level := materialize(level, "entries")).where("size IS NULL").isEmpty():
+        levels.append(level)
+        below = level.where("size IS NULL").selectExpr("below || file_name || '/' AS below")
+        level = _entries(below.repartition(shuffle_partitions(spark), "below"), address)
+    files = stack(level, *levels).where("size IS NOT NULL")
+    return files.select(
+        F.concat(F.lit(folder), F.expr("left('/' || below, length(below))")).alias("folder"),
+        "file_name",
+        "modified_at",
+        F.concat("below", "file_name").alias("stored_name"),
+        "size",
+    )
+
+
+def _entries(folders: DataFrame, address: str) -> DataFrame:
+    """The entries of the `folders`, which lie at the path `below` under `address`."""
+
+    def on_disk(path: str) -> Iterator[tuple]:
+        with os.scandir(path) as entries:
+            for entry in entries:
+                # A draft may be renamed between being listed and being looked at.
+                with suppress(FileNotFoundError):
+                    if entry.is_dir(follow_symlinks=False):
+                        yield entry.name, None, None
+                    elif entry.is_file():
+                        yield entry.name, entry.stat().st_mtime_ns // 1000, entry.stat().st_size
+
+    def in_store(system: pyarrow.fs.FileSystem, path: str) -> Iterator[tuple]:
+        for entry in system.get_file_info(pyarrow.fs.FileSelector(path)):
+            yield entry.base_name, *((entry.mtime_ns // 1000, entry.size) if entry.is_file else (None, None))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = pyarrow.fs.FileSystem.from_uri(address)
+        for below in (below for batch in batches for below in batch["below"].to_pylist()):
+            path = posixpath.join(root, below)
+            entries = on_disk(path) if system.type_name == "local" else in_store(system, path.rstrip("/"))
+            shown = ((below, *entry) for entry in entries if not entry[0].startswith(("_", ".")))
+            for rows in batched(shown, _ENTRIES_PER_BATCH):
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_ENTRIES)))
+
+    return folders.mapInArrow(scan, from_arrow_schema(_ENTRIES, prefer_timestamp_ntz=True))
 
 
 def with_contents(files: DataFrame) -> DataFrame:
@@ -86,20 +164,3 @@ def with_contents(files: DataFrame) -> DataFrame:
 
     spread = files.where("stored_name IS NOT NULL").repartition(shuffle_partitions(files.sparkSession))
     return spread.mapInArrow(read, spread.withColumn("content", F.lit(None).cast("binary")).schema)
-
-
-def _list_files(folder: str, address: str, numbered_by: str) -> pa.Table:
-    system, root = pyarrow.fs.FileSystem.from_uri(address)
-    entries = system.get_file_info(pyarrow.fs.FileSelector(root))
-    files = [entry for entry in entries if entry.is_file and not entry.base_name.startswith(("_", "."))]
-    files.sort(key=lambda file: (file.mtime_ns if numbered_by == "age" else 0, file.base_name))
-    names = pa.array([file.base_name for file in files], pa.string())
-    return pa.table(
-        {
-            "file_id": pa.array(range(1, len(files) + 1), pa.int64()),
-            "folder": pa.repeat(folder, len(files)),
-            "file_name": names,
-            "modified_at": pa.array([file.mtime_ns // 1000 for file in files], pa.timestamp("us")),
-            "stored_name": names,
-        }
-    )
