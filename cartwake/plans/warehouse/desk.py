@@ -1,9 +1,12 @@
 """The ERP desk's day: republishing the review and pick sheets without losing what people typed into them.
 
 People edit the published CSV files in place, and each run reads those files back before it replaces them. Until a
-sheet has been published here, its marks or remarks come from the sheets that were in use before.
+sheet has been published here, its marks, remarks and column titles come from the sheets that were in use before.
 """
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from cartwake.operators.columns import conform, stack
 from cartwake.operators.grids import SHEET, rows_under_top_row
 from cartwake.operators.ordered import sort_and_number
 from cartwake.plans.warehouse.exports import FEED_PREFIXES
+from cartwake.plans.warehouse.pick_sheets import OWN_TITLES, column_titles
 from cartwake.plans.warehouse.picking import refresh_pick_sheet
 from cartwake.plans.warehouse.review import publish_review
 from cartwake.plans.warehouse.workbooks import land_erp_workbooks, newest_workbooks, read_erp_workbooks
@@ -56,52 +60,68 @@ def collect_notes(workspace: Workspace) -> DataFrame:
     return workspace.table("sheet_notes").replace(notes)
 
 
-def _current_notes(workspace: Workspace, earlier_notes: DataFrame) -> DataFrame:
-    """Each sheet's notes from its last publication here, and from `earlier_notes` if there has been none."""
+def _last_publication(workspace: Workspace, sheet: str) -> DataFrame | None:
+    """The cells of a sheet that was published here, as people left them; None before its first publication."""
+    folder = workspace.report(_REPORTS[sheet]).folder()
+    if folder is None:
+        return None
+    cells = read_cells(read_folder(workspace.spark, folder, numbered_by="name"))
+    if broken := describe_rows(cells.unreadable()):
+        raise InputError(f"the published {sheet} sheet cannot be read, so its notes would be lost: {broken}")
+    return cells.rows.withColumn("sheet", F.lit(sheet))
 
-    def notes_on(sheet: str) -> DataFrame:
-        folder = workspace.report(_REPORTS[sheet]).folder()
-        if folder is None:
-            return earlier_notes.where(F.col("sheet") == sheet)
-        cells = read_cells(read_folder(workspace.spark, folder, numbered_by="name"))
-        if broken := describe_rows(cells.unreadable()):
-            raise InputError(f"the published {sheet} sheet cannot be read, so its notes would be lost: {broken}")
-        return sheet_notes(cells.rows.withColumn("sheet", F.lit(sheet)), _OWN_HEADERS)
 
-    return materialize(stack(*(conform(notes_on(sheet), _NOTES) for sheet in _REPORTS)), "notes")
+def _current_notes(published: Mapping[str, DataFrame | None], earlier_notes: DataFrame) -> DataFrame:
+    """Each sheet's notes from its last publication here, and from `earlier_notes` if there has been none."""
+    notes = (
+        earlier_notes.where(F.col("sheet") == sheet) if grid is None else sheet_notes(grid, _OWN_HEADERS)
+        for sheet, grid in published.items()
+    )
+    return materialize(stack(*(conform(of_sheet, _NOTES) for of_sheet in notes)), "notes")
 
 
-def _publish_pick_sheet(workspace: Workspace) -> DataFrame:
+def _publish_pick_sheet(workspace: Workspace, titles: Sequence[str]) -> DataFrame:
+    """Publish the refreshed sheet under people's `titles` from column C on. Further columns with remarks have none."""
     sheet = refresh_pick_sheet(workspace)
     (widest,) = sheet.agg(F.zeroifnull(F.max(F.array_size("more_notes")))).first()
-    further = (F.get("more_notes", place).alias(f"note_{place + 2}") for place in range(widest))
+    titles = [*titles, *[""] * (widest + 1 - len(titles))]
+    further = (F.get("more_notes", place).alias(f"note_{place + 2}") for place in range(len(titles) - 1))
     filled = sheet.dropna("all", subset=["product", "note", "more_notes"])
-    shown = filled.orderBy(F.asc_nulls_last("note_id"), "product")
-    workspace.report(_REPORTS["pick"]).publish(shown.select("product", "quantity", "note", *further))
+    shown = filled.orderBy(F.asc_nulls_last("note_id"), "product").select("product", "quantity", "note", *further)
+    workspace.report(_REPORTS["pick"]).publish(shown, [*OWN_TITLES, *titles])
     return sheet
 
 
-def republish_sheets(workspace: Workspace, earlier_notes: DataFrame) -> list[DataFrame]:
+def republish_sheets(
+    workspace: Workspace, earlier_notes: DataFrame, earlier_titles: Sequence[str] = ()
+) -> list[DataFrame]:
     """Publish the review and the pick sheet from the workspace's ERP feeds, and return both.
 
-    The notes are copied before either sheet is replaced, and each sheet is replaced all or nothing with its own notes
-    in it. So a run that stops at any point loses none.
+    The notes and the pick sheet's column titles are copied before either sheet is replaced, and each sheet is replaced
+    all or nothing with its own in it. So a run that stops at any point loses none.
     """
-    noted = workspace.with_feeds(report_notes=_current_notes(workspace, earlier_notes))
-    return side_by_side(workspace.spark, lambda: publish_review(noted), lambda: _publish_pick_sheet(noted))
+    grids = side_by_side(workspace.spark, *(partial(_last_publication, workspace, sheet) for sheet in _REPORTS))
+    published = dict(zip(_REPORTS, grids, strict=True))
+    titles = earlier_titles if published["pick"] is None else column_titles(published["pick"])
+    noted = workspace.with_feeds(report_notes=_current_notes(published, earlier_notes))
+    return side_by_side(workspace.spark, lambda: publish_review(noted), lambda: _publish_pick_sheet(noted, titles))
 
 
-def run_erp_day(workspace: Workspace, folder: str) -> DataFrame:
+def run_erp_day(workspace: Workspace, folder: str, subfolders: bool = False) -> DataFrame:
     """Republish both sheets from the newest raw workbooks in `folder`, and return their rows with their `sheet`.
 
     A feed without any workbook is an error. A newest workbook that is refused is reported, and no older one takes its
-    place, since that would bring back stale orders.
+    place, since that would bring back stale orders. With `subfolders`, each of them is a drop folder of its own.
     """
-    files = materialize(newest_workbooks(read_folder(workspace.spark, folder), list(FEED_PREFIXES)), "workbooks")
-    feeds, notes = side_by_side(
-        workspace.spark, lambda: read_erp_workbooks(workspace, files), lambda: collect_notes(workspace)
+    listing = read_folder(workspace.spark, folder, subfolders=subfolders)
+    files = materialize(newest_workbooks(listing, list(FEED_PREFIXES)), "workbooks")
+    feeds, notes, titles = side_by_side(
+        workspace.spark,
+        lambda: read_erp_workbooks(workspace, files),
+        lambda: collect_notes(workspace),
+        lambda: column_titles(workspace.feed("published_sheets").where("sheet = 'pick'")),
     )
-    review, picks = republish_sheets(workspace.with_feeds(export_files=files, **feeds), notes)
+    review, picks = republish_sheets(workspace.with_feeds(export_files=files, **feeds), notes, titles)
     picks = picks.selectExpr("note_id", "product", "double(quantity) AS pick_quantity", "note", "more_notes")
     return stack(review.selectExpr("'review' AS sheet", "*"), picks.selectExpr("'pick' AS sheet", "*"))
 

@@ -159,6 +159,35 @@ FROM (SELECT note_id, {collapsed("entry")} AS product, note FROM report_notes WH
     FULL JOIN (SELECT DISTINCT ON (product) * FROM ({PICK_LIST}) ORDER BY is_total DESC) USING (product)
 """
 
+REFRESHED_PICK_GRIDS = f"""
+WITH figures AS (
+    SELECT DISTINCT ON (product) grouping(name) = 1 AS is_total, coalesce(name, 'Total') AS product,
+        {plain("coalesce(sum(units), 0)")} AS figure, min([file_id, row_no]) AS first_line
+    FROM (
+        SELECT file_id, row_no, {collapsed("product")} AS name, {number("quantity")} AS units
+        FROM transfer_lines WHERE {_IS_PICKED} AND {_NO_GROUP_HEADER}
+    )
+    WHERE name != '[BWA] Bosta Delivery' GROUP BY ROLLUP (name) ORDER BY is_total DESC
+),
+typed AS (SELECT *, {collapsed("cells[1]")} AS product FROM published_sheets WHERE sheet = 'pick'),
+sheets AS (
+    SELECT file_id, sheet_no, max(row_no) AS last_row, min(cells) FILTER (row_no = 1) AS top FROM typed GROUP BY ALL
+),
+refreshed AS (
+    SELECT file_id, sheet_no, 1::BIGINT AS row_no, list_concat(['Product', 'Qty'], top[3:]) AS cells FROM sheets
+    UNION ALL
+    SELECT file_id, sheet_no, row_no, list_concat([cells[1], figure], cells[3:])
+    FROM typed LEFT JOIN figures USING (product) WHERE row_no > 1
+    UNION ALL
+    SELECT file_id, sheet_no,
+        last_row + row_number() OVER (PARTITION BY file_id, sheet_no ORDER BY is_total, first_line), [product, figure]
+    FROM (FROM sheets, figures) ANTI JOIN (FROM typed WHERE row_no > 1) USING (file_id, sheet_no, product)
+)
+SELECT file_id, sheet_no, row_no,
+    [coalesce(cell, '') FOR cell IN cells[:list_max([IF(cell != '', place, 0) FOR cell, place IN cells])]] AS cells
+FROM refreshed
+"""
+
 PICKING_DIFFERENCES = rf"""
 WITH asked AS (
     SELECT order_id, upper({tidied("piece")}) AS sku, sum(coalesce(item.current_quantity, item.quantity, 0)) AS units

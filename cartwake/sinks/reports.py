@@ -1,5 +1,7 @@
 """All-text CSV reports that are replaced completely on every run."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType, DoubleType, FloatType, StringType, StructField
@@ -46,12 +48,15 @@ class Report:
         version = self._log.latest()
         return version.paths[0] if version else None
 
-    def publish(self, rows: DataFrame) -> "Report":
-        """Create or replace the report. No earlier row survives, even if `rows` is empty."""
+    def publish(self, rows: DataFrame, titles: Sequence[str] | None = None) -> "Report":
+        """Create or replace the report. No earlier row survives, even if `rows` is empty.
+
+        The header row has the columns' names, or else one of `titles` for each, which may be blank or repeated.
+        """
         base = self._log.latest() or Version()
         folder = self._log.new_folder(base)
         cells = render_cells(rows)
-        cells.write.options(**_CSV_OPTIONS, quoteAll=True).csv(folder)
+        (cells.toDF(*titles) if titles else cells).write.options(**_CSV_OPTIONS, quoteAll=True).csv(folder)
         self._log.commit(base, [folder], cells.schema)
         return self
 

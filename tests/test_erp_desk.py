@@ -81,19 +81,23 @@ def test_notes_are_read_as_typed_by_header_or_by_position(spark, workspace_with)
 
 
 def test_what_people_type_into_the_published_sheets_survives_the_next_run(workspace_with):
+    titles = ["Product", "Qty", "Notes", "", "Shelf"]
     workspace = workspace_with(
         office_files=[listed(1, TRANSFER_FILE, content=TRANSFERS), listed(2, SALES_FILE, content=SALES)],
         published_sheets=sheet_grid(
             ("review", [["Source Document", "Revision Completed"], ["#1", "old mark"]]),
-            ("pick", [["Product"], ["Gone", "9", "two\nlines", None, "far right"], [None, None, "no product"]]),
+            ("pick", [titles, ["Gone", "9", "two\nlines", None, "far right"], [None, None, "no product"]]),
         ),
     )
     folder = land_erp_workbooks(workspace)
     run_erp_day(workspace, folder)
+    assert cells_of(published_files(workspace, "pick_sheet")[0])[0] == titles
+    type_into(workspace, "pick_sheet", "Product", 5, "", "Notes", " by, whom ")
     type_into(workspace, "review", "#2", -1, 'checked, "twice"')
     type_into(workspace, "pick_sheet", "Lamp", 1, "77", "fragile", "top shelf", "")
 
     run_erp_day(workspace, folder)
+    assert cells_of(published_files(workspace, "pick_sheet")[0])[0] == [*titles, "", "Notes", " by, whom "]
     marks = {row[0]: row[-1] for row in published_rows(workspace, "review")}
     assert marks == {"#1": "old mark", "#2": 'checked, "twice"'}
     assert published_rows(workspace, "pick_sheet") == [
