@@ -36,6 +36,11 @@ def payment_class(gateway: ColumnOrName, rules: RuleBook) -> Column:
     )
 
 
+def split_tags(text: ColumnOrName) -> Column:
+    """Comma-separated tags as an array: stripped, in their order, and without empty ones."""
+    return F.array_remove(list_slots(text), "")
+
+
 def clean_tags(tags: ColumnOrName) -> Column:
     """An array of tags, stripped and lower-cased, without its null and empty entries; never null."""
     present = F.filter(F.coalesce(tags, F.array()), lambda tag: tag != "")

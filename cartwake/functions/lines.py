@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwake.functions.classifiers import catalogue_name
 from cartwake.functions.numbers import NUMBER, number_or_zero, or_zero, plain_number
-from cartwake.functions.text import ColumnOrName, blank_to_null, column, empty_to_null, tidy
+from cartwake.functions.text import ColumnOrName, blank_to_null, column, empty_to_null, strip, tidy
 from cartwake.rules import RuleBook
 
 # The type of a price times a quantity: exact to six places.
@@ -79,6 +79,34 @@ def final_price(gross: ColumnOrName, shipping_cost: ColumnOrName, discount: Colu
     return F.greatest(column(gross) + column(shipping_cost) - column(discount), F.lit(0))
 
 
+def is_bundle(sku: ColumnOrName) -> Column:
+    return column(sku).contains(_BUNDLE_SIGN).eqNullSafe(True)
+
+
+def _part_count(sku: ColumnOrName) -> Column:
+    return F.regexp_count(sku, F.lit(_BUNDLE_PATTERN)) + 1
+
+
+def typed_totals(sku: ColumnOrName, total: ColumnOrName) -> Column:
+    """What each of the `bundle_parts` of `sku` costs, by a `total` that somebody typed.
+
+    A plain sku takes the total if it is a number, else 0. In a bundle only digits and dots count, so `EGP 90` is 90 and
+    a sign is lost. A total such as `100 + 50` is assigned by position: its empty parts are skipped, a part without an
+    amount costs 0, and spare amounts are cut off. Any other total is shared equally.
+    """
+    total, count = column(total), _part_count(sku)
+
+    def amount(text: Column) -> Column:
+        return number_or_zero(F.regexp_replace(text, "[^0-9.]+", "")).cast("double")
+
+    amounts = F.transform(F.filter(F.split(total, _BUNDLE_PATTERN), lambda part: strip(part) != ""), amount)
+    return (
+        F.when(~is_bundle(sku), F.array(number_or_zero(total).cast("double")))
+        .when(total.contains(_BUNDLE_SIGN), F.slice(F.concat(amounts, F.array_repeat(F.lit(0.0), count)), 1, count))
+        .otherwise(F.array_repeat(amount(total) / count, count))
+    )
+
+
 def bundle_parts(sku: ColumnOrName) -> Column:
     """The skus in `A + B`, stripped; a blank part is null."""
     return F.transform(F.split(sku, _BUNDLE_PATTERN), tidy)
@@ -94,7 +122,7 @@ def priced_lines(lines: ColumnOrName, rules: RuleBook) -> Column:
             product_type=line["product_type"],
             quantity=or_zero(line["quantity"]),
             item_total=_line_total(line["unit_price"], line["quantity"]).cast("double"),
-            is_bundle=line["sku"].contains(_BUNDLE_SIGN).eqNullSafe(True),
+            is_bundle=is_bundle(line["sku"]),
         ),
     )
 
@@ -106,8 +134,7 @@ def split_bundles(lines: ColumnOrName, rules: RuleBook) -> Column:
     """
 
     def parts(bundle: Column) -> Column:
-        skus = bundle_parts(bundle["sku"])
-        part_count = F.regexp_count(bundle["sku"], F.lit(_BUNDLE_PATTERN)) + 1
+        skus, part_count = bundle_parts(bundle["sku"]), _part_count(bundle["sku"])
         return F.transform(
             skus,
             lambda sku: _priced_line(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.functions import orders as order
-from cartwake.functions.classifiers import clean_tags, confirmation_status, payment_class, tagged_courier
+from cartwake.functions.classifiers import clean_tags, confirmation_status, payment_class, split_tags, tagged_courier
 from cartwake.functions.dates import clock_time, local_time, pickup_date, week_name, whole_days
 from cartwake.functions.identifiers import storefront_order_id
 from cartwake.functions.lines import final_price, gross_value
@@ -22,9 +22,15 @@ from cartwake.settings import DEFAULTS, Settings
 from cartwake.sources.catalog import read_rules, read_table
 
 
+def with_tag_list(orders: DataFrame) -> DataFrame:
+    """`orders` with their `tags` as a list, whether they came as one or as comma-separated text."""
+    return orders.withColumn("tags", split_tags("tags")) if ("tags", "string") in orders.dtypes else orders
+
+
 def with_order_id(versions: DataFrame) -> DataFrame:
-    """The versions that belong to an order, with its `order_id`."""
-    return versions.withColumn("order_id", storefront_order_id("order_name")).where("order_id IS NOT NULL")
+    """The versions that belong to an order, with its `order_id`, and their tags as a list."""
+    identified = with_tag_list(versions).withColumn("order_id", storefront_order_id("order_name"))
+    return identified.where("order_id IS NOT NULL")
 
 
 def current_versions(versions: DataFrame, tie_breakers: Sequence[str] = ("version_id",)) -> DataFrame:
@@ -114,8 +120,9 @@ def with_calendar(orders: DataFrame, settings: Settings) -> DataFrame:
 
 
 def with_confirmation(orders: DataFrame, rules: RuleBook) -> DataFrame:
-    """Clean the tags and add the confirmation that they tell."""
-    return orders.withColumn("tags", clean_tags("tags")).withColumn("confirmation", confirmation_status("tags", rules))
+    """Clean the tags, a list or comma-separated text, and add the confirmation that they tell."""
+    cleaned = with_tag_list(orders).withColumn("tags", clean_tags("tags"))
+    return cleaned.withColumn("confirmation", confirmation_status("tags", rules))
 
 
 def order_headers(spark: SparkSession, data_dir: str) -> DataFrame:

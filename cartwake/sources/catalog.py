@@ -4,11 +4,13 @@ A feed is the Parquet file or folder `<name>.parquet`. A stored table starts as
 lives in the versioned folder `<name>/` from its first load on.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cartwake.errors import MissingExportError
 from cartwake.rules import RuleBook
-from cartwake.schemas import FEEDS, STORED_TABLES
+from cartwake.schemas import FEEDS, STORED_TABLES, TEXT, record
 from cartwake.sinks.tables import Table
 from cartwake.sinks.versions import Version
 from cartwake.storage import Storage
@@ -27,11 +29,27 @@ def stored_table(spark: SparkSession, data_dir: str, name: str) -> Table:
     return Table(spark, f"{data_dir}/{name}", Version(paths=paths, schema=STORED_TABLES[name]))
 
 
+def feed_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
+    """A feed's declared schema. Its `tags` are a list, or text if that is how its files have them."""
+    declared, path = FEEDS[name], feed_path(data_dir, name)
+    if "tags" not in declared.names or not Storage(spark, path).exists(path):
+        return declared
+    try:
+        found = dict(spark.read.parquet(path).dtypes)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # No file has landed yet.
+        return declared
+    as_text = {"tags": TEXT} if found.get("tags") == "string" else {}
+    return record(**{field.name: field.dataType for field in declared} | as_text)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A feed or stored table under its declared schema."""
     if name in STORED_TABLES:
-        return stored_table(spark, data_dir, name).read()
-    return spark.read.schema(FEEDS[name]).parquet(feed_path(data_dir, name))
+        return stored_table(spark, data_dir, name).read().selectExpr(*STORED_TABLES[name].names)
+    return spark.read.schema(feed_schema(spark, data_dir, name)).parquet(feed_path(data_dir, name))
 
 
 def read_feed_as_found(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
