@@ -1,6 +1,6 @@
 """The read-only queries that can be published by name from the command line."""
 
-from cartwake.plans.deliveries import changes, reconciliation
+from cartwake.plans.deliveries import changes, reconciliation, returns
 from cartwake.plans.forecasts import demand
 from cartwake.plans.forecasts import parcels as parcel_models
 from cartwake.plans.insights import carriers, cash, customers, parcels, products, sales
@@ -48,6 +48,7 @@ _QUERIES = (
     picking.ordered_versus_picked,
     reconciliation.latest_order_per_awb,
     changes.delivery_report_changes,
+    returns.audit_returned_parcels,
     carriers.carrier_scorecard,
     carriers.hub_delivery_performance,
     carriers.failure_reason_ranking,
@@ -61,6 +62,7 @@ _QUERIES = (
     cash.cod_mismatches,
     order_insights.three_way_order_match,
     order_insights.order_funnel,
+    order_insights.order_lead_times,
     order_insights.suspected_duplicate_orders,
     sales.revenue_rollup,
     sales.discount_code_performance,

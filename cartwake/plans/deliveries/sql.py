@@ -15,7 +15,7 @@ from cartwake.functions.sql import (
     unless_blank,
 )
 from cartwake.plans.deliveries.published import DELIVERY_CELLS, ORDER_CELLS
-from cartwake.plans.shipping.sql import MERGED_SHIPMENTS
+from cartwake.plans.shipping.sql import MERGED_SHIPMENTS, repaired
 from cartwake.plans.storefront.sql import INCREMENTAL_ORDERS
 from cartwake.plans.warehouse.sql import MERGED_WAREHOUSE_ORDERS
 
@@ -134,3 +134,17 @@ QUALIFY awb IS NULL OR 1 = row_number() OVER (
     PARTITION BY awb ORDER BY report_date DESC, created_date DESC NULLS LAST, deliveries.place, sales.place
 )
 """
+
+RETURN_FINDINGS = f"""
+WITH booked AS (
+    SELECT {repaired("awb")} AS parcel, min(return_date) AS booked_date
+    FROM {_typed_sheet("Warehouse Shipping", ["awb"], schemas.record(return_date=schemas.DATE))}
+    WHERE parcel IS NOT NULL GROUP BY parcel
+)
+SELECT coalesce(stored.awb, parcel) AS awb, order_id, carrier, status, status_date, booked_date,
+    CASE WHEN stored.awb IS NULL THEN 'unknown_parcel' WHEN coalesce(status, '') != 'Returned' THEN 'not_reported'
+        WHEN parcel IS NULL THEN 'not_listed' WHEN booked_date IS NULL THEN 'not_booked' ELSE 'booked' END AS finding,
+    coalesce(booked_date, DATE '2026-08-03') - status_date AS days_waited
+FROM stored_shipments stored FULL JOIN booked ON stored.awb = parcel
+WHERE booked_date IS NOT NULL OR status = 'Returned'
+"""

@@ -1,4 +1,6 @@
-"""Orders across the three systems: gaps, the funnel, and double orders."""
+"""Orders across the three systems: gaps, the funnel, lead times, and double orders."""
+
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,3 +93,43 @@ def repeated_baskets(orders: DataFrame, within_days: int = 1) -> DataFrame:
 def suspected_duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the orders that repeat the same customer's basket within a day, before both are shipped."""
     return repeated_baskets(read_table(spark, data_dir, "stored_orders"))
+
+
+def lead_times(orders: DataFrame, warehouse: DataFrame, shipments: DataFrame) -> DataFrame:
+    """For each dated order that arrived, the days it spent in each stage, and the stage that took longest.
+
+    An order arrives with its first delivered outbound parcel, and left with its first outbound parcel of any status.
+    Parcels are reduced per order before any shuffle, so all three sides of the join have each order once.
+    """
+    arrival = "min(struct(status_date, awb, carrier)) FILTER (WHERE status = 'Delivered' AND status_date IS NOT NULL)"
+    parcels = outbound(shipments).groupBy("order_id").agg(*named(shipped="min(date_shipped)", arrival=arrival))
+    milestones = ["created_date", "picked", "shipped", "arrival.status_date"]
+    stages = dict(zip(("warehouse", "handover", "carrier"), pairwise(milestones), strict=True))
+    slowest = """
+        CASE
+            WHEN warehouse_days + handover_days + carrier_days IS NULL THEN NULL
+            WHEN warehouse_days >= greatest(handover_days, carrier_days) THEN 'warehouse'
+            ELSE IF(handover_days >= carrier_days, 'handover', 'carrier')
+        END
+    """
+    return (
+        orders.where("created_date IS NOT NULL")
+        .select("order_id", "created_date")
+        .join(parcels.where("arrival IS NOT NULL"), "order_id")
+        .join(warehouse.selectExpr("order_id", "date(scheduled_at) AS picked"), "order_id", "left")
+        .select(
+            "order_id",
+            "created_date",
+            "arrival.awb",
+            "arrival.carrier",
+            *(days_between(*ends).alias(f"{stage}_days") for stage, ends in stages.items()),
+            days_between(milestones[0], milestones[-1]).alias("total_days"),
+        )
+        .withColumn("slowest_stage", F.expr(slowest))
+    )
+
+
+def order_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each buyer's wait from order to door, and show whether warehouse, handover or carrier took longest."""
+    tables = ("stored_orders", "warehouse_orders", "stored_shipments")
+    return lead_times(*(read_table(spark, data_dir, name) for name in tables))

@@ -316,3 +316,22 @@ SELECT failures.carrier, {tidied("failures.problem_reason")} AS reason, count(DI
     coalesce(sum(resent.cod_value) FILTER (resent.status = 'Delivered'), 0)::DOUBLE AS cod_collected
 FROM failures LEFT JOIN resent ON follows = failures.awb GROUP BY 1, 2
 """
+
+LEAD_TIMES = f"""
+WITH arrivals AS (
+    SELECT DISTINCT ON (order_id) order_id, awb, carrier, status_date AS delivered
+    FROM {_OUTBOUND} WHERE status = 'Delivered' AND status_date IS NOT NULL ORDER BY status_date, awb
+),
+stages AS (
+    SELECT order_id, created_date, arrivals.awb, arrivals.carrier, scheduled_at::DATE - created_date AS warehouse_days,
+        shipped - scheduled_at::DATE AS handover_days, delivered - shipped AS carrier_days,
+        delivered - created_date AS total_days, [warehouse_days, handover_days, carrier_days] AS days
+    FROM stored_orders JOIN arrivals USING (order_id) LEFT JOIN warehouse_orders USING (order_id)
+        JOIN (SELECT order_id, min(date_shipped) AS shipped FROM {_OUTBOUND} GROUP BY 1) USING (order_id)
+    WHERE created_date IS NOT NULL
+)
+SELECT * EXCLUDE (days),
+    IF(list_count(days) = 3, ['warehouse', 'handover', 'carrier'][list_position(days, list_max(days))], NULL)
+        AS slowest_stage
+FROM stages
+"""

@@ -84,7 +84,7 @@ GROUP BY phone
 """
 
 
-def _repaired(text: str) -> str:
+def repaired(text: str) -> str:
     expanded = rf"""coalesce(
         floor(try_cast(nullif(regexp_extract({trimmed(text)}, '^\d+(\.\d+)?[eE]\+\d+$'), '') AS DECIMAL(38,
             20)))::VARCHAR,
@@ -95,7 +95,7 @@ def _repaired(text: str) -> str:
 
 REPAIRED_AWBS = f"""
 SELECT *, coalesce(awb IN (SELECT awb FROM stored_shipments), false) AS is_stored
-FROM (SELECT file_id, row_no, awb AS raw_awb, {_repaired("awb")} AS awb FROM carrier_rows)
+FROM (SELECT file_id, row_no, awb AS raw_awb, {repaired("awb")} AS awb FROM carrier_rows)
 """
 
 
@@ -286,7 +286,7 @@ WITH cells AS (
 ),
 typed AS (
     SELECT * REPLACE (
-        {_repaired("awb")} AS awb, {_repaired("return_awb")} AS return_awb,
+        {repaired("awb")} AS awb, {repaired("return_awb")} AS return_awb,
         {report_day("date_shipped")}::DATE AS date_shipped, {report_day("status_date")}::DATE AS status_date
     ) FROM cells
 )
