@@ -23,16 +23,21 @@ from cartwake.plans.deliveries.runs import Stages, run_full_refresh, run_shippin
 from cartwake.plans.shipping.loads import backfill_from_folder
 from cartwake.plans.shipping.sheets import load_workbook_folder, read_workbook_folder
 from cartwake.plans.storefront.loads import load_order_versions, load_pages
+from cartwake.plans.storefront.order_sheets import load_order_sheets
 from cartwake.plans.storefront.snapshot import export_flat_lines, rebuild_line_table
 from cartwake.plans.warehouse.consolidation import load_warehouse_orders
 from cartwake.plans.warehouse.desk import republish_sheets, run_erp_day
+from cartwake.plans.warehouse.exports import FEED_PREFIXES, newest_exports
+from cartwake.plans.warehouse.pick_sheets import write_pick_sheets
 from cartwake.plans.warehouse.workbooks import load_erp_folder, read_erp_folder
 from cartwake.schemas import SHEET_ROWS, TABLE_KEYS
 from cartwake.session import build_session
 from cartwake.settings import DEFAULTS, Settings
 from cartwake.sources.database import Database
-from cartwake.sources.order_pages import read_page_folder
-from cartwake.streaming.orders import follow_hourly_activity, follow_order_pages, follow_order_versions
+from cartwake.sources.folders import read_folder
+from cartwake.sources.page_files import read_page_folder
+from cartwake.streaming.orders import follow_hourly_activity, follow_order_versions
+from cartwake.streaming.pages import follow_order_pages, run_live_storefront
 from cartwake.streaming.runner import Pace
 from cartwake.streaming.shipments import follow_shipment_status, follow_tracking_matches
 from cartwake.workspace import Workspace
@@ -107,6 +112,16 @@ def _load_pages(workspace: Workspace, args: argparse.Namespace) -> None:
     load_pages(workspace, args.start)
 
 
+def _live_orders(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Keep the order table current from a folder of raw API pages, resuming where the last run stopped."""
+    run_live_storefront(workspace, args.folder, args.table, args.progress, _pace(args))
+
+
+def _order_sheets(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Turn a folder of all-text order sheets (OrderID, SKU, Item Total, Tags) into a table of priced lines."""
+    load_order_sheets(workspace, args.folder)
+
+
 def _export_lines(workspace: Workspace, args: argparse.Namespace) -> None:
     """Export recent orders as CSV, one row per line item."""
     export_flat_lines(workspace, args.start, args.applies_to)
@@ -129,7 +144,18 @@ def _review(workspace: Workspace, args: argparse.Namespace) -> None:
 
 def _erp_day(workspace: Workspace, args: argparse.Namespace) -> None:
     """Republish the review and pick sheets from a folder of raw ERP workbooks, keeping what people typed into them."""
-    run_erp_day(workspace, args.folder)
+    run_erp_day(workspace, args.folder, args.subfolders)
+
+
+def _pick_sheets(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Write the pick list into every shared pick sheet, keeping its titles, remarks and layout."""
+    write_pick_sheets(workspace)
+
+
+def _newest_exports(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Report the newest transfer and sales export in a raw drop folder and in each of its subfolders."""
+    files = read_folder(workspace.spark, args.folder, subfolders=True)
+    workspace.report("newest_exports").publish(newest_exports(files, list(FEED_PREFIXES)))
 
 
 def _load_erp(workspace: Workspace, args: argparse.Namespace) -> None:
@@ -152,7 +178,10 @@ def _refresh(workspace: Workspace, args: argparse.Namespace) -> None:
 
 def _stream(workspace: Workspace, args: argparse.Namespace) -> None:
     """Keep a table current from a feed, resuming where the last run stopped."""
-    _STREAMS[args.name](workspace, Pace(args.every, args.files_per_batch))
+    if args.followed_folder and args.name != "order-pages":
+        raise InputError("only the stream order-pages can follow a folder of pages")
+    source = {"folder": args.followed_folder} if args.followed_folder else {}
+    _STREAMS[args.name](workspace, _pace(args), **source)
 
 
 def _report(workspace: Workspace, args: argparse.Namespace) -> None:
@@ -174,6 +203,10 @@ def _pull_table(workspace: Workspace, args: argparse.Namespace) -> None:
     pull_table(workspace, args.name, _database(args), args.table, args.date_columns)
 
 
+def _pace(args: argparse.Namespace) -> Pace:
+    return Pace(args.every, args.files_per_batch, args.versions_kept)
+
+
 def _database(args: argparse.Namespace) -> Database:
     properties = json.loads(args.connection.read_text())
     return Database(properties.pop("url", ""), properties)
@@ -209,6 +242,12 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--sheets", nargs="+", help="Parquet cell grids to read in place of published_sheets")
         return job
 
+    def add_pace(job: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        job.add_argument("--every", help="keep running and look for new files at this interval, such as '1 minute'")
+        job.add_argument("--files-per-batch", type=int)
+        job.add_argument("--versions-kept", type=int, default=Pace.versions_kept, help="of those that this run writes")
+        return job
+
     def add_database(job: argparse.ArgumentParser) -> argparse.ArgumentParser:
         job.add_argument("name", choices=TABLE_KEYS)
         job.add_argument("table", help="the table in the database, which has the same key")
@@ -221,20 +260,28 @@ def _parser() -> argparse.ArgumentParser:
     add(_backfill).add_argument("folder")
     add_start(add(_load_orders), required=False)
     add_start(add(_load_pages, "page"), required=True)
+    live = add_pace(add(_live_orders))
+    live.add_argument("folder")
+    live.add_argument("--table", default="stored_orders")
+    live.add_argument("--progress", help="the folder that remembers which pages were read")
+    add(_order_sheets).add_argument("folder")
     export = add_start(add(_export_lines), required=True)
     export.add_argument("--applies-to", choices=("created_at", "updated_at"), default="updated_at")
     add(_line_table)
     add(_load_warehouse, "erp").add_argument("--fill-down", action="store_true", help="attach continuation lines")
     add(_review, "erp")
-    add_sheets(add(_erp_day)).add_argument("folder")
+    erp_day = add_sheets(add(_erp_day))
+    erp_day.add_argument("folder")
+    erp_day.add_argument("--subfolders", action="store_true", help="take each subfolder as a drop folder too")
+    add_sheets(add(_pick_sheets, "erp"))
+    add(_newest_exports).add_argument("folder")
     add(_load_erp).add_argument("folder")
     followed = add_sheets(add(_order_deliveries))
     followed.add_argument("--from-sheets", action="store_true", help="keep what people added to them")
     add_start(add(_refresh, "carrier", "erp"), required=False)
-    stream = add(_stream)
+    stream = add_pace(add(_stream))
     stream.add_argument("name", choices=_STREAMS)
-    stream.add_argument("--every", help="keep running and look for new files at this interval, such as '1 minute'")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--page-folder", dest="followed_folder", help="follow raw pages here in place of the feed")
     report = add(_report)
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     report.add_argument("--strict", action="store_true", help="let a check fail on what it finds")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartwake.errors import InputError
 from cartwake.functions.dates import moment
-from cartwake.operators.columns import amounts_as_double, filter_since
+from cartwake.operators.columns import amounts_as_double, conform, filter_since
 from cartwake.plans.storefront.orders import current_versions
 from cartwake.plans.storefront.pages import PAGE_ORDER, orders_on_pages
 from cartwake.plans.storefront.snapshot import publish_order_rows
@@ -40,7 +40,9 @@ def bookmark(orders: DataFrame, overlap: timedelta) -> datetime:
 
 
 def _merge_orders(workspace: Workspace, orders: DataFrame, start: datetime) -> OrderLoad:
-    table, batch = workspace.table("stored_orders"), publish_order_rows(workspace, orders)
+    table = workspace.table("stored_orders")
+    # A row is replaced whole, so it also loses the page that a stream may have noted on it.
+    batch = conform(publish_order_rows(workspace, orders), table.current().schema)
     return OrderLoad(start, table.upsert(batch, ["order_id"], newer_by=["updated_at"], action="action"))
 
 

@@ -238,7 +238,7 @@ QUALIFY row_number() OVER history > 1 AND old_value IS DISTINCT FROM new_value
 """
 
 
-def _merged_orders(batch: str) -> str:
+def merged_orders(batch: str) -> str:
     return f"""
     WITH accepted AS (
         SELECT batch.*, IF(stored.order_id IS NULL, 'inserted', 'updated') AS action
@@ -254,7 +254,7 @@ def _merged_orders(batch: str) -> str:
 _BOOKMARK = "(SELECT max(updated_at) - INTERVAL 5 MINUTE FROM stored_orders)"
 
 INCREMENTAL_ORDERS = f"""
-SELECT *, {_BOOKMARK} AS bookmark FROM ({_merged_orders(f"SELECT * FROM ({SNAPSHOT}) WHERE updated_at >= {_BOOKMARK}")})
+SELECT *, {_BOOKMARK} AS bookmark FROM ({merged_orders(f"SELECT * FROM ({SNAPSHOT}) WHERE updated_at >= {_BOOKMARK}")})
 """
 
 _PAGES = """(
@@ -335,4 +335,8 @@ FROM {PAGE_VERSIONS} WHERE updated_at >= TIMESTAMP '2026-08-01'
 
 _PAGE_BATCH = _from_steps("SELECT * FROM flat_orders WHERE updated_at >= TIMESTAMP '2026-08-01'", CURRENT_PAGE_ORDERS)
 
-ORDERS_FROM_PAGES = f"SELECT * EXCLUDE (action) FROM ({_merged_orders(_PAGE_BATCH)})"
+ORDERS_FROM_PAGES = f"SELECT * EXCLUDE (action) FROM ({merged_orders(_PAGE_BATCH)})"
+
+ROWS_FROM_ALL_PAGES = _from_steps(
+    "FROM flat_orders JOIN (SELECT order_id, page_id FROM current_orders) USING (order_id)", CURRENT_PAGE_ORDERS
+)

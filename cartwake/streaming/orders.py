@@ -1,4 +1,4 @@
-"""Streams over the storefront's order versions and API pages. Their only state is the tables they keep."""
+"""Streams over the storefront's order versions. Their only state is the tables they keep."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,48 +6,24 @@ from pyspark.sql import functions as F
 from cartwake.operators.columns import amounts_as_double, named
 from cartwake.operators.skew import skew_join
 from cartwake.plans.storefront.orders import current_versions, with_order_id
-from cartwake.plans.storefront.pages import PAGE_ORDER, parse_once
 from cartwake.plans.storefront.snapshot import order_rows
 from cartwake.session import materialize
 from cartwake.settings import DEFAULTS, Settings
 from cartwake.sizing import reusable
-from cartwake.sources.order_pages import failed_pages, page_orders
 from cartwake.streaming.runner import CATCH_UP, Pace, feed_stream, run_stream
 from cartwake.workspace import Workspace
 
 
 def follow_order_versions(workspace: Workspace, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep the table `live_orders`: each order's flat row, from its current version."""
-    rules, table = workspace.rules, workspace.table("live_orders")
 
-    def apply_batch(versions: DataFrame) -> None:
-        rows = order_rows(current_versions(versions), rules, workspace.settings, "version_id")
-        table.upsert(rows, ["order_id"], newer_by=["updated_at", "version_id"])
+    def apply_batch(batch_space: Workspace, versions: DataFrame) -> None:
+        rows = order_rows(current_versions(versions), batch_space.rules, batch_space.settings, "version_id")
+        batch_space.table("live_orders").upsert(rows, ["order_id"], newer_by=["updated_at", "version_id"])
 
     return run_stream(workspace, "live_orders", feed_stream(workspace, "order_versions", pace), apply_batch, pace)
 
 
-def follow_order_pages(workspace: Workspace, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep the table `live_page_orders` of each order's newest state, and `quarantined_pages` of failed pages."""
-
-    def apply_batch(pages: DataFrame) -> None:
-        parsed = parse_once(pages)
-        workspace.table("quarantined_pages").upsert(failed_pages(parsed), ["page_id"])
-        states = current_versions(page_orders(parsed).where("updated_at IS NOT NULL"), PAGE_ORDER).selectExpr(
-            "order_id",
-            *PAGE_ORDER,
-            "updated_at",
-            "cancelled_at",
-            "fulfillment_status",
-            "financial_status",
-            "total_price",
-            "bigint(zeroifnull(array_size(line_items))) AS line_count",
-        )
-        workspace.table("live_page_orders").upsert(states, ["order_id"], newer_by=["updated_at", *PAGE_ORDER])
-
-    return run_stream(workspace, "live_page_orders", feed_stream(workspace, "order_pages", pace), apply_batch, pace)
-
-
 def follow_hourly_activity(workspace: Workspace, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep the table `hourly_orders`: distinct updates and orders per UTC hour and channel.
 
@@ -55,10 +31,11 @@ def follow_hourly_activity(workspace: Workspace, pace: Pace = CATCH_UP) -> DataF
     and the hours that a batch touches are counted again from there. That table is kept in the order of
     its hours, so only the files with those hours are read.
     """
-    update, history = ["order_id", "updated_at", "source_name"], workspace.table("order_updates")
+    update = ["order_id", "updated_at", "source_name"]
     hour_start = F.expr("CAST(date(updated_at) AS timestamp_ntz) + make_dt_interval(0, hour(updated_at))")
 
-    def apply_batch(versions: DataFrame) -> None:
+    def apply_batch(batch_space: Workspace, versions: DataFrame) -> None:
+        history = batch_space.table("order_updates")
         new = with_order_id(versions).groupBy(*update).agg(*named(cancelled="count(cancelled_at) > 0"))
         new = materialize(new.withColumn("hour_start", hour_start), "updates")
         # An update that any copy shows as cancelled stays cancelled.
@@ -71,7 +48,7 @@ def follow_hourly_activity(workspace: Workspace, pace: Pace = CATCH_UP) -> DataF
             .groupBy("hour_start", "source_name")
             .agg(*named(updates="sum(updates)", order_count="count(*)", cancelled_orders="count_if(cancelled)"))
         )
-        workspace.table("hourly_orders").upsert(counts, ["hour_start", "source_name"], match_nulls=True)
+        batch_space.table("hourly_orders").upsert(counts, ["hour_start", "source_name"], match_nulls=True)
 
     return run_stream(workspace, "hourly_orders", feed_stream(workspace, "order_versions", pace), apply_batch, pace)
 
@@ -81,11 +58,6 @@ def stream_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return amounts_as_double(follow_order_versions(Workspace.trial(spark, data_dir, settings)))
 
 
-def stream_order_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take in raw API pages as a stream, keeping each order's newest state and quarantining failed pages."""
-    return follow_order_pages(Workspace.trial(spark, data_dir)).drop("position")
-
-
 def stream_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count order activity per hour and channel from the update stream, ignoring redelivered versions."""
     return follow_hourly_activity(Workspace.trial(spark, data_dir))

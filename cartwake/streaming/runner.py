@@ -1,11 +1,12 @@
-"""Reading a feed as a stream and applying it batch by batch."""
+"""Reading a feed as a stream and applying it batch by batch, for as long as it takes."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from cartwake.schemas import FEEDS
+from cartwake.session import scratch_scope
+from cartwake.sources.catalog import feed_schema
 from cartwake.workspace import Workspace
 
 
@@ -17,6 +18,8 @@ class Pace:
     every: str | None = None
     # The most files of a feed in one batch.
     files_per_batch: int | None = None
+    # How many of its own versions of each table a run keeps. A reader has that many batches in which to finish.
+    versions_kept: int = 10
 
 
 CATCH_UP = Pace()
@@ -24,7 +27,7 @@ CATCH_UP = Pace()
 
 def feed_stream(workspace: Workspace, name: str, pace: Pace) -> DataFrame:
     """A feed's Parquet files, as they land, under its declared schema."""
-    reader = workspace.spark.readStream.schema(FEEDS[name])
+    reader = workspace.spark.readStream.schema(feed_schema(workspace.spark, workspace.data_dir, name))
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # As a pattern, the path may name a single file as well as a folder.
@@ -32,15 +35,28 @@ def feed_stream(workspace: Workspace, name: str, pace: Pace) -> DataFrame:
 
 
 def run_stream(
-    workspace: Workspace, name: str, stream: DataFrame, apply_batch: Callable[[DataFrame], object], pace: Pace
+    workspace: Workspace,
+    name: str,
+    stream: DataFrame,
+    apply_batch: Callable[[Workspace, DataFrame], object],
+    pace: Pace,
+    progress: str | None = None,
 ) -> DataFrame:
     """Give `apply_batch` each batch of new or changed rows, and return the table `name` that it maintains.
 
-    Progress is saved in the workspace under that name, so a later run goes on where this one stopped.
+    Progress is saved in the folder `progress`, by default in the workspace under that name, so a later run goes on
+    where this one stopped. However long it runs, it leaves nothing behind per batch: each batch's scratch is removed
+    when the batch ends, and the tables of the workspace that it is given drop the run's older versions.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply_batch(batch))
+    workspace = replace(workspace, versions_kept=pace.versions_kept)
+
+    def in_own_scratch(batch: DataFrame, _: int) -> None:
+        with scratch_scope(workspace.spark):
+            apply_batch(workspace, batch)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(in_own_scratch)
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", f"{workspace.output_dir}/progress/{name}").start()
+    query = writer.option("checkpointLocation", progress or f"{workspace.output_dir}/progress/{name}").start()
     try:
         query.awaitTermination()
     finally:
@@ -48,5 +64,5 @@ def run_stream(
     table = workspace.table(name)
     if not table.current().number:
         # Nothing has landed yet; an empty batch creates the table.
-        apply_batch(workspace.spark.createDataFrame([], stream.schema))
+        in_own_scratch(workspace.spark.createDataFrame([], stream.schema), 0)
     return table.read()

@@ -38,8 +38,11 @@ def follow_shipment_status(workspace: Workspace, pace: Pace = CATCH_UP) -> DataF
         .transform(with_common_status, workspace.rules)
         .selectExpr("awb", "carrier", "last.file_id", "status", "sightings", "had_problem")
     )
-    table = workspace.table("status_board")
-    return run_stream(workspace, "status_board", board, lambda changed: table.upsert(changed, ["awb"]), pace)
+
+    def apply_batch(batch_space: Workspace, changed: DataFrame) -> None:
+        batch_space.table("status_board").upsert(changed, ["awb"])
+
+    return run_stream(workspace, "status_board", board, apply_batch, pace)
 
 
 def follow_tracking_matches(workspace: Workspace, pace: Pace = CATCH_UP) -> DataFrame:
@@ -60,9 +63,9 @@ def follow_tracking_matches(workspace: Workspace, pace: Pace = CATCH_UP) -> Data
         .agg(*named(announced_at="min(updated_at)", carrier_reports="count(file_id)", first_file_id="min(file_id)"))
     )
 
-    def apply_batch(changed: DataFrame) -> None:
+    def apply_batch(batch_space: Workspace, changed: DataFrame) -> None:
         changed = materialize(changed, "tracking-facts")
-        history = workspace.table("tracking_facts")
+        history = batch_space.table("tracking_facts")
         history.upsert(changed, ["awb", "order_id"], match_nulls=True)
         facts = history.read_near(changed, "awb")
         announcements = facts.where("order_id IS NOT NULL").select("awb", "order_id", "announced_at")
@@ -71,7 +74,7 @@ def follow_tracking_matches(workspace: Workspace, pace: Pace = CATCH_UP) -> Data
         matches = skew_join(announcements, touched, ["awb"], spread_by=["order_id"], how="inner").selectExpr(
             "order_id", "awb", "announced_at", "zeroifnull(carrier_reports) AS carrier_reports", "first_file_id"
         )
-        workspace.table("tracking_matches").upsert(matches, ["order_id", "awb"])
+        batch_space.table("tracking_matches").upsert(matches, ["order_id", "awb"])
 
     return run_stream(workspace, "tracking_matches", totals, apply_batch, pace)
 

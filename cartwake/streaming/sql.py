@@ -2,7 +2,14 @@
 
 from cartwake.functions.sql import stored_key, tidied, trimmed
 from cartwake.plans.shipping.sql import ROUTED_ROWS, common_status
-from cartwake.plans.storefront.sql import CURRENT_ORDERS, CURRENT_PAGE_ORDERS, SNAPSHOT, VERSIONS
+from cartwake.plans.storefront.sql import (
+    CURRENT_ORDERS,
+    CURRENT_PAGE_ORDERS,
+    ROWS_FROM_ALL_PAGES,
+    SNAPSHOT,
+    VERSIONS,
+    merged_orders,
+)
 
 LIVE_ORDERS = f"SELECT flat.*, version_id FROM ({SNAPSHOT}) flat JOIN {CURRENT_ORDERS} USING (order_id)"
 
@@ -12,6 +19,8 @@ SELECT order_id, page_id, updated_at, cancelled_at, fulfillment_status, financia
 FROM {CURRENT_PAGE_ORDERS}
 """
 
+LIVE_STORED_ORDERS = f"SELECT * EXCLUDE (action) FROM ({merged_orders(ROWS_FROM_ALL_PAGES)})"
+
 HOURLY_ORDERS = f"""
 SELECT date_trunc('hour', updated_at) AS hour_start, source_name, count(DISTINCT (order_id, updated_at)) AS updates,
     count(DISTINCT order_id) AS order_count,

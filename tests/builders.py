@@ -72,7 +72,7 @@ SHEET_HEADERS = {
     "sale": {"Order Reference": "order_reference", "Order Date": "order_date", "Phone": "phone"},
     "Shopify Data": {"OrderID": "order_id", "Created Date": "created_date", "Final Order Price": "final_price"},
     "Warehouse Shipping": {"OrderID": "order_id", "Date": "report_date", "AWB": "awb"}
-    | {"Transit Days": "transit_days", "Escalation - OPS": "escalation"},
+    | {"Transit Days": "transit_days", "Escalation - OPS": "escalation", "Return Date": "return_date"},
     "review": {"Source Document": "entry", "Revision Completed": "note"},
 }
 HEADER_RULES = [

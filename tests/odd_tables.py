@@ -119,7 +119,7 @@ def _version(draw: _Draw, version_id: int) -> dict:
     def item() -> dict | None:
         names = {"name": draw.text(), "title": draw.text(), "sku": draw.text(SKUS), "product_type": draw.text()}
         counts = {"quantity": draw.maybe([0, 1, 2]), "current_quantity": draw.maybe([0, 1, 3, -1, None])}
-        return draw.maybe([{**names, **counts, "unit_price": draw.text(NUMBERS)}])
+        return draw.maybe([names | counts | dict.fromkeys(("unit_price", "discounted_total"), draw.text(NUMBERS))])
 
     def fulfillment() -> dict | None:
         tracking = draw.some(lambda: draw.maybe([{"number": draw.text(AWBS + ODD_AWBS), "company": draw.text()}]))
@@ -190,7 +190,7 @@ def _published_sheet(draw: _Draw) -> tuple[str, list]:
     name = draw.choice(["Shopify Data", "Warehouse Shipping"] * 2 + ["review", "pick", "Pick"])
     days = [*ERP_TIMES, "2026-03-09", "2025-03-01", "2025-02-28"]
     values = {"OrderID": ORDER_IDS[:12], "AWB": AWBS[:15], "Created Date": days, "Date": days}
-    values |= {"Final Order Price": NUMBERS, "Transit Days": NUMBERS}
+    values |= {"Final Order Price": NUMBERS, "Transit Days": NUMBERS, "Return Date": days, "A": PRODUCTS}
     known = [*SHEET_HEADERS.get(name, "ABCDEF"), "Other"]
     headers = draw.sample(known, len(known) - draw.choice([0, 0, 1])) + [draw.choice(known)]
 

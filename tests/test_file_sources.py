@@ -10,6 +10,7 @@ from decimal import Decimal
 
 import pytest
 
+from cartwake.cli import main
 from cartwake.errors import InputError, MissingColumnsError, MissingExportError
 from cartwake.plans.shipping import sql
 from cartwake.plans.shipping.loads import (
@@ -64,6 +65,31 @@ def test_raw_files_are_numbered_by_age_and_empty_ones_are_seen(spark, drop):
     assert rows_of(cells.rows, "file_id", "cells") == [(1, ["z"])]
 
 
+def test_many_files_are_listed_by_a_task_and_numbered_across_partitions(spark, drop, configure, monkeypatch):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    names = [f"{number}.csv" for number in random.Random(1).sample(range(12_000), 12_000)]
+    folder = drop(dict.fromkeys(names, b""))
+    with monkeypatch.context() as patch:
+        patch.setattr(os, "scandir", None)
+        files = read_folder(spark, folder)
+    assert rows_of(files, "file_id", "file_name") == list(enumerate(names, 1))
+
+
+def test_the_newest_exports_are_found_in_a_tree_of_drop_folders(workspace_with, tmp_path):
+    workspace, root, older = workspace_with(), tmp_path / "erp", TRANSFER_FILE.replace(".xlsx", " (1).xlsx")
+    files = [older, TRANSFER_FILE, f"~${TRANSFER_FILE}", f"north/{older}", f"south/2026/{SALES_FILE}", f".bin/{older}"]
+    for age, name in enumerate(files):
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).touch()
+        os.utime(root / name, (age, age))
+    assert main(["newest-exports", workspace.data_dir, str(root), "--output", workspace.output_dir]) == 0
+    assert rows_of(workspace.report("newest_exports").read(), "folder", "file_name", "modified_at", "candidates") == [
+        (str(root), TRANSFER_FILE, "1970-01-01 00:00:01", "2"),
+        (f"{root}/north", older, "1970-01-01 00:00:03", "1"),
+        (f"{root}/south/2026", SALES_FILE, "1970-01-01 00:00:04", "1"),
+    ]
+
+
 def test_a_missing_folder_is_refused(spark, tmp_path):
     with pytest.raises(MissingExportError):
         read_folder(spark, str(tmp_path / "nowhere"))

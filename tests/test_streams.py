@@ -8,7 +8,8 @@ from pyspark.errors import StreamingQueryException
 from cartwake.operators.columns import amounts_as_double
 from cartwake.sinks.tables import Table
 from cartwake.streaming import sql
-from cartwake.streaming.orders import follow_hourly_activity, follow_order_pages, follow_order_versions
+from cartwake.streaming.orders import follow_hourly_activity, follow_order_versions
+from cartwake.streaming.pages import follow_order_pages
 from cartwake.streaming.runner import Pace
 from cartwake.streaming.shipments import follow_shipment_status, follow_tracking_matches
 from cartwake.workspace import Workspace
