@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartwake.llm.bpe import BytePairCodec, encode_texts
 from cartwake.llm.decontamination import find_benchmark_hits
 from cartwake.llm.exact_dedup import group_exact_copies, lower_ascii
+from cartwake.llm.fill_in_middle import restored_text, transform_for_infilling
 from cartwake.llm.guess_cost import Guesser
 from cartwake.llm.html_extraction import extract_main_text, find_templates
 from cartwake.llm.language_id import fit_language_model, identify_languages
@@ -18,9 +19,19 @@ from cartwake.llm.quality import fit_quality_model, score_quality
 from cartwake.llm.secret_scan import KINDS, find_secrets, frequent_words
 from cartwake.llm.simhash import group_near_copies
 from cartwake.llm.substring_dedup import remove_repeated_passages
+from cartwake.llm.url_filter import ALLOW, BLOCK, alias_links, judge_urls, url_rules
 from cartwake.session import scratch_path
 from cartwake.sources.catalog import feed_path
 
+# The verdict, host and path of each rule by which the pages are judged.
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(feed_path(data_dir, name))
@@ -128,3 +139,24 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_corpus_table(spark, data_dir, "pages")
     extracted = extract_main_text(pages, find_templates(pages)).withColumn("n_chars", F.length("text").cast("long"))
     return extracted.select("page_id", "url", "text", "n_chars", "n_template_blocks")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked: by its own address, or else by the addresses that it is an alias of."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    judged = judge_urls(pages, url_rules(spark, URL_RULES), alias_links(pages))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "alias_group", "blocked_by")
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut for filling in its middle, with digests of the result and of the text restored."""
+    moved = transform_for_infilling(read_corpus_table(spark, data_dir, "documents"), seed=7, fim_percent=100)
+    return moved.select(
+        "doc_id",
+        F.col("n_lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        _sha256("fim_text").alias("output_sha256"),
+        _sha256(restored_text()).alias("restored_sha256"),
+    )

@@ -1,4 +1,4 @@
-"""What three of the corpus queries return, stated for DuckDB. The tests compare the queries with these."""
+"""What five of the corpus queries return, stated for DuckDB. The tests compare the queries with these."""
 
 _LOWER_TEXT = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
@@ -44,3 +44,39 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
+
+# For pages that name no alias.
+URL_VERDICTS_BY_RULE = r"""
+WITH rules(verdict, domain, start) AS (VALUES
+    ('allow', 'com', '/'), ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),
+    ('block', 'net', '/es/'), ('block', 'net', '/fr/')),
+parts AS (
+    SELECT page_id, translate(part.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host, part.path
+    FROM (SELECT *, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS part FROM pages))
+SELECT DISTINCT ON (page_id) page_id, host, path, domain || start AS rule, coalesce(verdict, 'allow') AS verdict,
+       NULL::VARCHAR AS alias_group, NULL::VARCHAR AS blocked_by
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, start)
+ORDER BY length(rule) DESC
+"""
+
+INFILLING_DIGESTS = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+           [('0x' || sha256('7:' || doc_id)[place:place + 7])::BIGINT FOR place IN [1, 9, 17, 25]] AS draws
+    FROM documents),
+cut AS (
+    SELECT *, list_sort([draws[1] % (n + 1), draws[2] % (n + 1)]) AS cuts,
+           CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+                WHEN draws[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form,
+           coalesce(array_to_string(lines[:cuts[1]], ''), '') AS head,
+           coalesce(array_to_string(lines[cuts[1] + 1:cuts[2]], ''), '') AS middle,
+           coalesce(array_to_string(lines[cuts[2] + 1:], ''), '') AS tail
+    FROM drawn)
+SELECT doc_id, n, form, IF(form = 'plain', NULL, length(head)) AS prefix_chars,
+       IF(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cartwake.llm.bpe import BytePairCodec, encode_texts
 from cartwake.llm.decontamination import drop_contaminated, find_benchmark_hits
 from cartwake.llm.exact_dedup import drop_exact_copies, group_exact_copies
+from cartwake.llm.fill_in_middle import transform_for_infilling
 from cartwake.llm.html_extraction import extract_main_text, find_templates
 from cartwake.llm.language_id import fit_language_model, identify_languages, keep_identified
 from cartwake.llm.packing import read_packed, write_packed
@@ -16,10 +17,12 @@ from cartwake.llm.quality import fit_quality_model, score_quality
 from cartwake.llm.secret_scan import find_secrets
 from cartwake.llm.simhash import drop_near_copies
 from cartwake.llm.substring_dedup import remove_repeated_passages
+from cartwake.llm.url_filter import alias_links, drop_blocked, judge_urls, url_rules
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 RESULT_NAMES = ["SCORE", "kept", "keep_id", "n_words", "clean_text", "item_ids", "token_ids", "secrets", "fingerprint"]
-WORKING_NAMES = ["id", "row", "input_0", "a.b `c`"]
+RESULT_NAMES += ["Host", "path", "rule", "verdict", "form", "fim_text"]
+WORKING_NAMES = ["id", "address", "_address", "row", "input_0", "a.b `c`"]
 WORKING_NAMES += ["_result", "_results", "_found", "_salt", "_size", "_host", "_place"]
 
 
@@ -27,6 +30,10 @@ def benchmark(docs):
     return docs.sparkSession.createDataFrame([(1, prose(1, 12))], "item_id long, text string")
 
 
+def rules_and_links(docs):
+    return url_rules(docs.sparkSession, [("block", "a.example", "/2")]), alias_links(docs, html="text")
+
+
 ANNOTATORS = {
     "benchmark hits": lambda docs: find_benchmark_hits(docs, benchmark(docs)),
     "exact copies": group_exact_copies,
@@ -36,9 +43,12 @@ ANNOTATORS = {
     "secrets": find_secrets,
     "languages": lambda docs: identify_languages(docs, fit_language_model(docs)),
     "main text": lambda docs: extract_main_text(docs, find_templates(docs, html="text"), html="text"),
+    "url verdicts": lambda docs: judge_urls(docs, *rules_and_links(docs)),
+    "infilling": transform_for_infilling,
 }
 FILTERS = {
     "decontaminate": lambda docs: drop_contaminated(docs, benchmark(docs)),
+    "drop blocked": lambda docs: drop_blocked(docs, *rules_and_links(docs)),
     "drop exact copies": drop_exact_copies,
     "drop near copies": drop_near_copies,
     "keep identified": lambda docs: keep_identified(docs, fit_language_model(docs)),

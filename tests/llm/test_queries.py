@@ -27,12 +27,14 @@ def rows_of(data_dir, name):
         (queries.benchmark_contamination, sql.BENCHMARK_HITS),
         (queries.exact_duplicates, sql.EQUAL_TEXTS),
         (queries.repeated_passages, sql.TEXTS_WITHOUT_REPEATS),
+        (queries.url_verdicts, sql.URL_VERDICTS_BY_RULE),
+        (queries.infilling_texts, sql.INFILLING_DIGESTS),
     ],
-    ids=["benchmark hits", "equal texts", "repeats"],
+    ids=["benchmark hits", "equal texts", "repeats", "url verdicts", "infilling"],
 )
 def test_query_equals_its_sql(spark, corpus_data, query, statement):
     connection = duckdb.connect()
-    for name in ("documents", "benchmark"):
+    for name in ("documents", "benchmark", "pages"):
         connection.sql(f"CREATE VIEW {name} AS FROM '{corpus_data}/{name}.parquet'")
     assert_same_rows(query(spark, corpus_data), connection.sql(statement))
 
