@@ -5,23 +5,21 @@ deleted. What the markup itself declares to be a menu, advert or the like goes t
 to page, and a small host has nothing to compare. Only hashes are shuffled to find the templates.
 """
 
-from collections.abc import Iterable, Set
 from dataclasses import dataclass
-from itertools import accumulate, compress
+from itertools import compress
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.llm.html_outline import Element, Outline
+from cartwake.llm.html_content import PROSE_TAGS, PageContent
+from cartwake.llm.html_outline import Outline
 from cartwake.llm.kernels import column, text_of, with_results
 from cartwake.operators.columns import unused_name
 from cartwake.operators.skew import skew_join
 from cartwake.session import materialize
 
-# Elements of running text. Articles quote each other, so these are template only if nearly every page has them.
-_PROSE_TAGS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th tr".split())
 # Stands among a page's subtree hashes for the page itself.
 _WHOLE_PAGE = -1
 
@@ -52,8 +50,9 @@ def find_templates(
 ) -> DataFrame:
     """One row per `host` and hash of a `subtree` in its template, which is `recurring`, `sitewide` or both.
 
-    Pages with the same text count once, so copies of an article never make it template. A subtree is `common` if it
-    reaches one of the shares. Those are bounded by a multiple of the host's mean number of subtrees per page.
+    Pages whose main text differs only in a few labels, such as a date or a counter, count as one. Pages
+    without a host do not count, and an empty table has no templates. A subtree is `common` if it reaches one of the
+    shares. Those are bounded by a multiple of the host's mean number of subtrees per page.
     """
     hosted = pages.select(host_of(column(url)).alias("host"), column(html).alias("html")).where("host IS NOT NULL")
     hashed = with_results(hosted, _hash_subtrees, "page long, subtrees array<long>", text_of("html"))
@@ -76,8 +75,11 @@ def extract_main_text(pages: DataFrame, templates: DataFrame, url: str = "url",
     """Add `text`, and `n_template_blocks`: how many blocks of text went with the host's `templates`.
 
     Blocks are joined by an empty line, with character references decoded and white space made single spaces. Where a
-    page marks its article or main part, only that is kept; elsewhere, blocks that are only links go too. A null page,
-    or one with nothing left, gives an empty text. A page without a host has no template. Repeated rows stay repeated.
+    page marks its story as an article or main part, only that is kept; elsewhere, blocks that are only links go too.
+    A story that the template would take most of is one that was published under several addresses, and stays whole.
+
+    A null page, or one with nothing left, gives an empty text. A page without a host has no template. Repeated rows
+    stay repeated, and an empty table gives an empty one.
     """
     added = [unused_name(pages, name) for name in ("host", "recurring", "sitewide", "markup", "boxes")]
     host, recurring, sitewide, markup, boxes = added
@@ -106,14 +108,13 @@ def _held_boxes(pages: DataFrame, sections: DataFrame) -> DataFrame:
 
 def _hash_boxes(pages: pa.Array) -> dict:
     outlines = map(Outline, pages.to_pylist())
-    return {"boxes": [[*{box.digest for box in page.elements if box.tag not in _PROSE_TAGS}] for page in outlines]}
+    return {"boxes": [[*{box.digest for box in page.elements if box.tag not in PROSE_TAGS}] for page in outlines]}
 
 
 def _hash_subtrees(pages: pa.Array) -> dict:
     digests, subtrees = [], []
     for outline in map(Outline, pages.to_pylist()):
-        content, _ = _content(outline)
-        digests.append(xxhash.xxh3_64_intdigest("\n".join(compress(outline.blocks, content)).encode()) >> 1)
+        digests.append(xxhash.xxh3_64_intdigest(PageContent(outline).identity().encode()) >> 1)
         subtrees.append([_WHOLE_PAGE, *{element.digest for element in outline.elements}])
     return {"page": digests, "subtrees": subtrees}
 
@@ -126,65 +127,9 @@ def _extract(
         if host not in templates:
             own = (hashes[row : row + 1].flatten().to_numpy() for hashes in (recurring, sitewide))
             templates[host] = [set(hashes.tolist()) for hashes in own]
-        content, is_article = _content(outline)
-        held = set() if boxes is None else set(boxes[row].as_py() or ())
-        in_template = _covered(outline, _template(outline, content, is_article, *templates[host], held))
-        texts.append("\n\n".join(compress(outline.blocks, _without(content, in_template))))
-        deleted.append(sum(in_template))
+        often, everywhere = templates[host]
+        held = {element.digest for element in outline.elements} & often
+        content = PageContent(outline, held.union(boxes is not None and boxes[row].as_py() or ()), everywhere)
+        texts.append("\n\n".join(compress(outline.blocks, content.kept)))
+        deleted.append(sum(content.in_template))
     return {"text": texts, "n_template_blocks": deleted}
-
-
-def _template(
-    outline: Outline, content: list[bool], is_article: bool, recurring: Set[int], sitewide: Set[int], held: Set[int]
-) -> list[Element]:
-    """The subtrees of a page that belong to its host's template."""
-    everywhere = [element for element in outline.elements if element.digest in sitewide]
-    own = _without(content, _covered(outline, everywhere))
-    sizes = [0, *accumulate(len(block) * is_own for block, is_own in zip(outline.blocks, own, strict=True))]
-    # Where no article is marked, a box with most of the page's own text is one, published under several addresses.
-    most = 0 if is_article else sizes[-1] / 2
-    boxes = (element for element in outline.elements if element.digest in recurring or element.digest in held)
-    return everywhere + [
-        box for box in boxes if box.tag not in _PROSE_TAGS and sizes[box.end] - sizes[box.first] <= most
-    ]
-
-
-def _content(outline: Outline) -> tuple[list[bool], bool]:
-    """Which blocks the markup allows to be main text, and whether the page marks them as an article."""
-    elements = outline.elements
-    sizes = [0, *accumulate(map(len, outline.blocks))]
-    is_title = _covered(outline, (element for element in elements if element.tag == "h1"))
-    titles = [0, *accumulate(is_title)]
-    mains = [element for element in elements if element.is_main]
-    articles = [element for element in elements if element.tag == "article"]
-
-    def wraps_the_page(element: Element) -> bool:
-        """Some sites put everything into a form, or into a box that is named after what else it holds."""
-        has_title, size = titles[element.end] > titles[element.first], sizes[element.end] - sizes[element.first]
-        has_main = any(element.first <= main.first and main.end <= element.end for main in mains[:1])
-        return has_main or has_title and 2 * size > sizes[-1] and element.tag != "header"
-
-    declared = [element for element in elements if element.is_furniture and not wraps_the_page(element)]
-    is_furniture = _covered(outline, declared)
-    for roots in (articles, mains):
-        content = _without(_covered(outline, roots), is_furniture)
-        if any(content):
-            # An article's title stays even if it stands in the article's own header.
-            counts = [0, *accumulate(content)]
-            real = _covered(outline, (root for root in roots if counts[root.end] > counts[root.first]))
-            content = [kept or title and within for kept, title, within in zip(content, is_title, real, strict=True)]
-            return content, roots is articles
-    return [not (furniture or link) for furniture, link in zip(is_furniture, outline.is_link, strict=True)], False
-
-
-def _without(blocks: list[bool], others: list[bool]) -> list[bool]:
-    return [chosen and not other for chosen, other in zip(blocks, others, strict=True)]
-
-
-def _covered(outline: Outline, elements: Iterable[Element]) -> list[bool]:
-    """For each block, whether any of `elements` holds it."""
-    changes = [0] * (len(outline.blocks) + 1)
-    for element in elements:
-        changes[element.first] += 1
-        changes[element.end] -= 1
-    return [depth > 0 for depth in accumulate(changes[:-1])]

@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
 
 import xxhash
 
@@ -35,9 +36,6 @@ _FURNITURE_WORDS = frozenset(
     modal nav navbar navigation newsletter notice pagination popup promo related reply replies search share sharing
     sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-# On these elements the word `header` means that of a section or a table, not that of the page.
-_HEADING_TAGS = frozenset("h2 h3 h4 h5 h6 th thead tr".split())
-_FURNITURE_HEADING_WORDS = _FURNITURE_WORDS - {"header"}
 # A class that starts with one of these describes the article or the layout, whatever follows: `has-sidebar`.
 _MODIFIERS = frozenset("category has is no tag with without".split())
 
@@ -49,11 +47,24 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_MAY_HIDE = re.compile("hidden|none", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # No code point has so many digits, and Python refuses to read very long numbers.
 _LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
+class Hint(IntEnum):
+    """How plainly the markup calls an element furniture."""
+
+    NONE = 0
+    # A name has a telling word somewhere, as `binary-search` has.
+    MENTIONED = 1
+    # A name starts with one, as `adBox` and `related-work` do.
+    NAMED = 2
+    # Its tag says so, a name has only telling words, or it is hidden.
+    DECLARED = 3
+
+
 @dataclass(slots=True)
 class Element:
     """A subtree. It holds the page's blocks from `first` up to `end`."""
@@ -63,10 +74,16 @@ class Element:
     end: int = 0
     # Of the tags and texts below it. Attributes are left out, since sites vary them from page to page.
     digest: int = 0
-    is_furniture: bool = False
+    depth: int = 0
+    hint: Hint = Hint.NONE
+    # Whether all that speaks against it is being a header, which an article may have too.
+    is_header: bool = False
     is_main: bool = False
     parts: list[str] = field(default_factory=list)
 
+    def holds(self, other: "Element") -> bool:
+        return self.first <= other.first and other.end <= self.end and self.depth <= other.depth
+
 
 class Outline:
     """`blocks` in page order, whether each `is_link` and nothing else, and the `elements` that hold any."""
@@ -77,8 +94,10 @@ class Outline:
         self.elements: list[Element] = []
         self._open, self._open_tags = [Element("", 0)], Counter()
         self._text, self._has_plain_text, self._in_link = [], False, False
-        # An inline element whose text is left out, how deep it is nested in its like, and in how many blocks.
+        # A control or hidden inline element whose text is left out, how deep it is in its like, and in how many blocks.
         self._muted_tag, self._muted_depth, self._muted_level = None, 0, 0
+        # The open inline elements from one that is named as furniture on. A block goes if all its text is in those.
+        self._named_tags, self._has_unnamed_text = [], False
 
         first, *rest = _MARKUP.split(page.removeprefix("\ufeff"))
         self._add_text(first)
@@ -99,6 +118,7 @@ class Outline:
                 text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
             self._text.append(text)
             self._has_plain_text = self._has_plain_text or not self._in_link and any(map(str.isalnum, text))
+            self._has_unnamed_text = self._has_unnamed_text or not self._named_tags and bool(text.strip())
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCK_TAGS:
@@ -106,18 +126,18 @@ class Outline:
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDED_BY.get(tag, ()):
                 self._close()
             if tag not in _VOID_TAGS:
-                is_furniture, is_main = _role(tag, attributes)
-                self._open.append(Element(tag, len(self.blocks), is_furniture=is_furniture, is_main=is_main))
+                self._open.append(Element(tag, len(self.blocks), 0, 0, len(self._open), *_role(tag, attributes)))
                 self._open_tags[tag] += 1
         elif tag == "br":
             self._text.append(" ")
         elif tag not in _VOID_TAGS and tag not in ("html", "body") and not _closes_itself(attributes):
-            # In a code listing, classes such as `comment` only colour the syntax.
-            is_syntax = tag == "span" and self._open_tags["pre"]
             if self._muted_depth:
                 self._muted_depth += tag == self._muted_tag
-            elif not is_syntax and _role(tag, attributes)[0]:
+            elif tag in _FURNITURE_TAGS or _is_hidden(attributes):
                 self._muted_tag, self._muted_depth, self._muted_level = tag, 1, len(self._open)
+            # In a code listing, classes such as `comment` only colour the syntax.
+            elif self._named_tags or not self._open_tags["pre"] and _role(tag, attributes)[0] == Hint.DECLARED:
+                self._named_tags.append(tag)
             self._in_link = self._in_link or tag == "a" and "href" in attributes.lower()
 
     def _end_tag(self, tag: str) -> None:
@@ -129,14 +149,20 @@ class Outline:
         else:
             self._muted_depth -= bool(self._muted_depth) and tag == self._muted_tag
             self._in_link = self._in_link and tag != "a"
+            if self._named_tags[-1:] == [tag]:
+                self._named_tags.pop()
+            elif self._named_tags[:1] == [tag]:
+                self._named_tags.clear()
 
     def _end_block(self) -> None:
         if self._text:
-            if block := " ".join("".join(self._text).split()):
+            if self._has_unnamed_text:
+                block = " ".join("".join(self._text).split())
                 self.blocks.append(block)
                 self.is_link.append(not self._has_plain_text and any(map(str.isalnum, block)))
                 self._open[-1].parts.append(block)
-            self._text, self._has_plain_text = [], False
+            self._text, self._has_plain_text, self._has_unnamed_text = [], False, False
+        self._named_tags.clear()
 
     def _close(self) -> str:
         element = self._open.pop()
@@ -158,21 +184,28 @@ def _closes_itself(attributes: str) -> bool:
     return attributes == "/" or attributes.endswith(('"/', "'/", " /"))
 
 
-def _role(tag: str, attributes: str) -> tuple[bool, bool]:
-    """Whether the markup declares an element to be furniture or hidden, and whether to be the main content."""
-    is_furniture, is_main = tag in _FURNITURE_TAGS, tag == "main"
-    telling_words = _FURNITURE_HEADING_WORDS if tag in _HEADING_TAGS else _FURNITURE_WORDS
-    for name, *quotings in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), "".join(quotings)
-        # Other ids are often made from a heading, such as `related-work`.
-        if name in ("class", "role") or name == "id" and (tag == "div" or value.lower() in _FURNITURE_WORDS):
-            is_furniture = is_furniture or any(_is_named_after(part, telling_words) for part in value.split())
-            is_main = is_main or name == "role" and value.lower() == "main"
-        elif name == "hidden" or name == "style" and "display:none" in value.lower().replace(" ", ""):
-            is_furniture = True
-    return is_furniture, is_main
+def _attributes(written: str) -> list[tuple[str, str]]:
+    return [(name.lower(), "".join(quotings)) for name, *quotings in _ATTRIBUTE.findall(written)]
+
 
+def _is_hidden(attributes: str) -> bool:
+    return bool(_MAY_HIDE.search(attributes)) and any(
+        name == "hidden" or name == "style" and "display:none" in value.lower().replace(" ", "")
+        for name, value in _attributes(attributes)
+    )
 
-def _is_named_after(name: str, telling_words: frozenset[str]) -> bool:
-    words = [word.lower() for word in _NAME_WORD.findall(name)]
-    return bool(words) and words[0] not in _MODIFIERS and not telling_words.isdisjoint(words)
+
+def _role(tag: str, attributes: str) -> tuple[Hint, bool, bool]:
+    """An element's `hint`, `is_header` and `is_main`."""
+    hints, is_main = {tag: Hint.DECLARED} if tag in _FURNITURE_TAGS else {}, tag == "main"
+    for name, value in _attributes(attributes):
+        is_main = is_main or name == "role" and value.lower() == "main"
+        # Other ids are often made from a heading, such as `related-work`.
+        if name in ("class", "role") or name == "id" and (tag == "div" or value.lower() in _FURNITURE_WORDS):
+            for words in ([word.lower() for word in _NAME_WORD.findall(part)] for part in value.split()):
+                if (telling := _FURNITURE_WORDS.intersection(words)) and words[0] not in _MODIFIERS:
+                    hint = Hint(1 + (words[0] in telling) + telling.issuperset(words))
+                    hints |= {word: max(hint, hints.get(word, hint)) for word in telling}
+    if _is_hidden(attributes):
+        hints["hidden"] = Hint.DECLARED
+    return max(hints.values(), default=Hint.NONE), list(hints) == ["header"], is_main
