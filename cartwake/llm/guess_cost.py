@@ -1,37 +1,59 @@
 """How many guesses a password would take: the cheapest way to spell it with the patterns that people use.
 
 The idea is that of Wheeler, "zxcvbn: Low-Budget Password Strength Estimation" (2016). Costs are in bits, the base-2
-logarithm of the guesses, so that the costs of segments add up.
+logarithm of the guesses, so that the costs of segments add up. No pattern has a greatest length: each maximal repeat,
+walk and sequence is found once, and one sweep over the value chooses among all their parts.
 """
 
+import heapq
 import re
 from array import array
-from bisect import bisect_left
-from collections.abc import Iterable, Iterator
-from math import comb, inf, log2
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cache
+from itertools import accumulate, pairwise
+from math import inf, lgamma, log, log2
+from operator import attrgetter
 from typing import NamedTuple
 
-# Often-used passwords, then the words of placeholders and of sentences about credentials; the likeliest first.
-COMMON_WORDS = """
+import numpy as np
+
+from cartwake.llm.arrays import runs
+from cartwake.llm.repeats import maximal_repeats
+
+# Often-used passwords, the likeliest first.
+COMMON_PASSWORDS = """
     password qwerty admin letmein welcome login master dragon monkey iloveyou sunshine princess football baseball
     shadow superman hello freedom whatever trustno secret root guest user test pass love summer winter spring autumn
+""".split()
+# The words of placeholders and of sentences about credentials.
+PLACEHOLDER_WORDS = """
     changeme change me example sample dummy default placeholder redacted hidden removed your my our the a an here
     goes insert enter replace with this that token key api access auth value string none null nil true false yes no
     empty unset undefined todo tbd foo bar baz new old not is required optional missing invalid incorrect wrong
-    expired reset stored encrypted unknown name env get os environ config settings self
+    expired reset stored encrypted unknown name env get os environ config settings self password pass secret user pwd
 """.split()
-MAX_WORD_LENGTH = 24
+_COMMON_RANKS = {word: rank for rank, word in enumerate(dict.fromkeys(COMMON_PASSWORDS + PLACEHOLDER_WORDS), 1)}
 
 # The rows of a US keyboard, without and with shift. Each row starts half a key further right than the one above.
 _KEYBOARD = ["1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./"]
 _SHIFTED_KEYBOARD = ["!@#$%^&*()_+", "QWERTYUIOP{}", 'ASDFGHJKL:"', "ZXCVBNM<>?"]
 _KEYS = {
-    key: (row, place)
+    key: (row, place, rows is _SHIFTED_KEYBOARD)
     for rows in (_KEYBOARD, _SHIFTED_KEYBOARD)
     for row, keys in enumerate(rows)
     for place, key in enumerate(keys)
 }
 _NEIGHBOURS = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)}
+# For two neighbouring keys, the direction from one to the other and whether shift changes.
+_MOVES = {
+    (one, other): (direction, here[2] != there[2])
+    for one, here in _KEYS.items()
+    for other, there in _KEYS.items()
+    if (direction := (there[0] - here[0], there[1] - here[1])) in _NEIGHBOURS
+}
+# What one more key of a walk costs if it lies straight ahead, if the walk turns, and on top if shift changes.
+_STRAIGHT_BITS, _TURN_BITS, _SHIFT_BITS = 0.5, 1 + log2(len(_NEIGHBOURS)), 2.0
 # Signs that are written for the letters they resemble.
 _LOOKALIKES = str.maketrans("4@310$57", "aaeiosst")
 
@@ -41,85 +63,102 @@ _DATES = [
     for year in (_YEAR, "[0-9]{2}")
     for first, second, third in ((_DAY, _MONTH, year), (_MONTH, _DAY, year), (year, _MONTH, _DAY))
 ]
-_LONE_YEAR = re.compile(_YEAR)
-# Longer walks and repeats are spelt as several, which keeps the work linear in the length of a value.
-_LONGEST_WALK = 64
-_REPEAT = re.compile(r"(.{1,16}?)\1{1,63}", re.DOTALL)
-_LONGEST_REPEAT = re.compile(r"(.{2,16})\1{1,63}", re.DOTALL)
+_LONE_YEAR, _DATE_START = re.compile(_YEAR), re.compile("[0-9](?=[-/._0-9]{3})")
 # What it costs to guess which pattern comes next.
-_SEGMENT_BITS = 2.0
+SEGMENT_BITS = 2.0
 
 
 class Segment(NamedTuple):
     pattern: str
     start: int
     end: int
+
+
+class Stretch(NamedTuple):
+    """Where a pattern holds. Any part of it of `shortest` or more characters can be a segment.
+
+    Such a part costs `bits`, plus the rise of `ramp` from its `shortest`-th character to its last.
+    """
+
+    pattern: str
+    start: int
+    end: int
+    shortest: int
     bits: float
+    ramp: Sequence[float] = ()
+
+
+def readings(value: str) -> list[str]:
+    """`value` as words are looked for in it: lower-cased, and also with lookalike signs as letters. Lengths stay."""
+    lower = value.replace("İ", "i").lower()
+    return list(dict.fromkeys([lower, lower.translate(_LOOKALIKES)]))
 
 
 class Guesser:
-    """An attacker who knows `COMMON_WORDS` and then the given `words`, the likeliest first."""
+    """An attacker who tries the common passwords and placeholders, and then lower-case words by their `ranks`."""
 
-    def __init__(self, words: Iterable[str] = ()):
-        ranked = list(dict.fromkeys(word.lower() for word in (*COMMON_WORDS, *words)))
-        # Sorted words can be searched by prefix, which takes far less memory than a set of all prefixes.
-        self._ranks = array("I", sorted(range(len(ranked)), key=ranked.__getitem__))
-        self._sorted = [ranked[rank] for rank in self._ranks]
+    def __init__(self, ranks: Mapping[str, int] | None = None):
+        self._ranks = {word: len(_COMMON_RANKS) + rank for word, rank in (ranks or {}).items()} | _COMMON_RANKS
+        self._lengths = defaultdict(set)
+        for word in self._ranks:
+            self._lengths[word[:2]].add(len(word))
 
-    def cheapest(self, value: str) -> tuple[float, list[Segment]]:
+    def cheapest(self, value: str, with_repeats: bool = True) -> tuple[float, list[Segment]]:
         """The least cost of `value`, and the segments that reach it. An empty value costs nothing."""
-        # best[i] is the least cost of value[:i]. `forced` is the least among spellings that end in brute force.
-        best, last = [0.0] + [inf] * len(value), [None] * (len(value) + 1)
+        # best[i] is the least cost of value[:i], whose last segment has patterns[i] and begins at starts[i].
+        best, starts, patterns = array("d", [0]), array("q", [0]), [""]
         forced, forced_from, per_character = inf, 0, log2(_alphabet_size(value))
-        for start in range(len(value)):
-            if best[start] + _SEGMENT_BITS < forced:
-                forced, forced_from = best[start] + _SEGMENT_BITS, start
+        stretches, due = self.stretches(value, with_repeats), defaultdict(list)
+        upcoming = next(stretches, None)
+        for end in range(1, len(value) + 1):
+            while upcoming and upcoming.start < end:
+                due[upcoming.start + upcoming.shortest].append((upcoming, inf, 0))
+                upcoming = next(stretches, None)
+            if best[-1] < forced:
+                forced, forced_from = best[-1], end - 1
             forced += per_character
-            brute_force = Segment("brute_force", forced_from, start + 1, (start + 1 - forced_from) * per_character)
-            for segment in (brute_force, *self.patterns_at(value, start)):
-                if (cost := best[segment.start] + _SEGMENT_BITS + segment.bits) < best[segment.end]:
-                    best[segment.end], last[segment.end] = cost, segment
+            choice = forced, forced_from, "brute_force"
+            # Each stretch under way remembers the cheapest place at which to have entered it.
+            for stretch, entry, start in due.pop(end, ()):
+                latest = end - stretch.shortest
+                height = stretch.ramp[latest - stretch.start] if stretch.ramp else 0
+                if best[latest] - height < entry:
+                    entry, start = best[latest] - height, latest
+                if entry + height + stretch.bits < choice[0]:
+                    choice = entry + height + stretch.bits, start, stretch.pattern
+                if end < stretch.end:
+                    due[end + 1].append((stretch, entry, start))
+            best.append(choice[0] + SEGMENT_BITS)
+            starts.append(choice[1])
+            patterns.append(choice[2])
         segments, end = [], len(value)
         while end:
-            segments.append(last[end])
-            end = last[end].start
+            segments.append(Segment(patterns[end], starts[end], end))
+            end = starts[end]
         return best[-1], segments[::-1]
 
-    def patterns_at(self, value: str, start: int) -> Iterator[Segment]:
-        """Every word, date, repeat, keyboard walk and sequence that begins at `start`."""
-        yield from self._words(value, start)
-        yield from _dates(value, start)
-        yield from self._repeats(value, start)
-        yield from _walks(value, start)
-        yield from _sequences(value, start)
-
-    def _words(self, value: str, start: int) -> Iterator[Segment]:
-        for end in range(start + 1, min(start + MAX_WORD_LENGTH, len(value)) + 1):
-            written = value[start:end]
-            lower = written.lower()
-            word = lower
-            if (place := self._first_with(word)) is None:
-                word = lower.translate(_LOOKALIKES)
-                if (place := self._first_with(word)) is None:
-                    return
-            if self._sorted[place] == word:
-                lookalikes = sum(letter != sign for letter, sign in zip(word, lower, strict=True))
-                yield Segment("word", start, end, log2(self._ranks[place] + 2) + _capital_bits(written) + lookalikes)
-
-    def _first_with(self, prefix: str) -> int | None:
-        place = bisect_left(self._sorted, prefix)
-        return place if place < len(self._sorted) and self._sorted[place].startswith(prefix) else None
-
-    def _repeats(self, value: str, start: int) -> Iterator[Segment]:
-        for found in filter(None, (_REPEAT.match(value, start), _LONGEST_REPEAT.match(value, start))):
-            unit = found[1]
-            # A unit that is itself a repeat, or the tail of a longer repeat, has been offered already.
-            if unit not in (unit + unit)[1:-1] or len(found[0]) > _LONGEST_WALK:
-                yield Segment("repeat", start, found.end(), self._unit_bits(unit) + log2(len(found[0]) / len(unit)))
-
-    def _unit_bits(self, unit: str) -> float:
-        whole = (*self._words(unit, 0), *_dates(unit, 0), *_walks(unit, 0), *_sequences(unit, 0))
-        return min([len(unit) * log2(_alphabet_size(unit)), *(part.bits for part in whole if part.end == len(unit))])
+    def stretches(self, value: str, with_repeats: bool = True) -> Iterator[Stretch]:
+        """Every word and date, and every maximal keyboard walk, sequence and repeat, in the order of their starts."""
+        found = [*(self._words(value, reading) for reading in readings(value)), _dates(value)]
+        found += [_walks(value), _sequences(value), self._repeats(value) if with_repeats else ()]
+        return heapq.merge(*found, key=attrgetter("start"))
+
+    def _words(self, value: str, reading: str) -> Iterator[Stretch]:
+        lengths = self._lengths.get
+        for start, letter in enumerate(reading):
+            for length in (*lengths(letter, ()), *lengths(reading[start : start + 2], ())):
+                if (word := reading[start : start + length]) in self._ranks and len(word) == length:
+                    written = value[start : start + length]
+                    signs = sum(map(str.__ne__, written.lower(), word))
+                    bits = log2(self._ranks[word] + 1) + _capital_bits(written) + signs
+                    yield Stretch("word", start, start + length, length, bits)
+
+    def _repeats(self, value: str) -> Iterator[Stretch]:
+        """The unit, spelt with the other patterns, and how often the whole repeat has it."""
+        unit_bits = cache(lambda unit: self.cheapest(unit, with_repeats=False)[0] - SEGMENT_BITS)
+        for start, end, unit in maximal_repeats(value):
+            bits = unit_bits(value[start : start + unit]) + log2((end - start) / unit)
+            yield Stretch("repeat", start, end, 2 * unit, bits)
 
 
 def _alphabet_size(value: str) -> int:
@@ -132,36 +171,35 @@ def _capital_bits(word: str) -> float:
     capitals = sum(map(str.isupper, word))
     if capitals == 0:
         return 0.0
-    return 1.0 if word.isupper() or word == word.capitalize() else 1 + log2(comb(len(word), capitals))
+    if word.isupper() or word == word.capitalize():
+        return 1.0
+    return 1 + (lgamma(len(word) + 1) - lgamma(capitals + 1) - lgamma(len(word) - capitals + 1)) / log(2)
 
 
-def _dates(value: str, start: int) -> Iterator[Segment]:
-    if value[start : start + 1].isdigit():
+def _dates(value: str) -> Iterator[Stretch]:
+    for start in map(re.Match.start, _DATE_START.finditer(value)):
         if _LONE_YEAR.match(value, start):
-            yield Segment("date", start, start + 4, log2(200))
-        for found in filter(None, (form.match(value, start) for form in _DATES)):
-            yield Segment("date", start, found.end(), log2(366 * 200) + 2 * bool(found[1]))
-
-
-def _walks(value: str, start: int) -> Iterator[Segment]:
-    """Three or more neighbouring keys: the first key, the length, and a direction and place for every turn."""
-    turns, direction = 0, None
-    for end in range(start + 2, min(start + _LONGEST_WALK, len(value)) + 1):
-        here, there = _KEYS.get(value[end - 2]), _KEYS.get(value[end - 1])
-        step = here and there and (there[0] - here[0], there[1] - here[1])
-        if step not in _NEIGHBOURS:
-            return
-        turns, direction = turns + (step != direction), step
-        if (length := end - start) >= 3:
-            ways = len(_KEYS) * length * comb(length - 2, turns - 1) * len(_NEIGHBOURS) ** turns
-            yield Segment("keyboard_walk", start, end, log2(ways) + _capital_bits(value[start:end]))
-
-
-def _sequences(value: str, start: int) -> Iterator[Segment]:
+            yield Stretch("date", start, start + 4, 4, log2(200))
+        for end, separator in {found.end(): found[1] for form in _DATES if (found := form.match(value, start))}.items():
+            yield Stretch("date", start, end, end - start, log2(366 * 200) + 2 * bool(separator))
+
+
+def _walks(value: str) -> Iterator[Stretch]:
+    """Three or more neighbouring keys: the first key and two directions, and then each further key."""
+    for walk in re.finditer(b"\x01{2,}", bytes(map(_MOVES.__contains__, pairwise(value)))):
+        start, end = walk.start(), walk.end() + 1
+        moves = map(_MOVES.get, pairwise(value[start + 1 : end]))
+        steps = (
+            (_STRAIGHT_BITS if direction == before else _TURN_BITS) + _SHIFT_BITS * shifts
+            for (before, _), (direction, shifts) in pairwise(moves)
+        )
+        yield Stretch("keyboard_walk", start, end, 3, log2(len(_KEYS) * len(_NEIGHBOURS) ** 2), [0, *accumulate(steps)])
+
+
+def _sequences(value: str) -> Iterator[Stretch]:
     """Three or more characters that count up or down, such as `abcd` and `9876`."""
-    for step in (1, -1):
-        end = start + 1
-        while end < min(start + _LONGEST_WALK, len(value)) and ord(value[end]) - ord(value[end - 1]) == step:
-            end += 1
-            if end - start >= 3:
-                yield Segment("sequence", start, end, log2(2 * _alphabet_size(value[start]) * (end - start)))
+    steps = np.diff(np.frombuffer(value.encode("utf-32-le"), "<i4"))
+    starts, lengths = runs(steps)
+    counting = (np.abs(steps[starts]) == 1) & (lengths >= 2)
+    for start, length in zip(starts[counting].tolist(), (lengths[counting] + 1).tolist(), strict=True):
+        yield Stretch("sequence", start, start + length, 3, log2(2 * _alphabet_size(value[start]) * length))

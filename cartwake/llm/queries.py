@@ -11,7 +11,6 @@ from cartwake.llm.bpe import BytePairCodec, encode_texts
 from cartwake.llm.decontamination import find_benchmark_hits
 from cartwake.llm.exact_dedup import group_exact_copies, lower_ascii
 from cartwake.llm.fill_in_middle import restored_text, transform_for_infilling
-from cartwake.llm.guess_cost import Guesser
 from cartwake.llm.html_extraction import extract_main_text, find_templates
 from cartwake.llm.language_id import fit_language_model, identify_languages
 from cartwake.llm.packing import read_packed, write_packed
@@ -118,7 +117,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.expr(f"array_join(transform({secrets}, it -> concat_ws(':', it.kind, it.start, it.end)), ',')")
 
     *fixed, guessed = (F.expr(f"bigint(size(filter(secrets, it -> it.kind = '{kind}'))) AS n_{kind}") for kind in KINDS)
-    return find_secrets(documents, Guesser(frequent_words(documents))).select(
+    return find_secrets(documents, frequent_words(documents)).select(
         "doc_id",
         *fixed,
         _sha256(listed("filter(secrets, it -> it.kind != 'credential')")).alias("base_sha256"),

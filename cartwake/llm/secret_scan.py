@@ -1,11 +1,15 @@
 """Finding credentials in documents, and masking them.
 
 Three fixed shapes are always reported. Beyond those, any value that stands where a credential would is reported if it
-is costly to guess, which tells `password: Xk2#vq9L` from `password: changeme`. Scanning shuffles nothing.
+is costly to guess, which tells `password: Xk2#vq9L` from `password: changeme`. The attacker's dictionary is the
+corpus's own vocabulary. It stays a table, to which only the substrings of such values are joined. Documents without
+such a value are never shuffled.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.llm.arrays import binaries
-from cartwake.llm.guess_cost import MAX_WORD_LENGTH, Guesser
-from cartwake.llm.kernels import column, rows_from, share, text_of, unpack, with_struct
+from cartwake.llm.guess_cost import PLACEHOLDER_WORDS, Guesser, Segment, readings
+from cartwake.llm.kernels import column, rows_from, text_of, unpack, with_struct
 from cartwake.llm.words import LOWER_ALPHANUMERIC, Words
-from cartwake.operators.columns import unused_name
+from cartwake.operators.columns import named, stack, unused_name
+from cartwake.operators.keys import one_per_key
+from cartwake.operators.skew import rank_by_count, skew_join
 from cartwake.session import materialize
 
 KINDS = ("assign", "access", "hex", "credential")
@@ -25,8 +31,10 @@ KINDS = ("assign", "access", "hex", "credential")
 MIN_BITS = 30.0
 MASK = "[SECRET]"
 
-# A rarer word is no ordinary word. At most ten million can pass, which bounds the dictionary.
-_RAREST_SHARE = 1e-7
+_SHORTEST_WORD = 3
+# Words are first looked for by so many of their first letters, to learn which lengths are worth asking for.
+_STEM_LENGTH = 5
+_ROWS_PER_BATCH = 100_000
 
 # In each pattern the secret is group 1. Each kind has the least length of that group beside it.
 _FIXED_SHAPES = {
@@ -38,32 +46,33 @@ _CREDENTIAL_NAMES = (
     "pass(?:word|wd|phrase|code)|[_.-]pass|pwd|secret|token|credentials?|(?:api|access|auth|private|secret)[ _-]?key"
 )
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|["']?([^\s"']*[^\s"',;.)\]}]))"""
+_URL_PASSWORD = r"://[^\s/:@]*:([^\s/@]+)@"
 # An assignment or a sentence, a command-line option, an HTTP header, and the password in a URL.
 _CONTEXTS = [
     rf"""(?i)(?:{_CREDENTIAL_NAMES})["']?(?:[ \t]*(?::=|=>|[:=])| is:? )[ \t]*{_VALUE}""",
     rf"(?i)--(?:{_CREDENTIAL_NAMES}) +{_VALUE}",
     r"(?i)(?:bearer|authorization: *basic) +([\w+/=~.-]*[\w+/=~-])",
-    r"://[^\s/:@]*:([^\s/@]+)@",
+    _URL_PASSWORD,
 ]
+# Code that fetches a credential, and is none itself: an unquoted name with its arguments or its index.
+_CALL = re.compile(r"""(?m)(?<!["'])[A-Za-z_][\w.]*+[(\[](?:["']|$|[\w.]*+(?:[,=]|[)\]]+(?![^\s.,;])))""")
 # Holds wherever any of the above can match. Arrow checks it in linear time, and most texts go no further.
 _SUSPECT = rf"[0-9a-f]{{16}}|AKIA|://[^\s/:@]*:[^\s/@]+@|(?i:{_CREDENTIAL_NAMES}|bearer|authorization)"
 _FINDINGS = (
     "secrets array<struct<kind: string, start: int, end: int, guess_bits: double, patterns: array<string>>>,"
-    " masked_text string"
+    " masked_text string, unpriced array<string>"
 )
 
 
-def frequent_words(docs: DataFrame, text: str = "text") -> list[str]:
-    """All ordinary words of three or more letters, the most frequent first, for the guesser. Ties go by spelling.
+def frequent_words(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Every lower-cased `word` of three or more letters that recurs, with its `rank` by frequency. Ties share a rank.
 
-    A word is ordinary if it recurs and is at least one in ten million. All documents are counted, each without the
-    words of its own possible credentials, so that a much copied secret never becomes a word.
+    All documents are counted, repeated ones each time, but each without the words of its own possible credentials, so
+    that a much copied secret never becomes a word. Null texts and empty tables give no words.
     """
     tallies = rows_from(docs, _tally_words, "word string, n long", text_of(text), slice_bytes=8 << 20)
-    counts = materialize(tallies.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), "word-counts")
-    (total,) = counts.agg(F.zeroifnull(F.sum("n"))).first()
-    common = counts.where(F.col("n") >= total * _RAREST_SHARE)
-    return common.toArrow().sort_by([("n", "descending"), ("word", "ascending")])["word"].to_pylist()
+    counts = tallies.groupBy("word").agg(*named(n="sum(n)", corpus="0")).where("n > 1")
+    return rank_by_count(materialize(counts, "word-counts"), "corpus", "word", "n").selectExpr("word", "place AS rank")
 
 
 def _tally_words(texts: pa.Array) -> dict:
@@ -71,8 +80,8 @@ def _tally_words(texts: pa.Array) -> dict:
     cleared = pa.array(map(_without_credentials, texts.filter(suspect).to_pylist()), texts.type)
     words = Words(pa.concat_arrays([texts.filter(pc.invert(suspect)), cleared]), LOWER_ALPHANUMERIC)
     distinct, counts = binaries(*words.joined).value_counts().flatten()
-    distinct = pc.ascii_rtrim(distinct.cast(pa.string()), " ")
-    wanted = pc.match_substring_regex(distinct, rf"^[^0-9]{{3,{MAX_WORD_LENGTH}}}$")
+    distinct = pc.utf8_lower(pc.ascii_rtrim(distinct.cast(pa.string()), " "))
+    wanted = pc.match_substring_regex(distinct, rf"^[^0-9]{{{_SHORTEST_WORD},}}$")
     return {"word": distinct.filter(wanted), "n": counts.filter(wanted)}
 
 
@@ -88,7 +97,7 @@ def _without_credentials(text: str) -> str:
 
 
 def find_secrets(
-    docs: DataFrame, guesser: Guesser | None = None, min_bits: float = MIN_BITS, text: str = "text"
+    docs: DataFrame, words: DataFrame | None = None, min_bits: float = MIN_BITS, text: str = "text"
 ) -> DataFrame:
     """Add `secrets`, ordered by start and then by kind, and `masked_text`, in which `MASK` stands for them.
 
@@ -97,24 +106,87 @@ def find_secrets(
     - `assign`: 12 or more plain characters assigned to a password, secret, token or API key;
     - `access`: `AKIA` and 14 or more capitals or digits;
     - `hex`: 16 or more lower-case hexadecimal digits;
-    - `credential`: any other value in a credential's place that costs `min_bits` or more to guess.
+    - `credential`: any other value in a credential's place that costs `min_bits` or more to guess, and any password in
+      a URL that is no placeholder. The attacker knows the common passwords, and the `words` of `frequent_words`.
 
     Secrets of different kinds may overlap. One in a credential's place also has its `guess_bits` and the `patterns` of
-    its cheapest spelling. Each row is scanned alone and as a whole; null and empty texts have no secrets.
+    its cheapest spelling. Each row is scanned alone and as a whole, and so is each value. Null and empty texts have no
+    secrets, and an empty table gives an empty one.
     """
-    shared = share(docs.sparkSession, guesser or Guesser())
+    result, key, known = (unused_name(docs, name) for name in ("result", "key", "known"))
+    scanned = with_struct(docs, result, partial(_scan, min_bits, words is not None), _FINDINGS, text_of(text))
+    if words is not None:
+        values = F.col(result)["unpriced"]
+        waiting = scanned.where(values.isNotNull()).withColumn(key, F.unhex(F.sha2(F.to_json(values), 256)))
+        waiting = materialize(waiting, "unpriced-documents")
+        found = _words_within(waiting.select(F.col(key).alias("key"), values.alias("texts")), words).toDF(key, known)
+        # Copies of one document are told apart by their place in the stored files.
+        placed = waiting.withColumn(result, waiting.metadataColumn("_metadata")["row_index"])
+        informed = skew_join(placed, found, [key], spread_by=[result])
+        priced = with_struct(informed, result, partial(_scan, min_bits, False), _FINDINGS, text_of(text), F.col(known))
+        scanned = stack(scanned.where(values.isNull()), priced.drop(key, known))
+    masked_text = F.coalesce(F.col(result)["masked_text"], column(text))
+    findings = F.col(result).withField("masked_text", masked_text).dropFields("unpriced")
+    return unpack(scanned.withColumn(result, findings), result)
 
-    def scan(texts: pa.Array) -> dict:
-        secrets, masked = [[]] * len(texts), [None] * len(texts)
-        for row in np.flatnonzero(pc.match_substring_regex(texts, _SUSPECT)):
-            if found := _secrets(suspect := texts[row].as_py(), shared.value, min_bits):
-                secrets[row], masked[row] = found, _masked(suspect, found)
-        return {"secrets": secrets, "masked_text": masked}
 
-    result = unused_name(docs, "result")
-    masked_text = F.coalesce(F.col(result)["masked_text"], column(text))
-    scanned = with_struct(docs, result, scan, _FINDINGS, text_of(text))
-    return unpack(scanned.withColumn(result, F.col(result).withField("masked_text", masked_text)), result)
+def _scan(min_bits: float, wait_for_words: bool, texts: pa.Array, known: pa.ListArray | None = None) -> dict:
+    """Each text's findings, given the `known` words in its values. If it must wait for those, only its values."""
+    secrets, masked, unpriced = [[]] * len(texts), [None] * len(texts), [None] * len(texts)
+    for row in np.flatnonzero(pc.match_substring_regex(texts, _SUSPECT)):
+        places = _credential_places(text := texts[row].as_py())
+        if places and wait_for_words:
+            unpriced[row] = sorted({text[start:end] for start, end in places})
+            continue
+        ranks = {} if known is None else {entry["word"]: entry["rank"] for entry in known[row].as_py() or ()}
+        if found := _secrets(text, places, Guesser(ranks), min_bits):
+            secrets[row], masked[row] = found, _masked(text, found)
+    return {"secrets": secrets, "masked_text": masked, "unpriced": unpriced}
+
+
+def _words_within(values: DataFrame, words: DataFrame) -> DataFrame:
+    """For each `key` of `values`, all `words` that stand in one of its `texts`, with their ranks."""
+    values = materialize(one_per_key(values, ["key"], ["texts"]), "values")
+    lengths = words.groupBy(F.left("word", F.lit(_STEM_LENGTH)).alias("word")).agg(F.collect_set(F.length("word")))
+    stems = skew_join(_substrings(values, _stems), lengths.toDF("word", "lengths"), ["word"], ["key"], "inner")
+    promising = values.join(stems.groupBy("key").agg(*named(stems="collect_list(struct(word, lengths))")), "key")
+    found = skew_join(_substrings(promising, _continuations), words, ["word"], ["key"], "inner")
+    return materialize(found.groupBy("key").agg(*named(known="collect_list(struct(word, rank))")), "words-in-values")
+
+
+def _substrings(values: DataFrame, choose: Callable[[dict], Iterable[str]]) -> DataFrame:
+    """The distinct `key` and `word` for all that `choose` gives for each row."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = ((row["key"], word) for batch in batches for row in batch.to_pylist() for word in choose(row))
+        for some in batched(pairs, _ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*set(some), strict=True)), names=["key", "word"])
+
+    return materialize(values.mapInArrow(cut, "key binary, word string").distinct(), "substrings")
+
+
+def _letter_runs(row: dict) -> Iterator[str]:
+    spellings = (reading for value in row["texts"] for reading in readings(value))
+    return (run for reading in spellings for run in re.findall(rf"[^\x00-`{{-\x7f]{{{_SHORTEST_WORD},}}", reading))
+
+
+def _stems_in(run: str) -> Iterator[tuple[int, str]]:
+    sizes = range(_SHORTEST_WORD, _STEM_LENGTH + 1)
+    return ((start, run[start : start + size]) for size in sizes for start in range(len(run) - size + 1))
+
+
+def _stems(row: dict) -> Iterator[str]:
+    return (stem for run in _letter_runs(row) for _, stem in _stems_in(run))
+
+
+def _continuations(row: dict) -> Iterator[str]:
+    """Wherever a known stem stands, as many letters as each of its words has."""
+    lengths = {stem["word"]: stem["lengths"] for stem in row["stems"]}
+    for run in _letter_runs(row):
+        for start, stem in _stems_in(run):
+            for length in lengths.get(stem, ()):
+                if start + length <= len(run):
+                    yield run[start : start + length]
 
 
 def _values(pattern: str, text: str) -> Iterator[tuple[int, int]]:
@@ -131,17 +203,25 @@ def _fixed_shapes(text: str) -> list[tuple[str, int, int]]:
 
 
 def _credential_places(text: str) -> set[tuple[int, int]]:
-    return {span for context in _CONTEXTS for span in _values(context, text)}
+    return {span for context in _CONTEXTS for span in _values(context, text) if not _CALL.match(text, span[0])}
+
+
+def _is_placeholder(value: str, segments: list[Segment]) -> bool:
+    """Whether a value is a variable, or is spelt with nothing but placeholder words, signs and one repeated letter."""
+    parts = (value[segment.start : segment.end].lower() for segment in segments)
+    is_filler = (part in PLACEHOLDER_WORDS or re.fullmatch(r"[\W_]+|(.)\1++", part) for part in parts)
+    return bool(re.match(r"\$[{A-Z]|[<{\[]|%[s(]", value)) or all(is_filler)
 
 
-def _secrets(text: str, guesser: Guesser, min_bits: float) -> list[tuple]:
-    found = _fixed_shapes(text)
+def _secrets(text: str, places: set[tuple[int, int]], guesser: Guesser, min_bits: float) -> list[tuple]:
+    found, in_urls = _fixed_shapes(text), set(_values(_URL_PASSWORD, text))
     reported = {(start, end) for _, start, end in found}
-    costs = {}
-    for start, end in _credential_places(text):
-        bits, segments = guesser.cheapest(text[start:end])
+    costs, cheapest = {}, cache(guesser.cheapest)
+    for start, end in places:
+        bits, segments = cheapest(value := text[start:end])
         costs[start, end] = bits, [segment.pattern for segment in segments]
-        if bits >= min_bits and (start, end) not in reported:
+        is_secret = not _is_placeholder(value, segments) if (start, end) in in_urls else bits >= min_bits
+        if is_secret and (start, end) not in reported:
             found.append(("credential", start, end))
     found.sort(key=lambda secret: (secret[1], KINDS.index(secret[0]), secret[2]))
     return [(kind, start, end, *costs.get((start, end), (None, None))) for kind, start, end in found]
