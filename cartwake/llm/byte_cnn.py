@@ -25,6 +25,7 @@ class NetworkSettings:
     traits: int = 32
     chunk_bytes: int = 256
     overlap_bytes: int = 16
+    # A sample that is too large to be seen once in so many steps gets as many as that takes.
     steps: int = 400
     max_epochs: int = 60
     batch_size: int = 32
@@ -58,7 +59,8 @@ class ByteCNN:
         """Minimise the logistic loss of whole texts with Adam, at a falling rate."""
         settings, random = self.settings, np.random.default_rng(self.settings.seed)
         order = np.concatenate([random.permutation(len(texts)) for _ in range(settings.max_epochs)])
-        starts = range(0, len(order), settings.batch_size)[: settings.steps]
+        steps = max(settings.steps, -(-len(texts) // settings.batch_size))
+        starts = range(0, len(order), settings.batch_size)[:steps]
         moments = {name: np.zeros((2, *weights.shape), weights.dtype) for name, weights in self.weights.items()}
         for step, start in enumerate(starts, 1):
             batch = order[start : start + settings.batch_size]

@@ -11,13 +11,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from cartwake.llm.arrays import lists, matches, numbered
-from cartwake.llm.kernels import column, share, text_of, unpack, with_struct
+from cartwake.llm.arrays import list_lengths, lists, matches, numbered, owners_of
+from cartwake.llm.kernels import column, text_of, unpack, with_struct_from_parts
 from cartwake.llm.words import LOWER_ALPHANUMERIC, SPAN, Words, pieces
 from cartwake.operators.columns import quoted, unused_name
-from cartwake.session import materialize
 
 WINDOW_WORDS = 10
 # The index of this much benchmark text takes about 100 MB.
@@ -48,19 +46,29 @@ class WindowSet:
         self._shift, self._occupied = 64 - bits, np.zeros(1 << bits, bool)
         self._occupied[hashes >> self._shift] = True
 
-    def scan(self, texts: pa.Array, earlier_spans: pa.ListArray) -> dict:
-        """The hits in each text, merged with the spans that other parts of the benchmark have hit."""
+    def scan(self, texts: pa.Array, earlier_spans: pa.Array | None = None, earlier_ids: pa.Array | None = None) -> dict:
+        """The hits in each text, merged with the spans and item ids that other parts of the benchmark have hit."""
         words = Words(texts, LOWER_ALPHANUMERIC)
-        spans, pairs = [words.listed_spans(earlier_spans)], [np.zeros((0, 2), np.int64)]
+        spans = [np.zeros((2, 0), np.int64) if earlier_spans is None else words.listed_spans(earlier_spans)]
+        pairs = [np.zeros((0, 2), np.int64)]
         for length in self._lengths:
             firsts, text_items = self._occurrences(words, length)
             spans.append((firsts, firsts + length))
             pairs.append(text_items)
         n_hit, hit_spans, left = words.cut(*np.concatenate(spans, axis=1))
         owners, items = np.unique(np.concatenate(pairs), axis=0).T
-        item_ids = lists(self._item_ids.take(items), np.bincount(owners, minlength=len(texts)))
+        ids = self._item_ids.take(items)
+        if earlier_ids is not None:
+            owners = np.concatenate([owners, owners_of(list_lengths(earlier_ids))])
+            ids = pa.concat_arrays([ids, earlier_ids.flatten()]).take(np.argsort(owners))
+        item_ids = lists(ids, np.bincount(owners, minlength=len(texts)))
         return dict(n_words=words.counts, n_hit=n_hit, hit_spans=hit_spans, item_ids=item_ids, clean_text=left)
 
+    def carry(self, texts: pa.Array, *earlier: pa.Array) -> list[pa.Array]:
+        """What the next part of the benchmark needs to know of a `scan`."""
+        hits = self.scan(texts, *earlier)
+        return [hits["hit_spans"], hits["item_ids"]]
+
     def _occurrences(self, words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The first words of the verified windows of this `length`, and the (text, item) pairs they show."""
         hashes = words.window_hashes(length)
@@ -91,26 +99,21 @@ def find_benchmark_hits(
     item. `item_ids` lists those items once each, sorted as text.
 
     Each row is judged alone, so repeated rows get equal results. Null and empty texts have no words and stay as they
-    are. Items without words hit nothing; an item without an id hits words but is not listed.
+    are. Items without words hit nothing; an item without an id hits words but is not listed. An empty table gives
+    an empty one.
 
     No broadcast covers more than `part_bytes` of benchmark text plus one item. A larger benchmark is taken in parts,
-    with one pass over the documents for each, and gives the same result.
+    still in one pass over the documents, and gives the same result.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    earlier, found = unused_name(docs, "earlier"), unused_name(docs, "found")
-    docs = docs.withColumn(earlier, F.lit(None).cast(StructType.fromDDL(_HITS)))
-    for number, items in enumerate(_parts(benchmark, part_bytes)):
-        if number:
-            docs = materialize(docs, "benchmark-hits")
-        windows = share(docs.sparkSession, WindowSet(*(values.combine_chunks() for values in items.columns), window))
-        inputs = text_of(text), F.col(earlier)["hit_spans"]
-        docs = with_struct(docs, found, lambda *arrays, windows=windows: windows.value.scan(*arrays), _HITS, *inputs)
-        item_ids = F.concat(F.coalesce(F.col(earlier)["item_ids"], F.array()), F.col(found)["item_ids"])
-        item_ids = F.sort_array(F.array_distinct(F.array_compact(item_ids)))
-        docs = docs.withColumn(earlier, F.col(found).withField("item_ids", item_ids)).drop(found)
-    clean_text = F.coalesce(F.col(earlier)["clean_text"], column(text))
-    return unpack(docs.withColumn(earlier, F.col(earlier).withField("clean_text", clean_text)), earlier)
+    found, tables = unused_name(docs, "found"), _parts(benchmark, part_bytes)
+    parts = (WindowSet(*(values.combine_chunks() for values in items.columns), window) for items in tables)
+    scanned = with_struct_from_parts(docs, found, parts, WindowSet.carry, WindowSet.scan, _HITS, text_of(text))
+    item_ids = F.sort_array(F.array_distinct(F.array_compact(F.col(found)["item_ids"])))
+    clean_text = F.coalesce(F.col(found)["clean_text"], column(text))
+    hits = F.col(found).withField("item_ids", item_ids).withField("clean_text", clean_text)
+    return unpack(scanned.withColumn(found, hits), found)
 
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:

@@ -1,10 +1,11 @@
 """Running array code over the texts of a table, a bounded number of bytes at a time."""
 
 import pickle
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,16 @@ from pyspark.sql.types import StructType
 
 from cartwake.llm.arrays import byte_sizes, list_lengths, slices
 from cartwake.operators.columns import computed_once, quoted, unused_name
+from cartwake.session import scratch_path
+from cartwake.storage import Storage
 
 # Takes one array per input column, the non-null texts or the token lists first, and gives one array per result column.
 Kernel = Callable[..., Mapping[str, pa.Array | np.ndarray | list]]
 
 # How much text a kernel sees at once. Only a single longer text exceeds it.
 SLICE_BYTES = 1 << 20
+# How much text a task holds while it goes through the parts of a model, so that loading them is little of the work.
+HELD_BYTES = 64 << 20
 
 
 def column(name: str) -> Column:
@@ -31,19 +36,85 @@ def text_of(name: str) -> Column:
 
 
 def with_struct(
-    df: DataFrame, name: str, kernel: Kernel, schema: str, *inputs: Column, slice_bytes: int = SLICE_BYTES
+    df: DataFrame,
+    name: str,
+    kernel: Kernel,
+    schema: str,
+    *inputs: Column,
+    slice_bytes: int = SLICE_BYTES,
+    prepare: Callable[[Iterator[list]], Iterator[list]] = iter,
 ) -> DataFrame:
-    """Add the struct `name`, computed by a `kernel` that gives one row per row. Only `inputs` leave the JVM."""
+    """Add the struct `name`, computed by a `kernel` that gives one row per row. Only `inputs` leave the JVM.
+
+    `prepare` sees a task's batches of inputs first. It may cut them anew and add arrays for the kernel.
+    """
     fields = StructType.fromDDL(schema)
     run = _sliced(kernel, fields, slice_bytes)
 
     @F.arrow_udf(fields)
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (result.to_struct_array() for batch in batches for result in run(batch.flatten()))
+        prepared = prepare(batch.flatten() for batch in batches)
+        return (result.to_struct_array() for arrays in prepared for result in run(arrays))
 
     return df.withColumn(name, computed_once(compute(F.struct(*_by_position(inputs)))))
 
 
+def with_struct_from_parts(
+    df: DataFrame,
+    name: str,
+    parts: Iterable[object],
+    carry: Callable[..., list[pa.Array]],
+    finish: Kernel,
+    schema: str,
+    text: Column,
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """`with_struct` for a model that comes in one or more bounded `parts`, in one pass and without storing any row.
+
+    The last part is broadcast, and the others are written to the shared folder. A task holds a stretch of texts and
+    loads those parts one after the other. `carry(part, texts, *carried)` gives the arrays that the next part needs,
+    and `finish(part, texts, *carried)` gives the result from the last.
+    """
+    spark, addresses, last = df.sparkSession, [], next(parts := iter(parts))
+    for following in parts:
+        addresses.append(_store(spark, last))
+        last = following
+    shared, held_bytes = share(spark, last), HELD_BYTES
+
+    def through_parts(held: list[list]) -> list[list]:
+        for address in addresses:
+            system, path = pyarrow.fs.FileSystem.from_uri(address)
+            with system.open_input_stream(path) as stream:
+                part = pickle.loads(stream.read())
+            held = [[arrays[0], *carry(part, *arrays)] for arrays in held]
+            del part
+        return held
+
+    def prepare(batches: Iterator[list]) -> Iterator[list]:
+        held, size = [], 0
+        for texts in (batch[rows] for (batch,) in batches for rows in slices(byte_sizes(batch), slice_bytes)):
+            if size >= held_bytes:
+                yield from through_parts(held)
+                held, size = [], 0
+            held.append([texts])
+            size += texts.nbytes
+        yield from through_parts(held) if held else ()
+
+    def kernel(*arrays: pa.Array) -> Mapping:
+        return finish(shared.value, *arrays)
+
+    return with_struct(df, name, kernel, schema, text, slice_bytes=slice_bytes, prepare=prepare if addresses else iter)
+
+
+def _store(spark: SparkSession, part: object) -> str:
+    storage = Storage(spark, folder := scratch_path(spark, "model-part"))
+    storage.make_folder(folder)
+    system, path = pyarrow.fs.FileSystem.from_uri(address := storage.arrow_address(f"{folder}/part"))
+    with system.open_output_stream(path) as stream:
+        stream.write(cloudpickle.dumps(part))
+    return address
+
+
 def with_results(
     df: DataFrame, kernel: Kernel, schema: str, *inputs: Column, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:

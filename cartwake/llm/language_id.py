@@ -1,24 +1,23 @@
 """Telling a document's language by which language's PPM model would compress it best.
 
 The counts come from all labelled documents: tasks tally their own grams and Spark adds the tallies up. The frozen
-context trees keep every node and are broadcast in parts, so scoring shuffles nothing.
+context trees keep every node and reach the tasks in bounded parts, so scoring shuffles and stores no document.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.llm.arrays import lists, numbered, slices
-from cartwake.llm.kernels import column, rows_from, share, text_of, with_results
+from cartwake.llm.kernels import column, rows_from, text_of, unpack, with_struct_from_parts
 from cartwake.llm.ppm import MAX_ORDER, ContextTree, grams_of
-from cartwake.operators.columns import unused_name
+from cartwake.operators.columns import quoted, unused_name
 from cartwake.session import materialize
 
 UNDETERMINED = "und"
@@ -68,10 +67,10 @@ class ModelPart:
             sizes += np.diff(bounds)
         return units, sizes
 
-    def add_costs(self, texts: pa.Array, earlier: pa.ListArray | None = None) -> pa.ListArray:
+    def add_costs(self, texts: pa.Array, earlier: pa.ListArray | None = None) -> list[pa.ListArray]:
         """What each text costs in each language in this part and the `earlier` ones, to be handed to the next."""
         units, _ = self._units(texts, earlier)
-        return lists(units.ravel(), np.full(len(texts), len(self.bytes_seen)))
+        return [lists(units.ravel(), np.full(len(texts), len(self.bytes_seen)))]
 
     def identify(self, texts: pa.Array, earlier: pa.ListArray | None = None) -> dict:
         """Each text's language, given the `earlier` costs from all other parts."""
@@ -166,23 +165,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     The prior is each language's share of the training bytes, and of tied languages the first by name wins. A text that
     is null or has no letter is `und`, with score 0 and null bits; so is every text if the model knows no language.
 
-    Each part of the model takes one pass over the documents, which are stored with their costs between passes.
+    Each row is scored alone, and an empty table gives an empty one. One pass over the documents serves all parts.
     """
-    costs, inputs = unused_name(docs, "costs"), [text_of(text)]
-    for number, part in enumerate(model.parts(), 1):
-        shared = share(docs.sparkSession, part)
-        if number < len(model.spans):
-            add, schema = partial(_add_costs, shared, costs), f"{costs} array<long>"
-            docs = materialize(with_results(docs, add, schema, *inputs, slice_bytes=_SLICE_BYTES), "language-costs")
-            inputs = [text_of(text), F.col(costs)]
-    schema = "lang_pred string, score double, bits_per_byte double"
-    return with_results(
-        docs, lambda *arrays: shared.value.identify(*arrays), schema, *inputs, slice_bytes=_SLICE_BYTES
-    ).drop(costs)
-
-
-def _add_costs(part: Broadcast, name: str, *arrays: pa.Array) -> dict:
-    return {name: part.value.add_costs(*arrays)}
+    found, schema = unused_name(docs, "found"), "lang_pred string, score double, bits_per_byte double"
+    steps = ModelPart.add_costs, ModelPart.identify
+    scored = with_struct_from_parts(docs, found, model.parts(), *steps, schema, text_of(text), _SLICE_BYTES)
+    return unpack(scored, found)
 
 
 def keep_identified(
@@ -191,15 +179,23 @@ def keep_identified(
     min_score: float = MIN_SCORE,
     text: str = "text",
     max_bits_per_byte: float = MAX_BITS_PER_BYTE,
+    languages: Collection[str] | None = None,
+    found_as: str | None = None,
 ) -> DataFrame:
     """The rows of `docs`, unchanged, that have a letter and whose language has a probability of `min_score` or more.
 
     That probability only compares the learnt languages, so a text in a script that none of them has can still score
     1. Such a text is known by costing more than `max_bits_per_byte` even in its best language, and is rejected too.
 
-    A model that knows no language has no ground to doubt a text, and rejects only those without a letter.
+    With `languages`, only texts that are found to be in one of those stay. `found_as` names a column, new or not, that
+    gets the language found. A model that knows no language has no ground to doubt a text: it rejects only those without
+    a letter, and finds the others to be `und`.
     """
-    if not model.bytes_seen:
-        return docs.where(column(text).rlike(r"\p{L}"))
     judged = identify_languages(docs.select(F.struct("*").alias("row"), column(text).alias("text")), model)
-    return judged.where((F.col("bits_per_byte") <= max_bits_per_byte) & (F.col("score") >= min_score)).select("row.*")
+    is_clear = (F.col("bits_per_byte") <= max_bits_per_byte) & (F.col("score") >= min_score)
+    kept = judged.where(is_clear if model.bytes_seen else F.col("text").rlike(r"\p{L}"))
+    if languages is not None:
+        kept = kept.where(F.col("lang_pred").isin(list(languages)))
+    if found_as:
+        kept = kept.withColumn("row", F.col("row").withField(quoted(found_as), F.col("lang_pred")))
+    return kept.select("row.*")

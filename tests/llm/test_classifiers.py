@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +86,22 @@ def test_a_model_in_tiny_parts_gives_the_results_of_the_whole(spark, labelled, o
     assert len(model.spans) > 2
 
 
+def test_the_parts_of_a_model_store_no_document_and_serve_a_task_of_any_size(spark, labelled, monkeypatch):
+    monkeypatch.setattr("cartwake.llm.kernels.HELD_BYTES", 1)
+    docs = documents(spark, [f"{prose(seed, 500)} {SENTENCES['de'] * 9_000}" for seed in range(6)]).coalesce(1)
+    model, scratch = fit_language_model(labelled, part_nodes=200), Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(scratch.iterdir())
+    assert identify_languages(docs, model).select("lang_pred").collect() == [("de",)] * 6
+    written = [file.stat().st_size for folder in set(scratch.iterdir()) - earlier for file in folder.rglob("*")]
+    assert len(written) == len(model.spans) - 1 >= 3 and sum(written) < 200_000
+
+
+def test_languages_can_be_selected_and_written_into_the_rows(spark, languages):
+    docs = documents(spark, ["the brown dog", "der Hund läuft", "σκύλο"]).selectExpr("*", "'old' AS lang")
+    kept = keep_identified(docs, languages, languages=["el", "de"], found_as="lang")
+    assert sorted(kept.collect()) == [(1, "der Hund läuft", "de"), (2, "σκύλο", "el")]
+
+
 def test_texts_without_a_letter_are_undetermined_and_rejected(spark, languages):
     texts = [None, "", "12 … 😀 ?", "THE BROWN DOG!!", "Der Hund läuft", "ΣΚΎΛΟ", "the dog " * 30_000]
     docs = documents(spark, texts)
@@ -106,6 +123,34 @@ def test_without_labels_no_language_is_named_and_only_letterless_texts_go(spark,
     assert keep_identified(docs, model).collect() == [(0, "words")]
 
 
+def test_the_forward_pass_equals_plain_loops():
+    network = ByteCNN(NetworkSettings(width=3, filters=4, traits=5, chunk_bytes=12, overlap_bytes=4))
+    for name in ("dense_bias", "output", "output_bias"):
+        network.weights[name] += np.random.default_rng(1).normal(size=network.weights[name].shape)
+    filters, dense, dense_bias, output, (output_bias,) = (weights.tolist() for weights in network.weights.values())
+
+    def traits_of(chunk: bytes) -> list[float]:
+        pooled = [max(sum(filters[k][chunk[at + k]][f] for k in range(3)) for at in range(10)) for f in range(4)]
+        return [max(0, dense_bias[t] + sum(pooled[f] * dense[f][t] for f in range(4))) for t in range(5)]
+
+    def probability(text: str) -> float:
+        data = text.encode().ljust(12, b"\xff")
+        chunks = [data[start : start + 12] for start in range(0, len(data) - 12, 8)] + [data[-12:]]
+        traits = list(zip(*map(traits_of, chunks), strict=True))
+        summary = [sum(trait) / len(chunks) for trait in traits] + [max(trait) for trait in traits]
+        return 1 / (1 + math.exp(-output_bias - sum(x * w for x, w in zip(summary, output, strict=True))))
+
+    texts = [prose(size, 99)[:size] for size in (0, 1, 11, 12, 13, 20, 21, 500)] + ["ü😀漢" * 9]
+    np.testing.assert_allclose(network.probabilities(pa.array(texts)), list(map(probability, texts)), atol=1e-6)
+
+
+def test_every_example_of_a_large_sample_is_learnt_from(monkeypatch):
+    seen = set()
+    monkeypatch.setattr(ByteCNN, "gradients", lambda network, texts, labels: seen.update(texts.to_pylist()) or {})
+    ByteCNN(QUICK).fit(pa.array(map(str, range(5_000))), np.zeros(5_000))
+    assert len(seen) == 5_000
+
+
 def test_gradients_equal_finite_differences():
     network = ByteCNN(NetworkSettings(filters=4, traits=3, chunk_bytes=24, overlap_bytes=4))
     network.weights = {name: weights.astype(np.float64) for name, weights in network.weights.items()}
