@@ -2,7 +2,8 @@
 
 An operator takes a table and returns it with more columns. A result column replaces an input column of the same
 name; all others pass through, whatever they are called. A null text counts as empty, and bytes that are not UTF-8
-are read as U+FFFD. Nothing outside this package depends on it.
+are read as U+FFFD. Texts of any length are read whole, and an empty table gives an empty one with the same columns.
+Nothing outside this package depends on it.
 """
 
 import sys

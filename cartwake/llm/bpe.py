@@ -131,7 +131,7 @@ def encode_texts(
     """Add `token_ids`, and with `offsets` each token's code points as `token_starts` and `token_ends`.
 
     `round_trip` also adds `id_bytes`, the ids as little-endian 32-bit numbers, and `decoded_bytes`, what they decode
-    to. Each row is encoded alone and as a whole. Null and empty texts give empty lists.
+    to. Each row is encoded alone and as a whole. Null and empty texts give empty lists, and an empty table no rows.
     """
     shared = share(docs.sparkSession, codec)
 
@@ -156,6 +156,7 @@ def decode_ids(docs: DataFrame, codec: BytePairCodec, ids: str = "token_ids") ->
 
     A row's bytes are joined before they are read as text, so a character that is split over tokens comes back whole.
     One that the list cuts off becomes U+FFFD in the text, as do null and unknown ids. A null list gives an empty text.
+    Each row is decoded alone, and an empty table gives an empty one.
     """
     shared = share(docs.sparkSession, codec)
 

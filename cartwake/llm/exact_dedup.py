@@ -43,7 +43,7 @@ def group_exact_copies(
 
     Exactly one row of each group is `kept`: the one with the smallest or largest `key`, as `keep` says. A null key
     loses to any other. Repeated rows each count towards the size, and only one of them is kept. Null and empty texts
-    form one group.
+    form one group, and an empty table gives an empty one.
 
     A group that would crowd a task is spread over many. Its size and best key are aggregated first and sent to each
     of its parts as one extra row.

@@ -23,11 +23,11 @@ from cartwake.llm.arrays import numbered, runs
 from cartwake.llm.bk_trees import BKForest
 from cartwake.llm.kernels import column, text_of, with_results
 from cartwake.llm.words import LOWER_BETWEEN_SPACES, Words
-from cartwake.operators.columns import stack, unused_name
+from cartwake.operators.columns import named, stack, unused_name
 from cartwake.operators.graph import with_components
 from cartwake.operators.skew import skew_join
 from cartwake.session import materialize
-from cartwake.sizing import reusable
+from cartwake.sizing import reusable, will_be_broadcast
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -191,12 +191,23 @@ def drop_near_copies(
 ) -> DataFrame:
     """Of each group of near copies the row with the smallest `key`, unchanged and only once. Keyless rows stay.
 
-    Of rows that share that key, the one with the least text stays.
+    Of rows that share that key, the one with the least text stays. While the keys that go or are repeated pass the
+    planner's check for a broadcast, no other row is shuffled. Beyond that, all rows are shuffled once.
     """
-    groups = group_near_copies(docs, shingle, radius, key, text)
-    leaders = groups.where("doc_id = component_id").select(F.col("doc_id").alias(key)).distinct()
+    groups = group_near_copies(docs, shingle, radius, key, text).where("doc_id IS NOT NULL")
+    keys = groups.groupBy("doc_id").agg(*named(leads="bool_or(doc_id = component_id)", is_repeated="count(*) > 1"))
+    unusual = materialize(keys.where("is_repeated OR NOT leads"), "dropped-ids")
     place, by_text = unused_name(docs, "place"), Window.partitionBy(column(key)).orderBy(column(text))
-    # Ranking comes before the join, so that each task sends on one row per key however often the key is repeated.
-    ranked = docs.where(column(key).isNotNull()).withColumn(place, F.row_number().over(by_text))
-    kept = ranked.where(F.col(place) == 1).drop(place).join(leaders, key, "left_semi")
-    return stack(docs.where(column(key).isNull()), kept)
+
+    def keyed(condition: str) -> DataFrame:
+        return unusual.where(condition).select(F.col("doc_id").alias(key))
+
+    def once_each(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(place, F.row_number().over(by_text)).where(F.col(place) == 1).drop(place)
+
+    if not will_be_broadcast(unusual):
+        # Ranking comes before the join, so that each task sends on one row per key however often the key is repeated.
+        ranked = once_each(docs.where(column(key).isNotNull()))
+        return stack(docs.where(column(key).isNull()), ranked.join(keyed("NOT leads"), key, "left_anti"))
+    kept = docs.join(keyed("true"), key, "left_anti").select(*map(column, docs.columns))
+    return kept if keyed("leads").isEmpty() else stack(kept, once_each(docs.join(keyed("leads"), key, "left_semi")))

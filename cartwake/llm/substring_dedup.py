@@ -54,7 +54,8 @@ def remove_repeated_passages(
     """Add `n_words`, `n_removed`, `removed_spans` and `clean_text`: the text without those spans.
 
     Words lie between ASCII white space and are compared as they are. A word is removed if it lies in `window`
-    consecutive words that also stand, in the input, in a document with a smaller integer `key`.
+    consecutive words that also stand, in the input, in a document with a smaller integer `key`. An empty table gives
+    an empty one.
 
     So a passage stays in its first document, however often it recurs there. Rows with equal keys take nothing from
     each other, and a row with a null key is compared with nothing. Null, empty and short texts stay as they are.

@@ -1,17 +1,30 @@
 """From raw documents to token ids: language filter, exact and near deduplication, decontamination, tokenizing.
 
-    spark-submit corpus_pipeline.py DATA OUTPUT
+    spark-submit corpus_pipeline.py DATA OUTPUT [--languages en de] [--relabel]
 
-Each stage is written as Parquet and read again by the next, so a lost executor costs one stage's tasks at most, and a
-run that is given the same `OUTPUT` again goes on after the last finished stage.
+Each stage is written as Parquet and read again by the next, so a lost executor costs one stage's tasks at most. A stage
+is stored with a digest of all that it was made from: input files, options and code. A run that is given the same
+`OUTPUT` again keeps the stages whose digest still holds, and computes the others anew.
+
+Every stage reads whole texts of any length, and gives an empty table for an empty one. All but the last return rows
+with their columns as they came, whatever those are called.
 """
 
 import argparse
+import hashlib
+import inspect
+import os
+import pkgutil
+import sys
+from collections.abc import Collection
+from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.llm.bpe import BytePairCodec, encode_texts
+from cartwake import llm
+from cartwake.llm.bpe import MULTILINGUAL_RANKS, BytePairCodec, encode_texts
 from cartwake.llm.decontamination import drop_contaminated
 from cartwake.llm.exact_dedup import drop_exact_copies, lower_ascii
 from cartwake.llm.kernels import text_of
@@ -22,28 +35,48 @@ from cartwake.session import build_session, scratch_path
 from cartwake.sinks.tables import Table
 
 
-def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, or whose language is in doubt or unlike all that `lang` names."""
-    return keep_identified(docs, fit_language_model(docs.where(~is_held_out())))
+def filter_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None, relabel: bool = False
+) -> DataFrame:
+    """Drop the documents without a letter, or whose language is in doubt or unlike all that `lang` names.
+
+    With `languages`, only documents in one of those stay, and with `relabel` the language found replaces their `lang`.
+    Null and empty texts have no letter. Rows with a null `lang` or `doc_id` are judged but not learnt from. Repeated
+    rows all stay or all go.
+    """
+    model = fit_language_model(docs.where(~is_held_out()))
+    return keep_identified(docs, model, languages=languages, found_as="lang" if relabel else None)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the documents that are equal but for the case of A-Z, keep the one with the largest id."""
+    """Of the documents that are equal but for the case of A-Z, keep the one with the largest id.
+
+    A null text equals an empty one, a null id loses to any other, and of repeated rows one stays.
+    """
     return drop_exact_copies(docs, "largest", lower_ascii)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group whose SimHash fingerprints are linked within four bits, keep the one with the smallest id."""
+    """Of each group whose SimHash fingerprints are linked within four bits, keep the one with the smallest id.
+
+    Null and wordless texts are one group. Of rows that share an id at most one stays, and rows without an id all stay.
+    """
     return drop_near_copies(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share a window of ten words with a benchmark item, or hold a whole shorter item."""
+    """Drop the documents that share a window of ten words with a benchmark item, or hold a whole shorter item.
+
+    Null and empty texts stay, and repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with their digests and whether they decode to its text again."""
+    """Each document's token ids, with their digests and whether they decode to its text again.
+
+    Every row gives one row, repeated ones too. Null and empty texts have no tokens. Of its columns only `doc_id` stays.
+    """
     return encode_texts(docs, BytePairCodec.from_file(), offsets=False, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -63,13 +96,48 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the `documents` in `sf_dir`. Their results go to `output_dir`, or to the scratch folder."""
-    output_dir = output_dir or scratch_path(spark, "corpus")
+def _digest(*parts: object) -> str:
+    return hashlib.sha256(repr(parts).encode()).hexdigest()
+
+
+def _state_of(table: DataFrame) -> tuple:
+    """What changes with the name, size or time of any file of `table` that has rows. No column is read."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return *files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first(), table.schema.simpleString()
+
+
+def _own_inputs(spark: SparkSession, sf_dir: str) -> dict[str, object]:
+    """By stage, what it depends on besides its options and the stage before it. Thresholds are part of the code."""
+    modules = [import_module(found.name) for found in pkgutil.iter_modules(llm.__path__, f"{llm.__name__}.")]
+    code = [inspect.getsource(module) for module in (sys.modules[__name__], *modules)]
+    return {
+        "language_id": (_state_of(read_corpus_table(spark, sf_dir, "documents")), code),
+        "decontamination": _state_of(read_corpus_table(spark, sf_dir, "benchmark")),
+        "byte_bpe": Path(os.environ["TOKENIZER_DIR"], MULTILINGUAL_RANKS).read_bytes(),
+    }
+
+
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    languages: Collection[str] | None = None,
+    relabel: bool = False,
+) -> DataFrame:
+    """Apply all stages to the `documents` in `sf_dir`. Their results go to `output_dir`, or to a new scratch folder.
+
+    `languages` and `relabel` are the options of `filter_languages`.
+    """
+    inputs = _own_inputs(spark, sf_dir) if output_dir else {}
+    options = {"language_id": {"languages": languages and sorted(languages), "relabel": relabel}}
+    output_dir, origin = output_dir or scratch_path(spark, "corpus"), None
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result = Table(spark, f"{output_dir}/{name}")
-        docs = result.read() if result.current().number else result.replace(stage(spark, docs, sf_dir))
+        origin = _digest(origin, name, inputs.get(name), options.get(name))
+        if result.current().origin != origin:
+            result.replace(stage(spark, docs, sf_dir, **options.get(name, {})), origin)
+        docs = result.read()
     return docs
 
 
@@ -77,5 +145,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="a folder that all executors share; it gets one table per stage")
+    parser.add_argument("--languages", nargs="+", help="keep only documents that are found to be in one of these")
+    parser.add_argument("--relabel", action="store_true", help="store the language that was found as lang")
     arguments = parser.parse_args()
-    run(build_session("corpus"), arguments.data_dir, arguments.output_dir)
+    run(build_session("corpus"), arguments.data_dir, arguments.output_dir, arguments.languages, arguments.relabel)

@@ -6,15 +6,15 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from cartwake.llm.bpe import BytePairCodec, encode_texts
-from cartwake.llm.decontamination import drop_contaminated, find_benchmark_hits
+from cartwake.llm.bpe import BytePairCodec, decode_ids, encode_texts
+from cartwake.llm.decontamination import cut_contaminated_spans, drop_contaminated, find_benchmark_hits
 from cartwake.llm.exact_dedup import drop_exact_copies, group_exact_copies
 from cartwake.llm.fill_in_middle import transform_for_infilling
 from cartwake.llm.html_extraction import extract_main_text, find_templates
 from cartwake.llm.language_id import fit_language_model, identify_languages, keep_identified
 from cartwake.llm.packing import read_packed, write_packed
 from cartwake.llm.quality import fit_quality_model, score_quality
-from cartwake.llm.secret_scan import find_secrets
+from cartwake.llm.secret_scan import find_secrets, frequent_words
 from cartwake.llm.simhash import drop_near_copies
 from cartwake.llm.substring_dedup import remove_repeated_passages
 from cartwake.llm.url_filter import alias_links, drop_blocked, judge_urls, url_rules
@@ -22,7 +22,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 RESULT_NAMES = ["SCORE", "kept", "keep_id", "n_words", "clean_text", "item_ids", "token_ids", "secrets", "fingerprint"]
 RESULT_NAMES += ["Host", "path", "rule", "verdict", "form", "fim_text"]
-WORKING_NAMES = ["id", "address", "_address", "row", "input_0", "a.b `c`"]
+WORKING_NAMES = ["id", "word", "n", "key", "address", "_address", "row", "input_0", "a.b `c`"]
 WORKING_NAMES += ["_result", "_results", "_found", "_salt", "_size", "_host", "_place"]
 
 
@@ -41,6 +41,9 @@ ANNOTATORS = {
     "tokens": lambda docs: encode_texts(docs, BytePairCodec.from_file(), round_trip=True),
     "quality": lambda docs: score_quality(docs, fit_quality_model(docs, docs.where("doc_id < 8"))),
     "secrets": find_secrets,
+    "secrets by the corpus's words": lambda docs: find_secrets(docs, frequent_words(docs)),
+    "cut spans": lambda docs: cut_contaminated_spans(docs, benchmark(docs)),
+    "decoded ids": lambda docs: decode_ids(encode_texts(docs, BytePairCodec.from_file()), BytePairCodec.from_file()),
     "languages": lambda docs: identify_languages(docs, fit_language_model(docs)),
     "main text": lambda docs: extract_main_text(docs, find_templates(docs, html="text"), html="text"),
     "url verdicts": lambda docs: judge_urls(docs, *rules_and_links(docs)),
@@ -58,6 +61,8 @@ FILTERS = {
 @pytest.fixture(scope="module")
 def odd(spark, tmp_path_factory):
     rows = [*ODD_TEXTS, (20, prose(1, 30)), (20, prose(1, 30)), (20, "same id"), (None, prose(1, 30)), (None, None)]
+    # A text of over a megabyte, and a password that is made up for the test.
+    rows += [(21, prose(2, 200_000)), (22, "pwd: Xk2#again")]
     not_utf8 = spark.sql("SELECT 30L, CAST(X'6F6B20FFC3' AS string)")
     docs = documents(spark, rows).union(not_utf8).selectExpr(
         "*",

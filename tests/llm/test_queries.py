@@ -13,7 +13,7 @@ import corpus_pipeline
 from cartwake.llm import queries, sql
 from cartwake.sinks.tables import Table
 from tests.compare import assert_same_rows
-from tests.llm.corpus import by_id
+from tests.llm.corpus import by_id, prose
 from tests.llm.test_simhash import components
 
 
@@ -124,9 +124,42 @@ def test_each_stage_of_the_pipeline_removes_what_it_should_and_no_more(spark, co
 @pytest.mark.parametrize("condition", ["doc_id < 30", "false"])
 def test_the_pipeline_takes_nulls_repeats_clashing_columns_and_no_rows(spark, corpus_data, tmp_path, condition):
     docs = queries.read_corpus_table(spark, corpus_data, "documents").where(condition)
+    extremes = [(-3, "", "en", "made up", 0), (-4, prose(1, 200_000), "en", "made up", 0)]
+    docs = docs.union(spark.createDataFrame(extremes, docs.schema).where(condition))
     holes = [f"IF(doc_id % 7 = {place}, NULL, {name}) AS {name}" for place, name in enumerate(docs.columns)]
     docs = docs.selectExpr(*holes, "0 AS score", "0 AS kept", "0 AS n_hit", "0 AS token_ids", "0 AS component_id")
     docs.union(docs).write.parquet(f"{tmp_path}/documents.parquet")
     queries.read_corpus_table(spark, corpus_data, "benchmark").write.parquet(f"{tmp_path}/benchmark.parquet")
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert len({row.ids_sha256 for row in rows}) == len(rows) >= docs.count() // 2
+
+
+def test_a_stored_stage_is_kept_only_while_its_inputs_and_options_are_the_same(spark, tmp_path, monkeypatch):
+    def land(name: str, count: int) -> None:
+        spark.range(count).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+
+    def stages_run(**options) -> tuple[int, int]:
+        calls.clear()
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out", **options).count(), len(calls)
+
+    def keep_all(spark, docs, sf_dir, **options):
+        calls.append(options)
+        return docs
+
+    calls = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, keep_all) for name, _ in corpus_pipeline.STAGES])
+    land("documents", 20)
+    land("benchmark", 1)
+    assert [stages_run(), stages_run()] == [(20, 5), (20, 0)]
+    land("documents", 180)
+    assert stages_run() == (200, 5)
+    land("benchmark", 1)
+    assert stages_run() == (200, 2)
+    assert stages_run(languages=["en"]) == (200, 5) and calls[0]["languages"] == ["en"]
+
+
+def test_the_language_stage_can_keep_and_relabel_chosen_languages(spark, corpus_data):
+    docs = queries.read_corpus_table(spark, corpus_data, "documents")
+    kept = corpus_pipeline.filter_languages(spark, docs, corpus_data, languages=["de"], relabel=True)
+    assert kept.columns == docs.columns
+    assert kept.groupBy("lang").count().collect() == [("de", pytest.approx(docs.where("lang = 'de'").count(), rel=0.1))]

@@ -100,3 +100,9 @@ def test_a_much_repeated_id_is_reduced_before_its_rows_are_shuffled(spark, as_if
     before = takewhile(lambda step: "Range" not in step, steps[limit:])
     assert not [step for step in before if "Exchange" in step]
     assert sorted(row.doc_id for row in kept.collect()) == [*(number for number in range(300) if number % 3), 1000]
+
+
+def test_documents_with_unique_ids_are_not_shuffled_while_the_losers_can_be_broadcast(spark):
+    kept = drop_near_copies(documents(spark, [prose(seed // 2, 50) for seed in range(20)]).select("text", "doc_id"))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(doc_id for _, doc_id in kept.collect()) == list(range(0, 20, 2))
