@@ -100,7 +100,9 @@ def test_what_people_type_into_the_published_sheets_survives_the_next_run(worksp
     assert cells_of(published_files(workspace, "pick_sheet")[0])[0] == [*titles, "", "Notes", " by, whom "]
     marks = {row[0]: row[-1] for row in published_rows(workspace, "review")}
     assert marks == {"#1": "old mark", "#2": 'checked, "twice"'}
-    assert published_rows(workspace, "pick_sheet") == [
+    rows = published_rows(workspace, "pick_sheet")
+    assert [row[5:] for row in rows] == [["", "", ""]] * 5
+    assert [row[:5] for row in rows] == [
         ["Gone", "", "two\nlines", "", "far right"],
         ["", "", "no product", "", ""],
         ["Kettle", "5", "", "", ""],
