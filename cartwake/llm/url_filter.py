@@ -162,9 +162,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url: str =
     decided = _decisions(addresses, links, rules)
     decided = decided.select("address", F.struct("rule", "verdict", "alias_group", "blocked_by")).toDF(key, result)
     keyed = pages.withColumn(key, _address(text))
-    # One address may be repeated on any number of rows, which only their other columns tell apart.
-    spread_by = [name for name, kind in pages.dtypes if kind in ("bigint", "int")] + [url]
-    judged = skew_join(keyed, materialize(decided, "url-verdicts"), [key], spread_by)
+    judged = skew_join(keyed, materialize(decided, "url-verdicts"), [key], _telling_columns(pages, url))
     fields = F.struct(
         url_host(text).alias("host"),
         url_path(text).alias("path"),
@@ -176,7 +174,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url: str =
 
 
 def drop_blocked(pages: DataFrame, rules: DataFrame, links: DataFrame, url: str = "url") -> DataFrame:
-    """The rows of `pages`, unchanged, that `judge_urls` allows."""
-    rows = pages.select(F.struct("*").alias("row"), column(url).alias("url"))
-    spread = rows.withColumn("spread", F.xxhash64(F.col("row").cast("string")))
-    return judge_urls(spread, rules, links).where(F.col("verdict") == ALLOW).select("row.*")
+    """The rows of `pages`, unchanged, that `judge_urls` allows. Only the blocked addresses are joined to them."""
+    key, verdict, address = unused_name(pages, "address"), unused_name(pages, "verdict"), _address(text_of(url))
+    decided = _decisions(pages.select(address.alias("address")).dropna(), links, rules)
+    blocked = materialize(decided.where(F.col("verdict") == BLOCK).select("address", "verdict"), "blocked-addresses")
+    judged = skew_join(pages.withColumn(key, address), blocked.toDF(key, verdict), [key], _telling_columns(pages, url))
+    return judged.where(F.isnull(verdict)).drop(key, verdict)
+
+
+def _telling_columns(pages: DataFrame, url: str) -> list[str]:
+    """By what to spread the rows of one address, which may be repeated any number of times."""
+    return [name for name, kind in pages.dtypes if kind in ("bigint", "int")] + [url]
