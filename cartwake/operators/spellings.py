@@ -83,15 +83,24 @@ def canonical_spellings(counts: DataFrame, similarity: int) -> DataFrame:
     return best.selectExpr("spelling", "row_count", "best.spelling AS canonical")
 
 
-def unify_spellings(df: DataFrame, name: str, counts: DataFrame, similarity: int, spread_by: list[str]) -> DataFrame:
-    """Replace the column `name` by its canonical spelling according to `counts`; blank gives null."""
+def spelling_changes(counts: DataFrame, similarity: int) -> DataFrame:
+    """Each `spelling` of `counts` that has another `canonical` one."""
     changes = canonical_spellings(counts, similarity).where("spelling != canonical").select("spelling", "canonical")
-    # Written down so that the planner knows their size, and leaves `df` unshuffled if it is small.
-    changes = materialize(changes.toDF(name, "canonical"), "spelling-changes")
-    joined = skew_join(df.withColumn(name, spelling_of(name)), changes, [name], spread_by)
+    # Written down so that the planner knows their size, and shuffles no table to apply them if they are few.
+    return materialize(changes, "spelling-changes")
+
+
+def respell(df: DataFrame, name: str, changes: DataFrame, spread_by: list[str]) -> DataFrame:
+    """Replace the column `name` by its spelling after `spelling_changes`; blank gives null."""
+    joined = skew_join(df.withColumn(name, spelling_of(name)), changes.toDF(name, "canonical"), [name], spread_by)
     return joined.withColumn(name, F.coalesce("canonical", name)).select(*df.columns)
 
 
+def unify_spellings(df: DataFrame, name: str, counts: DataFrame, similarity: int, spread_by: list[str]) -> DataFrame:
+    """Replace the column `name` by its canonical spelling according to `counts`; blank gives null."""
+    return respell(df, name, spelling_changes(counts, similarity), spread_by)
+
+
 def spelling_clusters(counts: DataFrame, similarity: int) -> DataFrame:
     """Group `count_spellings` through chains of similar spellings, each named by its most frequent one."""
     edges = _neighbours(counts, similarity).select("spelling", "neighbour.spelling")

@@ -19,7 +19,7 @@ from cartwake.functions.text import tidy, without
 from cartwake.notices import log, warn_about
 from cartwake.operators.columns import amounts_as_double, conform
 from cartwake.operators.skew import skew_join
-from cartwake.operators.spellings import count_spellings, unify_spellings
+from cartwake.operators.spellings import count_spellings, respell, spelling_changes
 from cartwake.plans.shipping.cells import uncovered_statuses, with_dates
 from cartwake.rules import RuleBook
 from cartwake.schemas import CARRIER_CELLS, CARRIER_ROWS, MONEY, ROW_ORDER, STORED_SHIPMENTS
@@ -91,10 +91,17 @@ def with_original_orders(shipments: DataFrame) -> DataFrame:
 def unify_exports(rows: DataFrame, rules: RuleBook, settings: Settings) -> DataFrame:
     """`clean_exports` with the original order's id on resent parcels, flyer costs and common hub spellings."""
     carriers = settings.carriers
-    flyers_cost = per_carrier(lambda carrier: carrier.flyer_cost, carriers).cast(MONEY)
-    shipments = with_original_orders(clean_exports(rows, rules, settings)).withColumn("flyers_cost", flyers_cost)
-    spellings = count_spellings(of_carriers(conform(rows, CARRIER_ROWS), carriers), "hub")
-    return unify_spellings(shipments, "hub", spellings, settings.spelling_similarity, list(ROW_ORDER))
+
+    def shipments() -> DataFrame:
+        flyers_cost = per_carrier(lambda carrier: carrier.flyer_cost, carriers).cast(MONEY)
+        return with_original_orders(clean_exports(rows, rules, settings)).withColumn("flyers_cost", flyers_cost)
+
+    def hub_changes() -> DataFrame:
+        spellings = count_spellings(of_carriers(conform(rows, CARRIER_ROWS), carriers), "hub")
+        return spelling_changes(spellings, settings.spelling_similarity)
+
+    cleaned, changes = side_by_side(rows.sparkSession, shipments, hub_changes)
+    return respell(cleaned, "hub", changes, list(ROW_ORDER))
 
 
 def inspect_exports(workspace: Workspace, rows: DataFrame) -> dict[str, int]:
