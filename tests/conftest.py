@@ -51,6 +51,14 @@ def as_if_large(configure) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture
+def in_one_task(configure) -> None:
+    """For tests of hundreds of tiny jobs, whose time goes into planning and scheduling."""
+    configure("spark.sql.shuffle.partitions", 1)
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.codegen.wholeStage", False)
+
+
 @pytest.fixture(scope="session")
 def shop_data() -> str:
     """A folder with a realistic shop's tables."""

@@ -109,7 +109,7 @@ def test_an_empty_folder_leaves_the_orders_and_a_missing_one_is_refused(workspac
     assert rows_of(run_live_storefront(workspace, str(tmp_path / "pages")), "order_id", "page_id") == [("1", None)]
 
 
-def test_scratch_and_table_files_stay_flat_over_fifty_batches(spark, workspace_with):
+def test_scratch_and_table_files_stay_flat_over_fifty_batches(spark, workspace_with, in_one_task):
     workspace, pace, counts = workspace_with(), Pace(files_per_batch=1, versions_kept=3), []
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
     earlier = set(scratch.iterdir())

@@ -69,7 +69,7 @@ class TestTable:
         assert dict(rows_of(after.groupBy("action").count())) == {"inserted": 50, "updated": 150, "kept": 100_650}
         assert rows_of(table.read().where("status = 'new'")) == rows_of(recent)
 
-    def test_a_hundred_one_row_inserts_fill_files_up_and_keep_their_ranges_apart(self, spark, tmp_path):
+    def test_a_hundred_one_row_inserts_fill_files_up_and_keep_their_ranges_apart(self, spark, tmp_path, in_one_task):
         def parcels(first: int, end: int):
             return spark.range(first, end, 1, 1).selectExpr("string(id) AS awb", "sha2(string(id), 256) AS note")
 
