@@ -91,10 +91,10 @@ def _segments(piece: Piece, later: Sequence[Piece]) -> Iterator[Branch]:
 def possible_pairs(sides: Sequence[np.ndarray], pieces: Sequence[Piece]) -> np.ndarray:
     """For the keys of two `sides`, given as `code_points`, a matrix of the pairs that no cut has parted.
 
-    The fullest bucket is cut first, until all are small or the work is spent.
+    Its rows are packed into bits. The fullest bucket is cut first, until all are small or the work is spent.
     """
-    together, work = np.zeros([len(side) for side in sides], bool), _WORK_PER_KEY * sum(map(len, sides))
-    turn = count()
+    together = np.zeros((len(sides[0]), -(-len(sides[1]) // 8)), np.uint8)
+    turn, work = count(), _WORK_PER_KEY * sum(map(len, sides))
     buckets = [(0, next(turn), pieces, [np.arange(len(side)) for side in sides])]
     while buckets:
         _, _, pieces, members = heapq.heappop(buckets)
@@ -103,7 +103,9 @@ def possible_pairs(sides: Sequence[np.ndarray], pieces: Sequence[Piece]) -> np.n
             pieces = sorted(filter(Piece.fan_out, (_without_stem(piece, keys) for piece in pieces)), key=Piece.fan_out)
             work -= _WORK_PER_CUT + (pieces[0].fan_out() * sum(map(len, members)) if pieces else 0)
         if work <= 0 or not pieces:
-            together[np.ix_(*members)] = True
+            partners = np.zeros(len(sides[1]), bool)
+            partners[members[1]] = True
+            together[members[0]] |= np.packbits(partners)
             continue
         branches = cut(pieces[0], pieces[1:])
         rows, branch, starts, longer, shorter = _meetings(keys, members, branches)
@@ -111,7 +113,8 @@ def possible_pairs(sides: Sequence[np.ndarray], pieces: Sequence[Piece]) -> np.n
         pairs = longer * shorter * is_done
         bucket = np.repeat(np.arange(len(starts)), pairs)
         one, other = np.divmod(np.arange(len(bucket)) - (np.cumsum(pairs) - pairs)[bucket], shorter[bucket])
-        together[rows[starts[bucket] + one], rows[starts[bucket] + longer[bucket] + other]] = True
+        one, other = rows[starts[bucket] + one], rows[starts[bucket] + longer[bucket] + other]
+        np.bitwise_or.at(together, (one, other // 8), (0x80 >> other % 8).astype(np.uint8))
         for way, start, left, right in np.column_stack([branch, starts, longer, shorter])[~is_done].tolist():
             members = [rows[start : start + left], rows[start + left : start + left + right]]
             heapq.heappush(buckets, (-left * right, next(turn), branches[way].pieces, members))

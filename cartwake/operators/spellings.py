@@ -13,7 +13,8 @@ with the buckets that it holds. Pairs are formed only in what is left, and compa
 shuffled: a bucket sends on fewer links than it has keys.
 
 Where the allowed losses cover nearly all that differs, no cut tells keys apart. Such a bucket is compared pair by pair,
-in tiles that are spread over all tasks.
+in tiles that are spread over all tasks. The misspellings of one busy town are such a bucket, but there the first
+similar key settles the whole crowd, and the rest of it is not compared.
 """
 
 import math
@@ -41,8 +42,10 @@ from cartwake.operators.skew import skew_join, with_group_figures
 from cartwake.session import materialize, shuffle_partitions
 from cartwake.sizing import has_small_input, reusable
 
-# A task takes about this many keys of each side of a bucket at once.
-TILE_KEYS = 2_048
+# A task takes about this many keys of each side of a bucket at once, at most.
+TILE_KEYS = 8_192
+# Each further tile copies keys and cuts them again, so tiles shrink only to give every task a few, and not below this.
+_LEAST_TILE_KEYS, _TILES_PER_TASK = 2_048, 2
 
 _ENTRY = pa.struct([("row_count", pa.int64()), ("spelling", pa.string())])
 _PIECE = pa.struct([("starts", pa.list_(pa.int32())), ("losses", pa.list_(pa.int32())), ("needed", pa.int32())])
@@ -57,8 +60,10 @@ _MEMBERS = pa.schema(
         ("copies", pa.float64()),
     ]
 )
-_TILES = pa.schema([("pairs_formed", pa.int64()), ("links", pa.list_(pa.struct([("one", _ENTRY), ("other", _ENTRY)])))])
+_LINKS = pa.list_(pa.struct([("one", _ENTRY), ("other", _ENTRY)]))
+_TILES = pa.schema([("pairs_formed", pa.int64()), ("pairs_compared", pa.int64()), ("links", _LINKS)])
 _ROWS_PER_BATCH = 2_000
+_FIRST_BLOCK, _BLOCK_GROWTH = 32, 8
 
 # The code that runs in tasks travels with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(alignments)
@@ -163,10 +168,10 @@ def _links_by_remnant(keyed: DataFrame, similarity: int, short: int) -> DataFram
 def link_long_keys(counts: DataFrame, similarity: int, tile_keys: int = TILE_KEYS) -> DataFrame:
     """Link the similar spellings whose longer key is not short. `tile_keys` only divides the work.
 
-    Gives one row per tile: its `links` from `one` entry to an `other`, and how many pairs it formed to find them.
+    Gives one row per tile: its `links` from `one` entry to an `other`, and how many pairs it formed and compared.
     """
     members, ready = _by_lengths(_keyed(counts), similarity), []
-    parts = [f"int(ceil({side} / {tile_keys}))" for side in ("longer", "shorter")]
+    parts = [_parts(side, tile_keys, shuffle_partitions(counts.sparkSession)) for side in ("longer", "shorter")]
     tile_copies = F.expr(f"(longer * {parts[1]} + shorter * {parts[0]}) / (longer + shorter)")
     is_crowded = (F.size("pieces") > 0) & (tile_copies > F.col("copies"))
     while not has_small_input(counts) and not members.where(is_crowded).isEmpty():
@@ -186,6 +191,12 @@ def link_long_keys(counts: DataFrame, similarity: int, tile_keys: int = TILE_KEY
     return tiles.mapInArrow(partial(_link_tiles, similarity), from_arrow_schema(_TILES))
 
 
+def _parts(keys: str, tile_keys: int, tasks: int) -> str:
+    """Into how many parts to deal a side of so many `keys`: enough to bound a tile, and to occupy the `tasks`."""
+    for_all_tasks = math.isqrt(_TILES_PER_TASK * tasks)
+    return f"int(greatest(ceil({keys} / {tile_keys}), least(ceil({keys} / {_LEAST_TILE_KEYS}), {for_all_tasks})))"
+
+
 def _by_lengths(keyed: DataFrame, similarity: int) -> DataFrame:
     """Put each key into a bucket with every length in use that it can be similar to. The sides have their sizes."""
     sizes = reusable(keyed.groupBy("size").count(), "key-sizes")
@@ -262,20 +273,27 @@ def _link_tile(similarity: int, longer: list[dict], shorter: list[dict]) -> dict
     """Link the two sides of a tile, each in the order of its entries.
 
     From the greatest entry down, a key is linked to the greatest similar key of each group that earlier links have
-    made. So every key gets its best neighbour, and no link is spent on keys that are connected already.
+    made. So every key gets its best neighbour, and no link is spent on keys that are connected already. Partners are
+    compared in growing blocks, and those of a group that has been reached are skipped.
     """
     texts, others = (code_points([member["key"] for member in side]) for side in (longer, shorter))
     entries, other_entries = ([(*member["entry"].values(),) for member in side] for side in (longer, shorter))
     together = possible_pairs([texts, others], [Piece(**fields) for fields in longer[0]["pieces"]])
-    groups, links, formed = np.arange(len(others)), [], 0
+    groups, links, formed, compared = np.arange(len(others)), [], 0, 0
     for entry, text, partners in zip(entries[::-1], texts[::-1], together[::-1], strict=True):
         # Keys of one length stand on both sides, and each pair of them is wanted once.
         end = bisect_left(other_entries, entry) if len(text) == others.shape[1] else None
-        if len(met := np.flatnonzero(partners[:end])[::-1]):
-            similar = met[200 * common_lengths(text, others[met]) >= similarity * (len(text) + others.shape[1])]
-            joined, firsts = np.unique(groups[similar], return_index=True)
+        met, joined, block = np.flatnonzero(np.unpackbits(partners)[:end].view(bool))[::-1], [], _FIRST_BLOCK
+        formed += len(met)
+        while len(met):
+            tried, met, block = met[:block], met[block:], block * _BLOCK_GROWTH
+            similar = tried[200 * common_lengths(text, others[tried]) >= similarity * (len(text) + others.shape[1])]
+            reached, firsts = np.unique(groups[similar], return_index=True)
             links += [(entry, other_entries[number]) for number in similar[firsts]]
-            formed += len(met)
-            if len(joined) > 1:
-                groups[np.isin(groups, joined)] = joined[0]
-    return {"pairs_formed": formed, "links": links}
+            joined += reached.tolist()
+            compared += len(tried)
+            if len(met) and len(reached):
+                met = met[~np.isin(groups[met], reached, kind="sort")]
+        if len(joined) > 1:
+            groups[np.isin(groups, joined, kind="sort")] = joined[0]
+    return {"pairs_formed": formed, "pairs_compared": compared, "links": links}

@@ -90,7 +90,8 @@ def test_no_cut_parts_a_pair_that_has_enough_in_common(letters):
 
         sides = [code_points([key(lost) for _ in range(25)]) for lost in losses]
         similar = np.array([common_lengths(text, sides[1]) >= needed for text in sides[0]])
-        assert possible_pairs(sides, [Piece((0, 0), losses, needed)])[similar].all()
+        together = possible_pairs(sides, [Piece((0, 0), losses, needed)])
+        assert np.unpackbits(together, axis=1, count=len(sides[1]))[similar].all()
         found += similar.sum()
     assert found > 1_000
 
@@ -187,6 +188,30 @@ def test_a_crowd_of_mutually_similar_names_sends_on_few_links(spark):
     assert sum(len(tile.links) for tile in tiles) < 2 * len(names) < len(similar) / 50
 
 
+def test_the_misspellings_of_a_busy_town_are_settled_by_few_comparisons(spark):
+    draw, names = random.Random(7), {}
+    while len(names) < 1_200:
+        town = list("tenthoframadanindustrialzonesouthgatewest")
+        for _ in range(2 if len(names) % 50 else 4):
+            town[draw.randrange(len(town))] = draw.choice(string.ascii_lowercase)
+        names["".join(town)] = draw.randint(1, 3)
+    counts = count_spellings(tuples(spark, "hub string, n bigint", list(names.items())), "hub", "n")
+    tiles, similar = link_long_keys(counts, 90).collect(), similar_long_pairs(names)
+    assert_links_stand_for(tiles, similar, names)
+    assert sum(tile.pairs_compared for tile in tiles) < 60 * len(names) < len(similar) / 8
+
+
+def test_a_bucket_is_dealt_into_no_more_tiles_than_the_tasks_need(spark, configure):
+    names = family("new cairo district", [6], 4_500)
+    counts = count_spellings(tuples(spark, "hub string, n bigint", list(names.items())), "hub", "n")
+    similar = similar_long_pairs(names)
+    for tasks, expected_tiles in [(1, 1), (2, 4), (16, 9)]:
+        configure("spark.sql.shuffle.partitions", tasks)
+        tiles = link_long_keys(counts, 90).collect()
+        assert len(tiles) == expected_tiles
+        assert_links_stand_for(tiles, similar, names)
+
+
 def test_components_of_a_long_path_a_star_and_a_tangle(spark):
     draw = random.Random(1)
     nodes = draw.sample(range(900), 900)
