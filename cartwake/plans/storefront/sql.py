@@ -299,7 +299,10 @@ PAGE_VERSIONS = f"""(
         {_text("displayFulfillmentStatus")} AS fulfillment_status,
         {_text("displayFinancialStatus")} AS financial_status,
         {_text("sourceName")} AS source_name, {_shaped("paymentGatewayNames", ["VARCHAR"])} AS gateways,
-        {_shaped("discountCodes", ["VARCHAR"])} AS discount_codes, {_shaped("tags", ["VARCHAR"])} AS tags,
+        {_shaped("discountCodes", ["VARCHAR"])} AS discount_codes,
+        IF(json_type(node, '$.tags') = 'VARCHAR',
+            [{trimmed("tag")} FOR tag IN string_split({_text("tags")}, ',') IF {trimmed("tag")} != ''],
+            {_shaped("tags", ["VARCHAR"])}) AS tags,
         {_shaped("shippingAddress", _ADDRESS)} AS shipping_address,
         {_shaped("billingAddress", _ADDRESS)} AS billing_address,
         {_text("subtotalPriceSet.shopMoney.amount")} AS subtotal_price,

@@ -2,8 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
+from cartwake.functions.classifiers import split_tags
 from cartwake.functions.dates import utc_time
 from cartwake.operators.columns import computed_once
 from cartwake.schemas import ADDRESS, FLAG, LONG, TEXT, TEXTS, TRACKING, record, texts
@@ -21,7 +22,8 @@ ORDER = record(
     **texts("name createdAt updatedAt cancelledAt displayFulfillmentStatus displayFinancialStatus sourceName"),
     paymentGatewayNames=TEXTS,
     discountCodes=TEXTS,
-    tags=TEXTS,
+    # A list, or comma-separated text.
+    tags=VariantType(),
     shippingAddress=ADDRESS,
     billingAddress=ADDRESS,
     subtotalPriceSet=_MONEY,
@@ -80,6 +82,12 @@ def failed_pages(parsed: DataFrame) -> DataFrame:
     return parsed.where("failure IS NOT NULL").drop("edges", "has_next_page").withColumnRenamed("failure", "reason")
 
 
+def _tag_list(tags: Column) -> Column:
+    """Tags as a list, by the type that they have in this very order. Anything but a list or a text gives null."""
+    text, listed = (F.try_variant_get(tags, "$", data_type) for data_type in ("string", "array<string>"))
+    return F.when(F.schema_of_variant(tags) == "STRING", split_tags(text)).otherwise(listed)
+
+
 def page_orders(parsed: DataFrame) -> DataFrame:
     """The orders on good pages, shaped like order versions, with their page_id and `position` on the page."""
     nodes = parsed.select("page_id", "fetched_at", F.posexplode("edges.node").alias("index", "node"))
@@ -92,7 +100,8 @@ def page_orders(parsed: DataFrame) -> DataFrame:
         ),
     )
     times = {"created_at": "node.createdAt", "updated_at": "node.updatedAt", "cancelled_at": "node.cancelledAt"}
-    typed = nodes.withColumns({name: utc_time(text) for name, text in times.items()} | {"fulfillments": fulfillments})
+    lists = {"tags": _tag_list(F.col("node.tags")), "fulfillments": fulfillments}
+    typed = nodes.withColumns({name: utc_time(text) for name, text in times.items()} | lists)
     return typed.selectExpr(
         "page_id",
         "index + 1L AS position",
@@ -104,7 +113,7 @@ def page_orders(parsed: DataFrame) -> DataFrame:
         "node.sourceName AS source_name",
         "node.paymentGatewayNames AS gateways",
         "node.discountCodes AS discount_codes",
-        "node.tags",
+        "tags",
         "node.shippingAddress AS shipping_address",
         "node.billingAddress AS billing_address",
         "node.subtotalPriceSet.shopMoney.amount AS subtotal_price",

@@ -282,7 +282,7 @@ def test_an_unreadable_erp_export_is_refused(workspace_with, drop):
 
 
 def test_a_page_fails_on_bad_syntax_but_not_on_an_odd_member(spark):
-    odd = {"name": "#1", "tags": "not a list", "lineItems": {"edges": [{"node": {"quantity": "two", "sku": "K1"}}]}}
+    odd = {"name": "#1", "tags": {"no": "list"}, "lineItems": {"edges": [{"node": {"quantity": "two", "sku": "K1"}}]}}
     good = page_body(odd, {"name": "#2"})
     bodies = [good, good.replace("false", "fals"), good.replace('"', "'"), good + " x", page_body(odd, errors=[])]
     parsed = parse_pages(frame(spark, "order_pages", *(page(number, body) for number, body in enumerate(bodies))))
@@ -290,3 +290,20 @@ def test_a_page_fails_on_bad_syntax_but_not_on_an_odd_member(spark):
     assert failures == [None, *["not one complete JSON object"] * 3, "errors: []"]
     orders = rows_of(page_orders(parsed), "order_name", "tags", "line_items.sku")
     assert orders == [("#1", None, ["K1"]), ("#2", None, None)]
+
+
+def test_each_order_on_a_page_may_have_its_tags_as_a_list_or_as_text(spark):
+    cases = [
+        (["a, B", None, " نص "], ["a, B", None, " نص "]),
+        ("a, B", ["a", "B"]),
+        (" ,\xa0نص,,a ,a", ["نص", "a", "a"]),
+        ('["a", "b"]', ['["a"', '"b"]']),
+        ([7, True], ["7", "true"]),
+        ("", []),
+        ([], []),
+        (None, None),
+        (7, None),
+    ]
+    body = page_body(*({"tags": sent} for sent, _ in cases))
+    orders = page_orders(parse_pages(frame(spark, "order_pages", page(1, body))))
+    assert rows_of(orders, "position", "tags") == [(place, read) for place, (_, read) in enumerate(cases, 1)]

@@ -95,6 +95,17 @@ def test_plainly_named_pages_are_applied_once_however_old_they_are(workspace_wit
     assert rows_of(workspace.table("live_page_orders").read(), "order_id") == [("1",), ("2",), ("3",)]
 
 
+def test_tags_sent_as_text_confirm_an_order_like_those_in_a_list(workspace_with, tmp_path):
+    tags = ["No Answer, ORDER CONFIRMED ", ["No Answer", "ORDER CONFIRMED "], " , VIP", ""]
+    pages = [page(number, body_with(f"#{number}", tags=sent)) for number, sent in enumerate(tags)]
+    workspace = workspace_with(order_pages=pages)
+    land_pages(workspace.feed("order_pages"), folder := str(tmp_path / "pages"))
+    orders = amounts_as_double(run_live_storefront(workspace, folder).drop("position"))
+    expected = [("0", "Confirmed"), ("1", "Confirmed"), ("2", "vip"), ("3", "No Tag")]
+    assert rows_of(orders, "order_id", "confirmation") == expected
+    assert_same_rows(orders, connect(workspace.data_dir).sql(sql.LIVE_STORED_ORDERS))
+
+
 def test_landed_pages_are_read_back_with_their_ids_and_statuses(spark, tmp_path):
     pages = frame(spark, "order_pages", page(-7, "نص", page_no=3), page(2**62, "", http_status=None))
     assert land_pages(pages, str(tmp_path)) == 2
