@@ -33,6 +33,7 @@ from cartwake.plans.warehouse.workbooks import load_erp_folder, read_erp_folder
 from cartwake.schemas import SHEET_ROWS, TABLE_KEYS
 from cartwake.session import build_session
 from cartwake.settings import DEFAULTS, Settings
+from cartwake.sinks.retention import unused_paths
 from cartwake.sources.database import Database
 from cartwake.sources.folders import read_folder
 from cartwake.sources.page_files import read_page_folder
@@ -193,6 +194,12 @@ def _report(workspace: Workspace, args: argparse.Namespace) -> None:
     log.info("published %s", report.folder())
 
 
+def _unused_paths(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Report the folders and files that a table or report no longer reads. Nothing is removed."""
+    unused = unused_paths(workspace.spark, f"{workspace.output_dir}/{args.name}", args.versions_kept)
+    log.info("published %s", workspace.report("unused_paths").publish(unused).folder())
+
+
 def _push_table(workspace: Workspace, args: argparse.Namespace) -> None:
     """Upsert a stored table into a relational table, in one commit."""
     push_table(workspace, args.name, _database(args), args.table)
@@ -285,6 +292,9 @@ def _parser() -> argparse.ArgumentParser:
     report = add(_report)
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     report.add_argument("--strict", action="store_true", help="let a check fail on what it finds")
+    unused = add(_unused_paths)
+    unused.add_argument("name", help="a table such as stored_orders, or a report such as reports/deliveries")
+    unused.add_argument("--versions-kept", type=int, default=Pace.versions_kept, help="how many must stay readable")
     add_database(add(_push_table))
     add_database(add(_pull_table)).add_argument("--date-columns", nargs="+", required=True)
     return parser

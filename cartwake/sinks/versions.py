@@ -3,7 +3,8 @@
 Spark writes each version into a folder of its own. The version becomes current when a small numbered
 manifest that names its files appears in `_versions/`. A job that stops earlier leaves the previous
 version current, and readers never see a mixture. A writer that runs for long, such as a stream, can retire
-its own old versions as it goes. All others are left for a retention policy to clear, oldest first.
+its own old versions as it goes. All others are left for a retention policy to clear: manifests oldest first, and data
+as `retention.unused_paths` lists it.
 """
 
 import json
@@ -48,8 +49,16 @@ class VersionLog:
 
     def latest(self) -> Version | None:
         manifest = self._newest_manifest()
-        if manifest is None:
-            return None
+        return self._read(manifest) if manifest else None
+
+    def recent(self, count: int) -> list[Version]:
+        """Those of the last `count` versions that have not been retired, oldest first."""
+        if not (latest := self.latest()):
+            return []
+        manifests = map(self._manifest, range(max(latest.number - count + 1, 1), latest.number))
+        return [*map(self._read, filter(self._storage.exists, manifests)), latest]
+
+    def _read(self, manifest: str) -> Version:
         content = json.loads(self._storage.read_text(manifest))
         return Version(**content | {"schema": StructType.fromJson(content["schema"])})
 

@@ -141,12 +141,16 @@ def _entries(folders: DataFrame, address: str) -> DataFrame:
         for entry in system.get_file_info(pyarrow.fs.FileSelector(path)):
             yield entry.base_name, *((entry.mtime_ns // 1000, entry.size) if entry.is_file else (None, None))
 
+    def is_shown(name: str, size: int | None) -> bool:
+        # As in Spark, a partition's folder counts even if its column starts with an underscore.
+        return not name.startswith("." if size is None and "=" in name else ("_", "."))
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = pyarrow.fs.FileSystem.from_uri(address)
         for below in (below for batch in batches for below in batch["below"].to_pylist()):
             path = posixpath.join(root, below)
             entries = on_disk(path) if system.type_name == "local" else in_store(system, path.rstrip("/"))
-            shown = ((below, *entry) for entry in entries if not entry[0].startswith(("_", ".")))
+            shown = ((below, *entry) for entry in entries if is_shown(entry[0], entry[-1]))
             for rows in batched(shown, _ENTRIES_PER_BATCH):
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_ENTRIES)))
 
