@@ -7,8 +7,9 @@ addresses are shuffled for that, and neither rules nor links are ever collected.
 
 import html
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import suppress
+from functools import partial
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -23,6 +24,7 @@ from cartwake.operators.skew import skew_join
 from cartwake.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
+PERMANENT_REDIRECTS = (301, 308)
 
 # Everything before the first `://`, then the host, the path and the query.
 _URL_PARTS = r"(?s)\A(.*?)://([^/?#]*+)([^?#]*+)([^#]*+)"
@@ -36,6 +38,9 @@ _LINK_TAGS = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # A refresh within ten seconds is a redirect. A later one is a page that times out, to a login form for instance.
 _REFRESH = re.compile(r"""(?is)\s*[0-9](?:\.[0-9]*)?[\s;,]+(?:url\s*=\s*)?["']?([^"']*)""")
+# One link of a Link header (RFC 8288): its target and its parameters.
+_HEADER_LINK = re.compile(r'<([^<>]*+)>((?:[^,"<]++|"[^"]*+")*+)')
+_LINKS = "source string, target string, kind string"
 
 
 def url_rules(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -67,22 +72,47 @@ def alias_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataF
     resolved. Links in comments and scripts, links to anything but HTTP, and pages without an address give nothing.
     """
     linking = pages.where(column(url).contains("://") & column(html).rlike("(?i)canonical|refresh"))
-    return rows_from(linking, _links, "source string, target string, kind string", text_of(html), text_of(url))
+    return rows_from(linking, partial(_links, _targets), _LINKS, text_of(html), text_of(url))
+
+
+def header_links(
+    responses: DataFrame,
+    redirects: Collection[int] = PERMANENT_REDIRECTS,
+    url: str = "url",
+    status: str = "status",
+    headers: str = "headers",
+) -> DataFrame:
+    """Links like those of `alias_links`, from a crawler's log of responses, whose `headers` are a map in any case.
+
+    The `Location` of a status in `redirects` is a `redirect`. Temporary ones are left out by default, since they often
+    lead unrelated pages to one login form. A successful response gives the `canonical` links of its `Link` header, the
+    only way for a PDF to name one. Null statuses, headers and addresses give nothing, and neither does an empty table.
+    Repeated rows repeat their links.
+    """
+    answers = responses.select(column(url), column(status).try_cast("int"), F.explode(column(headers)))
+    answers, name = answers.toDF("url", "status", "name", "value").where("contains(url, '://')"), F.lower("name")
+    moved = answers.where((name == "location") & F.col("status").isin(list(redirects)))
+    linking = answers.where((name == "link") & F.col("status").between(200, 299) & F.col("value").ilike("%canonical%"))
+    inputs = text_of("value"), text_of("url")
+    return stack(
+        rows_from(moved, partial(_links, _location), _LINKS, *inputs),
+        rows_from(linking, partial(_links, _header_targets), _LINKS, *inputs),
+    )
 
 
-def _links(pages: pa.Array, urls: pa.Array) -> dict:
-    pairs = zip(pages.to_pylist(), urls.to_pylist(), strict=True)
-    links = [(url, *link) for page, url in pairs for link in dict.fromkeys(_targets(page, url))]
+def _links(targets: Callable[[str, str], Iterable[tuple[str, str]]], texts: pa.Array, urls: pa.Array) -> dict:
+    pairs = zip(texts.to_pylist(), urls.to_pylist(), strict=True)
+    links = [(url, *link) for text, url in pairs for link in dict.fromkeys(targets(text, url))]
     return {name: [link[place] for link in links] for place, name in enumerate(("source", "target", "kind"))}
 
 
 def _targets(page: str, url: str) -> Iterator[tuple[str, str]]:
     base, in_body = None, False
     for found in _LINK_TAGS.finditer(page):
-        tag, written = (found[2] or "").lower(), _ATTRIBUTE.findall(found[3] or "")
+        tag, written = (found[2] or "").lower(), _attributes(found[3] or "")
         # Addresses and references that Python refuses to read lead nowhere.
         with suppress(ValueError):
-            values = {name.lower(): _unescaped("".join(value).strip()) for name, *value in reversed(written)}
+            values = {name: _unescaped(value) for name, value in written.items()}
             in_body, target, kind = in_body or tag == "body", "", "canonical"
             if tag == "base" and base is None and "href" in values:
                 base = urljoin(url, values["href"])
@@ -90,8 +120,30 @@ def _targets(page: str, url: str) -> Iterator[tuple[str, str]]:
                 target = values.get("href")
             elif tag == "meta" and values.get("http-equiv", "").lower() == "refresh":
                 target, kind = (refresh := _REFRESH.match(values.get("content", ""))) and refresh[1].strip(), "redirect"
-            if target and re.match("(?i)https?://", target := urljoin(base or url, target)):
-                yield target, kind
+            yield from _resolved(base or url, target, kind)
+
+
+def _location(header: str, url: str) -> Iterator[tuple[str, str]]:
+    return _resolved(url, header.strip(), "redirect")
+
+
+def _header_targets(header: str, url: str) -> Iterator[tuple[str, str]]:
+    for target, parameters in _HEADER_LINK.findall(header):
+        values = _attributes(parameters.replace(";", " "))
+        # A link with an anchor speaks of another resource.
+        if "canonical" in values.get("rel", "").lower().split() and "anchor" not in values:
+            yield from _resolved(url, target.strip(), "canonical")
+
+
+def _resolved(base: str, target: str | None, kind: str) -> Iterator[tuple[str, str]]:
+    with suppress(ValueError):
+        if target and re.match("(?i)https?://", target := urljoin(base, target)):
+            yield target, kind
+
+
+def _attributes(written: str) -> dict[str, str]:
+    """By lower-cased name. Of repeated ones the first counts."""
+    return {name.lower(): "".join(value).strip() for name, *value in reversed(_ATTRIBUTE.findall(written))}
 
 
 def _unescaped(value: str) -> str:
@@ -149,7 +201,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url: str =
     path starts with its own. The longest rule that fits decides, and `rule` is its host and path; of equally long ones
     an allow wins, then the longer host. Rules without a host or a known verdict are ignored, and a null path is empty.
 
-    `links` has a `source` and a `target`: those of `alias_links`, and any redirects that the crawler has recorded.
+    `links` has a `source` and a `target`: those of `alias_links`, of `header_links`, or of both in one table.
     Addresses that they connect, in either direction and through any number of steps, form a group whose `alias_group`
     is its least address. A page that no rule fits is blocked if a rule blocks any address of its group, the least of
     which is `blocked_by`, and is allowed otherwise. An explicit allow always holds, whatever the page's aliases are.

@@ -6,9 +6,11 @@ from itertools import pairwise
 import pyarrow as pa
 import pytest
 
-from cartwake.llm.url_filter import alias_links, drop_blocked, judge_urls, url_rules
+from cartwake.llm.url_filter import alias_links, drop_blocked, header_links, judge_urls, url_rules
 from tests.llm.corpus import by_id
 
+RESPONSES = "url string, status int, headers map<string, string>"
+
 
 def table(spark, names: str, rows: list[tuple]):
     columns = {name: pa.array([row[place] for row in rows], pa.string()) for place, name in enumerate(names.split())}
@@ -82,6 +84,36 @@ def test_a_mirror_goes_by_the_canonical_link_in_its_page(spark):
     assert kept.collect() == [(1, "http://n/", "")]
 
 
+def test_redirects_and_canonical_links_are_read_from_response_headers(spark):
+    several = '</s.css>; rel=preload, </a,b.pdf>; title="x, <y>"; REL="Canonical next", </z>; rel=prev'
+    cases = [
+        (301, {"LOCATION": " ../moved?a=1&amp;b "}, ("http://a.test/moved?a=1&amp;b", "redirect")),
+        (308, {"location": "//b.test/", "Link": "</c>; rel=canonical"}, ("http://b.test/", "redirect")),
+        (200, {"Link": several, "Location": "/created"}, ("http://a.test/a,b.pdf", "canonical")),
+        (200, {"link": "</d>;rel=canonical;type=x"}, ("http://a.test/d", "canonical")),
+        (302, {"Location": "/login"}, None),
+        (200, {"Link": '</e>; rel=canonical; anchor="/other", </canonical>; title="rel=canonical"'}, None),
+        (200, {"Link": "canonical" + '<a>"<' * 200_000}, None),
+        *((301, {"Location": target}, None) for target in ("http://[broken", "mailto:a@b.test", "", None)),
+        (None, {"Location": "/f"}, None),
+        (301, None, None),
+    ]
+    rows = [("http://a.test/b/", status, headers) for status, headers, _ in cases] + [(None, *cases[1][:2])]
+    responses = spark.createDataFrame(rows * 2, RESPONSES).selectExpr("*", "1 AS name", "2 AS value", "3 AS target")
+    expected = [("http://a.test/b/", *link) for *_, link in cases if link]
+    assert sorted(header_links(responses).collect()) == sorted(expected * 2)
+    temporary = header_links(responses, redirects=[302]).where("kind = 'redirect'")
+    assert {link.target for link in temporary.collect()} == {"http://a.test/login"}
+    assert header_links(responses.limit(0)).collect() == []
+
+
+def test_a_block_passes_along_a_logged_redirect_and_a_canonical_link(spark):
+    pages = table(spark, "url html", [("http://m.test/", "<link rel=canonical href=//new.test/a>"), ("http://n/", "")])
+    responses = spark.createDataFrame([("http://bad.test/a", 301, {"Location": "//new.test/a"})], RESPONSES)
+    links, rules = alias_links(pages).union(header_links(responses)), url_rules(spark, [("block", "bad.test", "/")])
+    assert drop_blocked(pages, rules, links).collect() == [(1, "http://n/", "")]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_verdicts_equal_brute_force_with_a_hot_host_a_hot_target_and_a_hot_address(spark):
     choose = random.Random(8)
