@@ -2,30 +2,37 @@
 
 Rules judge an address by its host and path. Redirects and canonical links say that two addresses are one page. Their
 connected components are found in Spark, and a block on any member passes to all members that no rule judges. Only
-addresses are shuffled for that, and neither rules nor links are ever collected.
+addresses are shuffled for that, and links are never collected. A short list of rules travels with the plan, so that
+only the addresses that have an alias are joined to the pages. A long one stays a table.
 """
 
 import html
 import re
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import suppress
 from functools import partial
 from urllib.parse import urljoin
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cartwake.functions.lookups import lookup
 from cartwake.llm.exact_dedup import lower_ascii
 from cartwake.llm.kernels import column, rows_from, text_of, unpack
-from cartwake.operators.columns import named, stack, unused_name
+from cartwake.operators.columns import computed_once, named, stack, unused_name
 from cartwake.operators.graph import with_components
 from cartwake.operators.skew import skew_join
 from cartwake.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
 PERMANENT_REDIRECTS = (301, 308)
+# So many rules travel with the plan, if none is longer than the second limit.
+LISTED_RULES, _LONGEST_LISTED_RULE = 1_000, 1_000
 
+# Of the rules that fit an address, the greatest by these values decides.
+_PRECEDENCE = f"length(host || path), verdict = '{ALLOW}', length(host)"
+_LISTED_RULE = "struct<rank: int, path: string, rule: string, verdict: string>"
 # Everything before the first `://`, then the host, the path and the query.
 _URL_PARTS = r"(?s)\A(.*?)://([^/?#]*+)([^?#]*+)([^#]*+)"
 # The tags that can name another address, and the comments and raw texts in which such a tag would not count.
@@ -151,13 +158,12 @@ def _unescaped(value: str) -> str:
     return re.sub(r"&#?\w+;", lambda reference: html.unescape(reference[0]), value)
 
 
-def rule_verdicts(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+def _joined_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """Each distinct `address` that one of `rules` fits, with the longest such `rule` and its `verdict`.
 
     An address is looked up under each ending of its host, and there under one beginning of its path for each length
     that the rules of that host have. So the work does not grow with the number of rules, even on one host.
     """
-    rules = materialize(_usable(rules).distinct(), "url-rules")
     (most_labels,) = rules.agg(F.coalesce(F.max(F.size(F.split("host", r"\."))), F.lit(1))).first()
     hosts = materialize(rules.groupBy("host").agg(*named(lengths="collect_set(length(path))")), "rule-hosts")
     endings = f"array_distinct(transform(sequence(1, {most_labels}), labels -> substring_index(host, '.', -labels)))"
@@ -169,32 +175,77 @@ def rule_verdicts(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         .selectExpr("address", "host", "left(path, size) AS path")
     )
     fitting = skew_join(by_path, rules, ["host", "path"], spread_by=["address"], how="inner")
-    best = f"max(struct(length(host || path), verdict = '{ALLOW}', length(host), host || path AS rule, verdict))"
+    best = f"max(struct({_PRECEDENCE}, host || path AS rule, verdict))"
     return fitting.groupBy("address").agg(*named(best=best)).select("address", "best.rule", "best.verdict")
 
 
+def _listed_rule(url: Column, rules: Sequence[Row]) -> Column:
+    """What `_joined_rules` finds for `url`, in its own row, among a few `rules` in order of precedence; or null."""
+    if not rules:
+        return F.lit(None).cast(_LISTED_RULE)
+    by_host: dict[str, list] = {}
+    for rank, rule in enumerate(rules):
+        entry = {"rank": rank, "path": rule.path, "rule": rule.host + rule.path, "verdict": rule.verdict}
+        by_host.setdefault(rule.host, []).append(entry)
+    label_counts = F.lit(sorted({host.count(".") + 1 for host in by_host}))
+
+    def best(parts: Column) -> Column:
+        def of_ending(labels: Column) -> Column:
+            ending = F.call_function("substring_index", parts["host"], F.lit("."), -labels)
+            return lookup(ending, by_host, f"array<{_LISTED_RULE}>")
+
+        of_host = F.flatten(F.array_compact(F.transform(label_counts, of_ending)))
+        return F.array_max(F.filter(of_host, lambda rule: parts["path"].startswith(rule["path"])))
+
+    return F.transform(F.array(F.struct(url_host(url).alias("host"), url_path(url).alias("path"))), best)[0]
+
+
+def _short_list(rules: DataFrame, listed_rules: int) -> list[Row] | None:
+    """The `rules` from the weakest to the strongest, unless they are too many or too long to travel with a plan."""
+    count, longest = rules.selectExpr("count(*)", "zeroifnull(max(length(host || path)))").first()
+    if count > listed_rules or longest > _LONGEST_LISTED_RULE:
+        return None
+    return sorted(rules.selectExpr(f"struct({_PRECEDENCE}) AS precedence", "*").collect())
+
+
 def _usable(rules: DataFrame) -> DataFrame:
     usable = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != ""))
     return usable.select("verdict", lower_ascii(text_of("host")).alias("host"), text_of("path").alias("path"))
 
 
-def _decisions(addresses: DataFrame, links: DataFrame, rules: DataFrame) -> DataFrame:
-    """By `address`, the rule, verdict, alias_group and blocked_by of those that have a rule or an alias."""
+def _alias_groups(links: DataFrame) -> DataFrame:
     edges = links.select(_address(text_of("source")).alias("one"), _address(text_of("target")).alias("other"))
     edges = materialize(edges.where("one != other"), "alias-links")
     # A link may lead to an address that was never fetched, and a block on that one counts too.
     linked = edges.selectExpr("explode(array(one, other)) AS address").distinct()
-    groups = materialize(with_components(linked, "address", edges, "alias_group"), "alias-groups")
-    ruled = rule_verdicts(stack(addresses, groups.select("address")), rules)
-    known = materialize(ruled.join(groups, "address", "full"), "judged-addresses")
+    return materialize(with_components(linked, "address", edges, "alias_group"), "alias-groups")
+
+
+def _decisions(
+    pages: DataFrame, url: Column, links: DataFrame, rules: DataFrame, listed_rules: int
+) -> tuple[Column, DataFrame]:
+    """The rule that a page's own row can tell, and the rule, verdict, alias_group and blocked_by to join by `address`.
+
+    Those are given for each address with an alias, and if the rules are many, for each address with a rule too.
+    """
+    rules, groups = materialize(_usable(rules).distinct(), "url-rules"), _alias_groups(links)
+    if (listed := _short_list(rules, listed_rules)) is None:
+        addresses = stack(pages.select(_address(url).alias("address")).dropna(), groups.select("address"))
+        known = _joined_rules(addresses, rules).join(groups, "address", "full")
+    else:
+        known = groups.withColumn("own", _listed_rule(F.col("address"), listed))
+        known = known.select("address", "own.rule", "own.verdict", "alias_group")
+    known = materialize(known, "judged-addresses")
     blocked = known.where(f"verdict = '{BLOCK}' AND alias_group IS NOT NULL").groupBy("alias_group")
     causes = materialize(blocked.agg(*named(blocked_by="min(address)")), "blocked-groups")
     unruled = skew_join(known.where("rule IS NULL"), causes, ["alias_group"], spread_by=["address"])
     inherited = unruled.withColumn("verdict", F.when(F.isnotnull("blocked_by"), BLOCK))
-    return stack(known.where("rule IS NOT NULL"), inherited)
+    return _listed_rule(url, listed or ()), stack(known.where("rule IS NOT NULL"), inherited)
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, links: DataFrame, url: str = "url", listed_rules: int = LISTED_RULES
+) -> DataFrame:
     """Add `host`, `path`, `rule`, `verdict`, `alias_group` and `blocked_by`.
 
     `rules` has a `verdict` (allow or block), a `host` and a `path`. A rule fits its host and all subdomains where the
@@ -207,28 +258,32 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url: str =
     which is `blocked_by`, and is allowed otherwise. An explicit allow always holds, whatever the page's aliases are.
 
     A null url, or one without `://`, has an empty host and path and no alias, and is allowed. Such links are ignored.
-    Repeated rows stay repeated and get one verdict, and an empty table gives an empty one.
+    Repeated rows stay repeated and get one verdict, and an empty table gives an empty one. `listed_rules` only chooses
+    the plan.
     """
-    key, result, text = unused_name(pages, "address"), unused_name(pages, "result"), text_of(url)
-    addresses = pages.select(_address(text).alias("address")).where("address IS NOT NULL")
-    decided = _decisions(addresses, links, rules)
+    key, result, own = (unused_name(pages, name) for name in ("address", "result", "own"))
+    text = text_of(url)
+    own_rule, decided = _decisions(pages, text, links, rules, listed_rules)
     decided = decided.select("address", F.struct("rule", "verdict", "alias_group", "blocked_by")).toDF(key, result)
     keyed = pages.withColumn(key, _address(text))
     judged = skew_join(keyed, materialize(decided, "url-verdicts"), [key], _telling_columns(pages, url))
     fields = F.struct(
         url_host(text).alias("host"),
         url_path(text).alias("path"),
-        F.col(result)["rule"].alias("rule"),
-        F.coalesce(F.col(result)["verdict"], F.lit(ALLOW)).alias("verdict"),
+        F.coalesce(F.col(result)["rule"], F.col(own)["rule"]).alias("rule"),
+        F.coalesce(F.col(result)["verdict"], F.col(own)["verdict"], F.lit(ALLOW)).alias("verdict"),
         *(F.col(result)[name].alias(name) for name in ("alias_group", "blocked_by")),
     )
-    return unpack(judged.withColumn(result, fields).drop(key), result)
+    return unpack(judged.withColumn(own, computed_once(own_rule)).withColumn(result, fields).drop(key, own), result)
 
 
-def drop_blocked(pages: DataFrame, rules: DataFrame, links: DataFrame, url: str = "url") -> DataFrame:
-    """The rows of `pages`, unchanged, that `judge_urls` allows. Only the blocked addresses are joined to them."""
+def drop_blocked(
+    pages: DataFrame, rules: DataFrame, links: DataFrame, url: str = "url", listed_rules: int = LISTED_RULES
+) -> DataFrame:
+    """The rows of `pages`, unchanged, that `judge_urls` allows. Only blocked addresses are joined to them."""
     key, verdict, address = unused_name(pages, "address"), unused_name(pages, "verdict"), _address(text_of(url))
-    decided = _decisions(pages.select(address.alias("address")).dropna(), links, rules)
+    own_rule, decided = _decisions(pages, text_of(url), links, rules, listed_rules)
+    pages = pages.where(~own_rule["verdict"].eqNullSafe(BLOCK))
     blocked = materialize(decided.where(F.col("verdict") == BLOCK).select("address", "verdict"), "blocked-addresses")
     judged = skew_join(pages.withColumn(key, address), blocked.toDF(key, verdict), [key], _telling_columns(pages, url))
     return judged.where(F.isnull(verdict)).drop(key, verdict)

@@ -6,10 +6,11 @@ from itertools import pairwise
 import pyarrow as pa
 import pytest
 
-from cartwake.llm.url_filter import alias_links, drop_blocked, header_links, judge_urls, url_rules
+from cartwake.llm.url_filter import LISTED_RULES, alias_links, drop_blocked, header_links, judge_urls, url_rules
 from tests.llm.corpus import by_id
 
 RESPONSES = "url string, status int, headers map<string, string>"
+both_plans = pytest.mark.parametrize("listed_rules", [LISTED_RULES, 0], ids=["listed rules", "joined rules"])
 
 
 def table(spark, names: str, rows: list[tuple]):
@@ -17,13 +18,14 @@ def table(spark, names: str, rows: list[tuple]):
     return spark.createDataFrame(pa.table({"page_id": pa.array(range(len(rows)), pa.int64()), **columns}))
 
 
-def judged(spark, urls, rules, links=(), columns=("rule", "verdict")):
+def judged(spark, urls, rules, links=(), columns=("rule", "verdict"), listed_rules=LISTED_RULES):
     pages, links = table(spark, "url", [(url,) for url in urls]), table(spark, "source target", list(links))
-    found = by_id(judge_urls(pages, url_rules(spark, rules), links), "page_id")
+    found = by_id(judge_urls(pages, url_rules(spark, rules), links, listed_rules=listed_rules), "page_id")
     return [tuple(found[key][name] for name in columns) for key in range(len(urls))]
 
 
-def test_the_longest_rule_of_a_host_or_its_parents_decides(spark):
+@both_plans
+def test_the_longest_rule_of_a_host_or_its_parents_decides(spark, listed_rules):
     rules = [("allow", "test", "/"), ("block", "Bad.test", "/en/"), ("allow", "www.bad.test", "/en/")]
     rules += [("block", "tie.example", "/ab"), ("allow", "x.tie.example", "/"), ("block", "all.example", None)]
     rules += [("block", "both.example", "/"), ("allow", "both.example", "/"), ("block", None, "/"), (None, "a", "/")]
@@ -42,7 +44,8 @@ def test_the_longest_rule_of_a_host_or_its_parents_decides(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    assert judged(spark, list(cases), rules, columns=("host", "path", "rule", "verdict")) == list(cases.values())
+    columns = "host", "path", "rule", "verdict"
+    assert judged(spark, list(cases), rules, columns=columns, listed_rules=listed_rules) == list(cases.values())
     assert judged(spark, ["http://a/"], []) == [(None, "allow")]
 
 
@@ -78,10 +81,13 @@ def test_a_block_reaches_every_alias_but_an_explicitly_allowed_one(spark):
     ]
 
 
-def test_a_mirror_goes_by_the_canonical_link_in_its_page(spark):
-    pages = table(spark, "url html", [("http://m.test/", "<link rel=canonical href=//bad.test/>"), ("http://n/", "")])
-    kept = drop_blocked(pages, url_rules(spark, [("block", "bad.test", "")]), alias_links(pages))
-    assert kept.collect() == [(1, "http://n/", "")]
+@both_plans
+def test_a_mirror_goes_by_the_canonical_link_in_its_page(spark, listed_rules):
+    rows = [("http://m.test/", "<link rel=canonical href=//bad.test/>"), ("http://n/", "")]
+    pages = table(spark, "url html", [*rows, ("http://www.bad.test/unlinked", ""), (None, None)])
+    rules = url_rules(spark, [("block", "bad.test", "")])
+    kept = drop_blocked(pages, rules, alias_links(pages), listed_rules=listed_rules)
+    assert sorted(kept.collect()) == [(1, "http://n/", ""), (3, None, None)]
 
 
 def test_redirects_and_canonical_links_are_read_from_response_headers(spark):
@@ -114,8 +120,16 @@ def test_a_block_passes_along_a_logged_redirect_and_a_canonical_link(spark):
     assert drop_blocked(pages, rules, links).collect() == [(1, "http://n/", "")]
 
 
+def test_under_a_short_list_of_rules_only_linked_addresses_are_stored_and_joined(spark):
+    pages = table(spark, "url", [(f"http://bad.test/{number}",) for number in range(500)])
+    links = table(spark, "source target", [("http://bad.test/0", "http://m.test/")])
+    found = judge_urls(pages, url_rules(spark, [("block", "bad.test", "/")]), links)
+    assert found.where("verdict = 'block'").count() == 500 and spark.read.parquet(*found.inputFiles()).count() == 2
+
+
+@both_plans
 @pytest.mark.usefixtures("as_if_large")
-def test_verdicts_equal_brute_force_with_a_hot_host_a_hot_target_and_a_hot_address(spark):
+def test_verdicts_equal_brute_force_with_a_hot_host_a_hot_target_and_a_hot_address(spark, listed_rules):
     choose = random.Random(8)
 
     def place() -> tuple[str, str]:
@@ -136,4 +150,5 @@ def test_verdicts_equal_brute_force_with_a_hot_host_a_hot_target_and_a_hot_addre
     urls += [urls[1]] * 1_000
     inherited = {url: (None, "block" if group & blocked else "allow") for url, group in groups.items()}
     expected = [(rule[1] + rule[2], rule[0]) if (rule := rule_of(url)) else inherited[url] for url in urls]
-    assert judged(spark, urls, rules, links) == expected and {(None, "block"), (None, "allow")} < set(expected)
+    assert judged(spark, urls, rules, links, listed_rules=listed_rules) == expected
+    assert {(None, "block"), (None, "allow")} < set(expected)
