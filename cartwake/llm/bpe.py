@@ -18,6 +18,9 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # A worker remembers the ids of the words it has met, in about this much memory.
 _MEMO_BYTES = 32 << 20
+# The memo grows in so many blocks, since the allocator would keep much of what copying it whole leaves behind.
+_MEMO_BLOCKS = 64
+_MEMO = pa.schema({"word": pa.large_binary(), "ids": pa.list_(pa.int32())})
 _BYTES_PER_CALL = 1 << 14
 # The bytes that stand for themselves in a byte-level vocabulary. The others take the code points from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -59,7 +62,7 @@ class BytePairCodec:
         continues = data & 0xC0 == 0x80
         self._sizes, self._starts_inside = np.diff(bounds), continues[bounds[:-1]]
         self._characters = np.diff(bounds_of(~continues)[bounds])
-        self._known_words, self._known_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+        self._memo: list[pa.RecordBatch] = []
 
     @classmethod
     def from_file(cls, path: str | None = None) -> "BytePairCodec":
@@ -76,19 +79,24 @@ class BytePairCodec:
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        if self._known_words.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
-            # The words that were met first tend to be the frequent ones.
-            half = len(self._known_words) // 2
-            self._known_words, self._known_ids = self._known_words[:half], self._known_ids[:half]
-        wanted = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        known = pa.Table.from_batches(self._memo, _MEMO)
+        wanted = pc.index_in(known["word"], words)
+        found, places = wanted.drop_null().to_numpy(), np.full(len(words), -1)
+        places[found] = np.arange(len(found))
         new = words.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new))
-        new_ids = [self._tokenize(new[part]) for part in slices(byte_sizes(new), _BYTES_PER_CALL)]
-        known = pa.concat_arrays([self._known_words, new]), pa.concat_arrays([self._known_ids, *new_ids])
-        self._known_words, self._known_ids = known
-        return self._known_ids.take(places)
+        places[places < 0] = len(found) + np.arange(len(new))
+        parts = [self._tokenize(new[part]) for part in slices(byte_sizes(new), _BYTES_PER_CALL)]
+        new_ids = pa.concat_arrays([pa.array([], known["ids"].type), *parts])
+        self._remember(pa.record_batch([new, new_ids], schema=_MEMO))
+        return pa.concat_arrays([*known["ids"].filter(wanted.is_valid()).chunks, new_ids]).take(places)
+
+    def _remember(self, block: pa.RecordBatch) -> None:
+        if sum(held.nbytes for held in self._memo) > _MEMO_BYTES:
+            # The words that were met first tend to be the frequent ones.
+            del self._memo[len(self._memo) // 2 :]
+        if self._memo and self._memo[-1].nbytes < _MEMO_BYTES / _MEMO_BLOCKS:
+            block = pa.concat_batches([self._memo.pop(), block])
+        self._memo.append(block)
 
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
         # Spark already runs one task per core.
