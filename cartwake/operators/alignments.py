@@ -5,12 +5,17 @@ the same once each has lost the letters that its side allows. What is still to b
 with its own share of those losses. `cut` takes the first piece apart and sends the keys on to smaller buckets, in such
 a way that every similar pair meets again in one of them. It serves a Spark pass over a huge bucket and the task that
 holds a small one alike.
+
+A task can afford two more steps. Sorting a name's words moves the one that tells it apart around within the stem, so
+the task first divides its keys into *families* that have the same common words at the same places, and each family
+loses its own stem. And a piece that may lose too much to have telling segments is read by its *opening*.
 """
 
 import heapq
-from collections.abc import Iterator, Sequence
-from itertools import combinations, count, product
-from math import comb, log2
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, combinations, count, product
+from math import comb, inf, log2
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +27,16 @@ _BITS_PER_LETTER = 3
 _FEW_PAIRS = 16
 # Work is counted in copies of a key. A task may spend so much per key on cutting, and each cut has a fixed part.
 _WORK_PER_KEY, _WORK_PER_CUT = 1_500, 1_000
+# An opening takes the place of segments of fewer letters than the first number, if it has as many as the second.
+_TELLING_SEGMENT, _TELLING_OPENING = 3, 4
+# An opening may have so many readings for each key, for each pair that it can spare, and in all.
+_READINGS_PER_KEY, _READINGS_PER_PAIR, _READINGS_AT_ONCE = 512, 8, 2**21
+# A family has at least so many keys. The keys of all but the largest families are treated as having none.
+_LEAST_FAMILY, _MOST_FAMILIES = 16, 64
+# Families are of use only if a key meets no more than so many of them on average.
+_MOST_FAMILIES_MET = 8
+# Stands for any letter. No code point is as great.
+_ANY = 0x110000
 # 2^64 divided by the golden ratio: an odd multiplier that spreads bits well.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -45,12 +60,21 @@ class Piece(NamedTuple):
         if (remnants := self.remnants()) <= _MAX_REMNANTS:
             return remnants if self.needed else 0
         ways = (self.losses[0] + 1) * (self.losses[1] + 1)
-        segment = len(self.places(0)) / (sum(self.losses) + 1)
-        return ways if segment >= max(1, log2(ways) / _BITS_PER_LETTER) else 0
+        return ways if self.segment_letters() >= max(1, log2(ways) / _BITS_PER_LETTER) else 0
 
     def remnants(self) -> int:
         return comb(self.needed + max(self.losses), self.needed)
 
+    def segment_letters(self) -> float:
+        return len(self.places(0)) / (sum(self.losses) + 1)
+
+    def opening(self, most_remnants: float) -> "Piece":
+        """The piece that holds the first common letters, as many as `most_remnants` allow. It may bear all losses."""
+        letters = 0
+        while letters < self.needed and self._replace(needed=letters + 1).remnants() <= most_remnants:
+            letters += 1
+        return self._replace(needed=letters)
+
 
 class Branch(NamedTuple):
     """Keys that have the same letters at one of their side's `readings` share a bucket, with these `pieces` left."""
@@ -67,10 +91,14 @@ def cut(piece: Piece, later: Sequence[Piece]) -> list[Branch]:
     if not piece.fan_out():
         return [Branch([[()], [()]], later)]
     if piece.remnants() <= _MAX_REMNANTS:
-        return [Branch([list(combinations(piece.places(side), piece.needed)) for side in (0, 1)], later)]
+        return [_by_remnants(piece, later)]
     return list(_segments(piece, later))
 
 
+def _by_remnants(piece: Piece, later: Sequence[Piece]) -> Branch:
+    return Branch([list(combinations(piece.places(side), piece.needed)) for side in (0, 1)], later)
+
+
 def _segments(piece: Piece, later: Sequence[Piece]) -> Iterator[Branch]:
     """A positional index after Li et al., "Pass-Join" (2011).
 
@@ -95,19 +123,18 @@ def possible_pairs(sides: Sequence[np.ndarray], pieces: Sequence[Piece]) -> np.n
     """
     together = np.zeros((len(sides[0]), -(-len(sides[1]) // 8)), np.uint8)
     turn, work = count(), _WORK_PER_KEY * sum(map(len, sides))
-    buckets = [(0, next(turn), pieces, [np.arange(len(side)) for side in sides])]
+    buckets = sorted((-len(one) * len(other), next(turn), pieces, [one, other]) for one, other in _kin(sides, pieces))
     while buckets:
-        _, _, pieces, members = heapq.heappop(buckets)
+        (_, _, pieces, members), branches = heapq.heappop(buckets), []
         if work > 0:
             keys = [side[rows] for side, rows in zip(sides, members, strict=True)]
-            pieces = sorted(filter(Piece.fan_out, (_without_stem(piece, keys) for piece in pieces)), key=Piece.fan_out)
-            work -= _WORK_PER_CUT + (pieces[0].fan_out() * sum(map(len, members)) if pieces else 0)
-        if work <= 0 or not pieces:
+            branches, fan_out = _best_cut(pieces, keys)
+            work -= _WORK_PER_CUT + fan_out * sum(map(len, members))
+        if work <= 0 or not branches:
             partners = np.zeros(len(sides[1]), bool)
             partners[members[1]] = True
             together[members[0]] |= np.packbits(partners)
             continue
-        branches = cut(pieces[0], pieces[1:])
         rows, branch, starts, longer, shorter = _meetings(keys, members, branches)
         is_done = longer * shorter <= _FEW_PAIRS
         pairs = longer * shorter * is_done
@@ -121,6 +148,75 @@ def possible_pairs(sides: Sequence[np.ndarray], pieces: Sequence[Piece]) -> np.n
     return together
 
 
+def _best_cut(pieces: Sequence[Piece], keys: Sequence[np.ndarray]) -> tuple[list[Branch], int]:
+    """How a task cuts the bucket of `keys`, and into how many buckets that sends a key at most."""
+    stemless = (_without_stem(piece, keys) for piece in pieces)
+    if not (pieces := [piece for piece in stemless if piece.needed]):
+        return [], 0
+    first, *later = sorted(pieces, key=lambda piece: piece.fan_out() or inf)
+    if first.remnants() > _MAX_REMNANTS and first.segment_letters() < _TELLING_SEGMENT:
+        pairs, size = len(keys[0]) * len(keys[1]), len(keys[0]) + len(keys[1])
+        opening = first.opening(min(_READINGS_PER_KEY * size, _READINGS_PER_PAIR * pairs, _READINGS_AT_ONCE) / size)
+        if opening.needed >= _TELLING_OPENING and _varies(opening, keys):
+            return [_by_remnants(opening, [*later, first.without_stem(opening.needed, 0)])], opening.remnants()
+    return cut(first, later) if first.fan_out() else [], first.fan_out()
+
+
+def _varies(piece: Piece, keys: Sequence[np.ndarray]) -> bool:
+    """Whether the keys of a side differ in most letters of `piece`, which the misspellings of one name do not."""
+    texts = (keys[side][:, piece.places(side)] for side in (0, 1))
+    return any((side != side[::-1]).mean() > 0.5 for side in texts)
+
+
+def _kin(sides: Sequence[np.ndarray], pieces: Sequence[Piece]) -> list[list[np.ndarray]]:
+    """The rows on both sides of the buckets to start from. Every pair that agrees on all `pieces` is in one of them.
+
+    A key meets a family only if it agrees with the family's *outline*, which fits any letter wherever the family's own
+    keys differ. Keys without a family all meet each other.
+    """
+    everyone, groups = [np.arange(len(side)) for side in sides], ([], [])
+    for side, (keys, others) in enumerate([sides, sides[::-1]]):
+        is_alone, room = np.ones(len(keys), bool), _MOST_FAMILIES_MET * len(others)
+        for rows in _families(keys):
+            admitted = _may_agree(_outline(keys[rows]), side, others, pieces)
+            if (room := room - admitted.sum()) < 0:
+                return [everyone]
+            groups[side].append((rows, admitted))
+            is_alone[rows] = False
+        groups[side].append((np.flatnonzero(is_alone), np.ones(len(others), bool)))
+    buckets = ([one[by_other[one]], other[by_one[other]]] for (one, by_one), (other, by_other) in product(*groups))
+    return [bucket for bucket in buckets if all(map(len, bucket))]
+
+
+def _families(keys: np.ndarray) -> list[np.ndarray]:
+    """The rows of each large group of keys that differ only in rare words of equal lengths and places."""
+    names = [key.tobytes().decode("utf-32-le").split(" ") for key in keys]
+    common = {word for word, uses in Counter(chain(*names)).items() if uses >= _LEAST_FAMILY}
+    shapes = defaultdict(list)
+    for row, words in enumerate(names):
+        if not common.isdisjoint(words):
+            shapes[tuple(word if word in common else len(word) for word in words)].append(row)
+    largest = heapq.nlargest(_MOST_FAMILIES, shapes.values(), len)
+    return [np.array(rows) for rows in largest if len(rows) >= _LEAST_FAMILY]
+
+
+def _outline(keys: np.ndarray) -> np.ndarray:
+    return np.where((keys == keys[0]).all(axis=0), keys[0], _ANY)
+
+
+def _may_agree(outline: np.ndarray, side: int, others: np.ndarray, pieces: Sequence[Piece]) -> np.ndarray:
+    """Which of `others` can agree on all `pieces` with a key of the opposite `side` that has this outline."""
+    agree = np.ones(len(others), bool)
+    for piece in pieces:
+        texts = outline[piece.places(side)], others[:, piece.places(1 - side)]
+        agree &= common_lengths(*texts, _may_match) >= piece.needed
+    return agree
+
+
+def _may_match(letters: np.ndarray, letter: int) -> np.ndarray:
+    return (letters == letter) | (letters == _ANY) | (letter == _ANY)
+
+
 def _without_stem(piece: Piece, keys: Sequence[np.ndarray]) -> Piece:
     texts = [keys[side][:, piece.places(side).start : piece.places(side).stop] for side in (0, 1)]
     head = min(_shared_start(texts[0][0], side) for side in texts)
@@ -160,7 +256,7 @@ def code_points(texts: Sequence[str]) -> np.ndarray:
     return np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").reshape(len(texts), len(texts[0]))
 
 
-def common_lengths(text: np.ndarray, others: np.ndarray) -> np.ndarray:
+def common_lengths(text: np.ndarray, others: np.ndarray, matches: Callable = np.equal) -> np.ndarray:
     """The length of the longest common subsequence of a text with each of `others`, all given as `code_points`.
 
     It follows Hyyrö, "Bit-Parallel LCS-length Computation Revisited" (2004). The others lie side by side in one long
@@ -176,7 +272,7 @@ def common_lengths(text: np.ndarray, others: np.ndarray) -> np.ndarray:
         lanes[:, :-1] = flags
         return int.from_bytes(np.packbits(lanes, bitorder="little").tobytes(), "little")
 
-    places = {letter: as_bits(others == letter) for letter in set(text.tolist())}
+    places = {letter: as_bits(matches(others, letter)) for letter in set(text.tolist())}
     unmatched = every_place = as_bits(True)
     for letter in text.tolist():
         hits = unmatched & places[letter]

@@ -96,6 +96,31 @@ def test_no_cut_parts_a_pair_that_has_enough_in_common(letters):
     assert found > 1_000
 
 
+@pytest.mark.parametrize("letters", ["abc", "abcdefgh", "abcdefghijklmnopqrstuvwنصر😀"])
+def test_families_and_openings_part_no_similar_pair(letters):
+    draw, found = random.Random(letters), 0
+    for _ in range(25):
+        stems = [["".join(draw.choices(letters, k=size)) for size in (1, 2, 5, 9)] for _ in range(2)]
+        stems[1][:2] = stems[0][:2]
+        losses, own = sorted(draw.choices(range(1, 7), k=2), reverse=True), draw.randint(4, 12)
+        roots = [draw.choices(letters, k=own) for _ in range(80)]
+
+        def key(lost: int, stems=stems, roots=roots) -> str:
+            # A new first letter moves the word, and so the key to another family.
+            word = draw.choice(roots).copy()
+            for _ in range(lost):
+                word.insert(draw.randint(0, len(word)), draw.choice(letters))
+            return " ".join(sorted([*draw.choice(stems), "".join(word)]))
+
+        sides = [code_points([key(lost) for _ in range(draw.choice([10, 200, 300]))]) for lost in losses]
+        needed = sides[0].shape[1] - losses[0]
+        similar = np.array([common_lengths(text, sides[1]) >= needed for text in sides[0]])
+        together = possible_pairs(sides, [Piece((0, 0), losses, needed)])
+        assert np.unpackbits(together, axis=1, count=len(sides[1]))[similar].all()
+        found += similar.sum()
+    assert found > 1_000
+
+
 @pytest.mark.parametrize("similarity", [75, 90])
 def test_no_similar_spelling_is_missed(spark, misspellings, similarity):
     def best(spellings) -> str:
@@ -158,10 +183,14 @@ def assert_links_stand_for(tiles: list, similar: set, counts: dict[str, int]) ->
         (family("new cairo district", [6], 3_000), 1),
         (family("north gate", range(2, 9), 1_000), 1),
         (family("new cairo district", [6], 1_000, misspelt=0.2), 10),
+        (family("new cairo district", [12], 1_000), 1),
+        (family("tenth of ramadan industrial zone", [8], 1_000), 1),
+        (family("tenth of ramadan industrial zone", [12], 2_000), 1),
+        (family("tenth of ramadan industrial zone south gate", [14], 2_000), 1),
         # These may lose 14 of the 35 letters that differ, so no index can spare their comparison.
         (family("a" + "bcdefghijklmnop" * 7, [35], 500), 250),
     ],
-    ids=["500", "1000", "3000", "mixed lengths", "misspelt stems", "long stem"],
+    ids=["500", "1000", "3000", "mixed lengths", "misspelt stems", "18+12", "32+8", "32+12", "43+14", "long stem"],
 )
 def test_names_with_a_common_stem_are_all_found_from_few_pairs(spark, names, pairs_per_name_or_link):
     counts = count_spellings(tuples(spark, "hub string, n bigint", list(names.items())), "hub", "n")
