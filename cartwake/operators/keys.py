@@ -66,6 +66,12 @@ def same_keys(keys: Sequence[str], left: str, right: str, match_nulls: bool = Fa
     return F.expr(" AND ".join(f"{left}.{quoted(key)} {equals} {right}.{quoted(key)}" for key in keys))
 
 
+def is_up_to_date(newer_by: Sequence[str]) -> str:
+    """The condition that the row aliased `new` is not older than the one aliased `old`."""
+    old, new = (", ".join(f"{side}.{quoted(name)}" for name in newer_by) for side in ("old", "new"))
+    return f"struct({new}) >= struct({old})" if newer_by else "true"
+
+
 def merge_rows(
     stored: DataFrame,
     batch: DataFrame,
@@ -82,10 +88,7 @@ def merge_rows(
     """
     require_columns(batch, keys, "the batch")
     require_columns(stored, batch.columns, "the table")
-    batch_wins = "new._present"
-    if newer_by:
-        old, new = (", ".join(f"{side}.{quoted(name)}" for name in newer_by) for side in ("old", "new"))
-        batch_wins += f" AND struct({new}) >= struct({old})"
+    batch_wins = f"new._present AND {is_up_to_date(newer_by)}"
     overwritten = set(batch.columns)
     old_rows, new_rows = (rows.withColumn("_present", F.lit(True)) for rows in (stored, batch))
     joined = old_rows.alias("old").join(new_rows.alias("new"), same_keys(keys, "old", "new", match_nulls), "full")

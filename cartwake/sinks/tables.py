@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from cartwake.errors import InputError
 from cartwake.operators.columns import conform, quoted, require_columns, stack
-from cartwake.operators.keys import KEPT, merge_rows, same_keys
+from cartwake.operators.keys import KEPT, is_up_to_date, merge_rows, same_keys
 from cartwake.session import materialize
 from cartwake.sinks.layout import FILE_BYTES, Landing, StoredFile, describe_files
 from cartwake.sinks.versions import Version, VersionLog
@@ -83,7 +83,7 @@ class Table:
         Only the files that hold one of the batch's keys are rewritten, together with small files next to its keys, and
         they are written in key order. Keys that were issued together lie together, so a batch of recent ones touches
         few files, and the number of files grows only with the table's size. A table that came in another order pays for
-        one full rewrite first.
+        one full rewrite first. Rows that come too late by `newer_by` cause no file to be rewritten.
 
         The `action` column is in the result but not in the table. Those of the batch's `new_columns` that the table
         lacks are added to it, and are null in its other rows.
@@ -100,7 +100,11 @@ class Table:
 
         batch, files = materialize(batch, "batch"), self._files(base, key)
         landing = Landing(files, batch, keys, self._file_bytes)
-        touched = self._files_with_keys(landing.files_in_range(), schema, batch, keys, match_nulls)
+        matched = self._files_with_keys(landing.files_in_range(), schema, batch, keys, newer_by, match_nulls)
+        touched = {file for file, is_changed in matched.items() if is_changed}
+        if spared := matched.keys() - touched:
+            batch = materialize(_without_keys_of(self._rows_in(spared, schema), batch, keys, match_nulls), "batch")
+            landing = Landing(files, batch, keys, self._file_bytes)
         replaced = touched | landing.small_neighbours(touched)
         merged = merge_rows(self._rows_in(replaced, schema), batch, keys, newer_by, match_nulls, action)
         untouched, written = [file for file in files if file not in replaced], []
@@ -147,12 +151,28 @@ class Table:
         return [StoredFile(*version.ranges[key][path], size, path) for path, size in zip(version.paths, sizes)]
 
     def _files_with_keys(
-        self, files: Sequence[StoredFile], schema: StructType, batch: DataFrame, keys: Sequence[str], match_nulls: bool
-    ) -> set[StoredFile]:
-        """Those of `files` that hold a key of `batch`. Only key columns are read."""
+        self,
+        files: Sequence[StoredFile],
+        schema: StructType,
+        batch: DataFrame,
+        keys: Sequence[str],
+        newer_by: Sequence[str],
+        match_nulls: bool,
+    ) -> dict[StoredFile, bool]:
+        """Those of `files` that hold a key of `batch`, and whether it overwrites a row. No other columns are read."""
         if not files:
-            return set()
-        old = self._rows_in(files, schema).select(*keys, F.col("_metadata.file_path").alias("_file")).alias("old")
-        matches = old.join(batch.select(*keys).alias("new"), same_keys(keys, "old", "new", match_nulls), "left_semi")
-        paths = {unquote(path) for (path,) in matches.select("_file").distinct().collect()}
-        return {file for file in files if file.path in paths}
+            return {}
+        stored, compared = self._rows_in(files, schema), [*map(quoted, dict.fromkeys([*keys, *newer_by]))]
+        require_columns(stored, batch.columns, "the table")
+        old = stored.select(*compared, F.col("_metadata.file_path").alias("_file")).alias("old")
+        matches = old.join(batch.select(*compared).alias("new"), same_keys(keys, "old", "new", match_nulls))
+        by_file = matches.groupBy("_file").agg(F.bool_or(F.expr(is_up_to_date(newer_by))))
+        is_changed = {unquote(path): overwrites for path, overwrites in by_file.collect()}
+        return {file: is_changed[file.path] for file in files if file.path in is_changed}
+
+
+def _without_keys_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str], match_nulls: bool) -> DataFrame:
+    """The rows of `batch` that `stored` lacks. Its keys are narrowed to the batch's first, and so not shuffled."""
+    is_same = same_keys(keys, "old", "new", match_nulls)
+    known = stored.alias("old").join(batch.alias("new"), is_same, "left_semi")
+    return batch.alias("new").join(known.alias("old"), is_same, "left_anti")

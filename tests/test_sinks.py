@@ -258,3 +258,18 @@ def test_a_scratch_scope_removes_what_was_made_in_it_and_nothing_else(spark, tmp
     for path in (files.absolute(str(tmp_path)), f"{files.new_folder(f'{tmp_path}/own')}/.."):
         with pytest.raises(ValueError, match="not made by this run"):
             files.remove(path)
+
+
+def test_rows_that_come_too_late_rewrite_no_file(spark, tmp_path):
+    table, schema = Table(spark, str(tmp_path / "table"), rewrite_below=0, file_bytes=4_000), "key string, at long"
+    table.replace(spark.range(100, 500, 1, 4).selectExpr("string(id) AS key", "id AS at"))
+    before = set(table.read().inputFiles())
+    late = [("150", 1), ("250", None), ("350", 349)]
+    assert set(table.upsert(tuples(spark, schema, late), ["key"], ["at"]).inputFiles()) == before and len(before) == 4
+
+    mixed = tuples(spark, schema, [*late, ("351", 351), ("352", 999), ("3530", 1)])
+    merged = table.upsert(mixed, ["key"], ["at"], action="action")
+    changes = [("351", 351, "updated"), ("352", 999, "updated"), ("3530", 1, "inserted")]
+    unchanged = [(str(key), key, "kept") for key in range(100, 500) if key not in (351, 352)]
+    assert rows_of(merged) == sorted(changes + unchanged)
+    assert len(before & set(table.read().inputFiles())) == 3
