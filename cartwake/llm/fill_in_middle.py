@@ -1,7 +1,7 @@
 """Rearranging documents so that a model learns to fill in their middle.
 
-See Bavarian et al., "Efficient Training of Language Models to Fill in the Middle" (2022). A document is cut at two line
-ends, which `line_chunks` finds, and its middle is moved behind the rest. All choices come from a hash of its id, so a
+See Bavarian et al., "Efficient Training of Language Models to Fill in the Middle" (2022). A document is cut at two
+places, which `line_chunks` finds, and its middle is moved behind the rest. All choices come from a hash of its id, so a
 repeated task makes the same ones. Nothing is shuffled: each task has a memo of its own.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.llm.kernels import column, text_of, unpack, with_struct
-from cartwake.llm.line_chunks import MEMO_BYTES, ChunkMemo, Lines, chunks_of
+from cartwake.llm.line_chunks import MEMO_BYTES, ChunkMemo, Unit, Units, chunks_of
 from cartwake.operators.columns import unused_name
 
 PLAIN, PREFIX_FIRST, SUFFIX_FIRST = "plain", "psm", "spm"
@@ -44,6 +44,7 @@ def transform_for_infilling(
     key: str = "doc_id",
     text: str = "text",
     memo_bytes: int = MEMO_BYTES,
+    unit: Unit = "line",
 ) -> DataFrame:
     """Add `n_lines`, `form`, `prefix_chars`, `middle_chars` (in code points) and the rearranged `fim_text`.
 
@@ -52,26 +53,29 @@ def transform_for_infilling(
     `spm_percent` of those get the form `spm` (suffix, prefix, middle) instead of `psm`. The rest are `plain`: they stay
     as they are and have null part lengths. So do empty texts and texts that hold a sentinel already.
 
+    A model that has only met whole lines cannot complete a begun one. With the `unit` `word` or `character`, the cuts
+    fall between those instead, and their number is `n_words` or `n_characters`.
+
     A null text or key counts as empty. Each row is cut alone and as a whole, so repeated rows get equal results and an
     empty table gives an empty one. `memo_bytes` bounds each task's memo and changes no result.
     """
     whole, result = text_of(text), unused_name(docs, "result")
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), text_of(key)), 256)
     draws = [F.conv(F.substring(digest, 8 * place + 1, 8), 16, 10).cast("long") for place in range(4)]
-    locate = partial(_cuts, ChunkMemo(memo_bytes))
-    located = with_struct(docs, result, locate, "n_lines long, start long, end long", whole, *draws[:2])
+    locate = partial(_cuts, ChunkMemo(memo_bytes, unit))
+    located = with_struct(docs, result, locate, "units long, start long, end long", whole, *draws[:2])
 
     has_sentinel = reduce(or_, map(whole.contains, astuple(sentinels)))
     is_plain = (whole == "") | has_sentinel | (draws[2] % 100 >= fim_percent)
     chosen = F.when(is_plain, PLAIN).when(draws[3] % 100 < spm_percent, SUFFIX_FIRST).otherwise(PREFIX_FIRST)
-    n_lines, start, end, form = (F.col(result)[name] for name in ("n_lines", "start", "end", "form"))
+    units, start, end, form = (F.col(result)[name] for name in ("units", "start", "end", "form"))
     prefix, suffix, middle = (
         F.concat(F.lit(sentinel), F.substr(whole, *(place.cast("int") for place in span)))
         for sentinel, span in zip(astuple(sentinels), [(F.lit(1), start), (end + 1,), (start + 1, end - start)])
     )
     around = F.when(form == PREFIX_FIRST, F.concat(prefix, suffix)).otherwise(F.concat(suffix, prefix))
     fields = F.struct(
-        n_lines.alias("n_lines"),
+        units.alias(f"n_{unit}s"),
         form.alias("form"),
         F.when(form != PLAIN, start).alias("prefix_chars"),
         F.when(form != PLAIN, end - start).alias("middle_chars"),
@@ -84,9 +88,9 @@ def transform_for_infilling(
 def _cuts(memo: ChunkMemo, texts: pa.Array, *draws: pa.Array) -> dict:
     cuts = []
     for chunks, *numbers in zip(chunks_of(texts), *(values.to_pylist() for values in draws), strict=True):
-        lines = Lines([memo.summary(chunk) for chunk in chunks])
-        cuts.append((lines.count, *sorted(lines.end_of(number % (lines.count + 1)) for number in numbers)))
-    return dict(zip(("n_lines", "start", "end"), zip(*cuts, strict=True), strict=True))
+        units = Units([memo.summary(chunk) for chunk in chunks])
+        cuts.append((units.count, *sorted(units.end_of(number % (units.count + 1)) for number in numbers)))
+    return dict(zip(("units", "start", "end"), zip(*cuts, strict=True), strict=True))
 
 
 def restored_text(fim_text: str = "fim_text", form: str = "form", sentinels: Sentinels = Sentinels()) -> Column:

@@ -1,15 +1,16 @@
-"""Finding the lines of texts through content-defined chunks, each of which is measured only once.
+"""Finding the lines, words or characters of texts through content-defined chunks, each measured only once.
 
 A rolling hash ends a chunk wherever the last few bytes say so, so a passage falls into the same chunks wherever it
-stands (Xia et al., "FastCDC", 2016). A memo keeps each chunk's line ends under its bytes. A text's lines are then found
-by adding up its chunks' counts, and only the chunk that holds a wanted line is looked into.
+stands (Xia et al., "FastCDC", 2016). A memo keeps the ends of each chunk's *units* under its bytes. A text's units are
+then found by adding up its chunks' counts, and only the chunk that holds a wanted one is looked into.
 """
 
+import re
 from bisect import bisect_left
 from collections import OrderedDict
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
-from typing import NamedTuple
+from itertools import accumulate, pairwise
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +25,36 @@ MEMO_BYTES = 16 << 20
 _GEAR = np.random.PCG64(0).random_raw(256).astype(np.uint16)
 _WINDOW, _MARK_BELOW = 16, 1 << 8
 _BYTES_PER_STEP = 1 << 18
-# About what Python needs for an entry beside its bytes, and for each of its line ends.
-_ENTRY_BYTES, _LINE_BYTES = 250, 40
+# About what Python needs for an entry beside its bytes, and for each end that it lists.
+_ENTRY_BYTES, _END_BYTES = 250, 40
+_SPACE = re.compile(r"\s+")
+
+# A line includes its line feed, and a word the white space behind it. White space that opens a text counts as a word.
+Unit = Literal["line", "word", "character"]
 
 
 class Summary(NamedTuple):
-    """A chunk's length, and the place behind each of its line feeds, both in code points."""
+    """A chunk's length, and the places at which it completes a unit, both in code points."""
 
     length: int
-    line_ends: Sequence[int]
+    ends: Sequence[int]
+    # Whether it starts with more of a unit that the chunk before would seem to complete.
+    prolongs: bool = False
+
+
+def _lines(text: str) -> Summary:
+    return Summary(len(text), tuple(accumulate([len(line) + 1 for line in text.split("\n")[:-1]])))
+
+
+def _words(text: str) -> Summary:
+    return Summary(len(text), tuple(space.end() for space in _SPACE.finditer(text)), bool(_SPACE.match(text)))
+
+
+def _characters(text: str) -> Summary:
+    return Summary(len(text), range(1, len(text) + 1))
+
+
+_MEASURES = {"line": _lines, "word": _words, "character": _characters}
 
 
 class ChunkMemo:
@@ -41,7 +63,10 @@ class ChunkMemo:
     A chunk is found by its hash and then compared byte by byte, so a collision can never lend it another's summary.
     """
 
-    def __init__(self, max_bytes: int = MEMO_BYTES):
+    def __init__(self, max_bytes: int = MEMO_BYTES, unit: Unit = "line"):
+        if unit not in _MEASURES:
+            raise ValueError(f"unit must be one of {', '.join(_MEASURES)}, not {unit!r}")
+        self._measure = _MEASURES[unit]
         self._summaries: OrderedDict[bytes, Summary] = OrderedDict()
         self._room = max_bytes
         self.hits = self.misses = 0
@@ -51,9 +76,7 @@ class ChunkMemo:
             self._summaries.move_to_end(chunk)
             self.hits += 1
             return known
-        text = chunk.decode()
-        summary = Summary(len(text), tuple(accumulate([len(line) + 1 for line in text.split("\n")[:-1]])))
-        self._summaries[chunk] = summary
+        self._summaries[chunk] = summary = self._measure(chunk.decode())
         self._room -= _footprint(chunk, summary)
         self.misses += 1
         while self._room < 0:
@@ -62,7 +85,7 @@ class ChunkMemo:
 
 
 def _footprint(chunk: bytes, summary: Summary) -> int:
-    return _ENTRY_BYTES + len(chunk) + _LINE_BYTES * len(summary.line_ends)
+    return _ENTRY_BYTES + len(chunk) + (0 if isinstance(summary.ends, range) else _END_BYTES * len(summary.ends))
 
 
 def _marks(data: np.ndarray) -> list[int]:
@@ -94,18 +117,22 @@ def chunks_of(texts: pa.Array) -> Iterator[list[bytes]]:
         yield chunks
 
 
-class Lines:
-    """The lines of a text, from its chunks' summaries. Each ends behind a line feed, the last one also at the end."""
+class Units:
+    """The units of a text, from its chunks' summaries. The last one ends with the text, complete or not."""
 
     def __init__(self, summaries: Sequence[Summary]):
+        counts = [len(summary.ends) for summary in summaries]
+        for chunk, (summary, following) in enumerate(pairwise(summaries)):
+            if following.prolongs and summary.length in summary.ends[-1:]:
+                counts[chunk] -= 1
         self._summaries = summaries
         self._starts = [0, *accumulate(summary.length for summary in summaries)]
-        self._feeds = [0, *accumulate(len(summary.line_ends) for summary in summaries)]
-        self.count = self._feeds[-1] + (self.end_of(self._feeds[-1]) < self._starts[-1])
+        self._before = [0, *accumulate(counts)]
+        self.count = self._before[-1] + (self.end_of(self._before[-1]) < self._starts[-1])
 
-    def end_of(self, lines: int) -> int:
-        """How many code points the first `lines` lines have."""
-        if lines > self._feeds[-1]:
+    def end_of(self, units: int) -> int:
+        """How many code points the first `units` units have."""
+        if units > self._before[-1]:
             return self._starts[-1]
-        chunk = bisect_left(self._feeds, lines) - 1
-        return self._starts[chunk] + self._summaries[chunk].line_ends[lines - self._feeds[chunk] - 1] if lines else 0
+        chunk = bisect_left(self._before, units) - 1
+        return self._starts[chunk] + self._summaries[chunk].ends[units - self._before[chunk] - 1] if units else 0

@@ -7,10 +7,10 @@ import pytest
 
 from cartwake.llm import line_chunks
 from cartwake.llm.fill_in_middle import Sentinels, restored_text, transform_for_infilling
-from cartwake.llm.line_chunks import MAX_CHUNK_BYTES, ChunkMemo, Lines, chunks_of
+from cartwake.llm.line_chunks import MAX_CHUNK_BYTES, ChunkMemo, Units, chunks_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
-LINE = r"[^\n]*\n|[^\n]+"
+UNITS = {"line": r"[^\n]*\n|[^\n]+", "word": r"\S*+\s+|\S+", "character": r"(?s)."}
 
 
 def lined(seed: int, pieces: int) -> str:
@@ -18,8 +18,8 @@ def lined(seed: int, pieces: int) -> str:
     return "".join(choose.choices(["\n", "\r\n", "é", "漢字", "😀", "<", "S", prose(seed, 9), " "], k=pieces))
 
 
-def plain_transform(key, text, fim_percent):
-    digest, lines = hashlib.sha256(f"3:{key}".encode()).hexdigest(), re.findall(LINE, text)
+def plain_transform(key, text, fim_percent, unit):
+    digest, lines = hashlib.sha256(f"3:{key}".encode()).hexdigest(), re.findall(UNITS[unit], text)
     draws = [int(digest[place : place + 8], 16) for place in range(0, 32, 8)]
     if not text or re.search("<[PSM]>", text) or draws[2] % 100 >= fim_percent:
         return len(lines), "plain", None, None, text
@@ -29,13 +29,16 @@ def plain_transform(key, text, fim_percent):
     return len(lines), form, len(prefix), len(middle), f"{head}<M>{middle}"
 
 
-def test_every_line_end_is_found_through_the_chunks():
+@pytest.mark.parametrize("unit", UNITS)
+def test_the_end_of_every_unit_is_found_through_the_chunks(unit):
     texts = [lined(seed, 3 * seed) for seed in range(150)] + ["\n" * 9_000, "😀" * 3_000, "ab\n" * 100_000]
-    memo = ChunkMemo(50_000)
+    texts += [" " * 5_000 + "a" + "\u00a0" * 5_000 + "b", "a" * 2_047 + " b", "a" * 2_047 + "  b", "a" * 2_048 + " "]
+    memo = ChunkMemo(50_000, unit)
     for text, chunks in zip(texts, chunks_of(pa.array(texts)), strict=True):
         assert b"".join(chunks) == text.encode() and all(len(chunk) < MAX_CHUNK_BYTES + 4 for chunk in chunks)
-        lines = Lines([memo.summary(chunk) for chunk in chunks])
-        assert [*map(lines.end_of, range(lines.count + 1))] == [0, *(line.end() for line in re.finditer(LINE, text))]
+        units = Units([memo.summary(chunk) for chunk in chunks])
+        ends = [found.end() for found in re.finditer(UNITS[unit], text)]
+        assert [*map(units.end_of, range(units.count + 1))] == [0, *ends]
 
 
 def test_chunks_depend_on_their_own_text_alone():
@@ -58,17 +61,20 @@ def test_chunks_whose_hashes_collide_keep_their_own_summaries():
             return 0
 
     memo = ChunkMemo()
-    assert [memo.summary(Colliding(chunk)).line_ends for chunk in (b"a\nb", b"ab\n", b"a\nb")] == [(2,), (3,), (2,)]
+    assert [memo.summary(Colliding(chunk)).ends for chunk in (b"a\nb", b"ab\n", b"a\nb")] == [(2,), (3,), (2,)]
 
 
-@pytest.mark.parametrize(("fim_percent", "memo_bytes"), [(100, line_chunks.MEMO_BYTES), (60, 0)])
-def test_transformed_texts_equal_plain_cutting_and_are_restored_exactly(spark, fim_percent, memo_bytes):
+@pytest.mark.parametrize(
+    ("fim_percent", "memo_bytes", "unit"), [*((100, line_chunks.MEMO_BYTES, unit) for unit in UNITS), (60, 0, "line")]
+)
+def test_transformed_texts_equal_plain_cutting_and_are_restored_exactly(spark, fim_percent, memo_bytes, unit):
     texts = [lined(seed % 200, seed % 200 * 2) for seed in range(400)] + ["a <M> b\n", "<\nP>\n<", "\n"] + ODD_TEXTS
-    transformed = transform_for_infilling(documents(spark, texts), 3, fim_percent, memo_bytes=memo_bytes)
+    transformed = transform_for_infilling(documents(spark, texts), 3, fim_percent, memo_bytes=memo_bytes, unit=unit)
     found = by_id(transformed.withColumn("restored", restored_text()))
     for key, text in enumerate(texts):
-        assert tuple(found[key].values()) == (key, text, *plain_transform(key, text or "", fim_percent), text or "")
-    assert {row["form"] for row in found.values()} == {"plain", "psm", "spm"}
+        expected = plain_transform(key, text or "", fim_percent, unit)
+        assert tuple(found[key].values()) == (key, text, *expected, text or "")
+    assert {row["form"] for row in found.values()} == {"plain", "psm", "spm"} and f"n_{unit}s" in transformed.columns
 
 
 def test_other_sentinels_work_unless_they_can_be_mistaken_for_each_other(spark):
