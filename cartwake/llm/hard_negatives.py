@@ -22,6 +22,7 @@ from cartwake.llm.kernels import column, rows_from
 from cartwake.llm.strassen import LEAF_SIZE, multiply, overflows
 from cartwake.operators.columns import named, stack
 from cartwake.operators.keys import one_per_key, top_rows
+from cartwake.operators.skew import skew_join
 from cartwake.session import materialize, shuffle_partitions
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
@@ -117,6 +118,24 @@ def mine_hard_negatives(
     )
 
 
+def training_examples(triples: DataFrame, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The texts of mined `triples`: anchor_id, positive_id, `anchor`, `positive`, and `negatives` in order of rank.
+
+    `docs` is read once, and only the texts that a triple names go on. One that is the negative of very many anchors is
+    spread over the tasks. An id without a document gives a null text, and one with several gives the least. Repeated
+    triples count once, texts stay whole, other columns are not read, and no triples give no examples.
+    """
+    pair = ["anchor_id", "positive_id"]
+    roles = triples.selectExpr(*pair, "stack(3, -1, anchor_id, 0, positive_id, rank, negative_id) AS (place, id)")
+    roles = materialize(roles.distinct(), "example-roles")
+    texts = docs.select(column(key).cast("long"), column(text)).toDF("id", "text").dropna()
+    wanted = texts.join(materialize(roles.select("id").distinct(), "example-ids"), "id", "left_semi")
+    filled = skew_join(roles, materialize(one_per_key(wanted, ["id"], ["text"]), "example-texts"), ["id"], pair)
+    examples = filled.groupBy(*pair).agg(*named(texts="sort_array(collect_list(struct(place, text))).text"))
+    negatives = "slice(texts, 3, size(texts)) AS negatives"
+    return examples.selectExpr(*pair, "texts[0] AS anchor", "texts[1] AS positive", negatives)
+
+
 def _scaled(scale: int, vectors: pa.ListArray, ids: pa.Array, labels: pa.Array, is_anchor: pa.Array) -> dict:
     sizes = list_lengths(vectors)
     owners = owners_of(sizes)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from cartwake.llm import strassen
-from cartwake.llm.hard_negatives import Heaps, MiningSettings, mine_hard_negatives
+from cartwake.llm.hard_negatives import Heaps, MiningSettings, mine_hard_negatives, training_examples
 
 SCHEMA = "vec_id long, embedding array<double>, label int, is_anchor boolean"
 
@@ -82,3 +82,18 @@ def test_triples_equal_brute_force_with_ties_a_hot_vector_and_odd_rows(spark, se
 def test_without_rows_anchors_or_partners_there_are_no_triples(spark, rows):
     triples = mine_hard_negatives(spark.createDataFrame(rows, SCHEMA))
     assert triples.collect() == [] and triples.dtypes[2] == ("rank", "int")
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_examples_hold_the_texts_of_their_triples_with_a_hot_negative_and_odd_documents(spark):
+    negatives = {anchor: [0, anchor + 2, anchor + 3][: 1 + anchor % 3] for anchor in range(1, 900)}
+    rows = [(anchor, anchor + 1, *ranked) for anchor, ids in negatives.items() for ranked in enumerate(ids, 1)]
+    triples = spark.createDataFrame(rows + rows[:9], "anchor_id long, positive_id long, rank int, negative_id long")
+    texts = {key: f"text {key}" for key in range(800)} | {3: None, 4: "", 5: "long " * 250_000}
+    docs = spark.createDataFrame([*texts.items(), (6, "z"), (7, None), (None, "a")], "doc_id long, text string")
+    docs = docs.selectExpr("*", "1 AS id", "2 AS place", "3 AS anchor")
+    assert sorted(map(tuple, training_examples(triples, docs).collect())) == [
+        (anchor, anchor + 1, texts.get(anchor), texts.get(anchor + 1), [*map(texts.get, ids)])
+        for anchor, ids in negatives.items()
+    ]
+    assert training_examples(triples.limit(0), docs.limit(0)).collect() == []
