@@ -13,7 +13,7 @@ import corpus_pipeline
 from cartwake.llm import queries, sql
 from cartwake.sinks.tables import Table
 from tests.compare import assert_same_rows
-from tests.llm.corpus import by_id, prose
+from tests.llm.corpus import by_id, documents, prose
 from tests.llm.test_simhash import components
 
 
@@ -84,11 +84,29 @@ def test_every_assigned_token_is_found(spark, corpus_data):
     for row in rows_of(corpus_data, "documents"):
         own = found[row["doc_id"]]
         for match in re.finditer('token = "([0-9a-f]{40})"', row["text"]):
-            assert "assign:{0}:{1},hex:{0}:{1}".format(*match.span(1)) in own["spans"]
+            assert "assign:{0}:{2},hex:{1}:{2}".format(match.start(), *match.span(1)) in own["spans"]
         fixed = ",".join(span for span in own["spans"].split(",") if not span.startswith("credential"))
         assert own["base_sha256"] == hashlib.sha256(fixed.encode()).hexdigest()
 
 
+def test_an_assignment_spans_its_whole_match_and_is_listed_by_where_that_begins(spark, tmp_path):
+    # These credentials are made up for the test.
+    expected = {
+        "😀 API_KEY' : 'mnopqrstuvwx'": "assign:2:26",
+        "token=0123456789abcdef": "assign:0:22,hex:6:22",
+        "AKIA0123456789TOKEN=mnopqrstuvwx": "access:0:19,assign:14:32",
+        "pwd=token=Zq8kw2mXv7Lp": "assign:4:22,credential:4:22",
+        "passwd=xxxxxxxxxxx": "",
+        None: "",
+    }
+    documents(spark, list(expected)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(queries.secret_spans(spark, str(tmp_path)))
+    for key, spans in enumerate(expected.values()):
+        assert found[key]["spans"] == spans
+        assert found[key]["base_sha256"] == hashlib.sha256(spans.partition(",credential")[0].encode()).hexdigest()
+        assert all(found[key][f"n_{kind}"] == spans.count(kind) for kind in ("assign", "access", "hex"))
+
+
 def test_page_texts_are_the_blocks_of_their_articles(spark, corpus_data):
     found = by_id(queries.page_texts(spark, corpus_data), "page_id")
     for page in rows_of(corpus_data, "pages"):
