@@ -9,6 +9,7 @@ from cartwake.functions.text import blank_to_null, tidy
 from cartwake.operators.columns import amounts_as_double, conform, filter_since, named, require_columns
 from cartwake.operators.keys import one_per_key
 from cartwake.operators.ordered import sort_and_number
+from cartwake.operators.packed_texts import with_texts_packed
 from cartwake.operators.skew import skew_join
 from cartwake.schemas import DELIVERIES, STORED_ORDERS, STORED_SHIPMENTS, WAREHOUSE_ORDERS
 from cartwake.settings import DEFAULTS, Settings
@@ -17,6 +18,8 @@ from cartwake.sizing import reusable
 from cartwake.sources.catalog import read_table
 from cartwake.workspace import Workspace
 
+_DELIVERY_KEY = ("awb", "order_id")
+
 # The columns of a delivery that only the warehouse speaks for.
 _FROM_WAREHOUSE = (
     "quantity product order_status order_count invoiced online_payment price_excl_tax price_incl_tax net_price city"
@@ -128,13 +131,17 @@ def rebuild_deliveries(workspace: Workspace) -> DataFrame:
     warehouse, shipments = (workspace.table(name).read_as_found() for name in ("warehouse_orders", "stored_shipments"))
     deliveries = reconcile(warehouse, shipments, workspace.settings)
     # The key breaks ties, which also lets one busy day spread over several partitions.
-    order = [F.asc_nulls_last(name) for name in ("report_date", "status_date", "awb", "order_id")]
-    return workspace.table("deliveries").replace(deliveries.orderBy(*order))
+    order = ("report_date", "status_date", *_DELIVERY_KEY)
+    ordered = with_texts_packed(deliveries, lambda rows: rows.orderBy(*map(F.asc_nulls_last, order)), used=order)
+    return workspace.table("deliveries").replace(ordered)
 
 
 def publish_deliveries(workspace: Workspace, deliveries: DataFrame) -> Report:
     """Replace the report `deliveries`, newest first, with each row's `position`."""
-    numbered = sort_and_number(deliveries, [F.desc("report_date"), "awb", "order_id"], "position")
+    order = [F.desc("report_date"), *_DELIVERY_KEY]
+    numbered = with_texts_packed(
+        deliveries, lambda rows: sort_and_number(rows, order, "position"), used=("report_date", *_DELIVERY_KEY)
+    )
     return workspace.report("deliveries").publish(numbered)
 
 

@@ -14,6 +14,7 @@ from cartwake.notices import log
 from cartwake.operators.columns import amounts_as_double, blanks_to_null, filter_since, stack
 from cartwake.operators.grids import rows_under_headers, top_row_headers
 from cartwake.operators.keys import keyed_batch
+from cartwake.operators.packed_texts import with_texts_packed
 from cartwake.plans.shipping.cells import DATE_COLUMNS
 from cartwake.plans.shipping.exports import EXPORT_COLUMNS, unify_exports
 from cartwake.rules import RuleBook
@@ -45,8 +46,9 @@ _BACKFILL_FOLDERS = "backfill/"
 
 def shipment_batch(shipments: DataFrame, settings: Settings) -> DataFrame:
     """Of unified `shipments` the last row per awb, carrier by carrier."""
-    rank = per_carrier(settings.carriers.index, settings.carriers)
-    return keyed_batch(shipments, "awb", [rank, *ROW_ORDER]).drop(*ROW_ORDER)
+    order = [per_carrier(settings.carriers.index, settings.carriers), *ROW_ORDER]
+    used = ["awb", "carrier", *ROW_ORDER]
+    return with_texts_packed(shipments, lambda rows: keyed_batch(rows, "awb", order), used).drop(*ROW_ORDER)
 
 
 def merge_shipments(workspace: Workspace, shipments: DataFrame) -> DataFrame:

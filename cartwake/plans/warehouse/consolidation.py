@@ -20,6 +20,7 @@ from cartwake.operators.lists import (
     split_by_group_size,
     with_row_sequence,
 )
+from cartwake.operators.packed_texts import with_texts_packed
 from cartwake.plans.warehouse.exports import (
     accept_export,
     attach_continuation_lines,
@@ -38,6 +39,7 @@ from cartwake.workspace import Workspace
 _LINE_TEXTS = ("pricelist_item", "order_status", "price_excl_tax", "price_incl_tax")
 _PRODUCT_TEXTS = ("product", "quantity", *_LINE_TEXTS)
 _ORDER_TEXTS = [name for name in WAREHOUSE_ORDERS.names if name not in ("order_id", "scheduled_at", *_PRODUCT_TEXTS)]
+_OLDEST_FIRST = ("scheduled_at", "order_id")
 
 _OPTIONAL_CELLS = (
     "status",
@@ -74,7 +76,7 @@ def consolidate(lines: DataFrame, small_rows: int = SMALL_GROUP_ROWS, sizes: Dat
     bounded = stack(small, first_sightings(large, scopes, **figures))
     # Both levels share one shuffle.
     products = (
-        bounded.repartition("order_id")
+        with_texts_packed(bounded, lambda rows: rows.repartition("order_id"), used=["order_id"])
         .groupBy("order_id", "product")
         .agg(rows_in_order(_LINE_TEXTS).alias("lines"), rows_in_order(_ORDER_TEXTS).alias("headers"), *product_figures)
         .withColumns(joined_distinct("lines", _LINE_TEXTS) | {"quantity": plain_number("quantity")})
@@ -137,13 +139,14 @@ def consolidate_exports(workspace: Workspace, required_feeds: Sequence[str] = ()
         lambda: report_figures(total_profile(profiles), "transfer lines"),
         lambda: materialize(consolidate(lines, sizes=profiles), "consolidated"),
     )
-    return workspace.table("warehouse_batch").replace(orders.orderBy("scheduled_at", "order_id"))
+    ordered = with_texts_packed(orders, lambda rows: rows.orderBy(*_OLDEST_FIRST), used=_OLDEST_FIRST)
+    return workspace.table("warehouse_batch").replace(ordered)
 
 
 def load_warehouse_orders(workspace: Workspace, fill: bool = False) -> DataFrame:
     """Consolidate the newest transfer exports and upsert them into the warehouse table, which is returned."""
     orders = consolidate_exports(workspace, required_feeds=["transfer"], fill=fill)
-    batch = keyed_batch(orders, "order_id", ["scheduled_at", "order_id"])
+    batch = with_texts_packed(orders, lambda rows: keyed_batch(rows, "order_id", _OLDEST_FIRST), used=_OLDEST_FIRST)
     return workspace.table("warehouse_orders").upsert(batch, ["order_id"])
 
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from cartwake.plans.deliveries.reconciliation import read_deliveries
+from cartwake.plans.deliveries.reconciliation import read_deliveries, reconcile_deliveries
 from cartwake.plans.insights.carriers import carrier_scorecard
 from cartwake.plans.insights.orders import three_way_order_match
 from cartwake.plans.shipping.exports import clean_bosta_export, unify_exports
@@ -18,6 +18,7 @@ from cartwake.plans.warehouse.consolidation import consolidate, consolidate_ware
 from cartwake.plans.warehouse.exports import fill_down_transfers
 from cartwake.plans.warehouse.review import erp_review
 from cartwake.settings import DEFAULTS
+from cartwake.sinks.tables import Table
 from cartwake.sources.catalog import read_table
 from cartwake.sources.csv_files import read_records
 from tests.builders import SALES_FILE, TRANSFER_FILE, listed, numbered
@@ -63,6 +64,23 @@ def test_reconciling_scans_and_shuffles_each_side_once(spark, odd_data, plan_of)
     assert "GreaterThanOrEqual(date_shipped,2026-01-01)" in plan and "GreaterThanOrEqual(scheduled_at," in plan
 
 
+@pytest.mark.parametrize("keys", [["awb"], ["id", "awb"]])
+def test_an_upsert_into_a_large_table_shuffles_and_sorts_its_rows_once(spark, tmp_path, plans_run, keys):
+    rows = spark.range(0, 400, 1, 4).selectExpr("id", "string(id) AS awb", "hex(id) AS status", "bin(id) AS hub")
+    table = Table(spark, str(tmp_path), rewrite_below=0)
+    table.replace(rows)
+    table.upsert(rows.where("id % 2 = 0"), keys)
+    (plan,) = (plan for plan in plans_run if "rangepartitioning" in plan)
+    assert shuffles(plan) == plan.count("- Sort ") == 1
+
+
+@pytest.mark.parametrize("query", [reconcile_deliveries, consolidate_warehouse])
+def test_wide_rows_are_sorted_with_their_texts_packed(spark, odd_data, plans_run, query):
+    query(spark, odd_data)
+    (plan,) = (plan for plan in plans_run if "rangepartitioning" in plan)
+    assert re.search(r"Exchange rangepartitioning.*\n.*_joined#", plan)
+
+
 def test_a_report_on_deliveries_reads_only_the_columns_it_needs(spark, odd_data, plan_of):
     plan = plan_of(carrier_scorecard(spark, odd_data))
     assert not any(unused in plan for unused in ("product", "phone", "net_price"))
